@@ -15,7 +15,7 @@ from orderlens.functions.dates import Period, date_label, monday_of, week_of
 from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families, with_family
-from orderlens.operators.grids import for_each_day, for_each_value, spread
+from orderlens.operators.grids import for_each_value, for_each_week, spread
 from orderlens.operators.lookups import look_up
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
@@ -44,19 +44,25 @@ def planning_window(as_of: date, days: int = ALLOCATION_DAYS) -> Period:
     return Period(as_of - timedelta(days=days - 1), as_of)
 
 
-def allocation_runs(products: DataFrame, ratings: DataFrame, window: Period) -> DataFrame:
-    """Every product family in every run of the window, with its labels and that week's ``parent_risk``."""
-    in_window = ratings.where(Period(monday_of(window.start), window.end).holds("week_start_date"))
-    by_week = (
-        family_weekly_risk(in_window, products)
-        .groupBy("material_parent_cd")
-        .agg(F.expr("map_from_entries(collect_list(struct(week_start_date, parent_risk))) AS by_week"))
+def family_weeks(products: DataFrame, ratings: DataFrame, window: Period) -> DataFrame:
+    """Every product family in every week that the window touches, with its labels and its ``parent_risk``."""
+    weeks = Period(monday_of(window.start), window.end)
+    risk = family_weekly_risk(ratings.where(weeks.holds("week_start_date")), products)
+    grid = for_each_week(product_families(products), "week_start_date", weeks)
+    rated = grid.join(risk, ["material_parent_cd", "week_start_date"], "left")
+    return rated.fillna({"parent_risk": UNRATED_CATALOG_RISK}).withColumnsRenamed(_FAMILY_NAMES)
+
+
+def for_each_run(weeks: DataFrame, window: Period) -> DataFrame:
+    """Repeat each of the ``family_weeks`` for its runs within the window. Nothing after this needs a shuffle."""
+    days = F.expr("explode(sequence(week_start_date, date_add(week_start_date, 6)))")
+    return (
+        spread(weeks, "parent_code")
+        .withColumn("calendar_dt", days)
+        .where(window.holds("calendar_dt"))
+        .withColumn("monthyear", date_label("calendar_dt", "monthyear"))
+        .withColumn("period", F.explode(F.lit(list(ALLOCATION_RUNS))))
     )
-    families = spread(product_families(products), "material_parent_cd").join(by_week, "material_parent_cd", "left")
-    days = for_each_day(families.withColumnsRenamed(_FAMILY_NAMES), "calendar_dt", window)
-    risk = F.coalesce(F.try_element_at("by_week", week_of("calendar_dt")), F.lit(UNRATED_CATALOG_RISK))
-    days = days.withColumns({"parent_risk": risk, "monthyear": date_label("calendar_dt", "monthyear")})
-    return days.drop("by_week").withColumn("period", F.explode(F.lit(list(ALLOCATION_RUNS))))
 
 
 def ration(demand: DataFrame, factor: Column | float = 1.0) -> DataFrame:
@@ -84,21 +90,24 @@ def replan_allocation(
 ) -> DataFrame:
     """A dense allocation table from a sparse one. Missing demand is 0, and one group's status holds for its run.
 
-    A run's demand travels as one small map by customer group, so the grid is joined before its last fan-out.
+    A week's runs travel as one small map, so the sparse rows are joined before the grid fans out.
     """
-    groups = customer_groups(customers)
-    rationed = is_on_allocation()
-    observed = (
-        allocation.where(window.holds("calendar_dt"))
+    rationed, run = is_on_allocation(), F.struct("calendar_dt", "period")
+    observation = F.struct(
+        F.when(F.bool_or(rationed), ON_ALLOCATION).alias("alloc_status"),
+        F.min(F.when(rationed, F.col("kc"))).alias("kc"),
+        F.expr("map_from_entries(collect_set(struct(customer_group, ordered_qty))) AS demand"),
+    )
+    by_run = (
+        allocation.where(window.holds("calendar_dt") & F.col("period").isin(*ALLOCATION_RUNS))
         .groupBy(*RUN_KEY)
-        .agg(
-            F.when(F.bool_or(rationed), ON_ALLOCATION).alias("alloc_status"),
-            F.min(F.when(rationed, F.col("kc"))).alias("kc"),
-            F.expr("map_from_entries(collect_set(struct(customer_group, ordered_qty))) AS demand"),
-        )
+        .agg(observation.alias("observed"))
+        .groupBy("parent_code", week_of("calendar_dt").alias("week_start_date"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(run, "observed"))).alias("by_run"))
     )
-    runs = allocation_runs(products, ratings, window).join(observed, list(RUN_KEY), "left")
-    grid = for_each_value(runs, groups)
+    weeks = family_weeks(products, ratings, window).join(by_run, ["parent_code", "week_start_date"], "left")
+    runs = for_each_run(weeks, window).withColumn("observed", F.try_element_at("by_run", run)).drop("by_run")
+    grid = for_each_value(runs.select("*", "observed.*").drop("observed"), customer_groups(customers))
     demand = grid.withColumn("ordered_qty", F.expr("coalesce(try_element_at(demand, customer_group), 0)"))
     return allocation_layout(ration(demand))
 

@@ -12,20 +12,16 @@ from orderlens.session import parallelism
 INLINE_VALUES = 1_000
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows out between all tasks ahead of a fan-out, which Spark cannot foresee when it sizes its tasks."""
-    return rows.repartition(parallelism(rows.sparkSession), key)
-
-
-def for_each_day(rows: DataFrame, name: str, period: Period, every: int = 1) -> DataFrame:
-    """Repeat each row for every day of a closed period, or for every n-th day from its start."""
-    repeated = rows.withColumn(name, F.explode(steps(0, (period.end - period.start).days // every)))
-    return repeated.withColumn(name, F.expr(f"date_add(DATE '{period.start}', `{name}` * {every})"))
+    # By the key itself, Spark would skip this shuffle after a join on that key and then merge its small partitions.
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*key))
 
 
 def for_each_week(rows: DataFrame, name: str, period: Period) -> DataFrame:
-    """Repeat each row for the start of every week of a period."""
-    return for_each_day(rows, name, period, every=7)
+    """Repeat each row for the start of a closed period and for every seventh day after it."""
+    repeated = rows.withColumn(name, F.explode(steps(0, (period.end - period.start).days // 7)))
+    return repeated.withColumn(name, F.expr(f"date_add(DATE '{period.start}', 7 * `{name}`)"))
 
 
 def for_each_value(rows: DataFrame, values: DataFrame, inline_limit: int = INLINE_VALUES) -> DataFrame:

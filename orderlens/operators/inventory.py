@@ -52,8 +52,8 @@ def with_site_stock(products: DataFrame, lots: DataFrame, sites: Sequence[str])
 
 def stock_points(products: DataFrame, locations: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every material at every distribution centre, with its pack size and the ``damping`` of its current risk."""
-    materials = attach_current_risk(spread(products.select("material", "case_pack_size"), "material"), ratings)
-    materials = materials.select("material", "case_pack_size", stock_damping().alias("damping"))
+    materials = attach_current_risk(products.select("material", "case_pack_size"), ratings)
+    materials = spread(materials.select("material", "case_pack_size", stock_damping().alias("damping")), "material")
     return for_each_value(materials, distribution_centres(locations).selectExpr("plnt_cd AS dc"))
 
 
@@ -92,7 +92,7 @@ def inbound_schedule(points: DataFrame, lots: DataFrame, as_of: date, weeks: int
         .groupBy(*STOCK_POINT)
         .agg(F.expr("map_from_entries(collect_list(struct(week, due))) AS by_week"))
     )
-    grid = for_each_week(points.join(by_week, STOCK_POINT, "left"), "inbound_week", horizon)
+    grid = for_each_week(spread(points.join(by_week, STOCK_POINT, "left"), "material"), "inbound_week", horizon)
     return expect_receipts(grid, F.zeroifnull(F.try_element_at("by_week", "inbound_week"))).to(INBOUND_SCHEDULE.schema)
 
 

@@ -110,7 +110,7 @@ def risk_by_report_week(
     rated_now = ratings.where(F.col("week_start_date") == this_week).distinct()
     unrated = F.lit(UNRATED_WEEK_RISK)
     carried = F.coalesce(F.try_element_at("by_week", this_week), rated_now.agg(F.avg("risk_index")).scalar(), unrated)
-    materials = spread(products, "material").join(by_week, "material", "left").withColumn("carried", carried)
+    materials = spread(products.join(by_week, "material", "left").withColumn("carried", carried), "material")
 
     grid = for_each_week(materials, "week_start_date", Period(past.start, weeks_after(as_of, horizon_weeks).end))
     grid = grid.withColumn("report_week", F.least("week_start_date", this_week))

@@ -7,7 +7,6 @@ written at its full width. The same ``settings`` give the same rows, however the
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents

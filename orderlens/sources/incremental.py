@@ -46,26 +46,24 @@ class BatchFolders:
 class InsertOnlyTable:
     """A table that takes each key once, however often and in whichever batches it arrives. Keys are never null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str], time: str):
-        """``time`` is a date or timestamp column on which all copies of a row agree."""
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
         self._batches = BatchFolders(spark, path, schema)
         self._key = list(key)
-        self._time = time
-
-    def insert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows whose key no earlier batch had, and return them."""
-        earlier = [number for number in self._batches.complete() if number < batch]
-        if not earlier:
-            self._batches.write(rows.distinct(), batch)
-        else:
-            rows.persist()
-            try:
-                # Copies agree on their time, so Parquet statistics skip every file outside this batch's span.
-                first, last = rows.agg(F.min(self._time).cast("date"), F.max(self._time).cast("date")).first()
-                seen = self._batches.read(earlier).where(F.col(self._time).cast("date").between(first, last))
-                self._batches.write(rows.distinct().join(seen, self._key, "left_anti"), batch)
-            finally:
-                rows.unpersist()
+
+    def insert(self, rows: DataFrame, batch: int, same_time: str | None = None) -> DataFrame:
+        """Store the rows whose key no earlier batch had, and return them.
+
+        ``same_time`` names a time column on which all copies of a row agree. Stored files outside the batch's
+        span are then skipped by their statistics, at the price of reading that column of ``rows`` once more.
+        """
+        fresh = rows.distinct()
+        if earlier := [number for number in self._batches.complete() if number < batch]:
+            seen = self._batches.read(earlier)
+            if same_time:
+                first, last = (rows.agg(edge(same_time)).scalar() for edge in (F.min, F.max))
+                seen = seen.where(F.col(same_time).between(first, last))
+            fresh = fresh.join(seen, self._key, "left_anti")
+        self._batches.write(fresh, batch)
         return self._batches.read([batch]).drop("batch")
 
     def read(self) -> DataFrame:

@@ -27,7 +27,7 @@ _FIGURES = {
 
 
 def stored_messages(spark: SparkSession, folder: PathLike) -> InsertOnlyTable:
-    return InsertOnlyTable(spark, join(folder, "order_messages"), ORDER_FEED.schema, ["line_id", "revision"], "changed_ts")
+    return InsertOnlyTable(spark, join(folder, "order_messages"), ORDER_FEED.schema, ["line_id", "revision"])
 
 
 def stored_intake(spark: SparkSession, folder: PathLike) -> KeyedTable:
@@ -39,7 +39,8 @@ def start_order_intake(feed: DataFrame, folder: PathLike, every: str | None = No
     landing, intake = stored_messages(feed.sparkSession, folder), stored_intake(feed.sparkSession, folder)
 
     def store(messages: DataFrame, batch: int) -> None:
-        by_day = landing.insert(messages, batch).groupBy(F.expr("date(changed_ts) AS changed_on"), "plnt_cd")
+        fresh = landing.insert(messages, batch, same_time="changed_ts")
+        by_day = fresh.groupBy(F.expr("date(changed_ts) AS changed_on"), "plnt_cd")
         added = by_day.agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
         totals = (
             added.withColumn("touched", F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import LAYOUTS
-from orderlens.sources.tables import SUFFIX
+from orderlens.sources.tables import SUFFIX, table_names
 
 # A backlog is worked off in batches of at most this many files, so that a failure loses little.
 FILES_PER_BATCH = 10_000
@@ -15,6 +15,8 @@ FILES_PER_BATCH = 10_000
 
 def read_stream(spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The files of a table, present and future, with its declared schema."""
+    if name not in table_names(spark, data_dir):
+        raise FileNotFoundError(f"found no table {name} in {data_dir}")
     reader = spark.readStream.schema(LAYOUTS[name].schema).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder. A pattern matches a table that is a single file as well.
     return reader.parquet(join(data_dir, "{" + name + SUFFIX + "}"))

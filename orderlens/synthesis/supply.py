@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from orderlens.functions.codes import ALLOCATION_REASONS, ON_ALLOCATION
 from orderlens.functions.dates import weeks_after
 from orderlens.functions.draws import Draws
-from orderlens.operators.allocation import ROW_KEY, RUN_KEY, allocation_layout, allocation_runs, planning_window, ration
+from orderlens.operators.allocation import (
+    ROW_KEY,
+    RUN_KEY,
+    allocation_layout,
+    family_weeks,
+    for_each_run,
+    planning_window,
+    ration,
+)
 from orderlens.operators.dimensions import customer_groups
 from orderlens.operators.grids import for_each_value, for_each_week
 from orderlens.operators.inventory import STOCK_POINT, expect_receipts, promise_stock
@@ -23,9 +31,10 @@ def with_usable_packs(products: DataFrame) -> DataFrame:
 def draw_runs(products: DataFrame, ratings: DataFrame, settings: Settings) -> DataFrame:
     """Every family's allocation runs. The higher its risk that week, the likelier a run is to ration it."""
     per_run = Draws(settings.seed, "run", *RUN_KEY)
-    runs = allocation_runs(products, ratings, planning_window(settings.as_of, settings.allocation_days))
+    window = planning_window(settings.as_of, settings.allocation_days)
+    weeks = within_scale(family_weeks(products, ratings, window), "parent_risk")
     rationed = per_run.chance("rationed", F.expr(f"least({settings.allocation_rate}D + 0.6D * parent_risk, 0.95D)"))
-    return within_scale(runs, "parent_risk").withColumns(
+    return for_each_run(weeks, window).withColumns(
         {
             "alloc_status": F.when(rationed, ON_ALLOCATION),
             "kc": F.when(rationed, per_run.pick("reason", ALLOCATION_REASONS.weights)),

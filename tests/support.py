@@ -8,6 +8,8 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -87,6 +89,30 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> int:
     return len(rows)
 
 
+def frame(rows: DataFrame) -> pd.DataFrame:
+    """A small result in pandas, with dates as timestamps so that they can be subtracted."""
+    return rows.toArrow().to_pandas(date_as_object=False)
+
+
+def assert_mean(sample: Sequence[float], expected: float | Sequence[float]) -> None:
+    """A sample agrees with its expected values, one for all or one each, to within five standard errors."""
+    errors = np.asarray(sample, dtype=float) - np.asarray(expected, dtype=float)
+    assert abs(errors.mean()) <= 5 * errors.std() / math.sqrt(len(errors)), f"the mean is off by {errors.mean()}"
+
+
+def assert_shares(sample: pd.Series, shares: Mapping) -> None:
+    """A sample holds only the given values, None included, each in about its share."""
+    assert set(sample.dropna()) <= set(shares) and (None in shares or sample.notna().all())
+    for value, share in shares.items():
+        assert_mean(sample.isna() if value is None else sample == value, share)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
