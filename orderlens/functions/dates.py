@@ -1,8 +1,8 @@
 """Reporting periods and fiscal labels. Weeks are ISO weeks, and a fiscal period is a calendar month."""
 
 import calendar
-from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.numeric import ColumnOrName, as_column
 
 
-@dataclass(frozen=True)
-class Period:
+class Period(NamedTuple):
     """The days from ``start`` to ``end``, both included. Without an end, future dates belong to it too."""
 
     start: date

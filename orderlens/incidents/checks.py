@@ -72,7 +72,7 @@ def status_escalations(report: DataFrame, weeks: Period | None) -> DataFrame:
 
     Without two weeks there is nothing to compare, and no row.
     """
-    prior, latest = (F.lit(day).cast("date") for day in ((weeks.start, weeks.end) if weeks else (None, None)))
+    prior, latest = (F.lit(day).cast("date") for day in weeks or (None, None))
 
     def in_week(week: Column, status: Column) -> Column:
         return F.count_if(F.expr("horizon_offset = 0") & (F.col("week_start_date") == week) & status) > 0

@@ -1,7 +1,8 @@
 """The five incidents as bulk updates.
 
 Each overlay finds its target with a small aggregate, unless the caller names one, and then rewrites the affected
-rows in a single projection. It returns new tables with a ``changed`` column and leaves its input as it is.
+rows in a projection, so no table is shuffled at its full width. It returns new tables with a ``changed`` column and
+leaves its input as it is. Draws go by a row's key: the copies of a repeated row stay copies, and count once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,7 @@ from datetime import date, timedelta
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.codes import ALLOCATION_CUT, ALLOCATION_REASONS, CUT_REASONS, DELIVERY_BLOCKS, ON_ALLOCATION
@@ -22,8 +23,9 @@ from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.dimensions import distribution_centres, site_attributes
 from orderlens.operators.lookups import broadcast_if_small
-from orderlens.operators.risk_trends import assessed_rows, latest_assessed_weeks
+from orderlens.operators.risk_trends import assessed_rows, last_two_reports
 from orderlens.operators.sampling import Quota, pick_exactly
+from orderlens.session import run_concurrently
 from orderlens.sources.tables import Tables
 from orderlens.synthesis.risk import draw_scores
 
@@ -37,13 +39,16 @@ ESCALATED_MATERIALS = 5
 
 SHORT_SUPPLY = "SS"
 
-CHANGED_TABLES = ("historical", "shipments", "vulnerability", "allocation")
-
 
 class Overlay(NamedTuple):
     incident: Incident
     tables: dict[str, DataFrame]
 
+    @property
+    def unmarked(self) -> dict[str, DataFrame]:
+        """The new tables with just the columns of the old ones."""
+        return {name: rows.drop("changed") for name, rows in self.tables.items()}
+
 
 def _no_incident(name: str, **tables: DataFrame) -> Overlay:
     return Overlay(Incident(name), {table: _mark(rows, F.lit(False)) for table, rows in tables.items()})
@@ -135,12 +140,14 @@ def customer_block(order_book: DataFrame, seed: int, *, banner: str | None = Non
 def status_escalation(report: DataFrame, seed: int, *, materials: Sequence[str] | None = None) -> Overlay:
     """Rescore some materials as yellow in the prior report, and as red in the latest and through the projection.
 
-    Of those assessed in both weeks, they are ``materials`` or else the first five. Repeated rows are dropped.
+    Of those assessed in both weeks, they are ``materials`` or else the first five.
     """
-    rows, weeks = report.distinct(), latest_assessed_weeks(report, 2)
+    weeks = last_two_reports(report)
+    if weeks is None:
+        return _no_incident(record.STATUS_ESCALATION, vulnerability=report)
     in_both = (
         assessed_rows(report)
-        .where(F.col("week_start_date").isin(weeks))
+        .where(F.col("week_start_date").isin(*weeks))
         .groupBy("material")
         .agg(F.expr("min(week_start_date) < max(week_start_date) AS in_both"))
         .where("in_both")
@@ -150,7 +157,7 @@ def status_escalation(report: DataFrame, seed: int, *, materials: Sequence[str]
     wanted = ESCALATED_MATERIALS if materials is None else len(materials)
     targets = tuple(row.material for row in in_both.orderBy("material").limit(wanted).collect())
     if not targets:
-        return _no_incident(record.STATUS_ESCALATION, vulnerability=rows)
+        return _no_incident(record.STATUS_ESCALATION, vulnerability=report)
 
     prior, latest = weeks
     week = F.col("week_start_date")
@@ -161,9 +168,9 @@ def status_escalation(report: DataFrame, seed: int, *, materials: Sequence[str]
     scores |= {"risk_tier": risk_tier("new_risk"), "status": report_status("new_risk")}
     if "risk_index" in report.columns:
         scores["risk_index"] = risk
-    rescored = _update(_mark(rows, hit).withColumn("new_risk", risk), scores).drop("new_risk")
+    rescored = _update(_mark(report, hit).withColumn("new_risk", risk), scores).drop("new_risk")
     changed = report.where(hit).select("material", "week_start_date").distinct().count()
-    incident = Incident(record.STATUS_ESCALATION, changed, targets, Period(prior, latest))
+    incident = Incident(record.STATUS_ESCALATION, changed, targets, weeks)
     return Overlay(incident, {"vulnerability": rescored})
 
 
@@ -178,17 +185,17 @@ def over_allocation(
 ) -> Overlay:
     """Ration one product family, let one customer group use 92% to 98% of its share, and cut a third of its lines.
 
-    Whichever of ``parent`` and ``group`` is not given is that of the pair with the most rows. Repeated allocation
-    rows are dropped. The incident counts the family's allocation rows; its details count the history lines.
+    Whichever of ``parent`` and ``group`` is not given is that of the pair with the most rows. The incident counts
+    the family's allocation rows; its details count the history lines.
     """
-    rows, distinct = allocation.distinct(), distinct_rows(allocation)
-    pairs = distinct.groupBy("parent_code", "customer_group").count()
+    pairs = distinct_rows(allocation).groupBy("parent_code", "customer_group").count()
+    pairs = pairs.withColumn("family_rows", F.sum("count").over(Window.partitionBy("parent_code")))
     for column, value in (("parent_code", parent), ("customer_group", group)):
         pairs = pairs if value is None else pairs.where(F.col(column) == value)
     target = pairs.orderBy(F.desc("count"), "parent_code", "customer_group").first()
     if target is None:
-        return _no_incident(record.OVER_ALLOCATION, allocation=rows, historical=history)
-    parent, group, _ = target
+        return _no_incident(record.OVER_ALLOCATION, allocation=allocation, historical=history)
+    parent, group, _, family_rows = target
     in_family = F.col("parent_code") == parent
 
     used = Draws(seed, record.OVER_ALLOCATION, "parent_code", "calendar_dt", "period").uniform("used", 92, 98)
@@ -196,14 +203,13 @@ def over_allocation(
     ordered = whole(allocated * used / 100)
     reason = {"kc": SHORT_SUPPLY, "kc_desc": ALLOCATION_REASONS.descriptions[SHORT_SUPPLY]}
     rationed = _update(
-        _update(_mark(rows, in_family), {"alloc_status": ON_ALLOCATION, **reason}),
+        _update(_mark(allocation, in_family), {"alloc_status": ON_ALLOCATION, **reason}),
         {"pct_consumed": F.round(used, 1), "ordered_qty": ordered, "remaining_qty": clip(allocated - ordered, 0.0)},
         where=in_family & (F.col("customer_group") == group),
     )
 
     restated, lines = _cut_family_lines(history, products.where(F.col("material_parent_cd") == parent), group, seed)
-    details = {"history_lines_cut": str(lines)}
-    incident = Incident(record.OVER_ALLOCATION, distinct.where(in_family).count(), (parent, group), details=details)
+    incident = Incident(record.OVER_ALLOCATION, family_rows, (parent, group), details={"history_lines_cut": str(lines)})
     return Overlay(incident, {"allocation": rationed, "historical": restated})
 
 
@@ -238,17 +244,23 @@ def late_week(history: DataFrame, locations: DataFrame, as_of: date, seed: int,
 
 
 def apply_all(tables: Tables, as_of: date, seed: int) -> tuple[dict[str, DataFrame], list[Incident]]:
-    """Apply the five incidents in order, each to what the last one left. Return the four new tables and the record."""
-    steps = (
-        lambda now: fill_drop(now["historical"], now["dim_location"], as_of, seed),
-        lambda now: customer_block(now["shipments"], seed),
-        lambda now: status_escalation(now["vulnerability"], seed),
-        lambda now: over_allocation(now["allocation"], now["historical"], now["dim_product"], seed),
-        lambda now: late_week(now["historical"], now["dim_location"], as_of, seed),
-    )
-    changed, incidents = {}, []
-    for step in steps:
-        overlay = step({**tables, **changed})
-        changed |= {name: rows.drop("changed") for name, rows in overlay.tables.items()}
-        incidents.append(overlay.incident)
-    return changed, incidents
+    """Apply the five incidents in order, each to what the last one left. Return the four new tables and the record.
+
+    Only the three that change the history can affect each other, so the other two find their targets meanwhile.
+    """
+    history, locations = tables["historical"], tables["dim_location"]
+
+    def on_history() -> tuple[Overlay, Overlay, Overlay]:
+        dropped = fill_drop(history, locations, as_of, seed)
+        rationed = over_allocation(tables["allocation"], dropped.unmarked["historical"], tables["dim_product"], seed)
+        return dropped, rationed, late_week(rationed.unmarked["historical"], locations, as_of, seed)
+
+    chains = {
+        "historical": on_history,
+        "shipments": lambda: customer_block(tables["shipments"], seed),
+        "vulnerability": lambda: status_escalation(tables["vulnerability"], seed),
+    }
+    (dropped, rationed, delayed), blocked, escalated = run_concurrently(history.sparkSession, chains).values()
+    in_order = (dropped, blocked, escalated, rationed, delayed)
+    changed = {name: rows for overlay in in_order for name, rows in overlay.unmarked.items()}
+    return changed, [overlay.incident for overlay in in_order]

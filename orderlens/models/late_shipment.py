@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.logistic import fit_logistic, probability, ranking_quality
-from orderlens.models.store import PRIOR_LINES, read_part
+from orderlens.models.store import PRIOR_LINES, Part
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import write_table
+
+_SLIPS = Part("material_slips", "material string, slip_days bigint, slip_lines bigint")
 
 # Differences of more days than this tell nothing further, and are mostly errors in the data.
 MAX_DAYS = 14
@@ -48,7 +49,7 @@ def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
     slip = F.expr(f"least(greatest(datediff(fst_actl_ship_dt, fst_plan_gi_dt), -{MAX_DAYS}), {MAX_DAYS})")
     lines = _planned(history).where((F.col("ordr_matl_alloc_dt") < cutoff) & (F.col("fst_actl_ship_dt") < cutoff))
     slips = lines.groupBy("material").agg(F.sum(slip).alias("slip_days"), F.expr("count(*) AS slip_lines"))
-    lines = _with_slip_record(lines, write_table(slips, model_dir, "material_slips"))
+    lines = _with_slip_record(lines, _SLIPS.write(slips, model_dir))
     # A training line is left out of its own material's record, or the feature would give its outcome away.
     lines = lines.withColumns({"slip_days": F.col("slip_days") - slip, "slip_lines": F.expr("slip_lines - 1")})
     fit_logistic(_with_features(lines), list(FEATURES), "was_late", model_dir)
@@ -57,7 +58,7 @@ def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
 def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
     """Per line with all three planning dates: ``late_probability``, ``was_late`` and ``plan_after_request``."""
     spark = history.sparkSession
-    lines = _with_features(_with_slip_record(_planned(history), read_part(spark, model_dir, "material_slips")))
+    lines = _with_features(_with_slip_record(_planned(history), _SLIPS.read(spark, model_dir)))
     chance = probability(spark, model_dir).alias("late_probability")
     return lines.select("line_id", chance, "was_late", "plan_after_request")
 

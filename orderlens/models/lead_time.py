@@ -1,7 +1,7 @@
-"""Days from order to shipment: the lane's usual lead, plus what a delivery block adds, plus the material's habit.
+"""Days from order to shipment: the lane's mean, plus what a delivery block adds, plus the material's own habit.
 
-Each effect is the shrunken mean of what the effects before it left unexplained. All come from one aggregate of
-the history, and a lane or material that training never saw simply adds nothing.
+The two effects are shrunken means of what the lane leaves unexplained, so training is two aggregates. A lane that
+training never saw takes the overall mean, and an unseen material adds nothing.
 """
 
 from datetime import date
@@ -10,56 +10,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import add_days
-from orderlens.models.store import PRIOR_LINES, read_part
+from orderlens.models.store import PRIOR_LINES, Part
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import write_table
 
-LEAD = "datediff(fst_actl_ship_dt, ordr_matl_alloc_dt)"
+# Keys are structs, which lets null be a value like any other in a join.
+_LANES = Part("lanes", "lane struct<cust_seg_cd: string, plnt_cd: string>, lane_lines bigint, lane_days bigint")
+_EFFECTS = Part("effects", "trait struct<name: string, value: string>, effect double")
 
-# Each factor's definition and shrinkage. A struct lets null be a level like any other in a join.
-FACTORS = {
-    "lane": ("struct(cust_seg_cd, plnt_cd)", 0),
-    "block": ("delv_hdr_blk_cd IS NOT NULL", PRIOR_LINES),
-    "product": ("struct(material)", PRIOR_LINES),
-}
+_TRAITS = {"blocked": "string(delv_hdr_blk_cd IS NOT NULL)", "material": "material"}
 
 
-def _with_factors(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({name: F.expr(definition) for name, (definition, _) in FACTORS.items()})
+def _described(history: DataFrame) -> DataFrame:
+    return history.selectExpr(
+        "line_id",
+        "ordr_matl_alloc_dt",
+        "datediff(fst_actl_ship_dt, ordr_matl_alloc_dt) AS actual_lead_days",
+        "struct(cust_seg_cd, plnt_cd) AS lane",
+        *(f"struct('{name}' AS name, {value} AS value) AS {name}" for name, value in _TRAITS.items()),
+    )
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
-    added = rows.join(effects, factor, "left").withColumn("fitted", F.expr("fitted + coalesce(effect, 0)"))
-    return added.drop("effect")
+def _with_lane_lead(lines: DataFrame, lanes: DataFrame) -> DataFrame:
+    overall = lanes.selectExpr("coalesce(sum(lane_days) / sum(lane_lines), 0)").scalar()
+    lead = F.coalesce(F.expr("lane_days / lane_lines"), overall)
+    return lines.join(lanes, "lane", "left").withColumn("lane_lead_days", lead)
 
 
 def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
     """Learn from the lines that were both ordered and shipped before ``cutoff``."""
-    earlier = history.where((F.col("ordr_matl_alloc_dt") < cutoff) & (F.col("fst_actl_ship_dt") < cutoff))
-    cells = _with_factors(earlier).groupBy(*FACTORS).agg(F.expr("count(*) AS lines"), F.expr(f"sum({LEAD}) AS days"))
-    cells = write_table(cells, model_dir, "training_cells")
-    overall = write_table(cells.selectExpr("coalesce(sum(days) / sum(lines), 0) AS lead"), model_dir, "overall")
-    cells = cells.withColumn("fitted", overall.scalar())
-    for factor, (_, prior) in FACTORS.items():
-        effects = cells.groupBy(factor).agg(F.expr(f"sum(days - lines * fitted) / (sum(lines) + {prior}) AS effect"))
-        cells = _add_effect(cells, write_table(effects, model_dir, f"{factor}_effects"), factor)
-
-
-def score(lines: DataFrame, model_dir: PathLike) -> DataFrame:
-    """Per line: ``predicted_lead_days``, ``estimated_ship_dt``, ``actual_lead_days`` and the lane's mean lead."""
-    spark = lines.sparkSession
-    lines = _with_factors(lines).withColumn("fitted", read_part(spark, model_dir, "overall").scalar())
-    for factor in FACTORS:
-        lines = _add_effect(lines, read_part(spark, model_dir, f"{factor}_effects"), factor)
-        if factor == "lane":
-            lines = lines.withColumn("lane_lead_days", F.col("fitted"))
+    lines = _described(history.where((F.col("ordr_matl_alloc_dt") < cutoff) & (F.col("fst_actl_ship_dt") < cutoff)))
+    lanes = lines.groupBy("lane").agg(F.expr("count(*) AS lane_lines"), F.expr("sum(actual_lead_days) AS lane_days"))
+    lines = _with_lane_lead(lines, _LANES.write(lanes, model_dir))
+    effect = F.expr(f"sum(actual_lead_days - lane_lead_days) / (count(*) + {PRIOR_LINES}) AS effect")
+    _EFFECTS.write(lines.withColumn("trait", F.explode(F.array(*_TRAITS))).groupBy("trait").agg(effect), model_dir)
+
+
+def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
+    """Per line: ``predicted_lead_days``, ``estimated_ship_dt``, ``actual_lead_days`` and ``lane_lead_days``."""
+    spark = history.sparkSession
+    lines, effects = _with_lane_lead(_described(history), _LANES.read(spark, model_dir)), _EFFECTS.read(spark, model_dir)
+    for name in _TRAITS:
+        own = effects.where(f"trait.name = '{name}'").selectExpr(f"trait AS {name}", f"effect AS {name}_effect")
+        lines = lines.join(own, name, "left")
+    lead = " + ".join(["lane_lead_days", *(f"coalesce({name}_effect, 0)" for name in _TRAITS)])
     # Rounding hides the last bits of the sums, which depend on how the history was split.
-    predicted = lines.withColumn("predicted_lead_days", F.expr("rint(greatest(fitted, 0) * 1e6) / 1e6"))
-    return predicted.select(
+    return lines.withColumn("predicted_lead_days", F.expr(f"rint(greatest({lead}, 0) * 1e4) / 1e4")).select(
         "line_id",
         "predicted_lead_days",
         add_days("ordr_matl_alloc_dt", F.expr("predicted_lead_days + 0.5D")).alias("estimated_ship_dt"),
-        F.expr(f"{LEAD} AS actual_lead_days"),
+        "actual_lead_days",
         "lane_lead_days",
     )
 

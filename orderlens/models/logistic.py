@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.models.store import Part
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import small_table, table_path, write_table
+from orderlens.sources.tables import small_table, write_table
 
-_COEFFICIENTS = "term string, coefficient double"
+_COEFFICIENTS = Part("coefficients", "term string, coefficient double")
 _INTERCEPT = "intercept"
 
 # Just enough to keep the coefficients finite when a feature separates the outcomes perfectly.
@@ -34,12 +35,12 @@ def fit_logistic(lines: DataFrame, features: Sequence[str], outcome: str, model_
         learner = LogisticRegression(weightCol="lines", regParam=REGULARISATION)
         model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
         terms = dict(zip(terms, [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
-    write_table(small_table(lines.sparkSession, terms.items(), _COEFFICIENTS), model_dir, "coefficients")
+    _COEFFICIENTS.write(small_table(lines.sparkSession, terms.items(), _COEFFICIENTS.schema), model_dir)
 
 
 def probability(spark: SparkSession, model_dir: PathLike) -> Column:
     """A stored model as an expression over its feature columns."""
-    terms = dict(spark.read.schema(_COEFFICIENTS).parquet(table_path(model_dir, "coefficients")).collect())
+    terms = dict(_COEFFICIENTS.read(spark, model_dir).collect())
     log_odds = [f"{terms.pop(_INTERCEPT)}D", *(f"{terms[feature]}D * {feature}" for feature in sorted(terms))]
     return F.expr(f"1 / (1 + exp(-({' + '.join(log_odds)})))")
 

@@ -1,13 +1,24 @@
 """The tables of a stored model."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import table_path, write_table
 
 # An effect is shrunk as if this many average lines had been seen too, so that a rare material says little.
 PRIOR_LINES = 20
 
 
-def read_part(spark: SparkSession, model_dir: PathLike, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(model_dir, name))
+class Part(NamedTuple):
+    """One table of a model, with its declared schema."""
+
+    name: str
+    schema: str
+
+    def write(self, rows: DataFrame, model_dir: PathLike) -> DataFrame:
+        return write_table(rows, model_dir, self.name)
+
+    def read(self, spark: SparkSession, model_dir: PathLike) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(table_path(model_dir, self.name))

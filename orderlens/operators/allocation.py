@@ -16,7 +16,7 @@ from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families, with_family
 from orderlens.operators.grids import for_each_value, for_each_week, spread
-from orderlens.operators.lookups import look_up
+from orderlens.operators.lookups import broadcast_if_small, look_up
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
 
@@ -85,31 +85,41 @@ def allocation_layout(rows: DataFrame) -> DataFrame:
     return rows.withColumn("kc_desc", ALLOCATION_REASONS.describe("kc")).to(PLANNED_ALLOCATION.schema)
 
 
-def replan_allocation(
-    allocation: DataFrame, products: DataFrame, customers: DataFrame, ratings: DataFrame, window: Period
-) -> DataFrame:
-    """A dense allocation table from a sparse one. Missing demand is 0, and one group's status holds for its run.
+def _observed_weeks(allocation: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per family and week, a map ``by_run`` to the run's status, its reason, and its demand from each of ``groups``.
 
-    A week's runs travel as one small map, so the sparse rows are joined before the grid fans out.
+    A week has 14 runs and only listed groups are kept, so a map is never larger than that week's part of the grid.
     """
-    rationed, run = is_on_allocation(), F.struct("calendar_dt", "period")
+    rationed = is_on_allocation()
     observation = F.struct(
         F.when(F.bool_or(rationed), ON_ALLOCATION).alias("alloc_status"),
         F.min(F.when(rationed, F.col("kc"))).alias("kc"),
-        F.expr("map_from_entries(collect_set(struct(customer_group, ordered_qty))) AS demand"),
+        F.expr("map_from_entries(collect_set(struct(customer_group, ordered_qty)) FILTER (WHERE listed)) AS demand"),
     )
-    by_run = (
-        allocation.where(window.holds("calendar_dt") & F.col("period").isin(*ALLOCATION_RUNS))
+    runs = allocation.where(F.col("period").isin(*ALLOCATION_RUNS))
+    return (
+        look_up(runs, groups.withColumn("listed", F.lit(True)), ["customer_group"])
         .groupBy(*RUN_KEY)
         .agg(observation.alias("observed"))
         .groupBy("parent_code", week_of("calendar_dt").alias("week_start_date"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(run, "observed"))).alias("by_run"))
+        .agg(F.expr("map_from_entries(collect_list(struct(struct(calendar_dt, period), observed))) AS by_run"))
     )
-    weeks = family_weeks(products, ratings, window).join(by_run, ["parent_code", "week_start_date"], "left")
-    runs = for_each_run(weeks, window).withColumn("observed", F.try_element_at("by_run", run)).drop("by_run")
-    grid = for_each_value(runs.select("*", "observed.*").drop("observed"), customer_groups(customers))
-    demand = grid.withColumn("ordered_qty", F.expr("coalesce(try_element_at(demand, customer_group), 0)"))
-    return allocation_layout(ration(demand))
+
+
+def replan_allocation(
+    allocation: DataFrame, products: DataFrame, customers: DataFrame, ratings: DataFrame, window: Period
+) -> DataFrame:
+    """A dense allocation table from a sparse one. Missing demand is 0, and one group's status holds for its run.
+
+    The sparse rows are joined by the week, before the grid fans out, so the dense rows are never shuffled.
+    """
+    groups = broadcast_if_small(customer_groups(customers))
+    observed = _observed_weeks(allocation.where(window.holds("calendar_dt")), groups)
+    weeks = family_weeks(products, ratings, window).join(observed, ["parent_code", "week_start_date"], "left")
+    this_run = F.expr("try_element_at(by_run, struct(calendar_dt, period))")
+    runs = for_each_run(weeks, window).withColumn("by_run", this_run).select("*", "by_run.*").drop("by_run")
+    ordered = F.expr("coalesce(try_element_at(demand, customer_group), 0)")
+    return allocation_layout(ration(for_each_value(runs, groups).withColumn("ordered_qty", ordered)))
 
 
 def flag_allocation_weeks(

@@ -44,7 +44,8 @@ def name_attributes(lines: DataFrame, attributes: Mapping[str, str]) -> DataFram
 
 def with_factory_names(products: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``mfg_site_nm`` to the catalog, which is cheaper than looking it up for every order line."""
-    return products.join(locations.selectExpr("plnt_cd AS mfg_plnt_cd", "plnt_nm AS mfg_site_nm"), "mfg_plnt_cd", "left")
+    factories = locations.selectExpr("plnt_cd AS mfg_plnt_cd", "plnt_nm AS mfg_site_nm")
+    return products.join(factories, "mfg_plnt_cd", "left")
 
 
 def site_attributes(locations: DataFrame) -> DataFrame:
@@ -73,8 +74,8 @@ def product_families(products: DataFrame, attributes: tuple[str, ...] = FAMILY_A
 
 
 def customer_groups(customers: DataFrame) -> DataFrame:
-    """The customers' segments, with repeats, under the name that allocation uses."""
-    return customers.where("cust_seg_cd IS NOT NULL").selectExpr("cust_seg_cd AS customer_group")
+    """The customers' segments, under the name that allocation uses."""
+    return customers.where("cust_seg_cd IS NOT NULL").selectExpr("cust_seg_cd AS customer_group").distinct()
 
 
 def distribution_centres(locations: DataFrame) -> DataFrame:

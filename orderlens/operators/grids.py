@@ -25,12 +25,11 @@ def for_each_week(rows: DataFrame, name: str, period: Period) -> DataFrame:
 
 
 def for_each_value(rows: DataFrame, values: DataFrame, inline_limit: int = INLINE_VALUES) -> DataFrame:
-    """Repeat each row for every distinct value of a one-column table, such as the segments or the sites.
+    """Repeat each row for every value of a one-column table without repeats, such as the segments or the sites.
 
     A short list is inlined in the plan. A longer one stays distributed and is joined by position.
     """
     (field,) = values.schema
-    values = values.distinct()
     listed = [row[0] for row in values.limit(inline_limit + 1).collect()]
     if len(listed) <= inline_limit:
         return rows.withColumn(field.name, F.explode(F.lit(sorted(listed)).cast(ArrayType(field.dataType))))

@@ -1,6 +1,8 @@
 """Column-by-column summaries of a table, each made in a single scan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,41 +16,42 @@ _ENTRY = (
 )
 
 
-def _quoted(field: T.StructField) -> str:
-    return "`" + field.name.replace("`", "``") + "`"
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
-def _per_column(table: DataFrame, aggregates: list[str], name: str) -> DataFrame:
-    """One row per column: its ``column_name``, and as ``name`` the value of its aggregate."""
-    summary = F.map_from_arrays(F.lit(table.columns), F.expr(f"array({', '.join(aggregates)})"))
-    return table.agg(summary.alias("summary")).selectExpr(f"explode(summary) AS (column_name, {name})")
+def _by_column(table: DataFrame, aggregate: Callable[[T.StructField], str]) -> Column:
+    """An aggregate of every column, as a map from the column's name."""
+    aggregates = ", ".join(aggregate(field) for field in table.schema)
+    return F.map_from_arrays(F.lit(table.columns), F.expr(f"array({aggregates})")).alias("by_column")
 
 
-def column_measures(table: DataFrame) -> DataFrame:
-    """Per column: ``row_count``, ``filled_count``, ``text_length`` in code points, and a ``checksum``.
+def fingerprint(columns: Sequence[str]) -> Column:
+    """The row count and a sum of row hashes: blind to row order, but not to a lost, added or changed row."""
+    return F.expr(f"count(*) || '/' || coalesce(sum(shiftright(xxhash64({', '.join(map(_quoted, columns))}), 32)), 0)")
 
-    The checksum adds up hashes of the values, so it ignores row order and notices any changed value.
-    """
+
+def column_measures(table: DataFrame) -> DataFrame:
+    """Per column: ``row_count``, ``filled_count``, ``text_length`` in code points, and the table's ``fingerprint``."""
 
     def measures(field: T.StructField) -> str:
-        column = _quoted(field)
+        column = _quoted(field.name)
         length = f"coalesce(sum(length({column})), 0)" if isinstance(field.dataType, T.StringType) else "bigint(NULL)"
-        return (
-            f"struct(count(*) AS row_count, count({column}) AS filled_count, {length} AS text_length,"
-            f" sum(shiftright(xxhash64({column}), 32)) AS checksum)"
-        )
+        return f"struct(count(*) AS row_count, count({column}) AS filled_count, {length} AS text_length)"
 
-    return _per_column(table, [measures(field) for field in table.schema], "measures").select("column_name", "measures.*")
+    summary = table.agg(_by_column(table, measures), fingerprint(table.columns).alias("fingerprint"))
+    per_column = summary.selectExpr("explode(by_column) AS (column_name, measures)", "fingerprint")
+    return per_column.select("column_name", "measures.*", "fingerprint")
 
 
 def column_examples(table: DataFrame) -> DataFrame:
     """Per column, an ``example_value`` as text: the greatest, which is repeatable and rarely blank."""
 
     def example(field: T.StructField) -> str:
-        nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
-        return f"max(to_json({_quoted(field)}))" if nested else f"string(max({_quoted(field)}))"
+        column, nested = _quoted(field.name), isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        return f"max(to_json({column}))" if nested else f"string(max({column}))"
 
-    return _per_column(table, [example(field) for field in table.schema], "example_value")
+    return table.agg(_by_column(table, example)).selectExpr("explode(by_column) AS (column_name, example_value)")
 
 
 def type_name(data_type: T.DataType) -> str:

@@ -55,7 +55,9 @@ def fold_signals(series: DataFrame, key: str = "material") -> DataFrame:
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Each material's newest ``risk_index``, however old, and the ``risk_week`` that it is from."""
-    return ratings.groupBy("material").agg(
+    # A join would add this filter to its side only, and Spark could then not share the aggregate with a subquery.
+    by_material = ratings.where("material IS NOT NULL").groupBy("material")
+    return by_material.agg(
         F.expr("max(week_start_date) AS risk_week"), F.expr("max_by(risk_index, week_start_date) AS risk_index")
     )
 

@@ -1,58 +1,70 @@
 """How supply risk moves from week to week, and how well its past predicts its future."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.defaults import HORIZON_WEEKS
 from orderlens.functions.arrays import running_states, steps
+from orderlens.functions.dates import Period
 from orderlens.functions.risk_bands import REPORT_STATUSES, report_status
 
+_STATUSES = list(REPORT_STATUSES)
+_STATES = range(len(_STATUSES))
+
 
 def assessed_rows(report: DataFrame) -> DataFrame:
     """The rows of the risk report that were assessed in their own week, as opposed to projected."""
     return report.where("horizon_offset = 0")
 
 
-def latest_assessed_weeks(report: DataFrame, count: int) -> list[date]:
-    """The last ``count`` assessed weeks of the whole report, oldest first; fewer if it has no more."""
+def last_two_reports(report: DataFrame) -> Period | None:
+    """From the prior to the latest assessed week of the whole report; None if it has fewer than two."""
     weeks = assessed_rows(report).select("week_start_date").distinct()
-    return sorted(row[0] for row in weeks.orderBy(F.desc("week_start_date")).limit(count).collect())
+    newest = weeks.orderBy(F.desc("week_start_date")).limit(2).collect()
+    return Period(newest[1][0], newest[0][0]) if len(newest) == 2 else None
 
 
-def _weekly_series() -> WindowSpec:
-    """A material's dates that lie whole weeks apart, in order. Without copies, the calendar bounds a series."""
-    return Window.partitionBy("material", F.weekday("week_start_date")).orderBy(F.unix_date("week_start_date"))
+def _in_series(rows: DataFrame, value: Column) -> DataFrame:
+    """Each material's week once, as position ``i`` in the arrays of the ``days`` and ``levels`` of its series.
 
+    A series is a material's dates that lie whole weeks apart, so the calendar bounds it. Gathering it as a set
+    drops the copies in the same shuffle, where a window would need one more.
+    """
+    entry = F.struct(F.unix_date("week_start_date").alias("day"), value.alias("level"))
+    series = rows.groupBy("material", F.weekday("week_start_date")).agg(F.sort_array(F.collect_set(entry)).alias("series"))
+    return series.selectExpr("series.day AS days", "series.level AS levels").withColumn(
+        "i", F.expr("explode(sequence(0, size(days) - 1))")
+    )
 
-def project_statuses(report: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
-    """Expected materials per status for 0 to ``weeks`` weeks ahead: a Markov chain fitted to the weekly moves.
 
-    A status that no material has ever moved from keeps its materials.
-    """
-    labels = list(REPORT_STATUSES)
-    states = range(len(labels))
-    rated = assessed_rows(report).where(F.col("status").isin(labels))
-    rated = rated.select("material", "week_start_date", (F.array_position(F.lit(labels), F.col("status")) - 1).alias("now"))
-    moves = rated.distinct().withColumn("before", F.max("now").over(_weekly_series().rangeBetween(-7, -7)))
-
-    pairs = [(start, end) for start in states for end in states]
-    weekly = moves.groupBy("week_start_date").agg(
-        F.expr(f"array({', '.join(f'double(count_if(now = {state}))' for state in states)}) AS materials"),
-        *(F.expr(f"count_if(before = {start} AND now = {end}) AS moves_{start}_{end}") for start, end in pairs),
+def _fit_status_chain(report: DataFrame) -> DataFrame:
+    """One row: the latest week's ``materials`` per status, and per status the ``chances_of_arriving`` from each."""
+    rated = assessed_rows(report).where(F.col("status").isin(_STATUSES))
+    moves = _in_series(rated, F.array_position(F.lit(_STATUSES), F.col("status")) - 1).selectExpr(
+        "days[i] AS day", "levels[i] AS now", "if(get(days, i - 1) = days[i] - 7, levels[i - 1], NULL) AS before"
+    )
+    weekly = moves.groupBy("day").agg(
+        F.expr(f"array({', '.join(f'double(count_if(now = {state}))' for state in _STATES)}) AS materials"),
+        *(F.expr(f"count_if(before = {a} AND now = {b}) AS moves_{a}_{b}") for a in _STATES for b in _STATES),
     )
 
     def chance(start: int, end: int) -> str:
-        leaving = " + ".join(f"moves_{start}_{other}" for other in states)
+        leaving = " + ".join(f"moves_{start}_{other}" for other in _STATES)
         return f"coalesce(try_divide(sum(moves_{start}_{end}), sum({leaving})), {int(start == end)})"
 
-    arrivals = ", ".join(f"array({', '.join(chance(start, end) for start in states)})" for end in states)
-    chain = weekly.selectExpr(
-        f"coalesce(max_by(materials, week_start_date), array_repeat(0D, {len(labels)})) AS materials",
+    arrivals = ", ".join(f"array({', '.join(chance(start, end) for start in _STATES)})" for end in _STATES)
+    return weekly.selectExpr(
+        f"coalesce(max_by(materials, day), array_repeat(0D, {len(_STATUSES)})) AS materials",
         f"array({arrivals}) AS chances_of_arriving",
     )
 
+
+def project_statuses(report: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
+    """Expected materials per status for 0 to ``weeks`` weeks ahead: a Markov chain fitted to the weekly moves.
+
+    A status that no material has ever moved from keeps its materials.
+    """
+
     def next_week(materials: Column, _: Column) -> Column:
         def arriving(chances: Column) -> Column:
             flows = F.zip_with(materials, chances, lambda count, share: count * share)
@@ -61,8 +73,8 @@ def project_statuses(report: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame
         return F.transform("chances_of_arriving", arriving)
 
     outlook = running_states(steps(1, weeks), F.col("materials"), next_week)
-    by_week = chain.select(F.posexplode(outlook).alias("weeks_ahead", "materials"))
-    by_status = F.explode(F.map_from_arrays(F.lit(labels), "materials")).alias("status", "expected_skus")
+    by_week = _fit_status_chain(report).select(F.posexplode(outlook).alias("weeks_ahead", "materials"))
+    by_status = F.explode(F.map_from_arrays(F.lit(_STATUSES), "materials")).alias("status", "expected_skus")
     return by_week.select("weeks_ahead", by_status)
 
 
@@ -71,15 +83,16 @@ def backtest_persistence(ratings: DataFrame, weeks: int = HORIZON_WEEKS) -> Data
 
     Only ratings from 0 to 1 take part. Each meets at most the next ``weeks`` of its series, so there is no self-join.
     """
-    valid = ratings.where("risk_index BETWEEN 0 AND 1").distinct()
-    rating = F.expr("struct(week_start_date AS later_week, risk_index AS later_risk)")
-    series = _weekly_series()
-    followed = valid.withColumn("following", F.collect_list(rating).over(series.rangeBetween(7, 7 * weeks)))
-    pairs = followed.select("week_start_date", "risk_index", F.inline("following"))
-    horizon = F.expr("int(datediff(later_week, week_start_date) DIV 7) AS horizon_offset")
-    return pairs.groupBy(horizon).agg(
+    pairs = (
+        _in_series(ratings.where("risk_index BETWEEN 0 AND 1"), F.col("risk_index"))
+        .withColumn("ahead", F.explode(steps(1, weeks)))
+        .withColumn("horizon_offset", F.expr("int((get(days, i + ahead) - days[i]) DIV 7)"))
+        .where(f"horizon_offset <= {weeks}")
+        .selectExpr("horizon_offset", "levels[i] AS forecast", "levels[i + ahead] AS actual")
+    )
+    return pairs.groupBy("horizon_offset").agg(
         F.expr("count(*) AS pairs"),
-        F.expr("avg(abs(later_risk - risk_index)) AS mean_abs_error"),
-        F.expr("sqrt(avg((later_risk - risk_index) * (later_risk - risk_index))) AS rms_error"),
-        F.avg((report_status("risk_index") == report_status("later_risk")).cast("double")).alias("status_hit_rate"),
+        F.expr("avg(abs(actual - forecast)) AS mean_abs_error"),
+        F.expr("sqrt(avg((actual - forecast) * (actual - forecast))) AS rms_error"),
+        F.avg((report_status("forecast") == report_status("actual")).cast("double")).alias("status_hit_rate"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.defaults import INBOUND_WEEKS
@@ -70,7 +70,10 @@ def project_stock(
 
 
 def _supply_steps(snapshot: DataFrame, inbound: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
-    """Per stock point, the ``supply`` array: each day on which stock arrives, with the total eaches up to then."""
+    """Per stock point, the ``days`` on which stock arrives, and the ``totals`` before the first and after each.
+
+    A point has one arrival per date at most, so the schedule's length bounds the arrays.
+    """
     packs = products.where("case_pack_size > 0").select("material", "case_pack_size")
     on_hand = snapshot.select(*STOCK_POINT, F.lit(as_of).alias("day"), F.col("atp_eaches").alias("eaches"))
     receipts = (
@@ -78,13 +81,10 @@ def _supply_steps(snapshot: DataFrame, inbound: DataFrame, products: DataFrame,
         .join(packs, "material")
         .selectExpr(*STOCK_POINT, "inbound_week AS day", "inbound_qty_cases * case_pack_size AS eaches")
     )
-    return (
-        on_hand.unionByName(receipts)
-        .where("eaches > 0")
-        .withColumn("total", F.sum("eaches").over(Window.partitionBy(*STOCK_POINT).orderBy("day")))
-        .groupBy(*STOCK_POINT)
-        .agg(F.expr("collect_list(struct(day, total)) AS supply"))
-    )
+    arrivals = on_hand.unionByName(receipts).where("eaches > 0")
+    in_order = arrivals.groupBy(*STOCK_POINT).agg(F.expr("sort_array(collect_list(struct(day, eaches))) AS arrivals"))
+    totals = running_states("arrivals.eaches", F.lit(0.0), lambda total, eaches: total + eaches)
+    return in_order.select(*STOCK_POINT, F.expr("arrivals.day AS days"), totals.alias("totals"))
 
 
 def cover_open_lines(
@@ -105,7 +105,7 @@ def cover_open_lines(
         order=["line_id"],
     )
     supply = _supply_steps(snapshot, inbound, products, as_of).withColumnRenamed("dc", "shpt")
-    covered_on = "array_min(filter(supply, step -> step.total >= queued_eaches).day)"
+    covered_on = "try_element_at(days, size(filter(totals, total -> total < queued_eaches)))"
     covered = look_up(queued, supply, ["material", "shpt"]).withColumn("covered_on", F.expr(covered_on))
     in_time = "(covered_on <= gi_date) IS TRUE AS covered_in_time"
     return covered.selectExpr("line_id", "material", "shpt", "queued_eaches", "covered_on", in_time)

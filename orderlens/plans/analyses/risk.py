@@ -46,8 +46,11 @@ def risk_forecast_backtest(spark: SparkSession, source: Source, *, weeks: int =
 
 def open_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Per banner, the open lines and value that are due out in a week when their material is red."""
-    statuses = read_table(spark, source, "vulnerability").select("material", "week_start_date", "status").distinct()
     lines = read_open_lines(spark, source).withColumn("week_start_date", week_of("gi_date"))
+    # Most of the report is older than any open line, and need not be shuffled.
+    first_week = lines.agg(F.min("week_start_date")).scalar()
+    recent = read_table(spark, source, "vulnerability").where(F.col("week_start_date") >= first_week)
+    statuses = recent.select("material", "week_start_date", "status").distinct()
     red, value = is_red(), cents("gts_order")
     return (
         lines.join(statuses, ["material", "week_start_date"], "left")

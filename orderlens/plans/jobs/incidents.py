@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.defaults import AS_OF, SEED
-from orderlens.functions.dates import Period, month_of, week_of
+from orderlens.functions.dates import month_of, week_of
 from orderlens.incidents import checks, overlays
 from orderlens.incidents.record import Incident, incident_log
-from orderlens.operators.allocation import ROW_KEY
-from orderlens.operators.risk_trends import latest_assessed_weeks
+from orderlens.operators.allocation import distinct_rows
+from orderlens.operators.risk_trends import last_two_reports
 from orderlens.quality.report import report_failures, store_outcomes
 from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import (
@@ -101,16 +101,9 @@ def overlay_status_escalation(
 ) -> DataFrame:
     """What if five materials had just gone from yellow to red, and were projected to stay red?"""
     overlay = overlays.status_escalation(read_table(spark, source, "vulnerability"), seed, materials=materials)
-    return _store(spark, source, output_dir, overlay)["vulnerability"].select(
-        "material",
-        "week_start_date",
-        "horizon_offset",
-        "changed",
-        "status",
-        "risk_tier",
-        "backorder_risk_score",
-        "days_of_supply",
-    )
+    stored = _store(spark, source, output_dir, overlay)["vulnerability"]
+    scores = ("status", "risk_tier", "backorder_risk_score", "days_of_supply")
+    return stored.select("material", "week_start_date", "horizon_offset", "changed", *scores).distinct()
 
 
 def overlay_over_allocation(
@@ -125,9 +118,9 @@ def overlay_over_allocation(
     """What if a product family were rationed, and one customer group had all but used up its share?"""
     tables = read_tables(spark, source, ["allocation", "historical", "dim_product"])
     overlay = overlays.over_allocation(*tables.values(), seed, parent=parent, group=group)
-    return _store(spark, source, output_dir, overlay)["allocation"].select(
-        *ROW_KEY, "changed", "alloc_status", "kc", "allocated_qty", "ordered_qty", "remaining_qty", "pct_consumed"
-    )
+    stored = _store(spark, source, output_dir, overlay)["allocation"]
+    quantities = ("allocated_qty", "ordered_qty", "remaining_qty", "pct_consumed")
+    return distinct_rows(stored, "changed", "alloc_status", "kc", *quantities)
 
 
 def overlay_late_week(
@@ -166,12 +159,14 @@ def apply_incident_overlays(
     outcomes, failures = store_outcomes(checks.check_incidents(spark, stored, incidents), folder, "incident_checks")
     report_failures(failures, strict)
     detected = outcomes.groupBy("incident").agg(F.expr("bool_and(passed) AS detected"))
-    return stored["incidents"].select("incident", "applied", "target", "rows_changed").join(detected, "incident", "left")
+    planted = stored["incidents"].select("incident", "applied", "target", "rows_changed")
+    return planted.join(detected, "incident", "left")
 
 
 def check_fill_drops(spark: SparkSession, source: Source) -> DataFrame:
     """Test every site and month for a fill rate well below the overall one, and for allocation as its cause."""
-    return checks.fill_drops(read_history(spark, source), month_of("fst_plan_gi_dt")).withColumnRenamed("period", "month")
+    months = checks.fill_drops(read_history(spark, source), month_of("fst_plan_gi_dt"))
+    return months.withColumnRenamed("period", "month")
 
 
 def check_block_spikes(spark: SparkSession, source: Source) -> DataFrame:
@@ -182,8 +177,7 @@ def check_block_spikes(spark: SparkSession, source: Source) -> DataFrame:
 def check_status_escalations(spark: SparkSession, source: Source) -> DataFrame:
     """Test every material for having been yellow in the previous risk report and being red in the latest."""
     report = read_table(spark, source, "vulnerability")
-    weeks = latest_assessed_weeks(report, 2)
-    return checks.status_escalations(report, Period(*weeks) if len(weeks) == 2 else None)
+    return checks.status_escalations(report, last_two_reports(report))
 
 
 def check_over_allocation(spark: SparkSession, source: Source) -> DataFrame:
@@ -193,4 +187,5 @@ def check_over_allocation(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_late_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """Test every site and week for a share of punctual lines well below the overall one."""
-    return checks.late_periods(read_history(spark, source), week_of("fst_plan_gi_dt")).withColumnRenamed("period", "week")
+    weeks = checks.late_periods(read_history(spark, source), week_of("fst_plan_gi_dt"))
+    return weeks.withColumnRenamed("period", "week")

@@ -3,17 +3,17 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from orderlens.operators.profiles import column_measures, data_dictionary
+from orderlens.operators.profiles import column_measures, data_dictionary, fingerprint
 from orderlens.quality.report import report_failures
 from orderlens.quality.rules import HAS_ROWS
 from orderlens.quality.suites import check_tables
 from orderlens.session import run_concurrently
-from orderlens.sources.catalog import catalog_tables, list_tables, publish_tables, qualified_name
-from orderlens.sources.csv_files import write_csv
+from orderlens.sources.catalog import catalog_tables, documentation_of, list_tables, publish_tables
+from orderlens.sources.csv_files import flat_columns, write_csv
 from orderlens.sources.folders import PathLike
-from orderlens.sources.layouts import DATASET_TABLES
+from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
     Source,
     discover_tables,
@@ -24,10 +24,10 @@ from orderlens.sources.tables import (
     write_table,
 )
 
-_RELEASE = "table_name string, row_count bigint, column_count int, described_columns int, has_table_description boolean"
+_DOCUMENTATION = "column_count int, described_columns int, has_table_description boolean"
 _MANIFEST = (
     "table_name string, file_format string, column_name string, row_count bigint, filled_count bigint,"
-    " text_length bigint, checksum bigint"
+    " text_length bigint, fingerprint string"
 )
 _WRITERS = {"csv": write_csv, "parquet": write_table}
 
@@ -50,50 +50,55 @@ def publish_catalog_tables(
     location = output_folder(spark, source, output_dir, "release")
     tables = read_tables(spark, source)
     failed = check_tables(tables).where("NOT passed").collect()
-    blockers = [row for row in failed if blocking is None or row.check_name in blocking]
-    report_failures([f"{row.table_name}.{row.check_name} ({row.violations} rows)" for row in failed], strict and bool(blockers))
-    if blockers:
-        return small_table(spark, [], _RELEASE)
+    blocked = any(blocking is None or row.check_name in blocking for row in failed)
+    report_failures([f"{row.table_name}.{row.check_name} ({row.violations} rows)" for row in failed], strict and blocked)
+    if blocked:
+        return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 
     publish_tables(spark, tables, namespace, location, file_format=file_format)
     published = catalog_tables(spark, namespace, [name for name in list_tables(spark, namespace) if name in tables])
-    documentation = [
-        (
-            name,
-            None,
-            len(table.schema),
-            sum(bool(field.metadata.get("comment")) for field in table.schema),
-            bool(spark.catalog.getTable(qualified_name(namespace, name)).description),
-        )
-        for name, table in published.items()
-    ]
-    return row_counts(published).join(small_table(spark, documentation, _RELEASE).drop("row_count"), "table_name")
+    documentation = [(name, *documentation_of(spark, namespace, name)) for name in published]
+    documented = small_table(spark, documentation, f"table_name string, {_DOCUMENTATION}")
+    return row_counts(published).join(documented, "table_name")
 
 
 def export_dataset_files(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Write the nine tables as Parquet and as CSV, and prove that both copies read back unchanged.
 
-    Every column of every copy is counted and checksummed, and the figures are stored as ``manifest``. Any that
-    differ from the input's raise ``ChecksFailed``. CSV cannot hold list columns and leaves them out.
+    Every copy is read back and measured column by column, and the figures are stored as ``manifest``. A copy whose
+    fingerprint is not the input's raises ``ChecksFailed``. CSV cannot hold list columns and leaves them out.
     """
     folder = output_folder(spark, source, output_dir, "export")
     tables = read_tables(spark, source)
 
-    def measure(name: str, file_format: str | None) -> list[tuple]:
-        table = _WRITERS[file_format](tables[name], folder, name) if file_format else tables[name]
-        return [tuple(row) for row in column_measures(table).collect()]
+    def export(name: str, file_format: str) -> list[Row]:
+        return column_measures(_WRITERS[file_format](tables[name], folder, name)).collect()
+
+    def expected_fingerprints(table: DataFrame) -> Row:
+        in_csv, in_parquet = fingerprint(flat_columns(table)), fingerprint(table.columns)
+        return table.agg(in_csv.alias("csv"), in_parquet.alias("parquet")).first()
 
-    copies = [(name, file_format) for file_format in (*_WRITERS, None) for name in tables]
-    measured = run_concurrently(spark, {copy: partial(measure, *copy) for copy in copies})
-    entries = [(name, file_format, *column) for name in tables for file_format in _WRITERS for column in measured[name, file_format]]
+    copies = [(name, file_format) for name in FACT_TABLES + DIMENSION_TABLES for file_format in _WRITERS]
+    exports = {copy: partial(export, *copy) for copy in copies}
+    found = run_concurrently(spark, exports | {name: partial(expected_fingerprints, tables[name]) for name in tables})
+
+    entries = [(*copy, *column) for copy in copies for column in found[copy]]
     manifest = write_table(small_table(spark, entries, _MANIFEST), folder, "manifest")
-    altered = [entry for entry in entries if entry[2:] not in measured[entry[0], None]]
-    report_failures([f"the {copy} copy of {name}.{column} differs" for name, copy, column, *_ in altered], strict=True)
+    altered = [
+        f"the {file_format} copy of {name} differs from the input"
+        for name, file_format in copies
+        if found[name, file_format][0].fingerprint != found[name][file_format]
+    ]
+    report_failures(altered, strict=True)
     return manifest.select("table_name", "column_name", "file_format", "row_count", "filled_count", "text_length")
 
 
 def build_data_dictionary(
-    spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, tables: Collection[str] | None = DATASET_TABLES
+    spark: SparkSession,
+    source: Source,
+    output_dir: PathLike | None = None,
+    *,
+    tables: Collection[str] | None = DATASET_TABLES,
 ) -> DataFrame:
     """Write ``data_dictionary``: every stored column's type, an example and a description.
 

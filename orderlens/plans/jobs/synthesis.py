@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents
-from orderlens.incidents.overlays import CHANGED_TABLES, apply_all
+from orderlens.incidents.overlays import apply_all
 from orderlens.operators.allocation import ROW_KEY, flag_allocation_weeks
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
@@ -25,14 +25,14 @@ from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES, DIM_CUSTOMER, DIM_PRODUCT, DIMENSION_TABLES
 from orderlens.sources.tables import Source, output_folder, read_history, read_table, read_tables, write_table, write_tables
 from orderlens.sources.workspace import scratch_folder
-from orderlens.synthesis.dataset import draw_dataset
+from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.hierarchies import accounts_of, expand_accounts, expand_families, families_of
 from orderlens.synthesis.history import as_history, draw_cut_reasons, draw_history_lines
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import SCORES, draw_ratings, draw_risk_report
 from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings, Volume
-from orderlens.synthesis.supply import draw_demand, draw_receipts, draw_runs, draw_stock, split_inventory, with_usable_packs
+from orderlens.synthesis.supply import draw_demand, draw_receipts, draw_runs, draw_stock, draw_inventory_tables, with_usable_packs
 
 
 def _store(spark: SparkSession, source: Source, output_dir: PathLike, **tables: DataFrame) -> None:
@@ -128,7 +128,7 @@ def synthesize_inventory(
     products, locations = read_tables(spark, source, ["dim_product", "dim_location"]).values()
     points = stock_points(with_usable_packs(products), locations, read_ratings(spark, source))
     if output_dir is not None:
-        _store(spark, source, output_dir, **split_inventory(points, settings))
+        _store(spark, source, output_dir, **draw_inventory_tables(points, settings))
     drawn = draw_receipts(draw_stock(points, settings), settings)
     return drawn.select("material", "dc", "inbound_week", "atp_eaches", "atp_cases", "inbound_qty_cases")
 
@@ -195,20 +195,19 @@ def synthesize_dataset(
     folder = output_folder(spark, source, output_dir, "dataset")
     dimensions = read_tables(spark, source, DIMENSION_TABLES)
     with scratch_folder(spark, "synthesis") as scratch:
-
-        def store(name: str, table: DataFrame) -> DataFrame:
-            return write_table(table, scratch if with_incidents and name in CHANGED_TABLES else folder, name)
-
         ratings = write_table(draw_ratings(dimensions["dim_product"], settings), scratch, "ratings")
-        tables = draw_dataset(dimensions, ratings, volume, settings, store)
-        changed, incidents = apply_all(tables, settings.as_of, settings.seed) if with_incidents else ({}, [])
-        tables |= store_with_incidents(spark, changed, incidents, folder)
-
-    last_steps = {
+        drawn = draw_facts(*dimensions.values(), ratings, volume, settings) | dimensions
+        # The incidents find their targets by drawing a few columns, so each table is written only once.
+        changed, incidents = apply_all(drawn, settings.as_of, settings.seed) if with_incidents else ({}, [])
+        tables = store_with_incidents(spark, drawn | changed, incidents, folder)
+    if with_csv:
+        run_concurrently(spark, {name: partial(write_csv, tables[name], folder, name) for name in DATASET_TABLES})
+
+    inspections = {
         "structure": lambda: store_outcomes(check_tables(tables), folder),
         "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), folder, "incident_checks"),
-        "summary": lambda: write_table(count_unknown_keys(tables), folder, "table_summary"),
-    } | {name: partial(write_csv, tables[name], folder, name) for name in DATASET_TABLES if with_csv}
-    done = run_concurrently(spark, last_steps)
-    report_failures(done["structure"][1] + done["incidents"][1], strict)
-    return done["summary"]
+        "keys": lambda: write_table(count_unknown_keys(tables), folder, "table_summary"),
+    }
+    structure, planted, summary = run_concurrently(spark, inspections).values()
+    report_failures(structure.failures + planted.failures, strict)
+    return summary

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.risk_bands import is_red, is_yellow
 from orderlens.operators.ranking import on_latest, ordered
-from orderlens.operators.risk_trends import assessed_rows, latest_assessed_weeks
+from orderlens.operators.risk_trends import assessed_rows, last_two_reports
 from orderlens.sources.tables import Source, read_table
 
 
@@ -43,8 +43,7 @@ def yellow_to_red_movers(spark: SparkSession, source: Source) -> DataFrame:
     The two weeks are those of the whole report, so a material that missed one of them is not a mover.
     """
     report = read_table(spark, source, "vulnerability")
-    weeks = latest_assessed_weeks(report, 2)
-    prior, latest = weeks if len(weeks) == 2 else (None, None)
+    prior, latest = last_two_reports(report) or (None, None)
     assessed, week = assessed_rows(report), F.col("week_start_date")
     yellow = assessed.where((week == prior) & is_yellow()).selectExpr("material", "status AS prior_status")
     red = assessed.where((week == latest) & is_red()).selectExpr("material", "material_desc", "status AS latest_status")

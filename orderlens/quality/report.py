@@ -1,6 +1,7 @@
 """Storing, logging and summarising the outcome of checks."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,21 @@ class ChecksFailed(RuntimeError):
         self.failures = failures
 
 
-def store_outcomes(outcomes: DataFrame, folder: str, name: str = "check_results") -> tuple[DataFrame, list[str]]:
-    """Store one row per check, with a ``passed`` column. Return the stored table and a line for each failure."""
+class Outcomes(NamedTuple):
+    stored: DataFrame
+    failures: list[str]
+
+
+def describe_failures(outcomes: DataFrame) -> list[str]:
+    """A line for each check that did not pass. There is one row per check, however large the tables are."""
+    failed = outcomes.where("NOT passed").drop("passed").collect()
+    return sorted(", ".join(f"{column}={value}" for column, value in row.asDict().items()) for row in failed)
+
+
+def store_outcomes(outcomes: DataFrame, folder: str, name: str = "check_results") -> Outcomes:
+    """Run the checks once, into a stored table, and describe those that failed."""
     stored = write_table(outcomes, folder, name)
-    failed = stored.where("NOT passed").drop("passed").collect()
-    return stored, sorted(", ".join(f"{column}={value}" for column, value in row.asDict().items()) for row in failed)
+    return Outcomes(stored, describe_failures(stored))
 
 
 def report_failures(failures: list[str], strict: bool) -> None:

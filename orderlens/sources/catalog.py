@@ -51,6 +51,13 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     return sorted(table.tableName for table in listed if not table.isTemporary)
 
 
+def documentation_of(spark: SparkSession, namespace: str, name: str) -> tuple[int, int, bool]:
+    """How many columns a catalog table has, how many of them are described, and whether the table itself is."""
+    target = qualified_name(namespace, name)
+    comments = [field.metadata.get("comment") for field in spark.table(target).schema]
+    return len(comments), sum(map(bool, comments)), bool(spark.catalog.getTable(target).description)
+
+
 def catalog_tables(spark: SparkSession, namespace: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """The tables of a catalog schema, as a source for the questions and jobs."""
     return {name: spark.table(qualified_name(namespace, name)) for name in names or list_tables(spark, namespace)}

@@ -4,7 +4,7 @@ A *source* is either a folder that holds one ``{table}.parquet`` file or folder
 names to DataFrames. What one job writes is therefore a source for the next.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 import pyarrow
@@ -65,7 +65,7 @@ def read_tables(spark: SparkSession, source: Source, names: Iterable[str] = DATA
     return {name: read_table(spark, source, name) for name in names}
 
 
-def discover_tables(spark: SparkSession, source: Source, among: Sequence[str] | None = None) -> dict[str, DataFrame]:
+def discover_tables(spark: SparkSession, source: Source, among: Collection[str] | None = None) -> dict[str, DataFrame]:
     """Every table of a source, or those ``among`` some names, with the columns that it really has."""
     names = [name for name in table_names(spark, source) if among is None or name in among]
     if not names:

@@ -1,11 +1,12 @@
 """Working folders on storage that every executor shares, so that losing an executor loses no data."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session, whose one machine is the whole cluster, falls back to a temporary folder.
+    Only a local session, whose one machine is the whole cluster, falls back to a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -32,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} can reach")
-    return Path(tempfile.mkdtemp(prefix="orderlens-")).as_uri()
+    folder = tempfile.mkdtemp(prefix="orderlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

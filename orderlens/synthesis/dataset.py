@@ -1,56 +1,44 @@
-"""All the tables of a synthetic data set, drawn from one table of ratings."""
-
-from collections.abc import Callable
-from functools import partial
+"""The six fact tables of a synthetic data set, drawn from one table of ratings."""
 
 from pyspark.sql import DataFrame
 
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.session import run_concurrently
-from orderlens.sources.layouts import DIMENSION_TABLES
-from orderlens.sources.tables import Tables
 from orderlens.synthesis.history import as_history, draw_history_lines
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import draw_risk_report
 from orderlens.synthesis.settings import Settings, Volume
-from orderlens.synthesis.supply import draw_demand, draw_runs, split_inventory, with_usable_packs
+from orderlens.synthesis.supply import draw_demand, draw_inventory_tables, draw_runs, with_usable_packs
 
 
-def draw_dataset(
-    dimensions: Tables,
+def draw_facts(
+    products: DataFrame,
+    customers: DataFrame,
+    locations: DataFrame,
     ratings: DataFrame,
     volume: Volume | None,
     settings: Settings,
-    store: Callable[[str, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Pass each of the nine tables to ``store``, side by side, and return what it returns for them.
+    """The fact tables at their full width, each drawn only when it is read and only in the columns that are read.
 
     Draws are repeatable, so the history can take its cut reasons from the allocation runs without waiting for
     the allocation table to be stored.
     """
-    products, customers, locations = (dimensions[name] for name in DIMENSION_TABLES)
     catalog = Catalog.of(products, customers, locations)
     open_lines, history_lines = volume or Volume.for_catalog(catalog.materials.size)
     runs = draw_runs(products, ratings, settings)
-    inventory = split_inventory(stock_points(with_usable_packs(products), locations, ratings), settings)
-
-    def draw(name: str) -> DataFrame:
-        match name:
-            case "historical":
-                return as_history(draw_history_lines(catalog, ratings, history_lines, settings), runs, settings)
-            case "shipments":
-                lines = draw_open_lines(catalog, ratings, open_lines, settings)
-                return as_order_book(lines, open_lines, stock_sites(locations), settings)
-            case "allocation":
-                return draw_demand(runs, customers, settings)
-            case "vulnerability":
-                return draw_risk_report(products, ratings, settings)
-        return {**inventory, **dimensions}[name]
-
-    def draw_and_store(name: str) -> DataFrame:
-        return store(name, draw(name))
 
-    largest_first = ["historical", "shipments", "allocation", "vulnerability", *inventory, *DIMENSION_TABLES]
-    return run_concurrently(ratings.sparkSession, {name: partial(draw_and_store, name) for name in largest_first})
+    def order_book() -> DataFrame:
+        lines = draw_open_lines(catalog, ratings, open_lines, settings)
+        return as_order_book(lines, open_lines, stock_sites(locations), settings)
+
+    wide_tables = {
+        "historical": lambda: as_history(draw_history_lines(catalog, ratings, history_lines, settings), runs, settings),
+        "shipments": order_book,
+        "allocation": lambda: draw_demand(runs, customers, settings),
+        "vulnerability": lambda: draw_risk_report(products, ratings, settings),
+    }
+    points = stock_points(with_usable_packs(products), locations, ratings)
+    return run_concurrently(ratings.sparkSession, wide_tables) | draw_inventory_tables(points, settings)

@@ -66,7 +66,7 @@ def draw_receipts(points: DataFrame, settings: Settings) -> DataFrame:
     return expect_receipts(for_each_week(points, "inbound_week", weeks_after(settings.as_of, settings.inbound_weeks)), due)
 
 
-def split_inventory(points: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+def draw_inventory_tables(points: DataFrame, settings: Settings) -> dict[str, DataFrame]:
     """The stock and the receipts of stock points, as the two stored tables."""
     return {
         ATP_SNAPSHOT.name: draw_stock(points, settings).to(ATP_SNAPSHOT.schema),

@@ -122,13 +122,16 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         changed = rng.choice([datetime(2023, 1, 1), datetime(2024, 12, 30, 23, 59, 59), datetime(2026, 9, 26, 12)])
         return changed, changed + timedelta(hours=24, microseconds=rng.choice([-1, 0, 1]))
 
-    write("dim_product", "material", zip(MATERIALS))
-    write("dim_customer", "ship_to_num key_cust_num sold_to_pt", [(f"S{n}", f"K{n % 30}", f"B{n % 9}") for n in range(40)])
+    write("dim_product", "material material_parent_cd", [(MATERIALS[0], FAMILIES[0]), *zip(MATERIALS[1:])])
+    ship_tos = [(f"S{n}", f"K{n % 30}", f"B{n % 9}") for n in range(40)]
+    write("dim_customer", "ship_to_num key_cust_num sold_to_pt", ship_tos)
     roles = [(site, site in STOCK_SITES[:3], site in ("VE35", "VA61")) for site in SITES[:5]]
     write("dim_location", "plnt_cd is_distribution_center is_manufacturing_site", roles)
     write("historical", "line_id", zip(rng.sample(range(-(2**61), 2**61), 1500)))
     write("shipments", "line_id sales_doc item", [(n, "1", "000010") for n in rng.sample(range(-(2**61), 2**61), 400)])
-    runs = some([*FAMILIES, "unlisted"], _days(-90, -89, -28, -27, -7, -3, 0), ["AM", "PM", "am"], [*SEGMENTS, "ONLINE"])
+    run_times = (_days(-90, -89, -28, -27, -7, -3, 0), ["AM", "PM", "am"])
+    runs = some([*FAMILIES, "unlisted"], *run_times, [*SEGMENTS, "ONLINE"])
+    runs += product(FAMILIES[:1], _days(-6, -5, -4, -2), ["AM", "PM"], SEGMENTS[:1])
     write("allocation", "parent_code calendar_dt period customer_group", runs, with_copies=True)
     weeks = [(m, w, rng.choice([0] * 12 + [-1, 1])) for m, w in some(NAMED_MATERIALS, WEEKS)]
     weeks += [(m, AS_OF + timedelta(weeks=ahead), ahead) for m, ahead in some(NAMED_MATERIALS, [1, 2, 3])]

@@ -26,8 +26,9 @@ def commonest(keys: pd.Series):
 
 def before_and_after(spark, source, folder, name, key, may_change):
     """The input and output rows in key order, after checking that nothing differs but ``may_change`` where changed."""
-    before = frame(read_table(spark, source, name).distinct().orderBy(*key))
-    after = frame(discover_tables(spark, folder)[name].orderBy(*key))
+    tables = read_table(spark, source, name), discover_tables(spark, folder, [name])[name]
+    assert tables[0].count() == tables[1].count()
+    before, after = (frame(rows).drop_duplicates().sort_values(list(key), ignore_index=True) for rows in tables)
     pd.testing.assert_frame_equal(after.loc[~after.changed, before.columns], before[~after.changed])
     fixed = before.columns.difference(may_change.split())
     pd.testing.assert_frame_equal(after[fixed], before[fixed])
