@@ -48,7 +48,8 @@ def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
 def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
     """Per line: ``predicted_lead_days``, ``estimated_ship_dt``, ``actual_lead_days`` and ``lane_lead_days``."""
     spark = history.sparkSession
-    lines, effects = _with_lane_lead(_described(history), _LANES.read(spark, model_dir)), _EFFECTS.read(spark, model_dir)
+    lines = _with_lane_lead(_described(history), _LANES.read(spark, model_dir))
+    effects = _EFFECTS.read(spark, model_dir)
     for name in _TRAITS:
         own = effects.where(f"trait.name = '{name}'").selectExpr(f"trait AS {name}", f"effect AS {name}_effect")
         lines = lines.join(own, name, "left")

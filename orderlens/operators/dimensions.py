@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.lookups import look_up
+
 # Each site adds eight columns to the order book, so a longer list is a mistake in the site table.
 MAX_STOCK_SITES = 500
 
@@ -59,7 +61,7 @@ def join_dimensions(
     if locations is not None:
         products = with_factory_names(products, locations)
         lines = lines.join(site_attributes(locations), "plnt_cd", "left")
-    return lines.join(customers, "ship_to_num", "left").join(products, "material", "left")
+    return look_up(lines.join(customers, "ship_to_num", "left"), products, ["material"])
 
 
 def with_family(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
-from orderlens.functions.dates import add_days, date_label
+from orderlens.functions.dates import add_days, date_label, week_of
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import HISTORY_ATTRIBUTES, join_dimensions, lane_leads, name_attributes
 from orderlens.operators.feed import current_lines
 from orderlens.operators.lookups import look_up
-from orderlens.operators.risk import attach_weekly_risk
+from orderlens.operators.risk import attach_weekly_risk, risk_on
 from orderlens.sources.layouts import SETTLED_HISTORY
 
 # The days that the highest supply risk adds to a lane's lead time.
@@ -104,6 +104,8 @@ def order_history(
 ) -> DataFrame:
     """Every line of the feed, as its highest revision has it."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
-    lines = join_dimensions(attach_weekly_risk(lines, ratings, "order_date"), products, customers, locations)
+    # A material can be rated without being in the catalog.
+    lines = join_dimensions(lines, attach_weekly_risk(products, ratings, "full"), customers, locations)
+    lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
     lines = look_up(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"])
     return history_layout(settle_lines(flag_late_shipments(plan_dates(lines))))

@@ -45,7 +45,7 @@ def with_site_stock(products: DataFrame, lots: DataFrame, sites: Sequence[str])
         for number, site in enumerate(sites, start=1)
         for name, metric in METRICS.items()
     }
-    totals = [F.expr(f"sum(qty_eaches) FILTER (WHERE {condition}) AS `{name}`") for name, condition in conditions.items()]
+    totals = [F.expr(f"sum(qty_eaches) FILTER (WHERE {test}) AS `{name}`") for name, test in conditions.items()]
     stocked = products.join(counted.groupBy("material").agg(*totals), "material", "left")
     return add_cases_and_totals(stocked.fillna(0.0, [f"`{name}`" for name in conditions]), sites)
 

@@ -39,8 +39,9 @@ def estimate_ship_dates(order_book: DataFrame, history: DataFrame, customers: Da
     segments = customers.groupBy("key_cust_num").agg(F.expr("min(cust_seg_cd) AS cust_seg_cd"))
     lines = order_book.selectExpr("line_id", "key_cust_num", "shpt AS plnt_cd", "gi_date", "req_dlv_dt")
     lines = look_up(look_up(lines, segments, ["key_cust_num"]), lanes, LANE)
+    expected = F.coalesce(F.try_divide("delay_days", "lane_lines"), overall, F.lit(0.0))
     return (
-        lines.withColumn("expected_delay_days", F.coalesce(F.try_divide("delay_days", "lane_lines"), overall, F.lit(0.0)))
+        lines.withColumn("expected_delay_days", expected)
         .withColumn("estimated_ship_dt", add_days("gi_date", F.round("expected_delay_days")))
         .selectExpr(
             "line_id",

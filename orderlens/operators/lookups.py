@@ -14,7 +14,7 @@ BROADCAST_BYTES = 16 << 20
 
 
 def look_up(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table that was just aggregated by the join key, keeping hot keys splittable.
+    """Join ``facts`` to a table that was just aggregated or joined by the same key, keeping hot keys splittable.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and it skips the shuffle of a side
     that is already grouped by the key. Joining on the key's hash as well brings that small shuffle back.

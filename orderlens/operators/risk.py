@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderlens.defaults import HORIZON_WEEKS, REPORT_WEEKS
 from orderlens.functions.arrays import running_states
-from orderlens.functions.dates import Period, date_label, monday_of, week_of, weeks_after, weeks_ending
-from orderlens.functions.numeric import clip
+from orderlens.functions.dates import Period, date_label, monday_of, weeks_after, weeks_ending
+from orderlens.functions.numeric import ColumnOrName, clip
 from orderlens.functions.risk_bands import report_status, risk_tier
 from orderlens.operators.grids import for_each_week, spread
 from orderlens.sources.layouts import RATED_VULNERABILITY
@@ -71,11 +71,19 @@ def attach_current_risk(materials: DataFrame, ratings: DataFrame, default: float
     )
 
 
-def attach_weekly_risk(lines: DataFrame, ratings: DataFrame, day: str, default: float = UNRATED_WEEK_RISK) -> DataFrame:
-    """Add the ``risk_index`` that each line's material had on the Monday of the week of ``day``."""
-    dated = lines.withColumn("week_start_date", week_of(day))
-    joined = dated.join(ratings.distinct(), ["material", "week_start_date"], "left")
-    return joined.fillna({"risk_index": default}).drop("week_start_date")
+def attach_weekly_risk(materials: DataFrame, ratings: DataFrame, how: str = "left") -> DataFrame:
+    """Add to one row per material the map ``risk_by_week``, which ``risk_on`` reads.
+
+    The calendar bounds a map, and copies collapse before the shuffle. Order lines then get their week's risk from
+    the join that brings their product, and a dense weekly grid needs no join at all.
+    """
+    weekly = F.expr("map_from_entries(collect_set(struct(week_start_date, risk_index))) AS risk_by_week")
+    return materials.join(ratings.groupBy("material").agg(weekly), "material", how)
+
+
+def risk_on(week: ColumnOrName, default: Column | float = UNRATED_WEEK_RISK) -> Column:
+    """The rating in ``risk_by_week`` that is dated exactly ``week``; an earlier one does not stand in for it."""
+    return F.coalesce(F.try_element_at("risk_by_week", week), F.lit(default))
 
 
 def family_weekly_risk(ratings: DataFrame, products: DataFrame) -> DataFrame:
@@ -101,29 +109,22 @@ def risk_by_report_week(
     """Every product in every week of the risk report, with ``report_week``, ``horizon_offset`` and ``risk_index``.
 
     Past weeks have their own rating. Coming weeks carry this week's rating forward, plus ``jitter``, within 0 to 1.
-    A material's ratings travel as one map, bounded by the report's length, so the dense grid is never shuffled.
     """
     past, this_week = weeks_ending(as_of, past_weeks), F.lit(monday_of(as_of))
-    by_week = (
-        ratings.where(past.holds("week_start_date"))
-        .groupBy("material")
-        .agg(F.expr("map_from_entries(collect_set(struct(week_start_date, risk_index))) AS by_week"))
-    )
     rated_now = ratings.where(F.col("week_start_date") == this_week).distinct()
-    unrated = F.lit(UNRATED_WEEK_RISK)
-    carried = F.coalesce(F.try_element_at("by_week", this_week), rated_now.agg(F.avg("risk_index")).scalar(), unrated)
-    materials = spread(products.join(by_week, "material", "left").withColumn("carried", carried), "material")
+    mean_now = rated_now.selectExpr(f"coalesce(avg(risk_index), {UNRATED_WEEK_RISK}D)").scalar()
+    materials = attach_weekly_risk(products, ratings.where(past.holds("week_start_date")))
+    materials = spread(materials.withColumn("carried", risk_on(this_week, mean_now)), "material")
 
     grid = for_each_week(materials, "week_start_date", Period(past.start, weeks_after(as_of, horizon_weeks).end))
     grid = grid.withColumn("report_week", F.least("week_start_date", this_week))
-    projected = clip(F.col("carried") + jitter, 0.0, 1.0)
-    assessed = F.coalesce(F.try_element_at("by_week", "week_start_date"), unrated)
+    projected = F.when(F.expr("week_start_date > report_week"), clip(F.col("carried") + jitter, 0.0, 1.0))
     return grid.withColumns(
         {
             "horizon_offset": F.expr("datediff(week_start_date, report_week) DIV 7"),
-            "risk_index": F.when(F.expr("week_start_date > report_week"), projected).otherwise(assessed),
+            "risk_index": projected.otherwise(risk_on("week_start_date")),
         }
-    ).drop("by_week", "carried")
+    ).drop("risk_by_week", "carried")
 
 
 def risk_report_layout(weeks: DataFrame) -> DataFrame:

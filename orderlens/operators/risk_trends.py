@@ -31,7 +31,8 @@ def _in_series(rows: DataFrame, value: Column) -> DataFrame:
     drops the copies in the same shuffle, where a window would need one more.
     """
     entry = F.struct(F.unix_date("week_start_date").alias("day"), value.alias("level"))
-    series = rows.groupBy("material", F.weekday("week_start_date")).agg(F.sort_array(F.collect_set(entry)).alias("series"))
+    in_order = F.sort_array(F.collect_set(entry)).alias("series")
+    series = rows.groupBy("material", F.weekday("week_start_date")).agg(in_order)
     return series.selectExpr("series.day AS days", "series.level AS levels").withColumn(
         "i", F.expr("explode(sequence(0, size(days) - 1))")
     )

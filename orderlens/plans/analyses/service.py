@@ -10,7 +10,7 @@ from orderlens.functions.dates import month_of
 from orderlens.operators.allocation import flag_allocation_weeks
 from orderlens.operators.lead_times import LANE, estimate_ship_dates, lead_time_percentiles
 from orderlens.operators.risk_trends import assessed_rows
-from orderlens.sources.tables import Source, read_history, read_open_lines, read_table
+from orderlens.sources.tables import Source, read_history, read_open_lines, read_table, read_tables
 
 HIERARCHY = ("regn_globl_bu_desc", "regn_fran_desc", "regn_cat_desc", "regn_brnd_desc")
 
@@ -22,12 +22,28 @@ def _planned_month() -> Column:
     return month_of("fst_plan_gi_dt").alias("month")
 
 
+def _planned_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return read_history(spark, source).where(measures.counts_for_fill() & F.isnotnull("fst_plan_gi_dt"))
+
+
+def _with_allocation_state(spark: SparkSession, source: Source, lines: DataFrame) -> DataFrame:
+    allocation, products = read_tables(spark, source, ["allocation", "dim_product"]).values()
+    return flag_allocation_weeks(lines, allocation, products)
+
+
+def _distinct_estimate(column: str) -> Column:
+    # The sketch would skip empty text, but not its hash.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS))
+
+
 def forward_dollar_fill_rate(spark: SparkSession, source: Source, *, by: Sequence[str] = ("key_cust_nm",)) -> DataFrame:
     """The share of open order value that is confirmed, per banner name or ``by`` any columns of the order book."""
     return read_open_lines(spark, source).groupBy(*by).agg(measures.forward_dollar_fill().alias("dollar_fill_rate_pct"))
 
 
-def standard_service_rates(spark: SparkSession, source: Source, *, by: Sequence[str] = ("plnt_cd", "month")) -> DataFrame:
+def standard_service_rates(
+    spark: SparkSession, source: Source, *, by: Sequence[str] = ("plnt_cd", "month")
+) -> DataFrame:
     """Fill, cut, rejection and on-time rates over sales only, ``by`` history columns and the planned ``month``.
 
     Returns, samples and transfers would distort all four. The fill rate also leaves out cancelled lines.
@@ -72,7 +88,7 @@ def product_hierarchy_service(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines are totalled per brand first, so the roll-up multiplies those totals and not the history.
     """
-    sales = read_history(spark, source).where(measures.counts_for_fill() & F.isnotnull("fst_plan_gi_dt"))
+    sales = _planned_sales(spark, source)
     brands = sales.groupBy(_planned_month(), *HIERARCHY).agg(
         F.expr("count(*) AS lines"), F.expr("sum(delv_qty) AS delv_qty"), F.expr("sum(ordr_qty) AS ordr_qty")
     )
@@ -88,7 +104,7 @@ def product_hierarchy_service(spark: SparkSession, source: Source) -> DataFrame:
 def link_allocation_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """For every history line, whether its product family was on allocation at any time in the planned week."""
     lines = read_history(spark, source).select("line_id", "material", "fst_plan_gi_dt")
-    linked = flag_allocation_weeks(lines, read_table(spark, source, "allocation"), read_table(spark, source, "dim_product"))
+    linked = _with_allocation_state(spark, source, lines)
     return linked.select("line_id", "parent_code", "plan_week", "parent_on_allocation")
 
 
@@ -97,11 +113,11 @@ def cut_root_causes(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines are totalled per material and day before the joins, which leaves a best seller no heavier than any other.
     """
-    cuts = read_history(spark, source).where(measures.counts_for_fill() & measures.is_cut() & F.isnotnull("fst_plan_gi_dt"))
+    cuts = _planned_sales(spark, source).where(measures.is_cut())
     daily = cuts.groupBy("material", "fst_plan_gi_dt", "plnt_cd", "cut_rsn_prim_desc").agg(
         F.expr("count(*) AS lines"), F.expr("sum(cut_qty) AS cut_cases")
     )
-    daily = flag_allocation_weeks(daily, read_table(spark, source, "allocation"), read_table(spark, source, "dim_product"))
+    daily = _with_allocation_state(spark, source, daily)
     assessed = assessed_rows(read_table(spark, source, "vulnerability"))
     statuses = assessed.selectExpr("material", "week_start_date AS plan_week", "status AS risk_status").distinct()
     return (
@@ -120,17 +136,18 @@ def cut_reach_estimate(spark: SparkSession, source: Source) -> DataFrame:
 
     The counts come from HyperLogLog sketches, so no task shuffles more than a few kilobytes per group.
     """
-    reached = {"ship_tos": "ship_to_cust_num", "materials": "material", "deliveries": "delv_doc_num"}
-    # The sketch would skip empty text, but not its hash.
-    estimates = [
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})) AS {name}")
-        for name, column in reached.items()
-    ]
     cuts = read_history(spark, source).where(measures.is_cut())
-    return cuts.groupBy(_planned_month(), "cut_rsn_prim_desc").agg(F.expr("count(*) AS cut_lines"), *estimates)
+    return cuts.groupBy(_planned_month(), "cut_rsn_prim_desc").agg(
+        F.expr("count(*) AS cut_lines"),
+        _distinct_estimate("ship_to_cust_num").alias("ship_tos"),
+        _distinct_estimate("material").alias("materials"),
+        _distinct_estimate("delv_doc_num").alias("deliveries"),
+    )
 
 
-def lane_lead_time_percentiles(spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def lane_lead_time_percentiles(
+    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """The median and tail of the days from order to shipment, per lane and month of the order."""
     lines = read_history(spark, source).withColumn("month", month_of("ordr_matl_alloc_dt"))
     return lead_time_percentiles(lines, [*LANE, "month"], percentiles)

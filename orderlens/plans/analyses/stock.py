@@ -26,7 +26,8 @@ def lots_by_site_role(spark: SparkSession, source: Source) -> DataFrame:
     """Each warehouse lot once for every role of its site: distribution, manufacturing or both."""
     columns = ("material", "dc", "stock_type", "qty_eaches")
     lots = read_table(spark, source, "stock_lots").select("lot_id", *columns).distinct()
-    return lots.join(site_roles(read_table(spark, source, "dim_location")), "dc").select("lot_id", "site_role", *columns)
+    roles = site_roles(read_table(spark, source, "dim_location"))
+    return lots.join(roles, "dc").select("lot_id", "site_role", *columns)
 
 
 def reconcile_line_inventory(spark: SparkSession, source: Source) -> DataFrame:

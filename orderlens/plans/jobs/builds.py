@@ -57,7 +57,12 @@ def _store(table: DataFrame, source: Source, output_dir: PathLike | None, name:
 
 
 def build_open_order_book(
-    spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, as_of: date = AS_OF, with_stock: bool = False
+    spark: SparkSession,
+    source: Source,
+    output_dir: PathLike | None = None,
+    *,
+    as_of: date = AS_OF,
+    with_stock: bool = False,
 ) -> DataFrame:
     """Write ``shipments``: the feed's open lines, scheduled, confirmed in whole cases and valued at list price.
 
@@ -134,7 +139,12 @@ def build_inbound_schedule(
 
 
 def refresh_dataset(
-    spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, as_of: date = AS_OF, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output_dir: PathLike | None = None,
+    *,
+    as_of: date = AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild all six fact tables, store them with the dimensions, and run every structural check on the result.
 

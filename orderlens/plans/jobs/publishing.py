@@ -51,7 +51,8 @@ def publish_catalog_tables(
     tables = read_tables(spark, source)
     failed = check_tables(tables).where("NOT passed").collect()
     blocked = any(blocking is None or row.check_name in blocking for row in failed)
-    report_failures([f"{row.table_name}.{row.check_name} ({row.violations} rows)" for row in failed], strict and blocked)
+    failures = [f"{row.table_name}.{row.check_name} ({row.violations} rows)" for row in failed]
+    report_failures(failures, strict and blocked)
     if blocked:
         return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 

@@ -3,7 +3,8 @@ WITH days AS (
     FROM (SELECT DISTINCT material_parent_cd AS parent_code FROM dim_product WHERE material_parent_cd IS NOT NULL)
 ),
 grid AS (
-    SELECT *, unnest((SELECT list(DISTINCT cust_seg_cd) FROM dim_customer WHERE cust_seg_cd IS NOT NULL)) AS customer_group
+    SELECT *,
+           unnest((SELECT list(DISTINCT cust_seg_cd) FROM dim_customer WHERE cust_seg_cd IS NOT NULL)) AS customer_group
     FROM (SELECT *, unnest(['AM', 'PM']) AS period FROM days)
 ),
 rationed AS (

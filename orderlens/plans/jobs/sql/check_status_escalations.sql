@@ -9,5 +9,6 @@ SELECT DISTINCT d.*, y.material IS NOT NULL AS was_yellow, r.material IS NOT NUL
        was_yellow AND is_red AS escalated
 FROM dated d
 LEFT JOIN assessed y ON y.material = d.material AND y.week_start_date = d.prior_week AND y.status = 'Yellow'
-LEFT JOIN assessed r ON r.material = d.material AND r.week_start_date = d.latest_week AND r.status IN ('Red', 'Red-Black')
+LEFT JOIN assessed r
+       ON r.material = d.material AND r.week_start_date = d.latest_week AND r.status IN ('Red', 'Red-Black')
 WHERE d.prior_week IS NOT NULL

@@ -5,7 +5,8 @@ WITH lines AS (
 )
 SELECT *, row_count > 0 AND unknown_products = 0 AS passed
 FROM (
-    SELECT 'historical' AS table_name, count(*) AS row_count, count(*) FILTER (is_unknown) AS unknown_products FROM lines
+    SELECT 'historical' AS table_name, count(*) AS row_count, count(*) FILTER (is_unknown) AS unknown_products
+    FROM lines
     UNION ALL SELECT 'shipments', count(*), count(*) FILTER (is_unknown) FROM lines WHERE is_open
     UNION ALL SELECT *, 0 FROM {{dense_table_sizes}}
 )

@@ -23,7 +23,15 @@ from orderlens.session import run_concurrently
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES, DIM_CUSTOMER, DIM_PRODUCT, DIMENSION_TABLES
-from orderlens.sources.tables import Source, output_folder, read_history, read_table, read_tables, write_table, write_tables
+from orderlens.sources.tables import (
+    Source,
+    output_folder,
+    read_history,
+    read_table,
+    read_tables,
+    write_table,
+    write_tables,
+)
 from orderlens.sources.workspace import scratch_folder
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.hierarchies import accounts_of, expand_accounts, expand_families, families_of
@@ -32,7 +40,14 @@ from orderlens.synthesis.order_book import as_order_book, draw_open_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import SCORES, draw_ratings, draw_risk_report
 from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings, Volume
-from orderlens.synthesis.supply import draw_demand, draw_receipts, draw_runs, draw_stock, draw_inventory_tables, with_usable_packs
+from orderlens.synthesis.supply import (
+    draw_demand,
+    draw_receipts,
+    draw_runs,
+    draw_stock,
+    draw_inventory_tables,
+    with_usable_packs,
+)
 
 
 def _store(spark: SparkSession, source: Source, output_dir: PathLike, **tables: DataFrame) -> None:
@@ -50,7 +65,7 @@ def synthesize_open_orders(
     """An order book of ``lines`` open lines, ten per product by default, whose waits and cuts follow supply risk."""
     products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
     catalog = Catalog.of(products, customers, locations)
-    count = Volume.for_catalog(catalog.materials.size).open_lines if lines is None else lines
+    count = Volume.for_catalog(catalog.products.size).open_lines if lines is None else lines
     drawn = draw_open_lines(catalog, read_ratings(spark, source), count, settings)
     if output_dir is not None:
         _store(spark, source, output_dir, shipments=as_order_book(drawn, count, stock_sites(locations), settings))
@@ -81,7 +96,7 @@ def synthesize_order_history(
 ) -> DataFrame:
     """A history of ``lines`` lines, a hundred per product by default, with lane lead times and risk-driven cuts."""
     catalog = Catalog.of(*read_tables(spark, source, DIMENSION_TABLES).values())
-    count = Volume.for_catalog(catalog.materials.size).history_lines if lines is None else lines
+    count = Volume.for_catalog(catalog.products.size).history_lines if lines is None else lines
     drawn = draw_history_lines(catalog, read_ratings(spark, source), count, settings)
     if output_dir is not None:
         _store(spark, source, output_dir, historical=as_history(drawn, None, settings))
@@ -139,7 +154,8 @@ def synthesize_cut_reasons(spark: SparkSession, source: Source, *, settings: Set
     allocation, products = read_tables(spark, source, ["allocation", "dim_product"]).values()
     linked = flag_allocation_weeks(cuts.select("line_id", "material", "fst_plan_gi_dt"), allocation, products)
     main, further = draw_cut_reasons(settings)
-    return linked.select("line_id", "parent_on_allocation", main.alias("cut_rsn_prim_cd"), further.alias("cut_rsn_seco_cd"))
+    reasons = main.alias("cut_rsn_prim_cd"), further.alias("cut_rsn_seco_cd")
+    return linked.select("line_id", "parent_on_allocation", *reasons)
 
 
 def expand_hierarchies(

@@ -24,7 +24,9 @@ def skus_on_allocation_today(
     return first_rows(rationed.select(*columns).distinct(), *columns, limit=limit)
 
 
-def allocation_consumption_by_group_this_month(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
+def allocation_consumption_by_group_this_month(
+    spark: SparkSession, source: Source, *, as_of: date = AS_OF
+) -> DataFrame:
     """How much of this month's allocation each customer group has ordered, over all runs, rationed or not."""
     month = read_table(spark, source, "allocation").where(this_month(as_of).holds("calendar_dt"))
     groups = distinct_rows(month, "ordered_qty", "allocated_qty").groupBy("customer_group")

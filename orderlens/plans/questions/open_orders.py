@@ -13,7 +13,9 @@ from orderlens.sources.tables import Source, read_open_lines
 _LINE = ("line_id", "sales_doc", "item", "matl_shrt_desc")
 
 
-def open_orders_for_customer(spark: SparkSession, source: Source, *, banner: str | None = None, limit: int = 20) -> DataFrame:
+def open_orders_for_customer(
+    spark: SparkSession, source: Source, *, banner: str | None = None, limit: int = 20
+) -> DataFrame:
     """The open lines that are due out first, for one ``banner`` (a key_cust_num) or for each."""
     lines = read_open_lines(spark, source)
     lines = lines.where(F.isnotnull("key_cust_num") if banner is None else F.col("key_cust_num") == banner)

@@ -1,11 +1,9 @@
 """Counting the fact rows that name a material, family, ship-to, segment or site that the dimensions lack."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.quality.rules import known, with_lookups
+from orderlens.quality.rules import Rule, with_lookups
 from orderlens.sources.layouts import DATASET_TABLES
 from orderlens.sources.tables import Tables, union_all
 
@@ -32,8 +30,11 @@ def count_unknown_keys(tables: Tables) -> DataFrame:
 
 def _count(tables: Tables, name: str) -> DataFrame:
     keys = FOREIGN_KEYS.get(name, {})
-    rule = known("listed", **{column: tables[dimension].select(key) for column, (dimension, key) in keys.items()})
-    rule = replace(rule, condition=" AND ".join(["true", *(f"({key} IS NULL OR listed_{key})" for key in keys)]))
+    lookups = {
+        column: tables[dimension].selectExpr(f"{key} AS {column}", f"true AS {column}_listed").distinct()
+        for column, (dimension, key) in keys.items()
+    }
+    rule = Rule("keys_listed", " AND ".join(f"({key} IS NULL OR {key}_listed)" for key in keys) or "true", lookups)
     combinations = tables[name].groupBy(*keys).agg(F.expr("count(*) AS row_count"))
     return with_lookups(combinations, [rule]).agg(
         F.lit(name).alias("table_name"),

@@ -55,9 +55,9 @@ Check = Rule | Uniform
 
 
 def known(name: str, **values: DataFrame) -> Rule:
-    """Each named column has one of the values of a one-column table: referential integrity."""
+    """Each named column has one of the values of a one-column table without repeats: referential integrity."""
     lookups = {
-        column: listed.toDF(column).distinct().selectExpr(column, f"true AS {name}_{column}")
+        column: listed.toDF(column).selectExpr(column, f"true AS {name}_{column}")
         for column, listed in values.items()
     }
     return Rule(name, " AND ".join(f"{name}_{column}" for column in values), lookups)
@@ -147,4 +147,5 @@ def flag_violations(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             broken[rule.name] = f"breaks_{rule.name} IS NOT NULL"
     count = " + ".join(f"int({condition})" for condition in broken.values())
     names = ", ".join(f"if({broken[name]}, '{name}', NULL)" for name in sorted(broken))
-    return flagged.select(*table.columns, F.expr(f"{count} AS broken_count"), F.expr(f"concat_ws(',', {names}) AS broken_checks"))
+    verdict = F.expr(f"{count} AS broken_count"), F.expr(f"concat_ws(',', {names}) AS broken_checks")
+    return flagged.select(*table.columns, *verdict)

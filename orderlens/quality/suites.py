@@ -52,7 +52,7 @@ def historical_checks(tables: Tables) -> list[Rule]:
     late_flag = exactly_when("late_flag_agrees", "late_fl_mad_ind = 'YES'", "fst_actl_ship_dt > fst_plan_gi_dt")
     return [
         _material_known(tables),
-        known("description_known", matl_desc=tables["dim_product"].select("material_desc")),
+        known("description_known", matl_desc=tables["dim_product"].select("material_desc").distinct()),
         in_order("plan_after_order", "ordr_matl_alloc_dt", "fst_plan_gi_dt"),
         in_order("quantity_within_ordered", "delv_qty", "ordr_qty", tolerance=ARITHMETIC_TOLERANCE),
         in_order("value_within_ordered", "delv_val", "ordr_val", tolerance=ARITHMETIC_TOLERANCE),
@@ -66,8 +66,8 @@ def historical_checks(tables: Tables) -> list[Rule]:
 
 def allocation_checks(tables: Tables) -> list[Check]:
     return [
-        known("parent_known", parent_code=tables["dim_product"].select("material_parent_cd")),
-        known("group_known", customer_group=tables["dim_customer"].select("cust_seg_cd")),
+        known("parent_known", parent_code=tables["dim_product"].select("material_parent_cd").distinct()),
+        known("group_known", customer_group=tables["dim_customer"].select("cust_seg_cd").distinct()),
         one_of("period_known", "period", ALLOCATION_RUNS),
         within("remaining_not_negative", "remaining_qty", 0),
         within("consumed_in_range", "pct_consumed", 0, MAX_PCT_CONSUMED),

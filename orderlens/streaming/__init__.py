@@ -5,5 +5,5 @@ Every module has three entry points. ``start_...`` takes any streaming DataFrame
 returns the result. Started again on the same output folder, a stream goes on where it stopped.
 
 Rows can arrive months late and must still count, so no stream has a watermark. State is kept per business key,
-is combined before the shuffle, and does not grow with repeated rows. Use the RocksDB state store on a cluster.
+is combined before the shuffle, and does not grow with repeated rows. ``build_session`` keeps it in RocksDB.
 """

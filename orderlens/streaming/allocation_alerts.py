@@ -39,7 +39,11 @@ def start_allocation_alerts(allocation: DataFrame, folder: PathLike, every: str
 
 
 def stream_allocation_alerts(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The alerts after all allocation runs. An alert is withdrawn when later runs bring its month back to 90%."""
     folder = output_folder(spark, data_dir, output_dir, "allocation_alerts")

@@ -39,7 +39,11 @@ def start_order_book(feed: DataFrame, folder: PathLike, every: str | None = None
 
 
 def stream_open_order_book(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The open lines after all of the feed. A line leaves when it ships or is cancelled, and returns if reopened."""
     folder = output_folder(spark, data_dir, output_dir, "open_order_book")

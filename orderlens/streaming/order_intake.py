@@ -54,7 +54,11 @@ def start_order_intake(feed: DataFrame, folder: PathLike, every: str | None = No
 
 
 def stream_daily_order_intake(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per day and site after all of the feed: messages, new lines and their quantity, cancellations, late messages."""
     folder = output_folder(spark, data_dir, output_dir, "daily_order_intake")

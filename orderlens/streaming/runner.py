@@ -13,7 +13,9 @@ from orderlens.sources.tables import SUFFIX, table_names
 FILES_PER_BATCH = 10_000
 
 
-def read_stream(spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The files of a table, present and future, with its declared schema."""
     if name not in table_names(spark, data_dir):
         raise FileNotFoundError(f"found no table {name} in {data_dir}")
@@ -22,7 +24,9 @@ def read_stream(spark: SparkSession, data_dir: PathLike, name: str, files_per_ba
     return reader.parquet(join(data_dir, "{" + name + SUFFIX + "}"))
 
 
-def start(changes: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None) -> StreamingQuery:
+def start(
+    changes: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Pass each batch of changed rows to ``store``, which must give the same table when it sees a batch again.
 
     The stream runs at the interval ``every``, such as "1 minute", or without one until it has caught up.

@@ -34,7 +34,11 @@ def start_status_changes(report: DataFrame, folder: PathLike, every: str | None
 
 
 def stream_status_changes(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Every move from yellow to red in the risk report, each written once, with the scores of both weeks."""
     folder = output_folder(spark, data_dir, output_dir, "status_changes")

@@ -31,7 +31,11 @@ def start_weekly_service(history: DataFrame, folder: PathLike, every: str | None
 
 
 def stream_dc_weekly_service(
-    spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None, *, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    output_dir: PathLike | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Fill and on-time rates of uncancelled sales per site and planned week, after all of the history."""
     folder = output_folder(spark, data_dir, output_dir, "dc_weekly_service")

@@ -27,7 +27,7 @@ def draw_facts(
     the allocation table to be stored.
     """
     catalog = Catalog.of(products, customers, locations)
-    open_lines, history_lines = volume or Volume.for_catalog(catalog.materials.size)
+    open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
     runs = draw_runs(products, ratings, settings)
 
     def order_book() -> DataFrame:

@@ -66,7 +66,8 @@ def expand_accounts(accounts: DataFrame, settings: Settings, most: int = MAX_SHI
     """From one to ``most`` ship-tos for each row of ``sold_to_pt`` and ``sold_to_nm``."""
     accounts, _ = numbered(accounts, "sold_to_pt")
     count = Draws(settings.seed, "ship_tos", "sold_to_pt").integer("count", 1, most).cast("int")
-    children = accounts.withColumn("siblings", count).withColumn("child_number", F.expr("explode(sequence(1, siblings))"))
+    sized = accounts.withColumn("siblings", count)
+    children = sized.withColumn("child_number", F.expr("explode(sequence(1, siblings))"))
     return children.withColumns(
         {
             "ship_to_num": F.expr(f"string({SHIP_TO_BASE} + position * {most} + child_number)"),

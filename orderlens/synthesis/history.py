@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
-from orderlens.functions.dates import Period
+from orderlens.functions.dates import Period, week_of
 from orderlens.functions.draws import Draws
 from orderlens.operators.allocation import flag_allocation_weeks
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
-from orderlens.operators.risk import attach_weekly_risk
-from orderlens.synthesis.lines import draw_cut, new_lines
+from orderlens.operators.risk import attach_weekly_risk, risk_on
+from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
@@ -27,10 +27,9 @@ def _draws(settings: Settings) -> Draws:
 def draw_history_lines(catalog: Catalog, ratings: DataFrame, count: int, settings: Settings) -> DataFrame:
     """Planned and settled lines with their product, customer and site, under the order feed's column names."""
     draws = _draws(settings)
+    catalog = catalog.with_products(attach_weekly_risk(catalog.products.rows, ratings))
     lines = new_lines(catalog, count, Period(settings.history_start, settings.as_of), draws)
-    # Ratings are the one lookup that is never small, so the lines meet them while they are still narrow.
-    lines = within_scale(attach_weekly_risk(lines, ratings, "order_date")).join(catalog.products, "material", "left")
-    lines = catalog.centres.draw_for(catalog.ship_tos.draw_for(lines, draws), draws)
+    lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
     lines = lines.withColumns(
         {
@@ -58,6 +57,7 @@ def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
 
 def as_history(lines: DataFrame, allocation: DataFrame | None, settings: Settings) -> DataFrame:
     """The lines of ``draw_history_lines`` at the history's full width, with cut reasons that fit ``allocation``."""
+    lines = compiled_apart(lines)
     if allocation is None:
         lines = lines.withColumn("parent_on_allocation", F.lit(False))
     else:
@@ -81,4 +81,5 @@ def as_history(lines: DataFrame, allocation: DataFrame | None, settings: Setting
         "delv_doc_num": draws.number("delivery_note", 800_000_000, 899_999_999),
         "trd_cstm_mng_cd": draws.pick("trade_managed", ["N"], 0.1),
     }
-    return history_layout(lines.withColumns(details | {name: F.lit(label) for name, label in FIXED_LABELS.items()}))
+    labels = {name: F.lit(label) for name, label in FIXED_LABELS.items()}
+    return history_layout(compiled_apart(lines.withColumns(details)).withColumns(labels))

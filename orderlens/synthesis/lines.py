@@ -15,12 +15,14 @@ MAX_CUT_CHANCE = 0.9
 
 
 def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> DataFrame:
-    """``count`` lines with a ``line_id`` from 1, a ``material``, an ``order_date`` and a ``request_offset_days``."""
-    if count and not catalog.materials.size:
-        raise ValueError("order lines need at least one product")
-    spark = catalog.products.sparkSession
+    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
+    if count and not all(population.size for population in catalog):
+        raise ValueError("order lines need at least one product, one customer and one distribution centre")
+    spark = catalog.products.rows.sparkSession
     tasks = max(parallelism(spark), math.ceil(count / LINES_PER_TASK))
-    lines = catalog.materials.draw_for(spark.range(1, count + 1, numPartitions=tasks).toDF("line_id"), draws)
+    lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
+    for population in catalog:
+        lines = population.draw_for(lines, draws)
     return lines.withColumns(
         {
             "order_date": draws.day("order_date", ordered.start, ordered.end),
@@ -29,6 +31,15 @@ def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> Da
     )
 
 
+def compiled_apart(lines: DataFrame) -> DataFrame:
+    """The same lines in the same tasks, but what follows goes into a generated method of its own.
+
+    Spark fuses all the draws of a wide table into one method, and the JVM does not compile methods above 8,000
+    bytes, which makes them several times slower. Coalescing to more partitions than there are only ends the fusing.
+    """
+    return lines.coalesce(1_000_000_000)
+
+
 def draw_cut(draws: Draws, rate: float) -> Column:
     """Whether a line is cut: with half the ``rate`` at no ``risk_index``, and one and a half times it at the most."""
     return draws.chance("cut", F.expr(f"least({rate}D * (0.5D + risk_index), {MAX_CUT_CHANCE}D)"))

@@ -12,7 +12,7 @@ from orderlens.operators.inventory import add_cases_and_totals
 from orderlens.operators.order_book import confirm_in_case_packs, order_book_layout, schedule_lines
 from orderlens.operators.risk import attach_current_risk, stock_damping
 from orderlens.sources.layouts.stock_columns import StockColumn
-from orderlens.synthesis.lines import draw_cut, new_lines
+from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
@@ -30,7 +30,12 @@ SOURCE_LABELS = {
     "db": [11, 17, 23],
     "itca": ["ZTAQ", "ZTAE"],
     "su": {"CS": 0.7, "EA": 0.3},
-    "delivery_header_description": {"Standard": 0.55, "Manual Long Lead": 0.25, "Auto Release": 0.15, "Exclusion": 0.05},
+    "delivery_header_description": {
+        "Standard": 0.55,
+        "Manual Long Lead": 0.25,
+        "Auto Release": 0.15,
+        "Exclusion": 0.05,
+    },
 }
 
 
@@ -41,9 +46,9 @@ def _draws(settings: Settings) -> Draws:
 def draw_open_lines(catalog: Catalog, ratings: DataFrame, count: int, settings: Settings) -> DataFrame:
     """Scheduled and confirmed open lines with their product and customer, under the order feed's column names."""
     draws = _draws(settings)
-    products = within_scale(attach_current_risk(with_usable_packs(catalog.products), ratings))
-    lines = new_lines(catalog, count, recent_days(settings.as_of, OLDEST_ORDER_DAYS, settings.as_of), draws)
-    lines = catalog.centres.draw_for(catalog.ship_tos.draw_for(lines.join(products, "material", "left"), draws), draws)
+    products = within_scale(attach_current_risk(with_usable_packs(catalog.products.rows), ratings))
+    ordered = recent_days(settings.as_of, OLDEST_ORDER_DAYS, until=settings.as_of)
+    lines = new_lines(catalog.with_products(products), count, ordered, draws)
     lines = lines.withColumns(
         {
             "lead_days": draws.normal("lead", F.expr("3 + 10 * risk_index"), 2),
@@ -61,9 +66,11 @@ def draw_open_lines(catalog: Catalog, ratings: DataFrame, count: int, settings:
 def as_order_book(lines: DataFrame, count: int, sites: Sequence[str], settings: Settings) -> DataFrame:
     """The ``count`` lines of ``draw_open_lines`` at the order book's full width, with stock columns for ``sites``."""
     draws = _draws(settings)
-    stock = {name: eaches for site in sites for name, eaches in _stock_seen(draws, site).items()}
-    lines = lines.withColumns(_paperwork(draws, count, settings) | stock)
-    return order_book_layout(add_cases_and_totals(lines, sites), settings.as_of)
+    for site in sites:
+        lines = compiled_apart(lines).withColumns(_stock_seen(draws, site))
+    lines = compiled_apart(lines).withColumns(_paperwork(draws, count, settings))
+    lines = add_cases_and_totals(compiled_apart(lines), sites)
+    return order_book_layout(compiled_apart(lines), settings.as_of)
 
 
 def _paperwork(draws: Draws, count: int, settings: Settings) -> dict[str, Column]:
@@ -89,7 +96,8 @@ def _stock_seen(draws: Draws, site: str) -> dict[str, Column]:
     """The eaches that a line saw at one site. Lines of one material disagree, as they do in real extracts."""
 
     def sometimes(kind: str, rate: float, scale: float) -> Column:
-        return F.when(draws.chance(f"{site}/any_{kind}", rate), draws.gamma(f"{site}/{kind}", 0.4, scale)).otherwise(0.0)
+        held = draws.gamma(f"{site}/{kind}", 0.4, scale)
+        return F.when(draws.chance(f"{site}/any_{kind}", rate), held).otherwise(0.0)
 
     damping = stock_damping()
     eaches = {

@@ -31,20 +31,18 @@ class Population(NamedTuple):
 class Catalog(NamedTuple):
     """Everything that an order line can name."""
 
-    products: DataFrame
-    materials: Population
+    products: Population
     ship_tos: Population
     centres: Population
 
     @classmethod
     def of(cls, products: DataFrame, customers: DataFrame, locations: DataFrame) -> "Catalog":
-        members = {
-            "material": products.select("material"),
-            "ship_to_num": customers,
-            "plnt_cd": site_attributes(distribution_centres(locations)),
-        }
+        centres = site_attributes(distribution_centres(locations))
+        members = {"material": products, "ship_to_num": customers, "plnt_cd": centres}
         numbering = {key: partial(Population.of, rows, key) for key, rows in members.items()}
-        materials, ship_tos, centres = run_concurrently(products.sparkSession, numbering).values()
-        if materials.size and not (ship_tos.size and centres.size):
-            raise ValueError("order lines need at least one customer and one distribution centre")
-        return cls(with_factory_names(products, locations), materials, ship_tos, centres)
+        catalog = cls(*run_concurrently(products.sparkSession, numbering).values())
+        return catalog.with_products(with_factory_names(catalog.products.rows, locations))
+
+    def with_products(self, rows: DataFrame) -> "Catalog":
+        """The same catalog after more columns were added to its numbered products."""
+        return self._replace(products=self.products._replace(rows=rows))

@@ -63,7 +63,8 @@ def draw_receipts(points: DataFrame, settings: Settings) -> DataFrame:
     """Repeat stock points for the coming weeks, and add the inbound schedule's columns."""
     draws = Draws(settings.seed, "receipts", *STOCK_POINT, "inbound_week")
     due = F.when(draws.chance("any", settings.receipt_rate), draws.gamma("eaches", 1.5, 300)).otherwise(0.0)
-    return expect_receipts(for_each_week(points, "inbound_week", weeks_after(settings.as_of, settings.inbound_weeks)), due)
+    horizon = weeks_after(settings.as_of, settings.inbound_weeks)
+    return expect_receipts(for_each_week(points, "inbound_week", horizon), due)
 
 
 def draw_inventory_tables(points: DataFrame, settings: Settings) -> dict[str, DataFrame]:

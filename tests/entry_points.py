@@ -9,16 +9,20 @@ import orderlens.plans
 import orderlens.streaming
 
 
+def _parameters(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)
+
+
 def _entry_points() -> dict[str, Callable]:
     found = {}
     for package in (orderlens.plans, orderlens.streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] in (["spark", "source"], ["spark", "data_dir"])
+                takes_data = _parameters(function)[:2] in (["spark", "source"], ["spark", "data_dir"])
                 if takes_data and function.__module__ == listed.name and not name.startswith(("_", "read_")):
                     found[name] = function
     return found
 
 
 ENTRY_POINTS = _entry_points()
-READ_ONLY = {name: query for name, query in ENTRY_POINTS.items() if "output_dir" not in inspect.signature(query).parameters}
+READ_ONLY = {name: query for name, query in ENTRY_POINTS.items() if "output_dir" not in _parameters(query)}

@@ -57,15 +57,18 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(chosen.columns) == 1 else found
 
 
+def _same_value(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-12)
+    return got == wanted
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Doubles may differ by what the order of a long sum can change."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        same = got == wanted or all(
-            math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(got, wanted, strict=True)
-        )
+        same = got == wanted or all(_same_value(*pair) for pair in zip(got, wanted, strict=True))
         assert same, f"{got} instead of {wanted}"
 
 

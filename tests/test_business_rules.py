@@ -23,7 +23,8 @@ def ratings(spark, *rows):
 def products(spark):
     rows = [{"material": "m", "case_pack_size": 12, "npi_ind": True}, {"material": "loose", "case_pack_size": 0}]
     family = {"material_parent_cd": "p", "brand": "Glim", "category": "Soap", "mfg_plnt_cd": "F"}
-    return table(spark, "dim_product", rows, list_price=2.0, dstn_chn_sts_cd="31", dstn_chn_sts_desc="On sale", **family)
+    status = {"dstn_chn_sts_cd": "31", "dstn_chn_sts_desc": "On sale"}
+    return table(spark, "dim_product", rows, list_price=2.0, **family, **status)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,8 @@ def locations(spark):
 
 def feed(spark, *rows):
     usual = {"material": "m", "ship_to_num": "s", "plnt_cd": "D", "order_date": "2026-09-09", "order_qty": 60}
-    timing = {"lead_days": 3.9, "handling_days": 1, "request_offset_days": -2, "lead_adjust_days": 0.5, "advance_days": 2}
+    timing = {"lead_days": 3.9, "handling_days": 1, "request_offset_days": -2}
+    timing |= {"lead_adjust_days": 0.5, "advance_days": 2}
     return table(spark, "order_feed", rows, revision=1, **usual, **timing)
 
 
@@ -84,7 +86,8 @@ def test_the_order_book_has_its_full_layout_from_the_highest_revision(spark, pro
 
 def test_history_keeps_only_the_winning_outcomes_reason(spark, products, customers, locations):
     cut = {"lost_fraction": 0.125, "cut_cd": "TRAN"}
-    lines = feed(spark, {**cut, "reject_cd": "ZA", "cancel_cd": "CNCB"}, {**cut, "reject_cd": "ZA"}, cut, {"cut_cd": "TRAN"})
+    rejected = cut | {"reject_cd": "ZA"}
+    lines = feed(spark, rejected | {"cancel_cd": "CNCB"}, rejected, cut, {"cut_cd": "TRAN"})
     history = order_history(lines, products, customers, locations, ratings(spark))
     reasons = ("cancelled_rsn_desc", "rjctn_rsn_prim_cd", "cut_rsn_prim_desc")
     assert values(history, "line_id", "cancelled_fl", "delv_qty", "delv_val", *reasons) == [
@@ -127,11 +130,12 @@ def test_only_projected_risk_is_bounded_and_a_midweek_date_counts_as_its_monday(
     rated = ratings(spark, ("m", "2026-09-28", 1.5))
     weeks = risk.risk_by_report_week(products, rated, day("2026-10-01"), past_weeks=2, horizon_weeks=horizon)
     expected = [(day("2026-09-21"), 0, 0.15), (day("2026-09-28"), 0, 1.5), (day("2026-10-05"), 1, 1.0)]
-    assert values(weeks.where("material = 'm'"), "week_start_date", "horizon_offset", "risk_index") == expected[: 2 + horizon]
+    found = values(weeks.where("material = 'm'"), "week_start_date", "horizon_offset", "risk_index")
+    assert found == expected[: 2 + horizon]
 
 
 def test_a_status_without_moves_keeps_its_materials(spark):
-    rows = [("a", "2026-09-21", "Green"), ("a", "2026-09-28", "Green"), ("b", "2026-09-21", "Green"), ("b", "2026-09-28", "Red")]
+    rows = [("a", "2026-09-21", "Green"), ("a", AS_OF, "Green"), ("b", "2026-09-21", "Green"), ("b", AS_OF, "Red")]
     rows = [{"material": material, "week_start_date": week, "status": status} for material, week, status in rows]
     outlook = risk_trends.project_statuses(table(spark, "vulnerability", rows, horizon_offset=0), weeks=2)
     final = dict(values(outlook.where("weeks_ahead = 2"), "status", "expected_skus"))
@@ -153,11 +157,13 @@ def test_one_groups_status_holds_for_its_whole_run(spark, products, customers):
 
 def test_every_site_manufactures_if_none_is_said_to(locations):
     assert values(dimensions.site_roles(locations)) == [("D", "distribution"), ("F", "manufacturing")]
-    assert values(dimensions.site_roles(locations.where("plnt_cd = 'D'")), "site_role") == ["distribution", "manufacturing"]
+    only_a_depot = locations.where("plnt_cd = 'D'")
+    assert values(dimensions.site_roles(only_a_depot), "site_role") == ["distribution", "manufacturing"]
 
 
 def test_stock_columns_follow_the_sites_that_are_asked_for(spark, products):
-    lots = table(spark, "stock_lots", [{"dc": "9X"}, {"dc": "9X"}, {"dc": "9x"}], material="m", stock_type="ATP", qty_eaches=5)
+    sites = [{"dc": "9X"}, {"dc": "9X"}, {"dc": "9x"}]
+    lots = table(spark, "stock_lots", sites, material="m", stock_type="ATP", qty_eaches=5)
     stocked = inventory.with_site_stock(products, lots, ["9X"])
     assert values(stocked, "material", "9x_atp_ea", "total_atp_cs") == [("loose", 0.0, None), ("m", 10.0, 0.8333)]
     assert values(inventory.with_site_stock(products, lots, []), "total_atp_ea") == [0.0, 0.0]
@@ -166,10 +172,12 @@ def test_stock_columns_follow_the_sites_that_are_asked_for(spark, products):
 @pytest.fixture(scope="module")
 def short_supply(spark, products):
     due = [("2026-09-01", 8), ("2026-09-30", 8), (None, 100), ("2026-10-06", 5)]
+    lines = [{"gi_date": when, "order_quantity": eaches} for when, eaches in due]
+    receipt = {"inbound_week": "2026-10-05", "inbound_qty_cases": 1}
     return {
         "snapshot": table(spark, "atp_snapshot", [{"atp_eaches": 10}], material="m", dc="D"),
-        "inbound": table(spark, "inbound_schedule", [{"inbound_week": "2026-10-05", "inbound_qty_cases": 1}], material="m", dc="D"),
-        "order_book": table(spark, "shipments", [{"gi_date": d, "order_quantity": q} for d, q in due], material="m", shpt="D"),
+        "inbound": table(spark, "inbound_schedule", [receipt], material="m", dc="D"),
+        "order_book": table(spark, "shipments", lines, material="m", shpt="D"),
         "products": products,
     }
 
@@ -206,6 +214,7 @@ def test_cut_reach_is_close_to_the_exact_counts(spark, odd):
     assert set(values(cut_reach_estimate(spark, odd))) == set(sql_over(odd).sql(exact).fetchall())
 
     columns = ["'s' || id % 3000 AS ship_to_cust_num", "string(NULL) AS material", "string(id) AS delv_doc_num"]
-    cuts = spark.range(200_000).selectExpr(*columns, "1 AS cut_qty", "date(NULL) AS fst_plan_gi_dt", "'' AS cut_rsn_prim_desc")
+    columns += ["1 AS cut_qty", "date(NULL) AS fst_plan_gi_dt", "'' AS cut_rsn_prim_desc"]
+    cuts = spark.range(200_000).selectExpr(*columns)
     (reach,) = cut_reach_estimate(spark, {"historical": cuts}).collect()
     assert reach[2:] == (200_000, pytest.approx(3000, rel=0.03), 0, pytest.approx(200_000, rel=0.03))

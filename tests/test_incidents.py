@@ -35,7 +35,9 @@ def before_and_after(spark, source, folder, name, key, may_change):
     return before, after
 
 
-CUT_COLUMNS = "cut_qty delv_qty delv_val cancelled_fl cancelled_rsn_cd cancelled_rsn_desc cut_rsn_prim_cd cut_rsn_prim_desc"
+CUT_COLUMNS = (
+    "cut_qty delv_qty delv_val cancelled_fl cancelled_rsn_cd cancelled_rsn_desc cut_rsn_prim_cd cut_rsn_prim_desc"
+)
 
 
 def assert_cut_by(lines: pd.DataFrame, low: float, high: float) -> None:
@@ -52,7 +54,8 @@ def test_fill_drop(spark, source, tmp_path):
     jobs.overlay_fill_drop(spark, source, tmp_path)
     may_change = f"plnt_cd plnt_nm geo_ctry_nm {CUT_COLUMNS}"
     before, after = before_and_after(spark, source, tmp_path, "historical", ["line_id"], may_change)
-    august, week = (before.fst_plan_gi_dt.between(*days) for days in (("2026-08-01", "2026-08-31"), ("2026-09-21", "2026-09-28")))
+    august = before.fst_plan_gi_dt.between("2026-08-01", "2026-08-31")
+    week = before.fst_plan_gi_dt.between("2026-09-21", "2026-09-28")
     material = commonest(before.material[week])
     assert after.changed.eq(august | (week & (before.material == material))).all()
     assert set(after.plnt_cd[after.changed]) == {"VA27"} and after.plnt_nm[after.changed].nunique(dropna=False) == 1
@@ -64,7 +67,8 @@ def test_fill_drop(spark, source, tmp_path):
 
 def test_customer_block(spark, source, tmp_path):
     jobs.overlay_customer_block(spark, source, tmp_path)
-    before, after = before_and_after(spark, source, tmp_path, "shipments", ["line_id"], "delivery_block_cd delivery_block_desc")
+    may_change = "delivery_block_cd delivery_block_desc"
+    before, after = before_and_after(spark, source, tmp_path, "shipments", ["line_id"], may_change)
     banner, blocked = commonest(before.key_cust_num), after[after.changed]
     assert len(blocked) == 3 * (before.key_cust_num == banner).sum() // 5
     states = set(zip(blocked.key_cust_num, blocked.delivery_block_cd, blocked.delivery_block_desc))
@@ -76,7 +80,8 @@ def test_status_escalation(spark, source, tmp_path):
     scores = "safety_stock_days days_of_supply backorder_risk_score forecast_error_pct open_po_coverage_days"
     key, may_change = ["material", "week_start_date"], f"status risk_tier single_source_flag {scores}"
     before, after = before_and_after(spark, source, tmp_path, "vulnerability", key, may_change)
-    prior, latest = ((before.horizon_offset == 0) & (before.week_start_date == week) for week in ("2026-09-21", "2026-09-28"))
+    assessed_week = before.week_start_date.where(before.horizon_offset == 0)
+    prior, latest = assessed_week == "2026-09-21", assessed_week == "2026-09-28"
     targets = sorted(set(before.material[prior]) & set(before.material[latest]))[:5]
     assert after.changed.eq(before.material.isin(targets) & (prior | latest | (before.horizon_offset >= 1))).all()
     red = after[after.changed & ~prior]
@@ -84,13 +89,15 @@ def test_status_escalation(spark, source, tmp_path):
     assert set(after.risk_tier[after.changed]) == {"High"} and red[scores.split()].notna().all(axis=None)
     assert_mean(red.backorder_risk_score, 75)
     assert_mean(red.days_of_supply, 15)
-    assert values(discover_tables(spark, tmp_path)["incidents"], "target", "rows_changed") == [(",".join(targets), after.changed.sum())]
+    (log,) = discover_tables(spark, tmp_path)["incidents"].collect()
+    assert (log.target, log.rows_changed) == (",".join(targets), after.changed.sum())
 
 
 def test_over_allocation(spark, source, tmp_path):
     jobs.overlay_over_allocation(spark, source, tmp_path)
     usage = ["ordered_qty", "remaining_qty", "pct_consumed"]
-    before, after = before_and_after(spark, source, tmp_path, "allocation", ROW_KEY, " ".join(["alloc_status kc kc_desc", *usage]))
+    may_change = " ".join(["alloc_status", "kc", "kc_desc", *usage])
+    before, after = before_and_after(spark, source, tmp_path, "allocation", ROW_KEY, may_change)
     parent, group = commonest(pd.Series(zip(before.parent_code, before.customer_group)))
     assert after.changed.eq(before.parent_code == parent).all()
     assert set(zip(after.alloc_status[after.changed], after.kc[after.changed])) == {("On Allocation", "SS")}
@@ -105,7 +112,8 @@ def test_over_allocation(spark, source, tmp_path):
 
     before, after = before_and_after(spark, source, tmp_path, "historical", ["line_id"], CUT_COLUMNS)
     products = frame(read_table(spark, source, "dim_product"))
-    eligible = before.material.isin(products.material[products.material_parent_cd == parent]) & (before.cust_seg_cd == group)
+    family = products.material[products.material_parent_cd == parent]
+    eligible = before.material.isin(family) & (before.cust_seg_cd == group)
     assert after.changed.sum() == (after.changed & eligible).sum() == max(eligible.any(), eligible.sum() // 3)
     assert_cut_by(after[after.changed], 0.4, 0.7)
 
@@ -115,7 +123,8 @@ def test_late_week(spark, source, tmp_path):
     before, after = before_and_after(spark, source, tmp_path, "historical", ["line_id"], "fst_actl_ship_dt late_fl_mad_ind")
     centres = values(read_table(spark, source, "dim_location").where("is_distribution_center"), "plnt_cd")
     window = before.fst_plan_gi_dt.between("2026-09-07", "2026-09-13")
-    assert after.changed.eq(window & (before.plnt_cd == commonest(before.plnt_cd[window & before.plnt_cd.isin(centres)]))).all()
+    busiest = commonest(before.plnt_cd[window & before.plnt_cd.isin(centres)])
+    assert after.changed.eq(window & (before.plnt_cd == busiest)).all()
     late = after[after.changed]
     assert (late.fst_actl_ship_dt - late.cust_req_delv_dt).dt.days.between(5, 9).eq(late.cust_req_delv_dt.notna()).all()
     assert set(late.late_fl_mad_ind) == {"YES"}
@@ -126,9 +135,11 @@ def test_named_targets_replace_the_default_ones(spark, odd):
     history, locations = tables["historical"], tables["dim_location"]
     own_lines = overlays.fill_drop(history, locations, AS_OF, 1, dc="VE35", reassign=False)
     assert values(own_lines.tables["historical"], "line_id", "plnt_cd") == values(history, "line_id", "plnt_cd")
-    assert values(own_lines.tables["historical"].where("changed"), "plnt_cd") == ["VE35"] * own_lines.incident.rows_changed
+    changed = own_lines.tables["historical"].where("changed")
+    assert values(changed, "plnt_cd") == ["VE35"] * own_lines.incident.rows_changed
     assert overlays.customer_block(tables["shipments"], 1, banner="k1", code="02").incident.target == ("k1",)
-    assert overlays.status_escalation(tables["vulnerability"], 1, materials=["0011", "absent"]).incident.target == ("0011",)
+    escalated = overlays.status_escalation(tables["vulnerability"], 1, materials=["0011", "absent"])
+    assert escalated.incident.target == ("0011",)
     rationed = overlays.over_allocation(tables["allocation"], history, tables["dim_product"], 1, parent="p2", group="")
     assert rationed.incident.target == ("p2", "")
     assert not overlays.late_week(history, locations, AS_OF, 1, dc="VA61").incident.applied
@@ -143,8 +154,10 @@ def test_planted_incidents_are_detected_and_show_in_the_questions(spark, small,
     (last_month,) = fill_rates.historical_fill_rate_by_dc_last_month(spark, tmp_path).collect()
     assert [last_month.plnt_cd] == target["fill_drop"] and last_month.unit_fill_rate_pct < 40
     banner_names = dict(values(read_table(spark, small, "shipments"), "key_cust_num", "key_cust_nm"))
-    assert open_orders.customers_most_blocked(spark, tmp_path).first().key_cust_nm == banner_names[target["customer_block"][0]]
-    assert set(target["status_escalation"]) <= set(values(risk_report.yellow_to_red_movers(spark, tmp_path), "material"))
+    most_blocked = open_orders.customers_most_blocked(spark, tmp_path).first()
+    assert most_blocked.key_cust_nm == banner_names[target["customer_block"][0]]
+    movers = values(risk_report.yellow_to_red_movers(spark, tmp_path), "material")
+    assert set(target["status_escalation"]) <= set(movers)
     over = values(availability.customers_over_90pct_allocation(spark, tmp_path), "parent_code", "customer_group")
     assert tuple(target["over_allocation"]) in over
     worst_weeks = values(punctuality.late_gi_investigation(spark, tmp_path), "plnt_cd", "week", "on_time_rate_pct")

@@ -38,7 +38,8 @@ def test_a_refresh_replaces_leftovers_and_its_output_answers_every_question(spar
 
 def test_a_failing_question_stops_no_other_and_an_empty_answer_is_no_failure(spark, tiny, tmp_path):
     source = read_tables(spark, tiny, ["historical"])
-    chosen = {"questions": ["why_orders_short", "cuts_by_reason_last_month", "on_time_rate_last_month"], "as_of": day("2020-01-01")}
+    questions = ["why_orders_short", "cuts_by_reason_last_month", "on_time_rate_last_month"]
+    chosen = {"questions": questions, "as_of": day("2020-01-01")}
     statuses = run_question_set(spark, source, tmp_path, **chosen)
     assert values(statuses, "status", "row_count") == [("empty", 0), ("error", None), ("ok", 1)]
     assert "shipments" in statuses.where("status = 'error'").first().error_message

@@ -34,10 +34,12 @@ def test_lead_times_beat_the_lane_mean(spark, small, history, tmp_path):
     scored = frame(etd_model(spark, small, tmp_path)).merge(lines)
     assert sorted(scored.line_id) == sorted(lines.line_id[lines.ordr_matl_alloc_dt >= CUTOFF])
     assert scored.actual_lead_days.equals(scored.lead) and (scored.predicted_lead_days >= 0).all()
-    assert ((scored.estimated_ship_dt - scored.ordr_matl_alloc_dt).dt.days == (scored.predicted_lead_days + 0.5) // 1).all()
+    estimated_days = (scored.estimated_ship_dt - scored.ordr_matl_alloc_dt).dt.days
+    assert (estimated_days == (scored.predicted_lead_days + 0.5) // 1).all()
 
     lane_mean = scored.lane.map(training.groupby("lane").lead.mean()).fillna(training.lead.mean())
-    errors = {"model": (scored.predicted_lead_days - scored.lead).abs().mean(), "baseline": (lane_mean - scored.lead).abs().mean()}
+    predictions = {"model": scored.predicted_lead_days, "baseline": lane_mean}
+    errors = {name: (predicted - scored.lead).abs().mean() for name, predicted in predictions.items()}
     assert errors["model"] < errors["baseline"]
     assert reported(spark, tmp_path, "mean_abs_error") == pytest.approx(errors)
 
@@ -54,7 +56,8 @@ def test_late_probabilities_rank_better_than_the_plan_and_are_calibrated(spark,
 
     shipped = scored.dropna(subset="was_late")
     overshoot = shipped.fst_plan_gi_dt - shipped.cust_req_delv_dt
-    areas = {"model": roc_area(shipped.late_probability, shipped.was_late), "baseline": roc_area(overshoot, shipped.was_late)}
+    rankings = {"model": shipped.late_probability, "baseline": overshoot}
+    areas = {name: roc_area(scores, shipped.was_late) for name, scores in rankings.items()}
     assert areas["model"] > areas["baseline"]
     assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-4)
     assert shipped.late_probability.mean() == pytest.approx(shipped.was_late.mean(), abs=0.03)
@@ -72,9 +75,11 @@ def test_cut_probabilities_rank_better_than_last_weeks_score(spark, small, histo
     assert scored.cut_probability.between(0, 1).all() and scored.was_cut.equals(scored.cut_rsn_prim_cd.notna())
 
     report = read_table(spark, small, "vulnerability")
-    scored["week_start_date"] = scored.ordr_matl_alloc_dt - pd.to_timedelta(scored.ordr_matl_alloc_dt.dt.weekday + 7, "D")
-    last_score = scored.merge(frame(report.where("horizon_offset = 0").distinct()), how="left").backorder_risk_score.fillna(0)
-    areas = {"model": roc_area(scored.cut_probability, scored.was_cut), "baseline": roc_area(last_score, scored.was_cut)}
+    ordered = scored.ordr_matl_alloc_dt
+    scored["week_start_date"] = ordered - pd.to_timedelta(ordered.dt.weekday + 7, "D")
+    scored = scored.merge(frame(report.where("horizon_offset = 0").distinct()), how="left")
+    rankings = {"model": scored.cut_probability, "baseline": scored.backorder_risk_score.fillna(0)}
+    areas = {name: roc_area(scores, scored.was_cut) for name, scores in rankings.items()}
     assert areas["model"] > areas["baseline"]
     assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-4)
 
@@ -95,7 +100,9 @@ def test_predictions_ignore_later_outcomes_and_the_split(spark, odd, job):
     assert seen == unseen and all(prediction >= 0 for _, prediction in seen)
 
 
-@pytest.mark.parametrize(("job", "earlier_lines", "default"), [(etd_model, 0, 0.0), (late_shipment_model, 3, 0.5), (cut_risk_model, 0, 0.5)])
+@pytest.mark.parametrize(
+    ("job", "earlier_lines", "default"), [(etd_model, 0, 0.0), (late_shipment_model, 3, 0.5), (cut_risk_model, 0, 0.5)]
+)
 def test_a_model_with_nothing_to_learn_from_gives_its_default(spark, job, earlier_lines, default):
     dates = ("ordr_matl_alloc_dt", "fst_plan_gi_dt", "cust_req_delv_dt", "fst_actl_ship_dt")
     lines = [dict.fromkeys(dates, when) for when in ["2026-01-05"] * earlier_lines + ["2026-06-01"]]

@@ -35,7 +35,9 @@ def test_a_blocked_release_writes_nothing(spark, odd, tmp_path):
     without_stock = tables | {"atp_snapshot": tables["atp_snapshot"].limit(0)}
     assert publishing.publish_catalog_tables(spark, without_stock, tmp_path, namespace="blocked").isEmpty()
     with pytest.raises(ChecksFailed, match="material_known"):
-        publishing.publish_catalog_tables(spark, odd, tmp_path, namespace="blocked", blocking=["material_known"], strict=True)
+        publishing.publish_catalog_tables(
+            spark, odd, tmp_path, namespace="blocked", blocking=["material_known"], strict=True
+        )
     assert not spark.catalog.databaseExists("blocked") and not any(tmp_path.iterdir())
 
 
@@ -75,7 +77,8 @@ def test_an_export_fails_if_a_copy_reads_back_changed(spark, tiny, monkeypatch):
 
 
 def test_the_dictionary_lists_every_stored_column_with_one_of_its_values(spark, tiny):
-    entries = {(row.table_name, row.column_name): row for row in publishing.build_data_dictionary(spark, tiny).collect()}
+    dictionary = publishing.build_data_dictionary(spark, tiny)
+    entries = {(row.table_name, row.column_name): row for row in dictionary.collect()}
     stored = stored_columns(tiny)
     assert len(entries) == sum(map(len, stored.values()))
     for name, columns in stored.items():
@@ -95,4 +98,5 @@ def test_the_dictionary_marks_undocumented_columns_and_needs_a_table(spark, tmp_
         publishing.build_data_dictionary(spark, tmp_path)
     write_table(spark.range(2).toDF("va14_atp_ea"), tmp_path, "extras")
     dictionary = publishing.build_data_dictionary(spark, tmp_path, tables=None)
-    assert values(dictionary, "table_name", "example_value", "dc", "description") == [("extras", "1", None, UNDOCUMENTED)]
+    (entry,) = values(dictionary, "table_name", "example_value", "dc", "description")
+    assert entry == ("extras", "1", None, UNDOCUMENTED)

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from orderlens.plans.analyses import master_data, service
+from orderlens.plans.analyses import master_data, risk, service
 from orderlens.plans.questions import fill_rates, open_orders
+from orderlens.sources.layouts import DIMENSION_TABLES
+from orderlens.sources.tables import read_tables
+from orderlens.synthesis.dataset import draw_facts
+from orderlens.synthesis.settings import DEFAULT_SETTINGS
 from tests.entry_points import ENTRY_POINTS, READ_ONLY
 from tests.support import settings
 
@@ -42,3 +46,11 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(plan_of, query)
 def test_the_hierarchy_rolls_up_totals_and_not_lines(plan_of):
     plan = plan_of(service.product_hierarchy_service)
     assert "Exchange" in plan[plan.index("Expand") :]
+
+
+def test_full_width_synthesis_generates_no_method_too_large_for_the_jvm_to_compile(spark, tiny, capsys):
+    dimensions = read_tables(spark, tiny, DIMENSION_TABLES).values()
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        for name, table in draw_facts(*dimensions, risk.read_ratings(spark, tiny), None, DEFAULT_SETTINGS).items():
+            table.explain("codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000, name

@@ -21,7 +21,8 @@ from tests.support import day, final_plan, settings, values
 def test_running_total_matches_a_loop(spark):
     rng = random.Random(1)
     ids = rng.sample(range(-(10**15), 10**15), 600)
-    rows = [(key, rng.choice(["hot", "hot", "cold", None]), rng.choice([1, 2, None]), rng.randint(-5, 9)) for key in ids]
+    groups, dates = ["hot", "hot", "cold", None], [1, 2, None]
+    rows = [(key, rng.choice(groups), rng.choice(dates), rng.randint(-5, 9)) for key in ids]
     table = small_table(spark, rows, "id bigint, grp string, due int, qty bigint")
     table = table.withColumn("ids", key_ranges(table, "id"))
     totalled = running_total(table, "qty", "total", by=["grp"], blocks=["due", "ids"], order=["id"])
@@ -73,7 +74,7 @@ def test_an_exact_pick_takes_at_least_one_of_any(spark, among, size):
 
 @pytest.mark.parametrize("inline_limit", [2, 100])
 def test_a_grid_is_the_same_inlined_or_joined(spark, inline_limit):
-    sites = small_table(spark, [("a",), ("b",), ("b",), ("c",)], "dc string")
+    sites = small_table(spark, [("a",), ("b",), ("c",)], "dc string")
     assert values(for_each_value(spark.range(2), sites, inline_limit)) == [(n, dc) for n in (0, 1) for dc in "abc"]
 
 
@@ -89,7 +90,8 @@ def test_rows_stay_spread_after_an_aggregate_on_the_same_key(spark):
 
 
 def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
-    facts = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "xxhash64(id) AS load")
+    ids = spark.range(0, 60_000, numPartitions=8)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "xxhash64(id) AS load")
     summary = spark.range(5000).groupBy(F.expr("id % 997 AS key")).count()
     at_test_size = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

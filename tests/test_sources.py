@@ -8,7 +8,15 @@ from orderlens.sources.csv_files import write_csv
 from orderlens.sources.incremental import KeyedTable
 from orderlens.sources.layouts import LAYOUTS, UNDOCUMENTED, describe_column
 from orderlens.sources.layouts.stock_columns import StockColumn, sites_among
-from orderlens.sources.tables import discover_tables, output_folder, read_table, read_tables, register_views, small_table, write_table
+from orderlens.sources.tables import (
+    discover_tables,
+    output_folder,
+    read_table,
+    read_tables,
+    register_views,
+    small_table,
+    write_table,
+)
 from orderlens.sources.workspace import new_folder, scratch_folder, shared_folder
 from tests.support import day, values
 
@@ -38,7 +46,8 @@ def test_tables_can_be_queried_in_sql(spark, tiny):
 
 def test_csv_keeps_every_value(spark, tmp_path):
     # Awkward text that is made up for the test.
-    texts = [None, "", " ", "007", "NA", "null", "\\N", '"', '""', "a\\", '\\"', "a,b", "a\r\nb", "\n", "#", "\x00", " é😀 "]
+    texts = [None, "", " ", "007", "NA", "null", "\\N", '"', '""', "a\\", '\\"', "a,b"]
+    texts += ["a\r\nb", "\n", "#", "\x00", " é😀 "]
     moment = datetime(2026, 9, 27, 2, 30, 0, 123456)
     rows = [(text, 0.1 + 0.2, moment, day("2026-01-02"), True, text) for text in texts] + [(None,) * 6]
     original = small_table(spark, rows, "first string, x double, at timestamp_ntz, on date, flag boolean, last string")

@@ -35,7 +35,7 @@ def test_result_matches_its_statement(comparisons, name, tables):
 
 
 def test_only_drawn_estimated_learned_and_catalog_results_lack_a_statement():
-    unstated = {name for name in ENTRY_POINTS if name not in STATED and not name.startswith(("synthesize_", "overlay_"))}
+    unstated = {name for name in ENTRY_POINTS.keys() - STATED if not name.startswith(("synthesize_", "overlay_"))}
     assert unstated == {
         "apply_incident_overlays",
         "expand_hierarchies",

@@ -92,8 +92,10 @@ def test_a_running_stream_removes_and_reopens_lines_but_never_revives_them(spark
 def test_an_allocation_alert_is_withdrawn_when_the_month_falls_back_to_90_percent(spark, tmp_path):
     def alerts_after(period, ordered):
         run = {"period": period, "ordered_qty": ordered, "allocated_qty": 100, "calendar_dt": "2026-09-01"}
-        deliver(tmp_path / "inbox", "allocation", [table(spark, "allocation", [run], parent_code="p", customer_group="g").toArrow()])
-        return values(allocation_alerts.stream_allocation_alerts(spark, tmp_path / "inbox", tmp_path / "out"), "pct_consumed")
+        rows = table(spark, "allocation", [run], parent_code="p", customer_group="g")
+        deliver(tmp_path / "inbox", "allocation", [rows.toArrow()])
+        alerts = allocation_alerts.stream_allocation_alerts(spark, tmp_path / "inbox", tmp_path / "output")
+        return values(alerts, "pct_consumed")
 
     assert (alerts_after("AM", 95), alerts_after("PM", 85)) == ([95.0], [])
 

@@ -77,7 +77,8 @@ def test_order_history(spark, small, rng):
     assert (lines.order_date.min(), lines.order_date.max()) == (pd.Timestamp("2023-01-01"), pd.Timestamp(AS_OF))
     assert set(lines.ordr_qty) == set(range(4, 200))
     assert_shares(lines.ordr_type_cd, {"ZOR": 0.86, "ZRE": 0.05, "ZFD": 0.04, "ZSA": 0.03, "ZIC": 0.02})
-    assert_shares(lines.outcome.replace("cut", "full"), {"cancelled": 0.03, "rejected": 0.97 * 0.06, "full": 0.97 * 0.94})
+    outcomes = {"cancelled": 0.03, "rejected": 0.97 * 0.06, "supplied": 0.97 * 0.94}
+    assert_shares(lines.outcome.replace(["cut", "full"], "supplied"), outcomes)
     assert_follows_risk(lines.outcome == "cut", 0.97 * 0.94 * 0.15 * (0.5 + risk), risk)
     delivered = lines.delv_qty / lines.ordr_qty
     assert_mean(delivered[lines.outcome == "cut"], 0.55)
@@ -141,7 +142,8 @@ def test_inventory(spark, small, catalog, rng):
 
 def test_cut_reasons_lean_to_allocation_in_rationed_weeks(spark, small):
     drawn = frame(synthesis.synthesize_cut_reasons(spark, small))
-    cuts = read_table(spark, small, "historical").where("cut_qty > 0 AND cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL")
+    supply_cut = "cut_qty > 0 AND cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL"
+    cuts = read_table(spark, small, "historical").where(supply_cut)
     linked = link_allocation_weeks(spark, small).join(cuts, "line_id", "left_semi")
     assert sorted(zip(drawn.line_id, drawn.parent_on_allocation)) == values(linked, "line_id", "parent_on_allocation")
     assert_shares(drawn.cut_rsn_prim_cd[~drawn.parent_on_allocation], BASE_CUT_REASONS)
@@ -168,7 +170,8 @@ def test_hierarchies(spark, small):
 
     assert set(ship_tos.siblings) == set(range(1, 10)) and ship_tos.list_price.isna().all()
     suffixes = (" DC #" + ship_tos.child_number.astype(str)).where(ship_tos.siblings > 1, "")
-    assert ship_tos.child_name.equals(ship_tos.parent_key.map(names("dim_customer", "sold_to_pt", "sold_to_nm")) + suffixes)
+    stems = ship_tos.parent_key.map(names("dim_customer", "sold_to_pt", "sold_to_nm"))
+    assert ship_tos.child_name.equals(stems + suffixes)
 
 
 SINGLE_TABLES = [
@@ -226,7 +229,8 @@ def test_a_whole_data_set_passes_all_41_checks_and_tells_one_story(spark, tiny,
     cuts = frame(link_allocation_weeks(spark, folder).join(stored["historical"], "line_id").where("outcome = 'cut'"))
     cuts = cuts[cuts.fst_plan_gi_dt < "2025-02-01"]
     assert_mean(cuts.cut_rsn_prim_cd[cuts.parent_on_allocation] == "ALOC", 0.75)
-    assert_mean(cuts.cut_rsn_prim_cd[~cuts.parent_on_allocation & (cuts.cut_qty < 0.35 * cuts.ordr_qty)] == "ALOC", 0.35)
+    too_small_for_an_incident = cuts.cut_qty < 0.35 * cuts.ordr_qty
+    assert_mean(cuts.cut_rsn_prim_cd[~cuts.parent_on_allocation & too_small_for_an_incident] == "ALOC", 0.35)
 
 
 def test_incidents_can_be_switched_off(spark, odd, tmp_path):
