@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from orderlens.plans.jobs import builds, history_copies, incidents, publishing, synthesis, training, validation
+from orderlens.plans.jobs import builds, history_copies, incidents, loading, publishing, synthesis, training, validation
 from orderlens.plans.jobs.question_set import QUESTIONS, run_question_set
 from orderlens.quality.report import ChecksFailed
 from orderlens.session import build_session
@@ -23,6 +23,7 @@ JOBS = QUESTIONS | {
     job.__name__: job
     for job in (
         builds.refresh_dataset,
+        loading.import_extracts,
         synthesis.synthesize_dataset,
         synthesis.expand_hierarchies,
         validation.validate_dataset,

@@ -13,8 +13,7 @@ from orderlens.functions.dates import add_days
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import ORDER_BOOK_ATTRIBUTES, join_dimensions, name_attributes
 from orderlens.operators.feed import current_lines, is_open
-from orderlens.sources.layouts import SHIPMENTS
-from orderlens.sources.layouts.stock_columns import sites_among, stock_fields
+from orderlens.sources.layouts import SHIPMENTS, layout_for
 
 
 def schedule_lines(lines: DataFrame) -> DataFrame:
@@ -50,8 +49,6 @@ def order_book_layout(lines: DataFrame, as_of: date) -> DataFrame:
 
     Stock columns are kept for the sites that the lines have them for. Columns that nothing supplies are null.
     """
-    sites = sites_among(lines.columns)
-    layout = SHIPMENTS.plus(*stock_fields(sites)) if sites else SHIPMENTS
     return (
         name_attributes(value_lines(lines), ORDER_BOOK_ATTRIBUTES)
         .withColumnsRenamed(
@@ -68,7 +65,7 @@ def order_book_layout(lines: DataFrame, as_of: date) -> DataFrame:
                 "report_refreshed_dt": F.lit(as_of).cast("timestamp_ntz"),
             }
         )
-        .to(layout.schema)
+        .to(layout_for(SHIPMENTS.name, lines.columns).schema)
     )
 
 

@@ -1,18 +1,21 @@
-"""Column-by-column summaries of a table, each made in a single scan."""
+"""Column-by-column summaries of a table."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.operators.ranking import on_latest
+from orderlens.session import run_concurrently
 from orderlens.sources.layouts import describe_column, stock_column_of
 from orderlens.sources.layouts.stock_columns import UNITS
-from orderlens.sources.tables import Tables, small_table, union_all
+from orderlens.sources.tables import Tables, small_table
 
 _ENTRY = (
-    "table_name string, column_name string, column_position int, data_type string,"
-    " dc string, stock_unit string, description string"
+    "table_name string, column_name string, column_position int, data_type string, has_values boolean,"
+    " example_value string, dc string, stock_unit string, description string"
 )
 
 
@@ -44,14 +47,23 @@ def column_measures(table: DataFrame) -> DataFrame:
     return per_column.select("column_name", "measures.*", "fingerprint")
 
 
-def column_examples(table: DataFrame) -> DataFrame:
-    """Per column, an ``example_value`` as text: the greatest, which is repeatable and rarely blank."""
-
-    def example(field: T.StructField) -> str:
+def _greatest_values(rows: DataFrame) -> dict[str, str | None]:
+    def greatest(field: T.StructField) -> str:
         column, nested = _quoted(field.name), isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
         return f"max(to_json({column}))" if nested else f"string(max({column}))"
 
-    return table.agg(_by_column(table, example)).selectExpr("explode(by_column) AS (column_name, example_value)")
+    return rows.agg(_by_column(rows, greatest)).first().by_column
+
+
+def column_examples(table: DataFrame) -> dict[str, str | None]:
+    """One value of each column as text, whatever the row order; None only if no row of the table has one.
+
+    Examples come from the last rows by the first column, so that they belong together. Only the columns that are
+    null there, which tend to be sparse and cheap to read, are searched through the whole table.
+    """
+    examples = _greatest_values(on_latest(table, _quoted(table.columns[0])))
+    missing = [_quoted(column) for column, example in examples.items() if example is None]
+    return examples | _greatest_values(table.select(*missing)) if missing else examples
 
 
 def type_name(data_type: T.DataType) -> str:
@@ -61,25 +73,14 @@ def type_name(data_type: T.DataType) -> str:
     return data_type.simpleString().partition("<")[0]
 
 
-def data_dictionary(tables: Tables) -> DataFrame:
+def data_dictionary(spark: SparkSession, tables: Tables) -> DataFrame:
     """One row for every column that the tables really have, so that the dictionary cannot drift from the data."""
+    examples = run_concurrently(spark, {name: partial(column_examples, table) for name, table in tables.items()})
     entries = []
     for name, table in tables.items():
         for position, field in enumerate(table.schema, start=1):
-            stock = stock_column_of(name, field.name)
+            example, stock = examples[name][field.name], stock_column_of(name, field.name)
             site, unit = (stock.site, UNITS[stock.unit]) if stock else (None, None)
-            description = describe_column(name, field.name)
-            entries.append((name, field.name, position, type_name(field.dataType), site, unit, description))
-    examples = union_all(column_examples(table).withColumn("table_name", F.lit(name)) for name, table in tables.items())
-    described = examples.join(small_table(examples.sparkSession, entries, _ENTRY), ["table_name", "column_name"])
-    return described.selectExpr(
-        "table_name",
-        "column_name",
-        "column_position",
-        "data_type",
-        "example_value IS NOT NULL AS has_values",
-        "example_value",
-        "dc",
-        "stock_unit",
-        "description",
-    )
+            column = (name, field.name, position, type_name(field.dataType))
+            entries.append((*column, example is not None, example, site, unit, describe_column(name, field.name)))
+    return small_table(spark, entries, _ENTRY)

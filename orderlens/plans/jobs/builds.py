@@ -33,7 +33,8 @@ def _order_book(spark: SparkSession, source: Source, as_of: date, with_stock: bo
 
 def _history(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, ["order_feed", *DIMENSION_TABLES])
-    return order_history(*tables.values(), read_ratings(spark, source))
+    # Reports select by plan date. In files sorted by it, Parquet's statistics skip the pages of other periods.
+    return order_history(*tables.values(), read_ratings(spark, source)).sortWithinPartitions("fst_plan_gi_dt")
 
 
 def _allocation(spark: SparkSession, source: Source, as_of: date) -> DataFrame:

@@ -105,5 +105,5 @@ def build_data_dictionary(
 
     It covers those of ``tables`` that the source holds, or with None everything in it, and fails if that is nothing.
     """
-    dictionary = data_dictionary(discover_tables(spark, source, tables))
+    dictionary = data_dictionary(spark, discover_tables(spark, source, tables))
     return write_table(dictionary, output_folder(spark, source, output_dir, "data_dictionary"), "data_dictionary")

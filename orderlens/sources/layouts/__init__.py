@@ -1,8 +1,11 @@
 """The declared layouts of all tables: three dimensions, six facts and three raw feeds."""
 
+from collections.abc import Iterable
+
 from orderlens.sources.layouts.dimensions import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT
+from orderlens.sources.layouts.layout import Layout
 from orderlens.sources.layouts.orders import HISTORICAL, ORDER_FEED, SETTLED_HISTORY, SHIPMENTS
-from orderlens.sources.layouts.stock_columns import NETWORK_TOTALS, StockColumn
+from orderlens.sources.layouts.stock_columns import NETWORK_TOTALS, StockColumn, sites_among, stock_fields
 from orderlens.sources.layouts.supply import (
     ALLOCATION,
     ATP_SNAPSHOT,
@@ -28,6 +31,12 @@ UNDOCUMENTED = "Not documented yet."
 _COLUMN_DESCRIPTIONS = {layout.name: layout.descriptions for layout in (*LAYOUTS.values(), *_WIDENED)}
 
 
+def layout_for(table: str, columns: Iterable[str]) -> Layout:
+    """A table's declared layout. The order book's has stock columns for the sites that occur in ``columns``."""
+    sites = sites_among(columns) if table == SHIPMENTS.name else []
+    return LAYOUTS[table].plus(*stock_fields(sites)) if sites else LAYOUTS[table]
+
+
 def describe_table(table: str) -> str:
     return LAYOUTS[table].description if table in LAYOUTS else UNDOCUMENTED
 

@@ -16,7 +16,7 @@ ALLOCATION = Layout(
         ("sc_gbu", STRING, "Business unit of the family."),
         ("sc_franchise", STRING, "Franchise of the family."),
         ("sc_brand", STRING, "Brand of the family."),
-        ("pom_4_box", STRING, "The family's quadrant in the portfolio review."),
+        ("pom_4_box", STRING, "The family's quadrant in the product portfolio."),
         ("pse", STRING, "Label passed through from the planning system; normally empty."),
         ("alloc_status", STRING, '"On Allocation" while the family is rationed, else null.'),
         ("kc", STRING, "Why the family is rationed; null if it is not."),

@@ -16,8 +16,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.dates import Period
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import Folder, PathLike, join
-from orderlens.sources.layouts import DATASET_TABLES, LAYOUTS, SHIPMENTS
-from orderlens.sources.layouts.stock_columns import sites_among, stock_fields
+from orderlens.sources.layouts import DATASET_TABLES, SHIPMENTS, layout_for
 from orderlens.sources.workspace import new_folder
 
 Tables = Mapping[str, DataFrame]
@@ -42,10 +41,9 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One table with its declared schema. The order book has stock columns for the sites that it was stored with."""
     if isinstance(source, Mapping):
         return source[name]
-    path, layout = table_path(source, name), LAYOUTS[name]
-    if layout is SHIPMENTS and (sites := sites_among(spark.read.parquet(path).columns)):
-        layout = layout.plus(*stock_fields(sites))
-    return spark.read.schema(layout.schema).parquet(path)
+    path = table_path(source, name)
+    stored_columns = spark.read.parquet(path).columns if name == SHIPMENTS.name else ()
+    return spark.read.schema(layout_for(name, stored_columns).schema).parquet(path)
 
 
 def read_open_lines(spark: SparkSession, source: Source) -> DataFrame:

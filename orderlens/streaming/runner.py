@@ -12,6 +12,9 @@ from orderlens.sources.tables import SUFFIX, table_names
 # A backlog is worked off in batches of at most this many files, so that a failure loses little.
 FILES_PER_BATCH = 10_000
 
+# By default Spark skips a new file that is dated a week before the newest one, as a restored backfill would be.
+_ANY_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH
@@ -19,7 +22,8 @@ def read_stream(
     """The files of a table, present and future, with its declared schema."""
     if name not in table_names(spark, data_dir):
         raise FileNotFoundError(f"found no table {name} in {data_dir}")
-    reader = spark.readStream.schema(LAYOUTS[name].schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(LAYOUTS[name].schema)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # A plain path would have to be a folder. A pattern matches a table that is a single file as well.
     return reader.parquet(join(data_dir, "{" + name + SUFFIX + "}"))
 

@@ -13,6 +13,8 @@ from orderlens.synthesis.populations import Catalog
 LINES_PER_TASK = 2_000_000
 MAX_CUT_CHANCE = 0.9
 
+_MORE_THAN_ALL_PARTITIONS = 2**30
+
 
 def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> DataFrame:
     """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
@@ -37,7 +39,7 @@ def compiled_apart(lines: DataFrame) -> DataFrame:
     Spark fuses all the draws of a wide table into one method, and the JVM does not compile methods above 8,000
     bytes, which makes them several times slower. Coalescing to more partitions than there are only ends the fusing.
     """
-    return lines.coalesce(1_000_000_000)
+    return lines.coalesce(_MORE_THAN_ALL_PARTITIONS)
 
 
 def draw_cut(draws: Draws, rate: float) -> Column:

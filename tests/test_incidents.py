@@ -120,7 +120,8 @@ def test_over_allocation(spark, source, tmp_path):
 
 def test_late_week(spark, source, tmp_path):
     jobs.overlay_late_week(spark, source, tmp_path)
-    before, after = before_and_after(spark, source, tmp_path, "historical", ["line_id"], "fst_actl_ship_dt late_fl_mad_ind")
+    may_change = "fst_actl_ship_dt late_fl_mad_ind"
+    before, after = before_and_after(spark, source, tmp_path, "historical", ["line_id"], may_change)
     centres = values(read_table(spark, source, "dim_location").where("is_distribution_center"), "plnt_cd")
     window = before.fst_plan_gi_dt.between("2026-09-07", "2026-09-13")
     busiest = commonest(before.plnt_cd[window & before.plnt_cd.isin(centres)])

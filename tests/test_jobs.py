@@ -3,17 +3,19 @@
 import math
 
 import pytest
+from pyspark.sql import SparkSession
 
 from orderlens import cli
 from orderlens.defaults import STOCK_SITES
 from orderlens.plans.analyses.stock import pivot_dc_inventory
 from orderlens.plans.jobs.builds import refresh_dataset
 from orderlens.plans.jobs.history_copies import lane_stratified_sample, merge_order_updates, merged_history
+from orderlens.plans.jobs.loading import import_extracts
 from orderlens.plans.jobs.question_set import QUESTIONS, run_question_set
 from orderlens.quality.report import ChecksFailed
 from orderlens.sources.layouts import DATASET_TABLES, HISTORICAL
 from orderlens.sources.layouts.stock_columns import sites_among
-from orderlens.sources.tables import discover_tables, read_table, read_tables, table_names, write_table
+from orderlens.sources.tables import discover_tables, read_table, read_tables, table_names, table_path, write_table
 from orderlens.sql_definitions import sql_definition
 from tests.support import assert_matches_sql, assert_mean, assert_same_rows, day, frame, table, values
 
@@ -85,6 +87,25 @@ def test_the_lane_sample_keeps_every_lane_in_proportion_with_whole_lines(spark,
     assert_mean(frame(stored).pgi_fisc_yr_nbr == 2026, (frame(history).pgi_fisc_yr_nbr == 2026).mean())
 
 
+def test_extracts_written_by_pandas_become_a_data_set(spark, tiny, tmp_path):
+    originals = read_tables(spark, tiny, ["shipments", "allocation", "dim_location"])
+    extracts = {name: frame(rows.drop("line_id", "lane_leads")) for name, rows in originals.items()}
+    (tmp_path / "extracts").mkdir()
+    for name, rows in extracts.items():
+        in_nanoseconds = rows.astype(dict.fromkeys(rows.select_dtypes("datetime"), "datetime64[ns]"))
+        in_nanoseconds.assign(note="x").rename(columns=str.title).to_parquet(table_path(tmp_path / "extracts", name))
+
+    report = import_extracts(spark, tmp_path / "extracts", tmp_path / "dataset")
+    assert values(report, "added_columns") == ["", "lane_leads", "line_id"]
+    assert values(report, "dropped_columns") == ["note"] * 3
+    imported = read_tables(spark, tmp_path / "dataset", originals)
+    for name, rows in originals.items():
+        assert imported[name].dtypes == rows.dtypes
+        assert values(imported[name], *extracts[name]) == values(rows, *extracts[name])
+    assert len(set(values(imported["shipments"], "line_id"))) == len(extracts["shipments"])
+    assert SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone") != "UTC"
+
+
 def test_the_command_line_passes_options_on_and_exits_by_the_verdict(spark, tiny, tmp_path, capsys):
     assert cli.main(["on_time_month_over_month", tiny, "--as-of", "2026-03-15"]) == 0
     assert "2026-02-01" in capsys.readouterr().out

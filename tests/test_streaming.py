@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the order, the batching, the repeats and the stops."""
 
+import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet
@@ -37,10 +39,14 @@ def deliveries(folder: str, name: str) -> list[pyarrow.Table]:
 
 
 def deliver(inbox: Path, name: str, files: list[pyarrow.Table]) -> None:
+    """Add files to a table, each dated a month before the one that arrived ahead of it."""
     folder = Path(table_path(inbox, name))
     folder.mkdir(parents=True, exist_ok=True)
     for rows in files:
-        pyarrow.parquet.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        number = len(list(folder.iterdir()))
+        path, dated = folder / f"part-{number}.parquet", (datetime(2026, 1, 1) - timedelta(30 * number)).timestamp()
+        pyarrow.parquet.write_table(rows, path)
+        os.utime(path, (dated, dated))
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
