@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlens.functions.codes import ALLOCATION_CUT, CUT_REASONS, ON_ALLOCATION, STANDARD_ORDER
-from orderlens.functions.numeric import cents, percent
+from orderlens.functions.numeric import ColumnOrName, as_column, cents, percent
 
 
 def is_standard() -> Column:
@@ -55,24 +55,27 @@ def is_on_allocation() -> Column:
     return F.col("alloc_status") == ON_ALLOCATION
 
 
-def realised_unit_fill(among: Column | None = None) -> Column:
-    """Cases delivered as a percentage of cases ordered, optionally only ``among`` some of a group's lines."""
-    delivered, ordered = F.col("delv_qty"), F.col("ordr_qty")
+def fill_rate(supplied: ColumnOrName, ordered: ColumnOrName, among: Column | None = None) -> Column:
+    """The total supplied as a percentage of the total ordered, optionally only ``among`` some of a group's lines."""
     if among is not None:
-        delivered, ordered = F.when(among, delivered), F.when(among, ordered)
-    return percent(F.sum(delivered), F.sum(ordered))
+        supplied, ordered = F.when(among, as_column(supplied)), F.when(among, as_column(ordered))
+    return percent(F.sum(supplied), F.sum(ordered))
+
+
+def realised_unit_fill(among: Column | None = None) -> Column:
+    return fill_rate("delv_qty", "ordr_qty", among)
 
 
-def realised_dollar_fill() -> Column:
-    return percent(F.sum(cents("delv_val")), F.sum(cents("ordr_val")))
+def realised_dollar_fill(among: Column | None = None) -> Column:
+    return fill_rate(cents("delv_val"), cents("ordr_val"), among)
 
 
 def forward_unit_fill() -> Column:
-    return percent(F.sum("confirmed_qty"), F.sum("order_quantity"))
+    return fill_rate("confirmed_qty", "order_quantity")
 
 
 def forward_dollar_fill() -> Column:
-    return percent(F.sum(cents("gts_confirmed")), F.sum(cents("gts_order")))
+    return fill_rate(cents("gts_confirmed"), cents("gts_order"))
 
 
 def on_time_rate() -> Column:

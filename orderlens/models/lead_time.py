@@ -50,10 +50,12 @@ def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
     spark = history.sparkSession
     lines = _with_lane_lead(_described(history), _LANES.read(spark, model_dir))
     effects = _EFFECTS.read(spark, model_dir)
-    for name in _TRAITS:
-        own = effects.where(f"trait.name = '{name}'").selectExpr(f"trait AS {name}", f"effect AS {name}_effect")
-        lines = lines.join(own, name, "left")
-    lead = " + ".join(["lane_lead_days", *(f"coalesce({name}_effect, 0)" for name in _TRAITS)])
+    # A join on a key with two values would put nearly all lines in one task, so these two effects go in a map.
+    by_block = effects.where("trait.name = 'blocked'").selectExpr("map_from_entries(collect_list(struct(*)))").scalar()
+    by_material = effects.selectExpr("trait AS material", "effect AS material_effect")
+    lines = lines.join(by_material, "material", "left")
+    lines = lines.withColumn("block_effect", F.try_element_at(by_block, "blocked"))
+    lead = "lane_lead_days + coalesce(block_effect, 0) + coalesce(material_effect, 0)"
     # Rounding hides the last bits of the sums, which depend on how the history was split.
     return lines.withColumn("predicted_lead_days", F.expr(f"rint(greatest({lead}, 0) * 1e4) / 1e4")).select(
         "line_id",

@@ -59,12 +59,16 @@ def standard_service_rates(
 
 
 def customer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Each banner's realised and forward fill rates, by units and by value, side by side."""
-    sales = read_history(spark, source).where(measures.counts_for_fill() & F.isnotnull("key_cust_num"))
-    realised = sales.groupBy("key_cust_num").agg(
-        F.expr("count(*) AS history_lines"),
-        measures.realised_unit_fill().alias("realised_unit_pct"),
-        measures.realised_dollar_fill().alias("realised_dollar_pct"),
+    """Each banner's realised and forward fill rates, by units and by value, side by side.
+
+    A banner that only ever had returns or cancellations is listed too, with no lines that count.
+    """
+    counted = measures.counts_for_fill()
+    past_lines = read_history(spark, source).where("key_cust_num IS NOT NULL")
+    realised = past_lines.groupBy("key_cust_num").agg(
+        F.count_if(counted).alias("history_lines"),
+        measures.realised_unit_fill(among=counted).alias("realised_unit_pct"),
+        measures.realised_dollar_fill(among=counted).alias("realised_dollar_pct"),
     )
     open_lines = read_open_lines(spark, source).where("key_cust_num IS NOT NULL")
     forward = open_lines.groupBy("key_cust_num").agg(

@@ -102,7 +102,8 @@ def write_empty_tables(folder: Path) -> str:
     return str(folder)
 
 
-def write_odd_tables(folder: Path, seed: int) -> str:
+def write_odd_tables(folder: Path, seed: int, density: float = 1.0) -> str:
+    """A low ``density`` keeps only that share of the rows, so that groups have one line or none."""
     rng = random.Random(seed)
 
     def some(*domains: Iterable) -> list[tuple]:
@@ -113,6 +114,8 @@ def write_odd_tables(folder: Path, seed: int) -> str:
 
     def write(name: str, columns: str, keys: Iterable[tuple], with_copies: bool = False) -> None:
         rows = [{field.name: draw(field) for field in SCHEMAS[name]} | dict(zip(columns.split(), key)) for key in keys]
+        if density < 1:
+            rows = rng.sample(rows, max(4, round(density * len(rows))))
         if with_copies:
             rows += rng.choices(rows, k=len(rows) // 4) + rows[:1] * (len(rows) // 2)
         rng.shuffle(rows)
