@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.models.logistic import fit_logistic, probability, ranking_quality
 from orderlens.models.store import PRIOR_LINES, Part
+from orderlens.operators.lookups import join_salted
 from orderlens.sources.folders import PathLike
 
 _SLIPS = Part("material_slips", "material string, slip_days bigint, slip_lines bigint")
@@ -41,7 +42,7 @@ def _with_features(lines: DataFrame) -> DataFrame:
 
 def _with_slip_record(lines: DataFrame, slips: DataFrame) -> DataFrame:
     mean = slips.selectExpr("sum(slip_days) / sum(slip_lines)").scalar()
-    return lines.join(slips, "material", "left").withColumn("mean_slip", mean)
+    return join_salted(lines, slips, ["material"]).withColumn("mean_slip", mean)
 
 
 def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import add_days
 from orderlens.models.store import PRIOR_LINES, Part
+from orderlens.operators.lookups import join_salted
 from orderlens.sources.folders import PathLike
 
 # Keys are structs, which lets null be a value like any other in a join.
@@ -33,7 +34,7 @@ def _described(history: DataFrame) -> DataFrame:
 def _with_lane_lead(lines: DataFrame, lanes: DataFrame) -> DataFrame:
     overall = lanes.selectExpr("coalesce(sum(lane_days) / sum(lane_lines), 0)").scalar()
     lead = F.coalesce(F.expr("lane_days / lane_lines"), overall)
-    return lines.join(lanes, "lane", "left").withColumn("lane_lead_days", lead)
+    return join_salted(lines, lanes, ["lane"]).withColumn("lane_lead_days", lead)
 
 
 def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
@@ -53,7 +54,7 @@ def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
     # A join on a key with two values would put nearly all lines in one task, so these two effects go in a map.
     by_block = effects.where("trait.name = 'blocked'").selectExpr("map_from_entries(collect_list(struct(*)))").scalar()
     by_material = effects.selectExpr("trait AS material", "effect AS material_effect")
-    lines = lines.join(by_material, "material", "left")
+    lines = join_salted(lines, by_material, ["material"])
     lines = lines.withColumn("block_effect", F.try_element_at(by_block, "blocked"))
     lead = "lane_lead_days + coalesce(block_effect, 0) + coalesce(material_effect, 0)"
     # Rounding hides the last bits of the sums, which depend on how the history was split.

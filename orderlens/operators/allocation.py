@@ -14,7 +14,7 @@ from orderlens.functions.codes import ALLOCATION_REASONS, ALLOCATION_RUNS, ON_AL
 from orderlens.functions.dates import Period, date_label, monday_of, week_of
 from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
-from orderlens.operators.dimensions import customer_groups, product_families, with_family
+from orderlens.operators.dimensions import customer_groups, product_families
 from orderlens.operators.grids import for_each_value, for_each_week, spread
 from orderlens.operators.lookups import broadcast_if_small, look_up
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
@@ -122,19 +122,13 @@ def replan_allocation(
     return allocation_layout(ration(for_each_value(runs, groups).withColumn("ordered_qty", ordered)))
 
 
-def flag_allocation_weeks(
-    lines: DataFrame, allocation: DataFrame, products: DataFrame | None = None, day: str = "fst_plan_gi_dt"
-) -> DataFrame:
-    """Add ``plan_week`` and ``parent_on_allocation``: whether the line's family was rationed in any run that week.
-
-    The lines' ``parent_code`` is looked up in ``products``, unless they already have it.
-    """
+def flag_allocation_weeks(lines: DataFrame, allocation: DataFrame, day: str = "fst_plan_gi_dt") -> DataFrame:
+    """Add ``plan_week`` and ``parent_on_allocation``: whether a line's ``parent_code`` was rationed that week."""
     rationed_weeks = (
         allocation.where(is_on_allocation())
         .select("parent_code", week_of("calendar_dt").alias("plan_week"))
         .distinct()
         .withColumn("parent_on_allocation", F.lit(True))
     )
-    lines = lines if products is None else with_family(lines, products)
     linked = look_up(lines.withColumn("plan_week", week_of(day)), rationed_weeks, ["parent_code", "plan_week"])
     return linked.fillna({"parent_on_allocation": False})

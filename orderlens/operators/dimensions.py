@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookups import look_up
+from orderlens.operators.lookups import join_salted
 
 # Each site adds eight columns to the order book, so a longer list is a mistake in the site table.
 MAX_STOCK_SITES = 500
@@ -55,18 +55,31 @@ def site_attributes(locations: DataFrame) -> DataFrame:
 
 
 def join_dimensions(
-    lines: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame | None = None
+    lines: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    locations: DataFrame | None = None,
+    *,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each line's product, customer and optionally sites. An unknown key leaves nulls and drops no line."""
+    """Add each line's product, customer and optionally sites. An unknown key leaves nulls and drops no line.
+
+    Hot keys are counted in the raw ``feed``, if the lines were derived from one.
+    """
     if locations is not None:
         products = with_factory_names(products, locations)
-        lines = lines.join(site_attributes(locations), "plnt_cd", "left")
-    return look_up(lines.join(customers, "ship_to_num", "left"), products, ["material"])
+        lines = join_salted(lines, site_attributes(locations), ["plnt_cd"], feed)
+    return join_salted(join_salted(lines, customers, ["ship_to_num"], feed), products, ["material"], feed)
+
+
+def family_codes(products: DataFrame) -> DataFrame:
+    """Each material's ``parent_code``, as allocation names it."""
+    return products.selectExpr("material", "material_parent_cd AS parent_code")
 
 
 def with_family(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``parent_code`` of each line's material; null if the catalog has none."""
-    return lines.join(products.selectExpr("material", "material_parent_cd AS parent_code"), "material", "left")
+    return join_salted(lines, family_codes(products), ["material"])
 
 
 def product_families(products: DataFrame, attributes: tuple[str, ...] = FAMILY_ATTRIBUTES) -> DataFrame:
@@ -92,9 +105,9 @@ def manufacturing_sites(locations: DataFrame) -> DataFrame:
 
 def site_roles(locations: DataFrame) -> DataFrame:
     """One row per site (``dc``) and ``site_role`` that it has."""
-    return distribution_centres(locations).selectExpr("plnt_cd AS dc", "'distribution' AS site_role").unionByName(
-        manufacturing_sites(locations).selectExpr("plnt_cd AS dc", "'manufacturing' AS site_role")
-    )
+    centres = distribution_centres(locations).selectExpr("plnt_cd AS dc", "'distribution' AS site_role")
+    factories = manufacturing_sites(locations).selectExpr("plnt_cd AS dc", "'manufacturing' AS site_role")
+    return centres.unionByName(factories)
 
 
 def stock_sites(locations: DataFrame) -> list[str]:

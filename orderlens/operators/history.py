@@ -11,7 +11,7 @@ from orderlens.functions.dates import add_days, date_label, week_of
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import HISTORY_ATTRIBUTES, join_dimensions, lane_leads, name_attributes
 from orderlens.operators.feed import current_lines
-from orderlens.operators.lookups import look_up
+from orderlens.operators.lookups import join_salted
 from orderlens.operators.risk import attach_weekly_risk, risk_on
 from orderlens.sources.layouts import SETTLED_HISTORY
 
@@ -105,7 +105,7 @@ def order_history(
     """Every line of the feed, as its highest revision has it."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
     # A material can be rated without being in the catalog.
-    lines = join_dimensions(lines, attach_weekly_risk(products, ratings, "full"), customers, locations)
+    lines = join_dimensions(lines, attach_weekly_risk(products, ratings, "full"), customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
-    lines = look_up(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"])
+    lines = join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"])
     return history_layout(settle_lines(flag_late_shipments(plan_dates(lines))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import add_days
-from orderlens.operators.lookups import broadcast_if_small, look_up
+from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
 
 LANE = ["cust_seg_cd", "plnt_cd"]
 
@@ -38,7 +38,7 @@ def estimate_ship_dates(order_book: DataFrame, history: DataFrame, customers: Da
 
     segments = customers.groupBy("key_cust_num").agg(F.expr("min(cust_seg_cd) AS cust_seg_cd"))
     lines = order_book.selectExpr("line_id", "key_cust_num", "shpt AS plnt_cd", "gi_date", "req_dlv_dt")
-    lines = look_up(look_up(lines, segments, ["key_cust_num"]), lanes, LANE)
+    lines = look_up(join_salted(lines, segments, ["key_cust_num"]), lanes, LANE)
     expected = F.coalesce(F.try_divide("delay_days", "lane_lines"), overall, F.lit(0.0))
     return (
         lines.withColumn("expected_delay_days", expected)

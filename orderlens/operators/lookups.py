@@ -1,7 +1,7 @@
-"""Joins from a large fact table to a smaller lookup table.
+"""Left joins from a large fact table to a smaller lookup table.
 
-Lookup tables grow with the business, so none is broadcast on trust. Spark broadcasts those that it measures to be
-small and shuffles the others, and adaptive execution then splits the partition of a hot key between tasks.
+Lookup tables grow with the business, so none is broadcast on trust: only after its size is checked. Where a join
+has to shuffle, a hot key is split between tasks, by salting it or by leaving adaptive execution room to do so.
 """
 
 from collections.abc import Sequence
@@ -9,21 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import slice_count
+
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 << 20
 
 
-def look_up(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table that was just aggregated or joined by the same key, keeping hot keys splittable.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, and it skips the shuffle of a side
-    that is already grouped by the key. Joining on the key's hash as well brings that small shuffle back.
-    """
-    key_hash = F.xxhash64(*on)
-    left, right = facts.withColumn("key_hash", key_hash), summary.withColumn("key_hash", key_hash)
-    return left.join(right, ["key_hash", *on], how).drop("key_hash")
-
-
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a summary now and broadcast it if it proves small; otherwise leave it to a shuffled join.
 
@@ -33,3 +24,48 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return summary
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
+def _spark_will_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that hold more than one slice of the lines, so fewer than there are slices, with their ``pieces``."""
+    counts = lines.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.expr("count(*) AS lines"))
+    pieces = F.ceil(F.col("lines") * slice_count(lines.sparkSession) / counts.agg(F.sum("lines")).scalar())
+    return broadcast_if_small(counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1"))
+
+
+def join_salted(
+    lines: DataFrame, dimension: DataFrame, on: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Join order lines to a table with one row per key, where one key, even null, may hold many of the lines.
+
+    If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
+    read than the lines. A hot key's lines are then split into pieces by ``line_id``, each with a copy of its row.
+    """
+    if _spark_will_broadcast(dimension):
+        return lines.join(dimension, list(on), "left")
+    hot = _hot_keys(lines if skewed_like is None else skewed_like, on)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        sized = rows.withColumn("key_hash", F.xxhash64(*on)).join(hot, "key_hash", "left")
+        return sized.withColumn("salt", F.expr(salt)).drop("key_hash", "pieces")
+
+    left = salted(lines, "pmod(xxhash64(line_id), coalesce(pieces, 1))")
+    right = salted(dimension, "explode(sequence(0, coalesce(pieces, 1) - 1))")
+    return left.join(right, [*on, "salt"], "left").drop("salt")
+
+
+def look_up(facts: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join facts to a table that was just aggregated by the same key, leaving hot keys to adaptive execution.
+
+    This needs no counting pass, and suits keys that are already spread by a date. Spark splits a skewed join only
+    if both sides come straight from a shuffle, and it skips the shuffle of a side that is already grouped by the
+    key. Joining on the key's hash as well brings that small shuffle back.
+    """
+    key_hash = F.xxhash64(*on)
+    left, right = facts.withColumn("key_hash", key_hash), summary.withColumn("key_hash", key_hash)
+    return left.join(right, ["key_hash", *on], "left").drop("key_hash")

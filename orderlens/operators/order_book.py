@@ -71,5 +71,5 @@ def order_book_layout(lines: DataFrame, as_of: date) -> DataFrame:
 
 def open_order_book(feed: DataFrame, products: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The lines of the feed that are still open. Any stock columns of ``products`` are copied onto their lines."""
-    lines = join_dimensions(current_lines(feed).where(is_open()), products, customers)
+    lines = join_dimensions(current_lines(feed).where(is_open()), products, customers, feed=feed)
     return order_book_layout(confirm_in_case_packs(schedule_lines(lines)), as_of)

@@ -6,14 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.session import parallelism
-
-MAX_SLICES = 16_384
-
-
-def slice_count(rows: DataFrame) -> int:
-    """Into how many slices to cut a key range: several for every task, but few enough to list in a plan."""
-    return min(8 * parallelism(rows.sparkSession), MAX_SLICES)
+from orderlens.session import slice_count
 
 
 def ascending(*columns: str) -> list[Column]:
@@ -51,7 +44,7 @@ def key_ranges(rows: DataFrame, key: str) -> Column:
 
     The range edges are the keys with the smallest hashes: a bounded sample that is the same on every run.
     """
-    sample = rows.select(key).orderBy(F.xxhash64(key), key).limit(slice_count(rows)).collect()
+    sample = rows.select(key).orderBy(F.xxhash64(key), key).limit(slice_count(rows.sparkSession)).collect()
     if not sample:
         return F.lit(0)
     edges = F.lit(sorted(row[0] for row in sample))
@@ -90,7 +83,7 @@ def running_total(
 
 def numbered(rows: DataFrame, key: str, name: str = "position") -> tuple[DataFrame, int]:
     """Number the rows from 0 without gaps, in an order that depends only on the unique ``key``; and count them."""
-    bits = slice_count(rows).bit_length() - 1
+    bits = slice_count(rows.sparkSession).bit_length() - 1
     ticket = F.shiftrightunsigned(F.xxhash64(key), 1)
     sliced = rows.withColumn("slice", F.shiftrightunsigned(ticket, 63 - bits).cast("int"))
     sizes = dict(sliced.groupBy("slice").count().collect())

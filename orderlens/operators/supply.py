@@ -9,7 +9,7 @@ from orderlens.defaults import INBOUND_WEEKS
 from orderlens.functions.arrays import running_states, steps
 from orderlens.functions.dates import Period, monday_of, weeks_after
 from orderlens.operators.inventory import STOCK_POINT
-from orderlens.operators.lookups import look_up
+from orderlens.operators.lookups import join_salted
 from orderlens.operators.ranking import key_ranges, running_total
 
 
@@ -106,6 +106,6 @@ def cover_open_lines(
     )
     supply = _supply_steps(snapshot, inbound, products, as_of).withColumnRenamed("dc", "shpt")
     covered_on = "try_element_at(days, size(filter(totals, total -> total < queued_eaches)))"
-    covered = look_up(queued, supply, ["material", "shpt"]).withColumn("covered_on", F.expr(covered_on))
+    covered = join_salted(queued, supply, ["material", "shpt"], lines).withColumn("covered_on", F.expr(covered_on))
     in_time = "(covered_on <= gi_date) IS TRUE AS covered_in_time"
     return covered.selectExpr("line_id", "material", "shpt", "queued_eaches", "covered_on", in_time)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import measures
 from orderlens.functions.dates import month_of
 from orderlens.operators.allocation import flag_allocation_weeks
+from orderlens.operators.dimensions import family_codes, with_family
 from orderlens.operators.lead_times import LANE, estimate_ship_dates, lead_time_percentiles
 from orderlens.operators.risk_trends import assessed_rows
 from orderlens.sources.tables import Source, read_history, read_open_lines, read_table, read_tables
@@ -26,11 +27,6 @@ def _planned_sales(spark: SparkSession, source: Source) -> DataFrame:
     return read_history(spark, source).where(measures.counts_for_fill() & F.isnotnull("fst_plan_gi_dt"))
 
 
-def _with_allocation_state(spark: SparkSession, source: Source, lines: DataFrame) -> DataFrame:
-    allocation, products = read_tables(spark, source, ["allocation", "dim_product"]).values()
-    return flag_allocation_weeks(lines, allocation, products)
-
-
 def _distinct_estimate(column: str) -> Column:
     # The sketch would skip empty text, but not its hash.
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS))
@@ -108,7 +104,8 @@ def product_hierarchy_service(spark: SparkSession, source: Source) -> DataFrame:
 def link_allocation_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """For every history line, whether its product family was on allocation at any time in the planned week."""
     lines = read_history(spark, source).select("line_id", "material", "fst_plan_gi_dt")
-    linked = _with_allocation_state(spark, source, lines)
+    products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
+    linked = flag_allocation_weeks(with_family(lines, products), allocation)
     return linked.select("line_id", "parent_code", "plan_week", "parent_on_allocation")
 
 
@@ -121,7 +118,8 @@ def cut_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     daily = cuts.groupBy("material", "fst_plan_gi_dt", "plnt_cd", "cut_rsn_prim_desc").agg(
         F.expr("count(*) AS lines"), F.expr("sum(cut_qty) AS cut_cases")
     )
-    daily = _with_allocation_state(spark, source, daily)
+    products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
+    daily = flag_allocation_weeks(daily.join(family_codes(products), "material", "left"), allocation)
     assessed = assessed_rows(read_table(spark, source, "vulnerability"))
     statuses = assessed.selectExpr("material", "week_start_date AS plan_week", "status AS risk_status").distinct()
     return (

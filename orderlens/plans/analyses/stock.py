@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.defaults import AS_OF, INBOUND_WEEKS, STOCK_SITES
 from orderlens.operators.dimensions import site_roles
 from orderlens.operators.inventory import reconcile_stock_readings, with_site_stock
+from orderlens.operators.lookups import broadcast_if_small
 from orderlens.operators.supply import cover_open_lines, project_stock
 from orderlens.sources.layouts.stock_columns import stock_fields
 from orderlens.sources.tables import Source, read_open_lines, read_table, read_tables
@@ -26,7 +27,7 @@ def lots_by_site_role(spark: SparkSession, source: Source) -> DataFrame:
     """Each warehouse lot once for every role of its site: distribution, manufacturing or both."""
     columns = ("material", "dc", "stock_type", "qty_eaches")
     lots = read_table(spark, source, "stock_lots").select("lot_id", *columns).distinct()
-    roles = site_roles(read_table(spark, source, "dim_location"))
+    roles = broadcast_if_small(site_roles(read_table(spark, source, "dim_location")))
     return lots.join(roles, "dc").select("lot_id", "site_role", *columns)
 
 

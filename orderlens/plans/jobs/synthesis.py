@@ -12,7 +12,7 @@ from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents
 from orderlens.incidents.overlays import apply_all
 from orderlens.operators.allocation import ROW_KEY, flag_allocation_weeks
-from orderlens.operators.dimensions import stock_sites
+from orderlens.operators.dimensions import stock_sites, with_family
 from orderlens.operators.inventory import stock_points
 from orderlens.plans.analyses.risk import read_ratings
 from orderlens.plans.jobs.incidents import store_with_incidents
@@ -152,7 +152,7 @@ def synthesize_cut_reasons(spark: SparkSession, source: Source, *, settings: Set
     """Stand-in reasons for the history's supply cuts, leaning to allocation in weeks when the family was rationed."""
     cuts = read_history(spark, source).where(is_cut()).where("cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL")
     allocation, products = read_tables(spark, source, ["allocation", "dim_product"]).values()
-    linked = flag_allocation_weeks(cuts.select("line_id", "material", "fst_plan_gi_dt"), allocation, products)
+    linked = flag_allocation_weeks(with_family(cuts, products), allocation)
     main, further = draw_cut_reasons(settings)
     reasons = main.alias("cut_rsn_prim_cd"), further.alias("cut_rsn_seco_cd")
     return linked.select("line_id", "parent_on_allocation", *reasons)

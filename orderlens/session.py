@@ -29,6 +29,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+MAX_SLICES = 16_384
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +44,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut skewed or ordered work: several for every task, but few enough to list in a plan."""
+    return min(8 * parallelism(spark), MAX_SLICES)
+
+
 def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that a small table never leaves the cluster idle.
 

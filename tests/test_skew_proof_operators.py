@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import Period
 from orderlens.functions.draws import Draws
 from orderlens.operators.grids import for_each_value, for_each_week, spread
-from orderlens.operators.lookups import broadcast_if_small, look_up
+from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
 from orderlens.operators.ranking import key_ranges, numbered, running_total
 from orderlens.operators.sampling import Quota, pick_exactly, stratified_sample
 from orderlens.sources.tables import small_table
@@ -104,6 +104,17 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
         assert "skew=true" in final_plan(look_up(facts, summary, ["key"]))
 
 
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution_and_changes_no_row(spark):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1000 END AS key"
+    lines = spark.range(9000).selectExpr("id AS line_id", key)
+    dimension = spark.range(900).selectExpr("id AS key", "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        salted, plain = join_salted(lines, dimension, ["key"]), lines.join(dimension, "key", "left")
+        assert values(salted) == values(plain)
+        largest = [max(Counter(values(rows.select(F.spark_partition_id()))).values()) for rows in (salted, plain)]
+    assert largest[0] < 9000 / 5 and largest[1] > 9000 / 3
+
+
 def test_only_a_summary_that_proves_small_is_broadcast(spark):
     summary = spark.range(100).groupBy(F.expr("id % 10 AS id")).count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):

@@ -13,9 +13,9 @@ STATED = [name for name, entry_point in ENTRY_POINTS.items() if sql_definition(e
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small, odd, empty) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark, small, odd, sparse, empty) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, run side by side since each alone leaves most cores idle."""
-    folders = {"small": small, "odd": odd, "empty": empty}
+    folders = {"small": small, "odd": odd, "sparse": sparse, "empty": empty}
 
     def compare(name: str, tables: str) -> int:
         entry_point = ENTRY_POINTS[name]
@@ -27,11 +27,11 @@ def comparisons(request, spark, small, odd, empty) -> Iterator[dict[tuple[str, s
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+@pytest.mark.parametrize("tables", ["small", "odd", "sparse", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_result_matches_its_statement(comparisons, name, tables):
     rows = comparisons[name, tables].result()
-    assert rows > 0 or tables == "empty"
+    assert rows > 0 or tables in ("sparse", "empty")
 
 
 def test_only_drawn_estimated_learned_and_catalog_results_lack_a_statement():
