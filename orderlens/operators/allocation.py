@@ -16,7 +16,7 @@ from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families
 from orderlens.operators.grids import for_each_value, for_each_week, spread
-from orderlens.operators.lookups import broadcast_if_small, look_up
+from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
 
@@ -122,13 +122,24 @@ def replan_allocation(
     return allocation_layout(ration(for_each_value(runs, groups).withColumn("ordered_qty", ordered)))
 
 
-def flag_allocation_weeks(lines: DataFrame, allocation: DataFrame, day: str = "fst_plan_gi_dt") -> DataFrame:
-    """Add ``plan_week`` and ``parent_on_allocation``: whether a line's ``parent_code`` was rationed that week."""
-    rationed_weeks = (
-        allocation.where(is_on_allocation())
-        .select("parent_code", week_of("calendar_dt").alias("plan_week"))
-        .distinct()
-        .withColumn("parent_on_allocation", F.lit(True))
-    )
-    linked = look_up(lines.withColumn("plan_week", week_of(day)), rationed_weeks, ["parent_code", "plan_week"])
-    return linked.fillna({"parent_on_allocation": False})
+def attach_rationed_weeks(products: DataFrame, allocation: DataFrame) -> DataFrame:
+    """Add to each product the ``rationed_weeks``: the Mondays of the weeks in which any run rationed its family.
+
+    The calendar bounds the list, and order lines get it from the join that brings their product.
+    """
+    by_family = allocation.where(is_on_allocation()).groupBy(F.expr("parent_code AS material_parent_cd"))
+    weeks = by_family.agg(F.collect_set(week_of("calendar_dt")).alias("rationed_weeks"))
+    return look_up(products, weeks, ["material_parent_cd"])
+
+
+def planned_while_rationed() -> Column:
+    """Whether a line's goods issue was planned in one of its product's ``rationed_weeks``; never null."""
+    return F.array_contains("rationed_weeks", week_of("fst_plan_gi_dt")).eqNullSafe(True)
+
+
+def flag_allocation_weeks(lines: DataFrame, products: DataFrame, allocation: DataFrame) -> DataFrame:
+    """Add to history lines their ``parent_code`` and ``plan_week``, and whether that was ``parent_on_allocation``."""
+    families = attach_rationed_weeks(products.select("material", "material_parent_cd"), allocation)
+    linked = join_salted(lines, families.withColumnRenamed("material_parent_cd", "parent_code"), ["material"])
+    flags = {"plan_week": week_of("fst_plan_gi_dt"), "parent_on_allocation": planned_while_rationed()}
+    return linked.withColumns(flags).drop("rationed_weeks")

@@ -72,14 +72,9 @@ def join_dimensions(
     return join_salted(join_salted(lines, customers, ["ship_to_num"], feed), products, ["material"], feed)
 
 
-def family_codes(products: DataFrame) -> DataFrame:
-    """Each material's ``parent_code``, as allocation names it."""
-    return products.selectExpr("material", "material_parent_cd AS parent_code")
-
-
 def with_family(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the ``parent_code`` of each line's material; null if the catalog has none."""
-    return join_salted(lines, family_codes(products), ["material"])
+    return join_salted(lines, products.selectExpr("material", "material_parent_cd AS parent_code"), ["material"])
 
 
 def product_families(products: DataFrame, attributes: tuple[str, ...] = FAMILY_ATTRIBUTES) -> DataFrame:

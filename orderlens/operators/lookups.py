@@ -26,9 +26,16 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
-def _spark_will_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a lookup table is within the session's broadcast threshold, found without running a job.
+
+    Spark estimates a join as the product of its sides. A table with one row per key is never much larger than the
+    files that it is made from, so their total counts too.
+    """
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size()))))
+    return min(own, sum(inputs)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,8 +53,8 @@ def join_salted(
     If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
     read than the lines. A hot key's lines are then split into pieces by ``line_id``, each with a copy of its row.
     """
-    if _spark_will_broadcast(dimension):
-        return lines.join(dimension, list(on), "left")
+    if fits_broadcast(dimension):
+        return lines.join(F.broadcast(dimension), list(on), "left")
     hot = _hot_keys(lines if skewed_like is None else skewed_like, on)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:

@@ -38,11 +38,7 @@ def bounded_risk_index(signals: DataFrame, key: str = "material") -> DataFrame:
     A series holds one entry per date, so the calendar bounds it; copies collapse before the shuffle.
     """
     signal = F.expr("struct(week_start_date, baseline, coalesce(shock, 0) AS shock)")
-    return fold_signals(signals.groupBy(key).agg(F.sort_array(F.collect_set(signal)).alias("signals")), key)
-
-
-def fold_signals(series: DataFrame, key: str = "material") -> DataFrame:
-    """``bounded_risk_index`` for one row per key, whose ``signals`` array is already in date order."""
+    series = signals.groupBy(key).agg(F.sort_array(F.collect_set(signal)).alias("signals"))
 
     def next_level(level: Column, signal: Column) -> Column:
         drifted = level * PERSISTENCE + signal["baseline"] * REVERSION + signal["shock"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderlens.functions import measures
 from orderlens.functions.dates import month_of
 from orderlens.operators.allocation import flag_allocation_weeks
-from orderlens.operators.dimensions import family_codes, with_family
 from orderlens.operators.lead_times import LANE, estimate_ship_dates, lead_time_percentiles
 from orderlens.operators.risk_trends import assessed_rows
 from orderlens.sources.tables import Source, read_history, read_open_lines, read_table, read_tables
@@ -105,26 +104,26 @@ def link_allocation_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """For every history line, whether its product family was on allocation at any time in the planned week."""
     lines = read_history(spark, source).select("line_id", "material", "fst_plan_gi_dt")
     products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
-    linked = flag_allocation_weeks(with_family(lines, products), allocation)
+    linked = flag_allocation_weeks(lines, products, allocation)
     return linked.select("line_id", "parent_code", "plan_week", "parent_on_allocation")
 
 
 def cut_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Cuts by month, site and stated reason, beside the allocation state and risk status of their planned week.
 
-    Lines are totalled per material and day before the joins, which leaves a best seller no heavier than any other.
+    Lines are totalled per material and week before they meet the risk report, so a best seller weighs no more there
+    than any other material.
     """
-    cuts = _planned_sales(spark, source).where(measures.is_cut())
-    daily = cuts.groupBy("material", "fst_plan_gi_dt", "plnt_cd", "cut_rsn_prim_desc").agg(
+    products, allocation, report = read_tables(spark, source, ["dim_product", "allocation", "vulnerability"]).values()
+    cuts = flag_allocation_weeks(_planned_sales(spark, source).where(measures.is_cut()), products, allocation)
+    cause = ("plnt_cd", "cut_rsn_prim_desc", "parent_on_allocation")
+    weekly = cuts.groupBy("material", "plan_week", _planned_month(), *cause).agg(
         F.expr("count(*) AS lines"), F.expr("sum(cut_qty) AS cut_cases")
     )
-    products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
-    daily = flag_allocation_weeks(daily.join(family_codes(products), "material", "left"), allocation)
-    assessed = assessed_rows(read_table(spark, source, "vulnerability"))
-    statuses = assessed.selectExpr("material", "week_start_date AS plan_week", "status AS risk_status").distinct()
+    statuses = assessed_rows(report).selectExpr("material", "week_start_date AS plan_week", "status AS risk_status")
     return (
-        daily.join(statuses, ["material", "plan_week"], "left")
-        .groupBy(_planned_month(), "plnt_cd", "cut_rsn_prim_desc", "parent_on_allocation", "risk_status")
+        weekly.join(statuses.distinct(), ["material", "plan_week"], "left")
+        .groupBy("month", *cause, "risk_status")
         .agg(
             F.expr("sum(lines) AS lines"),
             F.expr("sum(cut_cases) AS cut_cases"),

@@ -12,7 +12,7 @@ from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents
 from orderlens.incidents.overlays import apply_all
 from orderlens.operators.allocation import ROW_KEY, flag_allocation_weeks
-from orderlens.operators.dimensions import stock_sites, with_family
+from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.plans.analyses.risk import read_ratings
 from orderlens.plans.jobs.incidents import store_with_incidents
@@ -99,7 +99,7 @@ def synthesize_order_history(
     count = Volume.for_catalog(catalog.products.size).history_lines if lines is None else lines
     drawn = draw_history_lines(catalog, read_ratings(spark, source), count, settings)
     if output_dir is not None:
-        _store(spark, source, output_dir, historical=as_history(drawn, None, settings))
+        _store(spark, source, output_dir, historical=as_history(drawn, settings))
     return drawn.selectExpr(
         "line_id",
         "material",
@@ -152,7 +152,7 @@ def synthesize_cut_reasons(spark: SparkSession, source: Source, *, settings: Set
     """Stand-in reasons for the history's supply cuts, leaning to allocation in weeks when the family was rationed."""
     cuts = read_history(spark, source).where(is_cut()).where("cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL")
     allocation, products = read_tables(spark, source, ["allocation", "dim_product"]).values()
-    linked = flag_allocation_weeks(with_family(cuts, products), allocation)
+    linked = flag_allocation_weeks(cuts, products, allocation)
     main, further = draw_cut_reasons(settings)
     reasons = main.alias("cut_rsn_prim_cd"), further.alias("cut_rsn_seco_cd")
     return linked.select("line_id", "parent_on_allocation", *reasons)
@@ -213,8 +213,12 @@ def synthesize_dataset(
     with scratch_folder(spark, "synthesis") as scratch:
         ratings = write_table(draw_ratings(dimensions["dim_product"], settings), scratch, "ratings")
         drawn = draw_facts(*dimensions.values(), ratings, volume, settings) | dimensions
-        # The incidents find their targets by drawing a few columns, so each table is written only once.
-        changed, incidents = apply_all(drawn, settings.as_of, settings.seed) if with_incidents else ({}, [])
+        changed, incidents = {}, []
+        if with_incidents:
+            # Three incidents search the history by columns that are costly to draw. The other tables are searched
+            # by their keys, which is cheaper than writing them twice.
+            drawn["historical"] = write_table(drawn["historical"], scratch, "historical")
+            changed, incidents = apply_all(drawn, settings.as_of, settings.seed)
         tables = store_with_incidents(spark, drawn | changed, incidents, folder)
     if with_csv:
         run_concurrently(spark, {name: partial(write_csv, tables[name], folder, name) for name in DATASET_TABLES})

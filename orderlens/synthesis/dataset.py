@@ -6,6 +6,7 @@ from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.session import run_concurrently
 from orderlens.synthesis.history import as_history, draw_history_lines
+from orderlens.synthesis.lines import compiled_apart
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import draw_risk_report
@@ -35,10 +36,10 @@ def draw_facts(
         return as_order_book(lines, open_lines, stock_sites(locations), settings)
 
     wide_tables = {
-        "historical": lambda: as_history(draw_history_lines(catalog, ratings, history_lines, settings), runs, settings),
+        "historical": lambda: as_history(draw_history_lines(catalog, ratings, history_lines, settings, runs), settings),
         "shipments": order_book,
         "allocation": lambda: draw_demand(runs, customers, settings),
-        "vulnerability": lambda: draw_risk_report(products, ratings, settings),
+        "vulnerability": lambda: compiled_apart(draw_risk_report(products, ratings, settings)),
     }
     points = stock_points(with_usable_packs(products), locations, ratings)
     return run_concurrently(ratings.sparkSession, wide_tables) | draw_inventory_tables(points, settings)

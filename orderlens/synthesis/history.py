@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import codes
 from orderlens.functions.dates import Period, week_of
 from orderlens.functions.draws import Draws
-from orderlens.operators.allocation import flag_allocation_weeks
+from orderlens.operators.allocation import attach_rationed_weeks, planned_while_rationed
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
@@ -24,11 +24,18 @@ def _draws(settings: Settings) -> Draws:
     return Draws(settings.seed, "history", "line_id")
 
 
-def draw_history_lines(catalog: Catalog, ratings: DataFrame, count: int, settings: Settings) -> DataFrame:
-    """Planned and settled lines with their product, customer and site, under the order feed's column names."""
+def draw_history_lines(
+    catalog: Catalog, ratings: DataFrame, count: int, settings: Settings, allocation: DataFrame | None = None
+) -> DataFrame:
+    """Planned and settled lines with their product, customer and site, under the order feed's column names.
+
+    ``parent_on_allocation`` follows ``allocation``, and is false throughout without one.
+    """
     draws = _draws(settings)
-    catalog = catalog.with_products(attach_weekly_risk(catalog.products.rows, ratings))
-    lines = new_lines(catalog, count, Period(settings.history_start, settings.as_of), draws)
+    products, rationed = attach_weekly_risk(catalog.products.rows, ratings), F.lit(False)
+    if allocation is not None:
+        products, rationed = attach_rationed_weeks(products, allocation), planned_while_rationed()
+    lines = new_lines(catalog.with_products(products), count, Period(settings.history_start, settings.as_of), draws)
     lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
     lines = lines.withColumns(
@@ -44,7 +51,7 @@ def draw_history_lines(catalog: Catalog, ratings: DataFrame, count: int, setting
             "lost_fraction": F.when(draw_cut(draws, settings.history_cut_rate), draws.uniform("lost", 0.05, 0.85)),
         }
     )
-    return settle_lines(flag_late_shipments(plan_dates(lines)))
+    return settle_lines(flag_late_shipments(plan_dates(lines))).withColumn("parent_on_allocation", rationed)
 
 
 def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
@@ -55,13 +62,8 @@ def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
     return main, draws.pick("further_cut_reason", reasons.weights, settings.secondary_reason_rate)
 
 
-def as_history(lines: DataFrame, allocation: DataFrame | None, settings: Settings) -> DataFrame:
-    """The lines of ``draw_history_lines`` at the history's full width, with cut reasons that fit ``allocation``."""
-    lines = compiled_apart(lines)
-    if allocation is None:
-        lines = lines.withColumn("parent_on_allocation", F.lit(False))
-    else:
-        lines = flag_allocation_weeks(lines.withColumnRenamed("material_parent_cd", "parent_code"), allocation)
+def as_history(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines of ``draw_history_lines`` at the history's full width, with reasons, documents and labels."""
     draws = _draws(settings)
     main_cut, further_cut = draw_cut_reasons(settings)
     further_cut = F.when(F.expr("outcome = 'cut'"), further_cut)
@@ -82,4 +84,5 @@ def as_history(lines: DataFrame, allocation: DataFrame | None, settings: Setting
         "trd_cstm_mng_cd": draws.pick("trade_managed", ["N"], 0.1),
     }
     labels = {name: F.lit(label) for name, label in FIXED_LABELS.items()}
-    return history_layout(compiled_apart(lines.withColumns(details)).withColumns(labels))
+    detailed = compiled_apart(lines).withColumns(details)
+    return history_layout(compiled_apart(detailed).withColumns(labels))

@@ -24,7 +24,7 @@ def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> Da
     tasks = max(parallelism(spark), math.ceil(count / LINES_PER_TASK))
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
     for population in catalog:
-        lines = population.draw_for(lines, draws)
+        lines = population.draw_for(lines, draws, tasks)
     return lines.withColumns(
         {
             "order_date": draws.day("order_date", ordered.start, ordered.end),

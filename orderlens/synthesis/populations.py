@@ -4,9 +4,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.draws import Draws
 from orderlens.operators.dimensions import distribution_centres, site_attributes, with_factory_names
+from orderlens.operators.lookups import fits_broadcast
 from orderlens.operators.ranking import numbered
 from orderlens.session import run_concurrently
 
@@ -22,10 +24,13 @@ class Population(NamedTuple):
     def of(cls, rows: DataFrame, key: str) -> "Population":
         return cls(key, *numbered(rows, key))
 
-    def draw_for(self, lines: DataFrame, draws: Draws) -> DataFrame:
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
         """Give each line the columns of one random member; nulls if there are no members."""
-        position = draws.integer(self.key, 0, max(self.size, 1) - 1)
-        return lines.withColumn("position", position).join(self.rows, "position", "left").drop("position")
+        lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
+        if fits_broadcast(self.rows):
+            return lines.join(F.broadcast(self.rows), "position", "left").drop("position")
+        # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
+        return lines.repartition(tasks, "position").join(self.rows, "position", "left").drop("position")
 
 
 class Catalog(NamedTuple):
