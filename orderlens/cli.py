@@ -1,97 +1,85 @@
-"""Running one entry point from a shell or a scheduler: ``python -m orderlens JOB SOURCE [options]``.
-
-The exit status is 1 if the job ran to its end and a check or question failed.
-"""
+"""Run one entry point and show the start of its result. The exit status is 1 if a check or a question failed."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields
 from datetime import date
 
-from orderlens.plans.jobs import builds, history_copies, incidents, loading, publishing, synthesis, training, validation
-from orderlens.plans.jobs.question_set import QUESTIONS, run_question_set
+from orderlens.entry_points import entry_points, parameters
 from orderlens.quality.report import ChecksFailed
 from orderlens.session import build_session
-from orderlens.streaming import allocation_alerts, order_book, order_intake, status_changes, weekly_service
-from orderlens.synthesis.settings import DEFAULT_SETTINGS, VOLUMES
+from orderlens.sources.tables import output_folder, write_table
+from orderlens.synthesis.settings import VOLUMES, Settings
 
 logger = logging.getLogger(__name__)
 
-JOBS = QUESTIONS | {
-    job.__name__: job
-    for job in (
-        builds.refresh_dataset,
-        loading.import_extracts,
-        synthesis.synthesize_dataset,
-        synthesis.expand_hierarchies,
-        validation.validate_dataset,
-        validation.quarantine_invalid_history,
-        incidents.apply_incident_overlays,
-        run_question_set,
-        publishing.publish_catalog_tables,
-        publishing.export_dataset_files,
-        publishing.build_data_dictionary,
-        history_copies.merge_order_updates,
-        history_copies.lane_stratified_sample,
-        training.etd_model,
-        training.late_shipment_model,
-        training.cut_risk_model,
-        order_book.stream_open_order_book,
-        order_intake.stream_daily_order_intake,
-        weekly_service.stream_dc_weekly_service,
-        status_changes.stream_status_changes,
-        allocation_alerts.stream_allocation_alerts,
-    )
-}
+ROWS_SHOWN = 40
+
+_SETTING_TYPES = {field.name: field.type for field in fields(Settings)}
+
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    if name not in _SETTING_TYPES:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(_SETTING_TYPES)}")
+    kind = _SETTING_TYPES[name]
+    return name, kind(value) if kind in (int, float) else date.fromisoformat(value)
 
-def _parser() -> argparse.ArgumentParser:
+
+def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("orderlens", description=__doc__, argument_default=argparse.SUPPRESS)
-    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: %(choices)s")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of: %(choices)s")
     parser.add_argument("source", help="folder that holds the input tables")
     parser.add_argument("--output-dir", help="folder to write to, replacing the last run's tables")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the reporting date, like 2026-09-28")
-    parser.add_argument("--cutoff", type=date.fromisoformat, help="models train on the orders before this date")
-    parser.add_argument("--seed", type=int, help="seed of all random draws")
-    parser.add_argument("--volume", choices=VOLUMES, help="size of a synthetic data set")
-    parser.add_argument("--no-incidents", dest="with_incidents", action="store_false", help="plant no incidents")
-    parser.add_argument("--csv", dest="with_csv", action="store_true", help="also write CSV copies")
+    parser.add_argument("--limit", type=int, help="length of a top list or listing")
     parser.add_argument("--questions", nargs="+", metavar="NAME", help="answer only these questions")
     parser.add_argument("--namespace", help="catalog schema to publish in")
+    parser.add_argument("--cutoff", type=date.fromisoformat, help="models train on the orders before this date")
+    parser.add_argument("--seed", type=int, help="seed of all random draws")
+    synthesis = parser.add_argument_group("synthesis")
+    synthesis.add_argument("--volume", choices=VOLUMES, help="size of the data set")
+    synthesis.add_argument("--set", dest="settings", type=_setting, nargs="+", metavar="NAME=VALUE", help="settings")
+    synthesis.add_argument("--no-incidents", dest="with_incidents", action="store_false", help="plant no incidents")
+    synthesis.add_argument("--csv", dest="with_csv", action="store_true", help="also write CSV copies")
     return parser
 
 
 def _arguments(job: Callable, options: dict) -> dict:
     """The options as the job's keyword arguments. Synthesis takes its seed and date as part of its settings."""
-    accepted = inspect.signature(job).parameters
     arguments = dict(options)
     if "volume" in arguments:
         arguments["volume"] = VOLUMES[arguments["volume"]]
-    if "settings" in accepted:
+    if "settings" in parameters(job):
         chosen = {name: arguments.pop(name) for name in ("seed", "as_of") if name in arguments}
-        arguments["settings"] = replace(DEFAULT_SETTINGS, **chosen)
-    if "strict" in accepted:
+        arguments["settings"] = Settings(**chosen | dict(arguments.get("settings", ())))
+    if "strict" in parameters(job):
         arguments["strict"] = True
-    if unused := sorted(set(arguments).difference(accepted)):
-        raise ValueError(f"{job.__name__} does not take {', '.join(unused)}")
     return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = _parser()
+    jobs = entry_points()
+    parser = _parser(sorted(jobs))
     options = vars(parser.parse_args(argv))
-    job, source = JOBS[options.pop("job")], options.pop("source")
-    try:
-        arguments = _arguments(job, options)
-    except ValueError as error:
-        parser.error(str(error))
+    name, source = options.pop("job"), options.pop("source")
+    job = jobs[name]
+    # A question or analysis writes nothing itself, so its whole result is stored here instead.
+    result_dir = None if "output_dir" in parameters(job) else options.pop("output_dir", None)
+    arguments = _arguments(job, options)
+    if unused := sorted(arguments.keys() - parameters(job)):
+        parser.error(f"{name} does not take {', '.join(unused)}")
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        job(build_session(), source, **arguments).show(40, truncate=60)
+        result = job(spark, source, **arguments)
     except ChecksFailed as failed:
-        logger.error("%s finished with %d failures", job.__name__, len(failed.failures))
+        logger.error("%s finished with %d failures", name, len(failed.failures))
         return 1
+    if result_dir:
+        result = write_table(result, output_folder(spark, source, result_dir, name), name)
+    result.show(ROWS_SHOWN, truncate=60)
     return 0

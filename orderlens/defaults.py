@@ -15,3 +15,6 @@ ALLOCATION_DAYS = 90
 REPORT_WEEKS = 104
 HORIZON_WEEKS = 13
 INBOUND_WEEKS = 14
+
+# A family without risk is allotted 2.2 times its demand; the highest risk takes this much of that factor away.
+ALLOCATION_TIGHTNESS = 1.8

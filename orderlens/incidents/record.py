@@ -1,12 +1,15 @@
 """What an overlay did, so that the incident can be looked for again by its keys."""
 
-from collections.abc import Iterable, Mapping
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.dates import Period
-from orderlens.sources.tables import small_table
+from orderlens.sources.tables import Tables, small_table, write_tables
+
+logger = logging.getLogger(__name__)
 
 FILL_DROP = "overlay_fill_drop"
 CUSTOMER_BLOCK = "overlay_customer_block"
@@ -49,3 +52,11 @@ def incident_log(spark: SparkSession, incidents: Iterable[Incident]) -> DataFram
         " first_day date, last_day date, details map<string, string>"
     )
     return small_table(spark, rows, schema)
+
+
+def store_with_incidents(spark: SparkSession, tables: Tables, incidents: Sequence[Incident], folder: str) -> Tables:
+    """Write tables together with the log of the ``incidents`` in them, and warn of those that matched nothing."""
+    for incident in incidents:
+        if not incident.applied:
+            logger.warning("%s matched no rows and changed nothing", incident.name)
+    return write_tables(spark, {**tables, "incidents": incident_log(spark, incidents)}, folder)

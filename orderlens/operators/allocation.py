@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.defaults import ALLOCATION_DAYS
+from orderlens.defaults import ALLOCATION_DAYS, ALLOCATION_TIGHTNESS
 from orderlens.functions.codes import ALLOCATION_REASONS, ALLOCATION_RUNS, ON_ALLOCATION
 from orderlens.functions.dates import Period, date_label, monday_of, week_of
 from orderlens.functions.measures import is_on_allocation
@@ -23,6 +23,10 @@ from orderlens.sources.layouts import PLANNED_ALLOCATION
 RUN_KEY = ("parent_code", "calendar_dt", "period")
 ROW_KEY = (*RUN_KEY, "customer_group")
 
+# The least and the most that a family is allotted, as a multiple of its demand.
+MIN_HEADROOM = 0.4
+MAX_HEADROOM = 2.2
+
 MAX_PCT_CONSUMED = 250.0
 ALERT_PCT_CONSUMED = 90
 
@@ -65,12 +69,12 @@ def for_each_run(weeks: DataFrame, window: Period) -> DataFrame:
     )
 
 
-def ration(demand: DataFrame, factor: Column | float = 1.0) -> DataFrame:
+def ration(demand: DataFrame, factor: Column | float = 1.0, tightness: float = ALLOCATION_TIGHTNESS) -> DataFrame:
     """Add what is allocated against ``ordered_qty``, what remains of it, and the percentage consumed.
 
     Headroom over demand shrinks as ``parent_risk`` rises, until a family gets less than was ordered.
     """
-    headroom = clip(F.expr("2.2D - 1.8D * parent_risk"), 0.4, 2.2)
+    headroom = clip(F.expr(f"{MAX_HEADROOM}D - {tightness}D * parent_risk"), MIN_HEADROOM, MAX_HEADROOM)
     allocated = F.greatest(F.rint(F.col("ordered_qty") * headroom * factor), F.lit(1.0))
     return demand.withColumn("allocated_qty", allocated).withColumns(
         {

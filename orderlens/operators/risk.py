@@ -1,7 +1,7 @@
 """Supply risk over time.
 
 The operators take *ratings*: a table of ``material``, ``week_start_date`` and a non-null ``risk_index``, in which
-a row may be repeated. Ratings come from the planners (``assessed_ratings``) or from ``bounded_risk_index``.
+a row may be repeated. Ratings come from the planners (``read_ratings``) or from ``bounded_risk_index``.
 """
 
 from datetime import date
@@ -26,12 +26,6 @@ PERSISTENCE = 0.85
 REVERSION = 0.15
 
 
-def assessed_ratings(signals: DataFrame) -> DataFrame:
-    """The planners' own ratings from the risk signals."""
-    rated = signals.where("assessed_risk IS NOT NULL")
-    return rated.selectExpr("material", "week_start_date", "assessed_risk AS risk_index")
-
-
 def bounded_risk_index(signals: DataFrame, key: str = "material") -> DataFrame:
     """Fold each key's weekly ``baseline`` and ``shock`` into a mean-reverting ``risk_index`` within 0 to 1.
 

@@ -7,13 +7,9 @@ from orderlens.defaults import HORIZON_WEEKS
 from orderlens.functions.dates import week_of
 from orderlens.functions.numeric import cents
 from orderlens.functions.risk_bands import is_red, report_status, risk_tier
-from orderlens.operators.risk import assessed_ratings, attach_current_risk, bounded_risk_index, family_weekly_risk
+from orderlens.operators.risk import attach_current_risk, bounded_risk_index, family_weekly_risk
 from orderlens.operators.risk_trends import backtest_persistence, project_statuses
-from orderlens.sources.tables import Source, read_open_lines, read_table
-
-
-def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    return assessed_ratings(read_table(spark, source, "risk_signals"))
+from orderlens.sources.tables import Source, read_open_lines, read_ratings, read_table
 
 
 def supply_risk_index(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,13 +14,20 @@ from orderlens.operators.history import order_history
 from orderlens.operators.inventory import atp_snapshot, inbound_schedule, stock_points, with_site_stock
 from orderlens.operators.order_book import open_order_book
 from orderlens.operators.risk import risk_by_report_week, risk_report_layout
-from orderlens.plans.analyses.risk import read_ratings
 from orderlens.quality.report import report_failures, store_outcomes
 from orderlens.quality.suites import check_tables
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DIMENSION_TABLES
-from orderlens.sources.tables import Source, output_folder, read_table, read_tables, row_counts, write_table
+from orderlens.sources.tables import (
+    Source,
+    output_folder,
+    read_ratings,
+    read_table,
+    read_tables,
+    row_counts,
+    write_table,
+)
 
 
 def _order_book(spark: SparkSession, source: Source, as_of: date, with_stock: bool = True) -> DataFrame:

@@ -4,7 +4,6 @@ An overlay job writes the tables that it changes in full, with a ``changed`` col
 dates in the table ``incidents``. See ``orderlens.incidents.overlays`` for how a target is chosen by default.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.defaults import AS_OF, SEED
 from orderlens.functions.dates import month_of, week_of
 from orderlens.incidents import checks, overlays
-from orderlens.incidents.record import Incident, incident_log
+from orderlens.incidents.record import store_with_incidents
 from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.risk_trends import last_two_reports
 from orderlens.quality.report import report_failures, store_outcomes
@@ -27,21 +26,8 @@ from orderlens.sources.tables import (
     read_open_lines,
     read_table,
     read_tables,
-    write_tables,
 )
 
-logger = logging.getLogger(__name__)
-
-
-def store_with_incidents(
-    spark: SparkSession, tables: Tables, incidents: Sequence[Incident], folder: str
-) -> dict[str, DataFrame]:
-    """Write tables together with the record of the incidents in them, and warn of those that matched nothing."""
-    for incident in incidents:
-        if not incident.applied:
-            logger.warning("%s matched no rows and changed nothing", incident.name)
-    return write_tables(spark, {**tables, "incidents": incident_log(spark, incidents)}, folder)
-
 
 def _store(spark: SparkSession, source: Source, output_dir: PathLike | None, overlay: overlays.Overlay) -> Tables:
     folder = output_folder(spark, source, output_dir, overlay.incident.name)

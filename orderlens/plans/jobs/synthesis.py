@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents
 from orderlens.incidents.overlays import apply_all
+from orderlens.incidents.record import store_with_incidents
 from orderlens.operators.allocation import ROW_KEY, flag_allocation_weeks
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
-from orderlens.plans.analyses.risk import read_ratings
-from orderlens.plans.jobs.incidents import store_with_incidents
 from orderlens.quality.keys import count_unknown_keys
 from orderlens.quality.report import report_failures, store_outcomes
 from orderlens.quality.suites import check_tables
@@ -27,6 +26,7 @@ from orderlens.sources.tables import (
     Source,
     output_folder,
     read_history,
+    read_ratings,
     read_table,
     read_tables,
     write_table,

@@ -59,6 +59,12 @@ def read_history(spark: SparkSession, source: Source, planned: Period | None = N
     return history if planned is None else history.where(planned.holds("fst_plan_gi_dt"))
 
 
+def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """The planners' ratings from the risk signals: ``material``, ``week_start_date`` and a filled ``risk_index``."""
+    rated = read_table(spark, source, "risk_signals").where("assessed_risk IS NOT NULL")
+    return rated.selectExpr("material", "week_start_date", "assessed_risk AS risk_index")
+
+
 def read_tables(spark: SparkSession, source: Source, names: Iterable[str] = DATASET_TABLES) -> dict[str, DataFrame]:
     return {name: read_table(spark, source, name) for name in names}
 

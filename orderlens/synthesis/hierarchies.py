@@ -15,9 +15,6 @@ from orderlens.functions.numeric import clip
 from orderlens.operators.ranking import numbered
 from orderlens.synthesis.settings import Settings
 
-VARIANTS_PER_FAMILY = 5
-MAX_SHIP_TOS_PER_ACCOUNT = 9
-
 # Codes count up from just above these.
 MATERIAL_BASE = 100_000
 SHIP_TO_BASE = 40_000_000
@@ -40,8 +37,9 @@ def accounts_of(customers: DataFrame) -> DataFrame:
     return _parents(customers, "sold_to_pt", _ACCOUNT_COLUMNS)
 
 
-def expand_families(families: DataFrame, settings: Settings, variants: int = VARIANTS_PER_FAMILY) -> DataFrame:
-    """``variants`` materials for each row of ``material_parent_cd`` and ``material_parent_desc``."""
+def expand_families(families: DataFrame, settings: Settings) -> DataFrame:
+    """Numbered variants for each row of ``material_parent_cd`` and ``material_parent_desc``."""
+    variants = settings.variants_per_family
     draws = Draws(settings.seed, "variants", "material_parent_cd", "child_number")
     families, _ = numbered(families, "material_parent_cd")
     status = Draws(settings.seed, "families", "material_parent_cd").pick("status", CHANNEL_STATUSES.weights)
@@ -62,8 +60,9 @@ def expand_families(families: DataFrame, settings: Settings, variants: int = VAR
     return children.drop("position")
 
 
-def expand_accounts(accounts: DataFrame, settings: Settings, most: int = MAX_SHIP_TOS_PER_ACCOUNT) -> DataFrame:
-    """From one to ``most`` ship-tos for each row of ``sold_to_pt`` and ``sold_to_nm``."""
+def expand_accounts(accounts: DataFrame, settings: Settings) -> DataFrame:
+    """One or more ship-tos for each row of ``sold_to_pt`` and ``sold_to_nm``."""
+    most = settings.max_ship_tos_per_account
     accounts, _ = numbered(accounts, "sold_to_pt")
     count = Draws(settings.seed, "ship_tos", "sold_to_pt").integer("count", 1, most).cast("int")
     sized = accounts.withColumn("siblings", count)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
-from orderlens.functions.dates import Period, week_of
+from orderlens.functions.dates import week_of
 from orderlens.functions.draws import Draws
 from orderlens.operators.allocation import attach_rationed_weeks, planned_while_rationed
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
@@ -35,7 +35,7 @@ def draw_history_lines(
     products, rationed = attach_weekly_risk(catalog.products.rows, ratings), F.lit(False)
     if allocation is not None:
         products, rationed = attach_rationed_weeks(products, allocation), planned_while_rationed()
-    lines = new_lines(catalog.with_products(products), count, Period(settings.history_start, settings.as_of), draws)
+    lines = new_lines(catalog.with_products(products), count, settings.history, draws)
     lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
     lines = lines.withColumns(

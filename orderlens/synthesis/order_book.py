@@ -18,7 +18,6 @@ from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
 from orderlens.synthesis.supply import with_usable_packs
 
-OLDEST_ORDER_DAYS = 21
 LINES_PER_ORDER = 4
 
 # The shares of cut lines with each rejection code; the rest have none.
@@ -47,7 +46,7 @@ def draw_open_lines(catalog: Catalog, ratings: DataFrame, count: int, settings:
     """Scheduled and confirmed open lines with their product and customer, under the order feed's column names."""
     draws = _draws(settings)
     products = within_scale(attach_current_risk(with_usable_packs(catalog.products.rows), ratings))
-    ordered = recent_days(settings.as_of, OLDEST_ORDER_DAYS, until=settings.as_of)
+    ordered = recent_days(settings.as_of, settings.open_order_days, until=settings.as_of)
     lines = new_lines(catalog.with_products(products), count, ordered, draws)
     lines = lines.withColumns(
         {

@@ -5,6 +5,7 @@ from datetime import date
 from typing import NamedTuple
 
 from orderlens import defaults
+from orderlens.functions.dates import Period
 
 
 class Volume(NamedTuple):
@@ -29,7 +30,11 @@ VOLUMES = {
 class Settings:
     seed: int = defaults.SEED
     as_of: date = defaults.AS_OF
+
+    # How far the tables reach. Without an end, the history runs up to the as-of date.
     history_start: date = defaults.HISTORY_START
+    history_end: date | None = None
+    open_order_days: int = 21
     allocation_days: int = defaults.ALLOCATION_DAYS
     report_weeks: int = defaults.REPORT_WEEKS
     horizon_weeks: int = defaults.HORIZON_WEEKS
@@ -51,9 +56,18 @@ class Settings:
     allocation_rate: float = 0.08
     allocation_cut_share: float = 0.75
 
-    # The chance that a site receives a material in a given week, and that a product is new.
+    # How much headroom over demand the highest risk takes away, and the chance of a receipt at a site in a week.
+    allocation_tightness: float = defaults.ALLOCATION_TIGHTNESS
     receipt_rate: float = 0.6
+
+    # The fan-out of stand-in dimensions, and the chance that a product is new.
+    variants_per_family: int = 5
+    max_ship_tos_per_account: int = 9
     new_product_rate: float = 0.04
 
+    @property
+    def history(self) -> Period:
+        return Period(self.history_start, self.history_end or self.as_of)
+
 
 DEFAULT_SETTINGS = Settings()

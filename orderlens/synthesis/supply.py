@@ -50,7 +50,7 @@ def draw_demand(runs: DataFrame, customers: DataFrame, settings: Settings) -> Da
     per_row = Draws(settings.seed, "demand", *ROW_KEY)
     grid = for_each_value(runs, customer_groups(customers))
     demand = grid.withColumn("ordered_qty", F.rint(per_row.gamma("ordered", 2.5, 40)))
-    return allocation_layout(ration(demand, per_row.uniform("factor", 0.85, 1.05)))
+    return allocation_layout(ration(demand, per_row.uniform("factor", 0.85, 1.05), settings.allocation_tightness))
 
 
 def draw_stock(points: DataFrame, settings: Settings) -> DataFrame:

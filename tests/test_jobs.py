@@ -114,3 +114,10 @@ def test_the_command_line_passes_options_on_and_exits_by_the_verdict(spark, tiny
     with pytest.raises(SystemExit):
         cli.main(["validate_dataset", tiny, "--seed", "1"])
     assert "does not take seed" in capsys.readouterr().err
+
+
+def test_the_command_line_stores_a_read_only_result_and_takes_synthesis_settings(spark, tiny, tmp_path):
+    options = ["--output-dir", str(tmp_path), "--seed", "1", "--set", "secondary_reason_rate=1", "as_of=2026-01-05"]
+    assert cli.main(["synthesize_cut_reasons", tiny, *options]) == 0
+    reasons = values(discover_tables(spark, tmp_path)["synthesize_cut_reasons"], "cut_rsn_seco_cd")
+    assert reasons and all(reasons)

@@ -4,16 +4,21 @@ import re
 
 import pytest
 
-from orderlens.plans.analyses import master_data, risk, service
+from orderlens.entry_points import entry_points, parameters
+from orderlens.plans.analyses import master_data, service
 from orderlens.plans.questions import fill_rates, open_orders
 from orderlens.sources.layouts import DIMENSION_TABLES
-from orderlens.sources.tables import read_tables
+from orderlens.sources.tables import read_ratings, read_tables
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.settings import DEFAULT_SETTINGS
-from tests.entry_points import ENTRY_POINTS, READ_ONLY
 from tests.support import settings
 
-LAZY = READ_ONLY | {name: job for name, job in ENTRY_POINTS.items() if re.match("synthesize_(?!dataset)|expand_", name)}
+# The entry points whose result still holds their whole plan, because they store nothing first.
+LAZY = {
+    name: query
+    for name, query in entry_points().items()
+    if "output_dir" not in parameters(query) or re.match("synthesize_(?!dataset)|expand_", name)
+}
 
 
 @pytest.fixture
@@ -51,6 +56,6 @@ def test_the_hierarchy_rolls_up_totals_and_not_lines(plan_of):
 def test_full_width_synthesis_generates_no_method_too_large_for_the_jvm_to_compile(spark, tiny, capsys):
     dimensions = read_tables(spark, tiny, DIMENSION_TABLES).values()
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
-        for name, table in draw_facts(*dimensions, risk.read_ratings(spark, tiny), None, DEFAULT_SETTINGS).items():
+        for name, table in draw_facts(*dimensions, read_ratings(spark, tiny), None, DEFAULT_SETTINGS).items():
             table.explain("codegen")
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000, name

@@ -5,10 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from orderlens.entry_points import entry_points
 from orderlens.sql_definitions import sql_definition
-from tests.entry_points import ENTRY_POINTS
 from tests.support import assert_matches_sql
 
+ENTRY_POINTS = entry_points()
 STATED = [name for name, entry_point in ENTRY_POINTS.items() if sql_definition(entry_point)]
 
 

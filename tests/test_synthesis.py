@@ -1,19 +1,17 @@
 """Synthetic tables have the stated distributions, follow supply risk, and do not depend on how work is split."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from orderlens.defaults import AS_OF, STOCK_SITES
-from orderlens.plans.analyses.risk import current_material_risk, family_risk_by_week, read_ratings
+from orderlens.plans.analyses.risk import current_material_risk, family_risk_by_week
 from orderlens.plans.analyses.service import link_allocation_weeks
 from orderlens.plans.jobs import synthesis
 from orderlens.plans.jobs.builds import build_vulnerability_report
 from orderlens.sources.layouts import DATASET_TABLES, FACT_TABLES, LAYOUTS
-from orderlens.sources.tables import discover_tables, read_table, read_tables
-from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings, Volume
+from orderlens.sources.tables import discover_tables, read_ratings, read_table, read_tables
+from orderlens.synthesis.settings import Settings, Volume
 from tests.odd_tables import SCHEMAS
 from tests.support import assert_mean, assert_shares, day, frame, settings, values
 
@@ -191,7 +189,7 @@ def test_rows_depend_on_the_seed_and_not_on_the_split(spark, odd, empty, job):
     resplit = {name: table.repartition(7) for name, table in read_tables(spark, odd, LAYOUTS).items()}
     with settings(spark, {"spark.sql.shuffle.partitions": 19}):
         assert values(job(spark, resplit)) == rows
-    assert values(job(spark, odd, settings=replace(DEFAULT_SETTINGS, seed=7))) != rows
+    assert values(job(spark, odd, settings=Settings(seed=7))) != rows
     assert job(spark, empty).isEmpty()
 
 
@@ -202,6 +200,17 @@ def test_single_tables_can_be_written_at_full_width(spark, odd, tmp_path):
     assert all(set(LAYOUTS[name].columns) <= set(stored[name].columns) and stored[name].count() for name in FACT_TABLES)
 
 
+def test_settings_move_the_dates_the_rates_and_the_fan_out(spark, tiny):
+    ended = synthesis.synthesize_order_history(spark, tiny, settings=Settings(history_end=day("2023-01-02")))
+    assert set(values(ended, "order_date")) == {day("2023-01-01"), day("2023-01-02")}
+    uncut = frame(synthesis.synthesize_open_orders(spark, tiny, settings=Settings(open_order_days=0, open_cut_rate=0)))
+    assert uncut.created_on.nunique() == 1 and uncut.confirmed_qty.equals(uncut.order_quantity)
+    loose = synthesis.synthesize_allocation(spark, tiny, settings=Settings(allocation_tightness=0))
+    assert max(values(loose, "pct_consumed")) < 60
+    single = Settings(variants_per_family=1, max_ship_tos_per_account=1)
+    assert set(values(synthesis.expand_hierarchies(spark, tiny, settings=single), "child_number")) == {1}
+
+
 def test_lines_cannot_be_drawn_without_a_distribution_centre(spark, odd):
     tables = read_tables(spark, odd, LAYOUTS)
     with pytest.raises(ValueError, match="distribution centre"):
