@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions.dates import month_of
 from orderlens.functions.numeric import percent
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED
+from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import REMOVED, KeyedTable
 from orderlens.sources.tables import output_folder
-from orderlens.streaming.runner import FILES_PER_BATCH, read_stream, start
+from orderlens.streaming.runner import start
 
 _KEY = ["parent_code", "customer_group", "month"]
 _SCHEMA = (
@@ -35,7 +36,7 @@ def start_allocation_alerts(allocation: DataFrame, folder: PathLike, every: str
     alerting = F.expr(f"allocated_qty > 0 AND 100 * ordered_qty > {ALERT_PCT_CONSUMED} * allocated_qty")
     changes = totals.withColumns({"pct_consumed": percent("ordered_qty", "allocated_qty"), REMOVED: ~alerting})
     alerts = stored_allocation_alerts(allocation.sparkSession, folder)
-    return start(changes, alerts.upsert, join(folder, "checkpoints", "allocation_alerts"), every)
+    return start(changes, alerts.upsert, folder, "allocation_alerts", every)
 
 
 def stream_allocation_alerts(

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.measures import is_blocked
 from orderlens.operators.feed import is_open
+from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import REMOVED, KeyedTable
 from orderlens.sources.tables import output_folder
-from orderlens.streaming.runner import FILES_PER_BATCH, read_stream, start
+from orderlens.streaming.runner import start
 
 _SCHEMA = (
     "line_id bigint, revision int, changed_ts timestamp_ntz, ship_to_num string, material string,"
@@ -35,7 +36,7 @@ def start_order_book(feed: DataFrame, folder: PathLike, every: str | None = None
     )
     lines = feed.groupBy("line_id").agg(F.max_by(state, "revision").alias("state")).select("line_id", "state.*")
     book = stored_order_book(feed.sparkSession, folder)
-    return start(lines, book.upsert, join(folder, "checkpoints", "open_order_book"), every)
+    return start(lines, book.upsert, folder, "open_order_book", every)
 
 
 def stream_open_order_book(

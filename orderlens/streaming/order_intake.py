@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import InsertOnlyTable, KeyedTable
 from orderlens.sources.layouts import ORDER_FEED
 from orderlens.sources.tables import output_folder
-from orderlens.streaming.runner import FILES_PER_BATCH, read_stream, start
+from orderlens.streaming.runner import start
 
 LATE_AFTER_HOURS = 24
 
@@ -50,7 +51,7 @@ def start_order_intake(feed: DataFrame, folder: PathLike, every: str | None = No
         )
         intake.upsert(totals.where("touched"), batch)
 
-    return start(feed, store, join(folder, "checkpoints", "daily_order_intake"), every)
+    return start(feed, store, folder, "daily_order_intake", every)
 
 
 def stream_daily_order_intake(

@@ -1,39 +1,21 @@
-"""Reading a table as a stream, and running a stream into a table."""
+"""Running a stream into a stored table."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.sources.folders import PathLike, join
-from orderlens.sources.layouts import LAYOUTS
-from orderlens.sources.tables import SUFFIX, table_names
-
-# A backlog is worked off in batches of at most this many files, so that a failure loses little.
-FILES_PER_BATCH = 10_000
-
-# By default Spark skips a new file that is dated a week before the newest one, as a restored backfill would be.
-_ANY_AGE = "36500d"
-
-
-def read_stream(
-    spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The files of a table, present and future, with its declared schema."""
-    if name not in table_names(spark, data_dir):
-        raise FileNotFoundError(f"found no table {name} in {data_dir}")
-    reader = spark.readStream.schema(LAYOUTS[name].schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-    # A plain path would have to be a folder. A pattern matches a table that is a single file as well.
-    return reader.parquet(join(data_dir, "{" + name + SUFFIX + "}"))
 
 
 def start(
-    changes: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    changes: DataFrame, store: Callable[[DataFrame, int], object], folder: PathLike, name: str, every: str | None
 ) -> StreamingQuery:
     """Pass each batch of changed rows to ``store``, which must give the same table when it sees a batch again.
 
+    Progress and state are kept under ``name`` in the output ``folder``, so they stay together with the table.
     The stream runs at the interval ``every``, such as "1 minute", or without one until it has caught up.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
+    writer = writer.option("checkpointLocation", join(folder, "checkpoints", name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.risk_bands import is_red, is_yellow
 from orderlens.operators.risk_trends import assessed_rows
+from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import InsertOnlyTable
 from orderlens.sources.tables import output_folder
-from orderlens.streaming.runner import FILES_PER_BATCH, read_stream, start
+from orderlens.streaming.runner import start
 
 _KEY = ["material", "week_start_date"]
 _SCHEMA = "material string, week_start_date date, latest_status string, prior_score double, latest_score double"
@@ -30,7 +31,7 @@ def start_status_changes(report: DataFrame, folder: PathLike, every: str | None
         F.expr("min(is_red) < max(is_red) AS has_both"),
     )
     alerts = stored_status_changes(report.sparkSession, folder)
-    return start(pairs.where("has_both"), alerts.insert, join(folder, "checkpoints", "status_changes"), every)
+    return start(pairs.where("has_both"), alerts.insert, folder, "status_changes", every)
 
 
 def stream_status_changes(

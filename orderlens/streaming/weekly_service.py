@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.dates import week_of
 from orderlens.functions.measures import counts_for_fill, on_time_rate, realised_unit_fill
+from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import KeyedTable
 from orderlens.sources.tables import output_folder
-from orderlens.streaming.runner import FILES_PER_BATCH, read_stream, start
+from orderlens.streaming.runner import start
 
 _SCHEMA = "plnt_cd string, week date, lines bigint, unit_fill_rate_pct double, on_time_rate_pct double"
 
@@ -27,7 +28,7 @@ def start_weekly_service(history: DataFrame, folder: PathLike, every: str | None
         on_time_rate().alias("on_time_rate_pct"),
     )
     table = stored_weekly_service(history.sparkSession, folder)
-    return start(weekly, table.upsert, join(folder, "checkpoints", "dc_weekly_service"), every)
+    return start(weekly, table.upsert, folder, "dc_weekly_service", every)
 
 
 def stream_dc_weekly_service(

@@ -9,11 +9,11 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderlens.sources.file_streams import read_stream
 from orderlens.sources.incremental import BatchFolders
 from orderlens.sources.tables import read_table, table_path
 from orderlens.sql_definitions import sql_definition
 from orderlens.streaming import allocation_alerts, order_book, order_intake, status_changes, weekly_service
-from orderlens.streaming.runner import read_stream
 from tests.support import assert_matches_sql, assert_same_rows, settings, table, values
 
 STREAMS = {
