@@ -12,6 +12,7 @@ from orderlens.incidents import record
 from orderlens.incidents.overlays import BLOCKED_LINES
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, distinct_rows
+from orderlens.operators.filters import matching
 from orderlens.sources.tables import Tables, small_table, union_all
 
 # How far below the whole table's share a slice must fall, and how large a block must be, to be an incident.
@@ -96,28 +97,23 @@ def over_allocations(allocation: DataFrame) -> DataFrame:
 def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, list[str]]:
     """The slices that an incident was planted in, as its check sees them, and the tests that they must pass."""
 
-    def only(rows: DataFrame, **values: str) -> DataFrame:
-        for column, value in values.items():
-            rows = rows.where(F.col(column) == value)
-        return rows
-
     def planned_then() -> Column:
         return F.when(incident.period.holds("fst_plan_gi_dt"), incident.period.start)
 
     match incident.name, incident.target:
         case record.FILL_DROP, (dc,):
             slices = fill_drops(tables["historical"], planned_then())
-            return only(slices, plnt_cd=dc), ["fill_drop", "allocation_driven"]
+            return matching(slices, plnt_cd=dc), ["fill_drop", "allocation_driven"]
         case record.CUSTOMER_BLOCK, (banner,):
-            return only(block_spikes(tables["shipments"]), key_cust_num=banner, **incident.details), ["spike"]
+            return matching(block_spikes(tables["shipments"]), key_cust_num=banner, **incident.details), ["spike"]
         case record.STATUS_ESCALATION, materials:
             slices = status_escalations(tables["vulnerability"], incident.period)
             return slices.where(F.col("material").isin(*materials)), ["was_yellow", "is_red"]
         case record.OVER_ALLOCATION, (parent, group):
             slices = over_allocations(tables["allocation"])
-            return only(slices, parent_code=parent, customer_group=group), ["over_allocated"]
+            return matching(slices, parent_code=parent, customer_group=group), ["over_allocated"]
         case record.LATE_WEEK, (dc,):
-            return only(late_periods(tables["historical"], planned_then()), plnt_cd=dc), ["late_week"]
+            return matching(late_periods(tables["historical"], planned_then()), plnt_cd=dc), ["late_week"]
     raise ValueError(f"no check looks for {incident}")
 
 

@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.codes import ALLOCATION_CUT, ALLOCATION_REASONS, CUT_REASONS, DELIVERY_BLOCKS, ON_ALLOCATION
@@ -18,12 +18,12 @@ from orderlens.functions.dates import Period, add_days, last_month, recent_days
 from orderlens.functions.draws import Draws
 from orderlens.functions.numeric import clip, whole
 from orderlens.functions.risk_bands import report_status, risk_tier
-from orderlens.incidents import record
+from orderlens.incidents import record, targets
 from orderlens.incidents.record import Incident
-from orderlens.operators.allocation import distinct_rows
-from orderlens.operators.dimensions import distribution_centres, site_attributes
-from orderlens.operators.lookups import broadcast_if_small
-from orderlens.operators.risk_trends import assessed_rows, last_two_reports
+from orderlens.operators.allocation import RUN_KEY
+from orderlens.operators.filters import matching
+from orderlens.operators.lookups import broadcast_if_small, join_salted
+from orderlens.operators.risk_trends import last_two_reports
 from orderlens.operators.sampling import Quota, pick_exactly
 from orderlens.session import run_concurrently
 from orderlens.sources.tables import Tables
@@ -59,9 +59,13 @@ def _mark(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def _update(rows: DataFrame, values: Mapping[str, Column | str | None], where: Column | None = None) -> DataFrame:
-    """Set ``values`` on the changed rows, or ``where`` stated. Every value sees the row as it was."""
+    """Set ``values`` on the changed rows, or ``where`` stated. Every value sees the row as it was.
+
+    Built and synthetic tables have a few more columns than extracts, which are kept in step where they exist.
+    """
     where = F.col("changed") if where is None else where
-    return rows.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()})
+    present = {name: value for name, value in values.items() if name in rows.columns}
+    return rows.withColumns({name: F.when(where, value).otherwise(F.col(name)) for name, value in present.items()})
 
 
 def restate_cuts(history: DataFrame, share: Column) -> DataFrame:
@@ -80,6 +84,8 @@ def restate_cuts(history: DataFrame, share: Column) -> DataFrame:
             "cancelled_rsn_desc": None,
             "cut_rsn_prim_cd": ALLOCATION_CUT,
             "cut_rsn_prim_desc": CUT_REASONS.descriptions[ALLOCATION_CUT],
+            "outcome": "cut",
+            "reason_cd": ALLOCATION_CUT,
         },
     )
 
@@ -91,43 +97,27 @@ def fill_drop(
 
     The site is ``dc`` or else the second distribution centre. Without ``reassign``, only its own lines are hit.
     """
-    centres = site_attributes(distribution_centres(locations))
-    centres = (centres if dc is None else centres.where(F.col("plnt_cd") == dc)).orderBy("plnt_cd").limit(2).collect()
-    if not centres:
+    site = targets.second_centre(locations, dc)
+    if site is None:
         return _no_incident(record.FILL_DROP, historical=history)
-    site = centres[-1]
-
     month, week = last_month(as_of), recent_days(as_of, 7, until=as_of)
     in_reach = F.lit(True) if reassign else F.col("plnt_cd") == site.plnt_cd
     in_month, in_week = (in_reach & period.holds("fst_plan_gi_dt") for period in (month, week))
-    by_material = history.where(in_month | in_week).groupBy("material").agg(
-        F.count_if(in_month).alias("in_month"), F.count_if(in_week).alias("in_week"), F.expr("count(*) AS in_either")
-    )
-    month_lines, commonest = by_material.selectExpr(
-        "sum(in_month)",
-        """min(struct(-in_week, material, in_either - in_month AS further_lines))
-           FILTER (WHERE in_week > 0 AND material IS NOT NULL)""",
-    ).first()
-    if not month_lines:
+    scope = targets.shortage_scope(history, in_month, in_week)
+    if scope is None:
         return _no_incident(record.FILL_DROP, historical=history)
 
-    hit, lines, details = in_month, month_lines, {}
-    if commonest:
-        hit |= in_week & (F.col("material") == commonest.material)
-        lines += commonest.further_lines
-        details = {"material": commonest.material, "material_from": str(week.start), "material_to": str(week.end)}
+    hit = in_month | (in_week & (F.col("material") == scope.material))
     draws = Draws(seed, record.FILL_DROP, "line_id")
     share = F.when(in_month, draws.uniform("share", 0.5, 0.85)).otherwise(draws.uniform("share", 0.5, 0.8))
     restated = restate_cuts(_update(_mark(history, hit), site.asDict()), share)
-    return Overlay(Incident(record.FILL_DROP, lines, (site.plnt_cd,), month, details), {"historical": restated})
+    details = {"material": scope.material, "material_from": str(week.start), "material_to": str(week.end)}
+    return Overlay(Incident(record.FILL_DROP, scope.lines, (site.plnt_cd,), month, details), {"historical": restated})
 
 
 def customer_block(order_book: DataFrame, seed: int, *, banner: str | None = None, code: str = "01") -> Overlay:
     """Put one delivery block on exactly 60% of the open lines of ``banner``, or of the banner with the most lines."""
-    if banner is None:
-        sizes = order_book.where("key_cust_num IS NOT NULL").groupBy("key_cust_num").count()
-        largest = sizes.orderBy(F.desc("count"), "key_cust_num").first()
-        banner = largest.key_cust_num if largest else None
+    banner = targets.largest_banner(order_book) if banner is None else banner
     ticket = Draws(seed, record.CUSTOMER_BLOCK, "line_id").ticket("pick")
     picked, lines = pick_exactly(order_book, F.col("key_cust_num") == banner, BLOCKED_LINES, ticket, "line_id")
     if not lines:
@@ -143,35 +133,18 @@ def status_escalation(report: DataFrame, seed: int, *, materials: Sequence[str]
     Of those assessed in both weeks, they are ``materials`` or else the first five.
     """
     weeks = last_two_reports(report)
-    if weeks is None:
-        return _no_incident(record.STATUS_ESCALATION, vulnerability=report)
-    in_both = (
-        assessed_rows(report)
-        .where(F.col("week_start_date").isin(*weeks))
-        .groupBy("material")
-        .agg(F.expr("min(week_start_date) < max(week_start_date) AS in_both"))
-        .where("in_both")
-    )
-    if materials is not None:
-        in_both = in_both.where(F.col("material").isin(*materials))
-    wanted = ESCALATED_MATERIALS if materials is None else len(materials)
-    targets = tuple(row.material for row in in_both.orderBy("material").limit(wanted).collect())
-    if not targets:
+    chosen = targets.assessed_in_both(report, weeks, ESCALATED_MATERIALS, materials) if weeks else ()
+    if not chosen:
         return _no_incident(record.STATUS_ESCALATION, vulnerability=report)
 
-    prior, latest = weeks
-    week = F.col("week_start_date")
-    recent = F.expr("horizon_offset >= 1") | (F.expr("horizon_offset = 0") & (week >= prior))
-    hit = F.col("material").isin(*targets) & recent
-    risk = F.when(F.expr("horizon_offset = 0") & (week == prior), YELLOW_RISK).otherwise(RED_RISK)
+    assessed_week = F.expr("CASE WHEN horizon_offset = 0 THEN week_start_date END")
+    hit = F.col("material").isin(*chosen) & (assessed_week.isin(*weeks) | F.expr("horizon_offset >= 1"))
+    risk = F.when(assessed_week == weeks.start, YELLOW_RISK).otherwise(RED_RISK)
     scores = draw_scores(Draws(seed, record.STATUS_ESCALATION, "material", "week_start_date"), "new_risk")
-    scores |= {"risk_tier": risk_tier("new_risk"), "status": report_status("new_risk")}
-    if "risk_index" in report.columns:
-        scores["risk_index"] = risk
+    scores |= {"risk_index": risk, "risk_tier": risk_tier("new_risk"), "status": report_status("new_risk")}
     rescored = _update(_mark(report, hit).withColumn("new_risk", risk), scores).drop("new_risk")
     changed = report.where(hit).select("material", "week_start_date").distinct().count()
-    incident = Incident(record.STATUS_ESCALATION, changed, targets, weeks)
-    return Overlay(incident, {"vulnerability": rescored})
+    return Overlay(Incident(record.STATUS_ESCALATION, changed, chosen, weeks), {"vulnerability": rescored})
 
 
 def over_allocation(
@@ -188,39 +161,36 @@ def over_allocation(
     Whichever of ``parent`` and ``group`` is not given is that of the pair with the most rows. The incident counts
     the family's allocation rows; its details count the history lines.
     """
-    pairs = distinct_rows(allocation).groupBy("parent_code", "customer_group").count()
-    pairs = pairs.withColumn("family_rows", F.sum("count").over(Window.partitionBy("parent_code")))
-    for column, value in (("parent_code", parent), ("customer_group", group)):
-        pairs = pairs if value is None else pairs.where(F.col(column) == value)
-    target = pairs.orderBy(F.desc("count"), "parent_code", "customer_group").first()
-    if target is None:
+    pair = targets.largest_allocation_pair(allocation, parent, group)
+    if pair is None:
         return _no_incident(record.OVER_ALLOCATION, allocation=allocation, historical=history)
-    parent, group, _, family_rows = target
+    parent, group = pair.parent_code, pair.customer_group
+    restated, lines = _cut_family_lines(history, matching(products, material_parent_cd=parent), group, seed)
+    details = {"history_lines_cut": str(lines)}
+    incident = Incident(record.OVER_ALLOCATION, pair.family_rows, (parent, group), details=details)
+    return Overlay(incident, {"allocation": _use_up_share(allocation, parent, group, seed), "historical": restated})
+
+
+def _use_up_share(allocation: DataFrame, parent: str, group: str, seed: int) -> DataFrame:
+    """Put a family on allocation for all its groups, so that they agree, and raise the orders of one."""
     in_family = F.col("parent_code") == parent
+    reason = {"kc": SHORT_SUPPLY, "kc_desc": ALLOCATION_REASONS.descriptions[SHORT_SUPPLY]}
+    rationed = _update(_mark(allocation, in_family), {"alloc_status": ON_ALLOCATION, **reason})
 
-    used = Draws(seed, record.OVER_ALLOCATION, "parent_code", "calendar_dt", "period").uniform("used", 92, 98)
+    used = Draws(seed, record.OVER_ALLOCATION, *RUN_KEY).uniform("used", 92, 98)
     allocated = F.col("allocated_qty")
     ordered = whole(allocated * used / 100)
-    reason = {"kc": SHORT_SUPPLY, "kc_desc": ALLOCATION_REASONS.descriptions[SHORT_SUPPLY]}
-    rationed = _update(
-        _update(_mark(allocation, in_family), {"alloc_status": ON_ALLOCATION, **reason}),
-        {"pct_consumed": F.round(used, 1), "ordered_qty": ordered, "remaining_qty": clip(allocated - ordered, 0.0)},
-        where=in_family & (F.col("customer_group") == group),
-    )
-
-    restated, lines = _cut_family_lines(history, products.where(F.col("material_parent_cd") == parent), group, seed)
-    incident = Incident(record.OVER_ALLOCATION, family_rows, (parent, group), details={"history_lines_cut": str(lines)})
-    return Overlay(incident, {"allocation": rationed, "historical": restated})
+    usage = {"pct_consumed": F.round(used, 1), "ordered_qty": ordered, "remaining_qty": clip(allocated - ordered, 0.0)}
+    return _update(rationed, usage, where=in_family & (F.col("customer_group") == group))
 
 
 def _cut_family_lines(history: DataFrame, family: DataFrame, segment: str, seed: int) -> tuple[DataFrame, int]:
     """Cut 40% to 70% from a third of the lines that one segment has for the products of ``family``."""
-    members = broadcast_if_small(family.selectExpr("material", "true AS in_family"))
-    lines = history.join(members, "material", "left")
+    lines = join_salted(history, broadcast_if_small(family.selectExpr("material", "true AS in_family")), ["material"])
     draws = Draws(seed, record.OVER_ALLOCATION, "line_id")
     among = F.col("in_family") & (F.col("cust_seg_cd") == segment)
     picked, count = pick_exactly(lines, among, RATIONED_LINES, draws.ticket("pick"), "line_id")
-    marked = _mark(lines, picked).select(*history.columns, "changed")
+    marked = _mark(lines, picked).select(*history.drop("changed").columns, "changed")
     return restate_cuts(marked, draws.uniform("share", 0.4, 0.7)), count
 
 
@@ -231,16 +201,13 @@ def late_week(history: DataFrame, locations: DataFrame, as_of: date, seed: int,
     """
     window = Period(as_of - timedelta(days=21), as_of - timedelta(days=15))
     in_window = window.holds("fst_plan_gi_dt")
-    sizes = history.where(in_window).groupBy("plnt_cd").count()
-    sizes = sizes.join(distribution_centres(locations), "plnt_cd", "left_semi")
-    busiest = (sizes if dc is None else sizes.where(F.col("plnt_cd") == dc)).orderBy(F.desc("count"), "plnt_cd").first()
-    if busiest is None:
+    site = targets.busiest_centre(history.where(in_window), locations, dc)
+    if site is None:
         return _no_incident(record.LATE_WEEK, historical=history)
-    dc, lines = busiest
     days_late = Draws(seed, record.LATE_WEEK, "line_id").integer("days", 5, 9)
     delay = {"fst_actl_ship_dt": add_days("cust_req_delv_dt", days_late), "late_fl_mad_ind": "YES"}
-    delayed = _update(_mark(history, in_window & (F.col("plnt_cd") == dc)), delay)
-    return Overlay(Incident(record.LATE_WEEK, lines, (dc,), window), {"historical": delayed})
+    delayed = _update(_mark(history, in_window & (F.col("plnt_cd") == site.plnt_cd)), delay)
+    return Overlay(Incident(record.LATE_WEEK, site.size, (site.plnt_cd,), window), {"historical": delayed})
 
 
 def apply_all(tables: Tables, as_of: date, seed: int) -> tuple[dict[str, DataFrame], list[Incident]]:

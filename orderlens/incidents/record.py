@@ -26,7 +26,7 @@ class Incident:
     rows_changed: int = 0
     target: tuple[str, ...] = ()
     period: Period | None = None
-    details: Mapping[str, str] = field(default_factory=dict)
+    details: Mapping[str, str | None] = field(default_factory=dict)
 
     @property
     def applied(self) -> bool:

@@ -121,7 +121,7 @@ def replan_allocation(
     observed = _observed_weeks(allocation.where(window.holds("calendar_dt")), groups)
     weeks = family_weeks(products, ratings, window).join(observed, ["parent_code", "week_start_date"], "left")
     this_run = F.expr("try_element_at(by_run, struct(calendar_dt, period))")
-    runs = for_each_run(weeks, window).withColumn("by_run", this_run).select("*", "by_run.*").drop("by_run")
+    runs = for_each_run(weeks, window).withColumn("observed", this_run).select("*", "observed.*")
     ordered = F.expr("coalesce(try_element_at(demand, customer_group), 0)")
     return allocation_layout(ration(for_each_value(runs, groups).withColumn("ordered_qty", ordered)))
 

@@ -6,6 +6,7 @@ has to shuffle, a hot key is split between tasks, by salting it or by leaving ad
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,21 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     Spark estimates a join as the product of its sides. A table with one row per key is never much larger than the
     files that it is made from, so their total counts too.
     """
+
+    def estimated_bytes(node: JavaObject) -> int:
+        return int(str(node.stats().sizeInBytes()))
+
     plan = lookup._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    own, *inputs = (int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size()))))
-    return min(own, sum(inputs)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    inputs = plan.collectLeaves()
+    input_bytes = sum(estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+    return min(estimated_bytes(plan), input_bytes) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one slice of the lines, so fewer than there are slices, with their ``pieces``."""
+    """The keys with more than one slice of the lines, and how many ``pieces`` each needs.
+
+    There cannot be more such keys than slices, however many lines there are.
+    """
     counts = lines.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.expr("count(*) AS lines"))
     pieces = F.ceil(F.col("lines") * slice_count(lines.sparkSession) / counts.agg(F.sum("lines")).scalar())
     return broadcast_if_small(counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.operators.ranking import on_latest
+from orderlens.operators.filters import on_latest
 from orderlens.session import run_concurrently
 from orderlens.sources.layouts import describe_column, stock_column_of
 from orderlens.sources.layouts.stock_columns import UNITS
@@ -31,7 +31,8 @@ def _by_column(table: DataFrame, aggregate: Callable[[T.StructField], str]) -> C
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """The row count and a sum of row hashes: blind to row order, but not to a lost, added or changed row."""
-    return F.expr(f"count(*) || '/' || coalesce(sum(shiftright(xxhash64({', '.join(map(_quoted, columns))}), 32)), 0)")
+    row_hash = f"CAST(xxhash64({', '.join(map(_quoted, columns))}) AS DECIMAL(28))"
+    return F.expr(f"count(*) || '/' || coalesce(sum({row_hash}), 0)")
 
 
 def column_measures(table: DataFrame) -> DataFrame:
@@ -63,7 +64,9 @@ def column_examples(table: DataFrame) -> dict[str, str | None]:
     """
     examples = _greatest_values(on_latest(table, _quoted(table.columns[0])))
     missing = [_quoted(column) for column, example in examples.items() if example is None]
-    return examples | _greatest_values(table.select(*missing)) if missing else examples
+    if missing:
+        examples |= _greatest_values(table.select(*missing))
+    return examples
 
 
 def type_name(data_type: T.DataType) -> str:

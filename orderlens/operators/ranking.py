@@ -25,11 +25,6 @@ def first_rows(rows: DataFrame, *order: Column | str, limit: int | None) -> Data
     return rows if limit is None else ordered(rows, *order, limit=limit)
 
 
-def on_latest(rows: DataFrame, column: str) -> DataFrame:
-    """The rows with the whole table's greatest value of ``column``, such as those of its last day."""
-    return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
-
-
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``rank``.
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderlens.operators.profiles import column_measures, data_dictionary, fingerprint
-from orderlens.quality.report import report_failures
+from orderlens.quality.report import describe_failures, report_failures
 from orderlens.quality.rules import HAS_ROWS
 from orderlens.quality.suites import check_tables
 from orderlens.session import run_concurrently
@@ -16,6 +16,7 @@ from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
     Source,
+    Tables,
     discover_tables,
     output_folder,
     read_tables,
@@ -32,6 +33,17 @@ _MANIFEST = (
 _WRITERS = {"csv": write_csv, "parquet": write_table}
 
 
+def _is_blocked(tables: Tables, blocking: Collection[str] | None, strict: bool) -> bool:
+    """Run every check and log the failures. Only a failed blocking check stops the release."""
+    outcomes = check_tables(tables).collect()
+    if unknown := sorted(set(blocking or ()) - {row.check_name for row in outcomes}):
+        raise ValueError(f"unknown checks: {', '.join(unknown)}")
+    failed = [row for row in outcomes if not row.passed]
+    blocked = any(blocking is None or row.check_name in blocking for row in failed)
+    report_failures(describe_failures(failed), strict and blocked)
+    return blocked
+
+
 def publish_catalog_tables(
     spark: SparkSession,
     source: Source,
@@ -49,11 +61,7 @@ def publish_catalog_tables(
     """
     location = output_folder(spark, source, output_dir, "release")
     tables = read_tables(spark, source)
-    failed = check_tables(tables).where("NOT passed").collect()
-    blocked = any(blocking is None or row.check_name in blocking for row in failed)
-    failures = [f"{row.table_name}.{row.check_name} ({row.violations} rows)" for row in failed]
-    report_failures(failures, strict and blocked)
-    if blocked:
+    if _is_blocked(tables, blocking, strict):
         return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 
     publish_tables(spark, tables, namespace, location, file_format=file_format)

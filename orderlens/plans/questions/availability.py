@@ -10,7 +10,8 @@ from orderlens.functions.dates import this_month
 from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import percent
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, ROW_KEY, distinct_rows
-from orderlens.operators.ranking import first_rows, on_latest, ordered
+from orderlens.operators.filters import matching, on_latest
+from orderlens.operators.ranking import first_rows, ordered
 from orderlens.sources.tables import Source, read_table
 
 
@@ -48,8 +49,7 @@ def atp_by_dc_for_sku(
 ) -> DataFrame:
     """The stock available to promise at each distribution centre, for one ``material`` or the whole catalog."""
     stock = read_table(spark, source, "atp_snapshot").join(read_table(spark, source, "dim_product"), "material")
-    stock = stock if material is None else stock.where(F.col("material") == material)
-    listing = stock.select("material", "material_desc", "dc", "atp_eaches", "atp_cases")
+    listing = matching(stock, material=material).select("material", "material_desc", "dc", "atp_eaches", "atp_cases")
     return first_rows(listing, "material", "dc", limit=limit)
 
 
@@ -59,7 +59,6 @@ def inbound_qty_next_4_weeks(
     """The cases due in the schedule's first ``weeks``, for one ``material`` or for all."""
     schedule = read_table(spark, source, "inbound_schedule")
     last_day = schedule.agg(F.date_add(F.min("inbound_week"), 7 * weeks - 1)).scalar()
-    due = schedule.where(F.col("inbound_week") <= last_day)
-    due = due if material is None else due.where(F.col("material") == material)
+    due = matching(schedule, material=material).where(F.col("inbound_week") <= last_day)
     listing = due.select("material", "dc", "inbound_week", "inbound_qty_cases")
     return first_rows(listing, "material", "dc", "inbound_week", limit=limit)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.risk_bands import is_red, is_yellow
-from orderlens.operators.ranking import on_latest, ordered
+from orderlens.operators.filters import matching, on_latest
+from orderlens.operators.ranking import ordered
 from orderlens.operators.risk_trends import assessed_rows, last_two_reports
 from orderlens.sources.tables import Source, read_table
 
@@ -16,8 +17,7 @@ def highest_vulnerability_skus(
 
     That is normally the furthest projection. Pass ``horizon=0`` for the latest assessed week instead.
     """
-    report = read_table(spark, source, "vulnerability")
-    report = report if horizon is None else report.where(F.col("horizon_offset") == horizon)
+    report = matching(read_table(spark, source, "vulnerability"), horizon_offset=horizon)
     scores = on_latest(report, "week_start_date").select(
         "material", "material_desc", "risk_tier", "backorder_risk_score", "single_source_flag", "days_of_supply"
     )

@@ -12,6 +12,7 @@ from orderlens.functions.measures import is_allocation_cut, is_cut, is_on_alloca
 from orderlens.functions.numeric import percent
 from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.dimensions import with_family
+from orderlens.operators.filters import matching
 from orderlens.operators.lookups import look_up
 from orderlens.operators.ranking import first_rows, ordered
 from orderlens.sources.tables import Source, read_history, read_table
@@ -50,8 +51,7 @@ def cut_trace_recent(
     allocation if any of them was.
     """
     period = recent_days(as_of, days, until)
-    cuts = read_history(spark, source, period).where(is_cut())
-    cuts = cuts if material is None else cuts.where(F.col("material") == material)
+    cuts = matching(read_history(spark, source, period), material=material).where(is_cut())
     line = ("line_id", "material", "matl_desc", "plnt_cd", "fst_plan_gi_dt", "ordr_qty", "cut_qty", "cut_rsn_prim_desc")
     cuts = with_family(cuts.select(*line), read_table(spark, source, "dim_product"))
 

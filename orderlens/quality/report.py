@@ -1,9 +1,10 @@
 """Storing, logging and summarising the outcome of checks."""
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.sources.tables import write_table
@@ -24,16 +25,17 @@ class Outcomes(NamedTuple):
     failures: list[str]
 
 
-def describe_failures(outcomes: DataFrame) -> list[str]:
-    """A line for each check that did not pass. There is one row per check, however large the tables are."""
-    failed = outcomes.where("NOT passed").drop("passed").collect()
-    return sorted(", ".join(f"{column}={value}" for column, value in row.asDict().items()) for row in failed)
+def describe_failures(failed: Iterable[Row]) -> list[str]:
+    """A line of text for the outcome of each failed check."""
+    return sorted(
+        ", ".join(f"{column}={value}" for column, value in row.asDict().items() if column != "passed") for row in failed
+    )
 
 
 def store_outcomes(outcomes: DataFrame, folder: str, name: str = "check_results") -> Outcomes:
-    """Run the checks once, into a stored table, and describe those that failed."""
+    """Run the checks once, into a stored table of one row each, and describe those that failed."""
     stored = write_table(outcomes, folder, name)
-    return Outcomes(stored, describe_failures(stored))
+    return Outcomes(stored, describe_failures(stored.where("NOT passed").collect()))
 
 
 def report_failures(failures: list[str], strict: bool) -> None:

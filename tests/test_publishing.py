@@ -38,6 +38,8 @@ def test_a_blocked_release_writes_nothing(spark, odd, tmp_path):
         publishing.publish_catalog_tables(
             spark, odd, tmp_path, namespace="blocked", blocking=["material_known"], strict=True
         )
+    with pytest.raises(ValueError, match="unknown checks: misspelt"):
+        publishing.publish_catalog_tables(spark, odd, tmp_path, namespace="blocked", blocking=["misspelt"])
     assert not spark.catalog.databaseExists("blocked") and not any(tmp_path.iterdir())
 
 

@@ -235,6 +235,7 @@ def test_a_whole_data_set_passes_all_41_checks_and_tells_one_story(spark, tiny,
         never_filled |= {column for column, filled in frame(stored[name]).count().items() if not filled}
     assert never_filled == {"sap_desc", "pse", "national_code"}
 
+    assert stored["historical"].where("(outcome = 'cut') != (cut_rsn_prim_cd IS NOT NULL)").isEmpty()
     cuts = frame(link_allocation_weeks(spark, folder).join(stored["historical"], "line_id").where("outcome = 'cut'"))
     cuts = cuts[cuts.fst_plan_gi_dt < "2025-02-01"]
     assert_mean(cuts.cut_rsn_prim_cd[cuts.parent_on_allocation] == "ALOC", 0.75)
