@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,6 +24,11 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def thorough(*cases: object) -> list:
+    """Further cases of a slow parametrised test, which run only with ``--thorough``."""
+    return [pytest.param(case, marks=pytest.mark.thorough) for case in cases]
+
+
 def day(text: str) -> date:
     return date.fromisoformat(text)
 

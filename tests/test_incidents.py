@@ -12,10 +12,10 @@ from orderlens.operators.allocation import ROW_KEY
 from orderlens.plans.jobs import incidents as jobs
 from orderlens.plans.questions import availability, fill_rates, open_orders, punctuality, risk_report
 from orderlens.sources.tables import discover_tables, read_table, read_tables
-from tests.support import assert_mean, assert_same_rows, day, frame, table, values
+from tests.support import assert_mean, assert_same_rows, day, frame, table, thorough, values
 
 
-@pytest.fixture(params=["small", "odd"])
+@pytest.fixture(params=["odd", *thorough("small")])
 def source(request):
     return request.getfixturevalue(request.param)
 

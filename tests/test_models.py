@@ -8,7 +8,7 @@ from orderlens.defaults import TRAINING_CUTOFF
 from orderlens.models import cut_risk, late_shipment, lead_time
 from orderlens.plans.jobs.training import cut_risk_model, etd_model, late_shipment_model
 from orderlens.sources.tables import discover_tables, read_table, read_tables
-from tests.support import assert_same_rows, frame, table, values
+from tests.support import assert_same_rows, frame, table, thorough, values
 
 CUTOFF = pd.Timestamp(TRAINING_CUTOFF)
 
@@ -89,7 +89,7 @@ def test_cut_probabilities_rank_better_than_last_weeks_score(spark, small, histo
     assert_same_rows(with_hindsight.collect(), without.collect())
 
 
-@pytest.mark.parametrize("job", [etd_model, late_shipment_model, cut_risk_model], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [etd_model, *thorough(late_shipment_model, cut_risk_model)])
 def test_predictions_ignore_later_outcomes_and_the_split(spark, odd, job):
     tables = read_tables(spark, odd, ["historical", "vulnerability"])
     earlier = F.col("ordr_matl_alloc_dt") < TRAINING_CUTOFF

@@ -7,7 +7,7 @@ import pytest
 
 from orderlens.entry_points import entry_points
 from orderlens.sql_definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, thorough
 
 ENTRY_POINTS = entry_points()
 STATED = [name for name, entry_point in ENTRY_POINTS.items() if sql_definition(entry_point)]
@@ -28,7 +28,7 @@ def comparisons(request, spark, small, odd, sparse, empty) -> Iterator[dict[tupl
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small", "odd", "sparse", "empty"])
+@pytest.mark.parametrize("tables", ["small", "odd", *thorough("sparse", "empty")])
 @pytest.mark.parametrize("name", STATED)
 def test_result_matches_its_statement(comparisons, name, tables):
     rows = comparisons[name, tables].result()
