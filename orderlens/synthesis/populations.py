@@ -12,6 +12,9 @@ from orderlens.operators.lookups import fits_broadcast
 from orderlens.operators.ranking import numbered
 from orderlens.session import run_concurrently
 
+# A shuffle by so few positions would leave most tasks idle, so such a population is always broadcast.
+FEW_MEMBERS = 1_000
+
 
 class Population(NamedTuple):
     """Dimension rows numbered from 0. A draw is a random position and an equi-join, so it has no hot key."""
@@ -27,7 +30,7 @@ class Population(NamedTuple):
     def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
         """Give each line the columns of one random member; nulls if there are no members."""
         lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
-        if fits_broadcast(self.rows):
+        if self.size <= FEW_MEMBERS or fits_broadcast(self.rows):
             return lines.join(F.broadcast(self.rows), "position", "left").drop("position")
         # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
         return lines.repartition(tasks, "position").join(self.rows, "position", "left").drop("position")
