@@ -1,65 +1,89 @@
 """Left joins from a large fact table to a smaller lookup table.
 
-Lookup tables grow with the business, so none is broadcast on trust: only after its size is checked. Where a join
-has to shuffle, a hot key is split between tasks, by salting it or by leaving adaptive execution room to do so.
+Lookup tables grow with the business, so none is broadcast on trust: only after its decoded size is measured. Where
+a join has to shuffle, a hot key is split between tasks, by salting it or by leaving adaptive execution room to do so.
 """
 
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.session import slice_count
 
-BROADCAST_ROWS = 50_000
-BROADCAST_BYTES = 16 << 20
+# Spark gives every value of a row or an array a slot of at most this size; text and nested values come on top.
+SLOT_BYTES = 8
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a summary now and broadcast it if it proves small; otherwise leave it to a shuffled join.
+def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
+    """The room that a value takes in memory: a plain number if its type alone decides."""
+    match data_type:
+        case T.StringType() | T.BinaryType():
+            return SLOT_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+        case T.StructType():
+            return SLOT_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case T.MapType():
+            keys = _value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
+            return keys + _value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
+        case T.ArrayType(elementType=item_type):
+            items = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, item_type))
+            return SLOT_BYTES + F.coalesce(items, F.lit(0))
+    return SLOT_BYTES
 
-    Spark takes a summary of a large table to be large too, and would shuffle the other side before finding out.
-    """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """The size of a table in memory, from one aggregate. Its files can be a thousand times smaller."""
+    total = F.sum(F.lit(_value_bytes(F.struct("*"), rows.schema)))
+    return rows.agg(total).first()[0] or 0
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a lookup table is within the session's broadcast threshold, found without running a job.
 
-    Spark estimates a join as the product of its sides. A table with one row per key is never much larger than the
-    files that it is made from, so their total counts too.
-    """
+def broadcast_limit(spark: SparkSession, max_bytes: int | None = None) -> int:
+    """``max_bytes``, by default the session's threshold; negative if the session has turned broadcasts off."""
+    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    return threshold if max_bytes is None or threshold < 0 else max_bytes
+
+
+def fits_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a table is measured to be within the broadcast limit."""
+    limit = broadcast_limit(lookup.sparkSession, max_bytes)
+    return limit >= 0 and decoded_bytes(lookup) <= limit
+
+
+def shuffled(lookup: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table because its compressed files look small."""
+    return lookup.hint("merge")
 
-    def estimated_bytes(node: JavaObject) -> int:
-        return int(str(node.stats().sizeInBytes()))
 
-    plan = lookup._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    input_bytes = sum(estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    return min(estimated_bytes(plan), input_bytes) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """One side of a join, marked to be broadcast if it is measured to be small, and to be shuffled otherwise."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else shuffled(lookup)
 
 
 def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one slice of the lines, and how many ``pieces`` each needs.
 
-    There cannot be more such keys than slices, however many lines there are.
+    There cannot be more such keys than slices, however many lines there are, and each is held as a hash.
     """
+    spark = lines.sparkSession
     counts = lines.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.expr("count(*) AS lines"))
-    pieces = F.ceil(F.col("lines") * slice_count(lines.sparkSession) / counts.agg(F.sum("lines")).scalar())
-    return broadcast_if_small(counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1"))
+    pieces = F.ceil(F.col("lines") * slice_count(spark) / counts.agg(F.sum("lines")).scalar())
+    hot = counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1")
+    counted_once = spark.createDataFrame(hot.toArrow(), hot.schema)
+    return F.broadcast(counted_once) if broadcast_limit(spark) >= 0 else counted_once
 
 
 def join_salted(
-    lines: DataFrame, dimension: DataFrame, on: Sequence[str], skewed_like: DataFrame | None = None
+    lines: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    skewed_like: DataFrame | None = None,
+    spread_by: str = "line_id",
 ) -> DataFrame:
-    """Join order lines to a table with one row per key, where one key, even null, may hold many of the lines.
+    """Join lines to a table with one row per key, where one key, even null, may hold many of the lines.
 
     If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
-    read than the lines. A hot key's lines are then split into pieces by ``line_id``, each with a copy of its row.
+    read than the lines. A hot key's lines are then split into pieces by ``spread_by``, each with a copy of its row.
     """
     if fits_broadcast(dimension):
         return lines.join(F.broadcast(dimension), list(on), "left")
@@ -69,9 +93,9 @@ def join_salted(
         sized = rows.withColumn("key_hash", F.xxhash64(*on)).join(hot, "key_hash", "left")
         return sized.withColumn("salt", F.expr(salt)).drop("key_hash", "pieces")
 
-    left = salted(lines, "pmod(xxhash64(line_id), coalesce(pieces, 1))")
+    left = salted(lines, f"pmod(xxhash64({spread_by}), coalesce(pieces, 1))")
     right = salted(dimension, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-    return left.join(right, [*on, "salt"], "left").drop("salt")
+    return left.join(shuffled(right), [*on, "salt"], "left").drop("salt")
 
 
 def look_up(facts: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
