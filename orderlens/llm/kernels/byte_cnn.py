@@ -56,15 +56,15 @@ def read_chunks(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) ->
 
 
 def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The embedded bytes under each filter position, and the responses by filter, chunk and position."""
+    """The embedded bytes under each filter position, and the responses by position, chunk and filter."""
     embedded = weights.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
     width = FILTER_WIDTH * EMBEDDING_SIZE
-    patches = sliding_window_view(embedded, width, axis=1)[:, ::EMBEDDING_SIZE].reshape(-1, width)
-    return patches, (weights.filters @ patches.T).reshape(FILTERS, len(chunks), CHUNK_STRIDE)
+    patches = sliding_window_view(embedded, width, axis=1)[:, ::EMBEDDING_SIZE].swapaxes(0, 1).reshape(-1, width)
+    return patches, (patches @ weights.filters.T).reshape(CHUNK_STRIDE, len(chunks), FILTERS)
 
 
 def _hidden(weights: Weights, pooled: np.ndarray) -> np.ndarray:
-    return np.tanh(pooled.T @ weights.hidden + weights.hidden_bias)
+    return np.tanh(pooled @ weights.hidden + weights.hidden_bias)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def score_texts(weights: Weights, data: np.ndarray, offsets: np.ndarray) -> np.n
     for first in range(0, len(starts), CHUNKS_AT_ONCE):
         some = slice(first, first + CHUNKS_AT_ONCE)
         _, responses = _convolve(weights, read_chunks(data, starts[some], text_ends[some]))
-        votes[some] = _hidden(weights, responses.max(axis=2)) @ weights.output
+        votes[some] = _hidden(weights, responses.max(axis=0)) @ weights.output
 
     shares, firsts = np.clip(text_ends - starts, 1, CHUNK_STRIDE), offsets_of(n_chunks)[:-1]
     return _probability(np.add.reduceat(votes * shares, firsts) / np.add.reduceat(shares, firsts) + weights.output_bias)
@@ -89,8 +89,8 @@ def score_texts(weights: Weights, data: np.ndarray, offsets: np.ndarray) -> np.n
 def loss_gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) -> Weights:
     """The gradients of the mean log loss of documents that each have the same number of consecutive ``chunks``."""
     patches, responses = _convolve(weights, chunks)
-    strongest = responses.argmax(axis=2)
-    pooled = np.take_along_axis(responses, strongest[:, :, None], axis=2)[:, :, 0]
+    pooled = responses.max(axis=0)
+    strongest = (responses == pooled).argmax(axis=0).T
     hidden = _hidden(weights, pooled)
     log_odds = (hidden @ weights.output).reshape(len(labels), -1).mean(axis=1) + weights.output_bias
 
@@ -99,12 +99,12 @@ def loss_gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) ->
     by_pooled = weights.hidden @ by_hidden.T
     # Only the strongest position of each filter and chunk has a gradient.
     chunk_numbers = np.arange(len(chunks))
-    by_filter = np.einsum("fc,fcw->fw", by_pooled, patches[chunk_numbers * CHUNK_STRIDE + strongest])
+    by_filter = np.einsum("fc,fcw->fw", by_pooled, patches[strongest * len(chunks) + chunk_numbers])
     by_embedding = np.zeros_like(weights.embedding)
     for place, taps in enumerate(np.split(weights.filters, FILTER_WIDTH, axis=1)):
         cells = chunks[chunk_numbers, strongest + place] * FILTERS + np.arange(FILTERS)[:, None]
         totals = np.bincount(cells.ravel(), by_pooled.ravel(), len(by_embedding) * FILTERS)
         by_embedding += totals.reshape(-1, FILTERS).astype(taps.dtype) @ taps
     return Weights(
-        by_embedding, by_filter, pooled @ by_hidden, by_hidden.sum(axis=0), by_vote @ hidden, by_vote.sum(keepdims=True)
+        by_embedding, by_filter, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_vote @ hidden, by_vote.sum(keepdims=True)
     )
