@@ -5,8 +5,6 @@ looked up in the task's cache, and only those not seen before are merged pair by
 """
 
 import base64
-import heapq
-import struct
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -17,11 +15,11 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.columns import per_text, with_fields
 from orderlens.llm.kernels.arrays import binary_array, binary_contents, list_array, offsets_of, struct_array
+from orderlens.llm.kernels.pair_merging import ID_TYPE, PairMerger
 from orderlens.llm.kernels.pretokenizer import Pretokenizer
 from orderlens.llm.kernels.text_blocks import TextBlock
 from orderlens.sources.folders import PathLike
 
-ID_TYPE = "<u4"
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 130
 
@@ -40,46 +38,22 @@ def read_ranks(path: PathLike) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The tokens of one piece: join the neighbours whose join has the lowest rank, leftmost first, until none can.
-
-    Candidates wait in a heap, so a piece of a million bytes takes no more than a sort.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    end_of = list(range(1, size + 1))  # of the part that starts here; 0 once it has joined its left neighbour
-    start_before = list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        middle = end_of[start]
-        if not 0 < middle < end or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, start_before[start], end))
-        if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end_of[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
-
-
-class _PieceCache(dict):
+class _PieceCache:
     """The packed ids of the pieces that one task has seen. It starts afresh when it outgrows its budget."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self._ranks, self._bytes = ranks, 0
+    def __init__(self, merger: PairMerger):
+        self._merger, self._known, self._bytes = merger, {}, 0
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
         if self._bytes > CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = merge_pairs(piece, self._ranks)
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        self._bytes += CACHE_ENTRY_BYTES + len(piece) + len(packed)
-        return packed
+            self._known, self._bytes = {}, 0
+        found = list(map(self._known.get, pieces))
+        missing = [piece for piece, ids in zip(pieces, found, strict=True) if ids is None]
+        merged = self._merger.merge(missing)
+        self._known.update(zip(missing, merged, strict=True))
+        self._bytes += CACHE_ENTRY_BYTES * len(missing) + sum(map(len, missing + merged))
+        in_turn = iter(merged)
+        return [ids or next(in_turn) for ids in found]
 
 
 class Tokenizer:
@@ -93,7 +67,7 @@ class Tokenizer:
             raise ValueError("two tokens have the same rank")
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
         self._pretokenizer = Pretokenizer()
-        self._cache = _PieceCache(dict(ranks))
+        self._cache = _PieceCache(PairMerger(ranks))
 
     def encode(self, docs: DataFrame, outputs: Sequence[str] = ("n_tokens", "token_ids", "token_offsets")) -> DataFrame:
         """Tokenise every whole ``text`` and add the chosen ``outputs``:
@@ -140,8 +114,8 @@ class Tokenizer:
         """The ids of a block's texts, end to end, and the offsets of the texts among them."""
         piece_offsets = self._pretokenizer.piece_offsets(block)
         pieces = binary_array(block.data, piece_offsets).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        merged = pa.array(list(map(self._cache.__getitem__, distinct)), pa.large_binary())
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        merged = pa.array(self._cache.look_up(distinct), pa.large_binary())
         ids, id_offsets = binary_contents(merged.take(pieces.indices), ID_TYPE)
         return ids, id_offsets[np.searchsorted(piece_offsets, block.offsets)]
 

@@ -10,6 +10,7 @@ is associative, so the states at all positions come from one prefix scan instead
 """
 
 from enum import IntEnum
+from operator import itemgetter
 
 import numpy as np
 
@@ -62,13 +63,13 @@ def _step(state: State, character: Class) -> tuple[State, bool]:
 
 def _close_under_composition(functions: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
     """All compositions of the given functions, which keep their numbers, and the table of ``first`` then ``second``."""
-    closure = list(functions)
+    closure, number_of = list(functions), {function: number for number, function in enumerate(functions)}
     for first in closure:
-        for second in functions:
-            if (both := tuple(second[state] for state in first)) not in closure:
+        for both in map(itemgetter(*first), functions):
+            if number_of.setdefault(both, len(closure)) == len(closure):
                 closure.append(both)
-    table = [[closure.index(tuple(second[state] for state in first)) for second in closure] for first in closure]
-    return np.array(closure, np.uint8), np.array(table, np.uint16)
+    table = [[number_of[both] for both in map(itemgetter(*first), closure)] for first in closure]
+    return np.array(closure, np.uint8), np.array(table, np.int32)
 
 
 def prefix_scan(items: np.ndarray, combine: np.ndarray) -> np.ndarray:
@@ -116,7 +117,7 @@ class Pretokenizer:
         text = characters(block)
         is_first = np.zeros(len(text.points) + 1, bool)
         is_first[text.offsets] = True
-        functions = self._classify(text, is_first).astype(np.uint16)
+        functions = self._classify(text, is_first).astype(np.int32)
         functions[is_first[:-1]] += len(Class)
 
         state_before = np.roll(self._state_after.take(prefix_scan(functions, self._compose)), 1)

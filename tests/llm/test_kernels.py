@@ -10,13 +10,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.llm.bpe import merge_pairs, read_ranks
+from orderlens.llm.bpe import read_ranks
 from orderlens.llm.components import contract
 from orderlens.llm.kernels import byte_cnn
 from orderlens.llm.kernels.anchors import anchor_runs
 from orderlens.llm.kernels.arrays import binary_array, binary_contents, merge_spans
 from orderlens.llm.kernels.cuckoo import CuckooFilter, ShardedFilter
 from orderlens.llm.kernels.fm_index import NO_SYMBOL, FMIndex
+from orderlens.llm.kernels.pair_merging import ID_TYPE, PairMerger
 from orderlens.llm.kernels.pretokenizer import Pretokenizer
 from orderlens.llm.kernels.run_length_index import RunLengthIndex
 from orderlens.llm.kernels.suffix_arrays import suffix_array
@@ -42,8 +43,8 @@ def pretokenizer() -> Pretokenizer:
 
 
 @pytest.fixture(scope="module")
-def ranks() -> dict[bytes, int]:
-    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+def merger() -> PairMerger:
+    return PairMerger(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
 def test_blocks_hold_whole_texts_within_the_limit():
@@ -81,9 +82,10 @@ def test_character_classes_are_those_of_the_tiktoken_library():
 
 
 @repeatable
-@given(st.text("aaeinnorst中é", min_size=1, max_size=200))
-def test_pair_merging_agrees_with_the_tiktoken_library(ranks, word):
-    assert merge_pairs(word.encode(), ranks) == brute_force.library_encoding().encode_ordinary(word)
+@given(st.lists(st.builds(str.__mul__, st.text("aeinorst中é", min_size=1), st.integers(1, 9))))
+def test_pair_merging_agrees_with_the_tiktoken_library(merger, words):
+    merged = [np.frombuffer(ids, ID_TYPE).tolist() for ids in merger.merge([word.encode() for word in words])]
+    assert merged == list(map(brute_force.library_encoding().encode_ordinary, words))
 
 
 @repeatable
