@@ -22,7 +22,7 @@ from orderlens.incidents import record, targets
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import RUN_KEY
 from orderlens.operators.filters import matching
-from orderlens.operators.lookups import broadcast_if_small, join_salted
+from orderlens.operators.lookups import join_salted
 from orderlens.operators.risk_trends import last_two_reports
 from orderlens.operators.sampling import Quota, pick_exactly
 from orderlens.session import run_concurrently
@@ -186,7 +186,7 @@ def _use_up_share(allocation: DataFrame, parent: str, group: str, seed: int) ->
 
 def _cut_family_lines(history: DataFrame, family: DataFrame, segment: str, seed: int) -> tuple[DataFrame, int]:
     """Cut 40% to 70% from a third of the lines that one segment has for the products of ``family``."""
-    lines = join_salted(history, broadcast_if_small(family.selectExpr("material", "true AS in_family")), ["material"])
+    lines = join_salted(history, family.selectExpr("material", "true AS in_family"), ["material"])
     draws = Draws(seed, record.OVER_ALLOCATION, "line_id")
     among = F.col("in_family") & (F.col("cust_seg_cd") == segment)
     picked, count = pick_exactly(lines, among, RATIONED_LINES, draws.ticket("pick"), "line_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import add_days
 from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
+from orderlens.sources.workspace import cut_lineage
 
 LANE = ["cust_seg_cd", "plnt_cd"]
 
@@ -33,12 +34,12 @@ def estimate_ship_dates(order_book: DataFrame, history: DataFrame, customers: Da
     """Shift each open line's goods issue by the mean delay of its lane, or of all lanes if its own has no past."""
     delay = "datediff(fst_actl_ship_dt, fst_plan_gi_dt)"
     lanes = history.groupBy(*LANE).agg(F.expr(f"count({delay}) AS lane_lines"), F.expr(f"sum({delay}) AS delay_days"))
-    lanes = broadcast_if_small(lanes)
+    lanes = cut_lineage(lanes)
     overall = lanes.agg(F.expr("try_divide(sum(delay_days), sum(lane_lines))")).scalar()
 
     segments = customers.groupBy("key_cust_num").agg(F.expr("min(cust_seg_cd) AS cust_seg_cd"))
     lines = order_book.selectExpr("line_id", "key_cust_num", "shpt AS plnt_cd", "gi_date", "req_dlv_dt")
-    lines = look_up(join_salted(lines, segments, ["key_cust_num"]), lanes, LANE)
+    lines = look_up(join_salted(lines, segments, ["key_cust_num"]), broadcast_if_small(lanes), LANE)
     expected = F.coalesce(F.try_divide("delay_days", "lane_lines"), overall, F.lit(0.0))
     return (
         lines.withColumn("expected_delay_days", expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.session import slice_count
+from orderlens.sources.workspace import cut_lineage
 
 # Spark gives every value of a row or an array a slot of at most this size; text and nested values come on top.
 SLOT_BYTES = 8
@@ -60,6 +61,14 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataF
     return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else shuffled(lookup)
 
 
+def computed_once(summary: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a summary of a large table, which is too dear to compute again after measuring it.
+
+    Spark takes such a summary to be large too, and would shuffle the other side of a join before finding out.
+    """
+    return broadcast_if_small(cut_lineage(summary))
+
+
 def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one slice of the lines, and how many ``pieces`` each needs.
 
@@ -79,13 +88,14 @@ def join_salted(
     on: Sequence[str],
     skewed_like: DataFrame | None = None,
     spread_by: str = "line_id",
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join lines to a table with one row per key, where one key, even null, may hold many of the lines.
 
     If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
     read than the lines. A hot key's lines are then split into pieces by ``spread_by``, each with a copy of its row.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, max_bytes):
         return lines.join(F.broadcast(dimension), list(on), "left")
     hot = _hot_keys(lines if skewed_like is None else skewed_like, on)
 

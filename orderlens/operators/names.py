@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.arrays import running_states
 from orderlens.operators.ranking import key_ranges, running_total
-from orderlens.sources.workspace import cut_lineage
+from orderlens.sources.workspace import Stage, cut_lineage, staging
 
 # A stem, a blank and a number from 2 up, without leading zeros.
 _NUMBERED = r"(?s)\A(.*) ([2-9]|[1-9][0-9]{1,17})\z"
@@ -22,10 +22,15 @@ CHUNK_SIZE = 1_024
 
 def unique_names(rows: DataFrame, key: str, name: str, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The unique ``key``, the ``name`` and the ``unique_name`` of each row. A null name stays null."""
-    named = cut_lineage(rows.select(F.col(key).alias("key"), F.col(name).alias("name")))
-    queue = cut_lineage(_take_turns(named.where("name IS NOT NULL")))
+    with staging(rows.sparkSession, "names") as stage:
+        named = stage(rows.select(F.col(key).alias("key"), F.col(name).alias("name")))
+        return cut_lineage(_resolve(named, chunk_size, stage)).toDF(key, name, "unique_name")
+
+
+def _resolve(named: DataFrame, chunk_size: int, stage: Stage) -> DataFrame:
+    queue = stage(_take_turns(named.where("name IS NOT NULL")))
     holders = queue.where("number IS NULL").selectExpr("name", "turn", "key", "0L AS skips")
-    skips = _settle_claims(queue.where("number IS NOT NULL"), chunk_size)
+    skips = _settle_claims(queue.where("number IS NOT NULL"), chunk_size, stage)
     skips = skips.groupBy("name", "turn").agg(F.expr("count(*) AS skips"))
 
     events = holders.unionByName(skips, allowMissingColumns=True).withColumns(
@@ -34,7 +39,7 @@ def unique_names(rows: DataFrame, key: str, name: str, chunk_size: int = CHUNK_S
     counted = running_total(events, "skips", "skipped", by=["name"], blocks=["turn_range"], order=["turn", "is_holder"])
     display = "if(turn + skipped = 1, name, name || ' ' || (turn + skipped)) AS unique_name"
     resolved = counted.where("is_holder").selectExpr("key", "name", display)
-    return resolved.unionByName(named.where("name IS NULL"), allowMissingColumns=True).toDF(key, name, "unique_name")
+    return resolved.unionByName(named.where("name IS NULL"), allowMissingColumns=True)
 
 
 def _take_turns(holders: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def _take_turns(holders: DataFrame) -> DataFrame:
     return queue.select("name", "key", "number", "turn")
 
 
-def _settle_claims(claims: DataFrame, chunk_size: int) -> DataFrame:
+def _settle_claims(claims: DataFrame, chunk_size: int, stage: Stage) -> DataFrame:
     """One row per claim: the ``name`` that skips a number because of it, and the ``turn`` at which it does.
 
     Claims are settled in chunks of consecutive numbers. A chunk needs to know how many numbers its name skipped
@@ -75,7 +80,7 @@ def _settle_claims(claims: DataFrame, chunk_size: int) -> DataFrame:
             .agg(F.expr("count(turn) AS skips"))
             .select("name", "chunk", F.zeroifnull(F.sum("skips").over(earlier_chunks)).alias("recounted"))
         )
-        recounted = cut_lineage(chunks.join(counts, ["name", "chunk"]))
+        recounted = stage(chunks.join(counts, ["name", "chunk"]))
         chunks = recounted.selectExpr("name", "chunk", "claims", "recounted AS skipped_before")
         if recounted.where("recounted != skipped_before").isEmpty():
             return _skips(chunks)

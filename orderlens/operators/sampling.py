@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import TICKET_BITS
-from orderlens.operators.lookups import broadcast_if_small
+from orderlens.operators.lookups import computed_once
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _last_picks(rows: DataFrame, stratum: Column, place: Column, quota: Quota) -
         .where("wanted BETWEEN 1 AND in_band")
     )
     return (
-        tickets.join(broadcast_if_small(deciding_bands), ["stratum", "band"])
+        tickets.join(computed_once(deciding_bands), ["stratum", "band"])
         .withColumn("rank", F.row_number().over(bands.orderBy("place")))
         .where("rank = wanted")
         .selectExpr("stratum", "population", "sample_size", "place AS last_pick")
@@ -67,7 +67,7 @@ def _last_picks(rows: DataFrame, stratum: Column, place: Column, quota: Quota) -
 def stratified_sample(rows: DataFrame, by: Sequence[str], quota: Quota, ticket: Column, key: str) -> DataFrame:
     """Exactly the quota of every stratum, null strata included. ``weight`` is how many rows each pick stands for."""
     stratum, place = F.struct(*by), _place(ticket, F.col(key))
-    last_picks = broadcast_if_small(_last_picks(rows, stratum, place, quota))
+    last_picks = computed_once(_last_picks(rows, stratum, place, quota))
     picked = rows.withColumn("stratum", stratum).join(last_picks, "stratum").where(place <= F.col("last_pick"))
     weighted = picked.withColumn("weight", F.expr("population / sample_size"))
     return weighted.drop("stratum", "population", "sample_size", "last_pick")

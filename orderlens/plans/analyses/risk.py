@@ -7,9 +7,11 @@ from orderlens.defaults import HORIZON_WEEKS
 from orderlens.functions.dates import week_of
 from orderlens.functions.numeric import cents
 from orderlens.functions.risk_bands import is_red, report_status, risk_tier
+from orderlens.operators.lookups import join_salted
 from orderlens.operators.risk import attach_current_risk, bounded_risk_index, family_weekly_risk
 from orderlens.operators.risk_trends import backtest_persistence, project_statuses
 from orderlens.sources.tables import Source, read_open_lines, read_ratings, read_table
+from orderlens.sources.workspace import cut_lineage
 
 
 def supply_risk_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,10 +48,10 @@ def open_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     # Most of the report is older than any open line, and need not be shuffled.
     first_week = lines.agg(F.min("week_start_date")).scalar()
     recent = read_table(spark, source, "vulnerability").where(F.col("week_start_date") >= first_week)
-    statuses = recent.select("material", "week_start_date", "status").distinct()
+    statuses = cut_lineage(recent.select("material", "week_start_date", "status").distinct())
     red, value = is_red(), cents("gts_order")
     return (
-        lines.join(statuses, ["material", "week_start_date"], "left")
+        join_salted(lines, statuses, ["material", "week_start_date"])
         .groupBy("key_cust_num")
         .agg(
             F.expr("count(*) AS open_lines"),

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # Repeated jobs reuse their generated code, and no session has classes of its own to look for.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A checkpoint is removed from the shared folder once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state grows with the business, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from orderlens.sources.folders import Folder, join
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -54,6 +56,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         Folder(spark, folder).remove()
 
 
+@contextmanager
+def staging(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """A function that stores an intermediate table and returns a reader of it, which lasts until the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = join(folder, uuid.uuid4().hex)
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that reads them several times or in a loop."""
     shared_folder(rows.sparkSession)
