@@ -1,7 +1,8 @@
 """The chance that an order line is cut for supply reasons, from the risk reports published before its week.
 
-One week's backorder score is noisy and often missing, so the model reads a mean of the last few, each week
-counting half as much as the one after it. A line whose material has none of them gets a rate of its own.
+One week's backorder score is noisy and often missing, so the model reads those of the last three weeks and learns
+how much each counts. A missing week is filled in from its neighbours, and a line whose material has none of them
+gets a rate of its own.
 """
 
 from datetime import date
@@ -19,26 +20,24 @@ from orderlens.sources.folders import PathLike
 
 LOOKBACK_WEEKS = 3
 
+# The inverse hyperbolic sine tames a score far outside 0 to 100 and keeps the order of all.
 FEATURES = {
-    "backorder_risk": "coalesce(rint(recent_tenths / 10) / 100, 0)",
-    "unreported": "int(recent_tenths IS NULL)",
+    "last_week": "asinh(coalesce(score_1, 0) / 100)",
+    "in_place_of_last_week": "asinh(if(score_1 IS NULL, coalesce(score_2, score_3, 0), 0) / 100)",
+    "two_weeks_ago": "asinh(coalesce(score_2, score_1, score_3, 0) / 100)",
+    "three_weeks_ago": "asinh(coalesce(score_3, score_2, score_1, 0) / 100)",
+    "unreported": "int(coalesce(score_1, score_2, score_3) IS NULL)",
 }
 
 
 def _scores_known_by_week(report: DataFrame) -> DataFrame:
-    """Per material and ``order_week``: ``last_score``, from the week before, and the recent mean in tenths."""
+    """Per material and ``order_week``: ``score_1`` from the week before, ``score_2`` from the one before that, ..."""
     scores = assessed_rows(report).where("backorder_risk_score IS NOT NULL")
-    scores = scores.select("material", "week_start_date", "backorder_risk_score").distinct()
-    # Whole tenths and whole weights add up exactly, in any order.
-    tenths = "bigint(rint(10 * least(greatest(backorder_risk_score, 0), 100)))"
-    weight = f"shiftleft(1, {LOOKBACK_WEEKS} - age)"
+    ages = range(1, LOOKBACK_WEEKS + 1)
     return (
         scores.withColumn("age", F.explode(steps(1, LOOKBACK_WEEKS)))
         .groupBy("material", F.expr("date_add(week_start_date, 7 * age) AS order_week"))
-        .agg(
-            F.expr("max(backorder_risk_score) FILTER (WHERE age = 1) AS last_score"),
-            F.expr(f"sum({weight} * {tenths}) / sum({weight}) AS recent_tenths"),
-        )
+        .agg(*(F.expr(f"max(backorder_risk_score) FILTER (WHERE age = {age}) AS score_{age}") for age in ages))
     )
 
 
@@ -63,7 +62,7 @@ def fit(history: DataFrame, report: DataFrame, cutoff: date, model_dir: PathLike
 def score(history: DataFrame, report: DataFrame, model_dir: PathLike) -> DataFrame:
     """Per uncancelled sale: ``cut_probability``, ``was_cut``, and the ``last_score`` or 0."""
     chance = probability(history.sparkSession, model_dir).alias("cut_probability")
-    last_score = F.expr("coalesce(last_score, 0) AS last_score")
+    last_score = F.expr("coalesce(score_1, 0) AS last_score")
     return _with_features(history, report).select("line_id", chance, "was_cut", last_score)
 
 

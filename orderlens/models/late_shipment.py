@@ -2,11 +2,14 @@
 
 It depends on how far the plan already overshoots the request, on whether the delivery is blocked, and on how much
 more than others the material has slipped behind its plans.
+
+Days are measured from the training lines' median and then compressed, so that a date that is years off cannot
+dominate the fit. The compression keeps their order: no two differences become equal.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.logistic import fit_logistic, probability, ranking_quality
@@ -14,16 +17,17 @@ from orderlens.models.store import PRIOR_LINES, Part
 from orderlens.operators.lookups import join_salted
 from orderlens.sources.folders import PathLike
 
-_SLIPS = Part("material_slips", "material string, slip_days bigint, slip_lines bigint")
+_SLIPS = Part("material_slips", "material string, slip_tenths bigint, slip_lines bigint")
+_MEDIANS = Part("medians", "overshoot double, slip double")
+
+# Up to about this many days from the median, compressed days are nearly proportional to days.
+LINEAR_DAYS = 14
+
+FEATURES = ("overshoot", "blocked", "usual_slip")
 
-# Differences of more days than this tell nothing further, and are mostly errors in the data.
-MAX_DAYS = 14
 
-FEATURES = {
-    "overshoot": f"least(greatest(plan_after_request, -{MAX_DAYS}), {MAX_DAYS})",
-    "blocked": "int(delv_hdr_blk_cd IS NOT NULL)",
-    "usual_slip": f"coalesce(rint(10 * (slip_days - slip_lines * mean_slip) / (slip_lines + {PRIOR_LINES})) / 10, 0)",
-}
+def _compressed(days: str, median: float) -> Column:
+    return LINEAR_DAYS * F.asinh((F.col(days) - median) / LINEAR_DAYS)
 
 
 def _planned(history: DataFrame) -> DataFrame:
@@ -36,30 +40,44 @@ def _planned(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({name: F.expr(definition) for name, definition in FEATURES.items()})
+def _with_features(lines: DataFrame, median_overshoot: float) -> DataFrame:
+    usual_slip = f"coalesce(rint((slip_tenths - slip_lines * mean_slip) / (slip_lines + {PRIOR_LINES})) / 10, 0)"
+    return lines.withColumns(
+        {
+            "overshoot": _compressed("plan_after_request", median_overshoot),
+            "blocked": F.expr("int(delv_hdr_blk_cd IS NOT NULL)"),
+            "usual_slip": F.expr(usual_slip),
+        }
+    )
 
 
 def _with_slip_record(lines: DataFrame, slips: DataFrame) -> DataFrame:
-    mean = slips.selectExpr("sum(slip_days) / sum(slip_lines)").scalar()
+    mean = slips.selectExpr("sum(slip_tenths) / sum(slip_lines)").scalar()
     return join_salted(lines, slips, ["material"]).withColumn("mean_slip", mean)
 
 
 def fit(history: DataFrame, cutoff: date, model_dir: PathLike) -> None:
     """Learn from the lines that were both ordered and shipped before ``cutoff``."""
-    slip = F.expr(f"least(greatest(datediff(fst_actl_ship_dt, fst_plan_gi_dt), -{MAX_DAYS}), {MAX_DAYS})")
     lines = _planned(history).where((F.col("ordr_matl_alloc_dt") < cutoff) & (F.col("fst_actl_ship_dt") < cutoff))
-    slips = lines.groupBy("material").agg(F.sum(slip).alias("slip_days"), F.expr("count(*) AS slip_lines"))
+    lines = lines.withColumn("slip", F.datediff("fst_actl_ship_dt", "fst_plan_gi_dt"))
+    # Spark's exact median counts each distinct value, and these are whole days.
+    medians = lines.agg(*(F.zeroifnull(F.median(days)) for days in ("plan_after_request", "slip")))
+    medians = _MEDIANS.write(medians.toDF("overshoot", "slip"), model_dir).first()
+
+    # Whole tenths of a day add up exactly, in any order.
+    slip = F.rint(10 * _compressed("slip", medians.slip)).cast("long")
+    slips = lines.groupBy("material").agg(F.sum(slip).alias("slip_tenths"), F.expr("count(*) AS slip_lines"))
     lines = _with_slip_record(lines, _SLIPS.write(slips, model_dir))
     # A training line is left out of its own material's record, or the feature would give its outcome away.
-    lines = lines.withColumns({"slip_days": F.col("slip_days") - slip, "slip_lines": F.expr("slip_lines - 1")})
-    fit_logistic(_with_features(lines), list(FEATURES), "was_late", model_dir)
+    lines = lines.withColumns({"slip_tenths": F.col("slip_tenths") - slip, "slip_lines": F.expr("slip_lines - 1")})
+    fit_logistic(_with_features(lines, medians.overshoot), FEATURES, "was_late", model_dir)
 
 
 def score(history: DataFrame, model_dir: PathLike) -> DataFrame:
     """Per line with all three planning dates: ``late_probability``, ``was_late`` and ``plan_after_request``."""
     spark = history.sparkSession
-    lines = _with_features(_with_slip_record(_planned(history), _SLIPS.read(spark, model_dir)))
+    lines = _with_slip_record(_planned(history), _SLIPS.read(spark, model_dir))
+    lines = _with_features(lines, _MEDIANS.read(spark, model_dir).first().overshoot)
     chance = probability(spark, model_dir).alias("late_probability")
     return lines.select("line_id", chance, "was_late", "plan_after_request")
 

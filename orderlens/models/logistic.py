@@ -1,13 +1,14 @@
-"""Logistic regression on coarse features, and the ranking quality of its scores."""
+"""Logistic regression on the distinct feature values of order lines, and the exact ranking quality of its scores."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.models.store import Part
+from orderlens.operators.ranking import running_total
 from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import small_table, write_table
 
@@ -17,24 +18,26 @@ _INTERCEPT = "intercept"
 # Just enough to keep the coefficients finite when a feature separates the outcomes perfectly.
 REGULARISATION = 1e-4
 
-# Scores are compared to this many decimals, which bounds the histogram that the ranking quality comes from.
-SCORE_DECIMALS = 4
+# Tasks finish in any order, which moves the last digits of the optimiser's sums. Those digits are not stored.
+COEFFICIENT_DECIMALS = 6
+
+# Scores are ranked block by block, this many blocks to one unit of score. That only splits the work.
+BLOCKS_PER_UNIT = 10_000
 
 
 def fit_logistic(lines: DataFrame, features: Sequence[str], outcome: str, model_dir: PathLike) -> None:
     """Fit and store a model of the boolean ``outcome``. Unless both outcomes occur, it gives every line 0.5.
 
-    The features must be rounded and bounded. The lines then reduce to a small weighted table in one pass, and the
-    optimiser iterates over that table instead of the history.
+    Lines with the same features become one weighted row, and the optimiser iterates over those on all executors.
     """
     cells = lines.groupBy(*features, F.col(outcome).cast("double").alias("label")).agg(F.expr("count(*) AS lines"))
-    # Sorting fixes the order of the optimiser's sums, so the same lines always give the same coefficients.
-    cells = write_table(cells.repartition(1).sortWithinPartitions(*features, "label"), model_dir, "training_cells")
+    cells = write_table(cells, model_dir, "training_cells")
     terms = dict.fromkeys([_INTERCEPT, *features], 0.0)
     if cells.selectExpr("min(label) < max(label)").first()[0]:
         learner = LogisticRegression(weightCol="lines", regParam=REGULARISATION)
         model = learner.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-        terms = dict(zip(terms, [model.intercept, *model.coefficients.toArray().tolist()], strict=True))
+        fitted = [model.intercept, *model.coefficients.toArray().tolist()]
+        terms = {term: round(value, COEFFICIENT_DECIMALS) for term, value in zip(terms, fitted, strict=True)}
     _COEFFICIENTS.write(small_table(lines.sparkSession, terms.items(), _COEFFICIENTS.schema), model_dir)
 
 
@@ -50,15 +53,16 @@ def ranking_quality(scored: DataFrame, scores: Mapping[str, str], outcome: str)
 
     Lines without an outcome are left out. The area is null unless both outcomes occur.
     """
-    by_name = ", ".join(f"'{name}', rint(double({score}) * 1e{SCORE_DECIMALS})" for name, score in scores.items())
+    by_name = ", ".join(f"'{name}', double({score})" for name, score in scores.items())
     histogram = (
         scored.where(f"{outcome} IS NOT NULL")
         .selectExpr(outcome, f"explode(map({by_name})) AS (predictor, score)")
         .groupBy("predictor", "score")
         .agg(F.expr(f"count_if({outcome}) AS hits"), F.expr(f"count_if(NOT {outcome}) AS misses"))
-        .withColumn("misses_so_far", F.sum("misses").over(Window.partitionBy("predictor").orderBy("score")))
+        .withColumn("band", F.floor(F.asinh("score") * BLOCKS_PER_UNIT))
     )
-    return histogram.groupBy("predictor").agg(
+    ranked = running_total(histogram, "misses", "misses_so_far", by=["predictor"], blocks=["band"], order=["score"])
+    return ranked.groupBy("predictor").agg(
         F.expr("sum(hits + misses) AS lines"),
         F.expr("try_divide(sum(hits * (misses_so_far - misses / 2)), double(sum(hits)) * sum(misses)) AS roc_area"),
     )
