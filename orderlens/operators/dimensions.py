@@ -1,15 +1,12 @@
 """Views of the dimension tables, and their attributes under the names that the order tables give them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.lookups import join_salted
 
-# Each site adds eight columns to the order book, so a longer list is a mistake in the site table.
-MAX_STOCK_SITES = 500
-
 FAMILY_ATTRIBUTES = ("material_parent_desc", "each_upc", "case_upc", "gbu", "franchise", "brand")
 
 # The columns that each order table derives from the dimensions.
@@ -105,12 +102,11 @@ def site_roles(locations: DataFrame) -> DataFrame:
     return centres.unionByName(factories)
 
 
-def stock_sites(locations: DataFrame) -> list[str]:
-    """The codes of the distribution centres, which name the order book's stock columns."""
-    codes = distribution_centres(locations).select("plnt_cd").orderBy("plnt_cd").limit(MAX_STOCK_SITES + 1).collect()
-    if len(codes) > MAX_STOCK_SITES:
-        raise ValueError(f"the order book cannot have stock columns for more than {MAX_STOCK_SITES} sites")
-    return [row.plnt_cd for row in codes]
+def stock_sites(locations: DataFrame, chosen: Sequence[str] | None = None) -> list[str]:
+    """The sites that get stock columns in the order book: the ``chosen`` ones, by default all distribution centres."""
+    if chosen is not None:
+        return list(dict.fromkeys(chosen))
+    return sorted(row.plnt_cd for row in distribution_centres(locations).select("plnt_cd").collect())
 
 
 def lane_leads(locations: DataFrame) -> DataFrame:

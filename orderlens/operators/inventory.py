@@ -22,11 +22,17 @@ def _distinct_lots(lots: DataFrame, *columns: Column | str) -> DataFrame:
     return lots.select("lot_id", "material", "qty_eaches", *columns).distinct()
 
 
+def _sum_of(terms: Sequence[str]) -> str:
+    """A sum nested by halves, since a chain of hundreds of terms would overflow Spark's stack."""
+    half = len(terms) // 2
+    return f"({_sum_of(terms[:half])} + {_sum_of(terms[half:])})" if half else terms[0]
+
+
 def add_cases_and_totals(stock: DataFrame, sites: Sequence[str]) -> DataFrame:
     """Complete the stock columns from the sites' eaches and ``case_pack_size``: network totals, then cases."""
 
     def network(metric: str) -> Column:
-        return F.expr(" + ".join(["0D", *(f"`{StockColumn(site, metric, 'ea').name}`" for site in sites)]))
+        return F.expr(_sum_of(["0D", *(StockColumn(site, metric, "ea").name for site in sites)]))
 
     totalled = stock.withColumns({"total_atp_ea": network("atp"), "network_in_transit_ea": network("in_transit")})
     cases = [name for name, _, _ in stock_fields(sites) if name.endswith("_cs")]
@@ -96,6 +102,12 @@ def inbound_schedule(points: DataFrame, lots: DataFrame, as_of: date, weeks: int
     return expect_receipts(grid, F.zeroifnull(F.try_element_at("by_week", "inbound_week"))).to(INBOUND_SCHEDULE.schema)
 
 
+def first_weeks(schedule: DataFrame, weeks: int) -> DataFrame:
+    """The rows of an inbound schedule that fall in its first ``weeks``."""
+    last_day = schedule.agg(F.date_add(F.min("inbound_week"), 7 * weeks - 1)).scalar()
+    return schedule.where(F.col("inbound_week") <= last_day)
+
+
 def reconcile_stock_readings(order_book: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per material and site, the range of ATP figures that open lines report, beside the snapshot's figure.
 

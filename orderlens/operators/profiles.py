@@ -31,7 +31,9 @@ def _by_column(table: DataFrame, aggregate: Callable[[T.StructField], str]) -> C
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """The row count and a sum of row hashes: blind to row order, but not to a lost, added or changed row."""
-    row_hash = f"CAST(xxhash64({', '.join(map(_quoted, columns))}) AS DECIMAL(28))"
+    # Spark's hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
+    cells = ", ".join(f"{column} IS NULL, {column}" for column in map(_quoted, columns))
+    row_hash = f"CAST(xxhash64({cells}) AS DECIMAL(28))"
     return F.expr(f"count(*) || '/' || coalesce(sum({row_hash}), 0)")
 
 
@@ -83,7 +85,7 @@ def data_dictionary(spark: SparkSession, tables: Tables) -> DataFrame:
     for name, table in tables.items():
         for position, field in enumerate(table.schema, start=1):
             example, stock = examples[name][field.name], stock_column_of(name, field.name)
-            site, unit = (stock.site, UNITS[stock.unit]) if stock else (None, None)
+            site, unit = (stock.site, UNITS[stock.unit]) if stock and stock.is_plainly_named else (None, None)
             column = (name, field.name, position, type_name(field.dataType))
             entries.append((*column, example is not None, example, site, unit, describe_column(name, field.name)))
     return small_table(spark, entries, _ENTRY)

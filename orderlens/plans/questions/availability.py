@@ -11,6 +11,8 @@ from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import percent
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, ROW_KEY, distinct_rows
 from orderlens.operators.filters import matching, on_latest
+from orderlens.operators.inventory import first_weeks
+from orderlens.operators.lookups import broadcast_if_small
 from orderlens.operators.ranking import first_rows, ordered
 from orderlens.sources.tables import Source, read_table
 
@@ -48,7 +50,8 @@ def atp_by_dc_for_sku(
     spark: SparkSession, source: Source, *, material: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """The stock available to promise at each distribution centre, for one ``material`` or the whole catalog."""
-    stock = read_table(spark, source, "atp_snapshot").join(read_table(spark, source, "dim_product"), "material")
+    products = matching(read_table(spark, source, "dim_product"), material=material).select("material", "material_desc")
+    stock = read_table(spark, source, "atp_snapshot").join(broadcast_if_small(products), "material")
     listing = matching(stock, material=material).select("material", "material_desc", "dc", "atp_eaches", "atp_cases")
     return first_rows(listing, "material", "dc", limit=limit)
 
@@ -57,8 +60,6 @@ def inbound_qty_next_4_weeks(
     spark: SparkSession, source: Source, *, weeks: int = 4, material: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """The cases due in the schedule's first ``weeks``, for one ``material`` or for all."""
-    schedule = read_table(spark, source, "inbound_schedule")
-    last_day = schedule.agg(F.date_add(F.min("inbound_week"), 7 * weeks - 1)).scalar()
-    due = matching(schedule, material=material).where(F.col("inbound_week") <= last_day)
+    due = matching(first_weeks(read_table(spark, source, "inbound_schedule"), weeks), material=material)
     listing = due.select("material", "dc", "inbound_week", "inbound_qty_cases")
     return first_rows(listing, "material", "dc", "inbound_week", limit=limit)

@@ -1,6 +1,6 @@
 """The declared layouts of all tables: three dimensions, six facts and three raw feeds."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from orderlens.sources.layouts.dimensions import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT
 from orderlens.sources.layouts.layout import Layout
@@ -28,13 +28,17 @@ FACT_TABLES = tuple(layout.name for layout in _FACTS)
 DATASET_TABLES = DIMENSION_TABLES + FACT_TABLES
 
 UNDOCUMENTED = "Not documented yet."
-_COLUMN_DESCRIPTIONS = {layout.name: layout.descriptions for layout in (*LAYOUTS.values(), *_WIDENED)}
+_WIDEST = LAYOUTS | {layout.name: layout for layout in _WIDENED}
+_COLUMN_DESCRIPTIONS = {name: layout.descriptions for name, layout in _WIDEST.items()}
 
 
-def layout_for(table: str, columns: Iterable[str]) -> Layout:
-    """A table's declared layout. The order book's has stock columns for the sites that occur in ``columns``."""
-    sites = sites_among(columns) if table == SHIPMENTS.name else []
-    return LAYOUTS[table].plus(*stock_fields(sites)) if sites else LAYOUTS[table]
+def layout_for(table: str, columns: Collection[str]) -> Layout:
+    """A table's declared layout, with those optional columns and sites' stock columns that occur in ``columns``."""
+    layout = LAYOUTS[table]
+    if table == SHIPMENTS.name and (sites := sites_among(columns)):
+        return layout.plus(*stock_fields(sites))
+    further = {name.lower() for name in columns}.difference(layout.columns)
+    return layout.plus(*(field for field in _WIDEST[table].fields if field[0] in further))
 
 
 def describe_table(table: str) -> str:

@@ -1,6 +1,13 @@
-"""The order book's stock columns, named ``{site}_{metric}_{unit}`` and repeated for every distribution centre."""
+"""The order book's stock columns, named ``{site}_{metric}_{unit}`` and repeated for every distribution centre.
+
+Column names ignore case, but site codes do not and may hold anything. A code of capitals and digits is simply
+lower-cased. In any other, a small letter gets an underscore before it, and another character becomes its code point
+between underscores: ``va14`` is ``_v_a14`` and ``VA-27`` is ``va_45_27``. Every site thus has names of its own, from
+which its code can be read back.
+"""
 
 import re
+import sys
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -26,7 +33,22 @@ NETWORK_TOTALS: tuple[Field, ...] = (
     ("network_in_transit_ea", DOUBLE, "Eaches on their way to any distribution centre."),
 )
 
-_NAME = re.compile(rf"(?!total_|network_)([a-z0-9]+)_({'|'.join(METRICS)})_({'|'.join(UNITS)})")
+_NAME = re.compile(rf"((?:[a-z0-9]|_[a-z]|_[0-9]{{1,7}}_)*)_({'|'.join(METRICS)})_({'|'.join(UNITS)})")
+
+# The first words of the network totals must not be those of a site's columns.
+_ESCAPED = re.compile(r"([a-z])|[^A-Z0-9]|^(?=(?:TOTAL|NETWORK)\Z).")
+_ESCAPE = re.compile(r"_([A-Z])|_([0-9]+)_")
+
+
+def _prefix(site: str) -> str:
+    return _ESCAPED.sub(lambda found: f"_{found[1]}" if found[1] else f"_{ord(found[0])}_", site).lower()
+
+
+def _site(prefix: str) -> str:
+    def unescaped(found: re.Match) -> str:
+        return found[1].lower() if found[1] else chr(min(int(found[2]), sys.maxunicode))
+
+    return _ESCAPE.sub(unescaped, prefix.upper())
 
 
 class StockColumn(NamedTuple):
@@ -38,11 +60,15 @@ class StockColumn(NamedTuple):
     def parse(cls, name: str) -> "StockColumn | None":
         """The parts of a stock column's name, or None for any other column."""
         match = _NAME.fullmatch(name.lower())
-        return cls(match[1].upper(), match[2], match[3]) if match else None
+        return cls(_site(match[1]), match[2], match[3]) if match and _prefix(_site(match[1])) == match[1] else None
 
     @property
     def name(self) -> str:
-        return f"{self.site.lower()}_{self.metric}_{self.unit}"
+        return f"{_prefix(self.site)}_{self.metric}_{self.unit}"
+
+    @property
+    def is_plainly_named(self) -> bool:
+        return _prefix(self.site).isalnum()
 
     @property
     def description(self) -> str:

@@ -38,7 +38,10 @@ def table_names(spark: SparkSession, source: Source) -> list[str]:
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One table with its declared schema. The order book has stock columns for the sites that it was stored with."""
+    """One table with its declared schema. The order book has stock columns for the sites that it was stored with.
+
+    A job that passes a table on reads it with ``read_whole_tables``, which keeps any further columns too.
+    """
     if isinstance(source, Mapping):
         return source[name]
     path = table_path(source, name)
@@ -69,6 +72,22 @@ def read_tables(spark: SparkSession, source: Source, names: Iterable[str] = DATA
     return {name: read_table(spark, source, name) for name in names}
 
 
+def read_whole_tables(
+    spark: SparkSession, source: Source, names: Iterable[str] = DATASET_TABLES
+) -> dict[str, DataFrame]:
+    """Tables with every stored column: the declared ones with their declared types, and then the others as stored."""
+    if isinstance(source, Mapping):
+        return read_tables(spark, source, names)
+
+    def read_whole(name: str) -> DataFrame:
+        stored = spark.read.parquet(table_path(source, name)).schema
+        declared = layout_for(name, stored.names).schema
+        others = [field for field in stored if field.name.lower() not in declared.names]
+        return spark.read.schema(StructType([*declared, *others])).parquet(table_path(source, name))
+
+    return run_concurrently(spark, {name: partial(read_whole, name) for name in names})
+
+
 def discover_tables(spark: SparkSession, source: Source, among: Collection[str] | None = None) -> dict[str, DataFrame]:
     """Every table of a source, or those ``among`` some names, with the columns that it really has."""
     names = [name for name in table_names(spark, source) if among is None or name in among]
@@ -86,16 +105,18 @@ def register_views(tables: Tables) -> None:
 
 
 def output_folder(spark: SparkSession, source: Source, output_dir: PathLike | None, job: str) -> str:
-    """Where a job writes: ``output_dir``, unless that would replace its input, or else a new shared folder."""
+    """Where a job writes: ``output_dir``, unless that would touch its input, or else a new shared folder."""
     if output_dir is None:
         return new_folder(spark, job)
     if isinstance(source, Mapping):
         inputs = {file.rpartition("/")[0] for table in source.values() for file in table.inputFiles()}
     else:
-        inputs = {source}
-    target = join(Folder(spark, output_dir).address(), "")
-    if any(join(Folder(spark, folder).address(), "").startswith(target) for folder in inputs):
+        inputs = {source, *(table_path(source, name) for name in table_names(spark, source))}
+    target, *addresses = (join(Folder(spark, folder).address(), "") for folder in (output_dir, *inputs))
+    if any(address.startswith(target) for address in addresses):
         raise ValueError(f"the output folder {output_dir} holds the input of {job}; choose another")
+    if any(target.startswith(address) for address in addresses if address.endswith(join(SUFFIX, ""))):
+        raise ValueError(f"the output folder {output_dir} lies inside an input table of {job}; choose another")
     return join(output_dir)
 
 

@@ -20,6 +20,9 @@ from orderlens.synthesis.supply import with_usable_packs
 
 LINES_PER_ORDER = 4
 
+# Each site's stock is drawn in a step of its own. More sites than this share steps, to keep the plan shallow.
+STOCK_STEPS = 32
+
 # The shares of cut lines with each rejection code; the rest have none.
 REJECTIONS_OF_CUT_LINES = {"ZA": 0.08, "ZB": 0.04, "ZC": 0.03}
 
@@ -65,8 +68,9 @@ def draw_open_lines(catalog: Catalog, ratings: DataFrame, count: int, settings:
 def as_order_book(lines: DataFrame, count: int, sites: Sequence[str], settings: Settings) -> DataFrame:
     """The ``count`` lines of ``draw_open_lines`` at the order book's full width, with stock columns for ``sites``."""
     draws = _draws(settings)
-    for site in sites:
-        lines = compiled_apart(lines).withColumns(_stock_seen(draws, site))
+    for step in range(min(len(sites), STOCK_STEPS)):
+        stock = {name: drawn for site in sites[step::STOCK_STEPS] for name, drawn in _stock_seen(draws, site).items()}
+        lines = compiled_apart(lines).withColumns(stock)
     lines = compiled_apart(lines).withColumns(_paperwork(draws, count, settings))
     lines = add_cases_and_totals(compiled_apart(lines), sites)
     return order_book_layout(compiled_apart(lines), settings.as_of)
