@@ -15,7 +15,7 @@ from orderlens.functions.dates import Period, date_label, monday_of, week_of
 from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families
-from orderlens.operators.grids import for_each_value, for_each_week, spread
+from orderlens.operators.grids import for_each_value, for_each_week, spread_by_date
 from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
@@ -61,7 +61,7 @@ def for_each_run(weeks: DataFrame, window: Period) -> DataFrame:
     """Repeat each of the ``family_weeks`` for its runs within the window. Nothing after this needs a shuffle."""
     days = F.expr("explode(sequence(week_start_date, date_add(week_start_date, 6)))")
     return (
-        spread(weeks, "parent_code")
+        spread_by_date(weeks, "week_start_date", Period(monday_of(window.start), window.end), "parent_code", days=7)
         .withColumn("calendar_dt", days)
         .where(window.holds("calendar_dt"))
         .withColumn("monthyear", date_label("calendar_dt", "monthyear"))
@@ -102,7 +102,7 @@ def _observed_weeks(allocation: DataFrame, groups: DataFrame) -> DataFrame:
     )
     runs = allocation.where(F.col("period").isin(*ALLOCATION_RUNS))
     return (
-        look_up(runs, groups.withColumn("listed", F.lit(True)), ["customer_group"])
+        look_up(runs, broadcast_if_small(groups).withColumn("listed", F.lit(True)), ["customer_group"])
         .groupBy(*RUN_KEY)
         .agg(observation.alias("observed"))
         .groupBy("parent_code", week_of("calendar_dt").alias("week_start_date"))
@@ -117,7 +117,7 @@ def replan_allocation(
 
     The sparse rows are joined by the week, before the grid fans out, so the dense rows are never shuffled.
     """
-    groups = broadcast_if_small(customer_groups(customers))
+    groups = customer_groups(customers)
     observed = _observed_weeks(allocation.where(window.holds("calendar_dt")), groups)
     weeks = family_weeks(products, ratings, window).join(observed, ["parent_code", "week_start_date"], "left")
     this_run = F.expr("try_element_at(by_run, struct(calendar_dt, period))")

@@ -14,7 +14,7 @@ from orderlens.functions.arrays import running_states
 from orderlens.functions.dates import Period, date_label, monday_of, weeks_after, weeks_ending
 from orderlens.functions.numeric import ColumnOrName, clip
 from orderlens.functions.risk_bands import report_status, risk_tier
-from orderlens.operators.grids import for_each_week, spread
+from orderlens.operators.grids import for_each_week, spread, spread_by_date
 from orderlens.sources.layouts import RATED_VULNERABILITY
 
 # The risk assumed for a material's week without a rating, and where there are no ratings to average at all.
@@ -106,15 +106,17 @@ def risk_by_report_week(
     materials = attach_weekly_risk(products, ratings.where(past.holds("week_start_date")))
     materials = spread(materials.withColumn("carried", risk_on(this_week, mean_now)), "material")
 
-    grid = for_each_week(materials, "week_start_date", Period(past.start, weeks_after(as_of, horizon_weeks).end))
+    reported = Period(past.start, weeks_after(as_of, horizon_weeks).end)
+    grid = for_each_week(materials, "week_start_date", reported)
     grid = grid.withColumn("report_week", F.least("week_start_date", this_week))
     projected = F.when(F.expr("week_start_date > report_week"), clip(F.col("carried") + jitter, 0.0, 1.0))
-    return grid.withColumns(
+    rated = grid.withColumns(
         {
             "horizon_offset": F.expr("datediff(week_start_date, report_week) DIV 7"),
             "risk_index": projected.otherwise(risk_on("week_start_date")),
         }
     ).drop("risk_by_week", "carried")
+    return spread_by_date(rated, "week_start_date", reported, "material", days=7)
 
 
 def risk_report_layout(weeks: DataFrame) -> DataFrame:

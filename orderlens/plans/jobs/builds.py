@@ -1,6 +1,6 @@
 """Building the six fact tables from the raw feeds, one by one or as a whole data set."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,7 +16,7 @@ from orderlens.operators.order_book import open_order_book
 from orderlens.operators.risk import risk_by_report_week, risk_report_layout
 from orderlens.quality.report import report_failures, store_outcomes
 from orderlens.quality.suites import check_tables
-from orderlens.session import run_concurrently
+from orderlens.session import parallelism, run_concurrently
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DIMENSION_TABLES
 from orderlens.sources.tables import (
@@ -25,23 +25,28 @@ from orderlens.sources.tables import (
     read_ratings,
     read_table,
     read_tables,
+    read_whole_tables,
     row_counts,
     write_table,
 )
 
 
-def _order_book(spark: SparkSession, source: Source, as_of: date, with_stock: bool = True) -> DataFrame:
+def _order_book(
+    spark: SparkSession, source: Source, as_of: date, sites: Sequence[str] | None, with_stock: bool = True
+) -> DataFrame:
     feed, products, customers = read_tables(spark, source, ["order_feed", "dim_product", "dim_customer"]).values()
     if with_stock:
-        sites = stock_sites(read_table(spark, source, "dim_location"))
+        sites = stock_sites(read_table(spark, source, "dim_location"), sites)
         products = with_site_stock(products, read_table(spark, source, "stock_lots"), sites)
     return open_order_book(feed, products, customers, as_of)
 
 
 def _history(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, ["order_feed", *DIMENSION_TABLES])
-    # Reports select by plan date. In files sorted by it, Parquet's statistics skip the pages of other periods.
-    return order_history(*tables.values(), read_ratings(spark, source)).sortWithinPartitions("fst_plan_gi_dt")
+    history = order_history(*tables.values(), read_ratings(spark, source))
+    # Reports select by plan date. Where each file holds one stretch of dates, Parquet's statistics skip the others.
+    by_date = history.repartitionByRange(parallelism(spark), "fst_plan_gi_dt", "line_id")
+    return by_date.sortWithinPartitions("fst_plan_gi_dt")
 
 
 def _allocation(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
@@ -71,12 +76,13 @@ def build_open_order_book(
     *,
     as_of: date = AS_OF,
     with_stock: bool = False,
+    sites: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write ``shipments``: the feed's open lines, scheduled, confirmed in whole cases and valued at list price.
 
-    ``with_stock`` adds the stock columns of every distribution centre, from the warehouse lots.
+    ``with_stock`` adds stock columns from the warehouse lots, for ``sites`` or else for every distribution centre.
     """
-    return _store(_order_book(spark, source, as_of, with_stock), source, output_dir, "shipments").select(
+    return _store(_order_book(spark, source, as_of, sites, with_stock), source, output_dir, "shipments").select(
         "line_id",
         "material",
         "key_cust_num",
@@ -152,27 +158,30 @@ def refresh_dataset(
     output_dir: PathLike | None = None,
     *,
     as_of: date = AS_OF,
+    sites: Sequence[str] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild all six fact tables, store them with the dimensions, and run every structural check on the result.
 
     Returns each table's ``row_count`` and, for the order tables, the lines that name no known product. A table
     has ``passed`` if it has rows and no such lines. The outcome of every check is stored as ``check_results``.
+    The order book has stock columns for ``sites``, by default for every distribution centre.
     """
     folder = output_folder(spark, source, output_dir, "dataset")
     builders = {
         "historical": partial(_history, spark, source),
-        "shipments": partial(_order_book, spark, source, as_of),
+        "shipments": partial(_order_book, spark, source, as_of, sites),
         "allocation": partial(_allocation, spark, source, as_of),
         "vulnerability": partial(_risk_report, spark, source, as_of),
         "atp_snapshot": partial(_stock_table, spark, source, as_of, atp_snapshot),
         "inbound_schedule": partial(_stock_table, spark, source, as_of, inbound_schedule),
-    } | {name: partial(read_table, spark, source, name) for name in DIMENSION_TABLES}
+    }
+    dimensions = read_whole_tables(spark, source, DIMENSION_TABLES)
 
     def store(name: str) -> DataFrame:
-        return write_table(builders[name](), folder, name)
+        return write_table(builders[name]() if name in builders else dimensions[name], folder, name)
 
-    stored = run_concurrently(spark, {name: partial(store, name) for name in builders})
+    stored = run_concurrently(spark, {name: partial(store, name) for name in (*builders, *dimensions)})
     outcomes, failures = store_outcomes(check_tables(stored), folder)
     report_failures(failures, strict)
 

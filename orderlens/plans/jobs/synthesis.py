@@ -4,6 +4,7 @@ A single table follows the planners' ratings and is only drawn when it is read.
 written at its full width. The same ``settings`` give the same rows, however the input is split.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from orderlens.sources.tables import (
     read_ratings,
     read_table,
     read_tables,
+    read_whole_tables,
     write_table,
     write_tables,
 )
@@ -42,10 +44,10 @@ from orderlens.synthesis.risk import SCORES, draw_ratings, draw_risk_report
 from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings, Volume
 from orderlens.synthesis.supply import (
     draw_demand,
+    draw_inventory_tables,
     draw_receipts,
     draw_runs,
     draw_stock,
-    draw_inventory_tables,
     with_usable_packs,
 )
 
@@ -99,7 +101,7 @@ def synthesize_order_history(
     count = Volume.for_catalog(catalog.products.size).history_lines if lines is None else lines
     drawn = draw_history_lines(catalog, read_ratings(spark, source), count, settings)
     if output_dir is not None:
-        _store(spark, source, output_dir, historical=as_history(drawn, settings))
+        _store(spark, source, output_dir, historical=as_history(drawn, count, settings))
     return drawn.selectExpr(
         "line_id",
         "material",
@@ -199,6 +201,7 @@ def synthesize_dataset(
     *,
     volume: Volume | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    sites: Sequence[str] | None = None,
     with_incidents: bool = True,
     with_csv: bool = False,
     strict: bool = False,
@@ -206,13 +209,14 @@ def synthesize_dataset(
     """Write a whole data set around the source's dimensions, with one risk story behind all six fact tables.
 
     The five incidents are planted unless switched off, and the structural and incident checks run on what was
-    written. Returns each table's ``row_count`` and its rows that name something the dimensions lack.
+    written. Returns each table's ``row_count`` and its rows that name something the dimensions lack. The order
+    book has stock columns for ``sites``, by default for every distribution centre.
     """
     folder = output_folder(spark, source, output_dir, "dataset")
-    dimensions = read_tables(spark, source, DIMENSION_TABLES)
+    dimensions = read_whole_tables(spark, source, DIMENSION_TABLES)
     with scratch_folder(spark, "synthesis") as scratch:
         ratings = write_table(draw_ratings(dimensions["dim_product"], settings), scratch, "ratings")
-        drawn = draw_facts(*dimensions.values(), ratings, volume, settings) | dimensions
+        drawn = draw_facts(*dimensions.values(), ratings, volume, settings, sites) | dimensions
         changed, incidents = {}, []
         if with_incidents:
             # Three incidents search the history by columns that are costly to draw. The other tables are searched

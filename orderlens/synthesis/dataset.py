@@ -1,5 +1,7 @@
 """The six fact tables of a synthetic data set, drawn from one table of ratings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orderlens.operators.dimensions import stock_sites
@@ -21,6 +23,7 @@ def draw_facts(
     ratings: DataFrame,
     volume: Volume | None,
     settings: Settings,
+    sites: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """The fact tables at their full width, each drawn only when it is read and only in the columns that are read.
 
@@ -31,12 +34,15 @@ def draw_facts(
     open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
     runs = draw_runs(products, ratings, settings)
 
+    def history() -> DataFrame:
+        return as_history(draw_history_lines(catalog, ratings, history_lines, settings, runs), history_lines, settings)
+
     def order_book() -> DataFrame:
         lines = draw_open_lines(catalog, ratings, open_lines, settings)
-        return as_order_book(lines, open_lines, stock_sites(locations), settings)
+        return as_order_book(lines, open_lines, stock_sites(locations, sites), settings)
 
     wide_tables = {
-        "historical": lambda: as_history(draw_history_lines(catalog, ratings, history_lines, settings, runs), settings),
+        "historical": history,
         "shipments": order_book,
         "allocation": lambda: draw_demand(runs, customers, settings),
         "vulnerability": lambda: compiled_apart(draw_risk_report(products, ratings, settings)),

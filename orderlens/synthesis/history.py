@@ -7,10 +7,11 @@ from orderlens.functions import codes
 from orderlens.functions.dates import week_of
 from orderlens.functions.draws import Draws
 from orderlens.operators.allocation import attach_rationed_weeks, planned_while_rationed
+from orderlens.operators.grids import spread_by_date
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
-from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines
+from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, task_count
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
@@ -51,7 +52,8 @@ def draw_history_lines(
             "lost_fraction": F.when(draw_cut(draws, settings.history_cut_rate), draws.uniform("lost", 0.05, 0.85)),
         }
     )
-    return settle_lines(flag_late_shipments(plan_dates(lines))).withColumn("parent_on_allocation", rationed)
+    settled = settle_lines(flag_late_shipments(plan_dates(lines)))
+    return settled.withColumn("parent_on_allocation", rationed).drop("risk_by_week", "rationed_weeks")
 
 
 def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
@@ -62,8 +64,8 @@ def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
     return main, draws.pick("further_cut_reason", reasons.weights, settings.secondary_reason_rate)
 
 
-def as_history(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The lines of ``draw_history_lines`` at the history's full width, with reasons, documents and labels."""
+def as_history(lines: DataFrame, count: int, settings: Settings) -> DataFrame:
+    """The ``count`` lines of ``draw_history_lines`` at the history's full width, laid out by their plan date."""
     draws = _draws(settings)
     main_cut, further_cut = draw_cut_reasons(settings)
     further_cut = F.when(F.expr("outcome = 'cut'"), further_cut)
@@ -84,5 +86,7 @@ def as_history(lines: DataFrame, settings: Settings) -> DataFrame:
         "trd_cstm_mng_cd": draws.pick("trade_managed", ["N"], 0.1),
     }
     labels = {name: F.lit(label) for name, label in FIXED_LABELS.items()}
-    detailed = compiled_apart(lines).withColumns(details)
+    tasks = task_count(lines.sparkSession, count)
+    by_date = spread_by_date(lines, "order_date", settings.history, "line_id", tasks=tasks)
+    detailed = compiled_apart(by_date.sortWithinPartitions("fst_plan_gi_dt")).withColumns(details)
     return history_layout(compiled_apart(detailed).withColumns(labels))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import Period
@@ -16,14 +16,21 @@ MAX_CUT_CHANCE = 0.9
 _MORE_THAN_ALL_PARTITIONS = 2**30
 
 
+def task_count(spark: SparkSession, lines: int) -> int:
+    return max(parallelism(spark), math.ceil(lines / LINES_PER_TASK))
+
+
 def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> DataFrame:
-    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
+    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date.
+
+    The product comes last, so that the weekly series which it carries never pass through a shuffle of the lines.
+    """
     if count and not all(population.size for population in catalog):
         raise ValueError("order lines need at least one product, one customer and one distribution centre")
     spark = catalog.products.rows.sparkSession
-    tasks = max(parallelism(spark), math.ceil(count / LINES_PER_TASK))
+    tasks = task_count(spark, count)
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
-    for population in catalog:
+    for population in (catalog.centres, catalog.ship_tos, catalog.products):
         lines = population.draw_for(lines, draws, tasks)
     return lines.withColumns(
         {

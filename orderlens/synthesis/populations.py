@@ -1,5 +1,6 @@
 """Drawing rows of a dimension table uniformly, with replacement."""
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -8,12 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import Draws
 from orderlens.operators.dimensions import distribution_centres, site_attributes, with_factory_names
-from orderlens.operators.lookups import fits_broadcast
+from orderlens.operators.lookups import fits_broadcast, shuffled
 from orderlens.operators.ranking import numbered
 from orderlens.session import run_concurrently
 
-# A shuffle by so few positions would leave most tasks idle, so such a population is always broadcast.
-FEW_MEMBERS = 1_000
+PLACES_PER_TASK = 8
 
 
 class Population(NamedTuple):
@@ -30,10 +30,15 @@ class Population(NamedTuple):
     def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
         """Give each line the columns of one random member; nulls if there are no members."""
         lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
-        if self.size <= FEW_MEMBERS or fits_broadcast(self.rows):
+        if fits_broadcast(self.rows):
             return lines.join(F.broadcast(self.rows), "position", "left").drop("position")
+        # A shuffle by a few positions would leave most tasks idle, so few members stand in several places each.
+        copies = math.ceil(PLACES_PER_TASK * tasks / max(self.size, 1))
+        members = self.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        lines = lines.withColumn("copy", (F.col("line_id") % copies).cast("int"))
         # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
-        return lines.repartition(tasks, "position").join(self.rows, "position", "left").drop("position")
+        place = ["position", "copy"]
+        return lines.repartition(tasks, *place).join(shuffled(members), place, "left").drop(*place)
 
 
 class Catalog(NamedTuple):
