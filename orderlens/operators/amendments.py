@@ -1,14 +1,14 @@
 """Turning order messages into updates of a stored delivery history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.feed import current_lines
 from orderlens.operators.history import flag_late_shipments, label_lines, settle_lines
-from orderlens.sources.layouts import HISTORICAL
+from orderlens.sources.layouts import SETTLED_HISTORY
 from orderlens.sources.layouts.layout import INT, STRING
 
-MERGED_HISTORY = HISTORICAL.plus(
+MERGED_HISTORY = SETTLED_HISTORY.plus(
     ("origin", STRING, "kept, updated or inserted: what the order feed did to the original history."),
     ("revision", INT, "The message that the line was last taken from; null for a kept line."),
 )
@@ -48,30 +48,51 @@ _INHERITED = {
 _COMPARED = ("origin", "revision", "material", "ship_to_cust_num", "plnt_cd", "ordr_matl_alloc_dt")
 
 
+def _inherited() -> dict[str, Column]:
+    """What a line with the feed's column names takes over from the struct ``stored``."""
+    return {
+        name: F.expr(f"CASE WHEN {condition} THEN stored.{name} END")
+        for condition, names in _INHERITED.items()
+        for name in names
+    }
+
+
+def _as_stored(lines: DataFrame) -> DataFrame:
+    priced = lines.withColumn("list_price", F.try_divide("ordr_val", "ordr_qty"))
+    return priced.select("line_id", F.struct(*_COMPARED, *_inherited()).alias("stored"))
+
+
 def untouched(history: DataFrame) -> DataFrame:
     """A history in the merged layout, before any message has been applied."""
     return history.withColumn("origin", F.lit("kept")).to(MERGED_HISTORY.schema)
 
 
+def late_history_lines(stored: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows to upsert into a merged history for the lines that reached ``history`` after it was copied.
+
+    A line that the feed had already inserted becomes an updated one. It keeps all that its message said, and takes
+    from the history what no message holds.
+    """
+    late = untouched(history).join(stored.where("origin != 'inserted'"), "line_id", "left_anti")
+    inserted = stored.where("origin = 'inserted'")
+    both = inserted.selectExpr("*", "ship_to_cust_num AS ship_to_num", "ordr_matl_alloc_dt AS order_date")
+    adopted = both.join(_as_stored(late), "line_id").withColumns(_inherited() | {"origin": F.lit("updated")})
+    valued = adopted.withColumns({f"{kind}_val": F.expr(f"{kind}_qty * list_price") for kind in ("ordr", "delv")})
+    return late.join(inserted, "line_id", "left_anti").unionByName(valued.to(MERGED_HISTORY.schema))
+
+
 def amended_lines(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows to upsert into a merged history: lines that are new, or newer than the stored revision.
 
     Applying them and asking again with the same feed, or with an older one, gives no rows.
     """
-    inherited = {
-        name: F.expr(f"CASE WHEN {condition} THEN stored.{name} END")
-        for condition, names in _INHERITED.items()
-        for name in names
-    }
     # The semi join lets a small feed filter the stored table where it lies, ahead of the wide join.
     mentioned = stored.join(feed.select("line_id").distinct(), "line_id", "left_semi")
-    previous = mentioned.withColumn("list_price", F.try_divide("ordr_val", "ordr_qty")).select(
-        "line_id", F.struct(*_COMPARED, *inherited).alias("stored")
-    )
     newer = (
         current_lines(feed)
-        .join(previous, "line_id", "left")
+        .join(_as_stored(mentioned), "line_id", "left")
         .where("stored.revision IS NULL OR revision > stored.revision")
-        .withColumns(inherited | {"origin": F.expr("if(stored.origin IN ('kept', 'updated'), 'updated', 'inserted')")})
+        .withColumn("origin", F.expr("if(stored.origin IN ('kept', 'updated'), 'updated', 'inserted')"))
+        .withColumns(_inherited() | {"cust_po_num": F.expr("if(origin = 'inserted', sales_doc, stored.cust_po_num)")})
     )
     return label_lines(settle_lines(flag_late_shipments(newer))).to(MERGED_HISTORY.schema)

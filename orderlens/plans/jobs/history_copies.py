@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.defaults import SEED
 from orderlens.functions.draws import Draws
-from orderlens.operators.amendments import MERGED_HISTORY, amended_lines, untouched
+from orderlens.operators.amendments import MERGED_HISTORY, amended_lines, late_history_lines, untouched
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.sampling import Quota, stratified_sample
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import KeyedTable
-from orderlens.sources.tables import Source, output_folder, read_history, read_table, write_table
+from orderlens.sources.tables import Source, output_folder, read_table, read_whole_tables, write_table
 
 
 def merged_history(spark: SparkSession, folder: PathLike) -> KeyedTable:
@@ -22,12 +22,15 @@ def merged_history(spark: SparkSession, folder: PathLike) -> KeyedTable:
 def merge_order_updates(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Upsert the order feed into a stored copy of the history: amendments replace lines, and new lines are added.
 
-    The first run copies the history. Later runs on the same ``output_dir`` write only the lines for which the
-    feed has a higher revision, so a repeated or older feed changes nothing.
+    The first run copies the history. Later runs on the same ``output_dir`` write only the lines that are new in
+    the history and those for which the feed has a higher revision, so a repeated or older feed changes nothing.
     """
     merged = merged_history(spark, output_folder(spark, source, output_dir, "merged_history"))
+    (history,) = read_whole_tables(spark, source, ["historical"]).values()
     if merged.last_batch() is None:
-        merged.upsert(untouched(read_history(spark, source)), 0)
+        merged.upsert(untouched(history), 0)
+    else:
+        merged.upsert(late_history_lines(merged.read(), history), merged.last_batch() + 1)
     merged.upsert(amended_lines(merged.read(), read_table(spark, source, "order_feed")), merged.last_batch() + 1)
     return merged.read().select(
         "line_id", "origin", "revision", "material", "plnt_cd", "cancelled_fl", "ordr_qty", "delv_qty", "cut_qty"
@@ -42,6 +45,7 @@ def lane_stratified_sample(
     ``weight`` is how many lines each pick stands for.
     """
     quota, ticket = Quota(Fraction(1, one_in), round_up=True), Draws(seed, "lane_sample", "line_id").ticket("pick")
-    sample = stratified_sample(read_history(spark, source), LANE, quota, ticket, "line_id")
+    (history,) = read_whole_tables(spark, source, ["historical"]).values()
+    sample = stratified_sample(history, LANE, quota, ticket, "line_id")
     stored = write_table(sample, output_folder(spark, source, output_dir, "lane_sample"), "historical")
     return stored.select("line_id", *LANE, "weight")

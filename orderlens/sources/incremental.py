@@ -1,17 +1,20 @@
 """Parquet tables that change batch by batch, for streams and merges.
 
 Each batch goes to a numbered folder of its own and counts once Spark has marked that folder complete. Writing a
-batch again is therefore harmless, a stop never leaves a table half changed, and a batch costs only its own rows.
+batch again is therefore harmless, and a stop never leaves a table half changed. No batch looks at all the
+batches before it, so the cost of one does not grow with the age of the table.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from orderlens.sources.folders import Folder, join
 from orderlens.sources.tables import small_table
+from orderlens.sources.workspace import staging
 
 REMOVED = "removed"
 
@@ -24,11 +27,13 @@ class BatchFolders:
         self._path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def complete(self) -> list[int]:
-        """The batches that were written to their end, in order."""
-        folder = Folder(self._spark, self._path)
-        names = [name for name in folder.names() if name.startswith("batch=") and folder.holds(f"{name}/_SUCCESS")]
-        return sorted(int(name.removeprefix("batch=")) for name in names)
+    def is_complete(self, batch: int) -> bool:
+        return Folder(self._spark, self._path).holds(f"batch={batch}/_SUCCESS")
+
+    def last_complete(self) -> int | None:
+        names = [name for name in Folder(self._spark, self._path).names() if name.startswith("batch=")]
+        newest_first = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
+        return next(filter(self.is_complete, newest_first), None)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -44,30 +49,40 @@ class BatchFolders:
 
 
 class InsertOnlyTable:
-    """A table that takes each key once, however often and in whichever batches it arrives. Keys are never null."""
+    """A table that takes each key once, however often and in whichever batches it arrives. Keys are never null.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str]):
-        self._batches = BatchFolders(spark, path, schema)
-        self._key = list(key)
+    Rows lie in folders ``period=.../batch=...``, where ``period`` is a date on which all copies of a row agree and
+    that is never null. A batch reads only the periods that it holds, so one late row costs one more period.
+    """
 
-    def insert(self, rows: DataFrame, batch: int, same_time: str | None = None) -> DataFrame:
-        """Store the rows whose key no earlier batch had, and return them.
-
-        ``same_time`` names a time column on which all copies of a row agree. Stored files outside the batch's
-        span are then skipped by their statistics, at the price of reading that column of ``rows`` once more.
-        """
-        fresh = rows.distinct()
-        if earlier := [number for number in self._batches.complete() if number < batch]:
-            seen = self._batches.read(earlier)
-            if same_time:
-                first, last = (rows.agg(edge(same_time)).scalar() for edge in (F.min, F.max))
-                seen = seen.where(F.col(same_time).between(first, last))
-            fresh = fresh.join(seen, self._key, "left_anti")
-        self._batches.write(fresh, batch)
-        return self._batches.read([batch]).drop("batch")
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str], period: Column):
+        self._spark, self._key, self._period = spark, list(key), period
+        self._rows = join(path, "rows")
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._commits = BatchFolders(spark, join(path, "commits"), "period date")
+
+    def insert(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store the rows whose key no earlier batch had, and return them. All earlier batches must be complete."""
+        with staging(self._spark, "insert") as stage:
+            offered = stage(rows.to(self._schema).distinct().withColumn("period", self._period))
+            periods = [row.period for row in offered.select("period").distinct().collect()]
+            fresh = offered.join(self._read(periods).where(F.col("batch") < batch), self._key, "left_anti")
+            writer = fresh.hint("rebalance", "period").withColumn("batch", F.lit(batch)).write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._rows, "overwrite", ["period", "batch"])
+        self._commits.write(small_table(self._spark, zip(periods), self._commits.schema).coalesce(1), batch)
+        return self._read(periods).where(F.col("batch") == batch).drop("period", "batch")
 
     def read(self) -> DataFrame:
-        return self._batches.read(self._batches.complete()).drop("batch")
+        return self._read().where(F.col("batch") <= F.lit(self._commits.last_complete())).drop("period", "batch")
+
+    def _read(self, periods: Iterable[date] | None = None) -> DataFrame:
+        schema = StructType([*self._schema, *self._commits.schema, StructField("batch", LongType())])
+        folder = Folder(self._spark, self._rows)
+        names = folder.names() if periods is None else filter(folder.holds, (f"period={day}" for day in periods))
+        paths = [join(self._rows, name) for name in names if name.startswith("period=")]
+        if not paths:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._rows).parquet(*paths)
 
 
 class KeyedTable:
@@ -86,7 +101,7 @@ class KeyedTable:
         self._snapshot_every = snapshot_every
 
     def last_batch(self) -> int | None:
-        return max(self._snapshots.complete() + self._changes.complete(), default=None)
+        return max({self._snapshots.last_complete(), self._changes.last_complete()} - {None}, default=None)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch: at most one row per key, which removes the key if it has a true ``removed`` column."""
@@ -105,11 +120,14 @@ class KeyedTable:
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches of changes after it."""
-        snapshots, changes = (
-            [batch for batch in folders.complete() if before is None or batch < before]
-            for folders in (self._snapshots, self._changes)
-        )
-        return snapshots[-1:], [batch for batch in changes if batch > max(snapshots, default=-1)]
+        last = self.last_batch() if before is None else before - 1
+        since = []
+        for batch in reversed(range(0 if last is None else last + 1)):
+            if self._snapshots.is_complete(batch):
+                return [batch], since
+            if self._changes.is_complete(batch):
+                since.append(batch)
+        return [], since
 
     def _assemble(self, snapshot: list[int], since: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot).drop("batch")

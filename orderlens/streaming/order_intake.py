@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlens.functions.dates import week_of
 from orderlens.sources.file_streams import FILES_PER_BATCH, read_stream
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import InsertOnlyTable, KeyedTable
@@ -28,7 +29,8 @@ _FIGURES = {
 
 
 def stored_messages(spark: SparkSession, folder: PathLike) -> InsertOnlyTable:
-    return InsertOnlyTable(spark, join(folder, "order_messages"), ORDER_FEED.schema, ["line_id", "revision"])
+    path, key = join(folder, "order_messages"), ["line_id", "revision"]
+    return InsertOnlyTable(spark, path, ORDER_FEED.schema, key, period=week_of(F.to_date("changed_ts")))
 
 
 def stored_intake(spark: SparkSession, folder: PathLike) -> KeyedTable:
@@ -40,7 +42,7 @@ def start_order_intake(feed: DataFrame, folder: PathLike, every: str | None = No
     landing, intake = stored_messages(feed.sparkSession, folder), stored_intake(feed.sparkSession, folder)
 
     def store(messages: DataFrame, batch: int) -> None:
-        fresh = landing.insert(messages, batch, same_time="changed_ts")
+        fresh = landing.insert(messages, batch)
         by_day = fresh.groupBy(F.expr("date(changed_ts) AS changed_on"), "plnt_cd")
         added = by_day.agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
         totals = (

@@ -17,7 +17,7 @@ _SCHEMA = "material string, week_start_date date, latest_status string, prior_sc
 
 
 def stored_status_changes(spark: SparkSession, folder: PathLike) -> InsertOnlyTable:
-    return InsertOnlyTable(spark, join(folder, "status_changes"), _SCHEMA, _KEY)
+    return InsertOnlyTable(spark, join(folder, "status_changes"), _SCHEMA, _KEY, period=F.col("week_start_date"))
 
 
 def start_status_changes(report: DataFrame, folder: PathLike, every: str | None = None) -> StreamingQuery:
