@@ -4,7 +4,7 @@ Quantities round half to even, so that many small roundings do not drift upward.
 from zero. In every function a null operand gives null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -39,6 +39,11 @@ def cents(money: str) -> Column:
     return F.expr(f"CAST(`{money}` * 100 + signum(`{money}`) / 2 AS BIGINT)")
 
 
+def grand_total(figure: ColumnOrName) -> Column:
+    """A figure's total over all rows of a short grouped report, which saves a second scan of what was grouped."""
+    return F.sum(figure).over(Window.partitionBy())
+
+
 def quotient(dividend: ColumnOrName, divisor: ColumnOrName, decimals: int = 1, factor: int = 1) -> Column:
     """``factor * dividend / divisor`` rounded half away from zero; null if the divisor is 0.
 

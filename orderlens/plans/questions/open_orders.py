@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import measures
-from orderlens.functions.numeric import cents, percent
+from orderlens.functions.numeric import cents, grand_total, percent
 from orderlens.operators.ranking import ascending, first_per_group, first_rows, ordered
 from orderlens.sources.tables import Source, read_open_lines
 
@@ -78,10 +78,10 @@ def block_rate_by_code(spark: SparkSession, source: Source) -> DataFrame:
     """The lines under each delivery block, and their share of the whole order book."""
     lines = read_open_lines(spark, source)
     blocks = (
-        lines.where("delivery_block_cd IS NOT NULL")
-        .groupBy("delivery_block_cd", "delivery_block_desc")
+        lines.groupBy("delivery_block_cd", "delivery_block_desc")
         .agg(F.expr("count(*) AS blocked_lines"))
-        .withColumn("pct_of_open_book", percent("blocked_lines", lines.selectExpr("count(*)").scalar(), decimals=2))
+        .withColumn("pct_of_open_book", percent("blocked_lines", grand_total("blocked_lines"), decimals=2))
+        .where("delivery_block_cd IS NOT NULL")
     )
     return ordered(blocks, F.desc("blocked_lines"), "delivery_block_cd", "delivery_block_desc")
 

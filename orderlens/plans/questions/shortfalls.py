@@ -9,7 +9,7 @@ from orderlens.defaults import AS_OF
 from orderlens.functions.codes import ON_ALLOCATION
 from orderlens.functions.dates import last_month, recent_days, rolling_quarter, this_year
 from orderlens.functions.measures import is_allocation_cut, is_cut, is_on_allocation
-from orderlens.functions.numeric import percent
+from orderlens.functions.numeric import grand_total, percent
 from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.dimensions import with_family
 from orderlens.operators.filters import matching
@@ -86,11 +86,12 @@ def rejection_rate_by_customer_last_quarter(
 
 def cancellation_rate_by_reason_this_year(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """This year's cancelled lines by reason, and their share of all the year's lines."""
-    lines = read_history(spark, source, this_year(as_of))
+    lines, cancelled = read_history(spark, source, this_year(as_of)), F.expr("cancelled_fl = 'YES'")
     reasons = (
-        lines.where("cancelled_fl = 'YES'")
-        .groupBy("cancelled_rsn_desc")
-        .agg(F.expr("count(*) AS cancelled_lines"))
-        .withColumn("pct_of_all_lines", percent("cancelled_lines", lines.selectExpr("count(*)").scalar(), decimals=2))
+        lines.groupBy(F.when(cancelled, F.col("cancelled_rsn_desc")).alias("cancelled_rsn_desc"))
+        .agg(F.count_if(cancelled).alias("cancelled_lines"), F.expr("count(*) AS lines"))
+        .withColumn("pct_of_all_lines", percent("cancelled_lines", grand_total("lines"), decimals=2))
+        .where("cancelled_lines > 0")
+        .drop("lines")
     )
     return ordered(reasons, F.desc("cancelled_lines"), "cancelled_rsn_desc")

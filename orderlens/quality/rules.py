@@ -10,8 +10,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookups import broadcast_if_small, look_up
+from orderlens.operators.lookups import broadcast_if_small, computed_once, look_up
 from orderlens.sources.tables import union_all
+from orderlens.sources.workspace import cut_lineage
 
 HAS_ROWS = "has_rows"
 
@@ -21,7 +22,7 @@ class Rule:
     """A condition on one row.
 
     The condition may use the columns of ``lookups``, tables with one row per value of the column that names them.
-    Such a rule lists in ``reads`` any other columns of the checked table that it uses.
+    Such a rule lists in ``reads`` any other columns of the checked table that it uses. Rules may share a lookup.
     """
 
     name: str
@@ -55,9 +56,12 @@ Check = Rule | Uniform
 
 
 def known(name: str, **values: DataFrame) -> Rule:
-    """Each named column has one of the values of a one-column table without repeats: referential integrity."""
+    """Each named column has a value from the first column of a table, where none repeats: referential integrity.
+
+    The table's further columns come along, for other rules that share the lookup.
+    """
     lookups = {
-        column: listed.toDF(column).selectExpr(column, f"true AS {name}_{column}")
+        column: listed.withColumnRenamed(listed.columns[0], column).withColumn(f"{name}_{column}", F.lit(True))
         for column, listed in values.items()
     }
     return Rule(name, " AND ".join(f"{name}_{column}" for column in values), lookups)
@@ -89,17 +93,23 @@ def within(name: str, column: str, low: float, high: float | None = None) -> Rul
     return Rule(name, f"{column} >= {low}" if high is None else f"{column} BETWEEN {low} AND {high}")
 
 
-def cases_match_eaches(name: str, cases: str, eaches: str, products: DataFrame, tolerance: float) -> Rule:
-    """A quantity in cases is the one in eaches divided by the material's pack size."""
-    rule = close_to(name, cases, f"try_divide({eaches}, {name}_pack)", tolerance)
-    packs = products.selectExpr("material", f"case_pack_size AS {name}_pack")
+def cases_match_eaches(name: str, cases: str, eaches: str, packs: DataFrame, tolerance: float) -> Rule:
+    """A quantity in cases is the one in eaches divided by the material's ``case_pack_size`` in ``packs``."""
+    rule = close_to(name, cases, f"try_divide({eaches}, case_pack_size)", tolerance)
     return replace(rule, lookups={"material": packs}, reads=(cases, eaches))
 
 
+def _joined_columns(rows: DataFrame, column: str, lookup: DataFrame) -> list[str]:
+    """The lookup's own columns if ``rows`` is already joined to it, else none."""
+    own = [name for name in lookup.columns if name != column]
+    return own if set(own) <= set(rows.columns) else []
+
+
 def with_lookups(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     for rule in rules:
         for column, lookup in rule.lookups.items():
-            rows = rows.join(lookup, column, "left")
+            if not _joined_columns(rows, column, lookup):
+                rows = rows.join(broadcast_if_small(lookup) if rule.reads else lookup, column, "left")
     return rows
 
 
@@ -107,16 +117,19 @@ def count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, and one for ``has_rows``: its ``check_name``, ``violations`` and whether it ``passed``.
 
     All rules share one scan. It is aggregated by the columns that need a lookup, so the joins see each key once,
-    however many rows have it.
+    however many rows have it. A rule that also reads quantities would defeat that, and meets its lookup row by row.
     """
     rules = [check for check in checks if isinstance(check, Rule)]
-    keys = dict.fromkeys(column for rule in rules for column in rule.lookup_columns)
-    by_key = table.groupBy(*keys).agg(
+    by_key_alone = {rule.name: rule for rule in rules if rule.lookups and not rule.reads}
+    rows = with_lookups(table, [rule for rule in rules if rule.reads])
+    lookups = [pair for rule in by_key_alone.values() for pair in rule.lookups.items()]
+    keys = dict.fromkeys(key for column, lookup in lookups for key in _joined_columns(rows, column, lookup) or [column])
+    by_key = rows.groupBy(*keys).agg(
         F.expr("count(*) AS row_count"),
-        *(F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in rules if not rule.lookups),
+        *(F.expr(f"count_if({rule.broken}) AS {rule.name}") for rule in rules if rule.name not in by_key_alone),
     )
     totals = {HAS_ROWS: "if(sum(row_count) > 0, 0, 1)"} | {
-        rule.name: f"sum(row_count) FILTER (WHERE {rule.broken})" if rule.lookups else f"sum({rule.name})"
+        rule.name: f"sum(row_count) FILTER (WHERE {rule.broken})" if rule.name in by_key_alone else f"sum({rule.name})"
         for rule in rules
     }
     by_name = ", ".join(f"'{name}', coalesce({total}, 0L)" for name, total in totals.items())
@@ -135,14 +148,15 @@ def _rows_in_mixed_sets(table: DataFrame, check: Uniform) -> DataFrame:
 def flag_violations(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``broken_count`` and ``broken_checks``, the names of the rules that a row breaks, sorted and joined.
 
-    Lookups are resolved on the distinct keys first. Only the offending keys, normally few, then meet the wide rows.
+    One narrow scan finds the distinct keys of all lookups. Only the offending ones, normally few, meet the wide rows.
     """
+    keys = cut_lineage(table.select(*{column: None for rule in rules for column in rule.lookup_columns}).distinct())
     flagged, broken = table, {rule.name: rule.broken for rule in rules}
     for rule in rules:
         if rule.lookups:
             key = F.struct(*rule.lookup_columns).alias("lookup_key")
-            offenders = with_lookups(table.select(*rule.lookup_columns).distinct(), [rule]).where(rule.broken)
-            offenders = broadcast_if_small(offenders.select(key, F.expr(f"true AS breaks_{rule.name}")))
+            offenders = with_lookups(keys.select(*rule.lookup_columns).distinct(), [rule]).where(rule.broken)
+            offenders = computed_once(offenders.select(key, F.expr(f"true AS breaks_{rule.name}")))
             flagged = look_up(flagged.select("*", key), offenders, ["lookup_key"]).drop("lookup_key")
             broken[rule.name] = f"breaks_{rule.name} IS NOT NULL"
     count = " + ".join(f"int({condition})" for condition in broken.values())

@@ -35,9 +35,9 @@ def _material_known(tables: Tables) -> Rule:
     return known("material_known", material=tables["dim_product"].select("material"))
 
 
-def _stock_keys_known(tables: Tables) -> Rule:
-    materials, sites = tables["dim_product"].select("material"), tables["dim_location"].select("plnt_cd")
-    return known("keys_known", material=materials, dc=sites)
+def _stock_keys_known(tables: Tables, *product_columns: str) -> Rule:
+    materials = tables["dim_product"].select("material", *product_columns)
+    return known("keys_known", material=materials, dc=tables["dim_location"].select("plnt_cd"))
 
 
 def shipments_checks(tables: Tables) -> list[Rule]:
@@ -86,10 +86,9 @@ def vulnerability_checks(tables: Tables) -> list[Rule]:
 
 
 def atp_snapshot_checks(tables: Tables) -> list[Rule]:
-    return [
-        _stock_keys_known(tables),
-        cases_match_eaches("cases_match_eaches", "atp_cases", "atp_eaches", tables["dim_product"], CASE_TOLERANCE),
-    ]
+    keys_known = _stock_keys_known(tables, "case_pack_size")
+    packs = keys_known.lookups["material"]
+    return [keys_known, cases_match_eaches("cases_match_eaches", "atp_cases", "atp_eaches", packs, CASE_TOLERANCE)]
 
 
 def inbound_schedule_checks(tables: Tables) -> list[Rule]:
