@@ -1,39 +1,80 @@
 """Finding incidents. Each check tests every slice of a table, so it serves for real incidents and planted ones."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import Period
 from orderlens.functions.measures import is_allocation_cut
+from orderlens.functions.numeric import grand_total
 from orderlens.functions.risk_bands import is_red, is_yellow
 from orderlens.incidents import record
 from orderlens.incidents.overlays import BLOCKED_LINES
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, distinct_rows
 from orderlens.operators.filters import matching
-from orderlens.sources.tables import Tables, small_table, union_all
+from orderlens.sources.tables import Source, Tables, read_tables, small_table, union_all
 
 # How far below the whole table's share a slice must fall, and how large a block must be, to be an incident.
 FILL_DROP_MARGIN = 0.1
 ON_TIME_MARGIN = 0.3
 MIN_SPIKE_LINES = 5
 
+REPORT = (
+    "incident string, check_name string, target string, slice_rows bigint, measured double, threshold double,"
+    " passed boolean"
+)
+
+
+class _Test(NamedTuple):
+    """A flag of a check's slices, and the aggregates over an incident's slices that explain it."""
+
+    flag: str
+    slice_rows: str
+    measured: str
+    threshold: str
+
+
+_TESTS = {
+    record.FILL_DROP: (
+        _Test("fill_drop", "sum(lines)", "max(slice_fill)", f"max(overall_fill) - {FILL_DROP_MARGIN}D"),
+        _Test("allocation_driven", "sum(lines)", "max(allocation_share)", "0.5D"),
+    ),
+    record.CUSTOMER_BLOCK: (
+        _Test(
+            "spike",
+            "sum(banner_lines)",
+            "coalesce(sum(blocked_lines), 0)",
+            f"greatest({MIN_SPIKE_LINES}, 9 * sum(incident_lines) / 10)",
+        ),
+    ),
+    record.STATUS_ESCALATION: (
+        _Test("was_yellow", "{targets}", "count_if(was_yellow)", "{targets}"),
+        _Test("is_red", "{targets}", "count_if(is_red)", "{targets}"),
+    ),
+    record.OVER_ALLOCATION: (_Test("over_allocated", "sum(runs)", "sum(runs_over_90)", "sum(runs)"),),
+    record.LATE_WEEK: (
+        _Test("late_week", "sum(lines)", "max(slice_on_time)", f"max(overall_on_time) - {ON_TIME_MARGIN}D"),
+    ),
+}
+
 
 def fill_drops(history: DataFrame, period: Column) -> DataFrame:
     """Per site and ``period``: whether fill is well below the whole table's, and whether allocation is the cause."""
-    overall = history.selectExpr("coalesce(sum(delv_qty), 0) / greatest(sum(ordr_qty), 1)").scalar()
     slices = history.groupBy("plnt_cd", period.alias("period")).agg(
         F.expr("count(*) AS lines"),
-        F.expr("coalesce(try_divide(coalesce(sum(delv_qty), 0), sum(ordr_qty)), 1) AS slice_fill"),
+        F.expr("coalesce(sum(delv_qty), 0) AS delivered"),
+        F.expr("sum(ordr_qty) AS ordered"),
         F.count_if(is_allocation_cut()).alias("allocation_lines"),
     )
     return (
-        slices.where("plnt_cd IS NOT NULL AND period IS NOT NULL")
-        .withColumn("overall_fill", overall)
+        slices.withColumn("slice_fill", F.expr("coalesce(try_divide(delivered, ordered), 1)"))
+        .withColumn("overall_fill", grand_total("delivered") / F.greatest(grand_total("ordered"), F.lit(1)))
+        .where("plnt_cd IS NOT NULL AND period IS NOT NULL")
         .selectExpr(
-            "* EXCEPT (allocation_lines)",
+            "* EXCEPT (delivered, ordered, allocation_lines)",
             f"slice_fill < overall_fill - {FILL_DROP_MARGIN}D AS fill_drop",
             "allocation_lines / lines AS allocation_share",
             "2 * allocation_lines > lines AS allocation_driven",
@@ -43,12 +84,13 @@ def fill_drops(history: DataFrame, period: Column) -> DataFrame:
 
 def late_periods(history: DataFrame, period: Column) -> DataFrame:
     """Per site and ``period``: whether the share of lines not flagged late is well below the whole table's."""
-    punctual = F.expr("try_divide(count_if(late_fl_mad_ind = 'NO'), count(*))")
     slices = history.groupBy("plnt_cd", period.alias("period"))
     return (
-        slices.agg(F.expr("count(*) AS lines"), punctual.alias("slice_on_time"))
+        slices.agg(F.expr("count(*) AS lines"), F.expr("count_if(late_fl_mad_ind = 'NO') AS punctual"))
+        .withColumn("slice_on_time", F.expr("punctual / lines"))
+        .withColumn("overall_on_time", grand_total("punctual") / grand_total("lines"))
         .where("plnt_cd IS NOT NULL AND period IS NOT NULL")
-        .withColumn("overall_on_time", history.agg(punctual).scalar())
+        .drop("punctual")
         .withColumn("late_week", F.expr(f"slice_on_time < overall_on_time - {ON_TIME_MARGIN}D"))
     )
 
@@ -94,39 +136,54 @@ def over_allocations(allocation: DataFrame) -> DataFrame:
     return pairs.agg(F.expr("count(*) AS runs"), over).withColumn("over_allocated", F.expr("runs = runs_over_90"))
 
 
-def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, list[str]]:
-    """The slices that an incident was planted in, as its check sees them, and the tests that they must pass."""
+def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, int]:
+    """The slices that an incident was planted in, as its check sees them, and how many there must be."""
 
     def planned_then() -> Column:
         return F.when(incident.period.holds("fst_plan_gi_dt"), incident.period.start)
 
     match incident.name, incident.target:
         case record.FILL_DROP, (dc,):
-            slices = fill_drops(tables["historical"], planned_then())
-            return matching(slices, plnt_cd=dc), ["fill_drop", "allocation_driven"]
+            return matching(fill_drops(tables["historical"], planned_then()), plnt_cd=dc), 1
         case record.CUSTOMER_BLOCK, (banner,):
-            return matching(block_spikes(tables["shipments"]), key_cust_num=banner, **incident.details), ["spike"]
+            return matching(block_spikes(tables["shipments"]), key_cust_num=banner, **incident.details), 1
         case record.STATUS_ESCALATION, materials:
             slices = status_escalations(tables["vulnerability"], incident.period)
-            return slices.where(F.col("material").isin(*materials)), ["was_yellow", "is_red"]
+            return slices.where(F.col("material").isin(*materials)), len(materials)
         case record.OVER_ALLOCATION, (parent, group):
-            slices = over_allocations(tables["allocation"])
-            return matching(slices, parent_code=parent, customer_group=group), ["over_allocated"]
+            return matching(over_allocations(tables["allocation"]), parent_code=parent, customer_group=group), 1
         case record.LATE_WEEK, (dc,):
-            return matching(late_periods(tables["historical"], planned_then()), plnt_cd=dc), ["late_week"]
+            return matching(late_periods(tables["historical"], planned_then()), plnt_cd=dc), 1
     raise ValueError(f"no check looks for {incident}")
 
 
-def check_incidents(spark: SparkSession, tables: Tables, incidents: Iterable[Incident]) -> DataFrame:
-    """Look for every applied incident at its recorded target: ``incident``, ``check_name`` and ``passed``.
+def _outcomes(tables: Tables, incident: Incident) -> DataFrame:
+    slices, targets = _target_slices(tables, incident)
+    tests = ", ".join(
+        f"struct('{flag}' AS check_name, bigint(coalesce({slice_rows}, 0)) AS slice_rows,"
+        f" double({measured}) AS measured, double({threshold}) AS threshold, count_if({flag}) = {targets} AS passed)"
+        for flag, slice_rows, measured, threshold in _TESTS[incident.name]
+    )
+    found = slices.selectExpr(f"array({tests.format(targets=targets)}) AS tests").selectExpr("inline(tests)")
+    return found.withColumns({"incident": F.lit(incident.name), "target": F.lit(",".join(incident.target))})
+
+
+def check_incidents(spark: SparkSession, tables: Tables, incidents: Sequence[Incident]) -> DataFrame:
+    """Look for every incident at its recorded target and dates. The five incidents make seven rows of ``REPORT``.
 
-    The five incidents make seven checks. A target without rows fails.
+    A target without rows fails. An incident that was never applied has no figures, and neither passes nor fails.
     """
-    outcomes = [small_table(spark, [], "incident string, check_name string, passed boolean")]
-    for incident in incidents:
-        if incident.applied:
-            slices, tests = _target_slices(tables, incident)
-            by_name = ", ".join(f"'{test}', coalesce(bool_and({test}), false)" for test in tests)
-            found = slices.agg(F.lit(incident.name).alias("incident"), F.expr(f"map({by_name}) AS tests"))
-            outcomes.append(found.selectExpr("incident", "explode(tests) AS (check_name, passed)"))
-    return union_all(outcomes)
+    unapplied = [
+        (incident.name, test.flag, None, 0, None, None, None)
+        for incident in incidents
+        if not incident.applied
+        for test in _TESTS[incident.name]
+    ]
+    measured = [_outcomes(tables, incident) for incident in incidents if incident.applied]
+    return union_all([small_table(spark, unapplied, REPORT), *measured])
+
+
+def check_recorded_incidents(spark: SparkSession, source: Source) -> DataFrame:
+    """``check_incidents`` for a stored data set and the incidents that its own log names."""
+    tables = read_tables(spark, source, ["shipments", "historical", "allocation", "vulnerability"])
+    return check_incidents(spark, tables, record.recorded_incidents(spark, source))

@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.dates import Period
-from orderlens.sources.tables import Tables, small_table, write_tables
+from orderlens.sources.tables import Source, Tables, discover_tables, small_table, write_tables
 
 logger = logging.getLogger(__name__)
 
+LOG_TABLE = "incidents"
+
 FILL_DROP = "overlay_fill_drop"
 CUSTOMER_BLOCK = "overlay_customer_block"
 STATUS_ESCALATION = "overlay_status_escalation"
@@ -34,7 +36,7 @@ class Incident:
 
 
 def incident_log(spark: SparkSession, incidents: Iterable[Incident]) -> DataFrame:
-    """One row per incident, applied or not. The keys of a target are joined by commas."""
+    """One row per incident, applied or not. ``target`` is the ``target_keys`` joined by commas."""
     rows = [
         (
             incident.name,
@@ -44,19 +46,35 @@ def incident_log(spark: SparkSession, incidents: Iterable[Incident]) -> DataFram
             incident.period.start if incident.period else None,
             incident.period.end if incident.period else None,
             list(incident.details.items()),
+            list(incident.target),
         )
         for incident in incidents
     ]
     schema = (
         "incident string, applied boolean, target string, rows_changed bigint,"
-        " first_day date, last_day date, details map<string, string>"
+        " first_day date, last_day date, details map<string, string>, target_keys array<string>"
     )
     return small_table(spark, rows, schema)
 
 
+def recorded_incidents(spark: SparkSession, source: Source) -> list[Incident]:
+    """The incidents that a stored data set says it holds."""
+    (log,) = discover_tables(spark, source, [LOG_TABLE]).values()
+    return [
+        Incident(
+            row.incident,
+            row.rows_changed,
+            tuple(row.target_keys),
+            Period(row.first_day, row.last_day) if row.first_day else None,
+            row.details,
+        )
+        for row in log.collect()
+    ]
+
+
 def store_with_incidents(spark: SparkSession, tables: Tables, incidents: Sequence[Incident], folder: str) -> Tables:
     """Write tables together with the log of the ``incidents`` in them, and warn of those that matched nothing."""
     for incident in incidents:
         if not incident.applied:
             logger.warning("%s matched no rows and changed nothing", incident.name)
-    return write_tables(spark, {**tables, "incidents": incident_log(spark, incidents)}, folder)
+    return write_tables(spark, {**tables, LOG_TABLE: incident_log(spark, incidents)}, folder)

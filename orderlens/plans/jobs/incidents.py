@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.defaults import AS_OF, SEED
 from orderlens.functions.dates import month_of, week_of
 from orderlens.incidents import checks, overlays
-from orderlens.incidents.record import store_with_incidents
+from orderlens.incidents.record import LOG_TABLE, store_with_incidents
 from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.risk_trends import last_two_reports
 from orderlens.quality.report import report_failures, store_outcomes
@@ -21,11 +21,12 @@ from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import (
     Source,
     Tables,
+    discover_tables,
     output_folder,
     read_history,
     read_open_lines,
     read_table,
-    read_tables,
+    read_whole_tables,
 )
 
 
@@ -45,7 +46,7 @@ def overlay_fill_drop(
     reassign: bool = True,
 ) -> DataFrame:
     """What if one distribution centre had served last month, and allocation had cut most of every line?"""
-    history, locations = read_tables(spark, source, ["historical", "dim_location"]).values()
+    history, locations = read_whole_tables(spark, source, ["historical", "dim_location"]).values()
     overlay = overlays.fill_drop(history, locations, as_of, seed, dc=dc, reassign=reassign)
     return _store(spark, source, output_dir, overlay)["historical"].select(
         "line_id",
@@ -72,7 +73,8 @@ def overlay_customer_block(
     code: str = "01",
 ) -> DataFrame:
     """What if one delivery block held 60% of a banner's open lines?"""
-    overlay = overlays.customer_block(read_table(spark, source, "shipments"), seed, banner=banner, code=code)
+    (order_book,) = read_whole_tables(spark, source, ["shipments"]).values()
+    overlay = overlays.customer_block(order_book, seed, banner=banner, code=code)
     stored = _store(spark, source, output_dir, overlay)["shipments"]
     return stored.select("line_id", "key_cust_num", "changed", "delivery_block_cd", "delivery_block_desc")
 
@@ -86,7 +88,8 @@ def overlay_status_escalation(
     materials: Sequence[str] | None = None,
 ) -> DataFrame:
     """What if five materials had just gone from yellow to red, and were projected to stay red?"""
-    overlay = overlays.status_escalation(read_table(spark, source, "vulnerability"), seed, materials=materials)
+    (report,) = read_whole_tables(spark, source, ["vulnerability"]).values()
+    overlay = overlays.status_escalation(report, seed, materials=materials)
     stored = _store(spark, source, output_dir, overlay)["vulnerability"]
     scores = ("status", "risk_tier", "backorder_risk_score", "days_of_supply")
     return stored.select("material", "week_start_date", "horizon_offset", "changed", *scores).distinct()
@@ -102,7 +105,7 @@ def overlay_over_allocation(
     group: str | None = None,
 ) -> DataFrame:
     """What if a product family were rationed, and one customer group had all but used up its share?"""
-    tables = read_tables(spark, source, ["allocation", "historical", "dim_product"])
+    tables = read_whole_tables(spark, source, ["allocation", "historical", "dim_product"])
     overlay = overlays.over_allocation(*tables.values(), seed, parent=parent, group=group)
     stored = _store(spark, source, output_dir, overlay)["allocation"]
     quantities = ("allocated_qty", "ordered_qty", "remaining_qty", "pct_consumed")
@@ -119,11 +122,36 @@ def overlay_late_week(
     dc: str | None = None,
 ) -> DataFrame:
     """What if one distribution centre had shipped a whole week's lines five to nine days too late?"""
-    history, locations = read_tables(spark, source, ["historical", "dim_location"]).values()
+    history, locations = read_whole_tables(spark, source, ["historical", "dim_location"]).values()
     stored = _store(spark, source, output_dir, overlays.late_week(history, locations, as_of, seed, dc=dc))["historical"]
     return stored.select("line_id", "changed", "plnt_cd", "cust_req_delv_dt", "fst_actl_ship_dt", "late_fl_mad_ind")
 
 
+def incident_check_report(
+    spark: SparkSession,
+    source: Source,
+    output_dir: PathLike | None = None,
+    *,
+    as_of: date = AS_OF,
+    seed: int = SEED,
+    plant: bool = True,
+    strict: bool = False,
+) -> DataFrame:
+    """Write ``incident_checks``: the seven checks of the five incidents, each with its measured value and threshold.
+
+    The incidents are first planted in a copy of the source. Without ``plant``, the source is checked as it is and
+    must hold an ``incidents`` log. Either way, every target and date comes from the stored log.
+    """
+    folder = output_folder(spark, source, output_dir, "incidents")
+    if plant:
+        names = ["dim_product", "dim_location", "shipments", "historical", "allocation", "vulnerability"]
+        store_with_incidents(spark, *overlays.apply_all(read_whole_tables(spark, source, names), as_of, seed), folder)
+    found = checks.check_recorded_incidents(spark, folder if plant else source)
+    outcomes, failures = store_outcomes(found, folder, "incident_checks")
+    report_failures(failures, strict)
+    return outcomes
+
+
 def apply_incident_overlays(
     spark: SparkSession,
     source: Source,
@@ -139,14 +167,10 @@ def apply_incident_overlays(
     are stored as ``incident_checks``.
     """
     folder = output_folder(spark, source, output_dir, "incidents")
-    names = ["dim_product", "dim_location", "shipments", "historical", "allocation", "vulnerability"]
-    changed, incidents = overlays.apply_all(read_tables(spark, source, names), as_of, seed)
-    stored = store_with_incidents(spark, changed, incidents, folder)
-    outcomes, failures = store_outcomes(checks.check_incidents(spark, stored, incidents), folder, "incident_checks")
-    report_failures(failures, strict)
+    outcomes = incident_check_report(spark, source, folder, as_of=as_of, seed=seed, strict=strict)
     detected = outcomes.groupBy("incident").agg(F.expr("bool_and(passed) AS detected"))
-    planted = stored["incidents"].select("incident", "applied", "target", "rows_changed")
-    return planted.join(detected, "incident", "left")
+    (log,) = discover_tables(spark, folder, [LOG_TABLE]).values()
+    return log.select("incident", "applied", "target", "rows_changed").join(detected, "incident", "left")
 
 
 def check_fill_drops(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.incidents.checks import check_recorded_incidents
+from orderlens.incidents.record import LOG_TABLE
 from orderlens.quality.report import report_failures, store_outcomes, verdict_by_table
 from orderlens.quality.rules import flag_violations
 from orderlens.quality.suites import OPTIONAL_TABLES, check_table, check_tables, historical_checks
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES
-from orderlens.sources.tables import Source, output_folder, read_tables, row_counts, table_names, write_tables
+from orderlens.sources.tables import (
+    Source,
+    output_folder,
+    read_tables,
+    read_whole_tables,
+    row_counts,
+    table_names,
+    write_tables,
+)
 
 
 def validate_shipments(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,11 +50,15 @@ def validate_dataset(
 ) -> DataFrame:
     """Run all structural checks, store each outcome as ``check_results``, and give a verdict per table and overall.
 
-    No failure stops the other checks. An inventory table that the source lacks is skipped.
+    No failure stops the other checks. An inventory table that the source lacks is skipped. If the source has a log of
+    planted incidents, these are looked for too, into ``incident_checks``; one that is not found is a failure.
     """
-    missing = set(OPTIONAL_TABLES).difference(table_names(spark, source))
+    folder, stored = output_folder(spark, source, output_dir, "validation"), table_names(spark, source)
+    missing = set(OPTIONAL_TABLES).difference(stored)
     tables = read_tables(spark, source, [name for name in DATASET_TABLES if name not in missing])
-    outcomes, failures = store_outcomes(check_tables(tables), output_folder(spark, source, output_dir, "validation"))
+    outcomes, failures = store_outcomes(check_tables(tables), folder)
+    if LOG_TABLE in stored:
+        failures += store_outcomes(check_recorded_incidents(spark, source), folder, "incident_checks").failures
     report_failures(failures, strict)
     return verdict_by_table(outcomes)
 
@@ -52,7 +66,7 @@ def validate_dataset(
 def quarantine_invalid_history(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Split the history into a clean ``historical`` and a ``quarantine``, and list what each bad line breaks."""
     folder = output_folder(spark, source, output_dir, "quarantine")
-    tables = read_tables(spark, source, ["historical", "dim_product"])
+    tables = read_whole_tables(spark, source, ["historical", "dim_product"])
     flagged = flag_violations(tables["historical"], historical_checks(tables))
     parts = {
         "historical": flagged.where("broken_count = 0").drop("broken_count", "broken_checks"),
