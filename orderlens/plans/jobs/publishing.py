@@ -1,10 +1,11 @@
-"""Handing a data set to its users: as catalog tables, as files, and with a data dictionary."""
+"""Handing a data set to its users: as catalog tables, as files, and with a dictionary of its columns and codes."""
 
 from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from orderlens.operators.code_usage import CODED_COLUMNS, code_reference
 from orderlens.operators.profiles import column_measures, data_dictionary, fingerprint
 from orderlens.quality.report import describe_failures, report_failures
 from orderlens.quality.rules import HAS_ROWS
@@ -12,7 +13,7 @@ from orderlens.quality.suites import check_tables
 from orderlens.session import run_concurrently
 from orderlens.sources.catalog import catalog_tables, documentation_of, list_tables, publish_tables
 from orderlens.sources.csv_files import flat_columns, write_csv
-from orderlens.sources.folders import PathLike
+from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
     Source,
@@ -20,6 +21,7 @@ from orderlens.sources.tables import (
     discover_tables,
     output_folder,
     read_tables,
+    read_whole_tables,
     row_counts,
     small_table,
     write_table,
@@ -58,13 +60,19 @@ def publish_catalog_tables(
 
     ``blocking`` names the checks that must pass, or is None for all. If one fails, nothing is written and the
     result is empty. Otherwise it has one row per table, as the catalog reports it.
+
+    Each release gets a new folder under ``output_dir``, by default under the warehouse. Earlier releases stay for
+    the readers that are still using them.
     """
-    location = output_folder(spark, source, output_dir, "release")
-    tables = read_tables(spark, source)
+    if output_dir is None:
+        releases = join(spark.conf.get("spark.sql.warehouse.dir"), f"{namespace}.releases")
+    else:
+        releases = output_folder(spark, source, output_dir, "release")
+    tables = read_whole_tables(spark, source)
     if _is_blocked(tables, blocking, strict):
         return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 
-    publish_tables(spark, tables, namespace, location, file_format=file_format)
+    publish_tables(spark, tables, namespace, releases, file_format=file_format)
     published = catalog_tables(spark, namespace, [name for name in list_tables(spark, namespace) if name in tables])
     documentation = [(name, *documentation_of(spark, namespace, name)) for name in published]
     documented = small_table(spark, documentation, f"table_name string, {_DOCUMENTATION}")
@@ -78,7 +86,7 @@ def export_dataset_files(spark: SparkSession, source: Source, output_dir: PathLi
     fingerprint is not the input's raises ``ChecksFailed``. CSV cannot hold list columns and leaves them out.
     """
     folder = output_folder(spark, source, output_dir, "export")
-    tables = read_tables(spark, source)
+    tables = read_whole_tables(spark, source)
 
     def export(name: str, file_format: str) -> list[Row]:
         return column_measures(_WRITERS[file_format](tables[name], folder, name)).collect()
@@ -115,3 +123,12 @@ def build_data_dictionary(
     """
     dictionary = data_dictionary(spark, discover_tables(spark, source, tables))
     return write_table(dictionary, output_folder(spark, source, output_dir, "data_dictionary"), "data_dictionary")
+
+
+def build_code_reference(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
+    """Write ``code_reference``: the eight code lists as one lookup table, with how the data uses and words each code.
+
+    A code that occurs without being listed has a row too, so the table also shows where lists and data disagree.
+    """
+    reference = code_reference(spark, read_tables(spark, source, CODED_COLUMNS))
+    return write_table(reference, output_folder(spark, source, output_dir, "code_reference"), "code_reference")

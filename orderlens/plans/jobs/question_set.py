@@ -66,23 +66,32 @@ def run_question_set(
     *,
     as_of: date = AS_OF,
     questions: Sequence[str] = tuple(QUESTIONS),
+    material: str | None = None,
+    banner: str | None = None,
+    horizon: int | None = None,
+    until: date | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Store the full answer to each of ``questions`` under ``answers``, and their statuses as ``question_status``.
 
-    A status is "ok", "empty" or "error". An empty answer is no failure, and a failure stops no other question.
+    A status is "ok", "empty" or "error". An empty answer is no failure, and a failure stops no other question. The
+    answer of a failed question is replaced by a table that has only its ``error_message``, so that nobody takes the
+    last run's for a current one. ``material``, ``banner``, ``horizon`` and ``until`` go to whichever takes them.
     """
     if unknown := sorted(set(questions).difference(QUESTIONS)):
         raise ValueError(f"unknown questions: {', '.join(unknown)}")
     folder = output_folder(spark, source, output_dir, "answers")
+    options = {"as_of": as_of, "material": material, "banner": banner, "horizon": horizon, "until": until}
 
     def answer(name: str) -> tuple[str, str, int | None, str | None]:
         question = QUESTIONS[name]
-        dated = {"as_of": as_of} if "as_of" in inspect.signature(question).parameters else {}
+        taken = {key: value for key, value in options.items() if key in inspect.signature(question).parameters}
         try:
-            rows = write_table(question(spark, source, **dated), join(folder, "answers"), name).count()
+            rows = write_table(question(spark, source, **taken), join(folder, "answers"), name).count()
         except Exception as error:
-            return name, "error", None, f"{type(error).__name__}: {error}"
+            message = f"{type(error).__name__}: {error}"
+            write_table(small_table(spark, [(message,)], "error_message string"), join(folder, "answers"), name)
+            return name, "error", None, message
         if not rows:
             logger.warning("%s has an empty answer", name)
         return name, "ok" if rows else "empty", rows, None

@@ -1,5 +1,6 @@
 """Publishing tables to the Spark catalog, with their descriptions."""
 
+import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
@@ -26,13 +27,14 @@ def publish_tables(
     table_text: Callable[[str], str] = describe_table,
     column_text: Callable[[str, str], str] = describe_column,
 ) -> None:
-    """Store the tables under ``location`` and register them in ``namespace``, replacing data and schema.
+    """Store the tables in a new folder under ``location`` and register them in ``namespace``, replacing the old ones.
 
-    No catalog entry changes until every table's files are complete. With a new location for each release,
-    readers therefore see the previous release until the last moment, and a stopped run does it no harm.
+    No catalog entry changes until every table's files are complete, and no earlier release is written to. Readers
+    therefore see the previous release until the last moment, and a stopped run does it no harm.
     """
-    paths = {name: join(location, f"{name}.{file_format}") for name in tables}
-    writes = {name: partial(rows.write.save, paths[name], file_format, "overwrite") for name, rows in tables.items()}
+    release = join(location, f"release-{uuid.uuid4().hex}")
+    paths = {name: join(release, f"{name}.{file_format}") for name in tables}
+    writes = {name: partial(rows.write.save, paths[name], file_format) for name, rows in tables.items()}
     run_concurrently(spark, writes)
 
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(namespace)}")
