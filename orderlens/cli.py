@@ -3,10 +3,11 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from orderlens.entry_points import entry_points, parameters
+from orderlens.plans.jobs.calibration import stored_settings
 from orderlens.quality.report import ChecksFailed
 from orderlens.session import build_session
 from orderlens.sources.tables import output_folder, write_table
@@ -35,11 +36,21 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--as-of", type=date.fromisoformat, help="the reporting date, like 2026-09-28")
     parser.add_argument("--limit", type=int, help="length of a top list or listing")
     parser.add_argument("--questions", nargs="+", metavar="NAME", help="answer only these questions")
+    parser.add_argument("--material", help="ask about this material only")
+    parser.add_argument("--materials", nargs="+", metavar="MATERIAL", help="work on these materials only")
+    parser.add_argument("--banner", help="ask about this customer banner only")
+    parser.add_argument("--banners", nargs="+", metavar="BANNER", help="work on these customer banners only")
+    parser.add_argument("--horizon", type=int, help="look this many weeks ahead in the risk report")
+    parser.add_argument("--since", type=date.fromisoformat, help="first day to report on")
+    parser.add_argument("--until", type=date.fromisoformat, help="last day to report on")
+    parser.add_argument("--sites", nargs="+", metavar="SITE", help="sites that get stock columns in the order book")
+    parser.add_argument("--as-stored", dest="plant", action="store_false", help="check incidents without planting any")
     parser.add_argument("--namespace", help="catalog schema to publish in")
     parser.add_argument("--cutoff", type=date.fromisoformat, help="models train on the orders before this date")
     parser.add_argument("--seed", type=int, help="seed of all random draws")
     synthesis = parser.add_argument_group("synthesis")
     synthesis.add_argument("--volume", choices=VOLUMES, help="size of the data set")
+    synthesis.add_argument("--rates", metavar="FOLDER", help="draw with what calibrate_synthesis_rates wrote there")
     synthesis.add_argument("--set", dest="settings", type=_setting, nargs="+", metavar="NAME=VALUE", help="settings")
     synthesis.add_argument("--no-incidents", dest="with_incidents", action="store_false", help="plant no incidents")
     synthesis.add_argument("--csv", dest="with_csv", action="store_true", help="also write CSV copies")
@@ -53,7 +64,8 @@ def _arguments(job: Callable, options: dict) -> dict:
         arguments["volume"] = VOLUMES[arguments["volume"]]
     if "settings" in parameters(job):
         chosen = {name: arguments.pop(name) for name in ("seed", "as_of") if name in arguments}
-        arguments["settings"] = Settings(**chosen | dict(arguments.get("settings", ())))
+        base = stored_settings(build_session(), arguments.pop("rates")) if "rates" in arguments else Settings()
+        arguments["settings"] = replace(base, **chosen | dict(arguments.get("settings", ())))
     if "strict" in parameters(job):
         arguments["strict"] = True
     return arguments

@@ -1,5 +1,7 @@
 """Row filters that several reports share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ def matching(rows: DataFrame, **values: object) -> DataFrame:
     return rows
 
 
+def among(rows: DataFrame, **lists: Collection | None) -> DataFrame:
+    """The rows whose columns have one of the listed values. A list of None sets no condition."""
+    for column, listed in lists.items():
+        if listed is not None:
+            rows = rows.where(F.col(column).isin(list(listed)))
+    return rows
+
+
 def on_latest(rows: DataFrame, column: str) -> DataFrame:
     """The rows with the whole table's greatest value of ``column``, such as those of its last day."""
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
