@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.kernels.text_blocks import BLOCK_BYTES, TextBlock, text_blocks
-from orderlens.operators.lookups import broadcast_if_small
+from orderlens.operators.lookups import broadcast_if_small, join_salted
 
-# Shuffling whole texts is so dear that per-document findings are broadcast up to this measured size.
+# Shuffling a row for every document is so dear that the other side of a join is broadcast up to this measured size.
 BROADCAST_BYTES = 64 << 20
 
 # What tells rows apart even if an id is null or repeated.
@@ -31,15 +31,20 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def per_text(compute: Callable[[TextBlock], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES) -> Column:
-    """A column computed from ``text`` block by block; ``compute`` gives one value for each text of a block."""
+def per_text(
+    compute: Callable[[TextBlock], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES, pinned: bool = False
+) -> Column:
+    """A column computed from ``text`` block by block; ``compute`` gives one value for each text of a block.
+
+    Spark moves a filter on the column, and the work with it, ahead of any repartitioning, unless it is ``pinned``.
+    """
 
     @F.arrow_udf(result_type)
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_blocks(texts, block_bytes))
 
-    return over_blocks(utf8_bytes())
+    return (over_blocks.asNondeterministic() if pinned else over_blocks)(utf8_bytes())
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFrame:
@@ -52,6 +57,11 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, *on: str, spread_by: str) -> DataFrame:
+    """A left join to a table with one row per key: broadcast if it is measured to be small, and else salted."""
+    return join_salted(rows, lookup, on, spread_by=spread_by, max_bytes=BROADCAST_BYTES)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Bring in the ``finding`` of a table with one row per ``ROW_KEY``, under a spare name that is returned too.
 

@@ -5,7 +5,6 @@ gathered in one task. The rounds grow with the logarithm of a component's size,
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.lookups import join_salted
-from orderlens.sources.tables import write_table
-from orderlens.sources.workspace import cut_lineage, scratch_folder
+from orderlens.sources.workspace import cut_lineage, staging
 
 LINKS = "node long, root long"
 LINKS_PER_TASK = 500_000
@@ -67,11 +65,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Once the distinct links are counted to be at most ``links_per_task``, one task finishes what is left.
     """
-    with scratch_folder(links.sparkSession, "components") as scratch:
-        names = (f"links-{number}" for number in count())
+    with staging(links.sparkSession, "components") as stage:
 
         def stored(rows: DataFrame) -> DataFrame:
-            return write_table(rows.where("node != root").distinct(), scratch, next(names))
+            return stage(rows.where("node != root").distinct())
 
         links = stored(links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root"))
         while links.count() > links_per_task:

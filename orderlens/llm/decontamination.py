@@ -83,7 +83,8 @@ def _phrases(items: list[tuple[str | None, bytes]], window_words: int) -> _Phras
     n_windows = np.where(n_words > 0, np.maximum(n_words - window_words + 1, 1), 0)
     item = np.repeat(np.arange(len(items)), n_windows)
     places = expand_ranges(words.offsets[1:] - n_windows, n_windows)[:, None] + np.arange(1 - window_words, 1)
-    windows = np.where(places >= words.offsets[item, None], words.spellings.indices.to_numpy()[places.clip(0)], NO_SYMBOL)
+    windows = words.spellings.indices.to_numpy()[places.clip(0)]
+    windows[places < words.offsets[item, None]] = NO_SYMBOL
     distinct, number, holders = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
     item_ids = pa.array([item_id for item_id, _ in items], pa.string())
     return _Phrases(words.spellings.dictionary, distinct, item[np.argsort(number)], offsets_of(holders), item_ids)

@@ -16,7 +16,7 @@ BLOCK_BYTES = 48 << 10
 
 
 class AnchorRuns(NamedTuple):
-    """Runs of consecutive windows with one ``anchor``: those that start from ``first`` to before ``end`` in a passage."""
+    """Runs of windows with one ``anchor``: those that start from ``first`` to before ``end`` in a passage."""
 
     passage: np.ndarray
     first: np.ndarray

@@ -106,5 +106,10 @@ def loss_gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) ->
         totals = np.bincount(cells.ravel(), by_pooled.ravel(), len(by_embedding) * FILTERS)
         by_embedding += totals.reshape(-1, FILTERS).astype(taps.dtype) @ taps
     return Weights(
-        by_embedding, by_filter, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_vote @ hidden, by_vote.sum(keepdims=True)
+        embedding=by_embedding,
+        filters=by_filter,
+        hidden=pooled.T @ by_hidden,
+        hidden_bias=by_hidden.sum(axis=0),
+        output=by_vote @ hidden,
+        output_bias=by_vote.sum(keepdims=True),
     )

@@ -48,7 +48,7 @@ class CuckooFilter:
         """Add keys. False means that the filter overflowed and lost a mark, so a larger one must be built."""
         chooser = random.Random(0)
         places = zip(*(column.tolist() for column in _places(keys, len(self._buckets))), strict=True)
-        return all(self._swap(first, EMPTY, mark) or self._evict(second, mark, chooser) for mark, first, second in places)
+        return all(self._swap(one, EMPTY, mark) or self._evict(other, mark, chooser) for mark, one, other in places)
 
     def delete(self, keys: np.ndarray) -> None:
         """Forget keys, each of which must have been inserted."""

@@ -56,7 +56,8 @@ class PairMerger:
             ids[starts[numbers[is_done], None] + np.arange(width)], n_ids[numbers[is_done]] = parts[is_done], width
             numbers = numbers[~is_done]
             parts, joins = self._join_at(parts[~is_done], joins[~is_done], places[~is_done])
-        return binary_array(ids[expand_ranges(starts, n_ids)], offsets_of(n_ids)).to_numpy(zero_copy_only=False).tolist()
+        packed = binary_array(ids[expand_ranges(starts, n_ids)], offsets_of(n_ids))
+        return packed.to_numpy(zero_copy_only=False).tolist()
 
     def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right

@@ -11,7 +11,9 @@ from orderlens.llm.kernels.arrays import binary_array, binary_contents
 from orderlens.llm.kernels.text_blocks import CODE_POINTS, REPLACEMENT_CHARACTER
 
 # The code points with Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
 SURROGATES = slice(0xD800, 0xE000)
 
 

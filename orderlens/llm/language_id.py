@@ -146,4 +146,5 @@ def train_language_model(docs: DataFrame, max_model_bytes: int = BROADCAST_BYTES
     counts = _count_ngrams(labelled, hasher, tuple(documents))
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     priors = np.array(list(documents.values())) / sum(documents.values())
-    return LanguageModel(tuple(documents), np.log(priors), np.log((1 - SMOOTHING) * shares + SMOOTHING / counts.shape[1]))
+    smoothed = (1 - SMOOTHING) * shares + SMOOTHING / counts.shape[1]
+    return LanguageModel(tuple(documents), np.log(priors), np.log(smoothed))

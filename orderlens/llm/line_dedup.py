@@ -30,8 +30,8 @@ from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
 from orderlens.operators.lookups import fits_broadcast, join_salted
 from orderlens.session import parallelism
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import small_table, table_path, write_table
-from orderlens.sources.workspace import cut_lineage, scratch_folder
+from orderlens.sources.tables import small_table, table_path
+from orderlens.sources.workspace import cut_lineage, staging
 
 MIN_DOCUMENTS = 10
 KEY_BYTES = 16
@@ -158,14 +158,15 @@ class LineIndex:
     def _updated(self, references: DataFrame, changed: DataFrame, change: int) -> "LineIndex":
         before = self.counts.selectExpr("key", "documents AS before", "documents")
         changes = changed.selectExpr("key", "0L AS before", f"{change}L AS documents")
-        totals = before.union(changes).groupBy("key").agg(*(F.sum(name).alias(name) for name in ("before", "documents")))
-        totals = cut_lineage(totals)
+        by_key = before.union(changes).groupBy("key")
+        totals = cut_lineage(by_key.agg(F.expr("sum(before) AS before"), F.expr("sum(documents) AS documents")))
 
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         common = totals.where(was | now).select(_shard_column(self.n_shards), "key", was.alias("was"), now.alias("now"))
         by_shard = self.filters.groupBy("shard").cogroup(common.groupBy("shard"))
         filters = cut_lineage(by_shard.applyInArrow(_update_filter, TABLES["filters"]))
-        return replace(self, references=references, counts=totals.where("documents > 0").drop("before"), filters=filters)
+        counts = totals.where("documents > 0").drop("before")
+        return replace(self, references=references, counts=counts, filters=filters)
 
     def common_keys(self) -> DataFrame:
         return self.counts.where(F.col("documents") >= self.min_documents).select("key")
@@ -217,11 +218,11 @@ class LineIndex:
 
     def _common_keys_by_row(self, docs: DataFrame) -> DataFrame:
         """Each distinct key visits its shard once; the confirmed ones are joined back with the hot ones salted."""
-        with scratch_folder(docs.sparkSession, "line-dedup") as scratch:
-            keys = write_table(docs.select(*row_key(), _distinct_keys()), scratch, "keys")
+        with staging(docs.sparkSession, "line-dedup") as stage:
+            keys = stage(docs.select(*row_key(), _distinct_keys()))
             distinct = keys.select("key").distinct().select(_shard_column(self.n_shards), "key")
             by_shard = self.filters.groupBy("shard").cogroup(distinct.groupBy("shard"))
             hits = by_shard.applyInArrow(_probe_shard, "key binary")
             confirmed = hits.join(self.common_keys(), "key", "semi").withColumn("common", F.lit(True))
-            marked = join_salted(keys, write_table(confirmed, scratch, "confirmed"), ["key"], spread_by="doc_id")
+            marked = join_salted(keys, stage(confirmed), ["key"], spread_by="doc_id")
             return cut_lineage(marked.where("common").groupBy(*ROW_KEY).agg(F.collect_set("key").alias("finding")))

@@ -23,6 +23,7 @@ from orderlens.llm.kernels.byte_cnn import (
     read_chunks,
     score_texts,
 )
+from orderlens.llm.kernels.text_blocks import TextBlock
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 8_000
@@ -40,8 +41,11 @@ class QualityModel:
 
     def score(self, docs: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability that each whole ``text`` is good. Null and empty texts get one too; rows stand alone."""
-        scores = per_text(lambda block: pa.array(score_texts(self.weights, block.data, block.offsets)), "double")
-        return docs.withColumn(name, scores)
+
+        def score_block(block: TextBlock) -> pa.Array:
+            return pa.array(score_texts(self.weights, block.data, block.offsets))
+
+        return docs.withColumn(name, per_text(score_block, "double", pinned=True))
 
     def keep_good(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, whose score reaches the threshold."""

@@ -65,7 +65,8 @@ def token_round_trip(spark: SparkSession, folder: PathLike, tokenizer_dir: PathL
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     docs = spread(_documents(spark, folder))
     tokens = multilingual_tokenizer(tokenizer_dir).encode(docs, ["n_tokens", "packed_ids", "decoded"])
-    return tokens.select("doc_id", "n_tokens", _sha256("packed_ids", "ids_sha256"), _sha256("decoded", "decoded_sha256"))
+    digests = _sha256("packed_ids", "ids_sha256"), _sha256("decoded", "decoded_sha256")
+    return tokens.select("doc_id", "n_tokens", *digests)
 
 
 def benchmark_overlap(spark: SparkSession, folder: PathLike) -> DataFrame:

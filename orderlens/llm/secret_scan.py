@@ -37,6 +37,25 @@ MIN_LOG_RATIO = 0.4
 SAMPLE_DOCUMENTS = 500
 SAMPLE_BYTES = 2 << 20
 
+# Ways to name something after a two-word phrase, and ways to spell a key from a Base64 digest.
+IDENTIFIER_STYLES = (
+    "replace(phrase, ' ', '')",
+    "replace(phrase, ' ', '_')",
+    "replace(phrase, ' ', '-')",
+    "replace(phrase, ' ', '/')",
+    "replace(initcap(phrase), ' ', '')",
+    "replace(upper(phrase), ' ', '_')",
+    "concat(replace(phrase, ' ', '_'), '_', crc32(phrase) % 2100)",
+    "concat(replace(phrase, ' ', '/'), '/', crc32(phrase) % 2100, '-', crc32(phrase) % 13)",
+)
+KEY_STYLES = (
+    "digest",
+    "translate(digest, '+/', '-_')",
+    "translate(digest, '+/', '')",
+    "upper(translate(digest, '+/', ''))",
+    "lower(translate(digest, '+/', ''))",
+)
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often and in whichever loop the body uses it."""
@@ -153,7 +172,7 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     the model finds nothing, which leaves the patterns' findings.
     """
     runs = F.regexp_extract_all("token", F.lit(f"[{ALPHABET}]{{2,}}"), 0)
-    tokens = samples.where("is_random IS NOT NULL").select(F.col("is_random").cast("boolean"), F.explode(runs).alias("run"))
+    tokens = samples.select(F.col("is_random").cast("boolean"), F.explode(runs).alias("run")).dropna()
     pairs = tokens.select("is_random", F.explode(_transitions(F.col("run"))).alias("pair"))
     counts = {True: Counter(), False: Counter()}
     for is_random, pair, times in pairs.groupBy("is_random", "pair").count().collect():
@@ -173,18 +192,8 @@ def label_tokens(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, max_bytes:
     sample = bounded_sample(docs, docs.select("doc_id"), documents, max_bytes)
     word_pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]{2,24} [a-z]{2,24}(?![^\s,.])"), 0)
     phrases = sample.repartition(parallelism(docs.sparkSession)).select(F.explode(word_pairs).alias("phrase"))
-    identifiers = [
-        "replace(phrase, ' ', '')",
-        "replace(phrase, ' ', '_')",
-        "replace(phrase, ' ', '-')",
-        "replace(phrase, ' ', '/')",
-        "replace(initcap(phrase), ' ', '')",
-        "replace(upper(phrase), ' ', '_')",
-        "concat(replace(phrase, ' ', '_'), '_', crc32(phrase) % 2100)",
-        "concat(replace(phrase, ' ', '/'), '/', crc32(phrase) % 2100, '-', crc32(phrase) % 13)",
-    ]
-    base64 = "substring(base64(unhex(sha1(phrase))), 1, 16)"
-    alphanumeric = f"translate({base64}, '+/', '')"
-    keys = [base64, f"translate({base64}, '+/', '-_')", alphanumeric, f"upper({alphanumeric})", f"lower({alphanumeric})"]
-    ordinary, random = (f"elt(1 + pmod(hash(phrase), {len(styles)}), {', '.join(styles)})" for styles in (identifiers, keys))
+    phrases = phrases.withColumn("digest", F.expr("substring(base64(unhex(sha1(phrase))), 1, 16)"))
+    ordinary, random = (
+        f"elt(1 + pmod(hash(phrase), {len(styles)}), {', '.join(styles)})" for styles in (IDENTIFIER_STYLES, KEY_STYLES)
+    )
     return phrases.selectExpr(f"stack(2, {ordinary}, false, {random}, true) AS (token, is_random)")

@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderlens.llm.columns import ROW_KEY, per_text, row_key, spare_name, with_findings
+from orderlens.llm.columns import ROW_KEY, join_skewed, per_text, row_key, spare_name, with_findings
 from orderlens.llm.components import LINKS, LINKS_PER_TASK, connected_components, contract
 from orderlens.llm.kernels.arrays import expand_ranges, offsets_of
 from orderlens.llm.kernels.text_blocks import TextBlock
-from orderlens.operators.lookups import join_salted
-from orderlens.sources.tables import union_all, write_table
-from orderlens.sources.workspace import cut_lineage, scratch_folder
+from orderlens.operators.lookups import shuffled
+from orderlens.sources.tables import union_all
+from orderlens.sources.workspace import Stage, cut_lineage, staging
 
 BITS = 64
 HASH_SEED = 42
@@ -72,21 +72,21 @@ def _segments(distinct: DataFrame, n_segments: int) -> DataFrame:
     return distinct.selectExpr("fingerprint", f"inline(array({bounds}))").withColumn("value", F.expr(value))
 
 
-def _first_cells(distinct: DataFrame, max_distance: int, scratch: str) -> DataFrame:
+def _first_cells(distinct: DataFrame, max_distance: int, stage: Stage) -> DataFrame:
     """Memberships (cell, fingerprint) such that every close pair shares a cell. Cells whose numbers collide merge."""
     segments = _segments(distinct, max_distance // 2 + 1)
-    values = write_table(segments.groupBy("first", "last", "value").count(), scratch, "values")
+    values = stage(segments.groupBy("first", "last", "value").count())
     variants = values.selectExpr("first", "value", "explode(sequence(first, last)) AS wildcard")
     variants = variants.selectExpr("first", "wildcard", "value & ~shiftleft(1L, wildcard) AS variant", "value")
     with_zero, with_one = (variants.where(f"variant {test} value").drop("value") for test in ("=", "!="))
-    joined = with_zero.join(with_one.hint("shuffle_hash"), ["first", "wildcard", "variant"])
+    joined = with_zero.join(shuffled(with_one), ["variant", "wildcard", "first"])
 
     both_values = "explode(array(variant, variant | shiftleft(1L, wildcard))) AS value"
     one_apart = joined.selectExpr("xxhash64(wildcard, variant) AS cell", "first", both_values)
     equal = values.where("count > 1").selectExpr(f"xxhash64({BITS} + first, value) AS cell", "first", "value")
     # A value is in at most one cell per bit and one of its own.
     cells = one_apart.union(equal).groupBy("first", "value").agg(F.collect_list("cell").alias("cells"))
-    members = join_salted(segments, write_table(cells, scratch, "cells"), ["first", "value"], spread_by="fingerprint")
+    members = join_skewed(segments, stage(cells), "first", "value", spread_by="fingerprint")
     return members.selectExpr("explode(cells) AS cell", "fingerprint")
 
 
@@ -126,15 +126,15 @@ def _close_links(cells: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np
     return contract(*np.hstack(found))
 
 
-def _verified_links(members: DataFrame, max_distance: int, cell_size: int, scratch: str) -> DataFrame:
+def _verified_links(members: DataFrame, max_distance: int, cell_size: int, stage: Stage) -> DataFrame:
     bounded, certain = [], []
     for level in count():
-        members = write_table(members, scratch, f"members-{level}")
-        masks = write_table(_split_masks(members, max_distance, cell_size), scratch, f"masks-{level}")
-        if masks.count() == 0:
+        members = stage(members)
+        masks = stage(_split_masks(members, max_distance, cell_size))
+        if masks.isEmpty():
             bounded.append(members)
             break
-        marked = write_table(join_salted(members, masks, ["cell"], spread_by="fingerprint"), scratch, f"marked-{level}")
+        marked = stage(join_skewed(members, masks, "cell", spread_by="fingerprint"))
         bounded.append(marked.where("least IS NULL").select("cell", "fingerprint"))
         all_close = marked.where("least IS NOT NULL AND masks IS NULL")
         certain.append(all_close.selectExpr("fingerprint AS node", "least AS root"))
@@ -157,11 +157,11 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE, cell_si
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must be between 0 and {BITS - 1} bits")
-    with scratch_folder(rows.sparkSession, "simhash") as scratch:
-        distinct = write_table(rows.select("fingerprint").distinct(), scratch, "fingerprints")
-        links = _verified_links(_first_cells(distinct, max_distance, scratch), max_distance, cell_size, scratch)
+    with staging(rows.sparkSession, "simhash") as stage:
+        distinct = stage(rows.select("fingerprint").distinct())
+        links = _verified_links(_first_cells(distinct, max_distance, stage), max_distance, cell_size, stage)
         roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    linked = join_salted(rows, roots, ["fingerprint"], spread_by="doc_id")
+    linked = join_skewed(rows, roots, "fingerprint", spread_by="doc_id")
     return linked.withColumn("component", F.coalesce("root", "fingerprint")).drop("root")
 
 
@@ -171,7 +171,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     linked = cut_lineage(link_fingerprints(fingerprints, max_distance))
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)).alias("leader")
     leaders = linked.groupBy("component").agg(first, F.expr("count(*) AS size")).where("size > 1").drop("size")
-    return join_salted(linked, cut_lineage(leaders), ["component"], spread_by="doc_id")
+    return join_skewed(linked, cut_lineage(leaders), "component", spread_by="doc_id")
 
 
 def near_duplicate_groups(
@@ -189,7 +189,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, unchanged: the one with the smallest ``doc_id``, and only once if it is repeated."""
+    """One row of each group, unchanged: the one with the smallest ``doc_id``, and only once if it is repeated."""
     grouped = _with_leaders(docs, shingle_words, max_distance).where("leader IS NOT NULL")
     leading_rows = F.count_if(F.expr("doc_id <=> leader.doc_id AND text_hash = leader.text_hash")).alias("finding")
     surplus = cut_lineage(grouped.groupBy(*ROW_KEY).agg(leading_rows).where("finding != 1"))

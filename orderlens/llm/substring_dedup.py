@@ -24,7 +24,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import ROW_KEY, row_key, utf8_bytes, with_fields, with_findings
@@ -42,9 +42,9 @@ from orderlens.llm.kernels.arrays import (
 from orderlens.llm.kernels.run_length_index import RunLengthIndex
 from orderlens.llm.kernels.text_blocks import text_blocks
 from orderlens.llm.spans import cut_spans
-from orderlens.session import parallelism
-from orderlens.sources.tables import small_table, union_all, write_table
-from orderlens.sources.workspace import cut_lineage, scratch_folder
+from orderlens.session import parallelism, slice_count
+from orderlens.sources.tables import small_table, union_all
+from orderlens.sources.workspace import cut_lineage, staging
 
 WINDOW_BYTES = 50
 PASSAGE_BYTES = 32 << 10
@@ -69,8 +69,9 @@ Records = dict[str, np.ndarray]
 def _pack(records: Records) -> pa.Table:
     """Records that are grouped by home and bucket, as parcels."""
     offsets = run_offsets(records["home"], records["bucket"])
-    packed = {f"packed_{name}": binary_array(records[name].astype(kind), offsets) for name, kind in RECORD_FIELDS.items()}
-    return pa.table({"home": records["home"][offsets[:-1]], "bucket": records["bucket"][offsets[:-1]], **packed})
+    addresses = {name: records[name][offsets[:-1]] for name in ("home", "bucket")}
+    fields = {name: records[name].astype(kind) for name, kind in RECORD_FIELDS.items()}
+    return pa.table(addresses | {f"packed_{name}": binary_array(values, offsets) for name, values in fields.items()})
 
 
 def _unpack(parcels: pa.Table) -> Records:
@@ -82,10 +83,11 @@ def _unpack(parcels: pa.Table) -> Records:
 def _excerpts(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
     """The columns of the passages that are the given byte ranges of the given rows."""
     data, offsets = binary_contents(passages["bytes"])
+    chosen = data.take(expand_ranges(offsets[rows] + starts, ends - starts))
     return {
         **{name: passages[name].take(rows) for name in ROW_KEY},
         "start": passages["start"].to_numpy()[rows] + starts,
-        "bytes": binary_array(data.take(expand_ranges(offsets[rows] + starts, ends - starts)), offsets_of(ends - starts)),
+        "bytes": binary_array(chosen, offsets_of(ends - starts)),
     }
 
 
@@ -159,8 +161,8 @@ class _Round:
         head, first, last = regions[:-1], shared[regions[:-1]], shared[regions[1:] - 1]
         columns = _excerpts(passages, runs.passage[first], runs.first[first], runs.end[last] + self.window_bytes - 1)
         route = scramble(scramble(owner[head]) + piece[head].astype(np.uint64)) % self.n_groups
-        is_source = columns["doc_id"].to_numpy() == owner[head]
-        return pa.table(columns | {"is_source": is_source, "first_shard": route.view(np.int64), "n_shards": n_shards[head]})
+        columns["is_source"] = columns["doc_id"].to_numpy() == owner[head]
+        return pa.table(columns | {"first_shard": route.view(np.int64), "n_shards": n_shards[head]})
 
     def match(self, regions: pa.Table) -> pa.Table:
         """The matched byte ranges of a shard's patterns, without bytes, and their unmatched windows as passages."""
@@ -190,18 +192,20 @@ class _Round:
 
         rows, starts, ends = ranges(is_matched)
         matched = _excerpts(patterns, rows, starts, starts)
+        matched["end"] = matched["start"] + ends - starts
         unmatched = _excerpts(patterns, *ranges(is_unmatched))
-        matched["end"], unmatched["end"] = matched["start"] + ends - starts, pa.nulls(len(unmatched["start"]), pa.int64())
+        unmatched["end"] = pa.nulls(len(unmatched["start"]), pa.int64())
         return pa.concat_tables([pa.table(matched), pa.table(unmatched)])
 
     def run(self, passages: DataFrame) -> DataFrame:
         """Rows with an ``end`` are spans to remove; the others are the passages of the next round."""
         home = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.lit(self.n_groups))
+        n_tasks = min(self.n_groups, slice_count(passages.sparkSession))
         # Both visits to the homes read this one shuffle.
-        homes = passages.withColumn("home", home).repartition(self.n_groups, "home")
+        homes = passages.withColumn("home", home).repartition(n_tasks, "home")
 
-        def grouped(rows: DataFrame, key: str):
-            return rows.repartition(self.n_groups, key).groupBy(key)
+        def grouped(rows: DataFrame, key: str) -> GroupedData:
+            return rows.repartition(n_tasks, key).groupBy(key)
 
         announced = homes.groupBy("home").applyInArrow(lambda rows: self.announce(rows), PARCELS)
         answers = grouped(announced, "bucket").applyInArrow(lambda rows: self.elect(rows), PARCELS)
@@ -229,7 +233,7 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
     spark = docs.sparkSession
     passages = _first_passages(docs, window_bytes)
     spans = [small_table(spark, [], OUTCOMES).drop("bytes")]
-    with scratch_folder(spark, "substring-dedup") as scratch:
+    with staging(spark, "substring-dedup") as stage:
         for number in count():
             n_passages, n_bytes = passages.agg(F.count("*"), F.sum(F.length("bytes"))).first()
             if not n_passages:
@@ -239,7 +243,7 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
             load = max(n_bytes, n_anchors * BYTES_PER_ANCHOR)
             n_groups = math.ceil(max(load / group_bytes, min(load / SMALLEST_GROUP_BYTES, parallelism(spark))))
             this_round = _Round(number, window_bytes, anchor_bytes, n_groups, index_bytes=group_bytes // 4)
-            outcomes = write_table(this_round.run(passages), scratch, f"round-{number}")
+            outcomes = stage(this_round.run(passages))
             spans.append(outcomes.where("end IS NOT NULL").drop("bytes"))
             passages = outcomes.where("end IS NULL").drop("end")
         by_row = union_all(spans).groupBy(*ROW_KEY)

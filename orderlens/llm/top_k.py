@@ -17,10 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.kernels.arrays import expand_ranges
+from orderlens.session import slice_count
 
 SCALE = 1024
 NEIGHBOURS = 10
@@ -76,7 +77,8 @@ def _survivors(
     for of_queries, of_candidates in zip(queries.statistics, candidates.statistics, strict=True):
         is_alive &= of_queries[rows] @ of_candidates[columns].T >= to_beat[rows, None]
         live_rows, live_columns = is_alive.any(axis=1), is_alive.any(axis=0)
-        rows, columns, is_alive = rows[live_rows], columns[live_columns], is_alive[live_rows].compress(live_columns, axis=1)
+        rows, columns = rows[live_rows], columns[live_columns]
+        is_alive = is_alive[live_rows].compress(live_columns, axis=1)
     row, column = np.nonzero(is_alive)
     return rows[row], columns[column]
 
@@ -134,22 +136,23 @@ def top_k_inner_products(
 
     (queries, n_queries, query_width), (candidates, n_candidates, width) = usable(queries), usable(candidates)
     width = math.ceil(max(query_width, width, 1) / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
-    query_blocks, candidate_blocks = (max(math.ceil(n * width / block_components), 1) for n in (n_queries, n_candidates))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    candidate_blocks = max(candidate_blocks, min(cores // query_blocks, n_candidates // CANDIDATES_AT_ONCE))
+    per_block = max(block_components // width, 1)
+    cores, max_tasks = queries.sparkSession.sparkContext.defaultParallelism, slice_count(queries.sparkSession)
+    query_blocks = n_queries // per_block + 1
+    candidate_blocks = max(n_candidates // per_block + 1, min(cores, n_candidates // CANDIDATES_AT_ONCE))
+    n_blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row in one block of its own side, once for every block of the other side."""
-        placed = rows.selectExpr("*", f"pmod(hash(vec_id), {n_own}) AS {own}", f"explode(sequence(0, {n_other - 1})) AS {other}")
+        placed = rows.withColumn(own, F.expr(f"pmod(hash(vec_id), {n_blocks[own]})"))
+        placed = placed.withColumn(other, F.expr(f"explode(sequence(0, {n_blocks[other] - 1}))"))
         tiled = placed.selectExpr("vec_id", "vector", f"query_block * {candidate_blocks}L + candidate_block AS tile")
-        return tiled.repartition(min(query_blocks * candidate_blocks, 64 * cores), "tile").groupBy("tile")
+        return tiled.repartition(min(query_blocks * candidate_blocks, max_tasks), "tile").groupBy("tile")
 
     def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search(_read_block(query_rows, width), _read_block(candidate_rows, width), k)
 
-    tiles = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).cogroup(
-        dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    )
+    tiles = dealt(queries, *n_blocks).cogroup(dealt(candidates, *reversed(n_blocks)))
     found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -169,6 +169,6 @@ def top_k(queries: Sequence[tuple], candidates: Sequence[tuple], k: int) -> list
     """(query_id, rank, vec_id, score)."""
     results = []
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(int.__mul__, query, vector)), other) for other, vector in candidates if other != query_id]
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return results

@@ -76,7 +76,8 @@ def test_pieces_are_the_matches_of_the_split_pattern(pretokenizer, texts):
 def test_character_classes_are_those_of_the_tiktoken_library():
     everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
     single_bytes = {bytes([byte]): byte for byte in range(256)}
-    for pattern, points in {r"\p{L}": letters().nonzero()[0], r"\p{N}": numbers().nonzero()[0], r"\s": WHITE_SPACE}.items():
+    classes = {r"\p{L}": letters().nonzero()[0], r"\p{N}": numbers().nonzero()[0], r"\s": WHITE_SPACE}
+    for pattern, points in classes.items():
         encoding = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
         assert list(map(ord, bytes(encoding.encode_ordinary(everything)).decode())) == list(points)
 
@@ -139,7 +140,8 @@ def test_matching_statistics_with_every_byte_value():
 def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone(texts, anchor_bytes):
     runs = zip(*anchor_runs(pa.array(texts), 6, anchor_bytes, seed=0), strict=True)
     windows = [(row, start, anchor) for row, first, end, anchor in runs for start in range(first, end)]
-    assert [place[:2] for place in windows] == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 5)]
+    places = [(row, start) for row, text in enumerate(texts) for start in range(len(text) - 5)]
+    assert [window[:2] for window in windows] == places
     anchored = {(texts[row][start : start + 6], anchor) for row, start, anchor in windows}
     assert len(anchored) == len(dict(anchored))
 

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens.llm import queries
+from orderlens.sql_definitions import sql_definition
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -102,3 +103,8 @@ def test_best_inner_products(spark, small):
     result = queries.best_inner_products(spark, small)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert_same_rows(result.collect(), brute_force.top_k([row for row in vectors if row[0] % 100 == 0], vectors, 10))
+
+
+@pytest.mark.parametrize("query", [queries.common_line_removal, queries.best_inner_products])
+def test_a_report_matches_its_sql(spark, tiny, query):
+    assert assert_matches_sql(query(spark, tiny), sql_definition(query), tiny) > 0
