@@ -8,6 +8,7 @@ stage accepts null ids and texts, repeated rows, further columns and an empty ta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.columns import utf8_bytes
 from orderlens.llm.corpus import read_corpus_table, spread
 from orderlens.llm.decontamination import drop_contaminated
 from orderlens.llm.line_dedup import LineIndex
@@ -40,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: PathLike)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Replace each text by ``n_tokens`` and its ``token_ids``, from which it can be decoded. Null has no tokens."""
-    return multilingual_tokenizer().encode(docs, ["n_tokens", "token_ids"]).drop("text")
+    """Replace each text by ``n_tokens`` and its ``token_ids``, and note whether they decode to it. Null has none."""
+    tokens = multilingual_tokenizer().encode(docs, ["n_tokens", "token_ids", "decoded"])
+    return tokens.withColumn("round_trip_ok", F.col("decoded") == utf8_bytes()).drop("text", "decoded")
 
 
 STAGES = [
