@@ -3,6 +3,9 @@
 A document is covered by overlapping chunks. In each chunk the bytes are embedded, every filter slides over them and
 keeps its strongest response, and a hidden layer judges those responses together. The chunks are then averaged, each
 weighted by the bytes that it adds, and a logistic unit turns the average into one probability.
+
+A narrow filter cannot see that a word keeps recurring, and would learn such junk word by word. One input channel
+therefore marks the bytes that repeat something earlier in their chunk; all other channels are learned.
 """
 
 from typing import NamedTuple
@@ -12,7 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from orderlens.llm.kernels.arrays import expand_ranges, offsets_of
 
-EMBEDDING_SIZE, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 4, 32, 16
+CHANNELS, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 4, 32, 16
+REPEAT_CHANNEL = 0
 
 # Chunks overlap by just enough for every run of FILTER_WIDTH bytes to lie wholly in one of them.
 CHUNK_STRIDE = 128
@@ -38,8 +42,8 @@ def initial_weights(random: np.random.Generator, log_odds: float) -> Weights:
 
     hidden = normal(FILTERS, HIDDEN_UNITS, FILTERS)
     return Weights(
-        embedding=normal(PAST_THE_END + 1, EMBEDDING_SIZE, EMBEDDING_SIZE),
-        filters=normal(FILTERS, FILTER_WIDTH * EMBEDDING_SIZE, FILTER_WIDTH),
+        embedding=normal(PAST_THE_END + 1, CHANNELS, CHANNELS),
+        filters=normal(FILTERS, FILTER_WIDTH * CHANNELS, FILTER_WIDTH),
         hidden=hidden - hidden.mean(axis=0),
         hidden_bias=np.zeros(HIDDEN_UNITS, np.float32),
         output=np.zeros(HIDDEN_UNITS, np.float32),
@@ -55,11 +59,25 @@ def read_chunks(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) ->
     return np.where(places < text_ends[:, None], data.take(places, mode="clip"), np.intp(PAST_THE_END))
 
 
+def _repeats(chunks: np.ndarray) -> np.ndarray:
+    """Whether the ``FILTER_WIDTH`` bytes from each place on also occur earlier in the same chunk."""
+    keys = np.arange(CHUNK_STRIDE)
+    for place in range(FILTER_WIDTH):
+        keys = keys | chunks[:, place : place + CHUNK_STRIDE] << 9 * (place + 1)
+    keys.sort(axis=1)
+    chunk, earlier = np.nonzero(keys[:, 1:] ^ keys[:, :-1] < 1 << 9)
+    repeats = np.zeros(chunks.shape, bool)
+    repeats[chunk, keys[chunk, earlier + 1] % (1 << 9)] = True
+    return repeats & (chunks != PAST_THE_END)
+
+
 def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The embedded bytes under each filter position, and the responses by position, chunk and filter."""
-    embedded = weights.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
-    width = FILTER_WIDTH * EMBEDDING_SIZE
-    patches = sliding_window_view(embedded, width, axis=1)[:, ::EMBEDDING_SIZE].swapaxes(0, 1).reshape(-1, width)
+    embedded = weights.embedding.take(chunks, axis=0)
+    embedded[:, :, REPEAT_CHANNEL] = _repeats(chunks)
+    width = FILTER_WIDTH * CHANNELS
+    patches = sliding_window_view(embedded.reshape(len(chunks), -1), width, axis=1)[:, ::CHANNELS]
+    patches = patches.swapaxes(0, 1).reshape(-1, width)
     return patches, (patches @ weights.filters.T).reshape(CHUNK_STRIDE, len(chunks), FILTERS)
 
 
@@ -105,6 +123,7 @@ def loss_gradients(weights: Weights, chunks: np.ndarray, labels: np.ndarray) ->
         cells = chunks[chunk_numbers, strongest + place] * FILTERS + np.arange(FILTERS)[:, None]
         totals = np.bincount(cells.ravel(), by_pooled.ravel(), len(by_embedding) * FILTERS)
         by_embedding += totals.reshape(-1, FILTERS).astype(taps.dtype) @ taps
+    by_embedding[:, REPEAT_CHANNEL] = 0
     return Weights(
         embedding=by_embedding,
         filters=by_filter,

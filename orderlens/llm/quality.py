@@ -29,8 +29,8 @@ THRESHOLD = 0.3
 SAMPLE_ROWS = 8_000
 SAMPLE_BYTES = 32 << 20
 
-STEPS, DOCUMENTS_PER_STEP, CHUNKS_PER_DOCUMENT = 600, 64, 3
-LEARNING_RATE = 0.02
+STEPS, DOCUMENTS_PER_STEP, CHUNKS_PER_DOCUMENT = 400, 48, 2
+LEARNING_RATE = 0.01
 # Adam's memory of past gradients and of their squares.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.99
 
