@@ -31,6 +31,8 @@ SAMPLE_BYTES = 32 << 20
 
 STEPS, DOCUMENTS_PER_STEP, CHUNKS_PER_DOCUMENT = 400, 48, 2
 LEARNING_RATE = 0.01
+# Each step sees the embedding shaken by this much, which keeps the filters from learning single texts by heart.
+EMBEDDING_NOISE = 0.15
 # Adam's memory of past gradients and of their squares.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.99
 
@@ -65,7 +67,9 @@ def _descend(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: i
         batch = random.integers(len(labels), size=DOCUMENTS_PER_STEP)
         texts = np.repeat(batch, CHUNKS_PER_DOCUMENT)
         starts = offsets[texts] + random.integers(lengths[texts]) // CHUNK_STRIDE * CHUNK_STRIDE
-        gradients = loss_gradients(weights, read_chunks(data, starts, offsets[texts + 1]), labels[batch])
+        noise = EMBEDDING_NOISE * random.standard_normal(weights.embedding.shape, np.float32)
+        shaken = weights._replace(embedding=weights.embedding + noise)
+        gradients = loss_gradients(shaken, read_chunks(data, starts, offsets[texts + 1]), labels[batch])
         rate = LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
         rate *= math.sqrt(1 - SQUARE_MOMENTUM**step) / (1 - MOMENTUM**step)
         for layer, gradient, mean, square in zip(weights, gradients, means, squares, strict=True):

@@ -39,10 +39,11 @@ def test_each_stage_removes_its_planted_case_and_keeps_clean_documents(spark, ti
         write_table(read_corpus_table(spark, tiny, name), corpus, name)
 
     rows = corpus_pipeline.run(spark, corpus, tmp_path / "out").collect()
-    kept = {row.doc_id: brute_force.library_encoding().decode(row.token_ids) for row in rows}
+    decode = brute_force.library_encoding().decode
+    kept = {row.doc_id: decode(row.token_ids) for row in rows}
     assert not kept.keys() & {JUNK, COPY, LEAK}
     assert kept[4999] == original and [kept[FIRST_WITH_FOOTER + number] for number in range(10)] == others
-    assert all(row.round_trip_ok and (row.n_chars or 0) == len(kept[row.doc_id]) for row in rows if row.doc_id)
+    assert all(row.round_trip_ok and (row.n_chars or 0) == len(decode(row.token_ids)) for row in rows)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-stages-*"))
 
 
