@@ -9,9 +9,13 @@ from orderlens.incidents import overlays, record
 from orderlens.incidents.checks import check_incidents
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import ROW_KEY
+from orderlens.operators.filters import matching
 from orderlens.plans.jobs import incidents as jobs
+from orderlens.plans.jobs.validation import validate_dataset
 from orderlens.plans.questions import availability, fill_rates, open_orders, punctuality, risk_report
-from orderlens.sources.tables import discover_tables, read_table, read_tables
+from orderlens.quality.report import ChecksFailed
+from orderlens.sources.layouts import DIMENSION_TABLES
+from orderlens.sources.tables import discover_tables, read_table, read_tables, write_tables
 from tests.support import assert_mean, assert_same_rows, day, frame, table, thorough, values
 
 
@@ -165,6 +169,32 @@ def test_planted_incidents_are_detected_and_show_in_the_questions(spark, small,
     assert (*target["late_week"], day("2026-09-07"), 0.0) in worst_weeks
 
 
+def test_a_stored_data_set_is_checked_by_its_own_log_with_the_figures_behind_each_verdict(spark, small, tmp_path):
+    folder = tmp_path / "planted"
+    report = {row.check_name: row for row in jobs.incident_check_report(spark, small, folder, strict=True).collect()}
+    target = {name: row.target.split(",") for name, row in report.items()}
+    fill = matching(jobs.check_fill_drops(spark, folder), plnt_cd=target["fill_drop"][0], month="2026-08-01").first()
+    late = matching(jobs.check_late_weeks(spark, folder), plnt_cd=target["late_week"][0], week="2026-09-07").first()
+    block = matching(jobs.check_block_spikes(spark, folder), key_cust_num=target["spike"][0], delivery_block_cd="01")
+    block, runs = block.first(), report["over_allocated"].slice_rows
+    assert {name: row[3:] for name, row in report.items()} == {
+        "fill_drop": pytest.approx((fill.lines, fill.slice_fill, fill.overall_fill - 0.1, True)),
+        "allocation_driven": (fill.lines, fill.allocation_share, 0.5, True),
+        "spike": pytest.approx((block.banner_lines, block.blocked_lines, 0.9 * block.incident_lines, True)),
+        "was_yellow": (5, 5, 5, True),
+        "is_red": (5, 5, 5, True),
+        "over_allocated": (runs, runs, runs, True),
+        "late_week": pytest.approx((late.lines, late.slice_on_time, late.overall_on_time - 0.3, True)),
+    }
+
+    untouched = read_tables(spark, small, ["shipments", "atp_snapshot", "inbound_schedule", *DIMENSION_TABLES])
+    write_tables(spark, untouched, folder)
+    as_stored = jobs.incident_check_report(spark, folder, tmp_path / "report", plant=False)
+    assert values(as_stored.where("NOT passed"), "check_name") == ["spike"] and as_stored.count() == 7
+    with pytest.raises(ChecksFailed, match="check_name=spike"):
+        validate_dataset(spark, folder, strict=True)
+
+
 def test_overlays_ignore_the_partitioning(spark, tiny):
     tables = read_tables(spark, tiny)
     changed, incidents = overlays.apply_all(tables, AS_OF, 5)
@@ -196,7 +226,9 @@ def test_all_seven_checks_fail_at_a_target_without_an_incident(spark, target):
     assert values(check_incidents(spark, tables, claimed), "passed") == [False] * 7
 
 
-def test_incidents_that_match_nothing_are_reported_as_such(spark, empty, caplog):
-    outcome = jobs.apply_incident_overlays(spark, empty, strict=True)
+def test_incidents_that_match_nothing_are_reported_as_such(spark, empty, caplog, tmp_path):
+    outcome = jobs.apply_incident_overlays(spark, empty, tmp_path, strict=True)
     assert values(outcome, "applied", "target", "rows_changed", "detected") == [(False, None, 0, None)] * 5
     assert caplog.text.count("matched no rows") == 5
+    checks = discover_tables(spark, tmp_path)["incident_checks"].drop("incident", "check_name")
+    assert values(checks) == [(None, 0, None, None, None)] * 7

@@ -42,16 +42,41 @@ def test_a_failing_question_stops_no_other_and_an_empty_answer_is_no_failure(spa
     source = read_tables(spark, tiny, ["historical"])
     questions = ["why_orders_short", "cuts_by_reason_last_month", "on_time_rate_last_month"]
     chosen = {"questions": questions, "as_of": day("2020-01-01")}
+    run_question_set(spark, tiny, tmp_path, **chosen)
     statuses = run_question_set(spark, source, tmp_path, **chosen)
     assert values(statuses, "status", "row_count") == [("empty", 0), ("error", None), ("ok", 1)]
     assert "shipments" in statuses.where("status = 'error'").first().error_message
-    assert table_names(spark, tmp_path / "answers") == ["cuts_by_reason_last_month", "on_time_rate_last_month"]
+    answers = discover_tables(spark, tmp_path / "answers")
+    assert sorted(answers) == sorted(questions) and answers["why_orders_short"].columns == ["error_message"]
     with pytest.raises(ChecksFailed, match="1 failed: why_orders_short"):
         run_question_set(spark, source, tmp_path, **chosen, strict=True)
     with pytest.raises(ValueError, match="unknown questions: nonsense"):
         run_question_set(spark, source, questions=["nonsense", *QUESTIONS])
 
 
+def test_a_scheduler_can_ask_about_one_material_and_one_banner(spark, tiny, tmp_path):
+    material = values(read_table(spark, tiny, "dim_product"), "material")[0]
+    banner = values(read_table(spark, tiny, "shipments"), "key_cust_num")[-1]
+    options = ["--material", material, "--banner", banner, "--horizon", "1", "--until", "2026-09-28"]
+    questions = ["--questions", "atp_by_dc_for_sku", "open_orders_for_customer", "on_time_month_over_month"]
+    assert cli.main(["run_question_set", tiny, "--output-dir", str(tmp_path), *options, *questions]) == 0
+    answers = discover_tables(spark, tmp_path / "answers")
+    assert set(values(answers["atp_by_dc_for_sku"], "material")) == {material}
+    assert set(values(answers["open_orders_for_customer"], "key_cust_num")) == {banner}
+    assert values(answers["on_time_month_over_month"], "month")[-1] == day("2026-09-01")
+
+
+def test_a_history_that_has_grown_is_merged_as_a_fresh_run_would(spark, odd, tmp_path):
+    tables = read_tables(spark, odd, ["historical", "order_feed"])
+    merge_order_updates(spark, tables | {"historical": tables["historical"].where("line_id % 2 = 0")}, tmp_path)
+    assert_matches_sql(merge_order_updates(spark, tables, tmp_path), sql_definition(merge_order_updates), odd)
+    merged = merged_history(spark, tmp_path).read()
+    orders = set(values(tables["order_feed"], "line_id", "revision", "sales_doc"))
+    assert set(values(merged.where("origin = 'inserted'"), "line_id", "revision", "cust_po_num")) <= orders
+    documents = ("line_id", "cust_po_num", "delv_doc_num")
+    assert values(merged.where("origin != 'inserted'"), *documents) == values(tables["historical"], *documents)
+
+
 def test_merging_is_the_same_in_any_order_and_however_often(spark, odd, tmp_path):
     tables = read_tables(spark, odd, ["historical", "order_feed"])
     for revisions in ("revision = 2", "revision = 5", "revision = 1", "true"):

@@ -8,7 +8,7 @@ from orderlens.defaults import TRAINING_CUTOFF
 from orderlens.models import cut_risk, late_shipment, lead_time
 from orderlens.plans.jobs.training import cut_risk_model, etd_model, late_shipment_model
 from orderlens.sources.tables import discover_tables, read_table, read_tables
-from tests.support import assert_same_rows, frame, table, thorough, values
+from tests.support import assert_same_rows, frame, table, values
 
 CUTOFF = pd.Timestamp(TRAINING_CUTOFF)
 
@@ -59,7 +59,7 @@ def test_late_probabilities_rank_better_than_the_plan_and_are_calibrated(spark,
     rankings = {"model": shipped.late_probability, "baseline": overshoot}
     areas = {name: roc_area(scores, shipped.was_late) for name, scores in rankings.items()}
     assert areas["model"] > areas["baseline"]
-    assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-4)
+    assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-12)
     assert shipped.late_probability.mean() == pytest.approx(shipped.was_late.mean(), abs=0.03)
 
     dates = {"ordr_matl_alloc_dt": "2027-01-04", "cust_req_delv_dt": "2027-01-15"}
@@ -81,7 +81,7 @@ def test_cut_probabilities_rank_better_than_last_weeks_score(spark, small, histo
     rankings = {"model": scored.cut_probability, "baseline": scored.backorder_risk_score.fillna(0)}
     areas = {name: roc_area(scores, scored.was_cut) for name, scores in rankings.items()}
     assert areas["model"] > areas["baseline"]
-    assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-4)
+    assert reported(spark, tmp_path, "roc_area") == pytest.approx(areas, abs=1e-12)
 
     one_week = read_table(spark, small, "historical").where("ordr_matl_alloc_dt BETWEEN '2026-07-06' AND '2026-07-12'")
     known_then = report.where("week_start_date < '2026-07-06'")
@@ -89,7 +89,37 @@ def test_cut_probabilities_rank_better_than_last_weeks_score(spark, small, histo
     assert_same_rows(with_hindsight.collect(), without.collect())
 
 
-@pytest.mark.parametrize("job", [etd_model, *thorough(late_shipment_model, cut_risk_model)])
+def test_the_late_model_ranks_as_well_when_requests_lie_weeks_after_the_plans(spark, small, tmp_path):
+    moved = {name: F.date_add(name, 21) for name in ("cust_req_delv_dt", "fst_actl_ship_dt")}
+    history = read_table(spark, small, "historical").withColumns(moved)
+    shipped = frame(late_shipment_model(spark, {"historical": history}, tmp_path).dropna())
+    areas = reported(spark, tmp_path, "roc_area")
+    assert areas["model"] > areas["baseline"] > 0.85
+    assert shipped.late_probability.mean() == pytest.approx(shipped.was_late.mean(), abs=0.03)
+
+
+def test_the_cut_model_learns_when_only_last_weeks_score_matters(spark, tmp_path):
+    weeks = spark.range(30 * 400).selectExpr(
+        "id AS line_id",
+        "string(id DIV 30) AS material",
+        "date_add(DATE '2026-02-02', int(id % 30) * 7) AS week_start_date",
+        "0L AS horizon_offset",
+        "pmod(xxhash64(id), 1000) / 10 AS backorder_risk_score",
+    )
+    history = weeks.selectExpr(
+        "line_id",
+        "material",
+        "date_add(week_start_date, 8) AS ordr_matl_alloc_dt",
+        "if(pmod(xxhash64(line_id, 1), 200) < backorder_risk_score, 'ALOC', NULL) AS cut_rsn_prim_cd",
+        "'NO' AS cancelled_fl",
+        "'Standard' AS ordr_type_desc",
+    )
+    cut_risk_model(spark, {"historical": history, "vulnerability": weeks}, tmp_path)
+    areas = reported(spark, tmp_path, "roc_area")
+    assert areas["model"] > areas["baseline"] - 0.002 > 0.65
+
+
+@pytest.mark.parametrize("job", [etd_model, late_shipment_model, cut_risk_model])
 def test_predictions_ignore_later_outcomes_and_the_split(spark, odd, job):
     tables = read_tables(spark, odd, ["historical", "vulnerability"])
     earlier = F.col("ordr_matl_alloc_dt") < TRAINING_CUTOFF

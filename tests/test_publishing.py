@@ -23,6 +23,7 @@ def test_a_release_replaces_older_tables_and_keeps_every_row(spark, odd, tmp_pat
     expected = sorted((name, rows.count(), len(rows.columns), len(rows.columns), True) for name, rows in tables.items())
     for _ in range(2):
         assert values(publishing.publish_catalog_tables(spark, odd, tmp_path, namespace="releases")) == expected
+    assert len(list(tmp_path.glob("release-*/historical.parquet"))) == 2
     published = catalog_tables(spark, "releases")
     for name, rows in tables.items():
         assert published[name].dtypes == rows.dtypes

@@ -1,12 +1,16 @@
 """What the physical plans must look like for the queries to hold up on large tables."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderlens.entry_points import entry_points, parameters
 from orderlens.plans.analyses import master_data, service
 from orderlens.plans.questions import fill_rates, open_orders
+from orderlens.quality.suites import check_table
 from orderlens.sources.layouts import DIMENSION_TABLES
 from orderlens.sources.tables import read_ratings, read_tables
 from orderlens.synthesis.dataset import draw_facts
@@ -19,6 +23,11 @@ LAZY = {
     for name, query in entry_points().items()
     if "output_dir" not in parameters(query) or re.match("synthesize_(?!dataset)|expand_", name)
 }
+STORING = {
+    name: job
+    for name, job in entry_points().items()
+    if re.fullmatch(r"build_(?!data_dictionary).*|overlay_.*|.*_model|derive_.*|calibrate_.*|.*_trace", name)
+}
 
 
 @pytest.fixture
@@ -29,13 +38,59 @@ def plan_of(spark, tiny):
         yield lambda query: query(spark, tiny)._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LAZY)
-def test_no_plan_pairs_all_rows_runs_python_or_sorts_in_one_task(plan_of, name):
-    plan = plan_of(LAZY[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
+def assert_scales(plan: str) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow|BroadcastExchange", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+def exchanged_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that pass through each shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("name", LAZY)
+def test_no_plan_pairs_all_rows_runs_python_sorts_in_one_task_or_insists_on_a_broadcast(plan_of, name):
+    assert_scales(plan_of(LAZY[name]))
+
+
+@pytest.mark.parametrize("name", STORING)
+def test_nor_does_the_plan_of_any_table_that_a_job_writes(plan_of, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plan_of(STORING[name])
+    assert plans
+    assert_scales("\n".join(plans))
+
+
+@pytest.mark.parametrize(
+    "name", ["check_fill_drops", "check_late_weeks", "cancellation_rate_by_reason_this_year", "block_rate_by_code"]
+)
+def test_a_share_of_the_whole_table_takes_one_scan(plan_of, name):
+    assert plan_of(LAZY[name]).count("FileScan") == 1
+
+
+def test_the_stock_snapshot_is_checked_without_shuffling_its_rows(spark, tiny):
+    outcomes = check_table(read_tables(spark, tiny, ["atp_snapshot", *DIMENSION_TABLES]), "atp_snapshot")
+    shuffles = exchanged_columns(outcomes)
+    assert shuffles and not any(columns & {"material", "atp_cases"} for columns in shuffles)
+
+
+def test_no_shuffle_of_synthetic_lines_carries_a_weekly_series(spark, tiny):
+    dimensions = read_tables(spark, tiny, DIMENSION_TABLES).values()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        history = draw_facts(*dimensions, read_ratings(spark, tiny), None, DEFAULT_SETTINGS)["historical"]
+        of_lines = [columns for columns in exchanged_columns(history) if "line_id" in columns]
+    assert len(of_lines) == 4 and not any(columns & {"risk_by_week", "rationed_weeks"} for columns in of_lines)
+
+
 def test_a_period_and_the_eligibility_reach_the_scan_which_reads_only_what_it_needs(plan_of):
     plan = plan_of(fill_rates.historical_fill_rate_by_dc_last_month)
     for pushed in ("GreaterThanOrEqual(fst_plan_gi_dt,2026-08-01)", "EqualTo(cancelled_fl,NO)"):

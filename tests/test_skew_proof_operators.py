@@ -14,7 +14,7 @@ from orderlens.operators.grids import for_each_value, for_each_week, spread
 from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
 from orderlens.operators.ranking import key_ranges, numbered, running_total
 from orderlens.operators.sampling import Quota, pick_exactly, stratified_sample
-from orderlens.sources.tables import small_table
+from orderlens.sources.tables import small_table, write_table
 from tests.support import day, final_plan, settings, values
 
 
@@ -115,9 +115,19 @@ def test_salting_spreads_hot_and_null_keys_without_adaptive_execution_and_change
     assert largest[0] < 9000 / 5 and largest[1] > 9000 / 3
 
 
-def test_only_a_summary_that_proves_small_is_broadcast(spark):
-    summary = spark.range(100).groupBy(F.expr("id % 10 AS id")).count()
+def test_a_table_is_broadcast_by_its_decoded_size_and_never_against_the_session(spark, tmp_path):
+    texts = spark.range(2000, numPartitions=1).selectExpr("id AS key", "map(1, array(repeat('long ', 2000))) AS texts")
+    long_texts = write_table(texts, tmp_path, "texts")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 100_000
+    lines = spark.range(3000).selectExpr("id AS line_id", "id AS key")
+
+    def joined(lookup):
+        both = join_salted(lines, lookup, ["key"]), lines.join(broadcast_if_small(lookup), "key", "left")
+        hashed = [rows.select("line_id", F.hash(F.to_json(F.struct("texts")))) for rows in both]
+        assert values(hashed[0]) == values(hashed[1])
+        return ["SortMergeJoin" not in final_plan(rows) for rows in hashed]
+
+    short_texts = long_texts.withColumn("texts", F.lit("short"))
+    assert joined(short_texts) == [True, True] and joined(long_texts) == [False, False]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        small, large = (spark.range(50).join(broadcast_if_small(summary, limit), "id") for limit in (10, 9))
-        assert "BroadcastHashJoin" in final_plan(small) and "Broadcast" not in final_plan(large)
-        assert values(small) == values(large) == [(key, 10) for key in range(10)]
+        assert joined(short_texts) == [False, False]

@@ -1,13 +1,17 @@
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlens.operators.profiles import fingerprint
 from orderlens.sources.csv_files import write_csv
-from orderlens.sources.incremental import KeyedTable
+from orderlens.sources.folders import Folder
+from orderlens.sources.incremental import InsertOnlyTable, KeyedTable
 from orderlens.sources.layouts import LAYOUTS, UNDOCUMENTED, describe_column
-from orderlens.sources.layouts.stock_columns import StockColumn, sites_among
+from orderlens.sources.layouts.stock_columns import METRICS, StockColumn, sites_among
 from orderlens.sources.tables import (
     discover_tables,
     output_folder,
@@ -38,6 +42,18 @@ def test_network_totals_are_not_a_sites_stock():
     assert not any(map(StockColumn.parse, ["total_atp_ea", "network_in_transit_ea", "va14_atp_kg"]))
 
 
+def test_any_site_code_has_column_names_of_its_own_that_lead_back_to_it():
+    sites = ["VA14", "va14", "Va14", "VA-27", "VA_45_27", "TOTAL", "NETWORK", "TOTALS", "", "_", "a.b `c`\n", "É", "ß"]
+    columns = [StockColumn(site, metric, "ea") for site in sites for metric in METRICS]
+    assert all(re.fullmatch("[a-z0-9_]+", column.name) for column in columns)
+    assert [StockColumn.parse(column.name.upper()) for column in columns] == columns
+
+
+def test_a_fingerprint_sees_where_a_null_is(spark):
+    tables = (small_table(spark, [row], "a string, b string") for row in [("x", None), (None, "x")])
+    assert len({rows.agg(fingerprint(rows.columns)).first() for rows in tables}) == 2
+
+
 def test_tables_can_be_queried_in_sql(spark, tiny):
     register_views(read_tables(spark, tiny, ["dim_location"]))
     assert values(spark.sql("SELECT count_if(is_distribution_center) FROM dim_location")) == [4]
@@ -62,7 +78,11 @@ def test_a_job_refuses_to_write_over_its_input(spark, tiny, tmp_path):
         for output in (inputs, f"file:{inputs}/", inputs / ".." / "inputs", tmp_path / "link", tmp_path):
             with pytest.raises(ValueError, match="holds the input"):
                 output_folder(spark, source, output, "job")
-        assert output_folder(spark, source, tmp_path / "inputs-2", "job") == str(tmp_path / "inputs-2")
+        for output in (inputs / "dim_location.parquet", inputs / "dim_location.parquet" / "below"):
+            with pytest.raises(ValueError, match="input"):
+                output_folder(spark, source, output, "job")
+        for output in (tmp_path / "inputs-2", inputs / "beside_the_tables"):
+            assert output_folder(spark, source, output, "job") == str(output)
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
@@ -103,3 +123,31 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(str(tmp_path / "changes" / "batch=1"))
     assert (values(stored.read()), stored.last_batch()) == ([0], 0)
+
+
+def test_a_batch_of_an_old_keyed_table_looks_only_at_the_batches_since_its_snapshot(spark, tmp_path, monkeypatch):
+    stored, probed, holds = KeyedTable(spark, str(tmp_path), "id bigint", ["id"]), [], Folder.holds
+    for batch in range(500):
+        (tmp_path / "changes" / f"batch={batch}").mkdir(parents=True)
+        (tmp_path / "changes" / f"batch={batch}" / "_SUCCESS").touch()
+    spark.range(1).write.parquet(str(tmp_path / "snapshots" / "batch=499"))
+    monkeypatch.setattr(Folder, "holds", lambda folder, name: probed.append(name) or holds(folder, name))
+    stored.upsert(spark.range(1, 2), 500)
+    assert len(probed) == 1 and values(stored.read()) == [0, 1]
+
+
+def test_an_insert_reads_only_the_periods_of_its_batch_and_survives_a_replay(spark, tmp_path):
+    schema, days = "id bigint, day date", [day("2026-01-01"), day("2026-05-01"), day("2026-09-01")]
+    stored = InsertOnlyTable(spark, str(tmp_path), schema, ["id"], F.col("day"))
+    assert stored.read().isEmpty()
+    stored.insert(small_table(spark, enumerate(days), schema), 0)
+
+    # A file in the period between the batch's two is deliberately corrupted for the test, so reading it would fail.
+    (between,) = tmp_path.glob("rows/period=2026-05-01/batch=0/part-*")
+    intact = between.read_bytes()
+    between.write_bytes(b"unreadable")
+    for _ in range(2):
+        fresh = stored.insert(small_table(spark, [(0, days[0]), (3, days[2]), (3, days[2])], schema), 1)
+        assert values(fresh) == [(3, days[2])]
+    between.write_bytes(intact)
+    assert values(stored.read(), "id") == [0, 1, 2, 3]

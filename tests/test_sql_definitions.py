@@ -39,6 +39,7 @@ def test_only_drawn_estimated_learned_and_catalog_results_lack_a_statement():
     unstated = {name for name in ENTRY_POINTS.keys() - STATED if not name.startswith(("synthesize_", "overlay_"))}
     assert unstated == {
         "apply_incident_overlays",
+        "incident_check_report",
         "expand_hierarchies",
         "lane_stratified_sample",
         "cut_reach_estimate",

@@ -183,13 +183,17 @@ SINGLE_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("job", [SINGLE_TABLES[0], *thorough(*SINGLE_TABLES[1:])], ids=lambda job: job.__name__)
-def test_rows_depend_on_the_seed_and_not_on_the_split(spark, odd, empty, job):
+@pytest.mark.parametrize("job", SINGLE_TABLES, ids=lambda job: job.__name__)
+def test_rows_depend_on_the_seed_and_neither_on_the_split_nor_on_broadcasts(spark, odd, job):
     rows = values(job(spark, odd))
     resplit = {name: table.repartition(7) for name, table in read_tables(spark, odd, LAYOUTS).items()}
-    with settings(spark, {"spark.sql.shuffle.partitions": 19}):
+    with settings(spark, {"spark.sql.shuffle.partitions": 19, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert values(job(spark, resplit)) == rows
     assert values(job(spark, odd, settings=Settings(seed=7))) != rows
+
+
+@pytest.mark.parametrize("job", [SINGLE_TABLES[0], *thorough(*SINGLE_TABLES[1:])], ids=lambda job: job.__name__)
+def test_empty_dimensions_give_no_rows(spark, empty, job):
     assert job(spark, empty).isEmpty()
 
 
