@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from orderlens.functions.arrays import steps
 from orderlens.functions.dates import Period
+from orderlens.operators.lookups import broadcast_if_small
 from orderlens.operators.ranking import numbered
 from orderlens.session import parallelism
 
@@ -46,4 +47,5 @@ def for_each_value(rows: DataFrame, values: DataFrame, inline_limit: int = INLIN
     if len(listed) <= inline_limit:
         return rows.withColumn(field.name, F.explode(F.lit(sorted(listed)).cast(ArrayType(field.dataType))))
     values, count = numbered(values, field.name)
-    return rows.withColumn("position", F.explode(steps(0, count - 1))).join(values, "position").drop("position")
+    positions = rows.withColumn("position", F.explode(steps(0, count - 1)))
+    return positions.join(broadcast_if_small(values), "position").drop("position")

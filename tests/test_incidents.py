@@ -188,7 +188,8 @@ def test_a_stored_data_set_is_checked_by_its_own_log_with_the_figures_behind_eac
     }
 
     untouched = read_tables(spark, small, ["shipments", "atp_snapshot", "inbound_schedule", *DIMENSION_TABLES])
-    write_tables(spark, untouched, folder)
+    unblocked = untouched["shipments"].where("delivery_block_cd IS NULL")
+    write_tables(spark, untouched | {"shipments": unblocked}, folder)
     as_stored = jobs.incident_check_report(spark, folder, tmp_path / "report", plant=False)
     assert values(as_stored.where("NOT passed"), "check_name") == ["spike"] and as_stored.count() == 7
     with pytest.raises(ChecksFailed, match="check_name=spike"):

@@ -77,7 +77,8 @@ def test_a_period_needs_only_its_own_share_of_a_tables_files(request, kind):
     for name, (day, period) in periods.items():
         files = list(pyarrow.dataset.dataset(table_path(request.getfixturevalue(kind), name)).get_fragments())
         in_period = (pyarrow.dataset.field(day) >= period.start) & (pyarrow.dataset.field(day) <= period.end)
-        needed = [file for file in files if file.split_by_row_group(in_period)]
+        spans = [group.statistics.get(day) for file in files for group in file.row_groups]
+        needed = [span for span in spans if span and span["min"] <= period.end and span["max"] >= period.start]
         share = sum(file.count_rows(in_period) for file in files) / sum(file.count_rows() for file in files)
         assert 0 < len(needed) <= share * len(files) + 2 < len(files), name
 
