@@ -197,24 +197,25 @@ class _Round:
         unmatched["end"] = pa.nulls(len(unmatched["start"]), pa.int64())
         return pa.concat_tables([pa.table(matched), pa.table(unmatched)])
 
-    def run(self, passages: DataFrame) -> DataFrame:
-        """Rows with an ``end`` are spans to remove; the others are the passages of the next round."""
-        home = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.lit(self.n_groups))
-        n_tasks = min(self.n_groups, slice_count(passages.sparkSession))
-        # Both visits to the homes read this one shuffle.
-        homes = passages.withColumn("home", home).repartition(n_tasks, "home")
-
-        def grouped(rows: DataFrame, key: str) -> GroupedData:
-            return rows.repartition(n_tasks, key).groupBy(key)
-
-        announced = homes.groupBy("home").applyInArrow(lambda rows: self.announce(rows), PARCELS)
-        answers = grouped(announced, "bucket").applyInArrow(lambda rows: self.elect(rows), PARCELS)
-        answered = homes.groupBy("home").cogroup(grouped(answers, "home"))
-        regions = answered.applyInArrow(lambda rows, parcels: self.cut_regions(rows, parcels), REGIONS)
-        salts = "if(is_source, sequence(0, n_shards - 1), array(pmod(xxhash64(doc_id, start), n_shards)))"
-        salted = regions.selectExpr("*", f"explode({salts}) AS salt")
-        sharded = salted.selectExpr(*passages.columns, "is_source", f"(first_shard + salt) % {self.n_groups} AS shard")
-        return grouped(sharded, "shard").applyInArrow(lambda rows: self.match(rows), OUTCOMES)
+
+def _run_round(steps: _Round, passages: DataFrame) -> DataFrame:
+    """Rows with an ``end`` are spans to remove; the others are the passages of the next round."""
+    n_tasks = min(steps.n_groups, slice_count(passages.sparkSession))
+    home = F.pmod(F.xxhash64(*ROW_KEY, "start"), F.lit(steps.n_groups))
+    # Both visits to the homes read this one shuffle.
+    homes = passages.withColumn("home", home).repartition(n_tasks, "home")
+
+    def grouped(rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(n_tasks, key).groupBy(key)
+
+    announced = homes.groupBy("home").applyInArrow(lambda rows: steps.announce(rows), PARCELS)
+    answers = grouped(announced, "bucket").applyInArrow(lambda rows: steps.elect(rows), PARCELS)
+    answered = homes.groupBy("home").cogroup(grouped(answers, "home"))
+    regions = answered.applyInArrow(lambda rows, parcels: steps.cut_regions(rows, parcels), REGIONS)
+    salts = "if(is_source, sequence(0, n_shards - 1), array(pmod(xxhash64(doc_id, start), n_shards)))"
+    salted = regions.selectExpr("*", f"explode({salts}) AS salt")
+    sharded = salted.selectExpr(*passages.columns, "is_source", f"(first_shard + salt) % {steps.n_groups} AS shard")
+    return grouped(sharded, "shard").applyInArrow(lambda rows: steps.match(rows), OUTCOMES)
 
 
 def _first_passages(docs: DataFrame, window_bytes: int) -> DataFrame:
@@ -242,8 +243,8 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
             n_anchors = (n_bytes - n_passages * (window_bytes - 1)) * 2 / (window_bytes - anchor_bytes + 2)
             load = max(n_bytes, n_anchors * BYTES_PER_ANCHOR)
             n_groups = math.ceil(max(load / group_bytes, min(load / SMALLEST_GROUP_BYTES, parallelism(spark))))
-            this_round = _Round(number, window_bytes, anchor_bytes, n_groups, index_bytes=group_bytes // 4)
-            outcomes = stage(this_round.run(passages))
+            steps = _Round(number, window_bytes, anchor_bytes, n_groups, index_bytes=group_bytes // 4)
+            outcomes = stage(_run_round(steps, passages))
             spans.append(outcomes.where("end IS NOT NULL").drop("bytes"))
             passages = outcomes.where("end IS NULL").drop("end")
         by_row = union_all(spans).groupBy(*ROW_KEY)
