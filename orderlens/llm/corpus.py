@@ -8,9 +8,12 @@ from orderlens.sources.tables import table_path
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of a few files out to all cores. A table with a file for every core is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Deal a small table of a few files out to all cores. One that keeps them all busy is left where it is."""
+    spark = rows.sparkSession
+    cores, split_bytes = spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes()
+    stored_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_narrow = stored_bytes < cores * split_bytes and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def read_corpus_table(spark: SparkSession, folder: PathLike, name: str) -> DataFrame:
@@ -24,7 +27,10 @@ def bounded_sample(docs: DataFrame, eligible: DataFrame, max_rows: int, max_byte
     outside the sample is shuffled. A text of over a tenth of ``max_bytes`` is passed over, to leave room for others.
     """
     order = [F.xxhash64("doc_id"), *eligible.columns]
-    chosen = eligible.where("doc_id IS NOT NULL").orderBy(*order).limit(max_rows)
+    named = eligible.where("doc_id IS NOT NULL")
+    # Only the lowest hashes can be chosen. Without this filter every task would send max_rows ids to the ranking.
+    share = (2 * max_rows + 100) / max(named.count(), 1)
+    chosen = named.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*order).limit(max_rows)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(chosen), "doc_id")
     ranked = texts.where(F.octet_length("text") <= max_bytes // 10)
     so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
