@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -29,6 +30,12 @@ def thorough(*cases: object) -> list:
     return [pytest.param(case, marks=pytest.mark.thorough) for case in cases]
 
 
+def side_by_side(work: Callable, cases: Iterable) -> dict[object, Future]:
+    """The finished outcome of ``work`` for each case. Run alone, a job on tiny tables leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def day(text: str) -> date:
     return date.fromisoformat(text)
 

@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 from contextlib import redirect_stdout
 
 import pytest
@@ -11,11 +12,12 @@ from orderlens.entry_points import entry_points, parameters
 from orderlens.plans.analyses import master_data, service
 from orderlens.plans.questions import fill_rates, open_orders
 from orderlens.quality.suites import check_table
+from orderlens.sources import tables
 from orderlens.sources.layouts import DIMENSION_TABLES
 from orderlens.sources.tables import read_ratings, read_tables
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.settings import DEFAULT_SETTINGS
-from tests.support import settings
+from tests.support import settings, side_by_side
 
 # The entry points whose result still holds their whole plan, because they store nothing first.
 LAZY = {
@@ -30,15 +32,35 @@ STORING = {
 }
 
 
-@pytest.fixture
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
 def plan_of(spark, tiny):
-    """The plan of a query if no table were small enough for Spark to broadcast."""
+    """The plan of a query, or those of the tables that a job writes, if nothing were small enough to broadcast."""
+    current, write = threading.local(), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        current.plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    def plans(query) -> str:
+        current.plans = []
+        result = query(spark, tiny)
+        return "\n".join(current.plans if query in STORING.values() else [*current.plans, physical_plan(result)])
+
     overrides = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
-    with settings(spark, overrides):
-        yield lambda query: query(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    with settings(spark, overrides), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        # A job's writes stay in its own thread, so that they are recorded under it.
+        patch.setattr(tables, "run_concurrently", lambda _, actions: {key: run() for key, run in actions.items()})
+        outcomes = side_by_side(plans, (STORING | LAZY).values())
+    return lambda query: outcomes[query].result()
 
 
 def assert_scales(plan: str) -> None:
+    assert "Scan" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow|BroadcastExchange", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
@@ -57,17 +79,8 @@ def test_no_plan_pairs_all_rows_runs_python_sorts_in_one_task_or_insists_on_a_br
 
 
 @pytest.mark.parametrize("name", STORING)
-def test_nor_does_the_plan_of_any_table_that_a_job_writes(plan_of, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plan_of(STORING[name])
-    assert plans
-    assert_scales("\n".join(plans))
+def test_nor_does_the_plan_of_any_table_that_a_job_writes(plan_of, name):
+    assert_scales(plan_of(STORING[name]))
 
 
 @pytest.mark.parametrize(

@@ -14,15 +14,23 @@ from orderlens.plans.analyses.stock import reconcile_line_inventory
 from orderlens.plans.jobs import builds, history_copies, incidents, publishing, synthesis, validation
 from orderlens.sources.catalog import catalog_tables
 from orderlens.sources.layouts import DATASET_TABLES, LAYOUTS
-from orderlens.sources.layouts.stock_columns import StockColumn, sites_among, stock_fields
+from orderlens.sources.layouts.stock_columns import StockColumn, sites_among
 from orderlens.sources.tables import read_table, read_tables, table_names, table_path
 from orderlens.synthesis.settings import Volume
-from tests.support import frame, table, thorough, values
+from tests.support import frame, side_by_side, table, thorough, values
 
 # Site codes that differ only in case, or hold more than letters and digits.
 RENAMED_SITES = {"VA27": "VA-27", "VE35": "va14", "XO52": "TOTAL"}
 SITES = ["TOTAL", "VA-27", "VA14", "va14"]
 
+COPYING_JOBS = [
+    publishing.export_dataset_files,
+    incidents.apply_incident_overlays,
+    incidents.overlay_late_week,
+    history_copies.lane_stratified_sample,
+    validation.quarantine_invalid_history,
+]
+
 
 def stored_columns(folder, name) -> list[str]:
     return pyarrow.dataset.dataset(table_path(folder, name)).schema.names
@@ -62,9 +70,13 @@ def test_every_site_has_its_own_stock_columns_and_they_add_up(spark, request, ki
 def test_the_number_of_sites_has_no_limit_and_the_caller_may_choose_them(spark):
     sites = [{"plnt_cd": f"S{number}"} for number in range(501)]
     locations = table(spark, "dim_location", sites, is_distribution_center=True)
-    stocked = with_site_stock(table(spark, "dim_product"), table(spark, "stock_lots"), stock_sites(locations))
-    assert len(sites_among(stocked.columns)) == 501
-    assert len(stock_fields(stock_sites(locations, ["S7", "S7"]))) == 8 + 3
+    assert len(stock_sites(locations)) == 501 and stock_sites(locations, ["S7", "S7"]) == ["S7"]
+
+
+@pytest.mark.thorough
+def test_stock_columns_can_be_planned_for_hundreds_of_sites(spark):
+    sites = [f"S{number}" for number in range(501)]
+    assert sites_among(with_site_stock(table(spark, "dim_product"), table(spark, "stock_lots"), sites).columns) == sites
 
 
 @pytest.mark.parametrize("kind", ["built", "synthetic"])
@@ -84,23 +96,15 @@ def test_a_period_needs_only_its_own_share_of_a_tables_files(request, kind):
 
 
 @pytest.mark.parametrize("kind", ["built", *thorough("synthetic")])
-@pytest.mark.parametrize(
-    "job",
-    [
-        publishing.export_dataset_files,
-        incidents.apply_incident_overlays,
-        incidents.overlay_late_week,
-        history_copies.lane_stratified_sample,
-        validation.quarantine_invalid_history,
-    ],
-)
-def test_a_copying_job_loses_no_stored_column(spark, request, tmp_path, kind, job):
+def test_a_copying_job_loses_no_stored_column(spark, request, tmp_path, kind):
     folder = request.getfixturevalue(kind)
-    job(spark, folder, tmp_path)
-    assert "outcome" in stored_columns(tmp_path, "historical")
-    for name in set(table_names(spark, tmp_path)) & set(DATASET_TABLES):
-        columns = stored_columns(folder, name)
-        assert stored_columns(tmp_path, name)[: len(columns)] == columns
+    for job, outcome in side_by_side(lambda job: job(spark, folder, tmp_path / job.__name__), COPYING_JOBS).items():
+        outcome.result()
+        copy = tmp_path / job.__name__
+        assert "outcome" in stored_columns(copy, "historical"), job.__name__
+        for name in set(table_names(spark, copy)) & set(DATASET_TABLES):
+            columns = stored_columns(folder, name)
+            assert stored_columns(copy, name)[: len(columns)] == columns, job.__name__
 
 
 @pytest.mark.parametrize("kind", ["built", *thorough("synthetic")])

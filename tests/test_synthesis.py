@@ -13,7 +13,7 @@ from orderlens.sources.layouts import DATASET_TABLES, FACT_TABLES, LAYOUTS
 from orderlens.sources.tables import discover_tables, read_ratings, read_table, read_tables
 from orderlens.synthesis.settings import Settings, Volume
 from tests.odd_tables import SCHEMAS
-from tests.support import assert_mean, assert_shares, day, frame, settings, thorough, values
+from tests.support import assert_mean, assert_shares, day, frame, settings, side_by_side, thorough, values
 
 BASE_CUT_REASONS = {"ALOC": 0.35, "QLTY": 0.2, "CAPY": 0.2, "TRAN": 0.15, "OTHR": 0.1}
 
@@ -183,13 +183,14 @@ SINGLE_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("job", SINGLE_TABLES, ids=lambda job: job.__name__)
-def test_rows_depend_on_the_seed_and_neither_on_the_split_nor_on_broadcasts(spark, odd, job):
-    rows = values(job(spark, odd))
-    resplit = {name: table.repartition(7) for name, table in read_tables(spark, odd, LAYOUTS).items()}
+def test_rows_depend_on_the_seed_and_neither_on_the_split_nor_on_broadcasts(spark, odd):
+    rows = side_by_side(lambda job: values(job(spark, odd)), SINGLE_TABLES)
+    reseeded = side_by_side(lambda job: values(job(spark, odd, settings=Settings(seed=7))), SINGLE_TABLES)
+    tables = {name: table.repartition(7) for name, table in read_tables(spark, odd, LAYOUTS).items()}
     with settings(spark, {"spark.sql.shuffle.partitions": 19, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert values(job(spark, resplit)) == rows
-    assert values(job(spark, odd, settings=Settings(seed=7))) != rows
+        resplit = side_by_side(lambda job: values(job(spark, tables)), SINGLE_TABLES)
+    for job in SINGLE_TABLES:
+        assert resplit[job].result() == rows[job].result() != reseeded[job].result(), job.__name__
 
 
 @pytest.mark.parametrize("job", [SINGLE_TABLES[0], *thorough(*SINGLE_TABLES[1:])], ids=lambda job: job.__name__)
