@@ -5,9 +5,9 @@ import pytest
 from pyspark.cloudpickle import cloudpickle
 
 
-@pytest.fixture(autouse=True)
-def tasks_need_no_copy_of_the_library(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Fail a test whose task code refers to the library by name, which local executors would resolve unnoticed."""
+@pytest.fixture(autouse=True, scope="module")
+def tasks_need_no_copy_of_the_library() -> Iterator[None]:
+    """Fail if any task code refers to the library by name, which local executors would resolve unnoticed."""
     named, reduce = set(), cloudpickle.Pickler.reducer_override
 
     def recording(pickler: cloudpickle.Pickler, value: object) -> object:
@@ -16,6 +16,7 @@ def tasks_need_no_copy_of_the_library(monkeypatch: pytest.MonkeyPatch) -> Iterat
             named.add(f"{value.__module__}.{value.__qualname__}")
         return reduced
 
-    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", recording)
-    yield
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", recording)
+        yield
     assert not [name for name in named if name.startswith("orderlens")]

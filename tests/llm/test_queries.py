@@ -11,7 +11,19 @@ from orderlens.llm import queries
 from orderlens.sql_definitions import sql_definition
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, side_by_side
+
+REPORTS = [
+    queries.token_round_trip,
+    queries.benchmark_overlap,
+    queries.url_verdicts,
+    queries.quality_scores,
+    queries.language_predictions,
+    queries.common_line_removal,
+    queries.near_duplicate_components,
+    queries.secret_findings,
+    queries.repeated_substring_removal,
+]
 
 
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
@@ -24,29 +36,35 @@ def texts(small) -> list[tuple]:
     return stored(small, "documents", "doc_id", "text")
 
 
-def test_tokens_are_those_of_the_tiktoken_library_and_decode_to_the_text(spark, small, texts):
+@pytest.fixture(scope="module")
+def rows_of(spark, small):
+    outcomes = side_by_side(lambda query: query(spark, small).collect(), REPORTS)
+    return lambda query: outcomes[query].result()
+
+
+def test_tokens_are_those_of_the_tiktoken_library_and_decode_to_the_text(rows_of, texts):
     expected = []
     for doc_id, text in texts:
         ids = brute_force.library_encoding().encode_ordinary(text or "")
         expected.append((doc_id, len(ids), digest(struct.pack(f"<{len(ids)}I", *ids)), digest(text or "")))
-    assert_same_rows(queries.token_round_trip(spark, small).collect(), expected)
+    assert_same_rows(rows_of(queries.token_round_trip), expected)
 
 
-def test_benchmark_overlap(spark, small, texts):
+def test_benchmark_overlap(rows_of, small, texts):
     found = brute_force.contamination(texts, stored(small, "benchmark", "item_id", "text"))
     expected = [(doc_id, words, hit, len(ids), digest(",".join(ids)), hit > 0) for doc_id, words, hit, ids in found]
     assert any(row[-1] for row in expected)
-    assert_same_rows(queries.benchmark_overlap(spark, small).collect(), expected)
+    assert_same_rows(rows_of(queries.benchmark_overlap), expected)
 
 
-def test_url_verdicts_use_every_rule(spark, small):
-    rows = queries.url_verdicts(spark, small).collect()
+def test_url_verdicts_use_every_rule(rows_of):
+    rows = rows_of(queries.url_verdicts)
     assert {row.rule for row in rows} == {None, *(rule.host + rule.path for rule in queries.URL_RULES)}
 
 
-def test_quality_is_right_on_held_out_labels(spark, small, texts):
+def test_quality_is_right_on_held_out_labels(rows_of, small, texts):
     labels = dict(stored(small, "labels", "doc_id", "quality"))
-    rows = queries.quality_scores(spark, small).collect()
+    rows = rows_of(queries.quality_scores)
     assert len(rows) == len(texts)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
@@ -55,30 +73,30 @@ def test_quality_is_right_on_held_out_labels(spark, small, texts):
         assert predicted.count(label) >= least * len(predicted) > 0
 
 
-def test_languages_are_right_on_held_out_documents(spark, small):
+def test_languages_are_right_on_held_out_documents(rows_of, small):
     languages = dict(stored(small, "documents", "doc_id", "lang"))
-    rows = queries.language_predictions(spark, small).collect()
+    rows = rows_of(queries.language_predictions)
     assert len(rows) == len(languages)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.95 * len(right)
 
 
-def test_common_line_removal(spark, small, texts):
+def test_common_line_removal(rows_of, texts):
     cleaned = brute_force.without_common_lines(texts, 10)
     expected = [(doc_id, lines, len(dropped), digest(kept)) for doc_id, lines, dropped, kept in cleaned]
     assert any(row[2] for row in expected)
-    assert_same_rows(queries.common_line_removal(spark, small).collect(), expected)
+    assert_same_rows(rows_of(queries.common_line_removal), expected)
 
 
-def test_near_duplicate_components(spark, small, texts):
+def test_near_duplicate_components(rows_of, texts):
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in brute_force.near_duplicates(texts)]
     assert len({row[2] for row in expected}) < len(expected)
-    assert_same_rows(queries.near_duplicate_components(spark, small).collect(), expected)
+    assert_same_rows(rows_of(queries.near_duplicate_components), expected)
 
 
-def test_secret_findings(spark, small, texts):
-    rows = {row.doc_id: row for row in queries.secret_findings(spark, small).collect()}
+def test_secret_findings(rows_of, texts):
+    rows = {row.doc_id: row for row in rows_of(queries.secret_findings)}
     added = 0
     for doc_id, text in texts:
         spans, row = brute_force.pattern_secrets(text), rows.pop(doc_id)
@@ -89,13 +107,13 @@ def test_secret_findings(spark, small, texts):
     assert not rows and added <= len(texts) // 200
 
 
-def test_repeated_substring_removal(spark, small, texts):
+def test_repeated_substring_removal(rows_of, texts):
     sizes = {doc_id: len((text or "").encode()) for doc_id, text in texts}
     expected = [
         (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), digest(kept))
         for doc_id, kept, spans in brute_force.without_repeats(texts)
     ]
-    assert_same_rows(queries.repeated_substring_removal(spark, small).collect(), expected)
+    assert_same_rows(rows_of(queries.repeated_substring_removal), expected)
 
 
 def test_best_inner_products(spark, small):
