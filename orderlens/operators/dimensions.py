@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookups import join_salted
+from orderlens.operators.lookups import join_each_salted, join_salted
 
 FAMILY_ATTRIBUTES = ("material_parent_desc", "each_upc", "case_upc", "gbu", "franchise", "brand")
 
@@ -63,10 +63,11 @@ def join_dimensions(
 
     Hot keys are counted in the raw ``feed``, if the lines were derived from one.
     """
+    dimensions = {"ship_to_num": customers, "material": products}
     if locations is not None:
-        products = with_factory_names(products, locations)
-        lines = join_salted(lines, site_attributes(locations), ["plnt_cd"], feed)
-    return join_salted(join_salted(lines, customers, ["ship_to_num"], feed), products, ["material"], feed)
+        sites, products = site_attributes(locations), with_factory_names(products, locations)
+        dimensions = {"plnt_cd": sites, "ship_to_num": customers, "material": products}
+    return join_each_salted(lines, dimensions, feed)
 
 
 def with_family(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from orderlens.operators.dimensions import HISTORY_ATTRIBUTES, join_dimensions,
 from orderlens.operators.feed import current_lines
 from orderlens.operators.lookups import join_salted
 from orderlens.operators.risk import attach_weekly_risk, risk_on
+from orderlens.session import parallelism
 from orderlens.sources.layouts import SETTLED_HISTORY
+from orderlens.sources.workspace import cut_lineage
 
 # The days that the highest supply risk adds to a lane's lead time.
 RISK_LEAD_DAYS = 6
@@ -102,10 +104,12 @@ def history_layout(lines: DataFrame) -> DataFrame:
 def order_history(
     feed: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame, ratings: DataFrame
 ) -> DataFrame:
-    """Every line of the feed, as its highest revision has it."""
+    """Every line of the feed, as its highest revision has it, laid out by plan date so that periods can skip files."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
     # A material can be rated without being in the catalog.
-    lines = join_dimensions(lines, attach_weekly_risk(products, ratings, "full"), customers, locations, feed=feed)
+    rated_products = cut_lineage(attach_weekly_risk(products, ratings, "full"))
+    lines = join_dimensions(lines, rated_products, customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
-    lines = join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"])
-    return history_layout(settle_lines(flag_late_shipments(plan_dates(lines))))
+    lines = plan_dates(join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"]))
+    by_date = lines.repartitionByRange(parallelism(lines.sparkSession), "fst_plan_gi_dt", "line_id")
+    return history_layout(settle_lines(flag_late_shipments(by_date.sortWithinPartitions("fst_plan_gi_dt"))))

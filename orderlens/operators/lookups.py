@@ -4,39 +4,47 @@ Lookup tables grow with the business, so none is broadcast on trust: only after
 a join has to shuffle, a hot key is split between tasks, by salting it or by leaving adaptive execution room to do so.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.session import slice_count
+from orderlens.session import run_concurrently, slice_count
 from orderlens.sources.workspace import cut_lineage
 
 # Spark gives every value of a row or an array a slot of at most this size; text and nested values come on top.
 SLOT_BYTES = 8
 
 
-def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
-    """The room that a value takes in memory: a plain number if its type alone decides."""
+def _fields_bytes(prefix: str, fields: T.StructType) -> str:
+    """SQL for the room that the fields of a row or a struct take in memory."""
+    extras = (_extra_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
+    return " + ".join([f"{SLOT_BYTES * (1 + len(fields))}L", *filter(None, extras)])
+
+
+def _extra_bytes(value: str, data_type: T.DataType) -> str | None:
+    """SQL for the room that a value takes beyond its slot; None if its type fits the slot."""
     match data_type:
         case T.StringType() | T.BinaryType():
-            return SLOT_BYTES + F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+            return f"coalesce(octet_length({value}), 0)"
         case T.StructType():
-            return SLOT_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+            return _fields_bytes(f"{value}.", data_type)
         case T.MapType():
-            keys = _value_bytes(F.map_keys(value), T.ArrayType(data_type.keyType))
-            return keys + _value_bytes(F.map_values(value), T.ArrayType(data_type.valueType))
-        case T.ArrayType(elementType=item_type):
-            items = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, item_type))
-            return SLOT_BYTES + F.coalesce(items, F.lit(0))
-    return SLOT_BYTES
+            parts = {f"map_keys({value})": data_type.keyType, f"map_values({value})": data_type.valueType}
+            return " + ".join(_extra_bytes(part, T.ArrayType(item_type)) for part, item_type in parts.items())
+        case T.ArrayType():
+            slots, extra = f"{SLOT_BYTES}L * array_size({value})", _extra_bytes("item", data_type.elementType)
+            total = f"aggregate({value}, {slots}, (total, item) -> total + {extra})" if extra else slots
+            return f"coalesce({total}, 0)"
+    return None
 
 
 def decoded_bytes(rows: DataFrame) -> int:
     """The size of a table in memory, from one aggregate. Its files can be a thousand times smaller."""
-    total = F.sum(F.lit(_value_bytes(F.struct("*"), rows.schema)))
-    return rows.agg(total).first()[0] or 0
+    ((total,),) = rows.selectExpr(f"sum({_fields_bytes('', rows.schema)})").collect()
+    return total or 0
 
 
 def broadcast_limit(spark: SparkSession, max_bytes: int | None = None) -> int:
@@ -94,8 +102,25 @@ def join_salted(
 
     If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
     read than the lines. A hot key's lines are then split into pieces by ``spread_by``, each with a copy of its row.
+    Measuring reads the table once more, so one that is dear to compute should be stored first.
     """
-    if fits_broadcast(dimension, max_bytes):
+    return _join(lines, dimension, on, fits_broadcast(dimension, max_bytes), skewed_like, spread_by)
+
+
+def join_each_salted(
+    lines: DataFrame, dimensions: Mapping[str, DataFrame], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """``join_salted`` to several tables in turn, each on the column that names it. They are measured side by side."""
+    measures = {key: partial(fits_broadcast, dimension) for key, dimension in dimensions.items()}
+    for key, fits in run_concurrently(lines.sparkSession, measures).items():
+        lines = _join(lines, dimensions[key], [key], fits, skewed_like, "line_id")
+    return lines
+
+
+def _join(
+    lines: DataFrame, dimension: DataFrame, on: Sequence[str], fits: bool, skewed_like: DataFrame | None, spread_by: str
+) -> DataFrame:
+    if fits:
         return lines.join(F.broadcast(dimension), list(on), "left")
     hot = _hot_keys(lines if skewed_like is None else skewed_like, on)
 

@@ -1,6 +1,7 @@
 """The 34 structural checks of a data set: six ``has_rows`` checks and the 28 listed here."""
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from orderlens.quality.rules import (
     one_of,
     within,
 )
+from orderlens.session import run_concurrently
 from orderlens.sources.tables import Tables, union_all
 
 # What floating-point arithmetic, and rounding to four decimals of a case, may leave behind.
@@ -113,4 +115,6 @@ def check_table(tables: Tables, name: str) -> DataFrame:
 def check_tables(tables: Tables, names: Iterable[str] | None = None) -> DataFrame:
     """The outcome of every check of some fact tables, by default all that are there, with their ``table_name``."""
     names = [name for name in SUITES if name in tables] if names is None else names
-    return union_all(check_table(tables, name).select(F.lit(name).alias("table_name"), "*") for name in names)
+    planning = {name: partial(check_table, tables, name) for name in names}
+    outcomes = run_concurrently(tables["dim_product"].sparkSession, planning)
+    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in outcomes.items())

@@ -11,6 +11,7 @@ from orderlens.operators.grids import spread_by_date
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
+from orderlens.sources.workspace import cut_lineage
 from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, task_count
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
@@ -36,7 +37,7 @@ def draw_history_lines(
     products, rationed = attach_weekly_risk(catalog.products.rows, ratings), F.lit(False)
     if allocation is not None:
         products, rationed = attach_rationed_weeks(products, allocation), planned_while_rationed()
-    lines = new_lines(catalog.with_products(products), count, settings.history, draws)
+    lines = new_lines(catalog.with_products(cut_lineage(products)), count, settings.history, draws)
     lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
     lines = lines.withColumns(

@@ -21,18 +21,13 @@ def task_count(spark: SparkSession, lines: int) -> int:
 
 
 def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> DataFrame:
-    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date.
-
-    The product comes last, so that the weekly series which it carries never pass through a shuffle of the lines.
-    """
+    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
     if count and not all(population.size for population in catalog):
         raise ValueError("order lines need at least one product, one customer and one distribution centre")
     spark = catalog.products.rows.sparkSession
     tasks = task_count(spark, count)
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
-    for population in (catalog.centres, catalog.ship_tos, catalog.products):
-        lines = population.draw_for(lines, draws, tasks)
-    return lines.withColumns(
+    return catalog.draw_for(lines, draws, tasks).withColumns(
         {
             "order_date": draws.day("order_date", ordered.start, ordered.end),
             "request_offset_days": draws.integer("request", -3, 4).cast("int"),

@@ -27,10 +27,13 @@ class Population(NamedTuple):
     def of(cls, rows: DataFrame, key: str) -> "Population":
         return cls(key, *numbered(rows, key))
 
-    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
-        """Give each line the columns of one random member; nulls if there are no members."""
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int, fits: bool) -> DataFrame:
+        """Give each line the columns of one random member; nulls if there are no members.
+
+        The members are broadcast if the population ``fits``; otherwise the lines are shuffled to them.
+        """
         lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
-        if fits_broadcast(self.rows):
+        if fits:
             return lines.join(F.broadcast(self.rows), "position", "left").drop("position")
         # A shuffle by a few positions would leave most tasks idle, so few members stand in several places each.
         copies = math.ceil(PLACES_PER_TASK * tasks / max(self.size, 1))
@@ -56,6 +59,18 @@ class Catalog(NamedTuple):
         catalog = cls(*run_concurrently(products.sparkSession, numbering).values())
         return catalog.with_products(with_factory_names(catalog.products.rows, locations))
 
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
+        """Give each line a site, a ship-to and a product.
+
+        The product comes last, so that the weekly series which it carries never pass through a shuffle of the lines.
+        """
+        in_turn = (self.centres, self.ship_tos, self.products)
+        measures = {population.key: partial(fits_broadcast, population.rows) for population in in_turn}
+        fits = run_concurrently(lines.sparkSession, measures)
+        for population in in_turn:
+            lines = population.draw_for(lines, draws, tasks, fits[population.key])
+        return lines
+
     def with_products(self, rows: DataFrame) -> "Catalog":
         """The same catalog after more columns were added to its numbered products."""
         return self._replace(products=self.products._replace(rows=rows))
