@@ -1,10 +1,10 @@
-"""Cutting byte spans out of texts."""
+"""Merging byte spans, and cutting them out of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import utf8_bytes
@@ -14,6 +14,16 @@ from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
 SPANS = "array<struct<start: long, end: long>>"
 
 
+def merged_spans(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Per group, the union of its rows' ``start`` to ``end`` as an array of sorted spans that do not touch."""
+    spans = F.collect_set(F.struct("start", "end"))
+    edges = rows.groupBy(*by).agg(*(F.sort_array(spans[edge]).alias(f"{edge}s") for edge in ("start", "end")))
+    # With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it.
+    starts = F.expr("filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))").alias("start")
+    ends = F.expr("filter(ends, (last, i) -> i = size(ends) - 1 OR get(starts, i + 1) > last)").alias("end")
+    return edges.select(*by, F.arrays_zip(starts, ends).alias(name))
+
+
 def flat_spans(spans: pa.ListArray, origins: np.ndarray, fields: tuple[str, str]) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the spans of all rows, each moved by the origin of its row."""
     shift = np.repeat(origins, spans.value_lengths().fill_null(0).to_numpy())

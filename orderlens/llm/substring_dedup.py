@@ -41,7 +41,7 @@ from orderlens.llm.kernels.arrays import (
 )
 from orderlens.llm.kernels.run_length_index import RunLengthIndex
 from orderlens.llm.kernels.text_blocks import text_blocks
-from orderlens.llm.spans import cut_spans
+from orderlens.llm.spans import cut_spans, merged_spans
 from orderlens.session import parallelism, slice_count
 from orderlens.sources.tables import small_table, union_all
 from orderlens.sources.workspace import cut_lineage, staging
@@ -228,7 +228,7 @@ def _first_passages(docs: DataFrame, window_bytes: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """For each row key with repeats, as ``finding``: byte spans, which may overlap, of windows in earlier documents."""
+    """For each row key with repeats, as ``finding``: the byte spans of its windows that earlier documents have."""
     if window_bytes < 2:
         raise ValueError("a window needs at least two bytes")
     spark = docs.sparkSession
@@ -247,8 +247,7 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
             outcomes = stage(_run_round(steps, passages))
             spans.append(outcomes.where("end IS NOT NULL").drop("bytes"))
             passages = outcomes.where("end IS NULL").drop("end")
-        by_row = union_all(spans).groupBy(*ROW_KEY)
-        return cut_lineage(by_row.agg(F.collect_set(F.struct("start", "end")).alias("finding")))
+        return cut_lineage(merged_spans(union_all(spans), ROW_KEY, "finding"))
 
 
 def remove_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
