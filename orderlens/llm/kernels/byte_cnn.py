@@ -5,7 +5,7 @@ keeps its strongest response, and a hidden layer judges those responses together
 weighted by the bytes that it adds, and a logistic unit turns the average into one probability.
 
 A narrow filter cannot see that a word keeps recurring, and would learn such junk word by word. One input channel
-therefore marks the bytes that repeat something earlier in their chunk; all other channels are learned.
+therefore counts the bytes that repeat something earlier in their chunk; all other channels are learned.
 """
 
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from orderlens.llm.kernels.arrays import expand_ranges, offsets_of
 
 CHANNELS, FILTER_WIDTH, FILTERS, HIDDEN_UNITS = 8, 4, 32, 16
-REPEAT_CHANNEL = 0
+REPEAT_CHANNEL, REPEATS_PER_UNIT = 0, 32
 
 # Chunks overlap by just enough for every run of FILTER_WIDTH bytes to lie wholly in one of them.
 CHUNK_STRIDE = 128
@@ -74,7 +74,8 @@ def _repeats(chunks: np.ndarray) -> np.ndarray:
 def _convolve(weights: Weights, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The embedded bytes under each filter position, and the responses by position, chunk and filter."""
     embedded = weights.embedding.take(chunks, axis=0)
-    embedded[:, :, REPEAT_CHANNEL] = _repeats(chunks)
+    # A running count, unlike a flag, still tells few repeats from many after max-pooling.
+    embedded[:, :, REPEAT_CHANNEL] = _repeats(chunks).cumsum(axis=1, dtype=np.uint8) * np.float32(1 / REPEATS_PER_UNIT)
     width = FILTER_WIDTH * CHANNELS
     patches = sliding_window_view(embedded.reshape(len(chunks), -1), width, axis=1)[:, ::CHANNELS]
     patches = patches.swapaxes(0, 1).reshape(-1, width)
