@@ -51,14 +51,10 @@ class _Block(NamedTuple):
 
 
 def _read_block(rows: pa.Table, width: int) -> _Block:
-    lists = rows["vector"].combine_chunks()
-    padded = np.zeros((len(lists), 1 + width), np.int64)
-    padded[:, 0] = rows["vec_id"].to_numpy()
-    padded[:, 1:][np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-    if len(np.unique(padded[:, 0])) < len(padded):
-        padded = np.unique(padded, axis=0)
-    ids, first = np.unique(padded[:, 0], return_index=True)
-    vectors = padded[first, 1:]
+    rows = rows.sort_by("vec_id")
+    ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
+    vectors = np.zeros((len(ids), width), np.int64)
+    vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
 
     doubles = vectors.astype(np.float64)
     norms = np.linalg.norm(doubles, axis=1)
@@ -117,6 +113,20 @@ def _search(queries: _Block, candidates: _Block, k: int) -> pa.Table:
     return pa.table({"query_id": queries.ids[row], "vec_id": candidates.ids[column], "score": score})
 
 
+def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """One whole vector per id, their number and their greatest length.
+
+    Rows with the same id would all be dealt to one block, so they are merged first, beginning in the map tasks.
+    """
+    typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    typed = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
+    sizes = typed.selectExpr("count(*)", "count(DISTINCT vec_id)", "coalesce(max(size(vector)), 0)")
+    n_rows, n_ids, width = sizes.first()
+    if n_ids < n_rows:
+        typed = typed.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return typed, n_ids, width
+
+
 def top_k_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, block_components: int = BLOCK_COMPONENTS
 ) -> DataFrame:
@@ -128,13 +138,7 @@ def top_k_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-
-    def usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
-        typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
-        typed = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-        return typed, *typed.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 0)")).first()
-
-    (queries, n_queries, query_width), (candidates, n_candidates, width) = usable(queries), usable(candidates)
+    (queries, n_queries, query_width), (candidates, n_candidates, width) = _usable(queries), _usable(candidates)
     width = math.ceil(max(query_width, width, 1) / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
     per_block = max(block_components // width, 1)
     cores, max_tasks = queries.sparkSession.sparkContext.defaultParallelism, slice_count(queries.sparkSession)

@@ -51,6 +51,20 @@ def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     assert top_k_inner_products(rows, nothing).collect() == top_k_inner_products(nothing, rows).collect() == []
 
 
+def test_an_id_on_a_third_of_the_rows_reaches_its_block_once(spark, monkeypatch):
+    rows, read_block = random_walks(400, 16), top_k._read_block
+
+    def bounded(block, width):
+        if len(block) > 100:
+            raise MemoryError(f"a block holds {len(block)} rows")
+        return read_block(block, width)
+
+    monkeypatch.setattr(top_k, "_read_block", bounded)
+    copies = [rows[0]] * 200
+    found = top_k_inner_products(vectors(spark, rows[:3] + copies), vectors(spark, rows + copies), 5, 50 * 16)
+    assert values(found) == sorted(brute_force.top_k(rows[:3], rows, 5))
+
+
 def test_the_bounds_spare_most_exact_scores_on_smooth_vectors(monkeypatch):
     ids, walks = zip(*random_walks(5000, 64), strict=True)
     table, scored, exact_scores = pa.table({"vec_id": ids, "vector": walks}), [], top_k._exact_scores
