@@ -227,6 +227,17 @@ def _first_passages(docs: DataFrame, window_bytes: int) -> DataFrame:
     return pieces.selectExpr(*ROW_KEY, "start", piece)
 
 
+def _measured(passages: DataFrame, group_bytes: int) -> tuple[DataFrame, int, int]:
+    """The passages to deal out, their number and their bytes.
+
+    The copies of a repeated row share their homes. If they alone would fill one, the map tasks merge them first.
+    """
+    distinct = passages.groupBy(*ROW_KEY, "start", F.length("bytes").alias("size")).count()
+    totals = ("max((count - 1) * size)", "count(*)", "sum(size)", "sum(count)", "sum(count * size)")
+    surplus, *sizes = distinct.selectExpr(*(f"coalesce({total}, 0)" for total in totals)).first()
+    return (passages.distinct(), *sizes[:2]) if surplus > group_bytes else (passages, *sizes[2:])
+
+
 def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """For each row key with repeats, as ``finding``: the byte spans of its windows that earlier documents have."""
     if window_bytes < 2:
@@ -236,7 +247,7 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
     spans = [small_table(spark, [], OUTCOMES).drop("bytes")]
     with staging(spark, "substring-dedup") as stage:
         for number in count():
-            n_passages, n_bytes = passages.agg(F.count("*"), F.sum(F.length("bytes"))).first()
+            passages, n_passages, n_bytes = _measured(passages, group_bytes)
             if not n_passages:
                 break
             anchor_bytes = window_bytes if number else math.ceil(window_bytes * 0.6)

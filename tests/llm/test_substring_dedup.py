@@ -1,5 +1,6 @@
 import random
 
+from orderlens.llm import substring_dedup
 from orderlens.llm.substring_dedup import PASSAGE_BYTES, remove_repeats
 from tests.llm import brute_force
 from tests.llm.rows import documents, odd_rows, prose
@@ -41,6 +42,20 @@ def test_a_repetitive_corpus_in_many_small_groups_without_broadcasts(spark):
         assert_removes_like_brute_force(spark, rows, 18, group_bytes=16_000)
 
 
+def test_a_row_that_is_repeated_many_times_fills_no_home(spark, monkeypatch):
+    group_bytes, anchor_runs = 16_000, substring_dedup.anchor_runs
+
+    def bounded(passages, *options):
+        if passages.nbytes > 2 * group_bytes:
+            raise MemoryError(f"a home holds {passages.nbytes} bytes")
+        return anchor_runs(passages, *options)
+
+    monkeypatch.setattr(substring_dedup, "anchor_runs", bounded)
+    first, second = prose(1, 20), prose(2, 20)
+    rows = [(1, first), *[(2, f"{first} {second}")] * 1000, (3, second)]
+    assert_removes_like_brute_force(spark, rows, 50, group_bytes=group_bytes)
+
+
 def test_tables_without_a_window_or_without_a_repeat(spark):
     for rows in ([], [(1, "short"), (2, "short")], [(1, prose(1, 30))]):
         assert_removes_like_brute_force(spark, rows, 50)
