@@ -2,7 +2,7 @@ r"""Finding passages of benchmark items in training documents.
 
 Each task cuts its documents into shards and builds an FM-index over the words of each shard. The benchmark's
 phrases are searched backwards through that index, their occurrences are located from its sampled suffix positions,
-and overlapping occurrences are merged into removal spans. The documents are never shuffled.
+and overlapping occurrences are merged into removal spans. Searching neither shuffles nor stores the documents.
 
 A word is a match of ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+`` after A-Z are lower-cased.
 """
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.columns import spare_name, utf8_bytes, with_fields
+from orderlens.llm.columns import BROADCAST_BYTES, ROW_KEY, row_key, spare_name, utf8_bytes, with_fields, with_findings
 from orderlens.llm.kernels.arrays import (
     binary_array,
     binary_contents,
@@ -31,11 +31,14 @@ from orderlens.llm.kernels.arrays import (
 from orderlens.llm.kernels.fm_index import NO_SYMBOL, FMIndex
 from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
 from orderlens.llm.spans import cut_spans, flat_spans
+from orderlens.sources.tables import union_all
 from orderlens.sources.workspace import cut_lineage
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 4 << 20
+# A word takes at least two bytes of an item, and sixteen in the phrases that every task receives.
+BENCHMARK_BLOCK_BYTES = BROADCAST_BYTES // 8
+PHRASES_AT_ONCE = 1 << 16
 
 HIT_SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 
@@ -57,10 +60,15 @@ class _Words(NamedTuple):
 
 
 class _Phrases(NamedTuple):
-    """The distinct windows of some items as rows of indexes into ``vocabulary``, and the items that hold each."""
+    """The distinct windows of some items, each as its start in ``words``, and the items that hold each.
+
+    ``words`` are indexes into ``vocabulary``, item after item; a short item is filled from the left to one window.
+    """
 
     vocabulary: pa.Array
-    windows: np.ndarray
+    words: np.ndarray
+    window_words: int
+    window_starts: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
     item_ids: pa.Array
@@ -80,14 +88,21 @@ def _split_words(data: np.ndarray, offsets: np.ndarray) -> _Words:
 def _phrases(items: list[tuple[str | None, bytes]], window_words: int) -> _Phrases:
     words = _split_words(*binary_contents(pa.array([text for _, text in items], pa.large_binary())))
     n_words = np.diff(words.offsets)
-    n_windows = np.where(n_words > 0, np.maximum(n_words - window_words + 1, 1), 0)
-    item = np.repeat(np.arange(len(items)), n_windows)
-    places = expand_ranges(words.offsets[1:] - n_windows, n_windows)[:, None] + np.arange(1 - window_words, 1)
-    windows = words.spellings.indices.to_numpy()[places.clip(0)]
-    windows[places < words.offsets[item, None]] = NO_SYMBOL
-    distinct, number, holders = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-    return _Phrases(words.spellings.dictionary, distinct, item[np.argsort(number)], offsets_of(holders), item_ids)
+    lengths = np.where(n_words > 0, np.maximum(n_words, window_words), 0)
+    filled = np.insert(words.spellings.indices.to_numpy(), np.repeat(words.offsets[:-1], lengths - n_words), NO_SYMBOL)
+    n_windows = np.maximum(lengths - window_words + 1, 0)
+    starts = expand_ranges(offsets_of(lengths)[:-1], n_windows).astype(np.int32)
+    windows = filled[starts[:, None] + np.arange(window_words, dtype=np.int32)]
+    _, first, number, holders = np.unique(windows, axis=0, return_index=True, return_inverse=True, return_counts=True)
+    return _Phrases(
+        vocabulary=words.spellings.dictionary,
+        words=filled,
+        window_words=window_words,
+        window_starts=starts[first],
+        items=np.repeat(np.arange(len(items), dtype=np.int32), n_windows)[np.argsort(number)],
+        item_offsets=offsets_of(holders).astype(np.int32),
+        item_ids=pa.array([item_id for item_id, _ in items], pa.string()),
+    )
 
 
 def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -102,17 +117,26 @@ def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tup
     yield block
 
 
+def _occurrences(index: FMIndex, vocabulary: pa.Array, phrases: _Phrases) -> np.ndarray:
+    """Three rows: the window, start and end of each occurrence. A window with a word that the shard lacks has none."""
+    own_numbers = pc.add(pc.index_in(phrases.vocabulary, vocabulary), FIRST_WORD).fill_null(ABSENT)
+    words = np.append(own_numbers.to_numpy(), NO_SYMBOL).astype(np.int32)[phrases.words]
+    n_absent, firsts = offsets_of(words == ABSENT), phrases.window_starts
+    possible = np.flatnonzero(n_absent[firsts + phrases.window_words] == n_absent[firsts])
+    occurrences = [np.empty((3, 0), np.int64)]
+    for done in range(0, len(possible), PHRASES_AT_ONCE):
+        numbers = possible[done : done + PHRASES_AT_ONCE]
+        windows = words[firsts[numbers, None] + np.arange(phrases.window_words)]
+        found, starts = index.find(windows)
+        occurrences.append(np.stack([numbers[found], starts, starts + (windows != NO_SYMBOL).sum(axis=1)[found]]))
+    return np.hstack(occurrences)
+
+
 def _search_shard(shard: TextBlock, phrases: _Phrases, earlier_spans: pa.ListArray) -> pa.StructArray:
     words = _split_words(shard.data, shard.offsets)
     symbols = np.insert(words.spellings.indices.to_numpy() + FIRST_WORD, words.offsets[1:], END_OF_DOCUMENT)
     origins = words.offsets + np.arange(len(words.offsets))
-
-    own_numbers = pc.add(pc.index_in(phrases.vocabulary, words.spellings.dictionary), FIRST_WORD).fill_null(ABSENT)
-    windows = np.append(own_numbers.to_numpy(), NO_SYMBOL).astype(np.int32)[phrases.windows]
-    possible = np.flatnonzero((windows != ABSENT).all(axis=1))
-    found, starts = FMIndex(np.append(symbols, np.int32(0))).find(windows[possible])
-    found = possible[found]
-    ends = starts + (windows[found] != NO_SYMBOL).sum(axis=1)
+    found, starts, ends = _occurrences(FMIndex(np.append(symbols, np.int32(0))), words.spellings.dictionary, phrases)
 
     earlier_starts, earlier_ends = flat_spans(earlier_spans, origins[:-1], ("first_word", "end_word"))
     first, end = merge_spans(np.append(starts, earlier_starts), np.append(ends, earlier_ends))
@@ -141,14 +165,36 @@ def _items_by_document(phrases: _Phrases, window: np.ndarray, document: np.ndarr
     return list_array(phrases.item_ids.take(item), np.searchsorted(document, np.arange(n_documents + 1)))
 
 
-def _search(phrases: _Phrases, shard_bytes: int) -> Column:
+def _search(phrases: _Phrases, shard_bytes: int, earlier_spans: Column | None = None) -> Column:
+    """What ``text`` holds of the phrases, with any ``earlier_spans`` merged into its ``hit_spans``."""
+
     @F.arrow_udf(f"n_words long, hit_spans {HIT_SPANS}, item_ids array<string>")
     def search_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, earlier_spans in batches:
             for shard in text_blocks(texts, shard_bytes):
                 yield _search_shard(shard, phrases, earlier_spans[shard.rows])
 
-    return search_shards(utf8_bytes(), "hit_spans")
+    return search_shards(utf8_bytes(), F.array().cast(HIT_SPANS) if earlier_spans is None else earlier_spans)
+
+
+def _search_in_passes(docs: DataFrame, blocks: Iterator[_Phrases], shard_bytes: int) -> DataFrame:
+    """Add what ``_search`` finds of all blocks. Every pass but the last stores only its hits, without any text."""
+    fields, hits, phrases = ["n_words", "hit_spans", "item_ids"], [], next(blocks)
+    for following in blocks:
+        searched = docs.select(*row_key(), _search(phrases, shard_bytes).alias("found"))
+        # Unlike a filter, a generator does not make Spark run the search a second time.
+        if_hit = "inline(if(size(found.hit_spans) > 0, array(found), NULL))"
+        hits.append(cut_lineage(searched.selectExpr(*ROW_KEY, if_hit)))
+        phrases = following
+    if not hits:
+        return with_fields(docs, _search(phrases, shard_bytes), fields)
+
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    findings = union_all(hits).groupBy(*ROW_KEY).agg(F.struct(*lists).alias("finding"))
+    rows, earlier = with_findings(docs, cut_lineage(findings))
+    found = _search(phrases, shard_bytes, F.col(earlier)["hit_spans"])
+    item_ids = F.array_union(found["item_ids"], F.coalesce(F.col(earlier)["item_ids"], F.array()))
+    return with_fields(rows, found.withField("item_ids", item_ids), fields).drop(earlier)
 
 
 def find_contamination(
@@ -166,25 +212,21 @@ def find_contamination(
     stands alone, so its id may be null or repeated; a null text has no words.
 
     Tasks receive at most ``benchmark_block_bytes`` of items at a time. A larger benchmark takes one pass over the
-    documents for each such block, and gives the same result.
+    documents for each such block and one join of the hits by ``doc_id`` and text, and gives the same result.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    found = docs.withColumns({"hit_spans": F.array().cast(HIT_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_benchmark_blocks(benchmark, benchmark_block_bytes)):
-        result = _search(_phrases(items, window_words), shard_bytes)
-        result = result.withField("item_ids", F.array_union("item_ids", result["item_ids"]))
-        found = with_fields(cut_lineage(found) if number else found, result, ["n_words", "hit_spans", "item_ids"])
+    blocks = (_phrases(items, window_words) for items in _benchmark_blocks(benchmark, benchmark_block_bytes))
+    found = _search_in_passes(docs, blocks, shard_bytes)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
-    return found.withColumns(
-        {"item_ids": F.sort_array(F.array_compact("item_ids")), "n_hit": n_hit, "contaminated": F.size("hit_spans") > 0}
-    )
+    item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    return found.withColumns({"item_ids": item_ids, "n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
 def _with_hit_spans(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, str]:
     """The documents with their own columns untouched, and their hit spans under the returned spare name."""
     spans = spare_name()
-    found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window_words)
+    found = find_contamination(docs.select(F.struct("*").alias("row"), "doc_id", "text"), benchmark, window_words)
     return found.select("row.*", F.col("hit_spans").alias(spans)), spans
 
 

@@ -2,11 +2,12 @@
 
 import pytest
 
+from orderlens.llm import decontamination
 from orderlens.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from orderlens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.rows import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, final_plan, values
+from tests.support import assert_same_rows, final_plan, settings, values
 
 QUESTION = "Which of the twelve ferries leaves the north pier first on a Sunday?"
 WORDS = QUESTION.split()
@@ -44,6 +45,23 @@ def test_hits_are_those_of_brute_force(spark, sizes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect(), expected)
 
 
+def test_a_benchmark_of_several_blocks_stores_only_hits_between_its_passes(spark, monkeypatch):
+    stored, cut_lineage = [], decontamination.cut_lineage
+
+    def recorded(rows):
+        stored.append(rows)
+        return cut_lineage(rows)
+
+    monkeypatch.setattr(decontamination, "cut_lineage", recorded)
+    monkeypatch.setattr(decontamination, "PHRASES_AT_ONCE", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = find_contamination(documents(spark, DOCS), benchmark(spark, ITEMS), benchmark_block_bytes=200)
+        rows = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert_same_rows(rows, brute_force.contamination(DOCS, ITEMS))
+    assert not any("text" in table.columns for table in stored)
+    assert values(stored[0], "doc_id") == [1, 2] and final_plan(stored[0]).count("search_shards") == 1
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     assert values(find_contamination(documents(spark, DOCS), benchmark(spark, [])), "n_hit") == [0] * len(DOCS)
