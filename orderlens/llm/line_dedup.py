@@ -10,6 +10,9 @@ lower-cased, held as a 128-bit BLAKE2 digest. An empty key is never counted. The
 An update inserts a key into its filter or deletes it as its count crosses the threshold. Cleaning probes the filter
 and has the exact counts confirm every hit, so a false hit never costs a line. The index holds no text and changes
 none: after a deletion, cleaning the original documents again brings back the lines that are no longer common.
+
+A task holds about ``keys_per_task`` keys at most. The shards multiply when the common keys outgrow them, and the keys
+that probe a shard come in slices, each with its own copy of the filter.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,12 +38,14 @@ from orderlens.sources.workspace import cut_lineage, staging
 
 MIN_DOCUMENTS = 10
 KEY_BYTES = 16
+KEYS_PER_TASK = 1_000_000
 
 TABLES = {
     "references": "doc_id long, key binary",
     "counts": "key binary, documents long",
     "filters": "shard long, buckets binary",
 }
+SETTINGS = ("min_documents", "n_shards", "keys_per_task")
 CLEANED = {"n_lines": "long", "dropped_lines": "array<long>", "kept": "binary"}
 
 
@@ -121,14 +126,23 @@ class LineIndex:
     filters: DataFrame
     min_documents: int
     n_shards: int
+    keys_per_task: int = KEYS_PER_TASK
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, n_shards: int | None = None) -> "LineIndex":
-        """An index in which a key is common from ``min_documents`` on, by default with a shard for each task."""
+    def empty(
+        cls,
+        spark: SparkSession,
+        min_documents: int = MIN_DOCUMENTS,
+        n_shards: int | None = None,
+        keys_per_task: int = KEYS_PER_TASK,
+    ) -> "LineIndex":
+        """An index in which a key is common from ``min_documents`` on. By default it starts with a shard per task."""
         if min_documents < 1:
             raise ValueError("a key must need at least one document to be common")
+        if keys_per_task < 1:
+            raise ValueError("a task must hold at least one key")
         tables = (small_table(spark, [], schema) for schema in TABLES.values())
-        return cls(*tables, min_documents, n_shards or parallelism(spark))
+        return cls(*tables, min_documents, n_shards or parallelism(spark), keys_per_task)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> "LineIndex":
@@ -137,8 +151,8 @@ class LineIndex:
 
     def save(self, folder: PathLike) -> None:
         """Store this version in a new folder. The settings come last, so a half-written version cannot be loaded."""
-        spark = self.counts.sparkSession
-        settings = small_table(spark, [(self.min_documents, self.n_shards)], "min_documents long, n_shards long")
+        values, schema = [getattr(self, name) for name in SETTINGS], ", ".join(f"{name} long" for name in SETTINGS)
+        settings = small_table(self.counts.sparkSession, [values], schema)
         for name, table in {**{name: getattr(self, name) for name in TABLES}, "settings": settings}.items():
             table.write.parquet(table_path(folder, name))
 
@@ -162,11 +176,15 @@ class LineIndex:
         totals = cut_lineage(by_key.agg(F.expr("sum(before) AS before"), F.expr("sum(documents) AS documents")))
 
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
-        common = totals.where(was | now).select(_shard_column(self.n_shards), "key", was.alias("was"), now.alias("now"))
-        by_shard = self.filters.groupBy("shard").cogroup(common.groupBy("shard"))
+        stored, n_shards, n_common = self.filters, self.n_shards, totals.where(now).count()
+        if n_common > n_shards * self.keys_per_task:
+            # All keys enter new filters, with room to double before that is needed again.
+            stored, was, n_shards = stored.limit(0), F.lit(False), 2 * n_common // self.keys_per_task
+        common = totals.where(was | now).select(_shard_column(n_shards), "key", was.alias("was"), now.alias("now"))
+        by_shard = stored.groupBy("shard").cogroup(common.groupBy("shard"))
         filters = cut_lineage(by_shard.applyInArrow(_update_filter, TABLES["filters"]))
         counts = totals.where("documents > 0").drop("before")
-        return replace(self, references=references, counts=counts, filters=filters)
+        return replace(self, references=references, counts=counts, filters=filters, n_shards=n_shards)
 
     def common_keys(self) -> DataFrame:
         return self.counts.where(F.col("documents") >= self.min_documents).select("key")
@@ -216,13 +234,19 @@ class LineIndex:
 
         return common_among
 
+    def _filter_hits(self, keys: DataFrame) -> DataFrame:
+        """The distinct values of ``key`` in a stored table that their shards' filters may hold."""
+        n_slices = keys.count() // (self.n_shards * self.keys_per_task) + 1
+        own_slice = F.expr(f"pmod(hash(key), {n_slices}) AS slice")
+        distinct = keys.select("key").distinct().select(_shard_column(self.n_shards), own_slice, "key")
+        copies = self.filters.selectExpr("shard", f"explode(sequence(0, {n_slices - 1})) AS slice", "buckets")
+        by_slice = copies.groupBy("shard", "slice").cogroup(distinct.groupBy("shard", "slice"))
+        return by_slice.applyInArrow(_probe_shard, "key binary")
+
     def _common_keys_by_row(self, docs: DataFrame) -> DataFrame:
         """Each distinct key visits its shard once; the confirmed ones are joined back with the hot ones salted."""
         with staging(docs.sparkSession, "line-dedup") as stage:
             keys = stage(docs.select(*row_key(), _distinct_keys()))
-            distinct = keys.select("key").distinct().select(_shard_column(self.n_shards), "key")
-            by_shard = self.filters.groupBy("shard").cogroup(distinct.groupBy("shard"))
-            hits = by_shard.applyInArrow(_probe_shard, "key binary")
-            confirmed = hits.join(self.common_keys(), "key", "semi").withColumn("common", F.lit(True))
+            confirmed = self._filter_hits(keys).join(self.common_keys(), "key", "semi").withColumn("common", F.lit(True))
             marked = join_salted(keys, stage(confirmed), ["key"], spread_by="doc_id")
             return cut_lineage(marked.where("common").groupBy(*ROW_KEY).agg(F.collect_set("key").alias("finding")))
