@@ -25,14 +25,16 @@ def bounded_sample(docs: DataFrame, eligible: DataFrame, max_rows: int, max_byte
 
     The sample has at most ``max_rows`` rows and ``max_bytes`` of text. Only ids are ranked and broadcast, so no text
     outside the sample is shuffled. A text of over a tenth of ``max_bytes`` is passed over, to leave room for others.
+    Repeated rows count once, and of several texts with one id the least stands for it; the map tasks see to both.
     """
     order = [F.xxhash64("doc_id"), *eligible.columns]
-    named = eligible.where("doc_id IS NOT NULL")
+    named = eligible.where("doc_id IS NOT NULL").distinct()
     # Only the lowest hashes can be chosen. Without this filter every task would send max_rows ids to the ranking.
     share = (2 * max_rows + 100) / max(named.count(), 1)
     chosen = named.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*order).limit(max_rows)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(chosen), "doc_id")
-    ranked = texts.where(F.octet_length("text") <= max_bytes // 10)
-    so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fits = (F.sum(F.octet_length("text")).over(so_far) <= max_bytes) & (F.count("*").over(so_far) <= max_rows)
+    short_enough = texts.where(F.octet_length("text") <= max_bytes // 10)
+    ranked = short_enough.groupBy(*eligible.columns).agg(F.min("text").alias("text"))
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fits = F.sum(F.octet_length("text")).over(so_far) <= max_bytes
     return ranked.withColumn("fits", fits).where("fits").drop("fits")

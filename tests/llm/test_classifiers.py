@@ -60,6 +60,15 @@ def test_a_sample_keeps_both_bounds_and_whole_texts_under_any_split(spark):
     assert first == second and [text for _, text in first] == ["x" * 10] * 30
 
 
+def test_a_much_repeated_id_takes_one_place_in_a_sample(spark):
+    rows = [(number, "text") for number in range(30)]
+    plain = documents(spark, rows)
+    expected = values(bounded_sample(plain, plain.select("doc_id"), 5, 10**6))
+    hot_id = expected[0][0]
+    docs = documents(spark, rows + [(hot_id, "text" + "!" * (number % 3)) for number in range(300)])
+    assert values(bounded_sample(docs, docs.select("doc_id"), 5, 10**6)) == expected
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(seed, prose(seed, 40, LANGUAGES[lang]), lang) for seed in range(10) for lang in LANGUAGES]
