@@ -4,7 +4,8 @@ import math
 import os
 import re
 import string
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
 from hashlib import sha256
@@ -12,10 +13,11 @@ from itertools import groupby
 
 import numpy as np
 import tiktoken
+import tokenizers
 import xxhash
 
 from orderlens.llm.bpe import read_ranks
-from orderlens.llm.queries import VOCABULARY_FILE
+from orderlens.llm.queries import PACKING_TOKENIZER_FILE, VOCABULARY_FILE
 
 Texts = Sequence[tuple[int | None, str | None]]
 
@@ -38,6 +40,10 @@ def lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
 
+def words(text: str | None) -> tuple[str, ...]:
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
+
+
 @cache
 def library_encoding(file_name: str = VOCABULARY_FILE) -> tiktoken.Encoding:
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file_name))
@@ -46,10 +52,6 @@ def library_encoding(file_name: str = VOCABULARY_FILE) -> tiktoken.Encoding:
 
 def contamination(docs: Texts, items: Texts, window: int = 10) -> list[tuple]:
     """(doc_id, number of words, number of hit words, sorted item ids)."""
-
-    def words(text: str | None) -> tuple[str, ...]:
-        return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
-
     holders = defaultdict(set)
     for item_id, text in items:
         for start in range(max(len(own := words(text)) - window + 1, bool(own))):
@@ -157,9 +159,9 @@ def without_repeats(docs: Texts, window: int = 50) -> list[tuple]:
     return results
 
 
-def quantized(rows: Iterable[tuple[int, Sequence[float | None] | None]]) -> list[tuple[int, list[int]]]:
+def quantized(rows: Iterable[tuple], scale: int = 1024) -> list[tuple[int, list[int]]]:
     return [
-        (vec_id, [math.floor(1024 * x) for x in vector])
+        (vec_id, [math.floor(scale * x) for x in vector])
         for vec_id, vector in rows
         if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
@@ -172,3 +174,92 @@ def top_k(queries: Sequence[tuple], candidates: Sequence[tuple], k: int) -> list
         scores = [(-sum(map(int.__mul__, query, vector)), other) for other, vector in candidates if other != query_id]
         results += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return results
+
+
+def feature_buckets(text: str | None, n_buckets: int = 10_000, longest: int = 2) -> list[int]:
+    own = words(text)
+    runs = (own[at : at + length] for length in range(1, longest + 1) for at in range(len(own) - length + 1))
+    return [zlib.crc32(" ".join(run).encode()) % n_buckets for run in runs]
+
+
+def importance_draw(docs: Texts, target: Iterable[str | None], percent: int = 25, min_words: int = 20) -> list[tuple]:
+    """(doc_id, number of words, number of features, weight, score, rank)."""
+    features = [feature_buckets(text) for _, text in docs]
+    in_corpus = Counter(bucket for own in features for bucket in own)
+    in_target = Counter(bucket for text in target for bucket in feature_buckets(text))
+    corpus_size, target_size = in_corpus.total() + 10_000, in_target.total() + 10_000
+    gain = {
+        bucket: math.floor(1000 * math.log((in_target[bucket] + 1) * corpus_size / ((count + 1) * target_size)))
+        for bucket, count in in_corpus.items()
+    }
+    rows = []
+    for (doc_id, text), own in zip(docs, features, strict=True):
+        weight = sum(map(gain.get, own)) // max(len(own), 1)
+        ticket = int(digest(f"7:{'' if doc_id is None else doc_id}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((ticket + 0.5) / 2**32)))
+        rows.append([doc_id, len(words(text)), len(own), weight, score, None])
+    eligible = sorted((row for row in rows if row[1] >= min_words), key=lambda row: (-row[4], row[0] is None, *row[:2]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        row[5] = rank
+    return list(map(tuple, rows))
+
+
+@cache
+def library_tokenizer(special_as_text: bool = False) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER_FILE))
+    tokenizer.encode_special_tokens = special_as_text
+    return tokenizer
+
+
+def token_pieces(docs: Texts, max_tokens: int, special_as_text: bool = False) -> list[tuple]:
+    """(doc_id, piece, start, length, packed ids)."""
+    rows = []
+    for doc_id, text in docs:
+        ids = [*library_tokenizer(special_as_text).encode(text or "", add_special_tokens=False).ids, 2]
+        for piece, end in enumerate(reversed(range(len(ids), 0, -max_tokens))):
+            own = ids[max(end - max_tokens, 0) : end]
+            rows.append((doc_id, piece, end - len(own), len(own), np.array(own, "<u4").tobytes()))
+    return rows
+
+
+def best_fit_loads(lengths: Iterable[int], capacity: int) -> list[int]:
+    """The sorted loads of the bins that best-fit decreasing fills, one piece at a time."""
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= capacity), default=None)
+        if fullest is None:
+            loads.append(length)
+        else:
+            loads[loads.index(fullest)] += length
+    return sorted(loads)
+
+
+def sequence_loads(placed: Iterable[tuple[int, int, int]]) -> list[int]:
+    """The sorted loads of the sequences of (sequence_id, offset, length) rows, which must leave no gap anywhere."""
+    loads = Counter()
+    for sequence_id, offset, length in sorted(placed):
+        assert offset == loads[sequence_id]
+        loads[sequence_id] += length
+    assert list(loads) == list(range(len(loads)))
+    return sorted(loads.values())
+
+
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+
+
+def product_codes(vectors: Sequence[tuple], parts: int, entries: int, rounds: int) -> tuple[list[tuple], np.ndarray]:
+    """(vec_id, code, error) for each (vec_id, integer vector), and the codebooks."""
+    rows = sorted(vectors, key=lambda row: (row[0] is None, row))
+    width = max(math.ceil(max(len(vector) for _, vector in rows) / parts), 1)
+    cut = np.array([vector + [0] * (parts * width - len(vector)) for _, vector in rows]).reshape(-1, parts, width)
+    codebooks, codes, errors = cut[:entries].swapaxes(0, 1).copy(), [], 0
+    for points, codebook in zip(cut.swapaxes(0, 1), codebooks, strict=True):
+        for _ in range(rounds):
+            nearest = nearest_centres(points, codebook)
+            for index in set(nearest):
+                codebook[index] = points[nearest == index].sum(axis=0) // np.count_nonzero(nearest == index)
+        codes.append(nearest_centres(points, codebook))
+        errors += ((points - codebook[codes[-1]]) ** 2).sum(axis=1)
+    by_row = zip(rows, np.transpose(codes).tolist(), errors.tolist(), strict=True)
+    return [(vec_id, bytes(code), error) for (vec_id, _), code, error in by_row], codebooks

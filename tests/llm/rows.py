@@ -1,11 +1,14 @@
 """Small documents tables with every kind of awkward row. All texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
 from orderlens.sources.tables import small_table
 
 # Names that the operators use for their results or along the way, and one that needs quoting.
@@ -50,3 +53,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[Sequence], extra: str = "") -> DataFrame:
     """A table of doc_id, text, any ``extra`` columns and the clashing ones, in two partitions."""
     return with_clashing_columns(small_table(spark, rows, f"doc_id long, text string{extra}").coalesce(2))
+
+
+def one_block(*texts: str | bytes) -> TextBlock:
+    (block,) = text_blocks(pa.array(texts, pa.binary()), 2**31)
+    return block
+
+
+def with_peak_bytes(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of some work, and the most memory that its Python objects and NumPy arrays took at one time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
