@@ -3,25 +3,34 @@
 They return digests in place of texts, so that two runs or two implementations can be compared cheaply.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import Tokenizer, read_ranks
+from orderlens.llm.columns import join_skewed
 from orderlens.llm.corpus import read_corpus_table, spread
 from orderlens.llm.decontamination import find_contamination
+from orderlens.llm.importance import importance_draw
 from orderlens.llm.language_id import train_language_model
 from orderlens.llm.line_dedup import LineIndex
+from orderlens.llm.packing import CAPACITY, pack
 from orderlens.llm.quality import THRESHOLD, QualityModel, train_quality_model
 from orderlens.llm.secret_scan import PATTERN_KINDS, label_tokens, train_secret_model
 from orderlens.llm.simhash import near_duplicate_groups
 from orderlens.llm.substring_dedup import remove_repeats
+from orderlens.llm.token_pieces import read_tokenizer_definition, token_pieces
 from orderlens.llm.top_k import quantize, top_k_inner_products
 from orderlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from orderlens.llm.vector_codes import scaled_to_integers, train_codebooks
 from orderlens.sources.folders import PathLike, join
+from orderlens.sources.workspace import cut_lineage
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 2
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -50,9 +59,13 @@ def _count(items: Column | str, name: str) -> Column:
     return F.size(items).cast("long").alias(name)
 
 
+def _tokenizer_file(tokenizer_dir: PathLike | None, name: str) -> str:
+    return join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def multilingual_tokenizer(tokenizer_dir: PathLike | None = None) -> Tokenizer:
     """The production vocabulary, from ``tokenizer_dir`` or else from the folder that ``TOKENIZER_DIR`` names."""
-    return Tokenizer(read_ranks(join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
+    return Tokenizer(read_ranks(_tokenizer_file(tokenizer_dir, VOCABULARY_FILE)))
 
 
 def corpus_quality_model(spark: SparkSession, folder: PathLike) -> QualityModel:
@@ -141,3 +154,30 @@ def best_inner_products(spark: SparkSession, folder: PathLike) -> DataFrame:
     embeddings = read_corpus_table(spark, folder, "embeddings")
     vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def benchmark_like_draw(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """How much each document looks like the benchmark, and its rank if it is among the quarter that is drawn."""
+    draw = importance_draw(spread(_documents(spark, folder)), read_corpus_table(spark, folder, "benchmark"))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, folder: PathLike, tokenizer_dir: PathLike | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    definition = read_tokenizer_definition(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER_FILE))
+    pieces = token_pieces(spread(_documents(spark, folder)), definition, CAPACITY, END_OF_DOCUMENT_ID)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+
+
+def embedding_codes(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Each embedding's code of 16 bytes, its error and that of its whole label, and a digest of the codebooks."""
+    embeddings = spread(read_corpus_table(spark, folder, "embeddings"))
+    vectors = embeddings.select("vec_id", "label", scaled_to_integers(F.col("embedding")).alias("vector"))
+    codebooks = train_codebooks(vectors)
+    # Inside a struct, null labels equal each other.
+    coded = cut_lineage(codebooks.encode(vectors).select("vec_id", "code", "error", F.struct("label").alias("label")))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return join_skewed(coded, by_label, "label", spread_by="vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -23,6 +24,9 @@ REPORTS = [
     queries.near_duplicate_components,
     queries.secret_findings,
     queries.repeated_substring_removal,
+    queries.benchmark_like_draw,
+    queries.packed_pieces,
+    queries.embedding_codes,
 ]
 
 
@@ -123,6 +127,31 @@ def test_best_inner_products(spark, small):
     assert_same_rows(result.collect(), brute_force.top_k([row for row in vectors if row[0] % 100 == 0], vectors, 10))
 
 
+def test_benchmark_like_draw(rows_of, small, texts):
+    drawn = brute_force.importance_draw(texts, [text for (text,) in stored(small, "benchmark", "text")])
+    assert_same_rows(rows_of(queries.benchmark_like_draw), [(doc_id, *rest) for doc_id, _, *rest in drawn])
+
+
+def test_packed_pieces(rows_of, texts):
+    rows, pieces = rows_of(queries.packed_pieces), brute_force.token_pieces(texts, 1024)
+    assert rows[0].__fields__ == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert_same_rows([row[:5] for row in rows], [(*piece, zlib.crc32(ids)) for *piece, ids in pieces])
+    loads = brute_force.sequence_loads((row.sequence_id, row.offset, row.length) for row in rows)
+    assert loads == brute_force.best_fit_loads((row.length for row in rows), 1024)
+    assert len(loads) < 1.01 * sum(loads) / 1024
+
+
+def test_embedding_codes(rows_of, small):
+    vectors = brute_force.quantized(stored(small, "embeddings", "vec_id", "embedding"), 256)
+    labels, by_label = dict(stored(small, "embeddings", "vec_id", "label")), Counter()
+    coded, codebooks = brute_force.product_codes(vectors, 16, 64, 2)
+    for vec_id, _, error in coded:
+        by_label[labels[vec_id]] += error
+    listed = digest(",".join(str(x) for codebook in codebooks for entry in codebook for x in entry))
+    expected = [(vec_id, code.hex(), error, by_label[labels[vec_id]], listed) for vec_id, code, error in coded]
+    assert_same_rows(rows_of(queries.embedding_codes), expected)
+
+
 @pytest.mark.parametrize("query", [queries.common_line_removal, queries.best_inner_products])
 def test_a_report_matches_its_sql(spark, tiny, query):
     assert assert_matches_sql(query(spark, tiny), sql_definition(query), tiny) > 0
