@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.lookups import broadcast_if_small
 from orderlens.session import slice_count
 from orderlens.sources.tables import small_table
 from orderlens.sources.workspace import cut_lineage
@@ -89,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     starts = counts.select("length", "slice", (up_to_slice - F.col("count")).alias("before_slice"))
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("ticket", "row.doc_id", "row.piece"))
-    ranked = stored.withColumn("in_slice", in_slice).join(starts, ["length", "slice"], "left")
+    ranked = stored.withColumn("in_slice", in_slice).join(broadcast_if_small(starts), ["length", "slice"])
     offered = ranked.withColumn("rank", F.expr("before_slice + in_slice - 1")).join(F.broadcast(plan), "length")
     placed = offered.where("rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
