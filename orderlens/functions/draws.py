@@ -5,6 +5,7 @@ seed, a stream name, a tag and the row's key, so it is the same wherever and how
 and draws with different tags are independent.
 """
 
+import copy
 import hashlib
 import math
 from collections.abc import Mapping, Sequence
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 TICKET_BITS = 52
 
-# From this shape on, the cube of a normal is within 0.003 of a gamma's distribution function.
-_CUBED_NORMAL_SHAPE = 3
+# Under 5% of gamma candidates are rejected, so this many all fail less often than one given ticket is drawn.
+_GAMMA_ATTEMPTS = 13
 
 Parameter = Column | float
 
@@ -60,7 +61,7 @@ class Draws:
         return F.exp(self.normal(tag, log_mean, log_deviation))
 
     def gamma(self, tag: str, shape: float, scale: Parameter) -> Column:
-        """A gamma draw: exact where twice the shape is whole, else very close (Wilson and Hilferty, 1931)."""
+        """A gamma draw: in closed form where twice the shape is whole, and else by rejection sampling."""
         return F.expr(self._standard_gamma(tag, shape)) * scale
 
     def beta(self, tag: str, alpha: float, beta: float) -> Column:
@@ -108,7 +109,22 @@ class Draws:
             if shape % 1:
                 terms.append(f"pow({self._standard_normal(tag)}, 2) * 0.5D")
             return f"({' + '.join(terms)})"
-        if shape < _CUBED_NORMAL_SHAPE:
-            return f"({self._standard_gamma(f'{tag}/up', shape + 1)} * pow({self._unit(tag)}, {1 / shape}D))"
-        variance = 1 / (9 * shape)
-        return f"({shape}D * pow(abs({1 - variance}D + {math.sqrt(variance)}D * {self._standard_normal(tag)}), 3))"
+        if shape < 1:
+            return f"({self._gamma_by_rejection(f'{tag}/up', shape + 1)} * pow({self._unit(tag)}, {1 / shape}D))"
+        return self._gamma_by_rejection(tag, shape)
+
+    def _gamma_by_rejection(self, tag: str, shape: float) -> str:
+        """The first accepted of a row's candidates, by the test of Marsaglia and Tsang (2000) for shapes from 1 on.
+
+        Each attempt's number enters its hashes, and no candidate is computed after one is accepted. A candidate
+        below zero has no logarithm, which rejects it.
+        """
+        attempt = copy.copy(self)
+        attempt._keys += ", gamma_attempt"
+        centre = shape - 1 / 3
+        cube = f"pow(1 + {(9 * centre) ** -0.5}D * gamma_normal, 3)"
+        is_accepted = f"ln({attempt._unit(tag)}) < pow(gamma_normal, 2) / 2 + {centre}D * (1 - {cube} + ln({cube}))"
+        normal = attempt._standard_normal(tag)
+        candidate = f"transform(array({normal}), gamma_normal -> if({is_accepted}, {cube}, NULL))"
+        first = f"(gamma_found, gamma_attempt) -> coalesce(gamma_found, {candidate}[0])"
+        return f"({centre}D * coalesce(aggregate(sequence(1, {_GAMMA_ATTEMPTS}), double(NULL), {first}), 1))"

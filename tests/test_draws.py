@@ -40,6 +40,27 @@ def test_draws_pass_a_two_sample_kolmogorov_smirnov_test(sample, name):
     assert gap < 1.95 * math.sqrt(2 / ROWS)
 
 
+def gamma_distribution(shape: float, x: np.ndarray) -> np.ndarray:
+    """The regularised lower incomplete gamma function, by its power series."""
+    total = term = np.exp(shape * np.log(x) - x - math.lgamma(shape + 1))
+    for step in range(1, 120):
+        term = term * x / (shape + step)
+        total = total + term
+    return total
+
+
+@pytest.mark.parametrize(("shape", "size"), [(0.4, 1_000_000), (1.01, 300_000), (7.3, 300_000)])
+def test_gammas_by_rejection_pass_a_kolmogorov_smirnov_test_under_any_split(spark, shape, size):
+    def drawn(partitions: int) -> np.ndarray:
+        rows = spark.range(size, numPartitions=partitions)
+        return rows.select(Draws(7, "test", "id").gamma("g", shape, 1)).toArrow()[0].to_numpy()
+
+    sample = drawn(8)
+    assert np.array_equal(sample, drawn(13))
+    gap = np.abs(gamma_distribution(shape, np.sort(sample)) - (np.arange(size) + 0.5) / size).max() + 0.5 / size
+    assert gap < 1.63 / math.sqrt(size)
+
+
 def test_tags_and_neighbouring_rows_are_uncorrelated(sample):
     ranks = sample.sort_values("id")[list(DISTRIBUTIONS)].rank()
     correlations = ranks.assign(next_uniform=np.roll(ranks["uniform"], 1)).corr().to_numpy()
