@@ -1,12 +1,13 @@
 """Column-by-column summaries of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.digests import fingerprint, quoted
 from orderlens.operators.filters import on_latest
 from orderlens.session import run_concurrently
 from orderlens.sources.layouts import describe_column, stock_column_of
@@ -19,29 +20,17 @@ _ENTRY = (
 )
 
 
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"
-
-
 def _by_column(table: DataFrame, aggregate: Callable[[T.StructField], str]) -> Column:
     """An aggregate of every column, as a map from the column's name."""
     aggregates = ", ".join(aggregate(field) for field in table.schema)
     return F.map_from_arrays(F.lit(table.columns), F.expr(f"array({aggregates})")).alias("by_column")
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """The row count and a sum of row hashes: blind to row order, but not to a lost, added or changed row."""
-    # Spark's hash skips nulls, so without the flags a value could move to a null neighbour unnoticed.
-    cells = ", ".join(f"{column} IS NULL, {column}" for column in map(_quoted, columns))
-    row_hash = f"CAST(xxhash64({cells}) AS DECIMAL(28))"
-    return F.expr(f"count(*) || '/' || coalesce(sum({row_hash}), 0)")
-
-
 def column_measures(table: DataFrame) -> DataFrame:
     """Per column: ``row_count``, ``filled_count``, ``text_length`` in code points, and the table's ``fingerprint``."""
 
     def measures(field: T.StructField) -> str:
-        column = _quoted(field.name)
+        column = quoted(field.name)
         length = f"coalesce(sum(length({column})), 0)" if isinstance(field.dataType, T.StringType) else "bigint(NULL)"
         return f"struct(count(*) AS row_count, count({column}) AS filled_count, {length} AS text_length)"
 
@@ -52,7 +41,7 @@ def column_measures(table: DataFrame) -> DataFrame:
 
 def _greatest_values(rows: DataFrame) -> dict[str, str | None]:
     def greatest(field: T.StructField) -> str:
-        column, nested = _quoted(field.name), isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+        column, nested = quoted(field.name), isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
         return f"max(to_json({column}))" if nested else f"string(max({column}))"
 
     return rows.agg(_by_column(rows, greatest)).first().by_column
@@ -64,8 +53,8 @@ def column_examples(table: DataFrame) -> dict[str, str | None]:
     Examples come from the last rows by the first column, so that they belong together. Only the columns that are
     null there, which tend to be sparse and cheap to read, are searched through the whole table.
     """
-    examples = _greatest_values(on_latest(table, _quoted(table.columns[0])))
-    missing = [_quoted(column) for column, example in examples.items() if example is None]
+    examples = _greatest_values(on_latest(table, quoted(table.columns[0])))
+    missing = [quoted(column) for column, example in examples.items() if example is None]
     if missing:
         examples |= _greatest_values(table.select(*missing))
     return examples

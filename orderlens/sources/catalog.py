@@ -1,22 +1,96 @@
-"""Publishing tables to the Spark catalog, with their descriptions."""
+"""Publishing tables to the Spark catalog as numbered releases, with their descriptions.
 
+Release 2 of the schema ``sales`` is a schema of its own, ``sales_release_2``, whose tables never change. The names in
+``sales`` are views of them, and the property ``current_release`` of ``sales`` says which release is live. Replacing a
+release takes these steps, and can stop at any of them:
+
+1. Write all files into a new folder.
+2. Register the release's tables, and then seal it with a digest of their contents.
+3. Turn each name to its new table with one ``ALTER VIEW``. Spark would carry out ``CREATE OR REPLACE`` by dropping
+   the name first.
+4. Move ``current_release``, which commits the release.
+
+Every name thus always shows a whole table. During step 3 some show the old release and some the new, so a reader who
+needs several tables to agree asks ``catalog_tables``, or queries a release's own schema. One job at a time may publish
+to a schema.
+"""
+
+import hashlib
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from orderlens.functions.digests import fingerprint
 from orderlens.session import run_concurrently
-from orderlens.sources.folders import PathLike, join
+from orderlens.sources.folders import Folder, PathLike, join
 from orderlens.sources.layouts import describe_column, describe_table
 
+_CURRENT, _LAST, _DIGEST = "current_release", "last_release", "content_digest"
+
+
+class _Written(NamedTuple):
+    """A table whose files are complete, and what is to be registered for it."""
+
+    path: str
+    file_format: str
+    schema: StructType
+    description: str
+    fingerprint: str
+
+    @property
+    def contents(self) -> list:
+        return [self.file_format, self.schema.json(), self.description, self.fingerprint]
+
 
 def qualified_name(namespace: str, *table: str) -> str:
     """``schema`` or ``catalog.schema``, and optionally a table in it, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in (*namespace.split("."), *table))
 
 
+def release_schema(namespace: str, release: int) -> str:
+    return f"{namespace}_release_{release}"
+
+
+def list_tables(spark: SparkSession, namespace: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {qualified_name(namespace)}").collect()
+    return sorted(table.tableName for table in listed if not table.isTemporary)
+
+
+def _properties(spark: SparkSession, namespace: str) -> dict[str, str]:
+    if not spark.catalog.databaseExists(qualified_name(namespace)):
+        return {}
+    described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {qualified_name(namespace)}").collect())
+    return dict(re.findall(r"\((\w+),(\w+)\)", described["Properties"]))
+
+
+def _set_properties(spark: SparkSession, namespace: str, properties: dict[str, object]) -> None:
+    listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+    spark.sql(f"ALTER SCHEMA {qualified_name(namespace)} SET PROPERTIES ({listed})")
+
+
+def current_release(spark: SparkSession, namespace: str) -> int:
+    """The number of the live release; 0 if none has been committed."""
+    return int(_properties(spark, namespace).get(_CURRENT, 0))
+
+
+def last_release(spark: SparkSession, namespace: str) -> int:
+    """The highest number that was ever committed. It is above the live one after a rollback."""
+    return int(_properties(spark, namespace).get(_LAST, 0))
+
+
+def release_served(spark: SparkSession, namespace: str, name: str) -> int | None:
+    """The release whose table a name shows right now; None if it is no view of one."""
+    ((described,),) = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(namespace, name)} AS JSON").collect()
+    found = re.search(r"_release_(\d+)`\.`\w+`$", json.loads(described).get("view_text", ""))
+    return int(found[1]) if found else None
+
+
 def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -26,31 +100,86 @@ def publish_tables(
     file_format: str = "parquet",
     table_text: Callable[[str], str] = describe_table,
     column_text: Callable[[str, str], str] = describe_column,
-) -> None:
-    """Store the tables in a new folder under ``location`` and register them in ``namespace``, replacing the old ones.
+) -> int:
+    """Make the tables the next release of ``namespace``, with their files under ``location``, and return its number.
 
-    No catalog entry changes until every table's files are complete, and no earlier release is written to. Readers
-    therefore see the previous release until the last moment, and a stopped run does it no harm.
+    A stopped run has used up no number, so running again completes the same release. Tables whose rows, columns and
+    descriptions are those of the live release make no new one. No file of any release is ever changed or removed.
     """
-    release = join(location, f"release-{uuid.uuid4().hex}")
-    paths = {name: join(release, f"{name}.{file_format}") for name in tables}
-    writes = {name: partial(rows.write.save, paths[name], file_format) for name, rows in tables.items()}
-    run_concurrently(spark, writes)
+    folder = join(location, f"release-{uuid.uuid4().hex}")
+
+    def write(name: str) -> _Written:
+        rows, path, seen = tables[name], join(folder, f"{name}.{file_format}"), Observation()
+        unhashable = [column for column, kind in rows.dtypes if re.search(r"\b(map|variant)\b", kind)]
+        rows.observe(seen, fingerprint(rows.columns, unhashable).alias("rows")).write.save(path, file_format)
+        described = [StructField(f.name, f.dataType, True, {"comment": column_text(name, f.name)}) for f in rows.schema]
+        return _Written(path, file_format, StructType(described), table_text(name), seen.get["rows"])
+
+    written = run_concurrently(spark, {name: partial(write, name) for name in tables})
+    contents = json.dumps({name: table.contents for name, table in written.items()}, sort_keys=True)
+    digest = hashlib.sha256(contents.encode()).hexdigest()
+
+    live, following = current_release(spark, namespace), last_release(spark, namespace) + 1
+    sealed = {_properties(spark, release_schema(namespace, own)).get(_DIGEST): own for own in (following, live)}
+    if digest in sealed:
+        Folder(spark, folder).remove()
+    else:
+        if live and spark.catalog.databaseExists(qualified_name(release_schema(namespace, following))):
+            # A stopped run with other data may have turned names to the tables that are about to be replaced.
+            _turn_names(spark, namespace, live)
+        _register(spark, release_schema(namespace, following), written, digest)
+    return _serve(spark, namespace, sealed.get(digest, following))
+
+
+def roll_back(spark: SparkSession, namespace: str, release: int) -> None:
+    """Make a committed release the live one again. The others stay readable, and their numbers stay taken."""
+    _serve(spark, namespace, _committed(spark, namespace, release))
+
+
+def _committed(spark: SparkSession, namespace: str, release: int) -> int:
+    if not 1 <= release <= last_release(spark, namespace):
+        raise LookupError(f"{namespace} has no release {release}")
+    return release
+
 
+def _register(spark: SparkSession, schema: str, written: dict[str, _Written], digest: str) -> None:
+    """Fill the schema of an uncommitted release. Entries that a stopped run left in it go, but not their files."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(schema)}")
+    leftovers = [qualified_name(schema, name) for name in list_tables(spark, schema)]
+    if any(spark.catalog.getTable(leftover).tableType != "EXTERNAL" for leftover in leftovers):
+        raise ValueError(f"the schema {schema} holds tables that belong to no release")
+    _set_properties(spark, schema, {_DIGEST: "unsealed"})
+    for leftover in leftovers:
+        spark.sql(f"DROP TABLE {leftover}")
+    for name, (path, file_format, columns, description, _) in written.items():
+        spark.catalog.createTable(qualified_name(schema, name), path, file_format, columns, description)
+    _set_properties(spark, schema, {_DIGEST: digest})
+
+
+def _serve(spark: SparkSession, namespace: str, release: int) -> int:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(namespace)}")
-    for name, rows in tables.items():
-        described = [
-            StructField(field.name, field.dataType, metadata={"comment": column_text(name, field.name)})
-            for field in rows.schema
-        ]
-        target = qualified_name(namespace, name)
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.catalog.createTable(target, paths[name], file_format, StructType(described), table_text(name))
+    _turn_names(spark, namespace, release)
+    _set_properties(spark, namespace, {_CURRENT: release, _LAST: max(release, last_release(spark, namespace))})
+    return release
 
 
-def list_tables(spark: SparkSession, namespace: str) -> list[str]:
-    listed = spark.sql(f"SHOW TABLES IN {qualified_name(namespace)}").collect()
-    return sorted(table.tableName for table in listed if not table.isTemporary)
+def _turn_names(spark: SparkSession, namespace: str, release: int) -> None:
+    """Have each name of a release show its table.
+
+    A name that is still a table, from before the first release, cannot become a view in one statement. That table is
+    kept under another name, and this once the name is missing between two statements.
+    """
+    schema, taken = release_schema(namespace, release), list_tables(spark, namespace)
+    for name in list_tables(spark, schema):
+        view, table = qualified_name(namespace, name), qualified_name(schema, name)
+        text = {"text": spark.catalog.getTable(table).description or ""}
+        if name in taken and spark.catalog.getTable(view).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {table}")
+        else:
+            if name in taken:
+                spark.sql(f"ALTER TABLE {view} RENAME TO `{name}_before_release_{release}`")
+            spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table}")
+        spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = :text)", text)
 
 
 def documentation_of(spark: SparkSession, namespace: str, name: str) -> tuple[int, int, bool]:
@@ -60,6 +189,17 @@ def documentation_of(spark: SparkSession, namespace: str, name: str) -> tuple[in
     return len(comments), sum(map(bool, comments)), bool(spark.catalog.getTable(target).description)
 
 
-def catalog_tables(spark: SparkSession, namespace: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-    """The tables of a catalog schema, as a source for the questions and jobs."""
+def named_tables(spark: SparkSession, namespace: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+    """What the names in a schema show right now, by default all of them."""
     return {name: spark.table(qualified_name(namespace, name)) for name in names or list_tables(spark, namespace)}
+
+
+def catalog_tables(
+    spark: SparkSession, namespace: str, names: Iterable[str] | None = None, release: int | None = None
+) -> dict[str, DataFrame]:
+    """The tables of one release, by default the live one, as a source that later releases do not change.
+
+    For a schema that has no releases, these are its own tables.
+    """
+    release = current_release(spark, namespace) if release is None else _committed(spark, namespace, release)
+    return named_tables(spark, release_schema(namespace, release) if release else namespace, names)

@@ -1,6 +1,8 @@
 """A folder on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
 import os
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,8 @@ def join(folder: PathLike, *names: str) -> str:
 class Folder:
     def __init__(self, spark: SparkSession, path: PathLike):
         context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(os.fspath(path))
         self._file_system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -26,11 +29,25 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The files and folders directly inside, sorted; none if the folder does not exist."""
-        if not self._file_system.exists(self._path):
+    def names(self, pattern: str = "*") -> list[str]:
+        """The files and folders directly inside that match a glob pattern, sorted; none if there is no such folder."""
+        if not self._file_system.isDirectory(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path, matching))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._new_path(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Make a small new file appear whole or not at all, by writing it under a hidden name and renaming it."""
+        hidden, target = (self._new_path(self._path, own) for own in (f".{uuid.uuid4().hex}", name))
+        with closing(self._file_system.create(hidden, False)) as stream:
+            stream.write(text.encode())
+        if self.holds(name) or not self._file_system.rename(hidden, target):
+            self._file_system.delete(hidden, False)
+            raise FileExistsError(f"another job has just written {target}")
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)

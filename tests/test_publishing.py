@@ -6,7 +6,7 @@ from orderlens.plans.jobs import publishing
 from orderlens.plans.questions.open_orders import fill_rate_by_customer
 from orderlens.quality.report import ChecksFailed
 from orderlens.sources import csv_files
-from orderlens.sources.catalog import catalog_tables, publish_tables
+from orderlens.sources.catalog import named_tables, publish_tables
 from orderlens.sources.layouts import DATASET_TABLES, UNDOCUMENTED
 from orderlens.sources.tables import read_tables, table_path, write_table
 from tests.support import assert_same_rows, values
@@ -23,8 +23,8 @@ def test_a_release_replaces_older_tables_and_keeps_every_row(spark, odd, tmp_pat
     expected = sorted((name, rows.count(), len(rows.columns), len(rows.columns), True) for name, rows in tables.items())
     for _ in range(2):
         assert values(publishing.publish_catalog_tables(spark, odd, tmp_path, namespace="releases")) == expected
-    assert len(list(tmp_path.glob("release-*/historical.parquet"))) == 2
-    published = catalog_tables(spark, "releases")
+    assert len(list(tmp_path.glob("release-*/historical.parquet"))) == 1
+    published = named_tables(spark, "releases", tables)
     for name, rows in tables.items():
         assert published[name].dtypes == rows.dtypes
         assert_same_rows(published[name].collect(), rows.collect())

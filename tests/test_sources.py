@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.profiles import fingerprint
+from orderlens.functions.digests import fingerprint
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.folders import Folder
 from orderlens.sources.incremental import InsertOnlyTable, KeyedTable
