@@ -10,6 +10,7 @@ from orderlens.entry_points import entry_points, parameters
 from orderlens.plans.jobs.calibration import stored_settings
 from orderlens.quality.report import ChecksFailed
 from orderlens.session import build_session
+from orderlens.sources.manifests import snapshot
 from orderlens.sources.tables import output_folder, write_table
 from orderlens.synthesis.settings import VOLUMES, Settings
 
@@ -33,6 +34,7 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of: %(choices)s")
     parser.add_argument("source", help="folder that holds the input tables")
     parser.add_argument("--output-dir", help="folder to write to, replacing the last run's tables")
+    parser.add_argument("--at-version", type=int, metavar="NUMBER", help="read this committed version of the source")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the reporting date, like 2026-09-28")
     parser.add_argument("--limit", type=int, help="length of a top list or listing")
     parser.add_argument("--questions", nargs="+", metavar="NAME", help="answer only these questions")
@@ -46,6 +48,8 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("--sites", nargs="+", metavar="SITE", help="sites that get stock columns in the order book")
     parser.add_argument("--as-stored", dest="plant", action="store_false", help="check incidents without planting any")
     parser.add_argument("--namespace", help="catalog schema to publish in")
+    parser.add_argument("--next-release", metavar="FOLDER", help="the data set that is to replace the live release")
+    parser.add_argument("--blocking", nargs="*", metavar="CHECK", help="the checks that a release must pass")
     parser.add_argument("--cutoff", type=date.fromisoformat, help="models train on the orders before this date")
     parser.add_argument("--seed", type=int, help="seed of all random draws")
     synthesis = parser.add_argument_group("synthesis")
@@ -75,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     jobs = entry_points()
     parser = _parser(sorted(jobs))
     options = vars(parser.parse_args(argv))
-    name, source = options.pop("job"), options.pop("source")
+    name, source, version = options.pop("job"), options.pop("source"), options.pop("at_version", None)
     job = jobs[name]
     # A question or analysis writes nothing itself, so its whole result is stored here instead.
     result_dir = None if "output_dir" in parameters(job) else options.pop("output_dir", None)
@@ -86,6 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
     spark = build_session()
+    source = snapshot(spark, source, version)
     try:
         result = job(spark, source, **arguments)
     except ChecksFailed as failed:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.folders import PathLike
-from orderlens.sources.tables import table_path, write_table
+from orderlens.sources.tables import stored_path, write_table
 
 # An effect is shrunk as if this many average lines had been seen too, so that a rare material says little.
 PRIOR_LINES = 20
@@ -21,4 +21,4 @@ class Part(NamedTuple):
         return write_table(rows, model_dir, self.name)
 
     def read(self, spark: SparkSession, model_dir: PathLike) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(table_path(model_dir, self.name))
+        return spark.read.schema(self.schema).parquet(stored_path(spark, model_dir, self.name))

@@ -22,6 +22,7 @@ from orderlens.sources.tables import (
     Source,
     Tables,
     discover_tables,
+    laid_out_like,
     output_folder,
     read_history,
     read_open_lines,
@@ -32,7 +33,7 @@ from orderlens.sources.tables import (
 
 def _store(spark: SparkSession, source: Source, output_dir: PathLike | None, overlay: overlays.Overlay) -> Tables:
     folder = output_folder(spark, source, output_dir, overlay.incident.name)
-    return store_with_incidents(spark, overlay.tables, [overlay.incident], folder)
+    return store_with_incidents(spark, laid_out_like(spark, source, overlay.tables), [overlay.incident], folder)
 
 
 def overlay_fill_drop(
@@ -145,7 +146,8 @@ def incident_check_report(
     folder = output_folder(spark, source, output_dir, "incidents")
     if plant:
         names = ["dim_product", "dim_location", "shipments", "historical", "allocation", "vulnerability"]
-        store_with_incidents(spark, *overlays.apply_all(read_whole_tables(spark, source, names), as_of, seed), folder)
+        changed, incidents = overlays.apply_all(read_whole_tables(spark, source, names), as_of, seed)
+        store_with_incidents(spark, laid_out_like(spark, source, changed), incidents, folder)
     found = checks.check_recorded_incidents(spark, folder if plant else source)
     outcomes, failures = store_outcomes(found, folder, "incident_checks")
     report_failures(failures, strict)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.sources.extracts import conform, differences, extract_session
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES
+from orderlens.sources.months import gathered_by_month, in_month_folders
 from orderlens.sources.tables import discover_tables, output_folder, read_tables, row_counts, small_table, write_tables
 
 _CHANGES = "table_name string, added_columns string, retyped_columns string, dropped_columns string"
@@ -13,11 +14,14 @@ _CHANGES = "table_name string, added_columns string, retyped_columns string, dro
 def import_extracts(spark: SparkSession, data_dir: PathLike, output_dir: PathLike | None = None) -> DataFrame:
     """Store whichever of the nine tables a folder holds in their declared layouts, ready for every other job.
 
-    Returns each table's ``row_count`` and the columns that had to be added, retyped or dropped.
+    The history is stored by month. Returns each table's ``row_count`` and the columns that had to be added, retyped
+    or dropped.
     """
     folder = output_folder(spark, data_dir, output_dir, "import")
     extracts = discover_tables(extract_session(spark), data_dir, DATASET_TABLES)
     conformed = {name: conform(extract, name) for name, extract in extracts.items()}
-    write_tables(spark, conformed, folder)
     changes = [(name, *differences(extracts[name], conformed[name])) for name in extracts]
+    if "historical" in conformed:
+        conformed["historical"] = in_month_folders(gathered_by_month(conformed["historical"]))
+    write_tables(spark, conformed, folder)
     return row_counts(read_tables(spark, folder, extracts)).join(small_table(spark, changes, _CHANGES), "table_name")

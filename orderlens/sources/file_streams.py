@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import LAYOUTS
-from orderlens.sources.tables import SUFFIX, table_names
+from orderlens.sources.tables import stored_path, table_names
 
 # A backlog is worked off in batches of at most this many files, so that a failure loses little.
 FILES_PER_BATCH = 10_000
@@ -16,10 +16,15 @@ _ANY_AGE = "36500d"
 def read_stream(
     spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files of a table, present and future, with its declared schema."""
+    """The files of a table, present and future and in whichever month's folder, with its declared schema.
+
+    In a folder with manifests, that is the table of the version that is newest now. A later version holds all its rows
+    in new files, so a stream of that one needs a new output folder.
+    """
     if name not in table_names(spark, data_dir):
         raise FileNotFoundError(f"found no table {name} in {data_dir}")
     reader = spark.readStream.schema(LAYOUTS[name].schema)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
+    folder, _, table = stored_path(spark, data_dir, name).rpartition("/")
     # A plain path would have to be a folder. A pattern matches a table that is a single file as well.
-    return reader.parquet(join(data_dir, "{" + name + SUFFIX + "}"))
+    return reader.parquet(join(folder, "{" + table + "}"))

@@ -1,10 +1,12 @@
 """Reading and writing a data set as Parquet.
 
-A *source* is either a folder that holds one ``{table}.parquet`` file or folder per table, or a mapping from table
-names to DataFrames. What one job writes is therefore a source for the next.
+A *source* is a folder that holds one ``{table}.parquet`` file or folder per table, a folder whose manifests say where
+its tables are, a ``Snapshot`` of either, or a mapping from table names to DataFrames. What one job writes is therefore
+a source for the next.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial, reduce
 
 import pyarrow
@@ -16,25 +18,41 @@ from pyspark.sql.types import StructType
 from orderlens.functions.dates import Period
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import Folder, PathLike, join
-from orderlens.sources.layouts import DATASET_TABLES, SHIPMENTS, layout_for
+from orderlens.sources.layouts import DATASET_TABLES, HISTORICAL, SHIPMENTS, layout_for
+from orderlens.sources.manifests import SUFFIX, Snapshot, new_version, snapshot, versions
+from orderlens.sources.months import MONTH, PLAN_DATE, in_month_folders, month_folders, paths_of_period
 from orderlens.sources.workspace import new_folder
 
 Tables = Mapping[str, DataFrame]
-Source = PathLike | Tables
+Source = PathLike | Snapshot | Tables
 
-SUFFIX = ".parquet"
 ROWS_PER_FILE = 5_000_000
 
 
 def table_path(folder: PathLike, name: str) -> str:
+    """Where a table lies in a folder without manifests."""
     return join(folder, name + SUFFIX)
 
 
+def pinned(spark: SparkSession, source: Source) -> Snapshot | Tables:
+    """The source as it is now, for a job whose tables must all be of one version though it opens them one by one."""
+    return source if isinstance(source, Snapshot | Mapping) else snapshot(spark, source)
+
+
+def stored_path(spark: SparkSession, source: PathLike | Snapshot, name: str) -> str:
+    """Where the files of a table lie now."""
+    return pinned(spark, source).path(name)
+
+
 def table_names(spark: SparkSession, source: Source) -> list[str]:
     """The tables that a source holds."""
-    if isinstance(source, Mapping):
-        return list(source)
-    return [name.removesuffix(SUFFIX) for name in Folder(spark, source).names() if name.endswith(SUFFIX)]
+    return list(source) if isinstance(source, Mapping) else pinned(spark, source).names(spark)
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType | None = None, planned: Period | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.parquet(*([path] if planned is None else paths_of_period(spark, path, planned)))
+    return rows.drop(MONTH)
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -44,22 +62,25 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """
     if isinstance(source, Mapping):
         return source[name]
-    path = table_path(source, name)
-    stored_columns = spark.read.parquet(path).columns if name == SHIPMENTS.name else ()
-    return spark.read.schema(layout_for(name, stored_columns).schema).parquet(path)
+    path = stored_path(spark, source, name)
+    stored_columns = _scan(spark, path).columns if name == SHIPMENTS.name else ()
+    return _scan(spark, path, layout_for(name, stored_columns).schema)
 
 
 def read_open_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The order book for a reader that needs no stock columns, which saves looking into the files for its sites."""
     if isinstance(source, Mapping):
         return source[SHIPMENTS.name]
-    return spark.read.schema(SHIPMENTS.schema).parquet(table_path(source, SHIPMENTS.name))
+    return _scan(spark, stored_path(spark, source, SHIPMENTS.name), SHIPMENTS.schema)
 
 
 def read_history(spark: SparkSession, source: Source, planned: Period | None = None) -> DataFrame:
-    """The delivery history, or only the lines whose goods issue was ``planned`` for a period."""
-    history = read_table(spark, source, "historical")
-    return history if planned is None else history.where(planned.holds("fst_plan_gi_dt"))
+    """The delivery history, or only the lines whose goods issue was ``planned`` for a period, from only its months."""
+    if isinstance(source, Mapping):
+        history = source[HISTORICAL.name]
+    else:
+        history = _scan(spark, stored_path(spark, source, HISTORICAL.name), HISTORICAL.schema, planned)
+    return history if planned is None else history.where(planned.holds(PLAN_DATE))
 
 
 def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,6 +90,7 @@ def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: Source, names: Iterable[str] = DATASET_TABLES) -> dict[str, DataFrame]:
+    source = pinned(spark, source)
     return {name: read_table(spark, source, name) for name in names}
 
 
@@ -78,24 +100,26 @@ def read_whole_tables(
     """Tables with every stored column: the declared ones with their declared types, and then the others as stored."""
     if isinstance(source, Mapping):
         return read_tables(spark, source, names)
+    source = pinned(spark, source)
 
     def read_whole(name: str) -> DataFrame:
-        stored = spark.read.parquet(table_path(source, name)).schema
+        stored = _scan(spark, source.path(name)).schema
         declared = layout_for(name, stored.names).schema
         others = [field for field in stored if field.name.lower() not in declared.names]
-        return spark.read.schema(StructType([*declared, *others])).parquet(table_path(source, name))
+        return _scan(spark, source.path(name), StructType([*declared, *others]))
 
     return run_concurrently(spark, {name: partial(read_whole, name) for name in names})
 
 
 def discover_tables(spark: SparkSession, source: Source, among: Collection[str] | None = None) -> dict[str, DataFrame]:
     """Every table of a source, or those ``among`` some names, with the columns that it really has."""
-    names = [name for name in table_names(spark, source) if among is None or name in among]
+    tables = pinned(spark, source)
+    names = [name for name in table_names(spark, tables) if among is None or name in among]
     if not names:
         raise FileNotFoundError(f"found no table in {source}")
     if isinstance(source, Mapping):
         return {name: source[name] for name in names}
-    return run_concurrently(spark, {name: partial(spark.read.parquet, table_path(source, name)) for name in names})
+    return run_concurrently(spark, {name: partial(_scan, spark, tables.path(name)) for name in names})
 
 
 def register_views(tables: Tables) -> None:
@@ -109,9 +133,11 @@ def output_folder(spark: SparkSession, source: Source, output_dir: PathLike | No
     if output_dir is None:
         return new_folder(spark, job)
     if isinstance(source, Mapping):
-        inputs = {file.rpartition("/")[0] for table in source.values() for file in table.inputFiles()}
+        files = (file for table in source.values() for file in table.inputFiles())
+        inputs = {file.rpartition("/")[0].partition(f"/{MONTH}=")[0] for file in files}
     else:
-        inputs = {source, *(table_path(source, name) for name in table_names(spark, source))}
+        source = pinned(spark, source)
+        inputs = {source.folder, *map(source.path, source.names(spark))}
     target, *addresses = (join(Folder(spark, folder).address(), "") for folder in (output_dir, *inputs))
     if any(address.startswith(target) for address in addresses):
         raise ValueError(f"the output folder {output_dir} holds the input of {job}; choose another")
@@ -120,16 +146,42 @@ def output_folder(spark: SparkSession, source: Source, output_dir: PathLike | No
     return join(output_dir)
 
 
+def _write(table: DataFrame, path: str) -> DataFrame:
+    spark, rows = table.sparkSession, table.drop(MONTH)
+    by_month = MONTH in table.columns
+    table.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, "overwrite", MONTH if by_month else None)
+    if by_month and not month_folders(spark, path):
+        # Without rows there is no month, and so no file that tells the table's columns.
+        rows.limit(0).write.parquet(path, "append")
+    return _scan(spark, path, rows.schema)
+
+
 def write_table(table: DataFrame, folder: PathLike, name: str) -> DataFrame:
-    """Replace one stored table, and return a reader of what was stored."""
-    path = table_path(folder, name)
-    table.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, mode="overwrite")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """Replace one stored table, and return a reader of what was stored.
+
+    In a folder with manifests, that commits a new version in which the other tables stay as they are.
+    """
+    with _replacing(table.sparkSession, folder) as target:
+        return _write(table, table_path(target, name))
 
 
 def write_tables(spark: SparkSession, tables: Tables, folder: PathLike) -> dict[str, DataFrame]:
-    """Replace several stored tables side by side, and return readers of what was stored."""
-    return run_concurrently(spark, {name: partial(write_table, rows, folder, name) for name, rows in tables.items()})
+    """``write_table`` for several tables side by side. In a folder with manifests, they make one version."""
+    with _replacing(spark, folder) as target:
+        writes = {name: partial(_write, rows, table_path(target, name)) for name, rows in tables.items()}
+        return run_concurrently(spark, writes)
+
+
+def _replacing(spark: SparkSession, folder: PathLike) -> AbstractContextManager[PathLike]:
+    return new_version(spark, folder, keep_others=True) if versions(spark, folder) else nullcontext(folder)
+
+
+def laid_out_like(spark: SparkSession, source: Source, tables: Tables) -> dict[str, DataFrame]:
+    """Tables copied from a source, with the history marked to be written by month if the source keeps it so."""
+    name = HISTORICAL.name
+    if name in tables and not isinstance(source, Mapping) and month_folders(spark, stored_path(spark, source, name)):
+        return {**tables, name: in_month_folders(tables[name])}
+    return dict(tables)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
