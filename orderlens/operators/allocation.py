@@ -16,10 +16,9 @@ from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families
 from orderlens.operators.grids import for_each_value, for_each_week, spread_by_date
-from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up
+from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up, store_measured
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
-from orderlens.sources.workspace import cut_lineage
 
 RUN_KEY = ("parent_code", "calendar_dt", "period")
 ROW_KEY = (*RUN_KEY, "customer_group")
@@ -144,7 +143,7 @@ def planned_while_rationed() -> Column:
 
 def flag_allocation_weeks(lines: DataFrame, products: DataFrame, allocation: DataFrame) -> DataFrame:
     """Add to history lines their ``parent_code`` and ``plan_week``, and whether that was ``parent_on_allocation``."""
-    families = cut_lineage(attach_rationed_weeks(products.select("material", "material_parent_cd"), allocation))
+    families = store_measured(attach_rationed_weeks(products.select("material", "material_parent_cd"), allocation))
     linked = join_salted(lines, families.withColumnRenamed("material_parent_cd", "parent_code"), ["material"])
     flags = {"plan_week": week_of("fst_plan_gi_dt"), "parent_on_allocation": planned_while_rationed()}
     return linked.withColumns(flags).drop("rationed_weeks")

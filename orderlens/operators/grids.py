@@ -46,6 +46,6 @@ def for_each_value(rows: DataFrame, values: DataFrame, inline_limit: int = INLIN
     listed = [row[0] for row in values.limit(inline_limit + 1).collect()]
     if len(listed) <= inline_limit:
         return rows.withColumn(field.name, F.explode(F.lit(sorted(listed)).cast(ArrayType(field.dataType))))
-    values, count = numbered(values, field.name)
-    positions = rows.withColumn("position", F.explode(steps(0, count - 1)))
-    return positions.join(broadcast_if_small(values), "position").drop("position")
+    stored = numbered(values, field.name)
+    positions = rows.withColumn("position", F.explode(steps(0, stored.size - 1)))
+    return positions.join(broadcast_if_small(stored), "position").drop("position")

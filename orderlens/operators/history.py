@@ -11,11 +11,10 @@ from orderlens.functions.dates import add_days, date_label, week_of
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import HISTORY_ATTRIBUTES, join_dimensions, lane_leads, name_attributes
 from orderlens.operators.feed import current_lines
-from orderlens.operators.lookups import join_salted
+from orderlens.operators.lookups import join_salted, store_measured
 from orderlens.operators.risk import attach_weekly_risk, risk_on
-from orderlens.session import parallelism
 from orderlens.sources.layouts import SETTLED_HISTORY
-from orderlens.sources.workspace import cut_lineage
+from orderlens.sources.months import gathered_by_month
 
 # The days that the highest supply risk adds to a lane's lead time.
 RISK_LEAD_DAYS = 6
@@ -104,12 +103,11 @@ def history_layout(lines: DataFrame) -> DataFrame:
 def order_history(
     feed: DataFrame, products: DataFrame, customers: DataFrame, locations: DataFrame, ratings: DataFrame
 ) -> DataFrame:
-    """Every line of the feed, as its highest revision has it, laid out by plan date so that periods can skip files."""
+    """Every line of the feed, as its highest revision has it, gathered by the month of its plan date."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
     # A material can be rated without being in the catalog.
-    rated_products = cut_lineage(attach_weekly_risk(products, ratings, "full"))
+    rated_products = store_measured(attach_weekly_risk(products, ratings, "full"))
     lines = join_dimensions(lines, rated_products, customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
     lines = plan_dates(join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"]))
-    by_date = lines.repartitionByRange(parallelism(lines.sparkSession), "fst_plan_gi_dt", "line_id")
-    return history_layout(settle_lines(flag_late_shipments(by_date.sortWithinPartitions("fst_plan_gi_dt"))))
+    return history_layout(settle_lines(flag_late_shipments(gathered_by_month(lines))))

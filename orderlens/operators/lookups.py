@@ -4,13 +4,17 @@ Lookup tables grow with the business, so none is broadcast on trust: only after
 a join has to shuffle, a hot key is split between tasks, by salting it or by leaving adaptive execution room to do so.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.digests import quoted
+from orderlens.operators.heavy_hitters import heavy_hitters
 from orderlens.session import run_concurrently, slice_count
 from orderlens.sources.workspace import cut_lineage
 
@@ -20,7 +24,7 @@ SLOT_BYTES = 8
 
 def _fields_bytes(prefix: str, fields: T.StructType) -> str:
     """SQL for the room that the fields of a row or a struct take in memory."""
-    extras = (_extra_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in fields)
+    extras = (_extra_bytes(prefix + quoted(field.name), field.dataType) for field in fields)
     return " + ".join([f"{SLOT_BYTES * (1 + len(fields))}L", *filter(None, extras)])
 
 
@@ -53,10 +57,58 @@ def broadcast_limit(spark: SparkSession, max_bytes: int | None = None) -> int:
     return threshold if max_bytes is None or threshold < 0 else max_bytes
 
 
-def fits_broadcast(lookup: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether a table is measured to be within the broadcast limit."""
-    limit = broadcast_limit(lookup.sparkSession, max_bytes)
-    return limit >= 0 and decoded_bytes(lookup) <= limit
+class Measured(NamedTuple):
+    """A stored table with its number of rows and each column's decoded bytes, so that no join measures it again."""
+
+    rows: DataFrame
+    size: int
+    column_bytes: Mapping[str, int]
+
+    @property
+    def decoded_bytes(self) -> int:
+        return SLOT_BYTES * self.size + sum(self.column_bytes.values())
+
+    def without(self, *columns: str) -> "Measured":
+        left = {name: size for name, size in self.column_bytes.items() if name not in columns}
+        return Measured(self.rows.drop(*columns), self.size, left)
+
+    def with_number(self, name: str, number: Column) -> "Measured":
+        """The table with a further column whose type fits a slot."""
+        column_bytes = {**self.column_bytes, name: SLOT_BYTES * self.size}
+        return Measured(self.rows.withColumn(name, number), self.size, column_bytes)
+
+
+Lookup = DataFrame | Measured
+
+
+def store_observing(rows: DataFrame, **aggregates: Column) -> tuple[Measured, dict[str, object]]:
+    """``store_measured``, and the values of further ``aggregates`` from the same pass."""
+    extras = (_extra_bytes(quoted(field.name), field.dataType) or 0 for field in rows.schema)
+    sizes = ", ".join(f"coalesce(sum({SLOT_BYTES}L + {extra}), 0)" for extra in extras)
+    own = F.expr(f"array(count(*), {sizes}) AS own_sizes")
+    observation = Observation()
+    stored = cut_lineage(rows.observe(observation, own, *(value.alias(name) for name, value in aggregates.items())))
+    seen = observation.get
+    size, *column_bytes = seen.pop("own_sizes")
+    return Measured(stored, size, dict(zip(rows.columns, column_bytes, strict=True))), seen
+
+
+def store_measured(rows: DataFrame) -> Measured:
+    """Compute a table once into the shared folder, and measure it on the way.
+
+    The measures are taken in the storing stage itself, where Spark counts each partition once however often it ran.
+    """
+    return store_observing(rows)[0]
+
+
+def _rows(lookup: Lookup) -> DataFrame:
+    return lookup.rows if isinstance(lookup, Measured) else lookup
+
+
+def fits_broadcast(lookup: Lookup, max_bytes: int | None = None) -> bool:
+    """Whether a table is within the broadcast limit. Unless it is ``Measured`` already, finding out reads it once."""
+    limit = broadcast_limit(_rows(lookup).sparkSession, max_bytes)
+    return limit >= 0 and (lookup.decoded_bytes if isinstance(lookup, Measured) else decoded_bytes(lookup)) <= limit
 
 
 def shuffled(lookup: DataFrame) -> DataFrame:
@@ -64,9 +116,9 @@ def shuffled(lookup: DataFrame) -> DataFrame:
     return lookup.hint("merge")
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def broadcast_if_small(lookup: Lookup, max_bytes: int | None = None) -> DataFrame:
     """One side of a join, marked to be broadcast if it is measured to be small, and to be shuffled otherwise."""
-    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else shuffled(lookup)
+    return (F.broadcast if fits_broadcast(lookup, max_bytes) else shuffled)(_rows(lookup))
 
 
 def computed_once(summary: DataFrame) -> DataFrame:
@@ -74,25 +126,12 @@ def computed_once(summary: DataFrame) -> DataFrame:
 
     Spark takes such a summary to be large too, and would shuffle the other side of a join before finding out.
     """
-    return broadcast_if_small(cut_lineage(summary))
-
-
-def _hot_keys(lines: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys with more than one slice of the lines, and how many ``pieces`` each needs.
-
-    There cannot be more such keys than slices, however many lines there are, and each is held as a hash.
-    """
-    spark = lines.sparkSession
-    counts = lines.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.expr("count(*) AS lines"))
-    pieces = F.ceil(F.col("lines") * slice_count(spark) / counts.agg(F.sum("lines")).scalar())
-    hot = counts.select("key_hash", pieces.alias("pieces")).where("pieces > 1")
-    counted_once = spark.createDataFrame(hot.toArrow(), hot.schema)
-    return F.broadcast(counted_once) if broadcast_limit(spark) >= 0 else counted_once
+    return broadcast_if_small(store_measured(summary))
 
 
 def join_salted(
     lines: DataFrame,
-    dimension: DataFrame,
+    dimension: Lookup,
     on: Sequence[str],
     skewed_like: DataFrame | None = None,
     spread_by: str = "line_id",
@@ -100,36 +139,58 @@ def join_salted(
 ) -> DataFrame:
     """Join lines to a table with one row per key, where one key, even null, may hold many of the lines.
 
-    If the table is too large to broadcast, the keys are counted first, in ``skewed_like`` if that is cheaper to
+    If the table is too large to broadcast, the hot keys are found first, in ``skewed_like`` if that is cheaper to
     read than the lines. A hot key's lines are then split into pieces by ``spread_by``, each with a copy of its row.
-    Measuring reads the table once more, so one that is dear to compute should be stored first.
+    A table that is dear to compute should come from ``store_measured``.
     """
-    return _join(lines, dimension, on, fits_broadcast(dimension, max_bytes), skewed_like, spread_by)
+    return _join_in_turn(lines, {tuple(on): dimension}, skewed_like, spread_by, max_bytes)
 
 
 def join_each_salted(
-    lines: DataFrame, dimensions: Mapping[str, DataFrame], skewed_like: DataFrame | None = None
+    lines: DataFrame, dimensions: Mapping[str, Lookup], skewed_like: DataFrame | None = None
 ) -> DataFrame:
-    """``join_salted`` to several tables in turn, each on the column that names it. They are measured side by side."""
-    measures = {key: partial(fits_broadcast, dimension) for key, dimension in dimensions.items()}
-    for key, fits in run_concurrently(lines.sparkSession, measures).items():
-        lines = _join(lines, dimensions[key], [key], fits, skewed_like, "line_id")
-    return lines
+    """``join_salted`` to several tables in turn, each on the column of the lines that names it.
 
+    The tables are measured side by side, and one pass finds the hot keys of all that are too large to broadcast.
+    """
+    return _join_in_turn(lines, {(key,): table for key, table in dimensions.items()}, skewed_like, "line_id", None)
 
-def _join(
-    lines: DataFrame, dimension: DataFrame, on: Sequence[str], fits: bool, skewed_like: DataFrame | None, spread_by: str
+
+def _join_in_turn(
+    lines: DataFrame,
+    dimensions: Mapping[tuple[str, ...], Lookup],
+    skewed_like: DataFrame | None,
+    spread_by: str,
+    max_bytes: int | None,
 ) -> DataFrame:
-    if fits:
-        return lines.join(F.broadcast(dimension), list(on), "left")
-    hot = _hot_keys(lines if skewed_like is None else skewed_like, on)
+    spark = lines.sparkSession
+    fits = run_concurrently(spark, {on: partial(fits_broadcast, table, max_bytes) for on, table in dimensions.items()})
+    large = [on for on in dimensions if not fits[on]]
+    found = heavy_hitters(lines if skewed_like is None else skewed_like, large, slice_count(spark)) if large else []
+    hot_keys = dict(zip(large, found, strict=True))
+    for on, dimension in dimensions.items():
+        if fits[on]:
+            lines = lines.join(F.broadcast(_rows(dimension)), list(on), "left")
+        else:
+            lines = _join_in_pieces(lines, _rows(dimension), on, hot_keys[on], spread_by)
+    return lines
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        sized = rows.withColumn("key_hash", F.xxhash64(*on)).join(hot, "key_hash", "left")
-        return sized.withColumn("salt", F.expr(salt)).drop("key_hash", "pieces")
 
-    left = salted(lines, f"pmod(xxhash64({spread_by}), coalesce(pieces, 1))")
-    right = salted(dimension, "explode(sequence(0, coalesce(pieces, 1) - 1))")
+def _join_in_pieces(
+    lines: DataFrame, dimension: DataFrame, on: Sequence[str], pieces: Mapping[int, int], spread_by: str
+) -> DataFrame:
+    """A shuffled left join in which the keys with the hashes of ``pieces`` are split into at least that many each.
+
+    Rounded up to powers of two, the numbers are a few set tests in the plan, and the lines need no join to learn them.
+    """
+    by_power = defaultdict(list)
+    for key_hash, count in pieces.items():
+        by_power[1 << (count - 1).bit_length()].append(f"{key_hash}L")
+    key_hash = f"xxhash64({', '.join(map(quoted, on))})"
+    cases = "".join(f" WHEN {key_hash} IN ({', '.join(hashes)}) THEN {power}L" for power, hashes in by_power.items())
+    count = f"CASE{cases} ELSE 1L END" if cases else "1L"
+    left = lines.withColumn("salt", F.expr(f"pmod(xxhash64({spread_by}), {count})"))
+    right = dimension.withColumn("salt", F.expr(f"explode(sequence(0L, {count} - 1))"))
     return left.join(shuffled(right), [*on, "salt"], "left").drop("salt")
 
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.lookups import Measured, store_observing
 from orderlens.session import slice_count
 
 
@@ -76,13 +77,19 @@ def running_total(
     return totalled.drop("block", "block_start")
 
 
-def numbered(rows: DataFrame, key: str, name: str = "position") -> tuple[DataFrame, int]:
-    """Number the rows from 0 without gaps, in an order that depends only on the unique ``key``; and count them."""
+def numbered(rows: DataFrame, key: str, name: str = "position") -> Measured:
+    """Store the rows, numbered from 0 without gaps in an order that depends only on the unique ``key``.
+
+    This is one action. Each slice of the keys' hashes is numbered on its own, and reports its size as it is stored.
+    """
     bits = slice_count(rows.sparkSession).bit_length() - 1
     ticket = F.shiftrightunsigned(F.xxhash64(key), 1)
     sliced = rows.withColumn("slice", F.shiftrightunsigned(ticket, 63 - bits).cast("int"))
-    sizes = dict(sliced.groupBy("slice").count().collect())
-    *starts, total = accumulate((sizes.get(index, 0) for index in range(1 << bits)), initial=0)
-    before_slice = F.expr(f"array({', '.join(f'{start - 1}L' for start in starts)})[slice]")
-    in_slice = F.row_number().over(Window.partitionBy("slice").orderBy(ticket, key))
-    return sliced.withColumn(name, before_slice + in_slice).drop("slice"), total
+    in_order = Window.partitionBy("slice").orderBy(ticket, key)
+    places = {"in_slice": F.row_number().over(in_order), "ends_slice": F.lead("slice").over(in_order).isNull()}
+    ends = F.expr("collect_list(if(ends_slice, array(slice, in_slice), NULL))")
+    stored, seen = store_observing(sliced.withColumns(places), ends=ends)
+    sizes = dict(seen["ends"])
+    starts = accumulate((sizes.get(index, 0) for index in range((1 << bits) - 1)), initial=0)
+    position = F.expr(f"array({', '.join(f'{start - 1}L' for start in starts)})[slice] + in_slice")
+    return stored.with_number(name, position).without("slice", *places)

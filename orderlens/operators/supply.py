@@ -9,9 +9,8 @@ from orderlens.defaults import INBOUND_WEEKS
 from orderlens.functions.arrays import running_states, steps
 from orderlens.functions.dates import Period, monday_of, weeks_after
 from orderlens.operators.inventory import STOCK_POINT
-from orderlens.operators.lookups import join_salted
+from orderlens.operators.lookups import join_salted, store_measured
 from orderlens.operators.ranking import key_ranges, running_total
-from orderlens.sources.workspace import cut_lineage
 
 
 def _weekly_totals(flows: DataFrame, day: str, quantity: str, name: str, horizon: Period) -> DataFrame:
@@ -107,7 +106,7 @@ def cover_open_lines(
     )
     supply = _supply_steps(snapshot, inbound, products, as_of).withColumnRenamed("dc", "shpt")
     covered_on = "try_element_at(days, size(filter(totals, total -> total < queued_eaches)))"
-    supplied = join_salted(queued, cut_lineage(supply), ["material", "shpt"], lines)
+    supplied = join_salted(queued, store_measured(supply), ["material", "shpt"], lines)
     covered = supplied.withColumn("covered_on", F.expr(covered_on))
     in_time = "(covered_on <= gi_date) IS TRUE AS covered_in_time"
     return covered.selectExpr("line_id", "material", "shpt", "queued_eaches", "covered_on", in_time)

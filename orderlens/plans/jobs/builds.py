@@ -15,18 +15,21 @@ from orderlens.operators.inventory import atp_snapshot, inbound_schedule, stock_
 from orderlens.operators.order_book import open_order_book
 from orderlens.operators.risk import risk_by_report_week, risk_report_layout
 from orderlens.quality.report import report_failures, store_outcomes
-from orderlens.quality.suites import check_tables
+from orderlens.quality.suites import write_and_check
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DIMENSION_TABLES
+from orderlens.sources.manifests import new_version
+from orderlens.sources.months import in_month_folders
 from orderlens.sources.tables import (
     Source,
     output_folder,
+    pinned,
     read_ratings,
     read_table,
     read_tables,
     read_whole_tables,
-    row_counts,
+    small_table,
     write_table,
 )
 
@@ -43,7 +46,7 @@ def _order_book(
 
 def _history(spark: SparkSession, source: Source) -> DataFrame:
     tables = read_tables(spark, source, ["order_feed", *DIMENSION_TABLES])
-    return order_history(*tables.values(), read_ratings(spark, source))
+    return in_month_folders(order_history(*tables.values(), read_ratings(spark, source)))
 
 
 def _allocation(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
@@ -163,7 +166,11 @@ def refresh_dataset(
     Returns each table's ``row_count`` and, for the order tables, the lines that name no known product. A table
     has ``passed`` if it has rows and no such lines. The outcome of every check is stored as ``check_results``.
     The order book has stock columns for ``sites``, by default for every distribution centre.
+
+    All ten tables replace the folder's last version in one step, failing ones too. Until then, and after a stop,
+    readers get the last version whole.
     """
+    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "dataset")
     builders = {
         "historical": partial(_history, spark, source),
@@ -173,18 +180,15 @@ def refresh_dataset(
         "atp_snapshot": partial(_stock_table, spark, source, as_of, atp_snapshot),
         "inbound_schedule": partial(_stock_table, spark, source, as_of, inbound_schedule),
     }
-    dimensions = read_whole_tables(spark, source, DIMENSION_TABLES)
-
-    def store(name: str) -> DataFrame:
-        return write_table(builders[name]() if name in builders else dimensions[name], folder, name)
-
-    stored = run_concurrently(spark, {name: partial(store, name) for name in (*builders, *dimensions)})
-    outcomes, failures = store_outcomes(check_tables(stored), folder)
+    tables = run_concurrently(spark, builders) | read_whole_tables(spark, source, DIMENSION_TABLES)
+    with new_version(spark, folder) as draft:
+        written = write_and_check(tables, draft)
+        outcomes, failures = store_outcomes(written.outcomes, draft)
     report_failures(failures, strict)
 
     unknown = outcomes.where("check_name = 'material_known' AND table_name IN ('historical', 'shipments')")
     return (
-        row_counts(stored)
+        small_table(spark, written.row_counts.items(), "table_name string, row_count bigint")
         .join(unknown.selectExpr("table_name", "violations AS unknown_products"), "table_name", "left")
         .fillna({"unknown_products": 0})
         .withColumn("passed", F.expr("row_count > 0 AND unknown_products = 0"))

@@ -18,11 +18,13 @@ from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.quality.keys import count_unknown_keys
 from orderlens.quality.report import report_failures, store_outcomes
-from orderlens.quality.suites import check_tables
+from orderlens.quality.suites import write_and_check
 from orderlens.session import run_concurrently
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import DATASET_TABLES, DIM_CUSTOMER, DIM_PRODUCT, DIMENSION_TABLES
+from orderlens.sources.manifests import new_version
+from orderlens.sources.months import in_month_folders
 from orderlens.sources.tables import (
     Source,
     output_folder,
@@ -37,8 +39,8 @@ from orderlens.sources.tables import (
 from orderlens.sources.workspace import scratch_folder
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.hierarchies import accounts_of, expand_accounts, expand_families, families_of
-from orderlens.synthesis.history import as_history, draw_cut_reasons, draw_history_lines
-from orderlens.synthesis.order_book import as_order_book, draw_open_lines
+from orderlens.synthesis.history import as_history, draw_cut_reasons, draw_history_lines, with_weekly_series
+from orderlens.synthesis.order_book import as_order_book, draw_open_lines, with_current_risk
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import SCORES, draw_ratings, draw_risk_report
 from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings, Volume
@@ -66,9 +68,9 @@ def synthesize_open_orders(
 ) -> DataFrame:
     """An order book of ``lines`` open lines, ten per product by default, whose waits and cuts follow supply risk."""
     products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
-    catalog = Catalog.of(products, customers, locations)
+    catalog = Catalog.of(with_current_risk(products, read_ratings(spark, source)), customers, locations)
     count = Volume.for_catalog(catalog.products.size).open_lines if lines is None else lines
-    drawn = draw_open_lines(catalog, read_ratings(spark, source), count, settings)
+    drawn = draw_open_lines(catalog, count, settings)
     if output_dir is not None:
         _store(spark, source, output_dir, shipments=as_order_book(drawn, count, stock_sites(locations), settings))
     return drawn.selectExpr(
@@ -97,11 +99,12 @@ def synthesize_order_history(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """A history of ``lines`` lines, a hundred per product by default, with lane lead times and risk-driven cuts."""
-    catalog = Catalog.of(*read_tables(spark, source, DIMENSION_TABLES).values())
+    products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
+    catalog = Catalog.of(with_weekly_series(products, read_ratings(spark, source)), customers, locations)
     count = Volume.for_catalog(catalog.products.size).history_lines if lines is None else lines
-    drawn = draw_history_lines(catalog, read_ratings(spark, source), count, settings)
+    drawn = draw_history_lines(catalog, count, settings)
     if output_dir is not None:
-        _store(spark, source, output_dir, historical=as_history(drawn, count, settings))
+        _store(spark, source, output_dir, historical=in_month_folders(as_history(drawn, count, settings)))
     return drawn.selectExpr(
         "line_id",
         "material",
@@ -171,7 +174,7 @@ def expand_hierarchies(
     ship_tos = expand_accounts(accounts_of(read_table(spark, source, "dim_customer")), settings)
     if output_dir is not None:
         products, customers = variants.to(DIM_PRODUCT.schema), ship_tos.to(DIM_CUSTOMER.schema)
-        locations = read_table(spark, source, "dim_location")
+        (locations,) = read_whole_tables(spark, source, ["dim_location"]).values()
         _store(spark, source, output_dir, dim_product=products, dim_customer=customers, dim_location=locations)
     variants = variants.selectExpr(
         "'product' AS hierarchy",
@@ -210,11 +213,12 @@ def synthesize_dataset(
 
     The five incidents are planted unless switched off, and the structural and incident checks run on what was
     written. Returns each table's ``row_count`` and its rows that name something the dimensions lack. The order
-    book has stock columns for ``sites``, by default for every distribution centre.
+    book has stock columns for ``sites``, by default for every distribution centre. The Parquet tables replace the
+    folder's last version in one step.
     """
     folder = output_folder(spark, source, output_dir, "dataset")
     dimensions = read_whole_tables(spark, source, DIMENSION_TABLES)
-    with scratch_folder(spark, "synthesis") as scratch:
+    with new_version(spark, folder) as draft, scratch_folder(spark, "synthesis") as scratch:
         ratings = write_table(draw_ratings(dimensions["dim_product"], settings), scratch, "ratings")
         drawn = draw_facts(*dimensions.values(), ratings, volume, settings, sites) | dimensions
         changed, incidents = {}, []
@@ -223,15 +227,16 @@ def synthesize_dataset(
             # by their keys, which is cheaper than writing them twice.
             drawn["historical"] = write_table(drawn["historical"], scratch, "historical")
             changed, incidents = apply_all(drawn, settings.as_of, settings.seed)
-        tables = store_with_incidents(spark, drawn | changed, incidents, folder)
+        drawn |= changed
+        tables, _, outcomes = write_and_check(drawn | {"historical": in_month_folders(drawn["historical"])}, draft)
+        inspections = {
+            "structure": lambda: store_outcomes(outcomes, draft),
+            "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), draft, "incident_checks"),
+            "keys": lambda: write_table(count_unknown_keys(tables), draft, "table_summary"),
+            "log": lambda: store_with_incidents(spark, {}, incidents, draft),
+        }
+        structure, planted, summary, _ = run_concurrently(spark, inspections).values()
     if with_csv:
         run_concurrently(spark, {name: partial(write_csv, tables[name], folder, name) for name in DATASET_TABLES})
-
-    inspections = {
-        "structure": lambda: store_outcomes(check_tables(tables), folder),
-        "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), folder, "incident_checks"),
-        "keys": lambda: write_table(count_unknown_keys(tables), folder, "table_summary"),
-    }
-    structure, planted, summary = run_concurrently(spark, inspections).values()
     report_failures(structure.failures + planted.failures, strict)
     return summary

@@ -11,6 +11,8 @@ from orderlens.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+CHECK_RESULTS = "check_results"
+
 
 class ChecksFailed(RuntimeError):
     """A job ran to its end and found failures. Whatever it wrote is in place."""
@@ -32,7 +34,7 @@ def describe_failures(failed: Iterable[Row]) -> list[str]:
     )
 
 
-def store_outcomes(outcomes: DataFrame, folder: str, name: str = "check_results") -> Outcomes:
+def store_outcomes(outcomes: DataFrame, folder: str, name: str = CHECK_RESULTS) -> Outcomes:
     """Run the checks once, into a stored table of one row each, and describe those that failed."""
     stored = write_table(outcomes, folder, name)
     return Outcomes(stored, describe_failures(stored.where("NOT passed").collect()))

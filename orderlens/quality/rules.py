@@ -3,15 +3,17 @@
 A rule must be positively true for a row, so a null operand breaks it. Rules are written as SQL conditions.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderlens.functions.digests import quoted
 from orderlens.operators.lookups import broadcast_if_small, computed_once, look_up
-from orderlens.sources.tables import union_all
+from orderlens.sources.tables import small_table, union_all
 from orderlens.sources.workspace import cut_lineage
 
 HAS_ROWS = "has_rows"
@@ -139,6 +141,31 @@ def count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return union_all(parts).withColumn("passed", F.expr("violations = 0"))
 
 
+class CheckedWrite(NamedTuple):
+    stored: DataFrame
+    row_count: int
+    outcomes: DataFrame
+
+
+def count_while_writing(
+    table: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], DataFrame]
+) -> CheckedWrite:
+    """Store a table with ``write``, which returns a reader of it, and get the outcomes of ``count_violations`` too.
+
+    Rules on a row's own values are counted as the rows go by, in the writing stage, where Spark counts each partition
+    once however often it ran. Only the checks of keys are left for the stored table, and read no other columns of it.
+    """
+    on_rows = {check.name: check for check in checks if isinstance(check, Rule) and (check.reads or not check.lookups)}
+    observation = Observation()
+    counts = (F.expr(f"count_if({rule.broken}) AS {name}") for name, rule in on_rows.items())
+    watched = with_lookups(table, on_rows.values()).observe(observation, F.expr("count(*) AS row_count"), *counts)
+    stored = write(watched.select(*map(quoted, table.columns)))
+    seen = observation.get
+    of_keys = count_violations(stored, [check for check in checks if check.name not in on_rows])
+    counted = small_table(table.sparkSession, [(name, seen[name], not seen[name]) for name in on_rows], of_keys.schema)
+    return CheckedWrite(stored, seen["row_count"], of_keys.unionByName(counted.coalesce(1)))
+
+
 def _rows_in_mixed_sets(table: DataFrame, check: Uniform) -> DataFrame:
     variants = table.groupBy(*check.keys, check.column).agg(F.expr("count(*) AS row_count"))
     sets = variants.groupBy(*check.keys).agg(F.expr("if(count(*) > 1, sum(row_count), 0) AS mixed_rows"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from orderlens.functions.risk_bands import REPORT_STATUSES, RISK_TIERS
 from orderlens.operators.allocation import MAX_PCT_CONSUMED, RUN_KEY
 from orderlens.quality.rules import (
     Check,
+    CheckedWrite,
     Rule,
     Uniform,
     cases_match_eaches,
     close_to,
     count_violations,
+    count_while_writing,
     exactly_when,
     in_order,
     known,
@@ -23,7 +26,7 @@ from orderlens.quality.rules import (
     within,
 )
 from orderlens.session import run_concurrently
-from orderlens.sources.tables import Tables, union_all
+from orderlens.sources.tables import Tables, union_all, write_table
 
 # What floating-point arithmetic, and rounding to four decimals of a case, may leave behind.
 ARITHMETIC_TOLERANCE = 1e-6
@@ -116,5 +119,29 @@ def check_tables(tables: Tables, names: Iterable[str] | None = None) -> DataFram
     """The outcome of every check of some fact tables, by default all that are there, with their ``table_name``."""
     names = [name for name in SUITES if name in tables] if names is None else names
     planning = {name: partial(check_table, tables, name) for name in names}
-    outcomes = run_concurrently(tables["dim_product"].sparkSession, planning)
+    return _by_table(run_concurrently(tables["dim_product"].sparkSession, planning))
+
+
+def _by_table(outcomes: Tables) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in outcomes.items())
+
+
+class CheckedTables(NamedTuple):
+    stored: dict[str, DataFrame]
+    row_counts: dict[str, int]
+    outcomes: DataFrame
+
+
+def write_and_check(tables: Tables, folder: str) -> CheckedTables:
+    """Write a data set's tables side by side, and get what ``check_tables`` would find while reading back only keys."""
+
+    def write(name: str) -> CheckedWrite:
+        checks = SUITES[name](tables) if name in SUITES else []
+        return count_while_writing(tables[name], checks, partial(write_table, folder=folder, name=name))
+
+    written = run_concurrently(tables["dim_product"].sparkSession, {name: partial(write, name) for name in tables})
+    return CheckedTables(
+        {name: table.stored for name, table in written.items()},
+        {name: table.row_count for name, table in written.items()},
+        _by_table({name: written[name].outcomes for name in SUITES if name in written}),
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.session import run_concurrently
-from orderlens.synthesis.history import as_history, draw_history_lines
+from orderlens.synthesis.history import WEEKLY_SERIES, as_history, draw_history_lines, with_weekly_series
 from orderlens.synthesis.lines import compiled_apart
-from orderlens.synthesis.order_book import as_order_book, draw_open_lines
+from orderlens.synthesis.order_book import as_order_book, draw_open_lines, with_current_risk
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import draw_risk_report
 from orderlens.synthesis.settings import Settings, Volume
@@ -30,15 +30,16 @@ def draw_facts(
     Draws are repeatable, so the history can take its cut reasons from the allocation runs without waiting for
     the allocation table to be stored.
     """
-    catalog = Catalog.of(products, customers, locations)
-    open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
     runs = draw_runs(products, ratings, settings)
+    rated = with_weekly_series(with_current_risk(products, ratings), ratings, runs)
+    catalog = Catalog.of(rated, customers, locations)
+    open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
 
     def history() -> DataFrame:
-        return as_history(draw_history_lines(catalog, ratings, history_lines, settings, runs), history_lines, settings)
+        return as_history(draw_history_lines(catalog, history_lines, settings), history_lines, settings)
 
     def order_book() -> DataFrame:
-        lines = draw_open_lines(catalog, ratings, open_lines, settings)
+        lines = draw_open_lines(catalog.without(*WEEKLY_SERIES), open_lines, settings)
         return as_order_book(lines, open_lines, stock_sites(locations, sites), settings)
 
     wide_tables = {

@@ -41,7 +41,7 @@ def expand_families(families: DataFrame, settings: Settings) -> DataFrame:
     """Numbered variants for each row of ``material_parent_cd`` and ``material_parent_desc``."""
     variants = settings.variants_per_family
     draws = Draws(settings.seed, "variants", "material_parent_cd", "child_number")
-    families, _ = numbered(families, "material_parent_cd")
+    families = numbered(families, "material_parent_cd").rows
     status = Draws(settings.seed, "families", "material_parent_cd").pick("status", CHANNEL_STATUSES.weights)
     code = F.expr(f"string({MATERIAL_BASE} + position * {variants} + child_number)")
     children = families.withColumn("child_number", F.explode(steps(1, variants))).withColumns(
@@ -63,7 +63,7 @@ def expand_families(families: DataFrame, settings: Settings) -> DataFrame:
 def expand_accounts(accounts: DataFrame, settings: Settings) -> DataFrame:
     """One or more ship-tos for each row of ``sold_to_pt`` and ``sold_to_nm``."""
     most = settings.max_ship_tos_per_account
-    accounts, _ = numbered(accounts, "sold_to_pt")
+    accounts = numbered(accounts, "sold_to_pt").rows
     count = Draws(settings.seed, "ship_tos", "sold_to_pt").integer("count", 1, most).cast("int")
     sized = accounts.withColumn("siblings", count)
     children = sized.withColumn("child_number", F.expr("explode(sequence(1, siblings))"))

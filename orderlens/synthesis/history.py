@@ -11,7 +11,6 @@ from orderlens.operators.grids import spread_by_date
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
-from orderlens.sources.workspace import cut_lineage
 from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, task_count
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
@@ -21,23 +20,27 @@ from orderlens.synthesis.settings import Settings
 ITEM_CATEGORIES = {"TAN": 0.8, "ZTAN": 0.15, "REN": 0.05}
 FIXED_LABELS = {"data_prvdr_cls_nm": ":", "data_prvdr_brk_out_val": "Base", "pom_seg_desc": "NA"}
 
+WEEKLY_SERIES = ("risk_by_week", "rationed_weeks")
+
 
 def _draws(settings: Settings) -> Draws:
     return Draws(settings.seed, "history", "line_id")
 
 
-def draw_history_lines(
-    catalog: Catalog, ratings: DataFrame, count: int, settings: Settings, allocation: DataFrame | None = None
-) -> DataFrame:
+def with_weekly_series(products: DataFrame, ratings: DataFrame, allocation: DataFrame | None = None) -> DataFrame:
+    """Products with what history lines need of them: each week's risk, and the weeks that ``allocation`` rationed."""
+    products = attach_weekly_risk(products, ratings)
+    return products if allocation is None else attach_rationed_weeks(products, allocation)
+
+
+def draw_history_lines(catalog: Catalog, count: int, settings: Settings) -> DataFrame:
     """Planned and settled lines with their product, customer and site, under the order feed's column names.
 
-    ``parent_on_allocation`` follows ``allocation``, and is false throughout without one.
+    The catalog's products come from ``with_weekly_series``. Without rationed weeks, ``parent_on_allocation`` is false.
     """
     draws = _draws(settings)
-    products, rationed = attach_weekly_risk(catalog.products.rows, ratings), F.lit(False)
-    if allocation is not None:
-        products, rationed = attach_rationed_weeks(products, allocation), planned_while_rationed()
-    lines = new_lines(catalog.with_products(cut_lineage(products)), count, settings.history, draws)
+    lines = new_lines(catalog, count, settings.history, draws)
+    rationed = planned_while_rationed() if "rationed_weeks" in lines.columns else F.lit(False)
     lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
     lines = lines.withColumns(
@@ -54,7 +57,7 @@ def draw_history_lines(
         }
     )
     settled = settle_lines(flag_late_shipments(plan_dates(lines)))
-    return settled.withColumn("parent_on_allocation", rationed).drop("risk_by_week", "rationed_weeks")
+    return settled.withColumn("parent_on_allocation", rationed).drop(*WEEKLY_SERIES)
 
 
 def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:

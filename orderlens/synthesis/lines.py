@@ -24,7 +24,7 @@ def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> Da
     """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
     if count and not all(population.size for population in catalog):
         raise ValueError("order lines need at least one product, one customer and one distribution centre")
-    spark = catalog.products.rows.sparkSession
+    spark = catalog.products.members.rows.sparkSession
     tasks = task_count(spark, count)
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
     return catalog.draw_for(lines, draws, tasks).withColumns(

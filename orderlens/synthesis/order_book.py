@@ -45,12 +45,19 @@ def _draws(settings: Settings) -> Draws:
     return Draws(settings.seed, "order_book", "line_id")
 
 
-def draw_open_lines(catalog: Catalog, ratings: DataFrame, count: int, settings: Settings) -> DataFrame:
-    """Scheduled and confirmed open lines with their product and customer, under the order feed's column names."""
+def with_current_risk(products: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Products with what open lines need of them: a ``risk_index`` within 0 to 1, and a case pack of at least one."""
+    return within_scale(attach_current_risk(with_usable_packs(products), ratings))
+
+
+def draw_open_lines(catalog: Catalog, count: int, settings: Settings) -> DataFrame:
+    """Scheduled and confirmed open lines with their product and customer, under the order feed's column names.
+
+    The catalog's products come from ``with_current_risk``.
+    """
     draws = _draws(settings)
-    products = within_scale(attach_current_risk(with_usable_packs(catalog.products.rows), ratings))
     ordered = recent_days(settings.as_of, settings.open_order_days, until=settings.as_of)
-    lines = new_lines(catalog.with_products(products), count, ordered, draws)
+    lines = new_lines(catalog, count, ordered, draws)
     lines = lines.withColumns(
         {
             "lead_days": draws.normal("lead", F.expr("3 + 10 * risk_index"), 2),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import Draws
 from orderlens.operators.dimensions import distribution_centres, site_attributes, with_factory_names
-from orderlens.operators.lookups import fits_broadcast, shuffled
+from orderlens.operators.lookups import Measured, fits_broadcast, shuffled
 from orderlens.operators.ranking import numbered
 from orderlens.session import run_concurrently
 
@@ -17,27 +17,33 @@ PLACES_PER_TASK = 8
 
 
 class Population(NamedTuple):
-    """Dimension rows numbered from 0. A draw is a random position and an equi-join, so it has no hot key."""
+    """Dimension rows numbered from 0. A draw is a random position and an equi-join, so it has no hot key.
+
+    One action numbers, stores and measures the ``members``, however many tables are drawn from them afterwards.
+    """
 
     key: str
-    rows: DataFrame
-    size: int
+    members: Measured
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Population":
-        return cls(key, *numbered(rows, key))
+        return cls(key, numbered(rows, key))
+
+    @property
+    def size(self) -> int:
+        return self.members.size
 
-    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int, fits: bool) -> DataFrame:
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
         """Give each line the columns of one random member; nulls if there are no members.
 
-        The members are broadcast if the population ``fits``; otherwise the lines are shuffled to them.
+        The members are broadcast if they are small; otherwise the lines are shuffled to them.
         """
         lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
-        if fits:
-            return lines.join(F.broadcast(self.rows), "position", "left").drop("position")
+        if fits_broadcast(self.members):
+            return lines.join(F.broadcast(self.members.rows), "position", "left").drop("position")
         # A shuffle by a few positions would leave most tasks idle, so few members stand in several places each.
         copies = math.ceil(PLACES_PER_TASK * tasks / max(self.size, 1))
-        members = self.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        members = self.members.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         lines = lines.withColumn("copy", (F.col("line_id") % copies).cast("int"))
         # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
         place = ["position", "copy"]
@@ -53,24 +59,24 @@ class Catalog(NamedTuple):
 
     @classmethod
     def of(cls, products: DataFrame, customers: DataFrame, locations: DataFrame) -> "Catalog":
-        centres = site_attributes(distribution_centres(locations))
-        members = {"material": products, "ship_to_num": customers, "plnt_cd": centres}
+        """The three populations, stored side by side. ``products`` already carry whatever risk their lines need."""
+        members = {
+            "material": with_factory_names(products, locations),
+            "ship_to_num": customers,
+            "plnt_cd": site_attributes(distribution_centres(locations)),
+        }
         numbering = {key: partial(Population.of, rows, key) for key, rows in members.items()}
-        catalog = cls(*run_concurrently(products.sparkSession, numbering).values())
-        return catalog.with_products(with_factory_names(catalog.products.rows, locations))
+        return cls(*run_concurrently(products.sparkSession, numbering).values())
 
     def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
-        """Give each line a site, a ship-to and a product.
+        """Give each line a site, a ship-to and a product. This runs nothing.
 
         The product comes last, so that the weekly series which it carries never pass through a shuffle of the lines.
         """
-        in_turn = (self.centres, self.ship_tos, self.products)
-        measures = {population.key: partial(fits_broadcast, population.rows) for population in in_turn}
-        fits = run_concurrently(lines.sparkSession, measures)
-        for population in in_turn:
-            lines = population.draw_for(lines, draws, tasks, fits[population.key])
+        for population in (self.centres, self.ship_tos, self.products):
+            lines = population.draw_for(lines, draws, tasks)
         return lines
 
-    def with_products(self, rows: DataFrame) -> "Catalog":
-        """The same catalog after more columns were added to its numbered products."""
-        return self._replace(products=self.products._replace(rows=rows))
+    def without(self, *product_columns: str) -> "Catalog":
+        """The same catalog with narrower products, which may then be small enough to broadcast."""
+        return self._replace(products=self.products._replace(members=self.products.members.without(*product_columns)))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -123,10 +124,36 @@ def assert_shares(sample: pd.Series, shares: Mapping) -> None:
         assert_mean(sample.isna() if value is None else sample == value, share)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was really run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def shuffled_columns(formatted_plan: str) -> list[set[str]]:
+    """The columns that pass through each shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", formatted_plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def actions(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the formatted plan of each action that the block ran."""
+
+    def recorded() -> object:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    plans, before = [], recorded()
+    last_before = -1 if before.isEmpty() else before.last().executionId()
+    yield plans
+    newest_first = recorded().reverseIterator()
+    while newest_first.hasNext() and (action := newest_first.next()).executionId() > last_before:
+        plans.append(action.physicalPlanDescription())
 
 
 @contextmanager

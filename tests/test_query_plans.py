@@ -17,7 +17,7 @@ from orderlens.sources.layouts import DIMENSION_TABLES
 from orderlens.sources.tables import read_ratings, read_tables
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.settings import DEFAULT_SETTINGS
-from tests.support import settings, side_by_side
+from tests.support import physical_plan, settings, shuffled_columns, side_by_side
 
 # The entry points whose result still holds their whole plan, because they store nothing first.
 LAZY = {
@@ -28,14 +28,10 @@ LAZY = {
 STORING = {
     name: job
     for name, job in entry_points().items()
-    if re.fullmatch(r"build_(?!data_dictionary).*|overlay_.*|.*_model|derive_.*|calibrate_.*|.*_trace", name)
+    if re.fullmatch(r"build_(?!data_dictionary).*|(overlay|derive|calibrate)_.*|.*_(model|trace|coherence)", name)
 }
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def plan_of(spark, tiny):
     """The plan of a query, or those of the tables that a job writes, if nothing were small enough to broadcast."""
@@ -66,11 +62,9 @@ def assert_scales(plan: str) -> None:
 
 
 def exchanged_columns(rows: DataFrame) -> list[set[str]]:
-    """The columns that pass through each shuffle of a plan."""
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", printed.getvalue())
-    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    return shuffled_columns(printed.getvalue())
 
 
 @pytest.mark.parametrize("name", LAZY)

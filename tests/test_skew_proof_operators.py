@@ -44,10 +44,10 @@ def test_key_ranges_rise_with_the_key_and_are_balanced(spark, key):
 
 def test_numbering_has_no_gaps_and_ignores_the_cluster_size(spark):
     keys = spark.range(700).selectExpr("'m' || id AS key")
-    listed, count = numbered(keys, "key")
+    listed, count, _ = numbered(keys, "key")
     assert (values(listed, "position"), count) == (list(range(700)), 700)
     with settings(spark, {"spark.sql.shuffle.partitions": 300}):
-        assert values(numbered(keys.repartition(3), "key")[0]) == values(listed)
+        assert values(numbered(keys.repartition(3), "key").rows) == values(listed)
 
 
 @pytest.mark.parametrize("ticket", ["random", "id % 3", "0"])

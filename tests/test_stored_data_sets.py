@@ -15,7 +15,7 @@ from orderlens.plans.jobs import builds, history_copies, incidents, publishing,
 from orderlens.sources.catalog import catalog_tables
 from orderlens.sources.layouts import DATASET_TABLES, LAYOUTS
 from orderlens.sources.layouts.stock_columns import StockColumn, sites_among
-from orderlens.sources.tables import read_table, read_tables, table_names, table_path
+from orderlens.sources.tables import read_history, read_table, read_tables, row_counts, stored_path, table_names
 from orderlens.synthesis.settings import Volume
 from tests.support import frame, side_by_side, table, thorough, values
 
@@ -32,8 +32,8 @@ COPYING_JOBS = [
 ]
 
 
-def stored_columns(folder, name) -> list[str]:
-    return pyarrow.dataset.dataset(table_path(folder, name)).schema.names
+def stored_columns(spark, folder, name) -> list[str]:
+    return pyarrow.dataset.dataset(stored_path(spark, folder, name)).schema.names
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,7 @@ def synthetic(spark, feeds, tmp_path_factory) -> Path:
 def test_every_site_has_its_own_stock_columns_and_they_add_up(spark, request, kind):
     folder = request.getfixturevalue(kind)
     book = frame(read_table(spark, folder, "shipments").dropna(subset="total_atp_ea"))
-    assert list(book.columns) == stored_columns(folder, "shipments") and sites_among(book.columns) == SITES
+    assert list(book.columns) == stored_columns(spark, folder, "shipments") and sites_among(book.columns) == SITES
     assert len(book.columns) == len(LAYOUTS["shipments"].columns) + 8 * len(SITES) + 3
     by_site = book[[StockColumn(site, "atp", "ea").name for site in SITES]]
     assert (by_site.sum() > 0).all() and by_site.sum(axis=1).equals(book.total_atp_ea)
@@ -87,7 +87,7 @@ def test_a_period_needs_only_its_own_share_of_a_tables_files(request, kind):
         "vulnerability": ("week_start_date", Period(AS_OF, AS_OF)),
     }
     for name, (day, period) in periods.items():
-        files = list(pyarrow.dataset.dataset(table_path(request.getfixturevalue(kind), name)).get_fragments())
+        files = list(pyarrow.dataset.dataset(stored_path(spark, request.getfixturevalue(kind), name)).get_fragments())
         in_period = (pyarrow.dataset.field(day) >= period.start) & (pyarrow.dataset.field(day) <= period.end)
         spans = [group.statistics.get(day) for file in files for group in file.row_groups]
         needed = [span for span in spans if span and span["min"] <= period.end and span["max"] >= period.start]
@@ -95,16 +95,31 @@ def test_a_period_needs_only_its_own_share_of_a_tables_files(request, kind):
         assert 0 < len(needed) <= share * len(files) + 2 < len(files), name
 
 
+def test_a_stopped_refresh_leaves_the_previous_nine_tables(spark, feeds, built, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("a stop that is made up for the test")
+
+    def files() -> dict[str, set[str]]:
+        return {name: set(rows.inputFiles()) for name, rows in read_tables(spark, built).items()}
+
+    before = files()
+    monkeypatch.setattr(builds, "store_outcomes", stop)
+    with pytest.raises(RuntimeError, match="made up"):
+        builds.refresh_dataset(spark, {name: rows.limit(0) for name, rows in feeds.items()}, built)
+    assert files() == before and all(values(row_counts(read_tables(spark, built)), "row_count"))
+
+
 @pytest.mark.parametrize("kind", ["built", *thorough("synthetic")])
 def test_a_copying_job_loses_no_stored_column(spark, request, tmp_path, kind):
     folder = request.getfixturevalue(kind)
     for job, outcome in side_by_side(lambda job: job(spark, folder, tmp_path / job.__name__), COPYING_JOBS).items():
         outcome.result()
         copy = tmp_path / job.__name__
-        assert "outcome" in stored_columns(copy, "historical"), job.__name__
+        assert "outcome" in stored_columns(spark, copy, "historical"), job.__name__
+        assert all("stored_month=202608" in file for file in read_history(spark, copy, last_month(AS_OF)).inputFiles())
         for name in set(table_names(spark, copy)) & set(DATASET_TABLES):
-            columns = stored_columns(folder, name)
-            assert stored_columns(copy, name)[: len(columns)] == columns, job.__name__
+            columns = stored_columns(spark, folder, name)
+            assert stored_columns(spark, copy, name)[: len(columns)] == columns, job.__name__
 
 
 @pytest.mark.parametrize("kind", ["built", *thorough("synthetic")])
@@ -112,7 +127,7 @@ def test_a_release_has_every_stored_column_and_lies_in_the_warehouse(spark, requ
     folder = request.getfixturevalue(kind)
     publishing.publish_catalog_tables(spark, folder, namespace=kind)
     warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
-    assert "own_note" in stored_columns(folder, "dim_customer")
+    assert "own_note" in stored_columns(spark, folder, "dim_customer")
     for name, rows in catalog_tables(spark, kind).items():
-        assert rows.columns == stored_columns(folder, name)
+        assert rows.columns == stored_columns(spark, folder, name)
         assert all(warehouse in file for file in rows.inputFiles())
