@@ -1,6 +1,7 @@
 """Reporting periods and fiscal labels. Weeks are ISO weeks, and a fiscal period is a calendar month."""
 
 import calendar
+from collections.abc import Collection
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -22,6 +23,14 @@ class Period(NamedTuple):
         return day >= self.start if self.end is None else day.between(self.start, self.end)
 
 
+def spanning(periods: Collection[Period | None]) -> Period | None:
+    """The shortest period that holds all the given ones. None stands for all dates, missing ones included."""
+    if None in periods:
+        return None
+    starts, ends = zip(*periods, strict=True)
+    return Period(min(starts), None if None in ends else max(ends))
+
+
 def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 

@@ -32,6 +32,10 @@ def is_allocation_cut() -> Column:
     return F.col("cut_rsn_prim_desc") == CUT_REASONS.descriptions[ALLOCATION_CUT]
 
 
+def is_on_time() -> Column:
+    return F.expr("fst_actl_ship_dt <= cust_req_delv_dt")
+
+
 def is_late_to_plan() -> Column:
     return F.expr("late_fl_mad_ind = 'YES'")
 
@@ -80,7 +84,7 @@ def forward_dollar_fill() -> Column:
 
 def on_time_rate() -> Column:
     """The percentage of shipped lines that left by the requested date. A line without a request is a miss."""
-    return percent(F.expr("count_if(fst_actl_ship_dt <= cust_req_delv_dt)"), F.count("fst_actl_ship_dt"))
+    return percent(F.count_if(is_on_time()), F.count("fst_actl_ship_dt"))
 
 
 def share_of_lines(condition: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Answering all the standard questions in one batch."""
+"""Answering all the standard questions in one batch.
+
+Fifteen of them are about the history, by far the largest table. The batch scans it three times: for a summary by site
+and day, for summaries of the last months by banner and by material, and for the one question that lists single lines.
+"""
 
 import inspect
 import logging
@@ -6,14 +10,18 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.defaults import AS_OF
+from orderlens.functions.dates import Period, last_month, rolling_quarter, spanning, this_year
+from orderlens.operators.tallies import BY_BANNER, BY_MATERIAL, BY_SITE, Grain, summarise
 from orderlens.plans.questions import availability, fill_rates, open_orders, punctuality, risk_report, shortfalls
 from orderlens.quality.report import report_failures
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import PathLike, join
-from orderlens.sources.tables import Source, output_folder, small_table, write_table
+from orderlens.sources.tables import Source, Tables, output_folder, pinned, small_table, write_table
+from orderlens.sources.workspace import Stage, staging
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +66,62 @@ QUESTIONS = {
 
 _STATUS = "question_id string, status string, row_count bigint, error_message string"
 
+# The grains that are summarised together. Banners and materials have long names, which only recent months need read.
+_SHARED_SCANS = ((BY_SITE,), (BY_BANNER, BY_MATERIAL))
+
+
+def _tallies_read(as_of: date, until: date | None) -> dict[str, tuple[Grain, Period | None]]:
+    """The grain that each question sums, and its period. For a grain by day, any period that holds it will do."""
+    month, quarter = last_month(as_of), rolling_quarter(as_of, until)
+    readers = {
+        (BY_SITE, None): (
+            fill_rates.historical_fill_rate_by_month,
+            fill_rates.dc2_fill_rate_drop_investigation,
+            punctuality.etd_by_lane,
+        ),
+        (BY_SITE, month): (
+            fill_rates.historical_fill_rate_by_dc_last_month,
+            shortfalls.cuts_by_reason_last_month,
+            punctuality.on_time_rate_last_month,
+        ),
+        (BY_SITE, spanning([rolling_quarter(as_of), this_year(as_of)])): (
+            shortfalls.cut_share_from_allocation_last_quarter,
+            shortfalls.cancellation_rate_by_reason_this_year,
+            punctuality.on_time_month_over_month,
+            punctuality.worst_dc_on_time_this_quarter,
+            punctuality.late_gi_investigation,
+        ),
+        (BY_BANNER, quarter): (
+            fill_rates.historical_dollar_fill_rate_by_banner_last_quarter,
+            shortfalls.rejection_rate_by_customer_last_quarter,
+        ),
+        (BY_MATERIAL, month): (fill_rates.lowest_fill_rate_skus_last_month,),
+    }
+    return {question.__name__: read for read, questions in readers.items() for question in questions}
+
+
+def _shared_sources(
+    spark: SparkSession, source: Source, reads: dict[str, tuple[Grain, Period | None]], stage: Stage
+) -> dict[str, Tables]:
+    """The summaries to answer from, for each question that shares a scan of the history with another."""
+
+    def scan(grains: Sequence[Grain]) -> dict[str, Tables]:
+        sharing = {name: read for name, read in reads.items() if read[0] in grains}
+        if len(sharing) < 2:
+            return {}
+        periods = {}
+        for grain, period in sharing.values():
+            periods[grain] = spanning([period, periods.get(grain, period)])
+        try:
+            return dict.fromkeys(sharing, summarise(spark, source, periods, stage))
+        except Exception as error:
+            # The fault may lie in a column or month that only some of the questions need.
+            logger.warning("a shared scan failed, so its questions read the history one by one: %s", error)
+            return {}
+
+    scans = run_concurrently(spark, {grains: partial(scan, grains) for grains in _SHARED_SCANS})
+    return {name: summaries for sources in scans.values() for name, summaries in sources.items()}
+
 
 def run_question_set(
     spark: SparkSession,
@@ -80,14 +144,17 @@ def run_question_set(
     """
     if unknown := sorted(set(questions).difference(QUESTIONS)):
         raise ValueError(f"unknown questions: {', '.join(unknown)}")
+    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "answers")
     options = {"as_of": as_of, "material": material, "banner": banner, "horizon": horizon, "until": until}
 
-    def answer(name: str) -> tuple[str, str, int | None, str | None]:
-        question = QUESTIONS[name]
+    def answer(name: str, tables: Source) -> tuple[str, str, int | None, str | None]:
+        question, counted = QUESTIONS[name], Observation()
         taken = {key: value for key, value in options.items() if key in inspect.signature(question).parameters}
         try:
-            rows = write_table(question(spark, source, **taken), join(folder, "answers"), name).count()
+            answered = question(spark, tables, **taken).observe(counted, F.expr("count(*) AS rows"))
+            write_table(answered, join(folder, "answers"), name)
+            rows = counted.get["rows"]
         except Exception as error:
             message = f"{type(error).__name__}: {error}"
             write_table(small_table(spark, [(message,)], "error_message string"), join(folder, "answers"), name)
@@ -96,7 +163,11 @@ def run_question_set(
             logger.warning("%s has an empty answer", name)
         return name, "ok" if rows else "empty", rows, None
 
-    statuses = run_concurrently(spark, {name: partial(answer, name) for name in questions}).values()
+    reads = {name: read for name, read in _tallies_read(as_of, until).items() if name in questions}
+    with staging(spark, "question-set") as stage:
+        shared = _shared_sources(spark, source, reads, stage)
+        answering = {name: partial(answer, name, shared.get(name, source)) for name in questions}
+        statuses = run_concurrently(spark, answering).values()
     stored = write_table(small_table(spark, statuses, _STATUS), folder, "question_status")
     report_failures([f"{name}: {message}" for name, _, _, message in statuses if message], strict)
     return stored

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from orderlens.defaults import AS_OF
 from orderlens.functions.dates import Period, last_month, month_of, rolling_quarter
-from orderlens.functions.measures import counts_for_fill, realised_dollar_fill, realised_unit_fill
+from orderlens.functions.measures import counts_for_fill, fill_rate, realised_unit_fill
 from orderlens.operators.ranking import ordered
-from orderlens.sources.tables import Source, read_history
+from orderlens.operators.tallies import BY_BANNER, BY_MATERIAL, BY_SITE, Grain, read_tallies
+from orderlens.sources.tables import Source
 
 
-def _sales(spark: SparkSession, source: Source, planned: Period | None = None) -> DataFrame:
-    return read_history(spark, source, planned).where(counts_for_fill())
+def _sales(spark: SparkSession, source: Source, grain: Grain, planned: Period | None = None) -> DataFrame:
+    return read_tallies(spark, source, grain, planned).where(counts_for_fill())
 
 
 def _unit_fill() -> Column:
@@ -22,13 +23,13 @@ def _unit_fill() -> Column:
 
 def historical_fill_rate_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The unit fill rate of every planned month."""
-    months = _sales(spark, source).groupBy(month_of("fst_plan_gi_dt").alias("month"))
+    months = _sales(spark, source, BY_SITE).groupBy(month_of("fst_plan_gi_dt").alias("month"))
     return ordered(months.agg(_unit_fill()), "month")
 
 
 def historical_fill_rate_by_dc_last_month(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """Last month's unit fill rate of each distribution centre."""
-    centres = _sales(spark, source, last_month(as_of)).groupBy("plnt_cd", "plnt_nm")
+    centres = _sales(spark, source, BY_SITE, last_month(as_of)).groupBy("plnt_cd", "plnt_nm")
     return ordered(centres.agg(_unit_fill()), "unit_fill_rate_pct", "plnt_cd", "plnt_nm")
 
 
@@ -36,8 +37,8 @@ def historical_dollar_fill_rate_by_banner_last_quarter(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, until: date | None = None
 ) -> DataFrame:
     """The last three months' fill rate by value, per banner name."""
-    banners = _sales(spark, source, rolling_quarter(as_of, until)).groupBy("key_cust_nm")
-    rates = banners.agg(realised_dollar_fill().alias("dollar_fill_rate_pct"))
+    banners = _sales(spark, source, BY_BANNER, rolling_quarter(as_of, until)).groupBy("key_cust_nm")
+    rates = banners.agg(fill_rate("delv_cents", "ordr_cents").alias("dollar_fill_rate_pct"))
     return ordered(rates, "dollar_fill_rate_pct", "key_cust_nm")
 
 
@@ -45,7 +46,7 @@ def lowest_fill_rate_skus_last_month(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, limit: int | None = 10
 ) -> DataFrame:
     """The materials with the lowest unit fill rate last month, among those that were ordered."""
-    materials = _sales(spark, source, last_month(as_of)).groupBy("material", "matl_desc")
+    materials = _sales(spark, source, BY_MATERIAL, last_month(as_of)).groupBy("material", "matl_desc")
     rates = materials.agg(_unit_fill(), F.expr("sum(ordr_qty) AS ordered")).where("ordered > 0").drop("ordered")
     return ordered(rates, "unit_fill_rate_pct", "material", "matl_desc", limit=limit)
 
@@ -55,6 +56,6 @@ def dc2_fill_rate_drop_investigation(
 ) -> DataFrame:
     """Where, when and why fill was worst: the lowest rates by site, month and cut reason, over all dates."""
     keys = ("plnt_cd", "plnt_nm", "month", "cut_rsn_prim_desc")
-    groups = _sales(spark, source).withColumn("month", month_of("fst_plan_gi_dt")).groupBy(*keys)
-    rates = groups.agg(F.expr("count(*) AS lines"), F.expr("sum(cut_qty) AS total_cut_qty"), _unit_fill())
+    groups = _sales(spark, source, BY_SITE).withColumn("month", month_of("fst_plan_gi_dt")).groupBy(*keys)
+    rates = groups.agg(F.expr("sum(lines) AS lines"), F.expr("sum(cut_qty) AS total_cut_qty"), _unit_fill())
     return ordered(rates.where(F.col("lines") >= min_lines), "unit_fill_rate_pct", *keys, limit=limit)

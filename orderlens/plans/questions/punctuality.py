@@ -7,39 +7,38 @@ from pyspark.sql import functions as F
 
 from orderlens.defaults import AS_OF
 from orderlens.functions.dates import Period, last_month, month_of, recent_days, rolling_quarter, week_of
-from orderlens.functions.measures import is_late_to_plan, on_time_rate, share_of_lines
-from orderlens.functions.numeric import quotient
+from orderlens.functions.numeric import percent, quotient
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.ranking import ordered
-from orderlens.sources.tables import Source, read_history
+from orderlens.operators.tallies import BY_SITE, read_tallies
+from orderlens.sources.tables import Source
 
 
 def _on_time() -> Column:
-    return on_time_rate().alias("on_time_rate_pct")
+    return percent(F.sum("on_time_lines"), F.expr("sum(if(is_shipped, lines, 0))")).alias("on_time_rate_pct")
 
 
 def etd_by_lane(spark: SparkSession, source: Source) -> DataFrame:
     """Per lane, how many days after plan its lines shipped on average, and how many were flagged late."""
-    delay = F.datediff("fst_actl_ship_dt", "fst_plan_gi_dt")
-    lanes = read_history(spark, source).where("fst_actl_ship_dt IS NOT NULL").groupBy(*LANE)
+    lanes = read_tallies(spark, source, BY_SITE).where("is_shipped").groupBy(*LANE)
     delays = lanes.agg(
-        F.expr("count(*) AS order_lines"),
-        quotient(F.sum(delay), F.count(delay)).alias("avg_days_actual_vs_planned"),
-        share_of_lines(is_late_to_plan()).alias("pct_late"),
+        F.expr("sum(lines) AS order_lines"),
+        quotient(F.sum("delay_days"), F.sum("lines_with_delay")).alias("avg_days_actual_vs_planned"),
+        percent(F.sum("late_lines"), F.sum("lines")).alias("pct_late"),
     )
     return ordered(delays, F.desc("pct_late"), *LANE)
 
 
 def on_time_rate_last_month(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """The share of last month's shipped lines that left by the requested date."""
-    return read_history(spark, source, last_month(as_of)).agg(_on_time())
+    return read_tallies(spark, source, BY_SITE, last_month(as_of)).agg(_on_time())
 
 
 def on_time_month_over_month(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, until: date | None = None
 ) -> DataFrame:
     """The on-time rate of last month and of each month since."""
-    lines = read_history(spark, source, Period(last_month(as_of).start, until))
+    lines = read_tallies(spark, source, BY_SITE, Period(last_month(as_of).start, until))
     return ordered(lines.groupBy(month_of("fst_plan_gi_dt").alias("month")).agg(_on_time()), "month")
 
 
@@ -47,7 +46,7 @@ def worst_dc_on_time_this_quarter(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, until: date | None = None
 ) -> DataFrame:
     """Every distribution centre's on-time rate over the last three months."""
-    centres = read_history(spark, source, rolling_quarter(as_of, until)).groupBy("plnt_cd", "plnt_nm")
+    centres = read_tallies(spark, source, BY_SITE, rolling_quarter(as_of, until)).groupBy("plnt_cd", "plnt_nm")
     return ordered(centres.agg(_on_time()), "on_time_rate_pct", "plnt_cd", "plnt_nm")
 
 
@@ -63,6 +62,7 @@ def late_gi_investigation(
 ) -> DataFrame:
     """The recent weeks and distribution centres with the worst on-time rate."""
     keys = ("plnt_cd", "plnt_nm", "week")
-    lines = read_history(spark, source, recent_days(as_of, days, until)).withColumn("week", week_of("fst_plan_gi_dt"))
-    rates = lines.groupBy(*keys).agg(F.expr("count(*) AS lines"), _on_time())
+    lines = read_tallies(spark, source, BY_SITE, recent_days(as_of, days, until))
+    weeks = lines.withColumn("week", week_of("fst_plan_gi_dt")).groupBy(*keys)
+    rates = weeks.agg(F.expr("sum(lines) AS lines"), _on_time())
     return ordered(rates.where(F.col("lines") >= min_lines), "on_time_rate_pct", *keys, limit=limit)

@@ -15,13 +15,14 @@ from orderlens.operators.dimensions import with_family
 from orderlens.operators.filters import matching
 from orderlens.operators.lookups import look_up
 from orderlens.operators.ranking import first_rows, ordered
+from orderlens.operators.tallies import BY_BANNER, BY_SITE, read_tallies
 from orderlens.sources.tables import Source, read_history, read_table
 
 
 def cuts_by_reason_last_month(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """Last month's cut cases by main reason. Cancelled and rejected lines have none, and form the null group."""
-    reasons = read_history(spark, source, last_month(as_of)).where(is_cut()).groupBy("cut_rsn_prim_desc")
-    totals = reasons.agg(F.expr("sum(cut_qty) AS total_cut_cases"), F.expr("count(*) AS lines"))
+    reasons = read_tallies(spark, source, BY_SITE, last_month(as_of)).where("is_cut").groupBy("cut_rsn_prim_desc")
+    totals = reasons.agg(F.expr("sum(cut_qty) AS total_cut_cases"), F.expr("sum(lines) AS lines"))
     return ordered(totals, F.desc("total_cut_cases"), "cut_rsn_prim_desc")
 
 
@@ -29,7 +30,7 @@ def cut_share_from_allocation_last_quarter(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, until: date | None = None
 ) -> DataFrame:
     """The share of the last three months' cut cases that allocation caused."""
-    cuts = read_history(spark, source, rolling_quarter(as_of, until)).where(is_cut())
+    cuts = read_tallies(spark, source, BY_SITE, rolling_quarter(as_of, until)).where("is_cut")
     rationed = F.sum(F.when(is_allocation_cut(), F.col("cut_qty")).otherwise(0.0))
     return cuts.agg(percent(rationed, F.sum("cut_qty")).alias("pct_cuts_from_allocation"))
 
@@ -71,9 +72,9 @@ def rejection_rate_by_customer_last_quarter(
 ) -> DataFrame:
     """Each banner's rejection rate over the last three months, and its commonest further reason (ties: the first)."""
     by_reason = (
-        read_history(spark, source, rolling_quarter(as_of, until))
+        read_tallies(spark, source, BY_BANNER, rolling_quarter(as_of, until))
         .groupBy("key_cust_nm", F.expr("rjctn_rsn_seco_desc AS reason"))
-        .agg(F.expr("count(*) AS lines"), F.expr("count(rjctn_rsn_prim_cd) AS rejected"))
+        .agg(F.expr("sum(lines) AS lines"), F.expr("sum(rejected_lines) AS rejected"))
     )
     rates = by_reason.groupBy("key_cust_nm").agg(
         F.expr("sum(lines) AS total_lines"),
@@ -86,10 +87,10 @@ def rejection_rate_by_customer_last_quarter(
 
 def cancellation_rate_by_reason_this_year(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """This year's cancelled lines by reason, and their share of all the year's lines."""
-    lines, cancelled = read_history(spark, source, this_year(as_of)), F.expr("cancelled_fl = 'YES'")
+    lines, cancelled = read_tallies(spark, source, BY_SITE, this_year(as_of)), F.expr("cancelled_fl = 'YES'")
     reasons = (
         lines.groupBy(F.when(cancelled, F.col("cancelled_rsn_desc")).alias("cancelled_rsn_desc"))
-        .agg(F.count_if(cancelled).alias("cancelled_lines"), F.expr("count(*) AS lines"))
+        .agg(F.sum(F.when(cancelled, F.col("lines"))).alias("cancelled_lines"), F.expr("sum(lines) AS lines"))
         .withColumn("pct_of_all_lines", percent("cancelled_lines", grand_total("lines"), decimals=2))
         .where("cancelled_lines > 0")
         .drop("lines")
