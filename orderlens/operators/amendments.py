@@ -1,10 +1,17 @@
-"""Turning order messages into updates of a stored delivery history."""
+"""Turning order messages into updates of a stored delivery history.
+
+Which lines change is settled on ids and revisions alone. Only those lines are then fetched at full width, so a run that
+finds nothing new moves no other column. A merged history keeps any further columns of the original one, after its own.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from orderlens.functions.digests import quoted
 from orderlens.operators.feed import current_lines
 from orderlens.operators.history import flag_late_shipments, label_lines, settle_lines
+from orderlens.operators.lookups import Measured, broadcast_if_small, store_measured
 from orderlens.sources.layouts import SETTLED_HISTORY
 from orderlens.sources.layouts.layout import INT, STRING
 
@@ -57,42 +64,68 @@ def _inherited() -> dict[str, Column]:
     }
 
 
+def _further_columns(merged: DataFrame) -> list[str]:
+    return merged.columns[len(MERGED_HISTORY.columns) :]
+
+
 def _as_stored(lines: DataFrame) -> DataFrame:
-    priced = lines.withColumn("list_price", F.try_divide("ordr_val", "ordr_qty"))
-    return priced.select("line_id", F.struct(*_COMPARED, *_inherited()).alias("stored"))
+    """Merged lines with what an amendment needs of them in the struct ``stored``."""
+    further = F.struct("line_id", *map(quoted, _further_columns(lines)))
+    priced = lines.withColumns({"further": further, "list_price": F.try_divide("ordr_val", "ordr_qty")})
+    return priced.select("line_id", F.struct(*_COMPARED, *_inherited(), "further").alias("stored"))
+
+
+def _in_layout_of(merged: DataFrame, lines: DataFrame) -> DataFrame:
+    """Amended lines with the columns of ``merged``. No message holds the further ones, so they stay as ``stored``."""
+    further = {name: F.col("stored.further")[name] for name in _further_columns(merged)}
+    return lines.withColumns(further).to(merged.schema)
+
 
+def _with_ids(lines: DataFrame, ids: Measured) -> DataFrame:
+    return lines.join(broadcast_if_small(ids), "line_id", "left_semi")
 
-def untouched(history: DataFrame) -> DataFrame:
-    """A history in the merged layout, before any message has been applied."""
-    return history.withColumn("origin", F.lit("kept")).to(MERGED_HISTORY.schema)
 
+def untouched(history: DataFrame, schema: StructType) -> DataFrame:
+    """A history in the merged ``schema``, before any message has been applied."""
+    return history.withColumn("origin", F.lit("kept")).to(schema)
 
-def late_history_lines(stored: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows to upsert into a merged history for the lines that reached ``history`` after it was copied.
+
+def late_history_ids(stored: DataFrame, history: DataFrame) -> Measured:
+    """The lines that reached ``history`` after it was copied into the ``stored`` merged one."""
+    copied = stored.where("origin != 'inserted'").select("line_id")
+    return store_measured(history.select("line_id").join(copied, "line_id", "left_anti"))
+
+
+def late_history_lines(stored: DataFrame, history: DataFrame, ids: Measured) -> DataFrame:
+    """The rows to upsert for the ``late_history_ids``.
 
     A line that the feed had already inserted becomes an updated one. It keeps all that its message said, and takes
     from the history what no message holds.
     """
-    late = untouched(history).join(stored.where("origin != 'inserted'"), "line_id", "left_anti")
-    inserted = stored.where("origin = 'inserted'")
-    both = inserted.selectExpr("*", "ship_to_cust_num AS ship_to_num", "ordr_matl_alloc_dt AS order_date")
-    adopted = both.join(_as_stored(late), "line_id").withColumns(_inherited() | {"origin": F.lit("updated")})
+    late, inserted = untouched(_with_ids(history, ids), stored.schema), _with_ids(stored, ids)
+    as_message = "ship_to_cust_num AS ship_to_num", "ordr_matl_alloc_dt AS order_date"
+    both = inserted.selectExpr(*MERGED_HISTORY.columns, *as_message).join(_as_stored(late), "line_id")
+    adopted = both.withColumns(_inherited() | {"origin": F.lit("updated")})
     valued = adopted.withColumns({f"{kind}_val": F.expr(f"{kind}_qty * list_price") for kind in ("ordr", "delv")})
-    return late.join(inserted, "line_id", "left_anti").unionByName(valued.to(MERGED_HISTORY.schema))
+    return late.join(inserted, "line_id", "left_anti").unionByName(_in_layout_of(stored, valued))
 
 
-def amended_lines(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows to upsert into a merged history: lines that are new, or newer than the stored revision.
+def amended_ids(stored: DataFrame, feed: DataFrame) -> Measured:
+    """The lines of the feed that are new, or newer than the stored revision.
 
-    Applying them and asking again with the same feed, or with an older one, gives no rows.
+    After they are applied, the same feed or an older one has none.
     """
-    # The semi join lets a small feed filter the stored table where it lies, ahead of the wide join.
-    mentioned = stored.join(feed.select("line_id").distinct(), "line_id", "left_semi")
+    offered = feed.groupBy("line_id").agg(F.expr("max(revision) AS offered"))
+    newer = offered.join(stored.select("line_id", "revision").where("revision IS NOT NULL"), "line_id", "left")
+    return store_measured(newer.where("revision IS NULL OR offered > revision").select("line_id"))
+
+
+def amended_lines(stored: DataFrame, feed: DataFrame, ids: Measured) -> DataFrame:
+    """The rows to upsert for the ``amended_ids``."""
     newer = (
-        current_lines(feed)
-        .join(_as_stored(mentioned), "line_id", "left")
-        .where("stored.revision IS NULL OR revision > stored.revision")
+        current_lines(_with_ids(feed, ids))
+        .join(_as_stored(_with_ids(stored, ids)), "line_id", "left")
         .withColumn("origin", F.expr("if(stored.origin IN ('kept', 'updated'), 'updated', 'inserted')"))
         .withColumns(_inherited() | {"cust_po_num": F.expr("if(origin = 'inserted', sales_doc, stored.cust_po_num)")})
     )
-    return label_lines(settle_lines(flag_late_shipments(newer))).to(MERGED_HISTORY.schema)
+    return _in_layout_of(stored, label_lines(settle_lines(flag_late_shipments(newer))))

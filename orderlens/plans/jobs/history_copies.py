@@ -1,37 +1,50 @@
 """Derived copies of the delivery history: one merged with the order feed, and a proportional sample."""
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from orderlens.defaults import SEED
 from orderlens.functions.draws import Draws
-from orderlens.operators.amendments import MERGED_HISTORY, amended_lines, late_history_lines, untouched
+from orderlens.operators import amendments
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.sampling import Quota, stratified_sample
 from orderlens.sources.folders import PathLike, join
-from orderlens.sources.incremental import KeyedTable
+from orderlens.sources.incremental import RESERVED_COLUMNS, KeyedTable
 from orderlens.sources.tables import Source, output_folder, read_table, read_whole_tables, write_table
 
 
-def merged_history(spark: SparkSession, folder: PathLike) -> KeyedTable:
-    """The table that ``merge_order_updates`` maintains in its output folder, with all the history's columns."""
-    return KeyedTable(spark, join(folder, "merged_history"), MERGED_HISTORY.schema, ["line_id"])
+def merged_history(spark: SparkSession, folder: PathLike, further: Iterable[StructField] = ()) -> KeyedTable:
+    """The table that ``merge_order_updates`` maintains in its output folder: its stored and any ``further`` columns."""
+    path, declared, fields = join(folder, "merged_history"), amendments.MERGED_HISTORY.schema, {}
+    for field in (*declared, *KeyedTable(spark, path, declared, ["line_id"]).stored_fields(), *further):
+        fields.setdefault(field.name.lower(), field)
+    return KeyedTable(spark, path, StructType(list(fields.values())).toNullable(), ["line_id"])
 
 
 def merge_order_updates(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Upsert the order feed into a stored copy of the history: amendments replace lines, and new lines are added.
 
     The first run copies the history. Later runs on the same ``output_dir`` write only the lines that are new in
-    the history and those for which the feed has a higher revision, so a repeated or older feed changes nothing.
+    the history and those for which the feed has a higher revision, so a repeated or older feed writes nothing.
+
+    The copy has all the history's columns; one named ``batch`` or ``removed`` gets the prefix ``source_``. A column
+    that the history gains later is null in the lines that were copied before.
     """
-    merged = merged_history(spark, output_folder(spark, source, output_dir, "merged_history"))
     (history,) = read_whole_tables(spark, source, ["historical"]).values()
+    history = history.withColumnsRenamed({name: f"source_{name}" for name in RESERVED_COLUMNS})
+    feed = read_table(spark, source, "order_feed")
+    merged = merged_history(spark, output_folder(spark, source, output_dir, "merged_history"), history.schema)
+    stored = merged.read()
     if merged.last_batch() is None:
-        merged.upsert(untouched(history), 0)
-    else:
-        merged.upsert(late_history_lines(merged.read(), history), merged.last_batch() + 1)
-    merged.upsert(amended_lines(merged.read(), read_table(spark, source, "order_feed")), merged.last_batch() + 1)
+        merged.upsert(amendments.untouched(history, stored.schema), 0)
+    elif (late := amendments.late_history_ids(stored, history)).size:
+        merged.upsert(amendments.late_history_lines(stored, history, late), merged.last_batch() + 1)
+    stored = merged.read()
+    if (amended := amendments.amended_ids(stored, feed)).size:
+        merged.upsert(amendments.amended_lines(stored, feed, amended), merged.last_batch() + 1)
     return merged.read().select(
         "line_id", "origin", "revision", "material", "plnt_cd", "cancelled_fl", "ordr_qty", "delv_qty", "cut_qty"
     )

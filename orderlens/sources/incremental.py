@@ -17,6 +17,8 @@ from orderlens.sources.tables import small_table
 from orderlens.sources.workspace import staging
 
 REMOVED = "removed"
+# The columns that a keyed table uses itself.
+RESERVED_COLUMNS = ("batch", REMOVED)
 
 
 class BatchFolders:
@@ -35,6 +37,9 @@ class BatchFolders:
         newest_first = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
         return next(filter(self.is_complete, newest_first), None)
 
+    def stored_schema(self, batch: int) -> StructType:
+        return self._spark.read.parquet(join(self._path, f"batch={batch}")).schema
+
     def write(self, rows: DataFrame, batch: int) -> None:
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(join(self._path, f"batch={batch}"), mode="overwrite")
@@ -103,6 +108,13 @@ class KeyedTable:
     def last_batch(self) -> int | None:
         return max({self._snapshots.last_complete(), self._changes.last_complete()} - {None}, default=None)
 
+    def stored_fields(self) -> list[StructField]:
+        """The columns that the last batch was written with; none before the first. Earlier batches may have fewer."""
+        if (batch := self.last_batch()) is None:
+            return []
+        stored = (self._snapshots if self._snapshots.is_complete(batch) else self._changes).stored_schema(batch)
+        return [field for field in stored if field.name != REMOVED]
+
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Apply one batch: at most one row per key, which removes the key if it has a true ``removed`` column."""
         changes = changes.to(self._changes.schema)

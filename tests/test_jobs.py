@@ -4,6 +4,7 @@ import math
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import cli
 from orderlens.defaults import STOCK_SITES
@@ -17,7 +18,18 @@ from orderlens.sources.layouts import DATASET_TABLES, HISTORICAL
 from orderlens.sources.layouts.stock_columns import sites_among
 from orderlens.sources.tables import discover_tables, read_table, read_tables, table_names, table_path, write_table
 from orderlens.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, assert_mean, assert_same_rows, day, frame, table, values
+from tests.support import (
+    actions,
+    assert_matches_sql,
+    assert_mean,
+    assert_same_rows,
+    day,
+    frame,
+    settings,
+    shuffled_columns,
+    table,
+    values,
+)
 
 
 def test_a_refresh_replaces_leftovers_and_its_output_answers_every_question(spark, tiny, tmp_path):
@@ -100,6 +112,28 @@ def test_an_amended_line_keeps_only_the_attributes_that_still_apply(spark, tmp_p
     ]
 
 
+def test_a_merge_keeps_the_historys_own_columns_and_a_rerun_exchanges_only_ids(spark, tmp_path):
+    own = {name: F.concat(F.lit(name), "line_id") for name in ("sales rep", "remark", "list_price", "batch")}
+    history = table(spark, "historical", [{}, {}, {}, {}]).withColumns(own)
+    feed = table(spark, "order_feed", [{"line_id": line} for line in (2, 3, 9)], revision=1)
+    source = {"historical": history, "order_feed": feed}
+    merge_order_updates(spark, source | {"historical": history.where("line_id < 3")}, tmp_path)
+    merge_order_updates(spark, source, tmp_path)
+    kept = merged_history(spark, tmp_path).read()
+    origins = {1: "kept", 2: "updated", 3: "updated", 4: "kept"}
+    assert values(kept, "line_id", "origin", "sales rep", "remark", "list_price", "source_batch") == [
+        *((line, origin, *(f"{name}{line}" for name in own)) for line, origin in origins.items()),
+        (9, "inserted", None, None, None, None),
+    ]
+
+    last_batch = merged_history(spark, tmp_path).last_batch()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), actions(spark) as run:
+        merge_order_updates(spark, source, tmp_path)
+    exchanged = [columns for plan in run for columns in shuffled_columns(plan)]
+    assert set().union(*exchanged) & {*history.columns, *feed.columns} == {"line_id", "revision"}
+    assert merged_history(spark, tmp_path).last_batch() == last_batch
+
+
 def test_the_lane_sample_keeps_every_lane_in_proportion_with_whole_lines(spark, small, tmp_path):
     history = read_table(spark, small, "historical")
     sample = lane_stratified_sample(spark, small, tmp_path)
