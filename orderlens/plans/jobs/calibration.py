@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators.filters import among
 from orderlens.operators.lanes import complete_lanes, lane_baselines, with_lane_list
+from orderlens.operators.observed_dimensions import NAMING_ATTRIBUTES, attribute_values, dimension_tables
 from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import (
     Source,
@@ -10,8 +12,9 @@ from orderlens.sources.tables import (
     read_ratings,
     read_tables,
     read_whole_tables,
-    table_path,
+    stored_path,
     write_table,
+    write_tables,
 )
 from orderlens.synthesis.calibration import calibrated, measure_rates
 from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings
@@ -19,6 +22,20 @@ from orderlens.synthesis.settings import DEFAULT_SETTINGS, Settings
 RATES_TABLE = "synthesis_rates"
 
 
+def derive_dimensions(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
+    """Write the three dimension tables from the order lines alone, for users who hold only those extracts.
+
+    Each attribute has the newest value that any line gives it, and products also get the list price and case pack
+    that their open lines show. All values are stored as ``dimension_values``, where more than one of
+    ``distinct_values`` shows that lines disagree. Returns those of the names, hierarchies and segments.
+    """
+    folder = output_folder(spark, source, output_dir, "dimensions")
+    lines = read_tables(spark, source, ["historical", "shipments"]).values()
+    values = write_table(attribute_values(*lines), folder, "dimension_values")
+    write_tables(spark, dimension_tables(values), folder)
+    return among(values, attribute=NAMING_ATTRIBUTES)
+
+
 def derive_lane_baselines(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Write ``lane_baselines``, and a ``dim_location`` in which every lane has a lead, so that orders can be planned.
 
@@ -46,4 +63,4 @@ def calibrate_synthesis_rates(spark: SparkSession, source: Source, output_dir: P
 
 def stored_settings(spark: SparkSession, rates_dir: PathLike, settings: Settings = DEFAULT_SETTINGS) -> Settings:
     """Synthesis settings with the rates that ``calibrate_synthesis_rates`` wrote to ``rates_dir``."""
-    return calibrated(spark.read.parquet(table_path(rates_dir, RATES_TABLE)), settings)
+    return calibrated(spark.read.parquet(stored_path(spark, rates_dir, RATES_TABLE)), settings)

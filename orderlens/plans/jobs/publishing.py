@@ -1,23 +1,28 @@
 """Handing a data set to its users: as catalog tables, as files, and with a dictionary of its columns and codes."""
 
+import uuid
 from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from orderlens.defaults import AS_OF
+from orderlens.functions.digests import fingerprint
+from orderlens.operators.changes import dataset_changes
 from orderlens.operators.code_usage import CODED_COLUMNS, code_reference
-from orderlens.operators.profiles import column_measures, data_dictionary, fingerprint
-from orderlens.quality.report import describe_failures, report_failures
+from orderlens.operators.profiles import column_measures, data_dictionary
+from orderlens.plans.jobs.builds import refresh_dataset
+from orderlens.quality.report import CHECK_RESULTS, describe_failures, report_failures
 from orderlens.quality.rules import HAS_ROWS
 from orderlens.quality.suites import check_tables
 from orderlens.session import run_concurrently
-from orderlens.sources.catalog import catalog_tables, documentation_of, list_tables, publish_tables
+from orderlens.sources import catalog
 from orderlens.sources.csv_files import flat_columns, write_csv
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
     Source,
-    Tables,
     discover_tables,
     output_folder,
     read_tables,
@@ -26,8 +31,10 @@ from orderlens.sources.tables import (
     small_table,
     write_table,
 )
+from orderlens.sources.workspace import scratch_folder
 
 _DOCUMENTATION = "column_count int, described_columns int, has_table_description boolean"
+_CHANGES = "old_rows bigint, new_rows bigint, added_keys bigint, removed_keys bigint, kept_keys bigint"
 _MANIFEST = (
     "table_name string, file_format string, column_name string, row_count bigint, filled_count bigint,"
     " text_length bigint, fingerprint string"
@@ -35,9 +42,15 @@ _MANIFEST = (
 _WRITERS = {"csv": write_csv, "parquet": write_table}
 
 
-def _is_blocked(tables: Tables, blocking: Collection[str] | None, strict: bool) -> bool:
+def _releases_folder(spark: SparkSession, namespace: str, source: Source, output_dir: PathLike | None) -> str:
+    if output_dir is None:
+        return join(spark.conf.get("spark.sql.warehouse.dir"), f"{namespace}.releases")
+    return output_folder(spark, source, output_dir, "release")
+
+
+def _is_blocked(checks: DataFrame, blocking: Collection[str] | None, strict: bool) -> bool:
     """Run every check and log the failures. Only a failed blocking check stops the release."""
-    outcomes = check_tables(tables).collect()
+    outcomes = checks.collect()
     if unknown := sorted(set(blocking or ()) - {row.check_name for row in outcomes}):
         raise ValueError(f"unknown checks: {', '.join(unknown)}")
     failed = [row for row in outcomes if not row.passed]
@@ -61,22 +74,61 @@ def publish_catalog_tables(
     ``blocking`` names the checks that must pass, or is None for all. If one fails, nothing is written and the
     result is empty. Otherwise it has one row per table, as the catalog reports it.
 
-    Each release gets a new folder under ``output_dir``, by default under the warehouse. Earlier releases stay for
-    the readers that are still using them.
+    Each release gets a new folder under ``output_dir``, by default under the warehouse. Earlier releases stay readable
+    by their number, and no name is missing or half written at any moment; see ``orderlens.sources.catalog``.
     """
-    if output_dir is None:
-        releases = join(spark.conf.get("spark.sql.warehouse.dir"), f"{namespace}.releases")
-    else:
-        releases = output_folder(spark, source, output_dir, "release")
-    tables = read_whole_tables(spark, source)
-    if _is_blocked(tables, blocking, strict):
+    releases, tables = _releases_folder(spark, namespace, source, output_dir), read_whole_tables(spark, source)
+    if _is_blocked(check_tables(tables), blocking, strict):
         return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 
-    publish_tables(spark, tables, namespace, releases, file_format=file_format)
-    published = catalog_tables(spark, namespace, [name for name in list_tables(spark, namespace) if name in tables])
-    documentation = [(name, *documentation_of(spark, namespace, name)) for name in published]
+    catalog.publish_tables(spark, tables, namespace, releases, file_format=file_format)
+    listed = [name for name in catalog.list_tables(spark, namespace) if name in tables]
+    documentation = [(name, *catalog.documentation_of(spark, namespace, name)) for name in listed]
     documented = small_table(spark, documentation, f"table_name string, {_DOCUMENTATION}")
-    return row_counts(published).join(documented, "table_name")
+    return row_counts(catalog.named_tables(spark, namespace, listed)).join(documented, "table_name")
+
+
+def replace_live_release(
+    spark: SparkSession,
+    source: Source,
+    output_dir: PathLike | None = None,
+    *,
+    namespace: str | None = None,
+    next_release: Source | None = None,
+    as_of: date = AS_OF,
+    blocking: Collection[str] | None = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Validate a data set, make it the live release of a catalog schema, and report how it differs from the one before.
+
+    The data set is ``next_release``, by default the one that ``refresh_dataset`` builds from the source's feeds. A
+    schema without a release, such as the new one that is used by default, first gets the source's own nine tables as
+    release 1. If one of the ``blocking`` checks fails, or any with None, nothing changes and the result is empty.
+
+    Otherwise it has one row per table: the ``live_release`` that its name shows, its rows in that and in the release
+    with the number before, and the keys that were added, removed and kept. A stop leaves every name readable and the
+    old release live, and running again completes the same replacement.
+    """
+    namespace = namespace or f"orderlens_{uuid.uuid4().hex[:12]}"
+    releases = _releases_folder(spark, namespace, source, output_dir)
+    with scratch_folder(spark, "next-release") as scratch:
+        if next_release is None:
+            refresh_dataset(spark, source, scratch, as_of=as_of)
+            tables = discover_tables(spark, scratch)
+            checks = tables.pop(CHECK_RESULTS)
+        else:
+            tables = read_whole_tables(spark, next_release)
+            checks = check_tables(tables)
+        if _is_blocked(checks, blocking, strict):
+            return small_table(spark, [], f"table_name string, live_release int, {_CHANGES}")
+        if not catalog.current_release(spark, namespace):
+            catalog.publish_tables(spark, read_whole_tables(spark, source), namespace, releases)
+        live = catalog.publish_tables(spark, tables, namespace, releases)
+
+    before = catalog.catalog_tables(spark, namespace, tables, release=max(live - 1, 1))
+    changes = dataset_changes(before, catalog.named_tables(spark, namespace, tables))
+    served = [(name, catalog.release_served(spark, namespace, name)) for name in tables]
+    return small_table(spark, served, "table_name string, live_release int").join(changes, "table_name")
 
 
 def export_dataset_files(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Checking a data set's structure, table by table or as a whole, and setting bad history lines aside."""
+"""Checking a data set's structure and its risk story, and setting bad history lines aside."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.incidents.checks import check_recorded_incidents
 from orderlens.incidents.record import LOG_TABLE
+from orderlens.quality.coherence import risk_links
 from orderlens.quality.report import report_failures, store_outcomes, verdict_by_table
 from orderlens.quality.rules import flag_violations
 from orderlens.quality.suites import OPTIONAL_TABLES, check_table, check_tables, historical_checks
 from orderlens.sources.folders import PathLike
-from orderlens.sources.layouts import DATASET_TABLES
+from orderlens.sources.layouts import DATASET_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
     Source,
+    laid_out_like,
     output_folder,
+    pinned,
     read_tables,
     read_whole_tables,
     row_counts,
@@ -53,6 +56,7 @@ def validate_dataset(
     No failure stops the other checks. An inventory table that the source lacks is skipped. If the source has a log of
     planted incidents, these are looked for too, into ``incident_checks``; one that is not found is a failure.
     """
+    source = pinned(spark, source)
     folder, stored = output_folder(spark, source, output_dir, "validation"), table_names(spark, source)
     missing = set(OPTIONAL_TABLES).difference(stored)
     tables = read_tables(spark, source, [name for name in DATASET_TABLES if name not in missing])
@@ -63,6 +67,24 @@ def validate_dataset(
     return verdict_by_table(outcomes)
 
 
+def check_risk_coherence(
+    spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Write ``risk_coherence``: whether waits, cuts and rationing rise with the reported risk, and stock falls.
+
+    A data set can pass every structural check and still be useless, because its tables were drawn or loaded apart.
+    Past lines meet the risk of their order's week, allocation its family's mean in that week, and open lines, stock
+    and receipts the latest. All nine links are measured whichever of them fail.
+    """
+    source = pinned(spark, source)
+    folder = output_folder(spark, source, output_dir, "risk_coherence")
+    missing = set(OPTIONAL_TABLES).difference(table_names(spark, source))
+    tables = read_tables(spark, source, [name for name in ("dim_product", *FACT_TABLES) if name not in missing])
+    links, failures = store_outcomes(risk_links(tables), folder, "risk_coherence")
+    report_failures(failures, strict)
+    return links
+
+
 def quarantine_invalid_history(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
     """Split the history into a clean ``historical`` and a ``quarantine``, and list what each bad line breaks."""
     folder = output_folder(spark, source, output_dir, "quarantine")
@@ -72,7 +94,7 @@ def quarantine_invalid_history(spark: SparkSession, source: Source, output_dir:
         "historical": flagged.where("broken_count = 0").drop("broken_count", "broken_checks"),
         "quarantine": flagged.where("broken_count > 0"),
     }
-    stored = write_tables(spark, parts, folder)
+    stored = write_tables(spark, laid_out_like(spark, source, parts), folder)
     counts = dict(row_counts({"input": tables["historical"], **stored}).collect())
     if counts["historical"] + counts["quarantine"] != counts["input"]:
         report_failures([f"the clean and the quarantined lines do not add up to the input: {counts}"], strict=True)

@@ -9,6 +9,7 @@ from orderlens.plans.analyses.risk import current_material_risk, family_risk_by_
 from orderlens.plans.analyses.service import link_allocation_weeks
 from orderlens.plans.jobs import synthesis
 from orderlens.plans.jobs.builds import build_vulnerability_report
+from orderlens.plans.jobs.validation import check_risk_coherence
 from orderlens.sources.layouts import DATASET_TABLES, FACT_TABLES, LAYOUTS
 from orderlens.sources.tables import discover_tables, read_ratings, read_table, read_tables
 from orderlens.synthesis.settings import Settings, Volume
@@ -233,6 +234,7 @@ def test_a_whole_data_set_passes_all_41_checks_and_tells_one_story(spark, tiny,
     stored = discover_tables(spark, folder)
     assert values(stored["check_results"], "passed") + values(stored["incident_checks"], "passed") == [True] * 41
     assert all((folder / f"{name}.csv").is_dir() for name in DATASET_TABLES)
+    assert values(check_risk_coherence(spark, folder).where("pairs > 2000"), "passed") == [True] * 5
 
     never_filled = set()
     for name in FACT_TABLES:
