@@ -1,5 +1,7 @@
 """Reading the corpus tables, and drawing the bounded samples that classifiers are fitted on."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,18 +25,22 @@ def read_corpus_table(spark: SparkSession, folder: PathLike, name: str) -> DataF
 def bounded_sample(docs: DataFrame, eligible: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Rows of ``eligible`` with the whole ``text`` of their ``doc_id``, chosen by a hash of that id.
 
-    The sample has at most ``max_rows`` rows and ``max_bytes`` of text. Only ids are ranked and broadcast, so no text
-    outside the sample is shuffled. A text of over a tenth of ``max_bytes`` is passed over, to leave room for others.
-    Repeated rows count once, and of several texts with one id the least stands for it; the map tasks see to both.
+    Rows are taken until there are ``max_rows`` or their texts have used up ``max_bytes``. No text is too long to be
+    taken, and none is charged more than a tenth of that budget, so a huge one cannot crowd out the rest. The sample
+    thus exceeds ``max_bytes`` by ten texts at most.
+
+    Only ids and lengths are ranked and broadcast, so no text outside the sample is shuffled. Repeated rows count once,
+    and of several texts with one id the least stands for it; the map tasks see to both. The order is always the same.
     """
     order = [F.xxhash64("doc_id"), *eligible.columns]
     named = eligible.where("doc_id IS NOT NULL").distinct()
     # Only the lowest hashes can be chosen. Without this filter every task would send max_rows ids to the ranking.
     share = (2 * max_rows + 100) / max(named.count(), 1)
     chosen = named.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).orderBy(*order).limit(max_rows)
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(chosen), "doc_id")
-    short_enough = texts.where(F.octet_length("text") <= max_bytes // 10)
-    ranked = short_enough.groupBy(*eligible.columns).agg(F.min("text").alias("text"))
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+    charge = F.least(F.max(F.octet_length("text")), F.lit(math.ceil(max_bytes / 10))).alias("charge")
+    charged = texts.join(F.broadcast(chosen), "doc_id").groupBy(*eligible.columns).agg(charge)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fits = F.sum(F.octet_length("text")).over(so_far) <= max_bytes
-    return ranked.withColumn("fits", fits).where("fits").drop("fits")
+    fitting = charged.withColumn("charge", F.sum("charge").over(so_far)).where(F.col("charge") <= max_bytes)
+    sample = texts.join(F.broadcast(fitting), "doc_id").groupBy(*eligible.columns).agg(F.min("text").alias("text"))
+    return sample.coalesce(1).sortWithinPartitions(*order)

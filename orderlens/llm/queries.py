@@ -122,8 +122,11 @@ def near_duplicate_components(spark: SparkSession, folder: PathLike) -> DataFram
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def secret_findings(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """Each document's suspected credentials: counts and a digest of the patterns' findings, and all spans."""
+def secret_findings(spark: SparkSession, folder: PathLike, samples: DataFrame | None = None) -> DataFrame:
+    """Each document's suspected credentials: counts and a digest of the patterns' findings, and all spans.
+
+    The Markov models learn from ``samples`` (token, is_random), by default from tokens that are labelled for them.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -132,7 +135,7 @@ def secret_findings(spark: SparkSession, folder: PathLike) -> DataFrame:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     docs = _documents(spark, folder)
-    scanned = train_secret_model(label_tokens(docs)).scan(spread(docs))
+    scanned = train_secret_model(label_tokens(docs) if samples is None else samples).scan(spread(docs))
     return scanned.select(
         "doc_id",
         *(_count(of_kinds(kind), f"n_{kind}") for kind in PATTERN_KINDS),

@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import bounded_sample
@@ -31,13 +31,30 @@ PATTERN_KINDS = KINDS[:3]
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CHARACTER_CLASSES)
 # A transition's probability blends those of its characters, of their classes, and of a uniform draw.
-CHARACTER_SHARE, CLASS_SHARE, UNIFORM_SHARE = 0.5, 0.48, 0.02
-MIN_LOG_RATIO = 0.4
+CHARACTER_SHARE, CLASS_SHARE, UNIFORM_SHARE = 0.93, 0.06, 0.01
+MIN_LOG_RATIO = 0.3
 
 SAMPLE_DOCUMENTS = 500
 SAMPLE_BYTES = 2 << 20
-
-# Ways to name something after a two-word phrase, and ways to spell a key from a Base64 digest.
+RANDOM_TOKENS, RANDOM_TOKEN_LENGTH = 16_000, 24
+
+# Words that names in code and configuration are often made of, whatever the language of the text around them.
+NAME_WORDS = """
+    access account action active adapter address alias api application argument array attribute auth backend base
+    binary block buffer build bytes cache call change channel check class client close code column command config
+    connection content context copy count create current custom data date debug default delete device directory
+    display document download element enable encoding entry environment error event exception execute export factory
+    feature field file filter flag folder format frame from function get global graph group handler hash header host
+    http image import index info input instance integer interface internal item join json key label length library
+    limit link list load local log manager map max member memory message method model module name network node null
+    number object offset open option order output package page parameter parent parse path policy process profile
+    project property proxy query queue range read record register remove request resource response result row schema
+    search security server service session set size socket source stack start state storage stream string support
+    switch symbol sync system table target task template test text thread time type unknown update url user utils
+    value verify version view warning width window with worker wrapper write zone
+""".split()
+
+# Ways to name something after a two-word phrase.
 IDENTIFIER_STYLES = (
     "replace(phrase, ' ', '')",
     "replace(phrase, ' ', '_')",
@@ -48,12 +65,17 @@ IDENTIFIER_STYLES = (
     "concat(replace(phrase, ' ', '_'), '_', crc32(phrase) % 2100)",
     "concat(replace(phrase, ' ', '/'), '/', crc32(phrase) % 2100, '-', crc32(phrase) % 13)",
 )
-KEY_STYLES = (
-    "digest",
-    "translate(digest, '+/', '-_')",
-    "translate(digest, '+/', '')",
-    "upper(translate(digest, '+/', ''))",
-    "lower(translate(digest, '+/', ''))",
+
+# The alphabets that keys are spelled in.
+KEY_ALPHABETS = (
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+    string.ascii_letters + string.digits,
+    string.ascii_letters,
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_lowercase,
+    string.ascii_uppercase,
 )
 
 
@@ -168,8 +190,8 @@ def _transition_probabilities(counts: Counter[tuple[str, str]]) -> list[float]:
 def train_secret_model(samples: DataFrame) -> SecretModel:
     """Count the character transitions of all ``samples`` (token, is_random); the result has a fixed size.
 
-    Rows with a null are ignored, and characters outside the alphabet break a token. Without samples of both labels
-    the model finds nothing, which leaves the patterns' findings.
+    Rows with a null are ignored, and characters outside the alphabet break a token. Samples that lack one of
+    the two labels are refused, since a model fitted to them would find nothing.
     """
     runs = F.regexp_extract_all("token", F.lit(f"[{ALPHABET}]{{2,}}"), 0)
     tokens = samples.select(F.col("is_random").cast("boolean"), F.explode(runs).alias("run")).dropna()
@@ -178,22 +200,33 @@ def train_secret_model(samples: DataFrame) -> SecretModel:
     for is_random, pair, times in pairs.groupBy("is_random", "pair").count().collect():
         counts[is_random][ALPHABET[pair // len(ALPHABET)], ALPHABET[pair % len(ALPHABET)]] = times
     if not all(counts.values()):
-        return SecretModel((0.0,) * len(ALPHABET) ** 2)
+        raise ValueError("the samples must hold both random and ordinary tokens")
     random, ordinary = (_transition_probabilities(counts[label]) for label in (True, False))
     return SecretModel(tuple(math.log(a / b) for a, b in zip(random, ordinary, strict=True)))
 
 
+def _random_tokens(spark: SparkSession) -> DataFrame:
+    """Strings drawn uniformly from each of the key alphabets in turn, the same ones in every run."""
+    alphabet = F.lit(list(KEY_ALPHABETS))[(F.col("id") % len(KEY_ALPHABETS)).cast("int")]
+    letter = "substring(alphabet, int(pmod(xxhash64(id, place), length(alphabet))) + 1, 1)"
+    numbers = spark.range(RANDOM_TOKENS)
+    token = f"array_join(transform(sequence(1, {RANDOM_TOKEN_LENGTH}), place -> {letter}), '')"
+    return numbers.withColumn("alphabet", alphabet).selectExpr(f"{token} AS token", "true AS is_random")
+
+
 def label_tokens(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, max_bytes: int = SAMPLE_BYTES) -> DataFrame:
-    """Training samples (token, is_random) for a corpus that comes without any, from a bounded sample of ``docs``.
+    """Training samples (token, is_random) for a corpus that comes without any.
 
-    Word pairs of the corpus, joined in the usual naming styles, stand for ordinary identifiers. Their digests, in
-    the usual encodings of keys, stand for random strings.
+    Word pairs, joined in the usual naming styles, stand for ordinary identifiers: all pairs of ``NAME_WORDS``, and
+    those of a bounded sample of ``docs``, which add the corpus's own languages. Random strings are drawn without the
+    corpus. Both labels are therefore there even if it is empty or in another script.
     """
+    spark = docs.sparkSession
     sample = bounded_sample(docs, docs.select("doc_id"), documents, max_bytes)
     word_pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z]{2,24} [a-z]{2,24}(?![^\s,.])"), 0)
-    phrases = sample.repartition(parallelism(docs.sparkSession)).select(F.explode(word_pairs).alias("phrase"))
-    phrases = phrases.withColumn("digest", F.expr("substring(base64(unhex(sha1(phrase))), 1, 16)"))
-    ordinary, random = (
-        f"elt(1 + pmod(hash(phrase), {len(styles)}), {', '.join(styles)})" for styles in (IDENTIFIER_STYLES, KEY_STYLES)
-    )
-    return phrases.selectExpr(f"stack(2, {ordinary}, false, {random}, true) AS (token, is_random)")
+    of_corpus = sample.repartition(parallelism(spark)).select(F.explode(word_pairs).alias("phrase"))
+    words, n_words = f"split('{' '.join(NAME_WORDS)}', ' ')", len(NAME_WORDS)
+    pairs = spark.range(n_words**2)
+    of_code = pairs.selectExpr(f"{words}[int(id DIV {n_words})] || ' ' || {words}[int(id % {n_words})] AS phrase")
+    styled = f"elt(1 + pmod(hash(phrase), {len(IDENTIFIER_STYLES)}), {', '.join(IDENTIFIER_STYLES)})"
+    return of_corpus.union(of_code).selectExpr(f"{styled} AS token", "false AS is_random").union(_random_tokens(spark))
