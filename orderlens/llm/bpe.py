@@ -17,11 +17,13 @@ from orderlens.llm.columns import per_text, with_fields
 from orderlens.llm.kernels.arrays import binary_array, binary_contents, list_array, offsets_of, struct_array
 from orderlens.llm.kernels.pair_merging import ID_TYPE, PairMerger
 from orderlens.llm.kernels.pretokenizer import Pretokenizer
-from orderlens.llm.kernels.text_blocks import TextBlock
+from orderlens.llm.kernels.text_blocks import BLOCK_BYTES, TextBlock, single_text
 from orderlens.sources.folders import PathLike
 
 CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 130
+# A cut can break a character and hide the two that the pattern looks ahead to, which may change this many pieces.
+UNSETTLED_PIECES = 4
 
 OUTPUT_TYPES = {
     "n_tokens": "long",
@@ -78,7 +80,7 @@ class Tokenizer:
         - ``decoded``, the bytes that the ids decode to, which proves the round trip without a second pass.
 
         A null or empty text has no tokens. The text of a special token is ordinary text. Each row stands alone, so
-        ids may be null or repeated.
+        ids may be null or repeated. A very long text is encoded in stretches, with memory for little but its results.
         """
 
         def encode_block(block: TextBlock) -> pa.StructArray:
@@ -112,12 +114,30 @@ class Tokenizer:
 
     def _encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, end to end, and the offsets of the texts among them."""
+        if len(block.data) > BLOCK_BYTES and len(block.offsets) == 2:
+            ids = np.concatenate(list(self._encode_in_stretches(block.data)))
+            return ids, np.array([0, len(ids)])
         piece_offsets = self._pretokenizer.piece_offsets(block)
-        pieces = binary_array(block.data, piece_offsets).dictionary_encode()
+        ids, id_offsets = self._encode_pieces(block.data, piece_offsets)
+        return ids, id_offsets[np.searchsorted(piece_offsets, block.offsets)]
+
+    def _encode_in_stretches(self, rest: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of one long text. The pattern never looks back, so a stretch can begin wherever a piece does."""
+        reach = BLOCK_BYTES
+        while len(rest):
+            piece_offsets = self._pretokenizer.piece_offsets(single_text(rest[:reach]))
+            settled = piece_offsets if reach >= len(rest) else piece_offsets[:-UNSETTLED_PIECES]
+            if len(settled) < 2:
+                reach *= 2
+                continue
+            yield self._encode_pieces(rest[: settled[-1]], settled)[0]
+            rest, reach = rest[settled[-1] :], BLOCK_BYTES
+
+    def _encode_pieces(self, data: np.ndarray, piece_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pieces = binary_array(data, piece_offsets).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         merged = pa.array(self._cache.look_up(distinct), pa.large_binary())
-        ids, id_offsets = binary_contents(merged.take(pieces.indices), ID_TYPE)
-        return ids, id_offsets[np.searchsorted(piece_offsets, block.offsets)]
+        return binary_contents(merged.take(pieces.indices), ID_TYPE)
 
     def _decode(self, ids: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the tokens, end to end, and the offset of each."""

@@ -37,6 +37,10 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextB
         yield TextBlock(data[own[0] : own[-1]], own - own[0], rows)
 
 
+def single_text(data: np.ndarray) -> TextBlock:
+    return TextBlock(data, np.array([0, len(data)]), slice(0, 1))
+
+
 def characters(block: TextBlock) -> Characters:
     """Decode UTF-8. Malformed bytes give some code point too, and every byte belongs to exactly one character."""
     data = block.data

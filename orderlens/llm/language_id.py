@@ -1,11 +1,14 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 Training counts the n-grams of every labelled document: each task sums its own, and only those sums are shuffled.
-The matrix of log-probabilities is broadcast, and each block of texts is scored as one sparse matrix product.
+The matrix of log-probabilities is kept sparse and broadcast, and each block of texts is scored as one sparse matrix
+product. A text longer than a block is counted stretch by stretch, in a few tens of megabytes however long it is.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,16 +16,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.columns import BROADCAST_BYTES, per_text, utf8_bytes, with_fields
-from orderlens.llm.kernels.arrays import run_offsets, struct_array
-from orderlens.llm.kernels.text_blocks import TextBlock, characters, text_blocks
+from orderlens.llm.columns import per_text, utf8_bytes, with_fields
+from orderlens.llm.kernels.arrays import offsets_of, run_offsets, struct_array
+from orderlens.llm.kernels.text_blocks import TextBlock, characters, single_text, text_blocks
 from orderlens.llm.kernels.unicode_tables import letters, lower_case
+from orderlens.operators.lookups import store_measured
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
-BUCKET_BITS, FEWEST_BUCKET_BITS = 17, 10
+BUCKET_BITS = 17
 SMOOTHING = 0.01
 
+MAX_MODEL_BYTES, BYTES_PER_CELL = 256 << 20, 12
+LANGUAGES_AT_ONCE = 64
+
 BLOCK_BYTES = 256 << 10
 BLANK = ord(" ")
 # An odd number near 2^32 divided by the golden ratio, which spreads n-grams over the high bits of their hash.
@@ -37,7 +44,7 @@ class _SparseCounts(NamedTuple):
     counts: np.ndarray
 
 
-class _NgramHasher:
+class NgramHasher:
     """Texts are lower-cased and each run of non-letters is one blank. A text without a letter has no n-grams."""
 
     def __init__(self, bucket_bits: int):
@@ -45,6 +52,8 @@ class _NgramHasher:
         self._folded = np.where(letters(), lower_case(), BLANK).astype(np.uint32)
 
     def count(self, block: TextBlock) -> _SparseCounts:
+        if len(block.data) > BLOCK_BYTES and len(block.offsets) == 2:
+            return self._count_in_stretches(block.data)
         text = characters(block)
         n_texts = len(text.offsets) - 1
         # A blank before and after each text marks the edges of its first and last word.
@@ -69,14 +78,41 @@ class _NgramHasher:
         buckets = (filled & ((1 << self.bucket_bits) - 1)).astype(np.intp)
         return _SparseCounts(np.searchsorted(filled, row_starts), buckets, np.diff(runs))
 
+    def _count_in_stretches(self, data: np.ndarray) -> _SparseCounts:
+        """The same counts for one long text. Each stretch begins with the last characters of the one before."""
+        totals, carried, start = np.zeros(1 << self.bucket_bits, np.int64), np.array([BLANK], np.uint32), 0
+        while start < len(data):
+            end = start + BLOCK_BYTES
+            while end < len(data) and data[end] & 0xC0 == 0x80:
+                end += 1
+            own = self._folded.take(characters(single_text(data[start:end])).points)
+            points = np.concatenate([carried, own, np.full(int(end >= len(data)), BLANK, np.uint32)])
+            points = points[np.append(True, (points[1:] != BLANK) | (points[:-1] != BLANK))]
+            hashes = points * MULTIPLIER
+            ending_here = [hashes[len(carried) :][points[len(carried) :] != BLANK]]
+            for last in range(1, LONGEST_NGRAM):
+                hashes = (hashes[:-1] + points[last:]) * MULTIPLIER
+                ending_here.append(hashes[max(len(carried) - last, 0) :])
+            totals += np.bincount(np.concatenate(ending_here) >> (32 - self.bucket_bits), minlength=len(totals))
+            carried, start = points[1 - LONGEST_NGRAM :], end
+        buckets = np.flatnonzero(totals)
+        return _SparseCounts(np.array([0, len(buckets)]), buckets, totals[buckets])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Row ``i`` of ``log_probabilities`` is the distribution of ``languages[i]`` over the buckets."""
+    """Naive Bayes, with its matrix of log-probabilities by language and bucket in compressed rows.
+
+    Every language gives a bucket that it has not seen the same small probability. The matrix holds only the other
+    ``buckets``, from ``offsets[i]`` on for ``languages[i]``, as ``log_gains`` over that.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    bucket_bits: int
+    offsets: np.ndarray
+    buckets: np.ndarray
+    log_gains: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its posterior probability.
@@ -86,15 +122,22 @@ class LanguageModel:
         """
         if not self.languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-        hasher = _NgramHasher(self.log_probabilities.shape[1].bit_length() - 1)
-        matrix = docs.sparkSession.sparkContext.broadcast(self.log_probabilities)
+        hasher = NgramHasher(self.bucket_bits)
+        matrix = docs.sparkSession.sparkContext.broadcast((self.offsets, self.buckets, self.log_gains))
         names, log_priors = pa.array([*self.languages, UNDETERMINED]), self.log_priors
 
+        def matrix_rows() -> Iterator[np.ndarray]:
+            row, (offsets, buckets, log_gains) = np.zeros(1 << hasher.bucket_bits), matrix.value
+            for first, end in pairwise(offsets):
+                row[buckets[first:end]] = log_gains[first:end]
+                yield row
+                row[buckets[first:end]] = 0
+
         def predict_block(block: TextBlock) -> pa.StructArray:
             offsets, buckets, counts = hasher.count(block)
             has_letter = np.diff(offsets) > 0
             firsts, weights = offsets[:-1][has_letter], counts.astype(np.float64)
-            evidence = [np.add.reduceat(row.take(buckets) * weights, firsts) for row in matrix.value]
+            evidence = [np.add.reduceat(row.take(buckets) * weights, firsts) for row in matrix_rows()]
             joint = np.column_stack(evidence) + log_priors
             best, score = np.full(len(has_letter), len(log_priors)), np.zeros(len(has_letter))
             best[has_letter] = joint.argmax(axis=1)
@@ -105,46 +148,58 @@ class LanguageModel:
         return with_fields(docs, predicted, ["lang_pred", "score"])
 
 
-def _count_ngrams(labelled: DataFrame, hasher: _NgramHasher, languages: tuple[str, ...]) -> np.ndarray:
-    """The number of n-grams by language and bucket, over all documents."""
+def _count_ngrams(labelled: DataFrame, hasher: NgramHasher) -> DataFrame:
+    """The ``total`` of n-grams by ``lang`` and ``bucket``. A bucket beyond the last counts the documents."""
     n_buckets = 1 << hasher.bucket_bits
-    numbers = {language: number for number, language in enumerate(languages)}
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(languages) * n_buckets, np.int64)
+        totals = defaultdict(lambda: np.zeros(n_buckets + 1, np.int64))
+
+        def hand_over(keep: int) -> Iterator[pa.RecordBatch]:
+            while len(totals) > keep:
+                language, own = totals.popitem()
+                filled = np.flatnonzero(own)
+                columns = {"lang": pa.repeat(language, len(filled)), "bucket": filled, "total": own[filled]}
+                yield pa.record_batch(columns)
+
         for batch in batches:
-            rows = np.array([numbers[language] for language in batch["lang"].to_pylist()]) * n_buckets
+            languages = batch["lang"].to_pylist()
             for block in text_blocks(batch["text"], BLOCK_BYTES):
                 offsets, buckets, counts = hasher.count(block)
-                np.add.at(totals, np.repeat(rows[block.rows], np.diff(offsets)) + buckets, counts)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "ngrams": totals[cells]})
+                for language, (first, end) in zip(languages[block.rows], pairwise(offsets), strict=True):
+                    totals[language][buckets[first:end]] += counts[first:end]
+                    totals[language][n_buckets] += 1
+                    yield from hand_over(keep=LANGUAGES_AT_ONCE)
+        yield from hand_over(keep=0)
 
-    partial = labelled.mapInArrow(count_partition, "cell long, ngrams long")
-    summed = partial.groupBy("cell").agg(F.sum("ngrams").alias("ngrams")).toArrow()
-    matrix = np.zeros((len(languages), n_buckets))
-    matrix.flat[summed["cell"].to_numpy()] = summed["ngrams"].to_numpy()
-    return matrix
+    partial = labelled.mapInArrow(count_partition, "lang string, bucket long, total long")
+    return partial.groupBy("lang", "bucket").agg(F.sum("total").alias("total"))
 
 
-def train_language_model(docs: DataFrame, max_model_bytes: int = BROADCAST_BYTES) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, bucket_bits: int = BUCKET_BITS, max_model_bytes: int = MAX_MODEL_BYTES
+) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a non-null ``lang``; a repeated row counts each time.
 
-    With many languages the n-grams share fewer buckets, so that the matrix stays within ``max_model_bytes``. Each
+    There are ``2 ** bucket_bits`` buckets however many languages there are, and a stray label costs only the buckets
+    that its texts fill. A matrix that is counted to exceed ``max_model_bytes`` is refused before it is fetched. Each
     language's distribution is blended with the same small uniform share, so unseen n-grams favour none of them.
     """
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), utf8_bytes().alias("text"))
-    max_cells = max_model_bytes // np.dtype(np.float64).itemsize
-    max_languages = max_cells >> FEWEST_BUCKET_BITS
-    documents = dict(sorted(labelled.groupBy("lang").count().take(max_languages + 1)))
-    if len(documents) > max_languages:
-        raise ValueError(f"lang has over {max_languages} values; clean it or raise max_model_bytes")
-    if not documents:
-        return LanguageModel((), np.empty(0), np.empty((0, 0)))
-
-    hasher = _NgramHasher(min(BUCKET_BITS, (max_cells // len(documents)).bit_length() - 1))
-    counts = _count_ngrams(labelled, hasher, tuple(documents))
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    priors = np.array(list(documents.values())) / sum(documents.values())
-    smoothed = (1 - SMOOTHING) * shares + SMOOTHING / counts.shape[1]
-    return LanguageModel(tuple(documents), np.log(priors), np.log(smoothed))
+    counted = store_measured(_count_ngrams(labelled, NgramHasher(bucket_bits)))
+    if BYTES_PER_CELL * counted.size > max_model_bytes:
+        raise ValueError(f"the model has {counted.size} cells; lower bucket_bits or raise max_model_bytes")
+    cells = counted.rows.toArrow().sort_by([("lang", "ascending"), ("bucket", "ascending")])
+    buckets, totals = cells["bucket"].to_numpy(), cells["total"].to_numpy()
+    is_ngram = buckets < 1 << bucket_bits
+    row_ends = np.flatnonzero(~is_ngram)
+    offsets = np.append(0, row_ends - np.arange(len(row_ends)))
+    shares = totals[is_ngram] / np.diff(offsets_of(totals[is_ngram])[offsets]).repeat(np.diff(offsets))
+    return LanguageModel(
+        languages=tuple(cells["lang"].take(row_ends).to_pylist()),
+        log_priors=np.log(totals[row_ends] / totals[row_ends].sum()),
+        bucket_bits=bucket_bits,
+        offsets=offsets,
+        buckets=buckets[is_ngram].astype(np.int32),
+        log_gains=np.log1p((1 - SMOOTHING) * shares * (1 << bucket_bits) / SMOOTHING),
+    )

@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import tiktoken
@@ -263,3 +264,100 @@ def product_codes(vectors: Sequence[tuple], parts: int, entries: int, rounds: in
         errors += ((points - codebook[codes[-1]]) ** 2).sum(axis=1)
     by_row = zip(rows, np.transpose(codes).tolist(), errors.tolist(), strict=True)
     return [(vec_id, bytes(code), error) for (vec_id, _), code, error in by_row], codebooks
+
+
+def url_verdict(url: str | None, rules: Iterable[tuple], strict: Iterable[str], soft: dict[str, float]) -> tuple:
+    """(host, path, rule, verdict)."""
+    address = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, rest = address.partition("/")
+    host, path = lower(host), slash + rest
+    fitting = [
+        (domain + prefix, verdict)
+        for verdict, domain, prefix in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    if fitting:
+        return host, path, *max(fitting, key=lambda rule: len(rule[0]))
+    letter_runs = {"".join(run) for _, run in groupby(unquote(url or "").lower(), str.isalpha)}
+    weights = [weight for term, weight in soft.items() if term in letter_runs]
+    is_blocked = letter_runs.intersection(strict) or len(weights) >= 2 and sum(weights) >= 2
+    return host, path, None, "block" if is_blocked else "allow"
+
+
+def quality_score(weights: Sequence[np.ndarray], text: str | None) -> float:
+    """The network's forward pass, one chunk of 128 bytes and one filter position at a time."""
+    embedding, filters, hidden, hidden_bias, output, (output_bias,) = (layer.astype(float) for layer in weights)
+    data, votes, shares = (text or "").encode(), [], []
+    for start in range(0, max(len(data), 1), 128):
+        own = data[start : start + 131]
+        chunk, seen, repeats = (*own, *[256] * (131 - len(own))), set(), 0
+        embedded = embedding[list(chunk)]
+        for place in range(131):
+            repeats += place < min(len(own), 128) and chunk[place : place + 4] in seen
+            seen.add(chunk[place : place + 4])
+            embedded[place, 0] = repeats / 32
+        under_filter = np.array([embedded[place : place + 4].ravel() for place in range(128)])
+        votes.append(np.tanh((under_filter @ filters.T).max(axis=0) @ hidden + hidden_bias) @ output)
+        shares.append(min(max(len(own), 1), 128))
+    return 1 / (1 + math.exp(-np.average(votes, weights=shares) - output_bias))
+
+
+@cache
+def _ngram_bucket(ngram: str) -> int:
+    hashed = 0
+    for character in ngram:
+        hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+    return hashed >> 15
+
+
+def ngram_buckets(text: str | None) -> list[int]:
+    """The bucket, among 2 ** 17, of each run of one to three characters of a text's lower-cased words."""
+    folded = "".join(character.lower()[0] if character.isalpha() else " " for character in text or "")
+    framed = " " + "".join(f"{word} " for word in folded.split())
+    ngrams = (framed[at : at + length] for length in (1, 2, 3) for at in range(len(framed) - length + 1))
+    return [_ngram_bucket(ngram) for ngram in ngrams if ngram != " "]
+
+
+def naive_bayes(texts: Sequence[str | None], labels: Sequence[str | None]) -> list[tuple[str, float]]:
+    """The likeliest label of each text and its posterior, learned from the texts whose label is not None."""
+    features, names = list(map(ngram_buckets, texts)), sorted(set(labels) - {None})
+    counts = np.zeros((len(names), 2**17))
+    for own, label in zip(features, labels, strict=True):
+        if label is not None:
+            np.add.at(counts[names.index(label)], own, 1)
+    log_likelihoods = np.log(0.99 * counts / counts.sum(axis=1, keepdims=True).clip(1) + 0.01 / 2**17)
+    log_priors, results = np.log([labels.count(name) for name in names]), []
+    for own in features:
+        joint = log_priors + log_likelihoods[:, own].sum(axis=1)
+        results.append((names[joint.argmax()], 1 / np.exp(joint - joint.max()).sum()) if own else ("und", 0.0))
+    return results
+
+
+def markov_log_ratios(samples: Iterable[tuple[str, bool]], shares: Sequence[float]) -> dict[tuple[str, str], float]:
+    """For each pair of characters, the log of its probability among random tokens over that among ordinary ones."""
+    classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+    alphabet, counts = "".join(classes), {True: Counter(), False: Counter()}
+    for token, is_random in samples:
+        counts[is_random].update(pairwise(token))
+
+    @cache
+    def count(label: bool, befores: str, afters: str) -> int:
+        return sum(counts[label][before, after] for before in befores for after in afters)
+
+    def probability(label: bool, before: str, after: str) -> float:
+        first, second = (next(own for own in classes if letter in own) for letter in (before, after))
+        by_class = (count(label, first, second) / len(second) + 1) / (count(label, first, alphabet) + len(alphabet))
+        by_character = (count(label, before, after) + by_class) / (count(label, before, alphabet) + 1)
+        return np.dot(shares, [by_character, by_class, 1 / len(alphabet)])
+
+    pairs = [(before, after) for before in alphabet for after in alphabet]
+    return {pair: math.log(probability(True, *pair) / probability(False, *pair)) for pair in pairs}
+
+
+def random_secrets(text: str | None, log_ratios: dict, least_mean: float) -> list[tuple[str, int, int]]:
+    return [
+        ("random", *match.span())
+        for match in re.finditer("[A-Za-z0-9+/_-]{16,}", text or "")
+        if not re.fullmatch("AKIA[A-Z0-9]{14,}|[0-9a-f]+", match[0])
+        and np.mean([round(log_ratios[pair], 4) for pair in pairwise(match[0])]) >= least_mean
+    ]

@@ -1,14 +1,16 @@
 import os
+import random
 from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
 
+from orderlens.llm import bpe
 from orderlens.llm.bpe import Tokenizer, read_ranks
-from orderlens.llm.queries import VOCABULARY_FILE
+from orderlens.llm.queries import VOCABULARY_FILE, multilingual_tokenizer
 from orderlens.sources.tables import small_table
 from tests.llm.brute_force import library_encoding
-from tests.llm.rows import documents, odd_rows
+from tests.llm.rows import documents, odd_rows, one_block, prose, with_peak_bytes
 from tests.support import final_plan, values
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -31,6 +33,23 @@ def test_odd_rows_get_the_ids_of_the_tiktoken_library_with_offsets_and_decode_ag
         assert row.token_offsets == list(accumulate(map(len, encoding.decode_tokens_bytes(ids)), initial=0))[:-1]
 
 
+def test_a_long_text_has_the_same_ids_wherever_its_stretches_end(monkeypatch):
+    tokenizer, chooser = multilingual_tokenizer(), random.Random(0)
+    marks = [" ", "  ", "\n", "\u3000", "'", "'ll", "'s", "r", "e", "é", "中", "😀", "1", "!", "long" * 20]
+    text = "".join(chooser.choices(marks, k=1500))
+    for stretch_bytes in (5, 16, 23):
+        monkeypatch.setattr(bpe, "BLOCK_BYTES", stretch_bytes)
+        assert tokenizer._encode(one_block(text))[0].tolist() == library_encoding().encode_ordinary(text)
+
+
+def test_a_text_of_64_megabytes_needs_memory_for_little_but_its_ids():
+    tokenizer, passage = multilingual_tokenizer(), " " + prose(1, 1000)
+    block = one_block(passage * 10_600)
+    (ids, _), peak = with_peak_bytes(lambda: tokenizer._encode(block))
+    assert (ids.reshape(10_600, -1) == library_encoding().encode_ordinary(passage)).all()
+    assert len(block.data) > 64 << 20 and peak < 2 * ids.nbytes + (32 << 20)
+
+
 def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it(spark, toy):
     encoded = toy.encode(documents(spark, [(1, "xyz"), (2, "xyzab")]))
     assert values(encoded, "doc_id", "token_ids") == [(1, [300]), (2, [*b"xyz", 256])]

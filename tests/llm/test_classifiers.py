@@ -1,13 +1,17 @@
 """The quality network and the language model, on labelled texts that are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
+from orderlens.llm import language_id
 from orderlens.llm.corpus import bounded_sample
-from orderlens.llm.language_id import UNDETERMINED, train_language_model
+from orderlens.llm.language_id import SMOOTHING, UNDETERMINED, train_language_model
 from orderlens.llm.quality import train_quality_model
 from orderlens.sources.tables import small_table
-from tests.llm.rows import documents, odd_rows, prose
+from tests.llm import brute_force
+from tests.llm.rows import ODD_TEXTS, documents, odd_rows, one_block, prose, with_peak_bytes
 from tests.support import values
 
 LANGUAGES = {"aa": ("th", "an", "ing", "er"), "bb": ("sch", "ung", "ä", "er"), "cc": ("ни", "ко", "ст", "ов")}
@@ -52,12 +56,14 @@ def test_without_both_labels_every_text_scores_the_prior(spark, known, prior):
     assert model.keep_good(documents(spark, [])).collect() == []
 
 
-def test_a_sample_keeps_both_bounds_and_whole_texts_under_any_split(spark):
+def test_a_sample_keeps_both_bounds_and_whole_texts_of_any_length_under_any_split(spark):
     docs = documents(spark, [(number, "x" * (10 if number % 10 else 500)) for number in range(200)])
     ids = docs.select("doc_id")
     assert bounded_sample(docs, ids, 7, 10**6).count() == 7
-    first, second = (values(bounded_sample(rows, ids, 100, 305)) for rows in (docs, docs.repartition(5)))
-    assert first == second and [text for _, text in first] == ["x" * 10] * 30
+    first, second = (bounded_sample(rows, ids, 100, 500).collect() for rows in (docs, docs.repartition(5)))
+    lengths = [len(text) for _, text in first]
+    assert first == second and set(lengths) == {10, 500} and 450 < sum(min(length, 50) for length in lengths) <= 500
+    assert values(bounded_sample(docs, ids.where("doc_id % 10 = 0"), 100, 100), "text") == ["x" * 500] * 10
 
 
 def test_a_much_repeated_id_takes_one_place_in_a_sample(spark):
@@ -88,11 +94,32 @@ def test_unseen_texts_get_their_language_and_letterless_ones_none(spark, labelle
     assert values(model.predict(documents(spark, [(1, None)])), "lang_pred") == [UNDETERMINED]
 
 
-def test_the_matrix_holds_distributions_and_stays_within_its_bound(labelled):
-    matrix = train_language_model(labelled, max_model_bytes=100_000).log_probabilities
-    assert matrix.shape == (3, 4096) and np.exp(matrix).sum(axis=1) == pytest.approx(1)
-    with pytest.raises(ValueError, match="over 2 values"):
-        train_language_model(labelled, max_model_bytes=20_000)
+def test_stray_labels_change_no_other_row_of_the_matrix_and_cost_only_their_own_cells(spark, labelled):
+    stray = documents(spark, [(number, "ab", f"stray {number}") for number in range(300)], ", lang string")
+    clean, dirty = train_language_model(labelled), train_language_model(labelled.union(stray))
+    assert len(dirty.languages) == 303 and dirty.bucket_bits == clean.bucket_bits
+    assert dirty.log_gains[: clean.offsets[-1]].tolist() == clean.log_gains.tolist()
+    assert len(dirty.buckets) == len(clean.buckets) + 300 * len(brute_force.ngram_buckets("ab"))
+    beyond_unseen = np.add.reduceat(np.expm1(dirty.log_gains), dirty.offsets[:-1])
+    assert SMOOTHING * (1 + beyond_unseen / 2**dirty.bucket_bits) == pytest.approx(1)
+    with pytest.raises(ValueError, match="raise max_model_bytes"):
+        train_language_model(labelled, max_model_bytes=1000)
+
+
+def test_a_long_text_is_counted_whole_in_stretches_and_in_bounded_memory(monkeypatch):
+    def counted(block) -> Counter:
+        _, buckets, counts = hasher.count(block)
+        return Counter(dict(zip(buckets.tolist(), counts.tolist(), strict=True)))
+
+    hasher, block = language_id.NgramHasher(language_id.BUCKET_BITS), one_block("né, " * (13 << 20))
+    once, twice = (Counter(brute_force.ngram_buckets("né, " * times)) for times in (1, 2))
+    found, peak = with_peak_bytes(lambda: counted(block))
+    assert found == {bucket: once[bucket] + (twice[bucket] - once[bucket]) * ((13 << 20) - 1) for bucket in twice}
+    assert peak < 24 << 20 < 64 << 20 < len(block.data)
+
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 3)
+    for text in [prose(1, 9, LANGUAGES["cc"]), " a  b... 中😀文", *ODD_TEXTS[1:]]:
+        assert counted(one_block(text)) == Counter(brute_force.ngram_buckets(text))
 
 
 def test_a_tie_goes_to_the_first_language_and_nothing_learned_to_none(spark):
