@@ -8,7 +8,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from orderlens.llm import queries
+from orderlens.llm import queries, secret_scan
+from orderlens.llm.corpus import read_corpus_table
+from orderlens.llm.url_filter import Vocabulary
 from orderlens.sql_definitions import sql_definition
 from tests.llm import brute_force
 from tests.llm.brute_force import digest
@@ -61,9 +63,26 @@ def test_benchmark_overlap(rows_of, small, texts):
     assert_same_rows(rows_of(queries.benchmark_overlap), expected)
 
 
-def test_url_verdicts_use_every_rule(rows_of):
+def test_url_verdicts(rows_of, small):
     rows = rows_of(queries.url_verdicts)
     assert {row.rule for row in rows} == {None, *(rule.host + rule.path for rule in queries.URL_RULES)}
+    known = queries.URL_RULES, Vocabulary().strict, Vocabulary().soft
+    pages = stored(small, "pages", "page_id", "url")
+    assert_same_rows(rows, [(page_id, *brute_force.url_verdict(url, *known)) for page_id, url in pages])
+
+
+def test_quality_scores_are_those_of_a_plain_forward_pass(spark, rows_of, small, texts):
+    weights = queries.corpus_quality_model(spark, small).weights
+    expected = {doc_id: brute_force.quality_score(weights, text) for doc_id, text in texts}
+    assert {row.doc_id: row.score for row in rows_of(queries.quality_scores)} == pytest.approx(expected, abs=1e-5)
+
+
+def test_language_predictions_are_those_of_plain_naive_bayes(rows_of, small):
+    ids, texts, languages = zip(*stored(small, "documents", "doc_id", "text", "lang"), strict=True)
+    rows = {row.doc_id: row for row in rows_of(queries.language_predictions)}
+    known = [None if rows[doc_id].held_out else language for doc_id, language in zip(ids, languages, strict=True)]
+    for doc_id, expected in zip(ids, brute_force.naive_bayes(texts, known), strict=True):
+        assert rows[doc_id][2:] == pytest.approx(expected)
 
 
 def test_quality_is_right_on_held_out_labels(rows_of, small, texts):
@@ -99,14 +118,18 @@ def test_near_duplicate_components(rows_of, texts):
     assert_same_rows(rows_of(queries.near_duplicate_components), expected)
 
 
-def test_secret_findings(rows_of, texts):
+def test_secret_findings(spark, rows_of, small, texts):
+    samples = secret_scan.label_tokens(read_corpus_table(spark, small, "documents")).toArrow().to_pydict()
+    shares = secret_scan.CHARACTER_SHARE, secret_scan.CLASS_SHARE, secret_scan.UNIFORM_SHARE
+    log_ratios = brute_force.markov_log_ratios(zip(*samples.values(), strict=True), shares)
     rows = {row.doc_id: row for row in rows_of(queries.secret_findings)}
     added = 0
     for doc_id, text in texts:
         spans, row = brute_force.pattern_secrets(text), rows.pop(doc_id)
         kinds, listed = [kind for kind, _, _ in spans], [":".join(map(str, span)) for span in spans]
         assert row[1:5] == (*map(kinds.count, brute_force.SECRET_PATTERNS), digest(",".join(listed)))
-        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == listed
+        all_spans = spans + brute_force.random_secrets(text, log_ratios, secret_scan.MIN_LOG_RATIO)
+        assert row.spans == ",".join(":".join(map(str, span)) for span in sorted(all_spans, key=lambda span: span[1]))
         added += bool(row.spans) and not spans
     assert not rows and added <= len(texts) // 200
 
