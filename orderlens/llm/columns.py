@@ -19,7 +19,7 @@ ROW_KEY = ("doc_id", "text_hash")
 
 
 def row_key() -> list[Column]:
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
+    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def utf8_bytes(text: str = "text") -> Column:

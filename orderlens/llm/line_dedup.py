@@ -119,6 +119,7 @@ class LineIndex:
     """One version of the index. An update returns the next version and leaves this one usable.
 
     Rows with the same ``doc_id``, null included, are one document, so inserting a document twice changes nothing.
+    Ids may be of any type; an empty index takes that of the first documents.
     """
 
     references: DataFrame
@@ -158,9 +159,10 @@ class LineIndex:
 
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of ``docs`` (doc_id, text) too. To change a document, delete it first."""
-        offered = docs.select(F.col("doc_id").cast("long"), _distinct_keys())
-        added = cut_lineage(offered.subtract(self.references))
-        return self._updated(self.references.union(added), added, +1)
+        offered = docs.select("doc_id", _distinct_keys())
+        known = offered.limit(0) if self.references.isEmpty() else self.references
+        added = cut_lineage(offered.subtract(known))
+        return self._updated(known.union(added), added, +1)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Forget the documents with the ``doc_id`` values of ``docs``. Unknown ids are ignored."""
@@ -247,6 +249,6 @@ class LineIndex:
         """Each distinct key visits its shard once; the confirmed ones are joined back with the hot ones salted."""
         with staging(docs.sparkSession, "line-dedup") as stage:
             keys = stage(docs.select(*row_key(), _distinct_keys()))
-            confirmed = self._filter_hits(keys).join(self.common_keys(), "key", "semi").withColumn("common", F.lit(True))
-            marked = join_salted(keys, stage(confirmed), ["key"], spread_by="doc_id")
+            confirmed = self._filter_hits(keys).join(self.common_keys(), "key", "semi")
+            marked = join_salted(keys, stage(confirmed.withColumn("common", F.lit(True))), ["key"], spread_by="doc_id")
             return cut_lineage(marked.where("common").groupBy(*ROW_KEY).agg(F.collect_set("key").alias("finding")))

@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderlens.llm.columns import ROW_KEY, row_key, utf8_bytes, with_fields, with_findings
 from orderlens.llm.kernels.anchors import AnchorRuns, anchor_runs
@@ -221,6 +222,9 @@ def _run_round(steps: _Round, passages: DataFrame) -> DataFrame:
 def _first_passages(docs: DataFrame, window_bytes: int) -> DataFrame:
     """The texts in pieces that overlap by just enough for each window to lie in exactly one."""
     texts = docs.select(*row_key(), utf8_bytes().alias("bytes"))
+    if not isinstance(texts.schema[0].dataType, IntegralType):
+        raise TypeError("doc_id decides which document is the earlier one, and must be an integer; number them first")
+    texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = texts.where(f"doc_id IS NOT NULL AND length(bytes) >= {window_bytes}")
     pieces = texts.selectExpr("*", f"explode(sequence(0L, length(bytes) - {window_bytes}, {PASSAGE_BYTES})) AS start")
     piece = f"substring(bytes, start + 1, {PASSAGE_BYTES + window_bytes - 1}) AS bytes"
@@ -266,7 +270,8 @@ def remove_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES, group_byte
 
     Adds the ``kept`` bytes, which may end inside a character, and the maximal ``removed`` byte spans. Windows are
     judged on the input and never span two documents. Repeats within a document, or between rows with the same id,
-    stay. A null text is empty, and a row with a null id neither loses bytes nor causes others to.
+    stay. A null text is empty, and a row with a null id neither loses bytes nor causes others to. Ids that are not
+    integers are refused.
     """
     marked, spans = with_findings(docs, repeated_spans(docs, window_bytes, group_bytes))
     return with_fields(marked, cut_spans(F.col(spans)), ["kept", "removed"]).drop(spans)
