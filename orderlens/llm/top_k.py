@@ -87,7 +87,8 @@ def _exact_scores(queries: _Block, rows: np.ndarray, candidates: _Block, columns
         scores[some] = np.einsum("ij,ij->i", queries.vectors[rows[some]], candidates.vectors[columns[some]])
     for pair in np.flatnonzero(queries.norms[rows] * candidates.norms[columns] > LONGS.max / 2):
         unbounded = queries.vectors[rows[pair]].astype(object) @ candidates.vectors[columns[pair]].astype(object)
-        scores[pair] = min(max(unbounded, LONGS.min), LONGS.max)
+        if unbounded != int(scores[pair]):
+            raise OverflowError(f"the inner product {unbounded} does not fit 64 bits; scale the vectors down")
     return scores
 
 
@@ -134,7 +135,7 @@ def top_k_inner_products(
 
     Both tables have ``vec_id`` and an integer ``vector``. A candidate with the query's own id is left out, and ties go
     to the smaller id. Rows with a null id, vector or component take no part, and rows that share an id count once,
-    with the least vector. A shorter vector is filled with zeros, and a score beyond 64 bits is the nearest long.
+    with the least vector. A shorter vector is filled with zeros, and a score beyond 64 bits fails the search.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from orderlens.llm import top_k
@@ -37,20 +38,26 @@ def test_results_are_exact_with_ties_and_ragged_vectors(spark, block_components)
 
 
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
-    huge = 2**62 + 1
+    huge = 2**61 - 1
     rows = vectors(spark, [(1, [1]), (1, [1]), (1, [5]), (2, [huge]), (3, [-4]), (None, [9]), (4, None), (5, [None])])
     assert values(top_k_inner_products(rows, rows)) == [
         (1, 1, 2, huge),
         (1, 2, 3, -4),
         (2, 1, 1, huge),
-        (2, 2, 3, -(2**63)),
+        (2, 2, 3, -4 * huge),
         (3, 1, 1, -4),
-        (3, 2, 2, -(2**63)),
+        (3, 2, 2, -4 * huge),
     ]
     nothing = vectors(spark, [])
     assert top_k_inner_products(rows, nothing).collect() == top_k_inner_products(nothing, rows).collect() == []
 
 
+def test_a_score_beyond_64_bits_fails_instead_of_tying(spark):
+    rows = vectors(spark, [(1, [2**62]), (2, [2]), (3, [3])])
+    with pytest.raises(PythonException, match="does not fit 64 bits"):
+        top_k_inner_products(rows, rows).collect()
+
+
 def test_an_id_on_a_third_of_the_rows_reaches_its_block_once(spark, monkeypatch):
     rows, read_block = random_walks(400, 16), top_k._read_block
 
