@@ -25,8 +25,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: PathLike)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Take out the lines that ten or more of these documents have. Every row stays, with ``n_chars`` up to date."""
-    cleaned = LineIndex.empty(spark).insert(docs).clean(docs)
+    """Take out the lines that ten or more different documents have, and drop those left with nothing but white space.
+
+    Copies and near copies count as one document here. Otherwise every line of a much-copied text would be common, and
+    no whole copy would reach the next stage. A null text goes too, and ``n_chars`` is brought up to date.
+    """
+    cleaned = LineIndex.empty(spark).insert(drop_near_duplicates(docs)).clean(docs)
+    # Unlike a filter, a generator does not make Spark clean each text a second time.
+    cleaned = cleaned.withColumn("text", F.explode(F.when(F.col("text").rlike(r"\S"), F.array("text"))))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -41,9 +47,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: PathLike)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: PathLike) -> DataFrame:
-    """Replace each text by ``n_tokens`` and its ``token_ids``, and note whether they decode to it. Null has none."""
-    tokens = multilingual_tokenizer().encode(docs, ["n_tokens", "token_ids", "decoded"])
-    return tokens.withColumn("round_trip_ok", F.col("decoded") == utf8_bytes()).drop("text", "decoded")
+    """Replace each text by ``n_tokens``, its ``token_ids`` and ``round_trip_ok``, whether they decode to it.
+
+    A null text has no tokens. Columns with those three names are replaced, and all others stay.
+    """
+    whole_rows = docs.select(F.struct("*").alias("row"), "text")
+    tokens = multilingual_tokenizer().encode(whole_rows, ["n_tokens", "token_ids", "decoded"])
+    row = F.col("row").withField("n_tokens", F.col("n_tokens")).withField("token_ids", F.col("token_ids"))
+    row = row.withField("round_trip_ok", F.col("decoded") == utf8_bytes()).dropFields("text")
+    return tokens.select(row.alias("row")).select("row.*")
 
 
 STAGES = [
