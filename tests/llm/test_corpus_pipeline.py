@@ -8,10 +8,10 @@ import corpus_pipeline
 from orderlens.llm.corpus import read_corpus_table
 from orderlens.sources.tables import write_table
 from tests.llm import brute_force
-from tests.llm.rows import documents, odd_rows
-from tests.support import values
+from tests.llm.rows import CLASHING_COLUMNS, documents, odd_rows
+from tests.support import assert_same_rows, side_by_side, values
 
-JUNK, COPY, LEAK, FIRST_WITH_FOOTER = 5000, 5001, 5002, 5010
+JUNK, COPY, LEAK, FOOTER_ONLY, FIRST_WITH_FOOTER, FIRST_OF_MANY_COPIES = 5000, 5001, 5002, 5003, 5010, 5100
 
 
 @pytest.fixture(scope="module")
@@ -19,11 +19,11 @@ def clean_texts(spark, small) -> list[str]:
     """Good texts on one line each, which share nothing with the tiny corpus or the benchmark."""
     docs, labels = (read_corpus_table(spark, small, name) for name in ("documents", "labels"))
     good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 1000").select("text").distinct()
-    return [" ".join(reversed(text.split())) for text in values(good)[::15][:13]]
+    return [" ".join(reversed(text.split())) for text in values(good)[::15][:14]]
 
 
 def test_each_stage_removes_its_planted_case_and_keeps_clean_documents(spark, tiny, clean_texts, tmp_path):
-    original, around_leak, spoilt, *others = clean_texts
+    original, around_leak, spoilt, *others, much_copied = clean_texts
     question = values(read_corpus_table(spark, tiny, "benchmark"), "text")[0]
     planted = [
         (4999, original),
@@ -31,6 +31,8 @@ def test_each_stage_removes_its_planted_case_and_keeps_clean_documents(spark, ti
         (COPY, f"{original}\nAll rights reserved"),
         (LEAK, f"{around_leak} {question}"),
         *enumerate((f"{text}\nAll rights reserved" for text in others), FIRST_WITH_FOOTER),
+        (FOOTER_ONLY, "All rights reserved\n"),
+        *enumerate([much_copied] * 25, FIRST_OF_MANY_COPIES),
     ]
     sample = read_corpus_table(spark, tiny, "documents")
     corpus = tmp_path / "corpus"
@@ -41,7 +43,8 @@ def test_each_stage_removes_its_planted_case_and_keeps_clean_documents(spark, ti
     rows = corpus_pipeline.run(spark, corpus, tmp_path / "out").collect()
     decode = brute_force.library_encoding().decode
     kept = {row.doc_id: decode(row.token_ids) for row in rows}
-    assert not kept.keys() & {JUNK, COPY, LEAK}
+    assert not kept.keys() & {JUNK, COPY, LEAK, FOOTER_ONLY} and all(kept.values())
+    assert [doc_id for doc_id, text in kept.items() if text == much_copied] == [FIRST_OF_MANY_COPIES]
     assert kept[4999] == original and [kept[FIRST_WITH_FOOTER + number] for number in range(10)] == others
     assert all(row.round_trip_ok and (row.n_chars or 0) == len(decode(row.token_ids)) for row in rows)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("corpus-stages-*"))
@@ -52,3 +55,17 @@ def test_every_stage_takes_an_empty_table_and_all_but_the_last_keep_its_columns(
     results = [stage(spark, nothing, tiny) for _, stage in corpus_pipeline.STAGES]
     assert all(result.collect() == [] for result in results)
     assert [result.dtypes for result in results[:-1]] == [nothing.dtypes] * 4
+
+
+def test_every_stage_takes_odd_rows_and_leaves_clashing_columns_alone(spark, tiny):
+    rows, stages = odd_rows(), dict(corpus_pipeline.STAGES)
+    outcomes = side_by_side(lambda name: stages[name](spark, documents(spark, rows), tiny).collect(), stages)
+    results = [outcome.result() for outcome in outcomes.values()]
+    assert all(row[name] == "theirs" for own in results for row in own for name in set(CLASHING_COLUMNS) - {"n_tokens"})
+    good, with_lines, unique, clean = ([row[:2] for row in own] for own in results[:-1])
+    assert good and all(good.count(row) == rows.count(row) for row in good)
+    assert_same_rows(with_lines, [row for row in rows if (row[1] or "").strip(brute_force.WHITE_SPACE)])
+    assert sorted(brute_force.simhash(text) for _, text in unique) == sorted({brute_force.simhash(t) for _, t in rows})
+    assert_same_rows(clean, rows)
+    encoded = [(doc_id, brute_force.library_encoding().encode_ordinary(text or ""), True) for doc_id, text in rows]
+    assert_same_rows([(row.doc_id, row.token_ids, row.round_trip_ok) for row in results[-1]], encoded)
