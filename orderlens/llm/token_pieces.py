@@ -1,13 +1,14 @@
 """Tokenising documents with a byte-level BPE file of the tokenizers library, and cutting the long ones into pieces.
 
-Such a tokenizer never joins white space to a preceding character that is none, so a text's ids are those of its
-words in turn, each word taken with the white space before it. A task asks the library only for words that it has
-not seen yet, which in prose are few. There is no shuffle.
+Such a tokenizer never joins white space to a preceding character that is none, nor punctuation to a preceding letter.
+A text's ids are therefore those of its words in turn, each word taken with the white space before it. A worker asks
+the library only for words that it has not seen yet, which in prose are few. There is no shuffle.
 """
 
 import json
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,12 @@ CACHE_BYTES = 96 << 20
 CACHE_ENTRY_BYTES = 130
 
 SPACES = frozenset(map(chr, WHITE_SPACE))
+PUNCTUATION = ",.:;!?"
+_IS_PUNCTUATION, _IS_LETTER = (np.isin(np.arange(256), list(own.encode())) for own in (PUNCTUATION, ascii_letters))
 
 
 def _word_starts(data: np.ndarray, first: int, end: int) -> np.ndarray:
-    """The blanks and line feeds from ``first`` up to ``end`` that follow a character other than white space."""
+    """From ``first`` up to ``end``: the blanks and line feeds after no white space, and the punctuation after A-Z."""
     window = data[first:end]
     starts = first + np.flatnonzero((window == ord(" ")) | (window == ord("\n")))
     preceding, follows_space = np.zeros(len(starts), np.int32), np.zeros(len(starts), bool)
@@ -40,11 +43,12 @@ def _word_starts(data: np.ndarray, first: int, end: int) -> np.ndarray:
         preceding |= data.take(starts - length, mode="clip").astype(np.int32) << 8 * (length - 1)
         spaces = [int.from_bytes(space, "big") for space in map(str.encode, SPACES) if len(space) == length]
         follows_space |= np.isin(preceding, spaces)
-    return starts[~follows_space]
+    marks = first + np.flatnonzero(_IS_PUNCTUATION[window])
+    return np.append(starts[~follows_space], marks[_IS_LETTER[data[marks - 1]]])
 
 
 class WordEncoder:
-    """One task's tokenizer, and the packed ids of the words it has seen. It forgets them when they outgrow a budget."""
+    """A tokenizer, and the packed ids of as many words that it has seen as fit a budget."""
 
     def __init__(self, definition: str, special_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -74,8 +78,10 @@ class WordEncoder:
         return np.concatenate(parts), id_offsets
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+        # The words that turned up last are the rarest, so they are the first to be forgotten.
+        while self._bytes > CACHE_BYTES:
+            word, ids = self._known.popitem()
+            self._bytes -= CACHE_ENTRY_BYTES + len(word) + len(ids)
         known = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
         missing = words.filter(known.is_null()).to_numpy(zero_copy_only=False).tolist()
         for some in slices_within(offsets_of(list(map(len, missing))), WORD_BYTES_AT_ONCE):
@@ -93,7 +99,7 @@ class WordEncoder:
         word_offsets = offsets_of([len(text.encode()) for text in (*joinable, *texts.values())])
         packed = binary_array(ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), word_offsets))
         self._known.update(zip((*inner, *texts), packed.to_numpy(zero_copy_only=False), strict=True))
-        self._bytes += CACHE_ENTRY_BYTES * len(words) + word_offsets[-1] + ids.nbytes
+        self._bytes += CACHE_ENTRY_BYTES * len(words) + sum(map(len, words)) + ids.nbytes
 
 
 def read_tokenizer_definition(path: PathLike) -> str:
@@ -103,7 +109,7 @@ def read_tokenizer_definition(path: PathLike) -> str:
     split = parts["pre_tokenizer"] or {}
     is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     reach_across = [
-        token["lstrip"] or token["rstrip"] or not SPACES.isdisjoint(token["content"])
+        token["lstrip"] or token["rstrip"] or not SPACES.union(PUNCTUATION).isdisjoint(token["content"])
         for token in parts["added_tokens"]
     ]
     if parts["normalizer"] or not is_plain or any(reach_across):
@@ -137,13 +143,16 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("a piece must hold at least one token")
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder that it has put there.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = WordEncoder(kept["definition"], special_as_text)
         for batch in batches:
-            encoder = encoder or WordEncoder(definition, special_as_text)
             for block in text_blocks(batch["text"], BLOCK_BYTES):
-                ids, offsets = encoder.encode(block)
+                ids, offsets = kept["encoder"].encode(block)
                 ids = np.insert(ids, offsets[1:], end_id)
                 document, columns = _cut(ids, offsets + np.arange(len(offsets)), max_tokens)
                 yield pa.record_batch({"doc_id": batch["doc_id"][block.rows].take(document), **columns})
