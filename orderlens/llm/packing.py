@@ -7,13 +7,13 @@ rank among those of its length, and takes the planned slot with that length and
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookups import broadcast_if_small
 from orderlens.session import slice_count
 from orderlens.sources.tables import small_table
 from orderlens.sources.workspace import cut_lineage
@@ -67,31 +67,39 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add ``rank``, from 0 by ``ticket``. A length is sliced by as many leading bits of that as its share calls for."""
+    spark = pieces.sparkSession
+    per_slice = sum(histogram.values()) // slice_count(spark) + 1
+    unused_bits = [(length, 63 - (count // per_slice).bit_length()) for length, count in histogram.items()]
+    sliced = pieces.join(F.broadcast(small_table(spark, unused_bits, "length long, unused_bits int")), "length")
+    sliced = sliced.withColumn("slice", F.expr("shiftrightunsigned(ticket, unused_bits)"))
+
+    ranked_so_far, starts = Counter(), []
+    for length, own_slice, count in sorted(sliced.groupBy("length", "slice").count().collect()):
+        starts.append((length, own_slice, ranked_so_far[length]))
+        ranked_so_far[length] += count
+    starts = F.broadcast(small_table(spark, starts, "length long, slice long, before_slice long"))
+    in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("ticket", "row.doc_id", "row.piece"))
+    return sliced.join(starts, ["length", "slice"]).withColumn("rank", F.col("before_slice") + in_slice - 1)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add to ``pieces`` (doc_id, piece, length) a ``sequence_id`` and an ``offset`` in it, both gapless from 0.
 
     No sequence holds more than ``capacity`` tokens. Every row takes a slot of its own, a repeated one too, and ids may
     be null or of any type. Distinct rows get the same slots however they are split and whatever the cluster's size.
 
-    The pieces are stored once and shuffled once, with all their columns. Those of one length are ranked in slices,
-    each starting from the count of the slices before it, so that the many full pieces never meet in one task. The
-    plan, which the capacity bounds, is broadcast.
+    The pieces are stored once and shuffled once, with all their columns. A common length is ranked in slices, each
+    starting from the count of the slices before it, so that the many full pieces never meet in one task. Only the
+    plan and those counts, which the capacity and the number of tasks bound, are collected and broadcast.
     """
     spark = pieces.sparkSession
-    bits = slice_count(spark).bit_length() - 1
     ticket = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 1).alias("ticket")
-    keyed = pieces.select(F.col("length").cast("long"), ticket, F.struct("*").alias("row"))
-    stored = cut_lineage(keyed).withColumn("slice", F.shiftrightunsigned("ticket", 63 - bits))
-
-    counts = cut_lineage(stored.groupBy("length", "slice").count())
-    histogram = dict(counts.groupBy("length").sum("count").take(capacity + 1))
+    stored = cut_lineage(pieces.select(F.col("length").cast("long"), ticket, F.struct("*").alias("row")))
+    histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     plan = small_table(spark, plan_slots(histogram, capacity), ", ".join(f"{name} long" for name in Slots._fields))
-
-    up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    starts = counts.select("length", "slice", (up_to_slice - F.col("count")).alias("before_slice"))
-    in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("ticket", "row.doc_id", "row.piece"))
-    ranked = stored.withColumn("in_slice", in_slice).join(broadcast_if_small(starts), ["length", "slice"])
-    offered = ranked.withColumn("rank", F.expr("before_slice + in_slice - 1")).join(F.broadcast(plan), "length")
+    offered = _ranked_within_length(stored, histogram).join(F.broadcast(plan), "length")
     placed = offered.where("rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
     offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
