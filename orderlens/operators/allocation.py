@@ -143,7 +143,8 @@ def planned_while_rationed() -> Column:
 
 def flag_allocation_weeks(lines: DataFrame, products: DataFrame, allocation: DataFrame) -> DataFrame:
     """Add to history lines their ``parent_code`` and ``plan_week``, and whether that was ``parent_on_allocation``."""
-    families = store_measured(attach_rationed_weeks(products.select("material", "material_parent_cd"), allocation))
-    linked = join_salted(lines, families.withColumnRenamed("material_parent_cd", "parent_code"), ["material"])
+    families = attach_rationed_weeks(products.select("material", "material_parent_cd"), allocation)
+    families = store_measured(families.withColumnRenamed("material_parent_cd", "parent_code"))
+    linked = join_salted(lines, families, ["material"])
     flags = {"plan_week": week_of("fst_plan_gi_dt"), "parent_on_allocation": planned_while_rationed()}
     return linked.withColumns(flags).drop("rationed_weeks")

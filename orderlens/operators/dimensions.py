@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.lookups import join_each_salted, join_salted
+from orderlens.operators.lookups import Lookup, join_each_salted, join_salted
 
 FAMILY_ATTRIBUTES = ("material_parent_desc", "each_upc", "case_upc", "gbu", "franchise", "brand")
 
@@ -53,20 +53,19 @@ def site_attributes(locations: DataFrame) -> DataFrame:
 
 def join_dimensions(
     lines: DataFrame,
-    products: DataFrame,
+    products: Lookup,
     customers: DataFrame,
     locations: DataFrame | None = None,
     *,
     feed: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each line's product, customer and optionally sites. An unknown key leaves nulls and drops no line.
+    """Add each line's product, customer and optionally its site. An unknown key leaves nulls and drops no line.
 
-    Hot keys are counted in the raw ``feed``, if the lines were derived from one.
+    One pass finds the hot keys of all of them, in the raw ``feed`` if the lines were derived from one.
     """
     dimensions = {"ship_to_num": customers, "material": products}
     if locations is not None:
-        sites, products = site_attributes(locations), with_factory_names(products, locations)
-        dimensions = {"plnt_cd": sites, "ship_to_num": customers, "material": products}
+        dimensions = {"plnt_cd": site_attributes(locations)} | dimensions
     return join_each_salted(lines, dimensions, feed)
 
 

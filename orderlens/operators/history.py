@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from orderlens.functions import codes
 from orderlens.functions.dates import add_days, date_label, week_of
 from orderlens.functions.numeric import clip, whole
-from orderlens.operators.dimensions import HISTORY_ATTRIBUTES, join_dimensions, lane_leads, name_attributes
+from orderlens.operators.dimensions import (
+    HISTORY_ATTRIBUTES,
+    join_dimensions,
+    lane_leads,
+    name_attributes,
+    with_factory_names,
+)
 from orderlens.operators.feed import current_lines
 from orderlens.operators.lookups import join_salted, store_measured
 from orderlens.operators.risk import attach_weekly_risk, risk_on
@@ -106,7 +112,7 @@ def order_history(
     """Every line of the feed, as its highest revision has it, gathered by the month of its plan date."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
     # A material can be rated without being in the catalog.
-    rated_products = store_measured(attach_weekly_risk(products, ratings, "full"))
+    rated_products = store_measured(attach_weekly_risk(with_factory_names(products, locations), ratings, "full"))
     lines = join_dimensions(lines, rated_products, customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
     lines = plan_dates(join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"]))

@@ -20,6 +20,7 @@ PRODUCT_IN_HISTORY = {
     "franchise": "regn_fran_desc",
     "category": "regn_cat_desc",
     "brand": "regn_brnd_desc",
+    "material_parent_cd": "NULL",
 }
 PRODUCT_IN_ORDER_BOOK = {
     "material_desc": "matl_shrt_desc",

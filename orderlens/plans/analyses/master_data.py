@@ -50,6 +50,7 @@ def enrich_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line, as last revised, with its product, customer and site attributes and reporting labels."""
     feed = read_table(spark, source, "order_feed").select("line_id", "revision", "material", "ship_to_num", "plnt_cd")
     products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
+    products = dimensions.with_factory_names(products, locations)
     lines = dimensions.join_dimensions(current_lines(feed), products, customers, locations, feed=feed)
     return dimensions.name_attributes(lines, dimensions.ORDER_BOOK_ATTRIBUTES | dimensions.HISTORY_ATTRIBUTES).select(
         "line_id",

@@ -149,7 +149,8 @@ def output_folder(spark: SparkSession, source: Source, output_dir: PathLike | No
 def _write(table: DataFrame, path: str) -> DataFrame:
     spark, rows = table.sparkSession, table.drop(MONTH)
     by_month = MONTH in table.columns
-    table.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path, "overwrite", MONTH if by_month else None)
+    writer = table.write.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
+    writer.parquet(path, "overwrite", MONTH if by_month else None)
     if by_month and not month_folders(spark, path):
         # Without rows there is no month, and so no file that tells the table's columns.
         rows.limit(0).write.parquet(path, "append")

@@ -130,7 +130,7 @@ def test_a_merge_keeps_the_historys_own_columns_and_a_rerun_exchanges_only_ids(s
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), actions(spark) as run:
         merge_order_updates(spark, source, tmp_path)
     exchanged = [columns for plan in run for columns in shuffled_columns(plan)]
-    assert set().union(*exchanged) & {*history.columns, *feed.columns} == {"line_id", "revision"}
+    assert set().union(*exchanged) & {*kept.columns, *feed.columns} == {"line_id", "origin", "revision"}
     assert merged_history(spark, tmp_path).last_batch() == last_batch
 
 

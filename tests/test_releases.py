@@ -1,6 +1,6 @@
 """Catalog releases: whatever step a replacement stops at, readers keep whole tables and a rerun completes it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
@@ -25,12 +25,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def catalog_changes(stop_at: int | None = None) -> Iterator[list[str]]:
+def catalog_changes(stop_at: int | None = None, before_each: Callable[[], None] = lambda: None) -> Iterator[list[str]]:
     """Record the statements that change the catalog, and fail from the one numbered ``stop_at`` on."""
     made, sql, create = [], SparkSession.sql, Catalog.createTable
 
     def record(statement: str) -> None:
         if statement.startswith(("ALTER", "CREATE", "DROP")):
+            before_each()
             if len(made) == stop_at:
                 raise Stopped
             made.append(statement)
@@ -41,9 +42,9 @@ def catalog_changes(stop_at: int | None = None) -> Iterator[list[str]]:
         yield made
 
 
-def publish(spark, namespace: str, folder, label: str) -> int:
+def publish(spark, namespace: str, folder, label: str, names=NAMES) -> int:
     """A release whose tables have the label as their only column, value and description."""
-    tables = {name: spark.range(1, numPartitions=1).select(F.lit(label).alias(label)) for name in NAMES}
+    tables = {name: spark.range(1, numPartitions=1).select(F.lit(label).alias(label)) for name in names}
     return publish_tables(spark, tables, namespace, folder, table_text=lambda _: label, column_text=lambda *_: label)
 
 
@@ -73,6 +74,21 @@ def test_a_stop_at_any_step_leaves_every_name_and_one_whole_release_and_a_rerun_
     assert labels(catalog_tables(spark, "stopped", release=1)) == ["r1", "r1"]
 
 
+def test_between_any_two_steps_all_nine_names_are_there_and_the_current_release_is_the_old_one(spark, tmp_path):
+    turned = []
+
+    def look() -> None:
+        shown = [rows.columns for rows in named_tables(spark, "nine", DATASET_TABLES).values()]
+        turned.append(shown.count(["new"]))
+        assert shown.count(["old"]) == 9 - turned[-1]
+        assert [rows.columns for rows in catalog_tables(spark, "nine").values()] == [["old"]] * 9
+
+    publish(spark, "nine", tmp_path, "old", DATASET_TABLES)
+    with catalog_changes(before_each=look):
+        publish(spark, "nine", tmp_path, "new", DATASET_TABLES)
+    assert set(turned) == set(range(10)) and labels(catalog_tables(spark, "nine")) == ["new"] * 9
+
+
 def test_a_stopped_release_gives_its_number_to_other_data_and_was_never_readable_by_it(spark, tmp_path):
     publish(spark, "retried", tmp_path, "first")
     with catalog_changes(stop_at=7), pytest.raises(Stopped):

@@ -15,7 +15,8 @@ from orderlens.plans.jobs import builds, history_copies, incidents, publishing,
 from orderlens.sources.catalog import catalog_tables
 from orderlens.sources.layouts import DATASET_TABLES, LAYOUTS
 from orderlens.sources.layouts.stock_columns import StockColumn, sites_among
-from orderlens.sources.tables import read_history, read_table, read_tables, row_counts, stored_path, table_names
+from orderlens.sources.months import month_folders
+from orderlens.sources.tables import read_table, read_tables, row_counts, stored_path, table_names
 from orderlens.synthesis.settings import Volume
 from tests.support import frame, side_by_side, table, thorough, values
 
@@ -23,11 +24,11 @@ from tests.support import frame, side_by_side, table, thorough, values
 RENAMED_SITES = {"VA27": "VA-27", "VE35": "va14", "XO52": "TOTAL"}
 SITES = ["TOTAL", "VA-27", "VA14", "va14"]
 
+FLAT_COPIES = [publishing.export_dataset_files, history_copies.lane_stratified_sample]
 COPYING_JOBS = [
-    publishing.export_dataset_files,
+    *FLAT_COPIES,
     incidents.apply_incident_overlays,
     incidents.overlay_late_week,
-    history_copies.lane_stratified_sample,
     validation.quarantine_invalid_history,
 ]
 
@@ -80,7 +81,7 @@ def test_stock_columns_can_be_planned_for_hundreds_of_sites(spark):
 
 
 @pytest.mark.parametrize("kind", ["built", "synthetic"])
-def test_a_period_needs_only_its_own_share_of_a_tables_files(request, kind):
+def test_a_period_needs_only_its_own_share_of_a_tables_files(spark, request, kind):
     periods = {
         "historical": ("fst_plan_gi_dt", last_month(AS_OF)),
         "allocation": ("calendar_dt", Period(AS_OF, AS_OF)),
@@ -116,7 +117,8 @@ def test_a_copying_job_loses_no_stored_column(spark, request, tmp_path, kind):
         outcome.result()
         copy = tmp_path / job.__name__
         assert "outcome" in stored_columns(spark, copy, "historical"), job.__name__
-        assert all("stored_month=202608" in file for file in read_history(spark, copy, last_month(AS_OF)).inputFiles())
+        by_month = bool(month_folders(spark, stored_path(spark, copy, "historical")))
+        assert by_month == (job not in FLAT_COPIES), job.__name__
         for name in set(table_names(spark, copy)) & set(DATASET_TABLES):
             columns = stored_columns(spark, folder, name)
             assert stored_columns(spark, copy, name)[: len(columns)] == columns, job.__name__
