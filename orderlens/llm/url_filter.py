@@ -1,10 +1,11 @@
 """Judging pages by their address: explicit rules first, and a weighted vocabulary where no rule fits.
 
-One Aho-Corasick pass finds all terms in an address, however many the vocabulary has. There is no shuffle.
+Rules are a table of any size, joined on the endings of each host in Spark's own functions. While it is small enough to
+broadcast there is no shuffle, and beyond that a hot host is salted. Only the addresses that no rule decides go on to
+one Aho-Corasick pass, which finds all terms however many the vocabulary has.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from orderlens.llm.columns import BROADCAST_BYTES, ascii_lower, with_fields
+from orderlens.llm.columns import BROADCAST_BYTES, ascii_lower, spare_name, with_fields
+from orderlens.operators.lookups import decoded_bytes, join_salted, store_observing
+from orderlens.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
+FINDINGS = "strict_terms array<string>, soft_terms array<string>, soft_weight double, verdict string"
 
 # The host and the path of an address.
 ADDRESS = r"://([^/?#]*)([^?#]*)"
@@ -58,28 +62,28 @@ class Vocabulary:
     min_soft_weight: float = 2.0
 
 
+def read_vocabulary(terms: DataFrame, max_bytes: int = BROADCAST_BYTES, **thresholds: float) -> Vocabulary:
+    """The vocabulary in a table of ``term``, ``is_strict`` and ``weight``. A repeated term takes its worst row.
+
+    Every task builds the automaton, so a table that is measured to exceed ``max_bytes`` is refused.
+    """
+    by_term = terms.where("term != ''").groupBy(F.lower("term").alias("term"))
+    distinct = by_term.agg(F.expr("bool_or(is_strict) AS is_strict"), F.expr("double(max(weight)) AS weight"))
+    if decoded_bytes(distinct) > max_bytes:
+        raise ValueError(f"the terms take over {max_bytes} bytes; list whole sites as rules, or raise max_bytes")
+    rows = distinct.collect()
+    soft = {term: weight for term, is_strict, weight in rows if weight is not None and not is_strict}
+    return Vocabulary([term for term, is_strict, _ in rows if is_strict], soft, **thresholds)
+
+
 class _Judge:
-    def __init__(self, rules: Sequence[Rule], vocabulary: Vocabulary):
-        self._rules_by_host = defaultdict(list)
-        for verdict, host, path in rules:
-            self._rules_by_host[host.lower()].append((verdict, path))
-        self._max_labels = max((host.count(".") + 1 for host in self._rules_by_host), default=0)
+    def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._terms = ahocorasick.Automaton()
         for term, weight in {**vocabulary.soft, **dict.fromkeys(vocabulary.strict, math.inf)}.items():
             self._terms.add_word(term.lower(), (term.lower(), weight))
         self._terms.make_automaton()
 
-    def _longest_rule(self, host: str, path: str) -> tuple[str | None, str | None]:
-        labels = host.rsplit(".", self._max_labels)
-        fitting = [
-            (domain + prefix, verdict)
-            for domain in (".".join(labels[first:]) for first in range(len(labels)))
-            for verdict, prefix in self._rules_by_host.get(domain, ())
-            if path.startswith(prefix)
-        ]
-        return max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK), default=(None, None))
-
     def _whole_terms(self, url: str) -> dict[str, float]:
         text = f" {unquote(url).lower()} "
         hits = self._terms.iter(text) if len(self._terms) else ()
@@ -89,42 +93,68 @@ class _Judge:
             if not text[last - len(term)].isalpha() and not text[last + 1 : last + 2].isalpha()
         }
 
-    def judge(self, url: str | None, host: str, path: str) -> tuple:
-        rule, verdict = self._longest_rule(host, path)
-        terms = self._whole_terms(url or "")
+    def judge(self, url: str) -> tuple:
+        terms = self._whole_terms(url) if url else {}
         strict = sorted(term for term, weight in terms.items() if weight == math.inf)
         soft = sorted(terms.keys() - strict)
         weight = math.fsum(terms[term] for term in soft)
         too_soft = len(soft) >= self._vocabulary.min_soft_terms and weight >= self._vocabulary.min_soft_weight
-        return rule, strict, soft, weight, verdict or (BLOCK if strict or too_soft else ALLOW)
+        return strict, soft, weight, BLOCK if strict or too_soft else ALLOW
+
 
+def _with_longest_rule(pages: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` a struct of the ``rule`` and ``verdict`` that fit each page's ``host`` and ``path`` best.
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary | None = None) -> DataFrame:
+    There is one join for each number of labels that the rules' hosts have.
+    """
+    ending, listed = spare_name(), spare_name()
+    named = rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").dropna(subset=["host", "path"])
+    precedence = f"length(host || path) AS length, verdict = '{BLOCK}' AS blocks"
+    ranked = f"struct({precedence}, host || path AS rule, verdict, path)"
+    by_host, seen = store_observing(
+        named.groupBy(F.col("host").alias(ending)).agg(F.expr(f"collect_set({ranked})").alias(listed)),
+        depths=F.collect_set(F.size(F.split(ending, "[.]"))),
+        malformed=F.count_if(F.exists(listed, lambda own: ~own["verdict"].isin(ALLOW, BLOCK).eqNullSafe(True))),
+    )
+    if seen["malformed"]:
+        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
+    pages = pages.withColumn(name, F.lit(None).cast(by_host.rows.schema[listed].dataType.elementType))
+    fitting = F.array_max(F.filter(listed, lambda own: F.startswith("path", own["path"])))
+    for depth in sorted(seen["depths"]):
+        pages = pages.withColumn(ending, F.substring_index("host", ".", -depth))
+        pages = join_salted(pages, by_host, [ending], spread_by="url", max_bytes=BROADCAST_BYTES)
+        pages = pages.withColumn(name, F.greatest(name, fitting)).drop(ending, listed)
+    return pages
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame | Sequence[Rule] = (), vocabulary: Vocabulary | None = None
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``strict_terms``, ``soft_terms``, ``soft_weight`` and ``verdict`` for ``url``.
 
     The host follows the first ``://`` and has A-Z lower-cased; a null address, or one without ``://``, has an empty
     host and path. The longest fitting rule decides, and of two equally long ones the blocking one. Without a rule the
     vocabulary decides. Its terms count anywhere in the percent-decoded address, in either case, unless a letter
     adjoins them: ``casino777`` holds ``casino``, but ``essex`` does not hold ``sex``. Each row stands alone.
+
+    ``rules`` may be a table of ``verdict``, ``host`` and ``path``, in which a null host or path fits nothing. A page
+    that a rule decides lists no terms.
     """
     vocabulary = vocabulary or Vocabulary()
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    spellings = [*vocabulary.strict, *vocabulary.soft, *(rule.host + rule.path for rule in rules)]
-    if sum(map(len, spellings)) > BROADCAST_BYTES:
-        raise ValueError(f"rules and terms go to every task, so they must stay within {BROADCAST_BYTES} bytes")
-    fields = StructType.fromDDL(
-        "rule string, strict_terms array<string>, soft_terms array<string>, soft_weight double, verdict string"
-    )
+    if not isinstance(rules, DataFrame):
+        rules = small_table(pages.sparkSession, rules, "verdict string, host string, path string").coalesce(1)
+    fields = StructType.fromDDL(FINDINGS)
     arrow_type = to_arrow_type(fields)
 
     @F.arrow_udf(fields)
-    def judge_addresses(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        judge = _Judge(rules, vocabulary).judge
-        for columns in batches:
-            yield pa.array(list(map(judge, *(column.to_pylist() for column in columns))), arrow_type)
+    def judge_addresses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = _Judge(vocabulary).judge
+        for urls in batches:
+            yield pa.array(list(map(judge, urls.to_pylist())), arrow_type)
 
-    url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
+    url, best = F.coalesce(F.make_valid_utf8("url"), F.lit("")), spare_name()
     host, path = (F.regexp_extract(url, ADDRESS, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
-    return with_fields(parsed, judge_addresses(url, "host", "path"), fields.names)
+    ruled = _with_longest_rule(pages.withColumns({"host": ascii_lower(host), "path": path}), rules, best)
+    judged = with_fields(ruled, judge_addresses(F.when(F.isnull(best), url).otherwise("")), fields.names)
+    decided = {"rule": F.col(best)["rule"], "verdict": F.coalesce(F.col(best)["verdict"], "verdict")}
+    return judged.withColumns(decided).drop(best)

@@ -3,9 +3,11 @@
 import pytest
 
 from orderlens.llm.queries import URL_RULES
-from orderlens.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls
+from orderlens.llm.url_filter import ALLOW, BLOCK, Rule, Vocabulary, judge_urls, read_vocabulary
 from orderlens.sources.tables import small_table
+from tests.llm import brute_force
 from tests.llm.rows import with_clashing_columns
+from tests.support import assert_same_rows, settings
 
 
 def judged(spark, urls, *arguments):
@@ -53,3 +55,19 @@ def test_a_vocabulary_and_rules_of_ones_own(spark):
     assert judged(spark, []) == []
     with pytest.raises(ValueError, match="verdict"):
         judged(spark, [], [Rule("maybe", "net")])
+
+
+def test_rules_and_terms_come_from_tables_and_rules_need_not_fit_a_broadcast(spark):
+    terms = [("Poker", False, 0.5), ("poker", None, 1.5), ("night", False, 0.5), ("warez", True, None), (None, True, 1)]
+    vocabulary = read_vocabulary(small_table(spark, terms, "term string, is_strict boolean, weight double"))
+    assert (vocabulary.strict, vocabulary.soft) == (["warez"], {"poker": 1.5, "night": 0.5})
+    rules = [(BLOCK if site % 2 else ALLOW, f"site{site}.example.net", f"/{site % 3}") for site in range(500)]
+    rules += [(BLOCK, "net", "/2"), rules[0]]
+    paths = ["poker-night", "warez", "poker"]
+    urls = [f"http://www.site{page % 2 * page}.example.net/{page % 4}/{paths[page % 3]}" for page in range(900)]
+    fit_nothing = [(BLOCK, None, "/"), (BLOCK, "net", None)]
+    table = small_table(spark, rules + fit_nothing, "verdict string, host string, path string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = judged(spark, urls, table, vocabulary)
+    expected = [brute_force.url_verdict(url, rules, vocabulary.strict, vocabulary.soft) for url in urls]
+    assert_same_rows([(row.host, row.path, row.rule, row.verdict) for row in rows], expected)
