@@ -116,4 +116,4 @@ def order_history(
     lines = join_dimensions(lines, rated_products, customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
     lines = plan_dates(join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"]))
-    return history_layout(settle_lines(flag_late_shipments(gathered_by_month(lines))))
+    return history_layout(settle_lines(flag_late_shipments(gathered_by_month(lines, feed))))

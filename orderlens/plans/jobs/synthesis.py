@@ -39,7 +39,7 @@ from orderlens.sources.tables import (
 from orderlens.sources.workspace import scratch_folder
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.hierarchies import accounts_of, expand_accounts, expand_families, families_of
-from orderlens.synthesis.history import as_history, draw_cut_reasons, draw_history_lines, with_weekly_series
+from orderlens.synthesis.history import draw_cut_reasons, draw_history, draw_history_lines, with_weekly_series
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines, with_current_risk
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import SCORES, draw_ratings, draw_risk_report
@@ -102,10 +102,9 @@ def synthesize_order_history(
     products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
     catalog = Catalog.of(with_weekly_series(products, read_ratings(spark, source)), customers, locations)
     count = Volume.for_catalog(catalog.products.size).history_lines if lines is None else lines
-    drawn = draw_history_lines(catalog, count, settings)
     if output_dir is not None:
-        _store(spark, source, output_dir, historical=in_month_folders(as_history(drawn, count, settings)))
-    return drawn.selectExpr(
+        _store(spark, source, output_dir, historical=in_month_folders(draw_history(catalog, count, settings)))
+    return draw_history_lines(catalog, count, settings).selectExpr(
         "line_id",
         "material",
         "ship_to_num",
@@ -225,7 +224,7 @@ def synthesize_dataset(
         if with_incidents:
             # Three incidents search the history by columns that are costly to draw. The other tables are searched
             # by their keys, which is cheaper than writing them twice.
-            drawn["historical"] = write_table(drawn["historical"], scratch, "historical")
+            drawn["historical"] = write_table(in_month_folders(drawn["historical"]), scratch, "historical")
             changed, incidents = apply_all(drawn, settings.as_of, settings.seed)
         drawn |= changed
         tables, _, outcomes = write_and_check(drawn | {"historical": in_month_folders(drawn["historical"])}, draft)

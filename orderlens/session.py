@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that holds a few months of history writes them side by side, instead of sorting its wide rows again.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Ten years of month folders are listed directly, which is faster than running a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every Column costs more than planning the wide tables does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Repeated jobs reuse their generated code, and no session has classes of its own to look for.

@@ -11,19 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import Period
+from orderlens.session import parallelism
 from orderlens.sources.folders import Folder, join
 
 PLAN_DATE = "fst_plan_gi_dt"
 MONTH = "stored_month"
 
 
-def gathered_by_month(lines: DataFrame) -> DataFrame:
+def gathered_by_month(lines: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
     """Lines in order of their plan date within tasks of few months each, so that a month gets few and large files.
 
     Adaptive execution sizes the tasks by the data: it splits a large month, that of undated lines too, and merges
-    small ones.
+    small ones. Lines that are ``read_from`` less than one file split would all end up in one task that way, to write
+    every month's file in turn, so their months are dealt out evenly instead.
     """
-    return in_month_folders(lines).hint("rebalance", MONTH).drop(MONTH).sortWithinPartitions(PLAN_DATE)
+    spark, marked = lines.sparkSession, in_month_folders(lines)
+    scan = (lines if read_from is None else read_from)._jdf.queryExecution().optimizedPlan()
+    if int(str(scan.stats().sizeInBytes())) < spark._jconf.filesMaxPartitionBytes():
+        dealt = marked.repartitionById(parallelism(spark), F.expr(f"12 * year({PLAN_DATE}) + month({PLAN_DATE})"))
+    else:
+        dealt = marked.hint("rebalance", MONTH)
+    return dealt.drop(MONTH).sortWithinPartitions(PLAN_DATE)
 
 
 def in_month_folders(history: DataFrame) -> DataFrame:

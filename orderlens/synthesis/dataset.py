@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
 from orderlens.session import run_concurrently
-from orderlens.synthesis.history import WEEKLY_SERIES, as_history, draw_history_lines, with_weekly_series
+from orderlens.synthesis.history import WEEKLY_SERIES, draw_history, with_weekly_series
 from orderlens.synthesis.lines import compiled_apart
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines, with_current_risk
 from orderlens.synthesis.populations import Catalog
@@ -35,15 +35,12 @@ def draw_facts(
     catalog = Catalog.of(rated, customers, locations)
     open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
 
-    def history() -> DataFrame:
-        return as_history(draw_history_lines(catalog, history_lines, settings), history_lines, settings)
-
     def order_book() -> DataFrame:
         lines = draw_open_lines(catalog.without(*WEEKLY_SERIES), open_lines, settings)
         return as_order_book(lines, open_lines, stock_sites(locations, sites), settings)
 
     wide_tables = {
-        "historical": history,
+        "historical": lambda: draw_history(catalog, history_lines, settings),
         "shipments": order_book,
         "allocation": lambda: draw_demand(runs, customers, settings),
         "vulnerability": lambda: compiled_apart(draw_risk_report(products, ratings, settings)),

@@ -7,11 +7,10 @@ from orderlens.functions import codes
 from orderlens.functions.dates import week_of
 from orderlens.functions.draws import Draws
 from orderlens.operators.allocation import attach_rationed_weeks, planned_while_rationed
-from orderlens.operators.grids import spread_by_date
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
-from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, task_count
+from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, spread_by_order_date
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
@@ -33,13 +32,13 @@ def with_weekly_series(products: DataFrame, ratings: DataFrame, allocation: Data
     return products if allocation is None else attach_rationed_weeks(products, allocation)
 
 
-def draw_history_lines(catalog: Catalog, count: int, settings: Settings) -> DataFrame:
+def draw_history_lines(catalog: Catalog, count: int, settings: Settings, by_date: bool = False) -> DataFrame:
     """Planned and settled lines with their product, customer and site, under the order feed's column names.
 
     The catalog's products come from ``with_weekly_series``. Without rationed weeks, ``parent_on_allocation`` is false.
     """
     draws = _draws(settings)
-    lines = new_lines(catalog, count, settings.history, draws)
+    lines = new_lines(catalog, count, settings.history, draws, by_date)
     rationed = planned_while_rationed() if "rationed_weeks" in lines.columns else F.lit(False)
     lines = within_scale(lines.withColumn("risk_index", risk_on(week_of("order_date"))))
     shipped = draws.chance("shipped", 1 - settings.unshipped_rate)
@@ -68,8 +67,15 @@ def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
     return main, draws.pick("further_cut_reason", reasons.weights, settings.secondary_reason_rate)
 
 
-def as_history(lines: DataFrame, count: int, settings: Settings) -> DataFrame:
-    """The ``count`` lines of ``draw_history_lines`` at the history's full width, laid out by their plan date."""
+def draw_history(catalog: Catalog, count: int, settings: Settings) -> DataFrame:
+    """The lines of ``draw_history_lines`` at the history's full width, in tasks of few months each.
+
+    If the catalog is broadcast, only ids and dates are shuffled for that. Otherwise its joins would undo the order.
+    """
+    if catalog.is_broadcast:
+        lines = draw_history_lines(catalog, count, settings, by_date=True)
+    else:
+        lines = spread_by_order_date(draw_history_lines(catalog, count, settings), count, settings.history)
     draws = _draws(settings)
     main_cut, further_cut = draw_cut_reasons(settings)
     further_cut = F.when(F.expr("outcome = 'cut'"), further_cut)
@@ -90,7 +96,5 @@ def as_history(lines: DataFrame, count: int, settings: Settings) -> DataFrame:
         "trd_cstm_mng_cd": draws.pick("trade_managed", ["N"], 0.1),
     }
     labels = {name: F.lit(label) for name, label in FIXED_LABELS.items()}
-    tasks = task_count(lines.sparkSession, count)
-    by_date = spread_by_date(lines, "order_date", settings.history, "line_id", tasks=tasks)
-    detailed = compiled_apart(by_date.sortWithinPartitions("fst_plan_gi_dt")).withColumns(details)
+    detailed = compiled_apart(lines).withColumns(details)
     return history_layout(compiled_apart(detailed).withColumns(labels))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import Period
 from orderlens.functions.draws import Draws
+from orderlens.operators.grids import spread_by_date
 from orderlens.session import parallelism
 from orderlens.synthesis.populations import Catalog
 
@@ -20,19 +21,26 @@ def task_count(spark: SparkSession, lines: int) -> int:
     return max(parallelism(spark), math.ceil(lines / LINES_PER_TASK))
 
 
-def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws) -> DataFrame:
-    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date."""
+def spread_by_order_date(lines: DataFrame, count: int, ordered: Period) -> DataFrame:
+    """Give each task the lines of one stretch of the period."""
+    return spread_by_date(lines, "order_date", ordered, "line_id", tasks=task_count(lines.sparkSession, count))
+
+
+def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws, by_date: bool = False) -> DataFrame:
+    """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date.
+
+    With ``by_date``, the bare ids are spread by their order date before anything else is drawn.
+    """
     if count and not all(population.size for population in catalog):
         raise ValueError("order lines need at least one product, one customer and one distribution centre")
     spark = catalog.products.members.rows.sparkSession
     tasks = task_count(spark, count)
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
-    return catalog.draw_for(lines, draws, tasks).withColumns(
-        {
-            "order_date": draws.day("order_date", ordered.start, ordered.end),
-            "request_offset_days": draws.integer("request", -3, 4).cast("int"),
-        }
-    )
+    order_date = draws.day("order_date", ordered.start, ordered.end)
+    if by_date:
+        lines = spread_by_order_date(lines.withColumn("order_date", order_date), count, ordered)
+    dates = {"order_date": order_date, "request_offset_days": draws.integer("request", -3, 4).cast("int")}
+    return catalog.draw_for(lines, draws, tasks).withColumns(dates)
 
 
 def compiled_apart(lines: DataFrame) -> DataFrame:

@@ -77,6 +77,11 @@ class Catalog(NamedTuple):
             lines = population.draw_for(lines, draws, tasks)
         return lines
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether ``draw_for`` leaves every line in its task."""
+        return all(fits_broadcast(population.members) for population in self)
+
     def without(self, *product_columns: str) -> "Catalog":
         """The same catalog with narrower products, which may then be small enough to broadcast."""
         return self._replace(products=self.products._replace(members=self.products.members.without(*product_columns)))

@@ -98,6 +98,12 @@ def test_no_shuffle_of_synthetic_lines_carries_a_weekly_series(spark, tiny):
     assert len(of_lines) == 4 and not any(columns & {"risk_by_week", "rationed_weeks"} for columns in of_lines)
 
 
+def test_with_a_small_catalog_only_the_ids_and_dates_of_a_synthetic_history_are_shuffled(spark, tiny):
+    dimensions = read_tables(spark, tiny, DIMENSION_TABLES).values()
+    history = draw_facts(*dimensions, read_ratings(spark, tiny), None, DEFAULT_SETTINGS)["historical"]
+    assert exchanged_columns(history) == [{"line_id", "order_date"}]
+
+
 def test_a_period_and_the_eligibility_reach_the_scan_which_reads_only_what_it_needs(plan_of):
     plan = plan_of(fill_rates.historical_fill_rate_by_dc_last_month)
     for pushed in ("GreaterThanOrEqual(fst_plan_gi_dt,2026-08-01)", "EqualTo(cancelled_fl,NO)"):

@@ -134,7 +134,8 @@ def test_periods_keep_their_edges_and_undated_lines_belong_only_to_the_whole(spa
 def test_a_month_with_most_of_the_lines_is_split_between_tasks(spark):
     planned = "if(id % 4 = 0, date_add(DATE '2026-01-01', int(id % 300)), NULL) AS fst_plan_gi_dt"
     lines = spark.range(40_000, numPartitions=8).selectExpr("xxhash64(id) AS line_id", planned)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k"}):
+    task_sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"]
+    with settings(spark, dict.fromkeys(task_sizes, "40k")):
         placed = values(gathered_by_month(lines).withColumn("task", F.spark_partition_id()))
     assert len({task for _, planned, task in placed if planned is None}) >= 4
 
