@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from orderlens.functions.digests import fingerprint
+from orderlens.functions.digests import fingerprint, quoted
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import Folder, PathLike, join
 from orderlens.sources.layouts import describe_column, describe_table
@@ -50,7 +50,7 @@ class _Written(NamedTuple):
 
 def qualified_name(namespace: str, *table: str) -> str:
     """``schema`` or ``catalog.schema``, and optionally a table in it, quoted for SQL."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in (*namespace.split("."), *table))
+    return ".".join(map(quoted, (*namespace.split("."), *table)))
 
 
 def release_schema(namespace: str, release: int) -> str:
@@ -164,22 +164,32 @@ def _serve(spark: SparkSession, namespace: str, release: int) -> int:
 
 
 def _turn_names(spark: SparkSession, namespace: str, release: int) -> None:
-    """Have each name of a release show its table.
-
-    A name that is still a table, from before the first release, cannot become a view in one statement. That table is
-    kept under another name, and this once the name is missing between two statements.
-    """
+    """Have each name of a release show its table, with that table's descriptions."""
     schema, taken = release_schema(namespace, release), list_tables(spark, namespace)
     for name in list_tables(spark, schema):
         view, table = qualified_name(namespace, name), qualified_name(schema, name)
-        text = {"text": spark.catalog.getTable(table).description or ""}
-        if name in taken and spark.catalog.getTable(view).tableType == "VIEW":
-            spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {table}")
+        definition = f"VIEW {view} AS SELECT * FROM {table}"
+        if name not in taken:
+            spark.sql(f"CREATE {definition}")
+        elif spark.catalog.getTable(view).tableType == "VIEW":
+            spark.sql(f"ALTER {definition}")
         else:
-            if name in taken:
-                spark.sql(f"ALTER TABLE {view} RENAME TO `{name}_before_release_{release}`")
-            spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table}")
-        spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = :text)", text)
+            _replace_table(spark, namespace, name, definition, kept_as=f"{name}_before_release_{release}")
+        description = spark.catalog.getTable(table).description or ""
+        spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = :description)", {"description": description})
+
+
+def _replace_table(spark: SparkSession, namespace: str, name: str, definition: str, kept_as: str) -> None:
+    """Give a view the name of a table from before the first release, and keep that table under another.
+
+    No one statement does this, so this once the name is missing for a moment. If the view fails, the table is put back.
+    """
+    spark.sql(f"ALTER TABLE {qualified_name(namespace, name)} RENAME TO {quoted(kept_as)}")
+    try:
+        spark.sql(f"CREATE {definition}")
+    except BaseException:
+        spark.sql(f"ALTER TABLE {qualified_name(namespace, kept_as)} RENAME TO {quoted(name)}")
+        raise
 
 
 def documentation_of(spark: SparkSession, namespace: str, name: str) -> tuple[int, int, bool]:

@@ -25,13 +25,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def catalog_changes(stop_at: int | None = None, before_each: Callable[[], None] = lambda: None) -> Iterator[list[str]]:
+def catalog_changes(stop_at: int | None = None, before_each: Callable = lambda _: None) -> Iterator[list[str]]:
     """Record the statements that change the catalog, and fail from the one numbered ``stop_at`` on."""
     made, sql, create = [], SparkSession.sql, Catalog.createTable
 
     def record(statement: str) -> None:
         if statement.startswith(("ALTER", "CREATE", "DROP")):
-            before_each()
+            before_each(statement)
             if len(made) == stop_at:
                 raise Stopped
             made.append(statement)
@@ -77,7 +77,7 @@ def test_a_stop_at_any_step_leaves_every_name_and_one_whole_release_and_a_rerun_
 def test_between_any_two_steps_all_nine_names_are_there_and_the_current_release_is_the_old_one(spark, tmp_path):
     turned = []
 
-    def look() -> None:
+    def look(_) -> None:
         shown = [rows.columns for rows in named_tables(spark, "nine", DATASET_TABLES).values()]
         turned.append(shown.count(["new"]))
         assert shown.count(["old"]) == 9 - turned[-1]
@@ -121,6 +121,14 @@ def test_tables_that_are_not_a_releases_own_are_never_dropped(spark, tmp_path):
         spark.range(3, numPartitions=1).write.saveAsTable(f"{schema}.lines")
     with pytest.raises(ValueError, match="belong to no release"):
         publish(spark, "taken", tmp_path, "new")
+
+    def fail_on_a_view(statement: str) -> None:
+        if statement.startswith("CREATE VIEW"):
+            raise Stopped
+
+    with catalog_changes(before_each=fail_on_a_view), pytest.raises(Stopped):
+        publish(spark, "adopted", tmp_path, "new")
+    assert values(spark.table("adopted.lines")) == [0, 1, 2]
     with_a_map = {"lines": spark.sql("SELECT map('a', 1) AS `odd name`")}
     publish_tables(spark, with_a_map, "adopted", tmp_path)
     assert values(spark.table("adopted.lines")) == [{"a": 1}]
