@@ -7,13 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.defaults import AS_OF
-from orderlens.functions.dates import monday_of, recent_days
+from orderlens.functions.dates import Period, monday_of, recent_days
 from orderlens.functions.measures import is_cut
 from orderlens.operators.briefs import material_briefs, shortfalls_by_cause
 from orderlens.operators.filters import among
 from orderlens.sources.folders import PathLike
 from orderlens.sources.layouts import FACT_TABLES
-from orderlens.sources.tables import Source, output_folder, read_table, read_tables, write_table, write_tables
+from orderlens.sources.tables import (
+    Source,
+    output_folder,
+    pinned,
+    read_history,
+    read_table,
+    read_tables,
+    write_table,
+    write_tables,
+)
 
 RECENT_CUT_DAYS = 7
 
@@ -33,9 +42,10 @@ def build_material_briefs(
     A stored brief also lists its stock by site and its receipts by site and week. Its cut lines of the past week lie
     beside it in ``material_cut_lines``, since a best seller has too many for one row.
     """
+    source = pinned(spark, source)
     products = among(read_table(spark, source, "dim_product"), material=materials)
-    facts = read_tables(spark, source, FACT_TABLES)
-    recent_cuts = facts["historical"].where(is_cut() & recent_days(as_of, RECENT_CUT_DAYS).holds("fst_plan_gi_dt"))
+    facts = read_tables(spark, source, [name for name in FACT_TABLES if name != "historical"])
+    recent_cuts = read_history(spark, source, recent_days(as_of, RECENT_CUT_DAYS)).where(is_cut())
     cut_lines = among(recent_cuts, material=materials).select("material", *_CUT_LINE)
     parts = {
         "material_briefs": material_briefs(products, facts, cut_lines),
@@ -71,12 +81,15 @@ def customer_shortfall_trace(
     Cut cases are split into rejected, rationed and others, beside how much of the family's allocation the banner's
     segment had used. ``since`` and ``until`` choose the whole weeks that they fall in.
     """
+    source = pinned(spark, source)
+    last_day = until and monday_of(until) + timedelta(days=6)
+    planned = since and Period(monday_of(since), last_day)
 
     def in_weeks(rows: DataFrame, day: str) -> DataFrame:
-        rows = rows.where(F.col(day) >= monday_of(since)) if since else rows
-        return rows.where(F.col(day) < monday_of(until) + timedelta(weeks=1)) if until else rows
+        rows = rows.where(planned.holds(day)) if since else rows
+        return rows.where(F.col(day) <= last_day) if until else rows
 
-    history, products, allocation = read_tables(spark, source, ["historical", "dim_product", "allocation"]).values()
-    lines = in_weeks(among(history, key_cust_num=banners), "fst_plan_gi_dt")
+    products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
+    lines = in_weeks(among(read_history(spark, source, planned), key_cust_num=banners), "fst_plan_gi_dt")
     traced = shortfalls_by_cause(lines, products, in_weeks(allocation, "calendar_dt"))
     return write_table(traced, output_folder(spark, source, output_dir, "customer_shortfalls"), "customer_shortfalls")

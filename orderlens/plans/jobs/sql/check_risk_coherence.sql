@@ -4,14 +4,17 @@ WITH weekly AS (
     WHERE horizon_offset = 0 AND backorder_risk_score IS NOT NULL
 ),
 latest AS (SELECT material, arg_max(risk, week) AS risk FROM weekly GROUP BY ALL),
-family AS (SELECT material_parent_cd, week, avg(risk) AS risk FROM weekly JOIN dim_product USING (material) GROUP BY ALL),
+family AS (
+    SELECT material_parent_cd, week, avg(risk) AS risk FROM weekly JOIN dim_product USING (material) GROUP BY ALL
+),
 paired AS (
     SELECT risk, unnest(['history_lead', 'history_slip', 'history_cut']) AS link,
            unnest([fst_plan_gi_dt - ordr_matl_alloc_dt, fst_actl_ship_dt - fst_plan_gi_dt,
-                   if(cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL, if(cut_qty > 0, 1, 0), NULL)])::DOUBLE AS outcome
+                   if(cancelled_fl = 'NO' AND rjctn_rsn_prim_cd IS NULL, if(cut_qty > 0, 1, 0), NULL)]) AS outcome
     FROM historical h JOIN weekly w ON w.material = h.material AND w.week = date_trunc('week', ordr_matl_alloc_dt)
     UNION ALL
-    SELECT risk, unnest(['open_lead', 'open_cut']), unnest([mad_date - created_on, if(confirmed_qty < order_quantity, 1, 0)])
+    SELECT risk, unnest(['open_lead', 'open_cut']),
+           unnest([mad_date - created_on, if(confirmed_qty < order_quantity, 1, 0)])
     FROM shipments JOIN latest USING (material)
     UNION ALL SELECT risk, 'stock', atp_eaches FROM atp_snapshot JOIN latest USING (material)
     UNION ALL SELECT risk, 'inbound', inbound_qty_cases FROM inbound_schedule JOIN latest USING (material)

@@ -14,7 +14,8 @@ WITH shown AS (
            unnest([ship_to_cust_nm, sold_to_cust_nm, key_cust_num, key_cust_nm, cust_seg_cd, geo_clus_cust_chnl_cd])
     FROM historical
     UNION ALL
-    SELECT 'dim_location', plnt_cd, ordr_matl_alloc_dt, unnest(['plnt_nm', 'geo_ctry_nm']), unnest([plnt_nm, geo_ctry_nm])
+    SELECT 'dim_location', plnt_cd, ordr_matl_alloc_dt,
+           unnest(['plnt_nm', 'geo_ctry_nm']), unnest([plnt_nm, geo_ctry_nm])
     FROM historical
 )
 SELECT table_name, member, attribute,

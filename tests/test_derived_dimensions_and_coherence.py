@@ -7,7 +7,7 @@ from orderlens.plans.jobs.synthesis import synthesize_open_orders
 from orderlens.plans.jobs.validation import check_risk_coherence
 from orderlens.quality.report import ChecksFailed
 from orderlens.sources.layouts import DIMENSION_TABLES, LAYOUTS
-from orderlens.sources.tables import discover_tables
+from orderlens.sources.tables import discover_tables, read_table
 from tests.support import table, values
 
 
@@ -48,6 +48,16 @@ def test_each_attribute_takes_its_newest_value_and_the_tables_can_be_drawn_from(
     assert values(drawn, "material", "ship_to_num", "shpt") == [("m", "007", "D")] * 10
 
 
+def test_the_sample_lines_show_the_prices_and_packs_of_the_sample_catalog(spark, tiny, tmp_path):
+    derive_dimensions(spark, tiny, tmp_path)
+    for column in ("list_price", "case_pack_size"):
+        derived, given = (
+            dict(values(read_table(spark, source, "dim_product").where(f"{column} > 0"), "material", column))
+            for source in (tmp_path, tiny)
+        )
+        assert len(derived.items() & given.items()) == len(derived.keys() & given.keys()) > 0.8 * len(given)
+
+
 def test_links_pass_by_their_sign_and_all_are_measured_whichever_fail(spark, tmp_path):
     scores = [("a", "2026-09-14", 0, 90), ("a", "2026-09-21", 0, 20), ("a", "2026-09-28", 0, None)]
     scores += [("b", "2026-09-21", 0, 60), ("b", "2026-09-21", 0, 60), ("b", "2026-10-05", 1, 0)]
