@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: filtering, deduplication, decontamination, tokenising and search.
+"""Preparing text for language-model training: filtering, deduplication, resampling, tokenising, packing and search.
 
 Every operator takes DataFrames and returns DataFrames. Spark partitions, shuffles and joins; the modules in
 ``kernels`` are the array routines that a task runs on one bounded block of its rows.
@@ -11,5 +11,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks, so the executors need NumPy and Arrow but no copy of this library.
+# Task code travels with its tasks, so the executors need its dependencies but no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
