@@ -23,6 +23,7 @@ from orderlens.sources.manifests import new_version
 from orderlens.sources.months import in_month_folders
 from orderlens.sources.tables import (
     Source,
+    Tables,
     output_folder,
     pinned,
     read_ratings,
@@ -65,6 +66,20 @@ def _stock_table(spark: SparkSession, source: Source, as_of: date, build: Callab
     return build(stock_points(products, locations, read_ratings(spark, source)), lots, as_of)
 
 
+def rebuilt_tables(spark: SparkSession, as_of: date, source: Source, sites: Sequence[str] | None = None) -> Tables:
+    """The nine tables as of a day, ready to be written: six facts from the feeds, and the dimensions as they are."""
+    source = pinned(spark, source)
+    builders = {
+        "historical": partial(_history, spark, source),
+        "shipments": partial(_order_book, spark, source, as_of, sites),
+        "allocation": partial(_allocation, spark, source, as_of),
+        "vulnerability": partial(_risk_report, spark, source, as_of),
+        "atp_snapshot": partial(_stock_table, spark, source, as_of, atp_snapshot),
+        "inbound_schedule": partial(_stock_table, spark, source, as_of, inbound_schedule),
+    }
+    return run_concurrently(spark, builders) | read_whole_tables(spark, source, DIMENSION_TABLES)
+
+
 def _store(table: DataFrame, source: Source, output_dir: PathLike | None, name: str) -> DataFrame:
     return write_table(table, output_folder(table.sparkSession, source, output_dir, name), name)
 
@@ -170,19 +185,10 @@ def refresh_dataset(
     All ten tables replace the folder's last version in one step, failing ones too. Until then, and after a stop,
     readers get the last version whole.
     """
-    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "dataset")
-    builders = {
-        "historical": partial(_history, spark, source),
-        "shipments": partial(_order_book, spark, source, as_of, sites),
-        "allocation": partial(_allocation, spark, source, as_of),
-        "vulnerability": partial(_risk_report, spark, source, as_of),
-        "atp_snapshot": partial(_stock_table, spark, source, as_of, atp_snapshot),
-        "inbound_schedule": partial(_stock_table, spark, source, as_of, inbound_schedule),
-    }
-    tables = run_concurrently(spark, builders) | read_whole_tables(spark, source, DIMENSION_TABLES)
     with new_version(spark, folder) as draft:
-        written = write_and_check(tables, draft)
+        tables = rebuilt_tables(spark, as_of, source, sites)
+        written = write_and_check(tables, partial(write_table, folder=draft))
         outcomes, failures = store_outcomes(written.outcomes, draft)
     report_failures(failures, strict)
 

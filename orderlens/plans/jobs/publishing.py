@@ -12,15 +12,16 @@ from orderlens.functions.digests import fingerprint
 from orderlens.operators.changes import dataset_changes
 from orderlens.operators.code_usage import CODED_COLUMNS, code_reference
 from orderlens.operators.profiles import column_measures, data_dictionary
-from orderlens.plans.jobs.builds import refresh_dataset
-from orderlens.quality.report import CHECK_RESULTS, describe_failures, report_failures
+from orderlens.plans.jobs.builds import rebuilt_tables
+from orderlens.quality.report import describe_failures, report_failures
 from orderlens.quality.rules import HAS_ROWS
-from orderlens.quality.suites import check_tables
+from orderlens.quality.suites import check_tables, write_and_check
 from orderlens.session import run_concurrently
 from orderlens.sources import catalog
 from orderlens.sources.csv_files import flat_columns, write_csv
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
+from orderlens.sources.months import MONTH
 from orderlens.sources.tables import (
     Source,
     discover_tables,
@@ -31,7 +32,6 @@ from orderlens.sources.tables import (
     small_table,
     write_table,
 )
-from orderlens.sources.workspace import scratch_folder
 
 _DOCUMENTATION = "column_count int, described_columns int, has_table_description boolean"
 _CHANGES = "old_rows bigint, new_rows bigint, added_keys bigint, removed_keys bigint, kept_keys bigint"
@@ -111,19 +111,20 @@ def replace_live_release(
     """
     namespace = namespace or f"orderlens_{uuid.uuid4().hex[:12]}"
     releases = _releases_folder(spark, namespace, source, output_dir)
-    with scratch_folder(spark, "next-release") as scratch:
+    with catalog.ReleaseDraft(spark, releases) as draft:
         if next_release is None:
-            refresh_dataset(spark, source, scratch, as_of=as_of)
-            tables = discover_tables(spark, scratch)
-            checks = tables.pop(CHECK_RESULTS)
+            # These tables exist only once they are built, so they are checked during their one write, into the draft.
+            tables = {name: rows.drop(MONTH) for name, rows in rebuilt_tables(spark, as_of, source).items()}
+            checks, unwritten = write_and_check(tables, draft.write).outcomes, {}
         else:
-            tables = read_whole_tables(spark, next_release)
+            tables = unwritten = read_whole_tables(spark, next_release)
             checks = check_tables(tables)
         if _is_blocked(checks, blocking, strict):
             return small_table(spark, [], f"table_name string, live_release int, {_CHANGES}")
+        draft.write_all(unwritten)
         if not catalog.current_release(spark, namespace):
             catalog.publish_tables(spark, read_whole_tables(spark, source), namespace, releases)
-        live = catalog.publish_tables(spark, tables, namespace, releases)
+        live = draft.publish(namespace)
 
     before = catalog.catalog_tables(spark, namespace, tables, release=max(live - 1, 1))
     changes = dataset_changes(before, catalog.named_tables(spark, namespace, tables))

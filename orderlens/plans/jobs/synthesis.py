@@ -227,7 +227,8 @@ def synthesize_dataset(
             drawn["historical"] = write_table(in_month_folders(drawn["historical"]), scratch, "historical")
             changed, incidents = apply_all(drawn, settings.as_of, settings.seed)
         drawn |= changed
-        tables, _, outcomes = write_and_check(drawn | {"historical": in_month_folders(drawn["historical"])}, draft)
+        drawn["historical"] = in_month_folders(drawn["historical"])
+        tables, _, outcomes = write_and_check(drawn, partial(write_table, folder=draft))
         inspections = {
             "structure": lambda: store_outcomes(outcomes, draft),
             "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), draft, "incident_checks"),

@@ -26,7 +26,7 @@ from orderlens.quality.rules import (
     within,
 )
 from orderlens.session import run_concurrently
-from orderlens.sources.tables import Tables, union_all, write_table
+from orderlens.sources.tables import Tables, union_all
 
 # What floating-point arithmetic, and rounding to four decimals of a case, may leave behind.
 ARITHMETIC_TOLERANCE = 1e-6
@@ -132,14 +132,17 @@ class CheckedTables(NamedTuple):
     outcomes: DataFrame
 
 
-def write_and_check(tables: Tables, folder: str) -> CheckedTables:
-    """Write a data set's tables side by side, and get what ``check_tables`` would find while reading back only keys."""
+def write_and_check(tables: Tables, write: Callable[..., DataFrame]) -> CheckedTables:
+    """Write a data set's tables side by side, and get what ``check_tables`` would find while reading back only keys.
 
-    def write(name: str) -> CheckedWrite:
+    ``write(rows, name=...)`` stores one table and returns a reader of it.
+    """
+
+    def checked(name: str) -> CheckedWrite:
         checks = SUITES[name](tables) if name in SUITES else []
-        return count_while_writing(tables[name], checks, partial(write_table, folder=folder, name=name))
+        return count_while_writing(tables[name], checks, partial(write, name=name))
 
-    written = run_concurrently(tables["dim_product"].sparkSession, {name: partial(write, name) for name in tables})
+    written = run_concurrently(tables["dim_product"].sparkSession, {name: partial(checked, name) for name in tables})
     return CheckedTables(
         {name: table.stored for name, table in written.items()},
         {name: table.row_count for name, table in written.items()},

@@ -19,12 +19,13 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from orderlens.functions.digests import fingerprint, quoted
 from orderlens.session import run_concurrently
@@ -91,44 +92,71 @@ def release_served(spark: SparkSession, namespace: str, name: str) -> int | None
     return int(found[1]) if found else None
 
 
-def publish_tables(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    namespace: str,
-    location: PathLike,
-    *,
-    file_format: str = "parquet",
-    table_text: Callable[[str], str] = describe_table,
-    column_text: Callable[[str, str], str] = describe_column,
-) -> int:
-    """Make the tables the next release of ``namespace``, with their files under ``location``, and return its number.
+class ReleaseDraft(AbstractContextManager):
+    """The files of a coming release, in a new folder under ``location``, where they can still be checked.
 
-    A stopped run has used up no number, so running again completes the same release. Tables whose rows, columns and
-    descriptions are those of the live release make no new one. No file of any release is ever changed or removed.
+    When its ``with`` block ends, the folder is removed unless the catalog may refer to it.
     """
-    folder = join(location, f"release-{uuid.uuid4().hex}")
 
-    def write(name: str) -> _Written:
-        rows, path, seen = tables[name], join(folder, f"{name}.{file_format}"), Observation()
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: PathLike,
+        *,
+        file_format: str = "parquet",
+        table_text: Callable[[str], str] = describe_table,
+        column_text: Callable[[str, str], str] = describe_column,
+    ):
+        self._spark, self._folder = spark, join(location, f"release-{uuid.uuid4().hex}")
+        self._format, self._table_text, self._column_text = file_format, table_text, column_text
+        self._written: dict[str, _Written] = {}
+        self._is_registered = False
+
+    def __exit__(self, *_: object) -> None:
+        if not self._is_registered:
+            Folder(self._spark, self._folder).remove()
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a table, taking its fingerprint on the way, and return a reader of it. Several may be written at once."""
+        path, seen = join(self._folder, f"{name}.{self._format}"), Observation()
         unhashable = [column for column, kind in rows.dtypes if re.search(r"\b(map|variant)\b", kind)]
-        rows.observe(seen, fingerprint(rows.columns, unhashable).alias("rows")).write.save(path, file_format)
-        described = [StructField(f.name, f.dataType, True, {"comment": column_text(name, f.name)}) for f in rows.schema]
-        return _Written(path, file_format, StructType(described), table_text(name), seen.get["rows"])
-
-    written = run_concurrently(spark, {name: partial(write, name) for name in tables})
-    contents = json.dumps({name: table.contents for name, table in written.items()}, sort_keys=True)
-    digest = hashlib.sha256(contents.encode()).hexdigest()
-
-    live, following = current_release(spark, namespace), last_release(spark, namespace) + 1
-    sealed = {_properties(spark, release_schema(namespace, own)).get(_DIGEST): own for own in (following, live)}
-    if digest in sealed:
-        Folder(spark, folder).remove()
-    else:
-        if live and spark.catalog.databaseExists(qualified_name(release_schema(namespace, following))):
-            # A stopped run with other data may have turned names to the tables that are about to be replaced.
-            _turn_names(spark, namespace, live)
-        _register(spark, release_schema(namespace, following), written, digest)
-    return _serve(spark, namespace, sealed.get(digest, following))
+        rows.observe(seen, fingerprint(rows.columns, unhashable).alias("rows")).write.save(path, self._format)
+        described = StructType()
+        for field in rows.schema:
+            described.add(field.name, field.dataType, metadata={"comment": self._column_text(name, field.name)})
+        self._written[name] = _Written(path, self._format, described, self._table_text(name), seen.get["rows"])
+        return self._spark.read.load(path, self._format, rows.schema)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        run_concurrently(self._spark, {name: partial(self.write, rows, name) for name, rows in tables.items()})
+
+    def publish(self, namespace: str) -> int:
+        """Make the tables the next release of ``namespace``, and return its number.
+
+        A stopped run has used up no number, so running again completes the same release. Tables whose rows, columns
+        and descriptions are those of the live release make no new one. No file of a release is ever changed or removed.
+        """
+        spark = self._spark
+        contents = json.dumps({name: table.contents for name, table in self._written.items()}, sort_keys=True)
+        digest = hashlib.sha256(contents.encode()).hexdigest()
+        live, following = current_release(spark, namespace), last_release(spark, namespace) + 1
+        sealed = {_properties(spark, release_schema(namespace, own)).get(_DIGEST): own for own in (following, live)}
+        if digest not in sealed:
+            if live and spark.catalog.databaseExists(qualified_name(release_schema(namespace, following))):
+                # A stopped run with other data may have turned names to the tables that are about to be replaced.
+                _turn_names(spark, namespace, live)
+            self._is_registered = True
+            _register(spark, release_schema(namespace, following), self._written, digest)
+        return _serve(spark, namespace, sealed.get(digest, following))
+
+
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], namespace: str, location: PathLike, **options: object
+) -> int:
+    """Write the tables as a ``ReleaseDraft`` with these ``options``, publish it, and return the release's number."""
+    with ReleaseDraft(spark, location, **options) as draft:
+        draft.write_all(tables)
+        return draft.publish(namespace)
 
 
 def roll_back(spark: SparkSession, namespace: str, release: int) -> None:
@@ -151,7 +179,7 @@ def _register(spark: SparkSession, schema: str, written: dict[str, _Written], di
     _set_properties(spark, schema, {_DIGEST: "unsealed"})
     for leftover in leftovers:
         spark.sql(f"DROP TABLE {leftover}")
-    for name, (path, file_format, columns, description, _) in written.items():
+    for name, (path, file_format, columns, description, _) in sorted(written.items()):
         spark.catalog.createTable(qualified_name(schema, name), path, file_format, columns, description)
     _set_properties(spark, schema, {_DIGEST: digest})
 

@@ -15,7 +15,8 @@ from orderlens.sources import catalog
 from orderlens.sources.catalog import catalog_tables, current_release, named_tables, publish_tables, roll_back
 from orderlens.sources.layouts import DATASET_TABLES
 from orderlens.sources.tables import read_tables
-from tests.support import values
+from orderlens.sql_definitions import sql_definition
+from tests.support import actions, assert_matches_sql, values
 
 NAMES = ("lines", "sites")
 
@@ -151,3 +152,25 @@ def test_a_callers_data_set_replaces_the_live_release_unless_a_blocking_check_fa
     with pytest.raises(ChecksFailed, match="material_known"), catalog_changes() as made:
         replace_live_release(spark, tiny, namespace="own", next_release=tiny, blocking=["material_known"], strict=True)
     assert not made and spark.table("own.historical").columns[-1] == "rep"
+
+
+def test_a_rebuilt_release_is_written_once_and_a_rerun_finishes_it_after_a_stop(spark, tiny, tmp_path):
+    def stop_halfway_through_the_names(statement: str) -> None:
+        if statement.startswith("ALTER VIEW `rebuilt`.`historical` AS"):
+            raise Stopped
+
+    with catalog_changes(before_each=stop_halfway_through_the_names), pytest.raises(Stopped):
+        replace_live_release(spark, tiny, tmp_path, namespace="rebuilt")
+    assert {catalog.release_served(spark, "rebuilt", name) for name in DATASET_TABLES} == {1, 2}
+    assert current_release(spark, "rebuilt") == 1
+
+    with actions(spark) as run:
+        report = replace_live_release(spark, tiny, tmp_path, namespace="rebuilt")
+    assert sum("InsertIntoHadoopFsRelation" in plan for plan in run) == 9
+    assert_matches_sql(report, sql_definition(replace_live_release), tiny)
+    assert catalog.last_release(spark, "rebuilt") == 2
+
+
+def test_a_blocked_rebuild_leaves_neither_files_nor_a_schema(spark, empty, tmp_path):
+    assert replace_live_release(spark, empty, tmp_path, namespace="refused", blocking=["has_rows"]).isEmpty()
+    assert not spark.catalog.databaseExists("refused") and not any(tmp_path.iterdir())

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def test_a_fault_in_a_shared_scan_fails_only_the_questions_that_it_concerns(spar
 
 def test_rules_counted_during_the_write_have_the_same_counts_and_only_keys_are_read_back(spark, odd, tmp_path):
     tables = read_tables(spark, odd)
-    stored, row_counts, outcomes = write_and_check(tables, str(tmp_path))
+    stored, row_counts, outcomes = write_and_check(tables, partial(write_table, folder=tmp_path))
     assert values(outcomes) == values(check_tables(tables)) and outcomes.dtypes == check_tables(tables).dtypes
     assert all(stored[name].dtypes == rows.dtypes and row_counts[name] == rows.count() for name, rows in tables.items())
     read_back = re.findall(r"(\w+)#", ",".join(re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(outcomes))))
