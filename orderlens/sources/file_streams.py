@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.folders import PathLike, join
+from orderlens.sources.folders import Folder, PathLike, join
 from orderlens.sources.layouts import LAYOUTS
-from orderlens.sources.tables import stored_path, table_names
+from orderlens.sources.tables import pinned, table_names
 
 # A backlog is worked off in batches of at most this many files, so that a failure loses little.
 FILES_PER_BATCH = 10_000
@@ -13,18 +13,33 @@ FILES_PER_BATCH = 10_000
 _ANY_AGE = "36500d"
 
 
+def _insist_on_same_files(spark: SparkSession, output_dir: PathLike, name: str, subfolder: str) -> None:
+    followed = Folder(spark, join(output_dir, "checkpoints", "sources"))
+    if not followed.holds(name):
+        followed.add_text(name, subfolder)
+    elif followed.read_text(name) != subfolder:
+        raise ValueError(f"{name} was replaced since the stream into {output_dir} began; choose a new output folder")
+
+
 def read_stream(
-    spark: SparkSession, data_dir: PathLike, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: PathLike,
+    name: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    output_dir: PathLike | None = None,
 ) -> DataFrame:
     """The files of a table, present and future and in whichever month's folder, with its declared schema.
 
-    In a folder with manifests, that is the table of the version that is newest now. A later version holds all its rows
-    in new files, so a stream of that one needs a new output folder.
+    In a folder with manifests, that is the table of the newest version. A version that replaces the table holds all
+    rows in new files, which a resumed stream would count again. Given the stream's ``output_dir``, that is refused.
     """
-    if name not in table_names(spark, data_dir):
-        raise FileNotFoundError(f"found no table {name} in {data_dir}")
+    source = pinned(spark, data_dir)
+    if name not in table_names(spark, source):
+        raise FileNotFoundError(f"found no table {name} in {source.folder}")
+    if output_dir is not None:
+        _insist_on_same_files(spark, output_dir, name, source.subfolders.get(name, ""))
     reader = spark.readStream.schema(LAYOUTS[name].schema)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
-    folder, _, table = stored_path(spark, data_dir, name).rpartition("/")
+    folder, _, table = source.path(name).rpartition("/")
     # A plain path would have to be a folder. A pattern matches a table that is a single file as well.
     return reader.parquet(join(folder, "{" + table + "}"))

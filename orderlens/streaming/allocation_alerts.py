@@ -48,5 +48,6 @@ def stream_allocation_alerts(
 ) -> DataFrame:
     """The alerts after all allocation runs. An alert is withdrawn when later runs bring its month back to 90%."""
     folder = output_folder(spark, data_dir, output_dir, "allocation_alerts")
-    start_allocation_alerts(read_stream(spark, data_dir, "allocation", files_per_batch), folder).awaitTermination()
+    arriving = read_stream(spark, data_dir, "allocation", files_per_batch, folder)
+    start_allocation_alerts(arriving, folder).awaitTermination()
     return stored_allocation_alerts(spark, folder).read()

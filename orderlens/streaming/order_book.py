@@ -48,5 +48,6 @@ def stream_open_order_book(
 ) -> DataFrame:
     """The open lines after all of the feed. A line leaves when it ships or is cancelled, and returns if reopened."""
     folder = output_folder(spark, data_dir, output_dir, "open_order_book")
-    start_order_book(read_stream(spark, data_dir, "order_feed", files_per_batch), folder).awaitTermination()
+    arriving = read_stream(spark, data_dir, "order_feed", files_per_batch, folder)
+    start_order_book(arriving, folder).awaitTermination()
     return stored_order_book(spark, folder).read()

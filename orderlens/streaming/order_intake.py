@@ -65,5 +65,6 @@ def stream_daily_order_intake(
 ) -> DataFrame:
     """Per day and site after all of the feed: messages, new lines and their quantity, cancellations, late messages."""
     folder = output_folder(spark, data_dir, output_dir, "daily_order_intake")
-    start_order_intake(read_stream(spark, data_dir, "order_feed", files_per_batch), folder).awaitTermination()
+    arriving = read_stream(spark, data_dir, "order_feed", files_per_batch, folder)
+    start_order_intake(arriving, folder).awaitTermination()
     return stored_intake(spark, folder).read()

@@ -43,5 +43,6 @@ def stream_status_changes(
 ) -> DataFrame:
     """Every move from yellow to red in the risk report, each written once, with the scores of both weeks."""
     folder = output_folder(spark, data_dir, output_dir, "status_changes")
-    start_status_changes(read_stream(spark, data_dir, "vulnerability", files_per_batch), folder).awaitTermination()
+    arriving = read_stream(spark, data_dir, "vulnerability", files_per_batch, folder)
+    start_status_changes(arriving, folder).awaitTermination()
     return stored_status_changes(spark, folder).read()

@@ -40,5 +40,6 @@ def stream_dc_weekly_service(
 ) -> DataFrame:
     """Fill and on-time rates of uncancelled sales per site and planned week, after all of the history."""
     folder = output_folder(spark, data_dir, output_dir, "dc_weekly_service")
-    start_weekly_service(read_stream(spark, data_dir, "historical", files_per_batch), folder).awaitTermination()
+    arriving = read_stream(spark, data_dir, "historical", files_per_batch, folder)
+    start_weekly_service(arriving, folder).awaitTermination()
     return stored_weekly_service(spark, folder).read()

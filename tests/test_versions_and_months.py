@@ -114,6 +114,19 @@ def test_the_month_is_no_column_and_streams_read_every_month(spark, tiny, by_mon
     assert assert_matches_sql(streamed, sql_definition(stream_dc_weekly_service), tiny)
 
 
+def test_a_stream_resumes_beside_other_commits_but_never_counts_a_replaced_table_again(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    sale = table(spark, "historical", [{"fst_plan_gi_dt": "2026-09-01"}], ordr_type_desc="Standard", cancelled_fl="NO")
+    with new_version(spark, data) as draft:
+        write_table(in_month_folders(sale), draft, "historical")
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        for replaced in ("other", "historical"):
+            assert values(stream_dc_weekly_service(spark, data, output), "lines") == [1]
+            write_table(sale, data, replaced)
+    with pytest.raises(ValueError, match="historical was replaced"):
+        stream_dc_weekly_service(spark, data, output)
+
+
 def test_periods_keep_their_edges_and_undated_lines_belong_only_to_the_whole(spark, tmp_path):
     dates = [None, "1900-01-01", "2025-12-30", "2025-12-31", "2026-01-01", "2026-01-02", "2026-03-01", "9999-12-31"]
     lines = table(spark, "historical", [{"fst_plan_gi_dt": planned} for planned in dates])
