@@ -2,24 +2,25 @@ r"""Finding passages of benchmark items in training documents.
 
 Each task cuts its documents into shards and builds an FM-index over the words of each shard. The benchmark's
 phrases are searched backwards through that index, their occurrences are located from its sampled suffix positions,
-and overlapping occurrences are merged into removal spans. Searching neither shuffles nor stores the documents.
+and overlapping occurrences are merged into removal spans. The phrases are prepared on the executors, in blocks that
+all pass through a shard's one index. The documents are thus read once, and neither shuffled nor stored.
 
 A word is a match of ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+`` after A-Z are lower-cased.
 """
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.columns import BROADCAST_BYTES, ROW_KEY, row_key, spare_name, utf8_bytes, with_fields, with_findings
+from orderlens.llm.columns import BROADCAST_BYTES, per_text, spare_name, utf8_bytes, with_fields
 from orderlens.llm.kernels.arrays import (
     binary_array,
-    binary_contents,
     expand_ranges,
     list_array,
     merge_spans,
@@ -29,10 +30,9 @@ from orderlens.llm.kernels.arrays import (
     true_runs,
 )
 from orderlens.llm.kernels.fm_index import NO_SYMBOL, FMIndex
-from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
-from orderlens.llm.spans import cut_spans, flat_spans
-from orderlens.sources.tables import union_all
-from orderlens.sources.workspace import cut_lineage
+from orderlens.llm.kernels.text_blocks import TextBlock, single_text, text_blocks
+from orderlens.llm.side_tables import RowReader, fetched_by_executors, sent_with_tasks
+from orderlens.llm.spans import cut_spans
 
 WINDOW_WORDS = 10
 SHARD_BYTES = 2 << 20
@@ -41,6 +41,10 @@ BENCHMARK_BLOCK_BYTES = BROADCAST_BYTES // 8
 PHRASES_AT_ONCE = 1 << 16
 
 HIT_SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
+_PHRASE_BLOCK = (
+    "vocabulary array<binary>, item_ids array<string>, words array<int>, window_starts array<int>, items array<int>,"
+    " item_offsets array<int>"
+)
 
 # In a shard's index, 0 ends the shard, 1 ends a document, and the words are numbered from 2.
 END_OF_DOCUMENT, FIRST_WORD = 1, 2
@@ -48,6 +52,7 @@ ABSENT = -2
 
 # Every byte of a word in lower case, and every other byte as zero.
 WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+_GAP = re.compile(rb"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
 
 
 class _Words(NamedTuple):
@@ -66,12 +71,18 @@ class _Phrases(NamedTuple):
     """
 
     vocabulary: pa.Array
+    item_ids: pa.Array
     words: np.ndarray
-    window_words: int
     window_starts: np.ndarray
     items: np.ndarray
     item_offsets: np.ndarray
-    item_ids: pa.Array
+
+
+class _Benchmark(NamedTuple):
+    """What a task needs to search for a benchmark: a reader of its blocks of phrases, and the length of a window."""
+
+    read_blocks: RowReader
+    window_words: int
 
 
 def _split_words(data: np.ndarray, offsets: np.ndarray) -> _Words:
@@ -85,8 +96,8 @@ def _split_words(data: np.ndarray, offsets: np.ndarray) -> _Words:
     return _Words(spellings, starts - origin, ends - origin, word_offsets)
 
 
-def _phrases(items: list[tuple[str | None, bytes]], window_words: int) -> _Phrases:
-    words = _split_words(*binary_contents(pa.array([text for _, text in items], pa.large_binary())))
+def _phrases(items: TextBlock, item_ids: pa.Array, window_words: int) -> _Phrases:
+    words = _split_words(items.data, items.offsets)
     n_words = np.diff(words.offsets)
     lengths = np.where(n_words > 0, np.maximum(n_words, window_words), 0)
     filled = np.insert(words.spellings.indices.to_numpy(), np.repeat(words.offsets[:-1], lengths - n_words), NO_SYMBOL)
@@ -95,106 +106,141 @@ def _phrases(items: list[tuple[str | None, bytes]], window_words: int) -> _Phras
     windows = filled[starts[:, None] + np.arange(window_words, dtype=np.int32)]
     _, first, number, holders = np.unique(windows, axis=0, return_index=True, return_inverse=True, return_counts=True)
     return _Phrases(
-        vocabulary=words.spellings.dictionary,
+        vocabulary=words.spellings.dictionary.cast(pa.binary()),
+        item_ids=item_ids.cast(pa.string()),
         words=filled,
-        window_words=window_words,
         window_starts=starts[first],
-        items=np.repeat(np.arange(len(items), dtype=np.int32), n_windows)[np.argsort(number)],
+        items=np.repeat(np.arange(len(item_ids), dtype=np.int32), n_windows)[np.argsort(number)],
         item_offsets=offsets_of(holders).astype(np.int32),
-        item_ids=pa.array([item_id for item_id, _ in items], pa.string()),
     )
 
 
-def _benchmark_blocks(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in at least one block, each within ``max_bytes`` unless a single item is longer."""
-    block, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), utf8_bytes()).toLocalIterator():
-        if block and size + len(text) > max_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(text) + len(item_id or "") + 1
-    yield block
+def _as_row(phrases: _Phrases) -> pa.RecordBatch:
+    return pa.record_batch([pa.ListArray.from_arrays([0, len(field)], field) for field in phrases], phrases._fields)
+
+
+def _from_row(row: pa.StructScalar) -> _Phrases:
+    vocabulary, item_ids, *numbers = (row[name].values for name in _Phrases._fields)
+    return _Phrases(vocabulary, item_ids, *(field.to_numpy() for field in numbers))
+
 
+def _prepare(benchmark: DataFrame, window_words: int, block_bytes: int) -> _Benchmark:
+    """Have the executors turn the items into blocks of phrases, each of ``block_bytes`` at most or of a single item."""
 
-def _occurrences(index: FMIndex, vocabulary: pa.Array, phrases: _Phrases) -> np.ndarray:
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"], block_bytes):
+                yield _as_row(_phrases(block, batch["item_id"][block.rows], window_words))
+
+    items = benchmark.select(F.col("item_id").cast("string"), utf8_bytes().alias("text"))
+    (size,) = items.selectExpr("coalesce(sum(octet_length(text) + coalesce(octet_length(item_id), 0) + 1), 0)").first()
+    blocks = items.repartition(size // block_bytes + 1).mapInArrow(in_blocks, _PHRASE_BLOCK)
+    return _Benchmark(sent_with_tasks(blocks) if size < block_bytes else fetched_by_executors(blocks), window_words)
+
+
+def _occurrences(index: FMIndex, vocabulary: pa.Array, phrases: _Phrases, window_words: int) -> np.ndarray:
     """Three rows: the window, start and end of each occurrence. A window with a word that the shard lacks has none."""
     own_numbers = pc.add(pc.index_in(phrases.vocabulary, vocabulary), FIRST_WORD).fill_null(ABSENT)
     words = np.append(own_numbers.to_numpy(), NO_SYMBOL).astype(np.int32)[phrases.words]
     n_absent, firsts = offsets_of(words == ABSENT), phrases.window_starts
-    possible = np.flatnonzero(n_absent[firsts + phrases.window_words] == n_absent[firsts])
+    possible = np.flatnonzero(n_absent[firsts + window_words] == n_absent[firsts])
     occurrences = [np.empty((3, 0), np.int64)]
     for done in range(0, len(possible), PHRASES_AT_ONCE):
         numbers = possible[done : done + PHRASES_AT_ONCE]
-        windows = words[firsts[numbers, None] + np.arange(phrases.window_words)]
+        windows = words[firsts[numbers, None] + np.arange(window_words)]
         found, starts = index.find(windows)
         occurrences.append(np.stack([numbers[found], starts, starts + (windows != NO_SYMBOL).sum(axis=1)[found]]))
     return np.hstack(occurrences)
 
 
-def _search_shard(shard: TextBlock, phrases: _Phrases, earlier_spans: pa.ListArray) -> pa.StructArray:
-    words = _split_words(shard.data, shard.offsets)
+def _search_shard(words: _Words, benchmark: _Benchmark) -> pa.StructArray:
+    """Index the words of some texts, and search every block of the benchmark through that index."""
     symbols = np.insert(words.spellings.indices.to_numpy() + FIRST_WORD, words.offsets[1:], END_OF_DOCUMENT)
-    origins = words.offsets + np.arange(len(words.offsets))
-    found, starts, ends = _occurrences(FMIndex(np.append(symbols, np.int32(0))), words.spellings.dictionary, phrases)
-
-    earlier_starts, earlier_ends = flat_spans(earlier_spans, origins[:-1], ("first_word", "end_word"))
-    first, end = merge_spans(np.append(starts, earlier_starts), np.append(ends, earlier_ends))
-    document = owners(origins, first)
+    index, origins = FMIndex(np.append(symbols, np.int32(0))), words.offsets + np.arange(len(words.offsets))
+
+    first = end = np.empty(0, np.int64)
+    holders, item_ids = [np.empty(0, np.int64)], [pa.array([], pa.string())]
+    for phrases in map(_from_row, benchmark.read_blocks()):
+        found, starts, ends = _occurrences(index, words.spellings.dictionary, phrases, benchmark.window_words)
+        first, end = merge_spans(np.append(first, starts), np.append(end, ends))
+        holder, item = _items_by_document(phrases, found, owners(origins, starts))
+        holders.append(holder)
+        item_ids.append(phrases.item_ids.take(item))
+
+    document, holder = owners(origins, first), np.concatenate(holders)
     spans = struct_array(
         first_word=first - origins[document],
         end_word=end - origins[document],
         start=words.starts[first - document],
         end=words.ends[end - document - 1],
     )
+    item_offsets = offsets_of(np.bincount(holder, minlength=len(origins) - 1))
     return struct_array(
         n_words=np.diff(words.offsets),
         hit_spans=list_array(spans, np.searchsorted(first, origins)),
-        item_ids=_items_by_document(phrases, found, owners(origins, starts), len(origins) - 1),
+        item_ids=list_array(pa.concat_arrays(item_ids).take(np.argsort(holder)), item_offsets),
     )
 
 
-def _items_by_document(phrases: _Phrases, window: np.ndarray, document: np.ndarray, n_documents: int) -> pa.ListArray:
+def _items_by_document(phrases: _Phrases, window: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a document and an item that holds a window found in it."""
+
     def distinct(documents: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.divmod(np.unique(documents << 32 | values), 1 << 32)
 
     document, window = distinct(document, window)
     holders = np.diff(phrases.item_offsets)[window]
-    item = phrases.items[expand_ranges(phrases.item_offsets[window], holders)]
-    document, item = distinct(np.repeat(document, holders), item)
-    return list_array(phrases.item_ids.take(item), np.searchsorted(document, np.arange(n_documents + 1)))
-
+    return distinct(np.repeat(document, holders), phrases.items[expand_ranges(phrases.item_offsets[window], holders)])
 
-def _search(phrases: _Phrases, shard_bytes: int, earlier_spans: Column | None = None) -> Column:
-    """What ``text`` holds of the phrases, with any ``earlier_spans`` merged into its ``hit_spans``."""
 
-    @F.arrow_udf(f"n_words long, hit_spans {HIT_SPANS}, item_ids array<string>")
-    def search_shards(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier_spans in batches:
-            for shard in text_blocks(texts, shard_bytes):
-                yield _search_shard(shard, phrases, earlier_spans[shard.rows])
-
-    return search_shards(utf8_bytes(), F.array().cast(HIT_SPANS) if earlier_spans is None else earlier_spans)
+def _stretches(text: np.ndarray, new_bytes: int, shared_words: int) -> Iterator[tuple[int, int, _Words]]:
+    """A text cut between words, as the first word, the first byte and the words of each stretch.
 
+    Each begins with the last ``shared_words`` of the one before, and goes on for about ``new_bytes``.
+    """
+    first_word = start = end = 0
+    while end < len(text):
+        gap = _GAP.search(text.data, end + new_bytes)
+        end = gap.start() if gap else len(text)
+        stretch = single_text(text[start:end])
+        words = _split_words(stretch.data, stretch.offsets)
+        yield first_word, start, words
+        passed = max(len(words.starts) - shared_words, 0)
+        first_word, start = first_word + passed, start + int(np.append(words.starts, end - start)[passed])
+
+
+def _search_long_text(text: np.ndarray, benchmark: _Benchmark, shard_bytes: int) -> pa.StructArray:
+    """Search one text as several shards, which overlap so that every window lies whole in one of them."""
+    spans, item_ids = [], []
+    for first_word, start, words in _stretches(text, shard_bytes, benchmark.window_words - 1):
+        found = _search_shard(words, benchmark)
+        bounds = np.stack([field.to_numpy() for field in found.field("hit_spans").flatten().flatten()])
+        spans.append(bounds + [[first_word], [first_word], [start], [start]])
+        item_ids.append(found.field("item_ids").flatten())
+        n_words = first_word + len(words.starts)
+
+    spans = np.hstack(spans)
+    first, end = merge_spans(spans[0], spans[1])
+    # Bytes rise with words, so the bounds still belong together when each kind is sorted by itself.
+    first_words, end_words, starts, ends = np.sort(spans)
+    merged = struct_array(
+        first_word=first,
+        end_word=end,
+        start=starts[np.searchsorted(first_words, first)],
+        end=ends[np.searchsorted(end_words, end)],
+    )
+    items = pa.concat_arrays(item_ids).unique()
+    return struct_array(
+        n_words=np.array([n_words]),
+        hit_spans=list_array(merged, np.array([0, len(merged)])),
+        item_ids=list_array(items, np.array([0, len(items)])),
+    )
 
-def _search_in_passes(docs: DataFrame, blocks: Iterator[_Phrases], shard_bytes: int) -> DataFrame:
-    """Add what ``_search`` finds of all blocks. Every pass but the last stores only its hits, without any text."""
-    fields, hits, phrases = ["n_words", "hit_spans", "item_ids"], [], next(blocks)
-    for following in blocks:
-        searched = docs.select(*row_key(), _search(phrases, shard_bytes).alias("found"))
-        # Unlike a filter, a generator does not make Spark run the search a second time.
-        if_hit = "inline(if(size(found.hit_spans) > 0, array(found), NULL))"
-        hits.append(cut_lineage(searched.selectExpr(*ROW_KEY, if_hit)))
-        phrases = following
-    if not hits:
-        return with_fields(docs, _search(phrases, shard_bytes), fields)
 
-    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids"))
-    findings = union_all(hits).groupBy(*ROW_KEY).agg(F.struct(*lists).alias("finding"))
-    rows, earlier = with_findings(docs, cut_lineage(findings))
-    found = _search(phrases, shard_bytes, F.col(earlier)["hit_spans"])
-    item_ids = F.array_union(found["item_ids"], F.coalesce(F.col(earlier)["item_ids"], F.array()))
-    return with_fields(rows, found.withField("item_ids", item_ids), fields).drop(earlier)
+def _search(texts: TextBlock, benchmark: _Benchmark, shard_bytes: int) -> pa.StructArray:
+    if len(texts.offsets) == 2 and len(texts.data) > shard_bytes:
+        return _search_long_text(texts.data, benchmark, shard_bytes)
+    return _search_shard(_split_words(texts.data, texts.offsets), benchmark)
 
 
 def find_contamination(
@@ -211,13 +257,16 @@ def find_contamination(
     distinct ``item_ids`` as sorted strings. An item with a null id marks words but is not listed. Each document row
     stands alone, so its id may be null or repeated; a null text has no words.
 
-    Tasks receive at most ``benchmark_block_bytes`` of items at a time. A larger benchmark takes one pass over the
-    documents for each such block and one join of the hits by ``doc_id`` and text, and gives the same result.
+    A text longer than ``shard_bytes`` is indexed in overlapping stretches. A task holds the phrases of at most
+    ``benchmark_block_bytes`` of items at a time: a benchmark measured to be smaller travels with the tasks, and the
+    blocks of any other are fetched from the shared folder. Neither size changes the result.
     """
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-    blocks = (_phrases(items, window_words) for items in _benchmark_blocks(benchmark, benchmark_block_bytes))
-    found = _search_in_passes(docs, blocks, shard_bytes)
+    if min(window_words, shard_bytes, benchmark_block_bytes) < 1:
+        raise ValueError("a window needs at least one word, and a shard or block at least one byte")
+    prepared = _prepare(benchmark, window_words, benchmark_block_bytes)
+    result_type = f"n_words long, hit_spans {HIT_SPANS}, item_ids array<string>"
+    searched = per_text(lambda texts: _search(texts, prepared, shard_bytes), result_type, shard_bytes)
+    found = with_fields(docs, searched, ["n_words", "hit_spans", "item_ids"])
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     return found.withColumns({"item_ids": item_ids, "n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})

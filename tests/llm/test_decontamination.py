@@ -1,13 +1,20 @@
 """Benchmark items and documents here are made up for the tests."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as example_settings
+from hypothesis import strategies as st
 
 from orderlens.llm import decontamination
 from orderlens.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from orderlens.llm.kernels.text_blocks import single_text
 from orderlens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.rows import documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, final_plan, settings, values
+from tests.support import assert_same_rows, final_plan, values
 
 QUESTION = "Which of the twelve ferries leaves the north pier first on a Sunday?"
 WORDS = QUESTION.split()
@@ -45,21 +52,55 @@ def test_hits_are_those_of_brute_force(spark, sizes):
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect(), expected)
 
 
-def test_a_benchmark_of_several_blocks_stores_only_hits_between_its_passes(spark, monkeypatch):
-    stored, cut_lineage = [], decontamination.cut_lineage
-
-    def recorded(rows):
-        stored.append(rows)
-        return cut_lineage(rows)
-
-    monkeypatch.setattr(decontamination, "cut_lineage", recorded)
-    monkeypatch.setattr(decontamination, "PHRASES_AT_ONCE", 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        found = find_contamination(documents(spark, DOCS), benchmark(spark, ITEMS), benchmark_block_bytes=200)
-        rows = found.select("doc_id", "n_words", "n_hit", "item_ids").collect()
-    assert_same_rows(rows, brute_force.contamination(DOCS, ITEMS))
-    assert not any("text" in table.columns for table in stored)
-    assert values(stored[0], "doc_id") == [1, 2] and final_plan(stored[0]).count("search_shards") == 1
+def test_ten_benchmark_blocks_cost_one_scan_and_one_index_per_shard_and_are_never_collected(spark, monkeypatch):
+    indexes, blocks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    index, from_row = decontamination.FMIndex, decontamination._from_row
+    items = ITEMS + [(100 + number, prose(number, 20)) for number in range(1, 11)]
+    docs = documents(spark, DOCS[:5]).coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(decontamination, "FMIndex", lambda symbols: indexes.add(1) or index(symbols))
+        patch.setattr(decontamination, "_from_row", lambda row: blocks.add(1) or from_row(row))
+        patch.setattr(decontamination, "PHRASES_AT_ONCE", 2)
+        for gathering in ("toArrow", "toLocalIterator"):
+            patch.setattr(type(docs), gathering, None)
+        found = find_contamination(docs, benchmark(spark, items), benchmark_block_bytes=120)
+    found = found.select("doc_id", "n_words", "n_hit", "item_ids")
+    assert_same_rows(found.collect(), brute_force.contamination(DOCS[:5], items))
+    assert indexes.value == 1 and blocks.value >= 10
+    plan = final_plan(found)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def as_block(text: str):
+    return single_text(np.frombuffer(text.encode(), np.uint8))
+
+
+@pytest.mark.parametrize("window_words", [1, 3])
+def test_a_text_gives_the_same_spans_in_stretches_as_in_one_shard(spark, window_words):
+    prepared = decontamination._prepare(benchmark(spark, [(1, "a b é a"), (2, "bb"), (3, "b b")]), window_words, 1000)
+
+    @example_settings(max_examples=150, deadline=None, database=None)
+    @given(st.lists(st.sampled_from(["a ", "B ", "b", "é ", "c", " ", "?!"]), max_size=40), st.integers(1, 12))
+    def agree(parts, shard_bytes):
+        text = as_block("".join(parts))
+        (whole,), (cut,) = (decontamination._search(text, prepared, size).to_pylist() for size in (1000, shard_bytes))
+        assert sorted(cut.pop("item_ids")) == sorted(whole.pop("item_ids")) and cut == whole
+
+    agree()
+
+
+def test_a_very_long_text_is_searched_to_its_end_in_less_memory_than_it_takes(spark):
+    prepared = decontamination._prepare(benchmark(spark, ITEMS[:1]), 10, 1000)
+    paragraph = prose(1, 1000) + " "
+    repeats = (16 << 20) // len(paragraph)
+    text = as_block(paragraph * repeats + QUESTION)
+    tracemalloc.start()
+    (found,) = decontamination._search(text, prepared, 256 << 10).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    (span,) = found["hit_spans"]
+    assert text.data[span["start"] : span["end"]].tobytes() == QUESTION[:-1].encode()
+    assert found["n_words"] == span["end_word"] == 1000 * repeats + len(WORDS) and peak < len(text.data)
 
 
 def test_empty_tables(spark):
@@ -73,4 +114,4 @@ def test_passages_are_cut_or_their_documents_dropped_and_nothing_else_changes(sp
     assert values(cut, "doc_id", "text") == [(1, "Né: ? Fin, ."), (2, "clean"), (3, None)]
     assert cut.columns == docs.columns and dropped.collect() == docs.collect()[1:]
     plan = final_plan(dropped)
-    assert plan.count("search_shards") == 1 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
