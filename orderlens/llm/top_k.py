@@ -8,11 +8,17 @@ Cut two vectors into segments of ``n`` components, with means ``m`` and standard
 ``t`` only if ``|q - x|^2 < |q|^2 + |x|^2 - 2t``. The squared norms cancel on both sides, which leaves one inner product
 of the statistics to compare with ``t``. Only the pairs that pass at every resolution are scored exactly.
 
-Queries and candidates are each dealt into blocks of bounded size, and a task searches one pair of blocks. Nothing
-is broadcast or collected, and a task emits at most ``k`` rows per query.
+The coarsest bound spares the shuffle itself. Candidates are grouped into regions of similar vectors, and the least and
+greatest of each statistic in a region bound all its scores (``kernels.envelopes``). A first pass searches one block of
+each query's likeliest region for a score to beat. The query is then sent only to the regions that could reach it.
+
+Within a region, queries and candidates are dealt into blocks of bounded size and similar length, and a task searches
+one pair of blocks, a tile, for at most ``k`` rows per query. Only a few rows per region are collected or broadcast.
 """
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,17 +26,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.kernels.arrays import expand_ranges
+from orderlens.llm.kernels.arrays import expand_ranges, list_array, offsets_of
+from orderlens.llm.kernels.envelopes import (
+    ROUNDING_SLACK,
+    Envelopes,
+    leading_components,
+    nearest_pivots,
+    outlines,
+    segment_statistics,
+)
 from orderlens.session import slice_count
+from orderlens.sources.tables import small_table
+from orderlens.sources.workspace import cut_lineage
 
 SCALE = 1024
 NEIGHBOURS = 10
 SEGMENT_LENGTHS = (16, 4, 2)
 BLOCK_COMPONENTS = 1 << 21
 
+# These two bound the envelopes that every task receives to about 8 MB. They affect the pruning, never the result.
+MAX_REGIONS, OUTLINED_COMPONENTS = 1024, 512
+REGIONS_PER_BLOCK = 4
+
 QUERIES_AT_ONCE, CANDIDATES_AT_ONCE, COMPONENTS_AT_ONCE = 256, 1024, 1 << 16
-# Bounds are computed in doubles. Stretching the statistics' norm by this share covers their rounding many times over.
-ROUNDING_SLACK = 1e-4
+_TILE = ("region", "query_block", "candidate_block")
 LONGS = np.iinfo(np.int64)
 
 
@@ -52,17 +71,11 @@ class _Block(NamedTuple):
 
 def _read_block(rows: pa.Table, width: int) -> _Block:
     rows = rows.sort_by("vec_id")
-    ids, lists = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-    vectors = np.zeros((len(ids), width), np.int64)
-    vectors[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
-
+    vectors = leading_components(rows["vector"].combine_chunks(), width)
     doubles = vectors.astype(np.float64)
     norms = np.linalg.norm(doubles, axis=1)
-    statistics = []
-    for length in SEGMENT_LENGTHS:
-        segments = doubles.reshape(len(ids), width // length, length) * math.sqrt(length)
-        statistics.append(np.column_stack([segments.mean(axis=2), segments.std(axis=2), ROUNDING_SLACK * norms]))
-    return _Block(ids, vectors, norms, statistics)
+    statistics = [np.column_stack([*segment_statistics(doubles, n), ROUNDING_SLACK * norms]) for n in SEGMENT_LENGTHS]
+    return _Block(rows["vec_id"].to_numpy(), vectors, norms, statistics)
 
 
 def _survivors(
@@ -92,8 +105,8 @@ def _exact_scores(queries: _Block, rows: np.ndarray, candidates: _Block, columns
     return scores
 
 
-def _search(queries: _Block, candidates: _Block, k: int) -> pa.Table:
-    to_beat = np.full(len(queries.ids), -math.inf)
+def _search(queries: _Block, candidates: _Block, k: int, at_least: np.ndarray | float = -math.inf) -> pa.Table:
+    to_beat = np.full(len(queries.ids), at_least)
     results = [np.empty((3, 0), np.int64)]
     for first_query in range(0, len(queries.ids), QUERIES_AT_ONCE):
         rows = np.arange(first_query, min(first_query + QUERIES_AT_ONCE, len(queries.ids)))
@@ -114,18 +127,119 @@ def _search(queries: _Block, candidates: _Block, k: int) -> pa.Table:
     return pa.table({"query_id": queries.ids[row], "vec_id": candidates.ids[column], "score": score})
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """One whole vector per id, their number and their greatest length.
+def _tile_width(*sides: pa.Table) -> int:
+    """Components beyond the longest vector of the shorter side would only be multiplied by zeros."""
+    longest = min(side["vector"].combine_chunks().value_lengths().to_numpy().max(initial=1) for side in sides)
+    return math.ceil(longest / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
+
+
+def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+    """One whole vector per id, and how many components they have in all.
 
     Rows with the same id would all be dealt to one block, so they are merged first, beginning in the map tasks.
     """
     typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
     typed = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    sizes = typed.selectExpr("count(*)", "count(DISTINCT vec_id)", "coalesce(max(size(vector)), 0)")
-    n_rows, n_ids, width = sizes.first()
+    sizes = typed.selectExpr("count(*)", "count(DISTINCT vec_id)", "coalesce(avg(size(vector)), 0)")
+    n_rows, n_ids, mean_length = sizes.first()
     if n_ids < n_rows:
         typed = typed.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return typed, n_ids, width
+    return typed, math.ceil(n_ids * mean_length)
+
+
+def _from_outlines(compute: Callable[[np.ndarray], pa.Array], result_type: str, width: int) -> Column:
+    @F.arrow_udf(result_type)
+    def over_outlines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for first in range(0, len(vectors), CANDIDATES_AT_ONCE):
+                yield compute(outlines(vectors.slice(first, CANDIDATES_AT_ONCE), width))
+
+    return over_outlines("vector")
+
+
+def _in_regions(candidates: DataFrame, n_regions: int) -> tuple[DataFrame, Envelopes]:
+    """The stored candidates, each in the ``region`` of the nearest of some sampled ones, and the regions' envelopes."""
+    sampled = candidates.select(F.xxhash64("vec_id").alias("draw"), F.slice("vector", 1, OUTLINED_COMPONENTS))
+    heads = sampled.orderBy("draw").limit(n_regions).toArrow().column(1).combine_chunks()
+    width = 2 * math.ceil(max(np.median(heads.value_lengths()), 1) / 2)
+    pivots = outlines(heads, width)
+    region = _from_outlines(lambda own: pa.array(nearest_pivots(own, pivots), pa.int32()), "int", width)
+    placed = cut_lineage(candidates.withColumn("region", region))
+
+    def enclose_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Envelopes(len(pivots), width)
+        for batch in batches:
+            own.enclose(batch["region"].to_numpy(), outlines(batch["vector"], width))
+        cells = np.flatnonzero(own.low <= own.high)
+        yield pa.record_batch({"cell": cells, "low": own.low.flat[cells], "high": own.high.flat[cells]})
+
+    by_task = placed.mapInArrow(enclose_partition, "cell long, low double, high double")
+    cells, low, high = map(np.asarray, by_task.groupBy("cell").agg(F.min("low"), F.max("high")).toArrow().columns)
+    envelopes = Envelopes(len(pivots), width)
+    envelopes.low.flat[cells], envelopes.high.flat[cells] = low, high
+    return placed, envelopes
+
+
+def _sent_to_likeliest(queries: DataFrame, envelopes: Envelopes) -> DataFrame:
+    region = _from_outlines(lambda own: pa.array(envelopes.likeliest(own), pa.int32()), "int", envelopes.width)
+    return cut_lineage(queries.withColumn("region", region))
+
+
+def _sent_to_promising(queries: DataFrame, envelopes: Envelopes) -> DataFrame:
+    """Each query once for every ``region`` that could hold a score of its ``to_beat`` or more."""
+
+    @F.arrow_udf("array<int>")
+    def promising(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, to_beat in batches:
+            for first in range(0, len(vectors), QUERIES_AT_ONCE):
+                bounds = envelopes.bounds(outlines(vectors.slice(first, QUERIES_AT_ONCE), envelopes.width))
+                reaches = bounds >= to_beat.slice(first, QUERIES_AT_ONCE).to_numpy()[:, None]
+                yield list_array(np.nonzero(reaches)[1].astype(np.int32), offsets_of(reaches.sum(axis=1)))
+
+    routed = cut_lineage(queries.withColumn("region", promising("vector", "to_beat")))
+    return routed.withColumn("region", F.explode("region"))
+
+
+class _Dealt(NamedTuple):
+    """Rows with their ``block`` within their region, and how many blocks each region has."""
+
+    rows: DataFrame
+    n_blocks: dict[int, int]
+
+
+def _deal(rows: DataFrame, block_components: int) -> _Dealt:
+    """Split each region into blocks by a hash of the id. A block's vectors are within twice each other's length."""
+    sized = rows.withColumn("width_bits", F.expr(f"ceil(log2(greatest(size(vector), {SEGMENT_LENGTHS[0]})))"))
+    n_blocks, shares = Counter(), []
+    for region, width_bits, n_rows in sorted(sized.groupBy("region", "width_bits").count().collect()):
+        count = min(math.ceil((n_rows << width_bits) / block_components), n_rows)
+        shares.append((region, width_bits, n_blocks[region], count))
+        n_blocks[region] += count
+    plan = small_table(rows.sparkSession, shares, "region int, width_bits long, first_block long, n_blocks long")
+    planned = sized.join(F.broadcast(plan), ["region", "width_bits"])
+    return _Dealt(planned.selectExpr(*rows.columns, "first_block + pmod(hash(vec_id), n_blocks) AS block"), n_blocks)
+
+
+def _best_of_tiles(queries: _Dealt, candidates: _Dealt, k: int) -> DataFrame:
+    """Rank what the tiles of all regions find. The candidates of a region without queries are not shuffled."""
+    spark = queries.rows.sparkSession
+    n_tiles = sum(count * candidates.n_blocks.get(region, 0) for region, count in queries.n_blocks.items())
+
+    def tiled(own: _Dealt, other: _Dealt, own_block: str, other_block: str) -> GroupedData:
+        facing = F.broadcast(small_table(spark, other.n_blocks.items(), f"region int, {other_block} long"))
+        rows = own.rows.withColumnRenamed("block", own_block).join(facing, "region")
+        rows = rows.withColumn(other_block, F.expr(f"explode(sequence(0L, {other_block} - 1))"))
+        return rows.repartition(min(max(n_tiles, 1), slice_count(spark)), *_TILE).groupBy(*_TILE)
+
+    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        width, to_beat = _tile_width(query_rows, candidate_rows), query_rows.sort_by("vec_id")["to_beat"].to_numpy()
+        return _search(_read_block(query_rows, width), _read_block(candidate_rows, width), k, to_beat)
+
+    tiles = tiled(queries, candidates, "query_block", "candidate_block")
+    tiles = tiles.cogroup(tiled(candidates, queries, "candidate_block", "query_block"))
+    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def top_k_inner_products(
@@ -136,28 +250,21 @@ def top_k_inner_products(
     Both tables have ``vec_id`` and an integer ``vector``. A candidate with the query's own id is left out, and ties go
     to the smaller id. Rows with a null id, vector or component take no part, and rows that share an id count once,
     with the least vector. A shorter vector is filled with zeros, and a score beyond 64 bits fails the search.
+
+    Candidates that all fit one block of ``block_components`` have no region to skip, and get no first pass.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    (queries, n_queries, query_width), (candidates, n_candidates, width) = _usable(queries), _usable(candidates)
-    width = math.ceil(max(query_width, width, 1) / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
-    per_block = max(block_components // width, 1)
-    cores, max_tasks = queries.sparkSession.sparkContext.defaultParallelism, slice_count(queries.sparkSession)
-    query_blocks = n_queries // per_block + 1
-    candidate_blocks = max(n_candidates // per_block + 1, min(cores, n_candidates // CANDIDATES_AT_ONCE))
-    n_blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        """Each row in one block of its own side, once for every block of the other side."""
-        placed = rows.withColumn(own, F.expr(f"pmod(hash(vec_id), {n_blocks[own]})"))
-        placed = placed.withColumn(other, F.expr(f"explode(sequence(0, {n_blocks[other] - 1}))"))
-        tiled = placed.selectExpr("vec_id", "vector", f"query_block * {candidate_blocks}L + candidate_block AS tile")
-        return tiled.repartition(min(query_blocks * candidate_blocks, max_tasks), "tile").groupBy("tile")
-
-    def search_tile(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search(_read_block(query_rows, width), _read_block(candidate_rows, width), k)
-
-    tiles = dealt(queries, *n_blocks).cogroup(dealt(candidates, *reversed(n_blocks)))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    (queries, _), (candidates, n_components) = _usable(queries), _usable(candidates)
+    unseeded = queries.withColumn("to_beat", F.lit(-math.inf))
+    if n_components <= block_components:
+        sides = (_deal(rows.withColumn("region", F.lit(0)), block_components) for rows in (unseeded, candidates))
+        return _best_of_tiles(*sides, k)
+
+    placed, envelopes = _in_regions(candidates, min(REGIONS_PER_BLOCK * n_components // block_components, MAX_REGIONS))
+    blocks = _deal(placed, block_components)
+    first_blocks = _Dealt(blocks.rows.where("block = 0"), dict.fromkeys(blocks.n_blocks, 1))
+    seeds = _best_of_tiles(_deal(_sent_to_likeliest(unseeded, envelopes), block_components), first_blocks, k)
+    scores = seeds.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "CAST(score AS double) AS to_beat")
+    seeded = queries.join(scores, "vec_id", "left").fillna(-math.inf, "to_beat")
+    return _best_of_tiles(_deal(_sent_to_promising(seeded, envelopes), block_components), blocks, k)

@@ -3,10 +3,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from orderlens.llm import top_k
+from orderlens.llm.kernels.envelopes import Envelopes, outlines
 from orderlens.llm.top_k import quantize, top_k_inner_products
 from orderlens.sources.tables import small_table
 from tests.llm import brute_force
@@ -83,3 +86,58 @@ def test_the_bounds_spare_most_exact_scores_on_smooth_vectors(monkeypatch):
     monkeypatch.setattr(top_k, "_exact_scores", counted)
     top_k._search(top_k._read_block(table[:50], 64), top_k._read_block(table, 64), 10)
     assert sum(scored) < 0.03 * 50 * 5000
+
+
+RAGGED_VECTORS = st.lists(st.lists(st.integers(-(2**40), 2**40) | st.integers(-3, 3), max_size=9), min_size=1)
+
+
+@settings(deadline=None, database=None)
+@given(RAGGED_VECTORS, RAGGED_VECTORS, st.sampled_from([2, 4, 12]))
+def test_an_envelope_bounds_every_score_of_its_region(queries, candidates, width):
+    def outlined(rows):
+        return outlines(pa.array([[7], *rows], pa.list_(pa.int64()))[1:], width)
+
+    envelopes, regions = Envelopes(3, width), np.arange(len(candidates)) % 2
+    envelopes.enclose(regions, outlined(candidates))
+    for query, bounds in zip(queries, envelopes.bounds(outlined(queries)).tolist(), strict=True):
+        for candidate, region in zip(candidates, regions, strict=True):
+            assert sum(q * x for q, x in zip(query, candidate, strict=False)) <= bounds[region]
+    assert set(envelopes.likeliest(outlined(queries))) <= set(regions)
+
+
+def test_on_clustered_vectors_most_pairs_never_meet_in_a_tile(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    centres = random.integers(-1000, 1000, (10, 32))
+    rows = list(enumerate((centres[np.arange(3000) % 10] + random.integers(-60, 60, (3000, 32))).tolist()))
+    queries = [row for row in rows[:200] if row[0] % 10 < 3]
+    pairs, shuffled, search = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), top_k._search
+
+    def counted(query_block, candidate_block, *rest):
+        pairs.add(len(query_block.ids) * len(candidate_block.ids))
+        shuffled.add(len(candidate_block.ids))
+        return search(query_block, candidate_block, *rest)
+
+    monkeypatch.setattr(top_k, "_search", counted)
+    found = top_k_inner_products(vectors(spark, queries), vectors(spark, rows), 5, 250 * 32)
+    assert values(found) == sorted(brute_force.top_k(queries, rows, 5))
+    assert pairs.value < 0.2 * len(queries) * len(rows) and shuffled.value < 0.6 * len(rows)
+
+
+def test_one_long_vector_widens_no_block_but_its_own(spark, monkeypatch):
+    rows, read_block = [*random_walks(400, 16), (-1, [3] * 50_000), (-2, [0] * 49_999 + [2**30])], top_k._read_block
+
+    def bounded(block, width):
+        if width > 16 and len(block) > 2:
+            raise MemoryError(f"{len(block)} rows were widened to {width}")
+        return read_block(block, width)
+
+    monkeypatch.setattr(top_k, "_read_block", bounded)
+    found = top_k_inner_products(vectors(spark, rows[-20:]), vectors(spark, rows), 3, 40_000)
+    assert values(found) == sorted(brute_force.top_k(rows[-20:], rows, 3))
+
+
+def test_no_queries_and_fewer_candidates_than_wanted_among_several_regions(spark):
+    rows = [*random_walks(6, 5), (6, [])]
+    assert top_k_inner_products(vectors(spark, []), vectors(spark, rows), 10, 16).collect() == []
+    found = top_k_inner_products(vectors(spark, rows[-2:]), vectors(spark, rows), 10, 16)
+    assert values(found) == sorted(brute_force.top_k(rows[-2:], rows, 10))
