@@ -11,6 +11,9 @@ An update inserts a key into its filter or deletes it as its count crosses the t
 and has the exact counts confirm every hit, so a false hit never costs a line. The index holds no text and changes
 none: after a deletion, cleaning the original documents again brings back the lines that are no longer common.
 
+An update that is measured to be small shuffles only the references of its own documents, the counts of its own keys,
+and the common keys of the shards whose filters change. The rest of the index is scanned where it lies.
+
 A task holds about ``keys_per_task`` keys at most. The shards multiply when the common keys outgrow them, and the keys
 that probe a shard come in slices, each with its own copy of the filter.
 """
@@ -30,7 +33,7 @@ from orderlens.llm.columns import BROADCAST_BYTES, ROW_KEY, per_text, row_key, u
 from orderlens.llm.kernels.arrays import binary_contents, expand_ranges, list_array, offsets_of, struct_array
 from orderlens.llm.kernels.cuckoo import CuckooFilter, ShardedFilter
 from orderlens.llm.kernels.text_blocks import TextBlock, text_blocks
-from orderlens.operators.lookups import fits_broadcast, join_salted
+from orderlens.operators.lookups import broadcast_if_small, fits_broadcast, join_salted, store_measured
 from orderlens.session import parallelism
 from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import small_table, table_path
@@ -114,6 +117,13 @@ def _probe_shard(stored: pa.Table, keys: pa.Table) -> pa.Table:
     return keys.select(["key"]).filter(cuckoo.may_hold(0, _filter_hashes(keys["key"])))
 
 
+def _split_by(table: DataFrame, touching: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``table`` with a value of ``column`` that ``touching`` has too, null included, and the others."""
+    values = store_measured(touching.select(F.col(column).alias("touched")).distinct())
+    values, is_touched = broadcast_if_small(values, BROADCAST_BYTES // 4), F.expr(f"{column} <=> touched")
+    return table.join(values, is_touched, "semi"), table.join(values, is_touched, "anti")
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """One version of the index. An update returns the next version and leaves this one usable.
@@ -160,31 +170,40 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Count the lines of ``docs`` (doc_id, text) too. To change a document, delete it first."""
         offered = docs.select("doc_id", _distinct_keys())
-        known = offered.limit(0) if self.references.isEmpty() else self.references
+        if self.references.isEmpty():
+            added = cut_lineage(offered.distinct())
+            return self._updated(added, added, +1)
+        known, _ = _split_by(self.references, docs, "doc_id")
         added = cut_lineage(offered.subtract(known))
-        return self._updated(known.union(added), added, +1)
+        return self._updated(self.references.union(added), added, +1)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Forget the documents with the ``doc_id`` values of ``docs``. Unknown ids are ignored."""
-        ids = docs.select(F.col("doc_id").alias("deleted_id"))
-        is_deleted = F.expr("doc_id <=> deleted_id")
-        remaining = cut_lineage(self.references.join(ids, is_deleted, "anti"))
-        return self._updated(remaining, self.references.join(ids, is_deleted, "semi"), -1)
+        deleted, remaining = _split_by(self.references, docs, "doc_id")
+        return self._updated(cut_lineage(remaining), cut_lineage(deleted), -1)
+
+    def _recounted(self, changed: DataFrame, change: int) -> DataFrame:
+        """Every key with its number of documents ``before``, and ``documents`` once each changed reference counts."""
+        touched = others = self.counts.selectExpr("key", "documents AS before", "documents")
+        if not self.counts.isEmpty():
+            touched, others = _split_by(touched, changed, "key")
+            others = cut_lineage(others)
+        by_key = touched.union(changed.selectExpr("key", "0L AS before", f"{change}L AS documents")).groupBy("key")
+        totals = by_key.agg(F.expr("sum(before) AS before"), F.expr("sum(documents) AS documents"))
+        return cut_lineage(totals).union(others)
 
     def _updated(self, references: DataFrame, changed: DataFrame, change: int) -> "LineIndex":
-        before = self.counts.selectExpr("key", "documents AS before", "documents")
-        changes = changed.selectExpr("key", "0L AS before", f"{change}L AS documents")
-        by_key = before.union(changes).groupBy("key")
-        totals = cut_lineage(by_key.agg(F.expr("sum(before) AS before"), F.expr("sum(documents) AS documents")))
-
+        totals = self._recounted(changed, change)
         was, now = (F.col(name) >= self.min_documents for name in ("before", "documents"))
         stored, n_shards, n_common = self.filters, self.n_shards, totals.where(now).count()
         if n_common > n_shards * self.keys_per_task:
             # All keys enter new filters, with room to double before that is needed again.
             stored, was, n_shards = stored.limit(0), F.lit(False), 2 * n_common // self.keys_per_task
         common = totals.where(was | now).select(_shard_column(n_shards), "key", was.alias("was"), now.alias("now"))
-        by_shard = stored.groupBy("shard").cogroup(common.groupBy("shard"))
-        filters = cut_lineage(by_shard.applyInArrow(_update_filter, TABLES["filters"]))
+        crossed = common.where("was != now").select("shard").distinct()
+        changes = F.col("shard").isin([row.shard for row in crossed.collect()])
+        by_shard = stored.where(changes).groupBy("shard").cogroup(common.where(changes).groupBy("shard"))
+        filters = cut_lineage(by_shard.applyInArrow(_update_filter, TABLES["filters"]).union(stored.where(~changes)))
         counts = totals.where("documents > 0").drop("before")
         return replace(self, references=references, counts=counts, filters=filters, n_shards=n_shards)
 
