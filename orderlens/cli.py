@@ -10,6 +10,7 @@ from orderlens.entry_points import entry_points, parameters
 from orderlens.plans.jobs.calibration import stored_settings
 from orderlens.quality.report import ChecksFailed
 from orderlens.session import build_session
+from orderlens.sources.catalog import catalog_tables
 from orderlens.sources.manifests import snapshot
 from orderlens.sources.tables import output_folder, write_table
 from orderlens.synthesis.settings import VOLUMES, Settings
@@ -34,7 +35,8 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of: %(choices)s")
     parser.add_argument("source", help="folder that holds the input tables")
     parser.add_argument("--output-dir", help="folder to write to, replacing the last run's tables")
-    parser.add_argument("--at-version", type=int, metavar="NUMBER", help="read this committed version of the source")
+    parser.add_argument("--from-catalog", action="store_true", help="the source is a published schema, not a folder")
+    parser.add_argument("--at-version", type=int, metavar="NUMBER", help="read this version or release of the source")
     parser.add_argument("--as-of", type=date.fromisoformat, help="the reporting date, like 2026-09-28")
     parser.add_argument("--limit", type=int, help="length of a top list or listing")
     parser.add_argument("--questions", nargs="+", metavar="NAME", help="answer only these questions")
@@ -80,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser(sorted(jobs))
     options = vars(parser.parse_args(argv))
     name, source, version = options.pop("job"), options.pop("source"), options.pop("at_version", None)
-    job = jobs[name]
+    job, from_catalog = jobs[name], options.pop("from_catalog", False)
     # A question or analysis writes nothing itself, so its whole result is stored here instead.
     result_dir = None if "output_dir" in parameters(job) else options.pop("output_dir", None)
     arguments = _arguments(job, options)
@@ -90,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
     spark = build_session()
-    source = snapshot(spark, source, version)
+    source = catalog_tables(spark, source, release=version) if from_catalog else snapshot(spark, source, version)
     try:
         result = job(spark, source, **arguments)
     except ChecksFailed as failed:

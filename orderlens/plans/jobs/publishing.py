@@ -21,11 +21,12 @@ from orderlens.sources import catalog
 from orderlens.sources.csv_files import flat_columns, write_csv
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
-from orderlens.sources.months import MONTH
 from orderlens.sources.tables import (
     Source,
     discover_tables,
+    laid_out_like,
     output_folder,
+    pinned,
     read_tables,
     read_whole_tables,
     row_counts,
@@ -48,6 +49,12 @@ def _releases_folder(spark: SparkSession, namespace: str, source: Source, output
     return output_folder(spark, source, output_dir, "release")
 
 
+def _as_stored(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The nine whole tables of one version of a source, with the history to be written by month if it lies so."""
+    source = pinned(spark, source)
+    return laid_out_like(spark, source, read_whole_tables(spark, source))
+
+
 def _is_blocked(checks: DataFrame, blocking: Collection[str] | None, strict: bool) -> bool:
     """Run every check and log the failures. Only a failed blocking check stops the release."""
     outcomes = checks.collect()
@@ -77,7 +84,7 @@ def publish_catalog_tables(
     Each release gets a new folder under ``output_dir``, by default under the warehouse. Earlier releases stay readable
     by their number, and no name is missing or half written at any moment; see ``orderlens.sources.catalog``.
     """
-    releases, tables = _releases_folder(spark, namespace, source, output_dir), read_whole_tables(spark, source)
+    releases, tables = _releases_folder(spark, namespace, source, output_dir), _as_stored(spark, source)
     if _is_blocked(check_tables(tables), blocking, strict):
         return small_table(spark, [], f"table_name string, row_count bigint, {_DOCUMENTATION}")
 
@@ -106,27 +113,27 @@ def replace_live_release(
     release 1. If one of the ``blocking`` checks fails, or any with None, nothing changes and the result is empty.
 
     Otherwise it has one row per table: the ``live_release`` that its name shows, its rows in that and in the release
-    with the number before, and the keys that were added, removed and kept. A stop leaves every name readable and the
-    old release live, and running again completes the same replacement.
+    that it replaced, and the keys that were added, removed and kept. A stop leaves every name readable and the old
+    release live, and running again completes the same replacement.
     """
     namespace = namespace or f"orderlens_{uuid.uuid4().hex[:12]}"
     releases = _releases_folder(spark, namespace, source, output_dir)
     with catalog.ReleaseDraft(spark, releases) as draft:
         if next_release is None:
             # These tables exist only once they are built, so they are checked during their one write, into the draft.
-            tables = {name: rows.drop(MONTH) for name, rows in rebuilt_tables(spark, as_of, source).items()}
+            tables = rebuilt_tables(spark, as_of, source)
             checks, unwritten = write_and_check(tables, draft.write).outcomes, {}
         else:
-            tables = unwritten = read_whole_tables(spark, next_release)
+            tables = unwritten = _as_stored(spark, next_release)
             checks = check_tables(tables)
         if _is_blocked(checks, blocking, strict):
             return small_table(spark, [], f"table_name string, live_release int, {_CHANGES}")
         draft.write_all(unwritten)
         if not catalog.current_release(spark, namespace):
-            catalog.publish_tables(spark, read_whole_tables(spark, source), namespace, releases)
+            catalog.publish_tables(spark, _as_stored(spark, source), namespace, releases)
         live = draft.publish(namespace)
 
-    before = catalog.catalog_tables(spark, namespace, tables, release=max(live - 1, 1))
+    before = catalog.catalog_tables(spark, namespace, tables, catalog.replaced_release(spark, namespace, live) or live)
     changes = dataset_changes(before, catalog.named_tables(spark, namespace, tables))
     served = [(name, catalog.release_served(spark, namespace, name)) for name in tables]
     return small_table(spark, served, "table_name string, live_release int").join(changes, "table_name")
@@ -139,10 +146,12 @@ def export_dataset_files(spark: SparkSession, source: Source, output_dir: PathLi
     fingerprint is not the input's raises ``ChecksFailed``. CSV cannot hold list columns and leaves them out.
     """
     folder = output_folder(spark, source, output_dir, "export")
+    source = pinned(spark, source)
     tables = read_whole_tables(spark, source)
+    to_write = {"csv": tables, "parquet": laid_out_like(spark, source, tables)}
 
     def export(name: str, file_format: str) -> list[Row]:
-        return column_measures(_WRITERS[file_format](tables[name], folder, name)).collect()
+        return column_measures(_WRITERS[file_format](to_write[file_format][name], folder, name)).collect()
 
     def expected_fingerprints(table: DataFrame) -> Row:
         in_csv, in_parquet = fingerprint(flat_columns(table)), fingerprint(table.columns)

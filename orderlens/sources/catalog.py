@@ -13,6 +13,9 @@ release takes these steps, and can stop at any of them:
 Every name thus always shows a whole table. During step 3 some show the old release and some the new, so a reader who
 needs several tables to agree asks ``catalog_tables``, or queries a release's own schema. One job at a time may publish
 to a schema.
+
+A history that is marked to be written by month becomes the partitioned table ``historical_by_month`` of its release,
+and ``historical`` there is a view of it without the month, so that every name keeps the columns that it was given.
 """
 
 import hashlib
@@ -24,15 +27,27 @@ from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlens.functions.digests import fingerprint, quoted
 from orderlens.session import run_concurrently
 from orderlens.sources.folders import Folder, PathLike, join
 from orderlens.sources.layouts import describe_column, describe_table
+from orderlens.sources.months import MONTH, TablesWithMonths
+from orderlens.sources.tables import small_table
+
+BY_MONTH = "_by_month"
+
+# The properties of a published schema, and those of a release's schema. The last is followed by a table's name.
+_CURRENT, _LAST = "current_release", "last_release"
+_DIGEST, _REPLACED, _FINGERPRINT = "content_digest", "replaced_release", "fingerprint_of_"
+
+_LOG = "release int, replaced_release int, is_live boolean, table_name string, row_count bigint, rows_changed boolean"
+
 
-_CURRENT, _LAST, _DIGEST = "current_release", "last_release", "content_digest"
+class DamagedRelease(RuntimeError):
+    """The files of a release no longer hold the rows that it was sealed with."""
 
 
 class _Written(NamedTuple):
@@ -43,6 +58,7 @@ class _Written(NamedTuple):
     schema: StructType
     description: str
     fingerprint: str
+    by_month: bool
 
     @property
     def contents(self) -> list:
@@ -63,11 +79,23 @@ def list_tables(spark: SparkSession, namespace: str) -> list[str]:
     return sorted(table.tableName for table in listed if not table.isTemporary)
 
 
+def _release_names(spark: SparkSession, schema: str) -> tuple[list[str], list[str]]:
+    """The names that a release was given, and those among them that are views of a table by month."""
+    listed = list_tables(spark, schema)
+    names = [name for name in listed if not name.endswith(BY_MONTH)]
+    return names, [name for name in names if name + BY_MONTH in listed]
+
+
+def _fingerprint_of(rows: DataFrame) -> Column:
+    unhashable = [column for column, kind in rows.dtypes if re.search(r"\b(map|variant)\b", kind)]
+    return fingerprint(rows.columns, unhashable).alias("rows")
+
+
 def _properties(spark: SparkSession, namespace: str) -> dict[str, str]:
     if not spark.catalog.databaseExists(qualified_name(namespace)):
         return {}
     described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {qualified_name(namespace)}").collect())
-    return dict(re.findall(r"\((\w+),(\w+)\)", described["Properties"]))
+    return dict(re.findall(r"\((\w+),([\w/-]+)\)", described["Properties"]))
 
 
 def _set_properties(spark: SparkSession, namespace: str, properties: dict[str, object]) -> None:
@@ -85,6 +113,11 @@ def last_release(spark: SparkSession, namespace: str) -> int:
     return int(_properties(spark, namespace).get(_LAST, 0))
 
 
+def replaced_release(spark: SparkSession, namespace: str, release: int) -> int:
+    """The release that was live until this one was first committed; 0 for none. A rollback makes it an earlier one."""
+    return int(_properties(spark, release_schema(namespace, release)).get(_REPLACED, release - 1))
+
+
 def release_served(spark: SparkSession, namespace: str, name: str) -> int | None:
     """The release whose table a name shows right now; None if it is no view of one."""
     ((described,),) = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(namespace, name)} AS JSON").collect()
@@ -118,14 +151,17 @@ class ReleaseDraft(AbstractContextManager):
 
     def write(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a table, taking its fingerprint on the way, and return a reader of it. Several may be written at once."""
+        if name.endswith(BY_MONTH):
+            raise ValueError(f"names that end in {BY_MONTH}, like {name}, are kept for partitioned tables")
         path, seen = join(self._folder, f"{name}.{self._format}"), Observation()
-        unhashable = [column for column, kind in rows.dtypes if re.search(r"\b(map|variant)\b", kind)]
-        rows.observe(seen, fingerprint(rows.columns, unhashable).alias("rows")).write.save(path, self._format)
+        own, by_month = rows.drop(MONTH), MONTH in rows.columns
+        rows.observe(seen, _fingerprint_of(own)).write.save(path, self._format, partitionBy=MONTH if by_month else None)
         described = StructType()
-        for field in rows.schema:
+        for field in own.schema:
             described.add(field.name, field.dataType, metadata={"comment": self._column_text(name, field.name)})
-        self._written[name] = _Written(path, self._format, described, self._table_text(name), seen.get["rows"])
-        return self._spark.read.load(path, self._format, rows.schema)
+        description = self._table_text(name)
+        self._written[name] = _Written(path, self._format, described, description, seen.get["rows"], by_month)
+        return self._spark.read.load(path, self._format, own.schema).drop(MONTH)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         run_concurrently(self._spark, {name: partial(self.write, rows, name) for name, rows in tables.items()})
@@ -146,7 +182,10 @@ class ReleaseDraft(AbstractContextManager):
                 # A stopped run with other data may have turned names to the tables that are about to be replaced.
                 _turn_names(spark, namespace, live)
             self._is_registered = True
-            _register(spark, release_schema(namespace, following), self._written, digest)
+            _register(spark, release_schema(namespace, following), self._written, {_DIGEST: digest, _REPLACED: live})
+        elif sealed[digest] == following:
+            # There may have been a rollback since the stopped run sealed this release.
+            _set_properties(spark, release_schema(namespace, following), {_REPLACED: live})
         return _serve(spark, namespace, sealed.get(digest, following))
 
 
@@ -159,9 +198,59 @@ def publish_tables(
         return draft.publish(namespace)
 
 
-def roll_back(spark: SparkSession, namespace: str, release: int) -> None:
-    """Make a committed release the live one again. The others stay readable, and their numbers stay taken."""
-    _serve(spark, namespace, _committed(spark, namespace, release))
+def roll_back(spark: SparkSession, namespace: str, release: int, compare_values: bool = False) -> None:
+    """Make a committed release the live one again. The others stay readable, and their numbers stay taken.
+
+    An old release's files may have been expired or altered since. If it has any ``damaged_tables``, nothing changes.
+    """
+    if damaged := damaged_tables(spark, namespace, release, compare_values):
+        raise DamagedRelease(f"release {release} of {namespace} has lost or changed rows in {', '.join(damaged)}")
+    _serve(spark, namespace, release)
+
+
+def _sealed_fingerprints(spark: SparkSession, namespace: str, release: int) -> dict[str, str]:
+    schema = release_schema(namespace, release)
+    sealed, (names, _) = _properties(spark, schema), _release_names(spark, schema)
+    return {name: sealed[_FINGERPRINT + name] for name in names if _FINGERPRINT + name in sealed}
+
+
+def _row_count(sealed_fingerprint: str) -> int:
+    return int(sealed_fingerprint.partition("/")[0])
+
+
+def damaged_tables(spark: SparkSession, namespace: str, release: int, compare_values: bool = False) -> list[str]:
+    """The tables of a release that no longer have the number of rows that they were sealed with.
+
+    Counting reads no column. With ``compare_values``, every row is read, and an altered value is found too.
+    """
+    schema = release_schema(namespace, _committed(spark, namespace, release))
+    for name in list_tables(spark, schema):
+        spark.catalog.refreshTable(qualified_name(schema, name))
+
+    def is_whole(name: str, sealed: str) -> bool:
+        rows = spark.table(qualified_name(schema, name))
+        if compare_values:
+            return rows.agg(_fingerprint_of(rows)).first()[0] == sealed
+        return rows.count() == _row_count(sealed)
+
+    fingerprints = _sealed_fingerprints(spark, namespace, release)
+    whole = run_concurrently(spark, {name: partial(is_whole, name, sealed) for name, sealed in fingerprints.items()})
+    return [name for name in fingerprints if not whole[name]]
+
+
+def release_log(spark: SparkSession, namespace: str) -> DataFrame:
+    """One row per table of every committed release, from the catalog alone, for choosing one to pin or roll back to.
+
+    ``rows_changed`` says whether its rows differ from those in ``replaced_release``, which is null for the first.
+    """
+    live, releases = current_release(spark, namespace), range(1, last_release(spark, namespace) + 1)
+    sealed, entries = {release: _sealed_fingerprints(spark, namespace, release) for release in releases}, []
+    for release, tables in sealed.items():
+        replaced = replaced_release(spark, namespace, release) or None
+        for name, own in tables.items():
+            changed = own != sealed.get(replaced, {}).get(name)
+            entries.append((release, replaced, release == live, name, _row_count(own), changed))
+    return small_table(spark, entries, _LOG)
 
 
 def _committed(spark: SparkSession, namespace: str, release: int) -> int:
@@ -170,18 +259,43 @@ def _committed(spark: SparkSession, namespace: str, release: int) -> int:
     return release
 
 
-def _register(spark: SparkSession, schema: str, written: dict[str, _Written], digest: str) -> None:
+def _register(spark: SparkSession, schema: str, written: dict[str, _Written], seal: dict[str, object]) -> None:
     """Fill the schema of an uncommitted release. Entries that a stopped run left in it go, but not their files."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified_name(schema)}")
-    leftovers = [qualified_name(schema, name) for name in list_tables(spark, schema)]
-    if any(spark.catalog.getTable(leftover).tableType != "EXTERNAL" for leftover in leftovers):
-        raise ValueError(f"the schema {schema} holds tables that belong to no release")
+    _, views = _release_names(spark, schema)
+    leftovers = {qualified_name(schema, name): name in views for name in list_tables(spark, schema)}
+    for leftover, is_view in leftovers.items():
+        if spark.catalog.getTable(leftover).tableType != ("VIEW" if is_view else "EXTERNAL"):
+            raise ValueError(f"the schema {schema} holds tables that belong to no release")
     _set_properties(spark, schema, {_DIGEST: "unsealed"})
-    for leftover in leftovers:
-        spark.sql(f"DROP TABLE {leftover}")
-    for name, (path, file_format, columns, description, _) in sorted(written.items()):
-        spark.catalog.createTable(qualified_name(schema, name), path, file_format, columns, description)
-    _set_properties(spark, schema, {_DIGEST: digest})
+    for leftover, is_view in leftovers.items():
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {leftover}")
+    for name, table in sorted(written.items()):
+        if table.by_month:
+            _register_months(spark, schema, name, table)
+        else:
+            target = qualified_name(schema, name)
+            spark.catalog.createTable(target, table.path, table.file_format, table.schema, table.description)
+    fingerprints = {_FINGERPRINT + name.lower(): table.fingerprint for name, table in written.items()}
+    _set_properties(spark, schema, fingerprints | seal)
+
+
+def _register_months(spark: SparkSession, schema: str, name: str, table: _Written) -> None:
+    """Tell the catalog of a table's month folders, so that it lists only the wanted ones, and hide them in a view."""
+    partitioned, view = qualified_name(schema, name + BY_MONTH), qualified_name(schema, name)
+    columns, texts = [], {"path": table.path, "description": table.description}
+    for number, field in enumerate(table.schema):
+        columns.append(f"{StructType().add(field.name, field.dataType).toDDL()} COMMENT :column_{number}")
+        texts[f"column_{number}"] = field.metadata["comment"]
+    layout = f"USING {table.file_format} PARTITIONED BY ({MONTH} INT) LOCATION :path"
+    spark.sql(f"CREATE TABLE {partitioned} ({', '.join(columns)}) {layout} COMMENT :description", texts)
+    spark.sql(f"ALTER TABLE {partitioned} RECOVER PARTITIONS")
+    spark.sql(f"CREATE VIEW {view} AS SELECT * EXCEPT ({MONTH}) FROM {partitioned}")
+    _describe_view(spark, view, table.description)
+
+
+def _describe_view(spark: SparkSession, view: str, description: str) -> None:
+    spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = :description)", {"description": description})
 
 
 def _serve(spark: SparkSession, namespace: str, release: int) -> int:
@@ -194,7 +308,8 @@ def _serve(spark: SparkSession, namespace: str, release: int) -> int:
 def _turn_names(spark: SparkSession, namespace: str, release: int) -> None:
     """Have each name of a release show its table, with that table's descriptions."""
     schema, taken = release_schema(namespace, release), list_tables(spark, namespace)
-    for name in list_tables(spark, schema):
+    names, _ = _release_names(spark, schema)
+    for name in names:
         view, table = qualified_name(namespace, name), qualified_name(schema, name)
         definition = f"VIEW {view} AS SELECT * FROM {table}"
         if name not in taken:
@@ -203,8 +318,7 @@ def _turn_names(spark: SparkSession, namespace: str, release: int) -> None:
             spark.sql(f"ALTER {definition}")
         else:
             _replace_table(spark, namespace, name, definition, kept_as=f"{name}_before_release_{release}")
-        description = spark.catalog.getTable(table).description or ""
-        spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = :description)", {"description": description})
+        _describe_view(spark, view, spark.catalog.getTable(table).description or "")
 
 
 def _replace_table(spark: SparkSession, namespace: str, name: str, definition: str, kept_as: str) -> None:
@@ -237,7 +351,13 @@ def catalog_tables(
 ) -> dict[str, DataFrame]:
     """The tables of one release, by default the live one, as a source that later releases do not change.
 
-    For a schema that has no releases, these are its own tables.
+    A question about a period reads only its months from it. For a schema without releases, these are its own tables.
     """
     release = current_release(spark, namespace) if release is None else _committed(spark, namespace, release)
-    return named_tables(spark, release_schema(namespace, release) if release else namespace, names)
+    if not release:
+        return named_tables(spark, namespace, names)
+    schema = release_schema(namespace, release)
+    all_names, views = _release_names(spark, schema)
+    tables = named_tables(spark, schema, names or all_names)
+    partitioned = {name: spark.table(qualified_name(schema, name + BY_MONTH)) for name in views if name in tables}
+    return TablesWithMonths(tables, partitioned)

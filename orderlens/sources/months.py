@@ -5,6 +5,7 @@ added just before a write, and every reader takes it off again.
 """
 
 import re
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,16 +45,30 @@ def month_folders(spark: SparkSession, table: str) -> list[str]:
     return Folder(spark, table).names(f"{MONTH}=*")
 
 
-def paths_of_period(spark: SparkSession, table: str, period: Period) -> list[str]:
-    """Where in a stored table the lines of a period lie: in its months, or anywhere if the table has none."""
-
-    def number(day: date) -> int:
-        return 100 * day.year + day.month
+def _months_of(period: Period) -> tuple[int, int]:
+    """The numbers of the first and the last month that a period reaches into."""
+    first, last = (100 * day.year + day.month for day in (period.start, period.end or date.max))
+    return first, last
 
-    def overlaps(month: int) -> bool:
-        return number(period.start) <= month and (period.end is None or month <= number(period.end))
 
+def paths_of_period(spark: SparkSession, table: str, period: Period) -> list[str]:
+    """Where in a stored table the lines of a period lie: in its months, or anywhere if the table has none."""
     if not (names := month_folders(spark, table)):
         return [table]
+    first, last = _months_of(period)
     dated = filter(None, (re.fullmatch(rf"{MONTH}=(\d+)", name) for name in names))
-    return [join(table, name[0]) for name in dated if overlaps(int(name[1]))]
+    return [join(table, name[0]) for name in dated if first <= int(name[1]) <= last]
+
+
+class TablesWithMonths(dict[str, DataFrame]):
+    """Open tables, of which those in ``partitioned`` are also at hand with the month that a catalog divides them by."""
+
+    def __init__(self, tables: Mapping[str, DataFrame], partitioned: Mapping[str, DataFrame]):
+        super().__init__(tables)
+        self._opened, self._partitioned = dict(tables), partitioned
+
+    def months_of(self, name: str, period: Period) -> DataFrame:
+        """A table without the months that lie outside a period; all of it if it has none, or has been replaced."""
+        if name not in self._partitioned or self[name] is not self._opened[name]:
+            return self[name]
+        return self._partitioned[name].where(F.col(MONTH).between(*_months_of(period))).drop(MONTH)

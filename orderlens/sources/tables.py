@@ -20,7 +20,14 @@ from orderlens.session import run_concurrently
 from orderlens.sources.folders import Folder, PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, HISTORICAL, SHIPMENTS, layout_for
 from orderlens.sources.manifests import SUFFIX, Snapshot, new_version, snapshot, versions
-from orderlens.sources.months import MONTH, PLAN_DATE, in_month_folders, month_folders, paths_of_period
+from orderlens.sources.months import (
+    MONTH,
+    PLAN_DATE,
+    TablesWithMonths,
+    in_month_folders,
+    month_folders,
+    paths_of_period,
+)
 from orderlens.sources.workspace import new_folder
 
 Tables = Mapping[str, DataFrame]
@@ -76,7 +83,9 @@ def read_open_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_history(spark: SparkSession, source: Source, planned: Period | None = None) -> DataFrame:
     """The delivery history, or only the lines whose goods issue was ``planned`` for a period, from only its months."""
-    if isinstance(source, Mapping):
+    if isinstance(source, TablesWithMonths) and planned is not None:
+        history = source.months_of(HISTORICAL.name, planned)
+    elif isinstance(source, Mapping):
         history = source[HISTORICAL.name]
     else:
         history = _scan(spark, stored_path(spark, source, HISTORICAL.name), HISTORICAL.schema, planned)
