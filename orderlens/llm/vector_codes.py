@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import with_fields
 from orderlens.llm.kernels.arrays import binary_array, binary_contents, list_array, struct_array
 from orderlens.llm.kernels.cover_tree import CoverTree, squared_lengths
+from orderlens.sources.folders import PathLike, join
+from orderlens.sources.tables import small_table
 
 SCALE = 256
 PARTS = 16
@@ -65,6 +67,16 @@ class Codebooks:
 
     entries: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: PathLike) -> "Codebooks":
+        shape, components = spark.read.parquet(join(folder)).select("shape", "components").first()
+        return cls(np.array(components, np.int64).reshape(shape))
+
+    def save(self, spark: SparkSession, folder: PathLike) -> None:
+        """Store the codebooks in a new folder. One that exists is refused: stored codes may depend on what it holds."""
+        row = self.entries.shape, self.entries.ravel().tolist()
+        small_table(spark, [row], "shape array<long>, components array<long>").write.parquet(join(folder))
+
     def improved(self, vectors: DataFrame) -> "Codebooks":
         """One round: each entry becomes the floored mean of the parts that it is nearest to. An unused one stays."""
         entries = self.entries

@@ -3,11 +3,12 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from orderlens.llm import vector_codes
 from orderlens.llm.kernels.cover_tree import LEAF_SIZE, CoverTree, squared_lengths
 from orderlens.llm.queries import embedding_codes
-from orderlens.llm.vector_codes import train_codebooks
+from orderlens.llm.vector_codes import Codebooks, train_codebooks
 from orderlens.sources.tables import small_table, write_table
 from tests.llm import brute_force
 from tests.llm.rows import with_clashing_columns
@@ -96,3 +97,15 @@ def test_no_vectors_give_no_codes_and_what_cannot_be_exact_is_refused(spark):
         train_codebooks(vector_table(spark, [(1, [2**31])]))
     with pytest.raises(ValueError, match="256 entries"):
         train_codebooks(nothing, entries=257)
+
+
+@pytest.mark.parametrize("n_rows", [0, 40])
+def test_stored_codebooks_give_the_same_codes_and_are_never_overwritten(spark, tmp_path, n_rows):
+    vectors = vector_table(spark, list(enumerate(CLOUDS["many dimensions"][:n_rows].tolist())))
+    fitted = train_codebooks(vectors, parts=4, entries=5, rounds=1)
+    fitted.save(spark, tmp_path / "codebooks")
+    loaded = Codebooks.load(spark, tmp_path / "codebooks")
+    assert np.array_equal(loaded.entries, fitted.entries)
+    assert values(loaded.encode(vectors), "vec_id", "code") == values(fitted.encode(vectors), "vec_id", "code")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        fitted.save(spark, tmp_path / "codebooks")
