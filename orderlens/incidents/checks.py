@@ -15,7 +15,7 @@ from orderlens.incidents.overlays import BLOCKED_LINES
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, distinct_rows
 from orderlens.operators.filters import matching
-from orderlens.sources.tables import Source, Tables, read_tables, small_table, union_all
+from orderlens.sources.tables import Source, Tables, pinned, read_tables, small_table, union_all
 
 # How far below the whole table's share a slice must fall, and how large a block must be, to be an incident.
 FILL_DROP_MARGIN = 0.1
@@ -185,5 +185,6 @@ def check_incidents(spark: SparkSession, tables: Tables, incidents: Sequence[Inc
 
 def check_recorded_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """``check_incidents`` for a stored data set and the incidents that its own log names."""
+    source = pinned(spark, source)
     tables = read_tables(spark, source, ["shipments", "historical", "allocation", "vulnerability"])
     return check_incidents(spark, tables, record.recorded_incidents(spark, source))

@@ -9,7 +9,7 @@ from orderlens.operators import calendars, dimensions
 from orderlens.operators.feed import CODE_LISTS, current_lines, decode_codes, distinct_messages
 from orderlens.operators.names import unique_names
 from orderlens.sources.layouts import DIMENSION_TABLES
-from orderlens.sources.tables import Source, read_history, read_table, read_tables
+from orderlens.sources.tables import Source, pinned, read_history, read_table, read_tables
 
 
 def daily_calendar(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,6 +48,7 @@ def decode_order_codes(spark: SparkSession, source: Source) -> DataFrame:
 
 def enrich_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every order line, as last revised, with its product, customer and site attributes and reporting labels."""
+    source = pinned(spark, source)
     feed = read_table(spark, source, "order_feed").select("line_id", "revision", "material", "ship_to_num", "plnt_cd")
     products, customers, locations = read_tables(spark, source, DIMENSION_TABLES).values()
     products = dimensions.with_factory_names(products, locations)

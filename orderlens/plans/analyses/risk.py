@@ -10,7 +10,7 @@ from orderlens.functions.risk_bands import is_red, report_status, risk_tier
 from orderlens.operators.lookups import join_salted
 from orderlens.operators.risk import attach_current_risk, bounded_risk_index, family_weekly_risk
 from orderlens.operators.risk_trends import backtest_persistence, project_statuses
-from orderlens.sources.tables import Source, read_open_lines, read_ratings, read_table
+from orderlens.sources.tables import Source, pinned, read_open_lines, read_ratings, read_table
 from orderlens.sources.workspace import cut_lineage
 
 
@@ -21,6 +21,7 @@ def supply_risk_index(spark: SparkSession, source: Source) -> DataFrame:
 
 def current_material_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Every catalog material's latest rating, tier and status. An unrated one gets the mean of the rated."""
+    source = pinned(spark, source)
     materials = read_table(spark, source, "dim_product").select("material")
     rated = attach_current_risk(materials, read_ratings(spark, source))
     return rated.withColumns({"risk_tier": risk_tier(), "status": report_status()})
@@ -28,6 +29,7 @@ def current_material_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 def family_risk_by_week(spark: SparkSession, source: Source) -> DataFrame:
     """The mean rating and status of each product family in each week: the figure that allocation is planned on."""
+    source = pinned(spark, source)
     weekly = family_weekly_risk(read_ratings(spark, source), read_table(spark, source, "dim_product"))
     return weekly.withColumn("status", report_status("parent_risk"))
 
@@ -44,6 +46,7 @@ def risk_forecast_backtest(spark: SparkSession, source: Source, *, weeks: int =
 
 def open_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Per banner, the open lines and value that are due out in a week when their material is red."""
+    source = pinned(spark, source)
     lines = read_open_lines(spark, source).withColumn("week_start_date", week_of("gi_date"))
     # Most of the report is older than any open line, and need not be shuffled.
     first_week = lines.agg(F.min("week_start_date")).scalar()

@@ -10,7 +10,7 @@ from orderlens.functions.dates import month_of
 from orderlens.operators.allocation import flag_allocation_weeks
 from orderlens.operators.lead_times import LANE, estimate_ship_dates, lead_time_percentiles
 from orderlens.operators.risk_trends import assessed_rows
-from orderlens.sources.tables import Source, read_history, read_open_lines, read_table, read_tables
+from orderlens.sources.tables import Source, pinned, read_history, read_open_lines, read_table, read_tables
 
 HIERARCHY = ("regn_globl_bu_desc", "regn_fran_desc", "regn_cat_desc", "regn_brnd_desc")
 
@@ -58,6 +58,7 @@ def customer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
     A banner that only ever had returns or cancellations is listed too, with no lines that count.
     """
+    source = pinned(spark, source)
     counted = measures.counts_for_fill()
     past_lines = read_history(spark, source).where("key_cust_num IS NOT NULL")
     realised = past_lines.groupBy("key_cust_num").agg(
@@ -102,6 +103,7 @@ def product_hierarchy_service(spark: SparkSession, source: Source) -> DataFrame:
 
 def link_allocation_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """For every history line, whether its product family was on allocation at any time in the planned week."""
+    source = pinned(spark, source)
     lines = read_history(spark, source).select("line_id", "material", "fst_plan_gi_dt")
     products, allocation = read_tables(spark, source, ["dim_product", "allocation"]).values()
     linked = flag_allocation_weeks(lines, products, allocation)
@@ -114,6 +116,7 @@ def cut_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     Lines are totalled per material and week before they meet the risk report, so a best seller weighs no more there
     than any other material.
     """
+    source = pinned(spark, source)
     products, allocation, report = read_tables(spark, source, ["dim_product", "allocation", "vulnerability"]).values()
     cuts = flag_allocation_weeks(_planned_sales(spark, source).where(measures.is_cut()), products, allocation)
     cause = ("plnt_cd", "cut_rsn_prim_desc", "parent_on_allocation")
@@ -156,5 +159,6 @@ def lane_lead_time_percentiles(
 
 def estimate_open_order_ship_dates(spark: SparkSession, source: Source) -> DataFrame:
     """When each open line will really ship, going by its lane's usual delay, and whether that misses the request."""
+    source = pinned(spark, source)
     customers = read_table(spark, source, "dim_customer")
     return estimate_ship_dates(read_open_lines(spark, source), read_history(spark, source), customers)

@@ -11,13 +11,14 @@ from orderlens.operators.inventory import reconcile_stock_readings, with_site_st
 from orderlens.operators.lookups import broadcast_if_small
 from orderlens.operators.supply import cover_open_lines, project_stock
 from orderlens.sources.layouts.stock_columns import stock_fields
-from orderlens.sources.tables import Source, read_open_lines, read_table, read_tables
+from orderlens.sources.tables import Source, pinned, read_open_lines, read_table, read_tables
 
 _SUPPLY_TABLES = ("atp_snapshot", "inbound_schedule", "dim_product")
 
 
 def pivot_dc_inventory(spark: SparkSession, source: Source, *, sites: Sequence[str] = STOCK_SITES) -> DataFrame:
     """Each material's warehouse lots in the order book's wide layout: eight columns per site, then network totals."""
+    source = pinned(spark, source)
     products = read_table(spark, source, "dim_product").select("material", "case_pack_size")
     stocked = with_site_stock(products, read_table(spark, source, "stock_lots"), sites)
     return stocked.selectExpr("material", *(f"`{name}`" for name, _, _ in stock_fields(sites)))
@@ -25,6 +26,7 @@ def pivot_dc_inventory(spark: SparkSession, source: Source, *, sites: Sequence[s
 
 def lots_by_site_role(spark: SparkSession, source: Source) -> DataFrame:
     """Each warehouse lot once for every role of its site: distribution, manufacturing or both."""
+    source = pinned(spark, source)
     columns = ("material", "dc", "stock_type", "qty_eaches")
     lots = read_table(spark, source, "stock_lots").select("lot_id", *columns).distinct()
     roles = broadcast_if_small(site_roles(read_table(spark, source, "dim_location")))
@@ -33,6 +35,7 @@ def lots_by_site_role(spark: SparkSession, source: Source) -> DataFrame:
 
 def reconcile_line_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Per material and site, whether the stock that its open lines report agrees with the ATP snapshot."""
+    source = pinned(spark, source)
     return reconcile_stock_readings(read_table(spark, source, "shipments"), read_table(spark, source, "atp_snapshot"))
 
 
@@ -40,11 +43,13 @@ def projected_stock_by_week(
     spark: SparkSession, source: Source, *, as_of: date = AS_OF, weeks: int = INBOUND_WEEKS
 ) -> DataFrame:
     """Stock per material, site and week after receipts and open orders: when it runs out, and by how much."""
+    source = pinned(spark, source)
     snapshot, inbound, products = read_tables(spark, source, _SUPPLY_TABLES).values()
     return project_stock(snapshot, inbound, read_open_lines(spark, source), products, as_of, weeks)
 
 
 def open_order_supply_dates(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
     """The day from which each open line is covered when stock and receipts go to the earliest lines first."""
+    source = pinned(spark, source)
     snapshot, inbound, products = read_tables(spark, source, _SUPPLY_TABLES).values()
     return cover_open_lines(read_open_lines(spark, source), snapshot, inbound, products, as_of)

@@ -9,6 +9,7 @@ from orderlens.sources.folders import PathLike
 from orderlens.sources.tables import (
     Source,
     output_folder,
+    pinned,
     read_ratings,
     read_tables,
     read_whole_tables,
@@ -42,6 +43,7 @@ def derive_lane_baselines(spark: SparkSession, source: Source, output_dir: PathL
     A missing lead is the mean of the lane's planned days less what supply risk added, or that of all lanes if it has
     no history. Leads that the site table has are kept.
     """
+    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "lane_baselines")
     locations = with_lane_list(read_whole_tables(spark, source, ["dim_location"])["dim_location"])
     history, customers = read_tables(spark, source, ["historical", "dim_customer"]).values()
@@ -56,6 +58,7 @@ def calibrate_synthesis_rates(spark: SparkSession, source: Source, output_dir: P
 
     ``stored_settings`` hands them to the synthesis jobs, whose load-test data then goes wrong as often as the source.
     """
+    source = pinned(spark, source)
     tables = read_tables(spark, source, ["dim_product", "shipments", "historical", "allocation", "inbound_schedule"])
     rates = measure_rates(tables, read_ratings(spark, source))
     return write_table(rates, output_folder(spark, source, output_dir, RATES_TABLE), RATES_TABLE)

@@ -13,7 +13,7 @@ from orderlens.operators.lead_times import LANE
 from orderlens.operators.sampling import Quota, stratified_sample
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.incremental import RESERVED_COLUMNS, KeyedTable
-from orderlens.sources.tables import Source, output_folder, read_table, read_whole_tables, write_table
+from orderlens.sources.tables import Source, output_folder, pinned, read_table, read_whole_tables, write_table
 
 
 def merged_history(spark: SparkSession, folder: PathLike, further: Iterable[StructField] = ()) -> KeyedTable:
@@ -33,6 +33,7 @@ def merge_order_updates(spark: SparkSession, source: Source, output_dir: PathLik
     The copy has all the history's columns; one named ``batch`` or ``removed`` gets the prefix ``source_``. A column
     that the history gains later is null in the lines that were copied before.
     """
+    source = pinned(spark, source)
     (history,) = read_whole_tables(spark, source, ["historical"]).values()
     history = history.withColumnsRenamed({name: f"source_{name}" for name in RESERVED_COLUMNS})
     feed = read_table(spark, source, "order_feed")

@@ -24,6 +24,7 @@ from orderlens.sources.tables import (
     discover_tables,
     laid_out_like,
     output_folder,
+    pinned,
     read_history,
     read_open_lines,
     read_table,
@@ -143,6 +144,7 @@ def incident_check_report(
     The incidents are first planted in a copy of the source. Without ``plant``, the source is checked as it is and
     must hold an ``incidents`` log. Either way, every target and date comes from the stored log.
     """
+    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "incidents")
     if plant:
         names = ["dim_product", "dim_location", "shipments", "historical", "allocation", "vulnerability"]

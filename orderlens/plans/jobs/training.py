@@ -14,7 +14,7 @@ from orderlens.defaults import TRAINING_CUTOFF
 from orderlens.functions.dates import monday_of
 from orderlens.models import cut_risk, late_shipment, lead_time
 from orderlens.sources.folders import PathLike, join
-from orderlens.sources.tables import Source, output_folder, read_history, read_table, write_table
+from orderlens.sources.tables import Source, output_folder, pinned, read_history, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,7 @@ def cut_risk_model(
     spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the risk report which sales are cut for supply reasons, and give each later one its chance."""
+    source = pinned(spark, source)
     folder = output_folder(spark, source, output_dir, "cut_risk_model")
     history, model_dir = read_history(spark, source), join(folder, "model")
     report = read_table(spark, source, "vulnerability")

@@ -14,7 +14,7 @@ from orderlens.operators.filters import matching, on_latest
 from orderlens.operators.inventory import first_weeks
 from orderlens.operators.lookups import broadcast_if_small
 from orderlens.operators.ranking import first_rows, ordered
-from orderlens.sources.tables import Source, read_table
+from orderlens.sources.tables import Source, pinned, read_table
 
 
 def skus_on_allocation_today(
@@ -50,6 +50,7 @@ def atp_by_dc_for_sku(
     spark: SparkSession, source: Source, *, material: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """The stock available to promise at each distribution centre, for one ``material`` or the whole catalog."""
+    source = pinned(spark, source)
     products = matching(read_table(spark, source, "dim_product"), material=material).select("material", "material_desc")
     stock = read_table(spark, source, "atp_snapshot").join(broadcast_if_small(products), "material")
     listing = matching(stock, material=material).select("material", "material_desc", "dc", "atp_eaches", "atp_cases")

@@ -16,7 +16,7 @@ from orderlens.operators.filters import matching
 from orderlens.operators.lookups import look_up
 from orderlens.operators.ranking import first_rows, ordered
 from orderlens.operators.tallies import BY_BANNER, BY_SITE, read_tallies
-from orderlens.sources.tables import Source, read_history, read_table
+from orderlens.sources.tables import Source, pinned, read_history, read_table
 
 
 def cuts_by_reason_last_month(spark: SparkSession, source: Source, *, as_of: date = AS_OF) -> DataFrame:
@@ -51,6 +51,7 @@ def cut_trace_recent(
     A line appears once for each run and customer group of that day. With ``collapse`` it appears once, as on
     allocation if any of them was.
     """
+    source = pinned(spark, source)
     period = recent_days(as_of, days, until)
     cuts = matching(read_history(spark, source, period), material=material).where(is_cut())
     line = ("line_id", "material", "matl_desc", "plnt_cd", "fst_plan_gi_dt", "ordr_qty", "cut_qty", "cut_rsn_prim_desc")
