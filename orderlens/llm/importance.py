@@ -43,7 +43,8 @@ FEATURES_AT_ONCE = 1 << 20
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
-_GAP = re.compile(f"[{BETWEEN_WORDS}]".encode())
+# A text is cut before it is lower-cased, while its capitals still lie among the bytes between words.
+_GAP = re.compile(f"(?![A-Z])[{BETWEEN_WORDS}]".encode())
 
 
 def _stretches(text: bytes) -> Iterator[bytes]:

@@ -66,3 +66,11 @@ def test_a_very_long_text_is_read_whole_in_bounded_memory():
     text = (prose(1, 1000) + " ").encode() * 300
     (n_words, buckets), peak = with_peak_bytes(lambda: FeatureHasher().hash_text(text))
     assert (n_words, len(buckets)) == (300_000, 599_999) and peak < 4 * len(text)
+
+
+def test_a_long_text_is_not_cut_at_a_capital_inside_a_word(spark):
+    texts = ["WORDS " * 12_000, "a" * importance.STRETCH_BYTES + "Bc d", prose(1, 20_000).upper(), "Z" * 100_000]
+    rows = list(enumerate(texts))
+    draw = importance_draw(documents(spark, rows), target_table(spark, texts[:1]), percent=100)
+    assert values(draw, "doc_id", "n_features") == [(0, 23_999), (1, 3), (2, 39_999), (3, 1)]
+    assert_same_rows(draw.collect(), brute_force.importance_draw(rows, texts[:1], percent=100))
