@@ -3,6 +3,9 @@
 Each overlay finds its target with a small aggregate, unless the caller names one, and then rewrites the affected
 rows in a projection, so no table is shuffled at its full width. It returns new tables with a ``changed`` column and
 leaves its input as it is. Draws go by a row's key: the copies of a repeated row stay copies, and count once.
+
+A history that is dear to read can come with an ``outline``: all its lines in just the ``OUTLINE_COLUMNS``. Targets are
+then searched there, and the history itself is not read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,6 +42,8 @@ ESCALATED_MATERIALS = 5
 
 SHORT_SUPPLY = "SS"
 
+OUTLINE_COLUMNS = ("line_id", "material", "cust_seg_cd", "plnt_cd", "fst_plan_gi_dt")
+
 
 class Overlay(NamedTuple):
     incident: Incident
@@ -91,7 +96,14 @@ def restate_cuts(history: DataFrame, share: Column) -> DataFrame:
 
 
 def fill_drop(
-    history: DataFrame, locations: DataFrame, as_of: date, seed: int, *, dc: str | None = None, reassign: bool = True
+    history: DataFrame,
+    locations: DataFrame,
+    as_of: date,
+    seed: int,
+    *,
+    dc: str | None = None,
+    reassign: bool = True,
+    outline: DataFrame | None = None,
 ) -> Overlay:
     """Move last month's lines to one site and cut 50% to 85% of each; likewise the past week's commonest material.
 
@@ -103,7 +115,7 @@ def fill_drop(
     month, week = last_month(as_of), recent_days(as_of, 7, until=as_of)
     in_reach = F.lit(True) if reassign else F.col("plnt_cd") == site.plnt_cd
     in_month, in_week = (in_reach & period.holds("fst_plan_gi_dt") for period in (month, week))
-    scope = targets.shortage_scope(history, in_month, in_week)
+    scope = targets.shortage_scope(history if outline is None else outline, in_month, in_week)
     if scope is None:
         return _no_incident(record.FILL_DROP, historical=history)
 
@@ -155,6 +167,7 @@ def over_allocation(
     *,
     parent: str | None = None,
     group: str | None = None,
+    outline: DataFrame | None = None,
 ) -> Overlay:
     """Ration one product family, let one customer group use 92% to 98% of its share, and cut a third of its lines.
 
@@ -165,7 +178,7 @@ def over_allocation(
     if pair is None:
         return _no_incident(record.OVER_ALLOCATION, allocation=allocation, historical=history)
     parent, group = pair.parent_code, pair.customer_group
-    restated, lines = _cut_family_lines(history, matching(products, material_parent_cd=parent), group, seed)
+    restated, lines = _cut_family_lines(history, matching(products, material_parent_cd=parent), group, seed, outline)
     details = {"history_lines_cut": str(lines)}
     incident = Incident(record.OVER_ALLOCATION, pair.family_rows, (parent, group), details=details)
     return Overlay(incident, {"allocation": _use_up_share(allocation, parent, group, seed), "historical": restated})
@@ -184,24 +197,36 @@ def _use_up_share(allocation: DataFrame, parent: str, group: str, seed: int) ->
     return _update(rationed, usage, where=in_family & (F.col("customer_group") == group))
 
 
-def _cut_family_lines(history: DataFrame, family: DataFrame, segment: str, seed: int) -> tuple[DataFrame, int]:
+def _cut_family_lines(
+    history: DataFrame, family: DataFrame, segment: str, seed: int, outline: DataFrame | None
+) -> tuple[DataFrame, int]:
     """Cut 40% to 70% from a third of the lines that one segment has for the products of ``family``."""
-    lines = join_salted(history, family.selectExpr("material", "true AS in_family"), ["material"])
+    members = family.selectExpr("material", "true AS in_family")
+    lines = join_salted(history, members, ["material"], skewed_like=outline)
+    searched = lines if outline is None else join_salted(outline, members, ["material"])
     draws = Draws(seed, record.OVER_ALLOCATION, "line_id")
     among = F.col("in_family") & (F.col("cust_seg_cd") == segment)
-    picked, count = pick_exactly(lines, among, RATIONED_LINES, draws.ticket("pick"), "line_id")
+    picked, count = pick_exactly(searched, among, RATIONED_LINES, draws.ticket("pick"), "line_id")
     marked = _mark(lines, picked).select(*history.drop("changed").columns, "changed")
     return restate_cuts(marked, draws.uniform("share", 0.4, 0.7)), count
 
 
-def late_week(history: DataFrame, locations: DataFrame, as_of: date, seed: int, *, dc: str | None = None) -> Overlay:
+def late_week(
+    history: DataFrame,
+    locations: DataFrame,
+    as_of: date,
+    seed: int,
+    *,
+    dc: str | None = None,
+    outline: DataFrame | None = None,
+) -> Overlay:
     """Ship one site's lines that were planned 21 to 15 days ago five to nine days after their requested date.
 
     The site is ``dc`` or else the distribution centre with the most lines in those days.
     """
     window = Period(as_of - timedelta(days=21), as_of - timedelta(days=15))
     in_window = window.holds("fst_plan_gi_dt")
-    site = targets.busiest_centre(history.where(in_window), locations, dc)
+    site = targets.busiest_centre((history if outline is None else outline).where(in_window), locations, dc)
     if site is None:
         return _no_incident(record.LATE_WEEK, historical=history)
     days_late = Draws(seed, record.LATE_WEEK, "line_id").integer("days", 5, 9)
@@ -210,17 +235,21 @@ def late_week(history: DataFrame, locations: DataFrame, as_of: date, seed: int,
     return Overlay(Incident(record.LATE_WEEK, site.size, (site.plnt_cd,), window), {"historical": delayed})
 
 
-def apply_all(tables: Tables, as_of: date, seed: int) -> tuple[dict[str, DataFrame], list[Incident]]:
+def apply_all(
+    tables: Tables, as_of: date, seed: int, outline: DataFrame | None = None
+) -> tuple[dict[str, DataFrame], list[Incident]]:
     """Apply the five incidents in order, each to what the last one left. Return the four new tables and the record.
 
     Only the three that change the history can affect each other, so the other two find their targets meanwhile.
     """
-    history, locations = tables["historical"], tables["dim_location"]
+    history, locations, products = tables["historical"], tables["dim_location"], tables["dim_product"]
 
     def on_history() -> tuple[Overlay, Overlay, Overlay]:
-        dropped = fill_drop(history, locations, as_of, seed)
-        rationed = over_allocation(tables["allocation"], dropped.unmarked["historical"], tables["dim_product"], seed)
-        return dropped, rationed, late_week(rationed.unmarked["historical"], locations, as_of, seed)
+        dropped = fill_drop(history, locations, as_of, seed, outline=outline)
+        # Of the three, only the fill drop changes a column of the outline: it moves lines to its site.
+        moved = None if outline is None else fill_drop(outline, locations, as_of, seed).unmarked["historical"]
+        rationed = over_allocation(tables["allocation"], dropped.unmarked["historical"], products, seed, outline=moved)
+        return dropped, rationed, late_week(rationed.unmarked["historical"], locations, as_of, seed, outline=moved)
 
     chains = {
         "historical": on_history,

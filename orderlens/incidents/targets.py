@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.bit_sets import word_and_bit
 from orderlens.functions.dates import Period
-from orderlens.operators.allocation import distinct_rows
 from orderlens.operators.dimensions import distribution_centres, site_attributes
 from orderlens.operators.filters import matching
 from orderlens.operators.risk_trends import assessed_rows
@@ -72,7 +72,9 @@ def largest_allocation_pair(allocation: DataFrame, parent: str | None, group: st
     """The ``parent_code`` and ``customer_group`` with the most rows, and the ``family_rows`` of all its groups."""
     pair = ("parent_code", "customer_group")
     family_rows = F.sum("size").over(Window.partitionBy("parent_code"))
-    pairs = _sizes(distinct_rows(allocation), *pair).withColumn("family_rows", family_rows)
+    days = allocation.select(*pair, "period", *word_and_bit("unix_date(calendar_dt)"))
+    distinct_days = days.groupBy(*pair, "period", "word").agg(F.expr("bit_count(bit_or(bit)) AS days"))
+    pairs = distinct_days.groupBy(*pair).agg(F.expr("sum(days) AS size")).withColumn("family_rows", family_rows)
     return _largest(matching(pairs, parent_code=parent, customer_group=group), *pair)
 
 

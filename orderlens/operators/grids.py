@@ -1,8 +1,11 @@
 """Dense grids, such as every material at every site in every week, made by fanning rows out where they are."""
 
-from pyspark.sql import DataFrame
+import math
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DateType, MapType
 
 from orderlens.functions.arrays import steps
 from orderlens.functions.dates import Period
@@ -12,6 +15,9 @@ from orderlens.session import parallelism
 
 INLINE_VALUES = 1_000
 
+# Each stretch of a period costs one more copy of the rows that are dealt to it. Further tasks share the stretches.
+MAX_STRETCHES = 12
+
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share rows out between all tasks ahead of a fan-out, which Spark cannot foresee when it sizes its tasks."""
@@ -37,6 +43,46 @@ def for_each_week(rows: DataFrame, name: str, period: Period) -> DataFrame:
     return repeated.withColumn(name, F.expr(f"date_add(DATE '{period.start}', 7 * `{name}`)"))
 
 
+class Stretches:
+    """A closed period in stretches of whole weeks, each with its own share of about ``tasks`` tasks.
+
+    Dealing a copy of a dimension to every stretch gives its facts their columns in tasks of few dates each. That moves
+    far less than ``spread_by_date`` does for the finished facts, which would repeat those columns in every row.
+    """
+
+    def __init__(self, period: Period, tasks: int):
+        weeks = max((period.end - period.start).days // 7, 0) + 1
+        self._period, self._days = period, 7 * math.ceil(weeks / min(tasks, MAX_STRETCHES))
+        self._count = math.ceil(7 * weeks / self._days)
+        self._shares = math.ceil(tasks / self._count)
+
+    def number(self, day: Column) -> Column:
+        """The stretch that holds a day of the period, from 0."""
+        return F.floor(F.datediff(day, F.lit(self._period.start)) / self._days)
+
+    def for_each(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``stretch``. A map from dates keeps only the entries of that stretch."""
+        maps = (field for field in rows.schema if isinstance(field.dataType, MapType))
+        own_entries = {
+            field.name: F.map_filter(field.name, lambda day, _: self.number(day) == F.col("stretch"))
+            for field in maps
+            if field.dataType.keyType == DateType()
+        }
+        return rows.withColumn("stretch", F.explode(steps(0, self._count - 1))).withColumns(own_entries)
+
+    def deal(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Move each row to a ``task`` of its ``stretch``, by its key. Two tables dealt alike are joined in place."""
+        task = F.col("stretch") * self._shares + F.pmod(F.xxhash64(*key), self._shares)
+        return rows.withColumn("task", task.cast("int")).repartitionById(self._count * self._shares, F.col("task"))
+
+    def for_each_week(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for the weeks of its ``stretch``."""
+        start = self._period.start
+        weeks = for_each_week(rows, name, Period(start, start + timedelta(days=self._days - 1)))
+        shifted = F.date_add(name, (F.col("stretch") * self._days).cast("int"))
+        return weeks.withColumn(name, shifted).where(self._period.holds(name))
+
+
 def for_each_value(rows: DataFrame, values: DataFrame, inline_limit: int = INLINE_VALUES) -> DataFrame:
     """Repeat each row for every value of a one-column table without repeats, such as the segments or the sites.
 

@@ -14,7 +14,8 @@ from orderlens.functions.arrays import running_states
 from orderlens.functions.dates import Period, date_label, monday_of, weeks_after, weeks_ending
 from orderlens.functions.numeric import ColumnOrName, clip
 from orderlens.functions.risk_bands import report_status, risk_tier
-from orderlens.operators.grids import for_each_week, spread, spread_by_date
+from orderlens.operators.grids import Stretches
+from orderlens.session import parallelism
 from orderlens.sources.layouts import RATED_VULNERABILITY
 
 # The risk assumed for a material's week without a rating, and where there are no ratings to average at all.
@@ -67,7 +68,8 @@ def attach_weekly_risk(materials: DataFrame, ratings: DataFrame, how: str = "lef
     The calendar bounds a map, and copies collapse before the shuffle. Order lines then get their week's risk from
     the join that brings their product, and a dense weekly grid needs no join at all.
     """
-    weekly = F.expr("map_from_entries(collect_set(struct(week_start_date, risk_index))) AS risk_by_week")
+    # In order, the dates of one map repeat those of the last, and take next to no room in a compressed shuffle.
+    weekly = F.expr("map_from_entries(sort_array(collect_set(struct(week_start_date, risk_index)))) AS risk_by_week")
     return materials.join(ratings.groupBy("material").agg(weekly), "material", how)
 
 
@@ -104,19 +106,19 @@ def risk_by_report_week(
     rated_now = ratings.where(F.col("week_start_date") == this_week).distinct()
     mean_now = rated_now.selectExpr(f"coalesce(avg(risk_index), {UNRATED_WEEK_RISK}D)").scalar()
     materials = attach_weekly_risk(products, ratings.where(past.holds("week_start_date")))
-    materials = spread(materials.withColumn("carried", risk_on(this_week, mean_now)), "material")
+    materials = materials.withColumn("carried", risk_on(this_week, mean_now))
 
     reported = Period(past.start, weeks_after(as_of, horizon_weeks).end)
-    grid = for_each_week(materials, "week_start_date", reported)
+    stretches = Stretches(reported, parallelism(products.sparkSession))
+    grid = stretches.for_each_week(stretches.deal(stretches.for_each(materials), "material"), "week_start_date")
     grid = grid.withColumn("report_week", F.least("week_start_date", this_week))
     projected = F.when(F.expr("week_start_date > report_week"), clip(F.col("carried") + jitter, 0.0, 1.0))
-    rated = grid.withColumns(
+    return grid.withColumns(
         {
             "horizon_offset": F.expr("datediff(week_start_date, report_week) DIV 7"),
             "risk_index": projected.otherwise(risk_on("week_start_date")),
         }
-    ).drop("risk_by_week", "carried")
-    return spread_by_date(rated, "week_start_date", reported, "material", days=7)
+    ).drop("risk_by_week", "carried", "stretch", "task")
 
 
 def risk_report_layout(weeks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.measures import is_cut
 from orderlens.incidents.checks import check_incidents
-from orderlens.incidents.overlays import apply_all
+from orderlens.incidents.overlays import OUTLINE_COLUMNS, apply_all
 from orderlens.incidents.record import store_with_incidents
 from orderlens.operators.allocation import ROW_KEY, flag_allocation_weeks
 from orderlens.operators.dimensions import stock_sites
@@ -37,7 +37,7 @@ from orderlens.sources.tables import (
     write_table,
     write_tables,
 )
-from orderlens.sources.workspace import scratch_folder
+from orderlens.sources.workspace import cached, scratch_folder
 from orderlens.synthesis.dataset import draw_facts
 from orderlens.synthesis.hierarchies import accounts_of, expand_accounts, expand_families, families_of
 from orderlens.synthesis.history import draw_cut_reasons, draw_history, draw_history_lines, with_weekly_series
@@ -54,6 +54,9 @@ from orderlens.synthesis.supply import (
     with_usable_packs,
 )
 
+# Drawn lines name their customers and products in no order, which Snappy compresses poorly.
+_CODEC = "zstd"
+
 
 def _store(spark: SparkSession, source: Source, output_dir: PathLike, **tables: DataFrame) -> None:
     write_tables(spark, tables, output_folder(spark, source, output_dir, "synthesis"))
@@ -225,18 +228,21 @@ def synthesize_dataset(
     """
     folder = output_folder(spark, source, output_dir, "dataset")
     dimensions = read_whole_tables(spark, source, DIMENSION_TABLES)
-    with new_version(spark, folder) as draft, scratch_folder(spark, "synthesis") as scratch:
-        ratings = write_table(draw_ratings(dimensions["dim_product"], settings), scratch, "ratings")
+    with (
+        new_version(spark, folder) as draft,
+        scratch_folder(spark, "synthesis") as scratch,
+        cached(draw_ratings(dimensions["dim_product"], settings)) as ratings,
+    ):
         drawn = draw_facts(*dimensions.values(), ratings, volume, settings, sites) | dimensions
         changed, incidents = {}, []
         if with_incidents:
-            # Three incidents search the history by columns that are costly to draw. The other tables are searched
-            # by their keys, which is cheaper than writing them twice.
-            drawn["historical"] = write_table(in_month_folders(drawn["historical"]), scratch, "historical")
-            changed, incidents = apply_all(drawn, settings.as_of, settings.seed)
+            # Three incidents search the history by columns that are costly to draw, so those few are stored. The other
+            # tables are searched by their keys, which are cheaper to draw again.
+            outline = write_table(drawn["historical"].select(*OUTLINE_COLUMNS), scratch, "outline", _CODEC)
+            changed, incidents = apply_all(drawn, settings.as_of, settings.seed, outline)
         drawn |= changed
         drawn["historical"] = in_month_folders(drawn["historical"])
-        tables, _, outcomes = write_and_check(drawn, partial(write_table, folder=draft))
+        tables, _, outcomes = write_and_check(drawn, partial(write_table, folder=draft, compression=_CODEC))
         inspections = {
             "structure": lambda: store_outcomes(outcomes, draft),
             "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), draft, "incident_checks"),

@@ -1,9 +1,12 @@
 """Counting the fact rows that name a material, family, ship-to, segment or site that the dimensions lack."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.quality.rules import Rule, with_lookups
+from orderlens.operators.lookups import broadcast_if_small, store_measured
+from orderlens.session import run_concurrently
 from orderlens.sources.layouts import DATASET_TABLES
 from orderlens.sources.tables import Tables, union_all
 
@@ -25,19 +28,21 @@ FOREIGN_KEYS = {
 
 def count_unknown_keys(tables: Tables) -> DataFrame:
     """Per table of the data set: its ``row_count``, and as ``unknown_keys`` those rows. A null names nothing."""
-    return union_all(_count(tables, name) for name in DATASET_TABLES)
+    counts = {name: partial(_count, tables, name) for name in DATASET_TABLES}
+    return union_all(run_concurrently(tables["dim_product"].sparkSession, counts).values())
 
 
 def _count(tables: Tables, name: str) -> DataFrame:
-    keys = FOREIGN_KEYS.get(name, {})
-    lookups = {
-        column: tables[dimension].selectExpr(f"{key} AS {column}", f"true AS {column}_listed").distinct()
-        for column, (dimension, key) in keys.items()
-    }
-    rule = Rule("keys_listed", " AND ".join(f"({key} IS NULL OR {key}_listed)" for key in keys) or "true", lookups)
-    combinations = tables[name].groupBy(*keys).agg(F.expr("count(*) AS row_count"))
-    return with_lookups(combinations, [rule]).agg(
+    """Each column's distinct values are looked up alone, and only the unknown ones, normally none, meet the rows."""
+    rows, flags = tables[name], ["false"]
+    for column, (dimension, key) in FOREIGN_KEYS.get(name, {}).items():
+        named, listed = tables[name].select(column).dropna(), tables[dimension].selectExpr(f"{key} AS {column}")
+        unlisted = named.distinct().join(listed.distinct(), column, "left_anti")
+        if (unknown := store_measured(unlisted.withColumn(f"{column}_unknown", F.lit(True)))).size:
+            rows = rows.join(broadcast_if_small(unknown), column, "left")
+            flags.append(f"{column}_unknown")
+    return rows.agg(
         F.lit(name).alias("table_name"),
-        F.expr("coalesce(sum(row_count), 0) AS row_count"),
-        F.expr(f"coalesce(sum(row_count) FILTER (WHERE {rule.broken}), 0) AS unknown_keys"),
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if({' OR '.join(flags)}) AS unknown_keys"),
     )

@@ -155,24 +155,24 @@ def output_folder(spark: SparkSession, source: Source, output_dir: PathLike | No
     return join(output_dir)
 
 
-def _write(table: DataFrame, path: str) -> DataFrame:
+def _write(table: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     spark, rows = table.sparkSession, table.drop(MONTH)
     by_month = MONTH in table.columns
     writer = table.write.options(maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.parquet(path, "overwrite", MONTH if by_month else None)
+    writer.parquet(path, "overwrite", MONTH if by_month else None, compression)
     if by_month and not month_folders(spark, path):
         # Without rows there is no month, and so no file that tells the table's columns.
         rows.limit(0).write.parquet(path, "append")
     return _scan(spark, path, rows.schema)
 
 
-def write_table(table: DataFrame, folder: PathLike, name: str) -> DataFrame:
-    """Replace one stored table, and return a reader of what was stored.
+def write_table(table: DataFrame, folder: PathLike, name: str, compression: str | None = None) -> DataFrame:
+    """Replace one stored table, and return a reader of what was stored. The codec is by default the session's.
 
     In a folder with manifests, that commits a new version in which the other tables stay as they are.
     """
     with _replacing(table.sparkSession, folder) as target:
-        return _write(table, table_path(target, name))
+        return _write(table, table_path(target, name), compression)
 
 
 def write_tables(spark: SparkSession, tables: Tables, folder: PathLike) -> dict[str, DataFrame]:

@@ -73,3 +73,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a plan that reads them several times or in a loop."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the block ends. Unlike files, they stay partitioned as they are.
+
+    What a lost executor held is computed again, so the rows must be repeatable.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

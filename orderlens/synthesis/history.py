@@ -10,7 +10,7 @@ from orderlens.operators.allocation import attach_rationed_weeks, planned_while_
 from orderlens.operators.history import flag_late_shipments, history_layout, plan_dates, settle_lines
 from orderlens.operators.lead_times import LANE
 from orderlens.operators.risk import attach_weekly_risk, risk_on
-from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines, spread_by_order_date
+from orderlens.synthesis.lines import compiled_apart, draw_cut, new_lines
 from orderlens.synthesis.populations import Catalog
 from orderlens.synthesis.risk import within_scale
 from orderlens.synthesis.settings import Settings
@@ -28,8 +28,7 @@ def _draws(settings: Settings) -> Draws:
 
 def with_weekly_series(products: DataFrame, ratings: DataFrame, allocation: DataFrame | None = None) -> DataFrame:
     """Products with what history lines need of them: each week's risk, and the weeks that ``allocation`` rationed."""
-    products = attach_weekly_risk(products, ratings)
-    return products if allocation is None else attach_rationed_weeks(products, allocation)
+    return attach_weekly_risk(products if allocation is None else attach_rationed_weeks(products, allocation), ratings)
 
 
 def draw_history_lines(catalog: Catalog, count: int, settings: Settings, by_date: bool = False) -> DataFrame:
@@ -68,14 +67,8 @@ def draw_cut_reasons(settings: Settings) -> tuple[Column, Column]:
 
 
 def draw_history(catalog: Catalog, count: int, settings: Settings) -> DataFrame:
-    """The lines of ``draw_history_lines`` at the history's full width, in tasks of few months each.
-
-    If the catalog is broadcast, only ids and dates are shuffled for that. Otherwise its joins would undo the order.
-    """
-    if catalog.is_broadcast:
-        lines = draw_history_lines(catalog, count, settings, by_date=True)
-    else:
-        lines = spread_by_order_date(draw_history_lines(catalog, count, settings), count, settings.history)
+    """The lines of ``draw_history_lines`` at the history's full width, in tasks of few months each."""
+    lines = draw_history_lines(catalog, count, settings, by_date=True)
     draws = _draws(settings)
     main_cut, further_cut = draw_cut_reasons(settings)
     further_cut = F.when(F.expr("outcome = 'cut'"), further_cut)

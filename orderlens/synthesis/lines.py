@@ -5,13 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import Period
+from orderlens.functions.dates import Period, monday_of
 from orderlens.functions.draws import Draws
-from orderlens.operators.grids import spread_by_date
+from orderlens.operators.grids import Stretches, spread_by_date
 from orderlens.session import parallelism
 from orderlens.synthesis.populations import Catalog
 
-LINES_PER_TASK = 2_000_000
+# A task that writes by month sorts its lines at their full width, about a kilobyte each, and should do so in memory.
+LINES_PER_TASK = 400_000
 MAX_CUT_CHANCE = 0.9
 
 _MORE_THAN_ALL_PARTITIONS = 2**30
@@ -29,7 +30,8 @@ def spread_by_order_date(lines: DataFrame, count: int, ordered: Period) -> DataF
 def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws, by_date: bool = False) -> DataFrame:
     """``count`` lines with a ``line_id`` from 1, a product, a ship-to, a site, an order date and a requested date.
 
-    With ``by_date``, the bare ids are spread by their order date before anything else is drawn.
+    With ``by_date``, each task gets the lines of one stretch of order dates. The catalog's last shuffle sees to that;
+    if it needs none, the bare ids are spread before anything else is drawn.
     """
     if count and not all(population.size for population in catalog):
         raise ValueError("order lines need at least one product, one customer and one distribution centre")
@@ -37,10 +39,13 @@ def new_lines(catalog: Catalog, count: int, ordered: Period, draws: Draws, by_da
     tasks = task_count(spark, count)
     lines = spark.range(1, count + 1, numPartitions=tasks).toDF("line_id")
     order_date = draws.day("order_date", ordered.start, ordered.end)
-    if by_date:
-        lines = spread_by_order_date(lines.withColumn("order_date", order_date), count, ordered)
+    lines = lines.withColumn("order_date", order_date)
+    if by_date and catalog.is_broadcast:
+        lines = spread_by_order_date(lines, count, ordered)
+    stretches = Stretches(Period(monday_of(ordered.start), ordered.end), tasks) if by_date else None
+    # Drawing the order date again keeps it out of the catalog's shuffles.
     dates = {"order_date": order_date, "request_offset_days": draws.integer("request", -3, 4).cast("int")}
-    return catalog.draw_for(lines, draws, tasks).withColumns(dates)
+    return catalog.draw_for(lines, draws, tasks, stretches).withColumns(dates)
 
 
 def compiled_apart(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import Draws
 from orderlens.operators.dimensions import distribution_centres, site_attributes, with_factory_names
+from orderlens.operators.grids import Stretches
 from orderlens.operators.lookups import Measured, fits_broadcast, shuffled
 from orderlens.operators.ranking import numbered
 from orderlens.session import run_concurrently
@@ -33,10 +34,11 @@ class Population(NamedTuple):
     def size(self) -> int:
         return self.members.size
 
-    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int, by_date: Stretches | None = None) -> DataFrame:
         """Give each line the columns of one random member; nulls if there are no members.
 
-        The members are broadcast if they are small; otherwise the lines are shuffled to them.
+        The members are broadcast if they are small; otherwise the lines are shuffled to them. With ``by_date``, they
+        meet in the tasks of the stretch that holds the line's ``order_date``.
         """
         lines = lines.withColumn("position", draws.integer(self.key, 0, max(self.size, 1) - 1))
         if fits_broadcast(self.members):
@@ -45,9 +47,15 @@ class Population(NamedTuple):
         copies = math.ceil(PLACES_PER_TASK * tasks / max(self.size, 1))
         members = self.members.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         lines = lines.withColumn("copy", (F.col("line_id") % copies).cast("int"))
-        # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
         place = ["position", "copy"]
-        return lines.repartition(tasks, *place).join(shuffled(members), place, "left").drop(*place)
+        if by_date is None:
+            # The lines are still narrow here. Left to itself, Spark would size their tasks by that.
+            lines = lines.repartition(tasks, *place)
+        else:
+            dated = lines.withColumn("stretch", by_date.number(F.col("order_date")))
+            lines, members = (by_date.deal(rows, *place).drop("stretch") for rows in (dated, by_date.for_each(members)))
+            place.append("task")
+        return lines.join(shuffled(members), place, "left").drop(*place)
 
 
 class Catalog(NamedTuple):
@@ -68,13 +76,17 @@ class Catalog(NamedTuple):
         numbering = {key: partial(Population.of, rows, key) for key, rows in members.items()}
         return cls(*run_concurrently(products.sparkSession, numbering).values())
 
-    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int) -> DataFrame:
+    def draw_for(self, lines: DataFrame, draws: Draws, tasks: int, by_date: Stretches | None = None) -> DataFrame:
         """Give each line a site, a ship-to and a product. This runs nothing.
 
-        The product comes last, so that the weekly series which it carries never pass through a shuffle of the lines.
+        Those that are broadcast come after the others, and the product is the last of its kind, so that the weekly
+        series which it carries never pass through a shuffle of the lines. The last shuffle, if any, is ``by_date``.
         """
-        for population in (self.centres, self.ship_tos, self.products):
-            lines = population.draw_for(lines, draws, tasks)
+        populations = (self.centres, self.ship_tos, self.products)
+        small = [population for population in populations if fits_broadcast(population.members)]
+        large = [population for population in populations if not fits_broadcast(population.members)]
+        for number, population in enumerate(large + small, start=1):
+            lines = population.draw_for(lines, draws, tasks, by_date if number == len(large) else None)
         return lines
 
     @property

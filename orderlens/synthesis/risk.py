@@ -1,12 +1,15 @@
 """Synthetic supply risk, and a risk report whose scores scatter around it."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import Period, monday_of
 from orderlens.functions.draws import Draws
-from orderlens.operators.grids import for_each_week, spread
+from orderlens.operators.grids import for_each_week
 from orderlens.operators.risk import bounded_risk_index, risk_by_report_week, risk_report_layout
+from orderlens.session import parallelism
 from orderlens.synthesis.settings import Settings
 
 # Each score's normal distribution: mean without risk, change per unit of risk, deviation, lowest and highest value.
@@ -21,13 +24,21 @@ SCORES = {
 # Countries of origin and their shares.
 ORIGINS = {"United States": 0.8, "Mexico": 0.15, "Canada": 0.05}
 
+RATINGS_PER_TASK = 2_000_000
+
 
 def draw_ratings(products: DataFrame, settings: Settings) -> DataFrame:
-    """One mean-reverting weekly risk series per material over the whole history. Most materials stay calm."""
+    """One mean-reverting weekly risk series per material over the whole history. Most materials stay calm.
+
+    The materials are partitioned before their weeks fan out, so no grouping of the ratings by material shuffles them.
+    """
     baseline = Draws(settings.seed, "risk", "material").beta("baseline", 2, 8)
     shock = Draws(settings.seed, "risk", "material", "week_start_date").normal("shock", 0, 0.04)
-    materials = spread(products.select("material"), "material").withColumn("baseline", baseline)
-    weeks = for_each_week(materials, "week_start_date", Period(monday_of(settings.history_start), settings.as_of))
+    rated = Period(monday_of(settings.history_start), settings.as_of)
+    count = products.count() * ((rated.end - rated.start).days // 7 + 1)
+    tasks = max(parallelism(products.sparkSession), math.ceil(count / RATINGS_PER_TASK))
+    materials = products.select("material").repartition(tasks, "material").withColumn("baseline", baseline)
+    weeks = for_each_week(materials, "week_start_date", rated)
     return bounded_risk_index(weeks.withColumn("shock", shock))
 
 

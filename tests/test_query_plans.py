@@ -95,7 +95,7 @@ def test_no_shuffle_of_synthetic_lines_carries_a_weekly_series(spark, tiny):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         history = draw_facts(*dimensions, read_ratings(spark, tiny), None, DEFAULT_SETTINGS)["historical"]
         of_lines = [columns for columns in exchanged_columns(history) if "line_id" in columns]
-    assert len(of_lines) == 4 and not any(columns & {"risk_by_week", "rationed_weeks"} for columns in of_lines)
+    assert len(of_lines) == 3 and not any(columns & {"risk_by_week", "rationed_weeks"} for columns in of_lines)
 
 
 def test_with_a_small_catalog_only_the_ids_and_dates_of_a_synthetic_history_are_shuffled(spark, tiny):
