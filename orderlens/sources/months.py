@@ -18,17 +18,21 @@ from orderlens.sources.folders import Folder, join
 PLAN_DATE = "fst_plan_gi_dt"
 MONTH = "stored_month"
 
+# One task sorts this many lines with ease, should they all be of one month.
+FEW_LINES = 100_000
+
 
 def gathered_by_month(lines: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
     """Lines in order of their plan date within tasks of few months each, so that a month gets few and large files.
 
     Adaptive execution sizes the tasks by the data: it splits a large month, that of undated lines too, and merges
-    small ones. Lines that are ``read_from`` less than one file split would all end up in one task that way, to write
-    every month's file in turn, so their months are dealt out evenly instead.
+    small ones. Lines that are ``read_from`` a small table would all end up in one task that way, to write every
+    month's file in turn, so their months are dealt out whole instead. A table with small files is counted first,
+    since one file split can hold millions of lines.
     """
-    spark, marked = lines.sparkSession, in_month_folders(lines)
-    scan = (lines if read_from is None else read_from)._jdf.queryExecution().optimizedPlan()
-    if int(str(scan.stats().sizeInBytes())) < spark._jconf.filesMaxPartitionBytes():
+    spark, marked, source = lines.sparkSession, in_month_folders(lines), lines if read_from is None else read_from
+    stored_bytes = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes < spark._jconf.filesMaxPartitionBytes() and source.count() <= FEW_LINES:
         dealt = marked.repartitionById(parallelism(spark), F.expr(f"12 * year({PLAN_DATE}) + month({PLAN_DATE})"))
     else:
         dealt = marked.hint("rebalance", MONTH)

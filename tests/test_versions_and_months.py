@@ -160,3 +160,11 @@ def test_the_command_line_reads_an_earlier_version(spark, tmp_path, capsys):
             write_table(line, draft, "historical")
     assert cli.main(["worst_dc_on_time_this_quarter", str(tmp_path), "--at-version", "1"]) == 0
     assert "EARLIER" in capsys.readouterr().out
+
+
+def test_a_large_month_is_split_between_tasks_however_small_its_files_are(spark, tmp_path):
+    lines = spark.range(200_000, numPartitions=4).selectExpr("id AS line_id", "DATE '2026-09-01' AS fst_plan_gi_dt")
+    stored = write_table(lines, tmp_path, "lines")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        placed = gathered_by_month(stored).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert sorted(placed.line_id) == list(range(200_000)) and placed.task.value_counts().max() <= 100_000
