@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
+from orderlens.functions.bit_sets import word_and_bit
 from orderlens.operators.allocation import ROW_KEY
 from orderlens.sources.tables import Tables, union_all
 
@@ -25,18 +27,35 @@ def key_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     """One row: the rows of both versions, and the distinct keys only in the new, only in the old, and in both.
 
     Only keys are read, and they are counted before their one shuffle, so a repeated one is no hot key. Null is a value.
+    Keys that differ only in a nearby date or number are held as the bits of one group, which keeps a dense grid small.
     """
     sides = old.selectExpr(*key, "false AS is_new").unionByName(new.selectExpr(*key, "true AS is_new"))
-    keys = sides.groupBy(*key).agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+    number, others = _split_off_number(sides, key)
+    bits = sides.select(*others, "is_new", *word_and_bit(number))
+    keys = bits.groupBy(*others, "word").agg(
+        F.expr("count_if(NOT is_new) AS old_rows"),
+        F.expr("count_if(is_new) AS new_rows"),
+        F.expr("bit_or(if(is_new, 0L, bit)) AS before"),
+        F.expr("bit_or(if(is_new, bit, 0L)) AS after"),
+    )
     return keys.selectExpr(
-        "coalesce(sum(before), 0) AS old_rows",
-        "coalesce(sum(after), 0) AS new_rows",
-        "count_if(before = 0) AS added_keys",
-        "count_if(after = 0) AS removed_keys",
-        "count_if(before > 0 AND after > 0) AS kept_keys",
+        "coalesce(sum(old_rows), 0) AS old_rows",
+        "coalesce(sum(new_rows), 0) AS new_rows",
+        "coalesce(sum(bit_count(after & ~before)), 0) AS added_keys",
+        "coalesce(sum(bit_count(before & ~after)), 0) AS removed_keys",
+        "coalesce(sum(bit_count(before & after)), 0) AS kept_keys",
     )
 
 
+def _split_off_number(rows: DataFrame, key: Sequence[str]) -> tuple[str, list[str]]:
+    """SQL for a key's first date or whole number, or for 0 if it has none, and the key's other columns."""
+    for name, field in zip(key, rows.select(*key).schema, strict=True):
+        if isinstance(field.dataType, DateType | IntegralType):
+            number = f"unix_date({name})" if isinstance(field.dataType, DateType) else name
+            return number, [other for other in key if other != name]
+    return "0", list(key)
+
+
 def dataset_changes(old: Tables, new: Tables) -> DataFrame:
     """The ``key_changes`` of each of the nine tables, with its ``table_name``."""
     return union_all(
