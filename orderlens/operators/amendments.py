@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.digests import quoted
 from orderlens.operators.feed import current_lines
 from orderlens.operators.history import flag_late_shipments, label_lines, settle_lines
-from orderlens.operators.lookups import Measured, broadcast_if_small, store_measured
+from orderlens.operators.lookups import Measured, store_measured, with_listed_keys
 from orderlens.sources.layouts import SETTLED_HISTORY
 from orderlens.sources.layouts.layout import INT, STRING
 
@@ -82,7 +82,7 @@ def _in_layout_of(merged: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _with_ids(lines: DataFrame, ids: Measured) -> DataFrame:
-    return lines.join(broadcast_if_small(ids), "line_id", "left_semi")
+    return with_listed_keys(lines, ids, "line_id")
 
 
 def untouched(history: DataFrame, schema: StructType) -> DataFrame:

@@ -21,6 +21,11 @@ from orderlens.sources.workspace import cut_lineage
 # Spark gives every value of a row or an array a slot of at most this size; text and nested values come on top.
 SLOT_BYTES = 8
 
+# A Bloom filter with this many keys in each word of 64 bits lets about one in 200 of the other rows through.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 5
+FILTER_BYTES = 64 << 20
+
 
 def _fields_bytes(prefix: str, fields: T.StructType) -> str:
     """SQL for the room that the fields of a row or a struct take in memory."""
@@ -129,6 +134,24 @@ def computed_once(summary: DataFrame) -> DataFrame:
     return broadcast_if_small(store_measured(summary))
 
 
+def with_listed_keys(rows: DataFrame, keys: Measured, on: str) -> DataFrame:
+    """The rows whose whole number ``on`` is among ``keys``, for a large table of which few rows are wanted.
+
+    Keys that are too many to broadcast are sent as a Bloom filter first, so that little but the wanted rows is
+    shuffled to the exact join. A filter that has reached ``FILTER_BYTES`` lets more rows through to it, and loses none.
+    """
+    limit = broadcast_limit(rows.sparkSession, FILTER_BYTES)
+    if limit >= 0 and not fits_broadcast(keys):
+        words = min(keys.size // KEYS_PER_WORD, limit // (3 * SLOT_BYTES)) + 1
+        key = f"bigint({quoted(on)})"
+        word = F.expr(f"pmod(xxhash64({key}), {words})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}, {salt}) & 63))" for salt in range(BITS_PER_KEY)))
+        bloom = keys.rows.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+        may_be_listed = (word == bloom["bloom_word"]) & (bits.bitwiseAND(F.bitwise_not(bloom["bloom_bits"])) == 0)
+        rows = rows.join(F.broadcast(bloom), may_be_listed, "left_semi")
+    return rows.join(broadcast_if_small(keys), on, "left_semi")
+
+
 def join_salted(
     lines: DataFrame,
     dimension: Lookup,
