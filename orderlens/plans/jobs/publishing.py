@@ -18,7 +18,7 @@ from orderlens.quality.rules import HAS_ROWS
 from orderlens.quality.suites import check_tables, write_and_check
 from orderlens.session import run_concurrently
 from orderlens.sources import catalog
-from orderlens.sources.csv_files import flat_columns, write_csv
+from orderlens.sources.csv_files import CSV_COMPRESSION, flat_columns, write_csv
 from orderlens.sources.folders import PathLike, join
 from orderlens.sources.layouts import DATASET_TABLES, DIMENSION_TABLES, FACT_TABLES
 from orderlens.sources.tables import (
@@ -40,7 +40,6 @@ _MANIFEST = (
     "table_name string, file_format string, column_name string, row_count bigint, filled_count bigint,"
     " text_length bigint, fingerprint string"
 )
-_WRITERS = {"csv": write_csv, "parquet": write_table}
 
 
 def _releases_folder(spark: SparkSession, namespace: str, source: Source, output_dir: PathLike | None) -> str:
@@ -140,25 +139,29 @@ def replace_live_release(
     return small_table(spark, served, "table_name string, live_release int").join(changes, "table_name")
 
 
-def export_dataset_files(spark: SparkSession, source: Source, output_dir: PathLike | None = None) -> DataFrame:
+def export_dataset_files(
+    spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, csv_compression: str = CSV_COMPRESSION
+) -> DataFrame:
     """Write the nine tables as Parquet and as CSV, and prove that both copies read back unchanged.
 
     Every copy is read back and measured column by column, and the figures are stored as ``manifest``. A copy whose
     fingerprint is not the input's raises ``ChecksFailed``. CSV cannot hold list columns and leaves them out.
+    Its files are gzipped, each with its header; a ``csv_compression`` of ``"none"`` gives plain text.
     """
     folder = output_folder(spark, source, output_dir, "export")
     source = pinned(spark, source)
     tables = read_whole_tables(spark, source)
     to_write = {"csv": tables, "parquet": laid_out_like(spark, source, tables)}
+    writers = {"csv": partial(write_csv, compression=csv_compression), "parquet": write_table}
 
     def export(name: str, file_format: str) -> list[Row]:
-        return column_measures(_WRITERS[file_format](to_write[file_format][name], folder, name)).collect()
+        return column_measures(writers[file_format](to_write[file_format][name], folder, name)).collect()
 
     def expected_fingerprints(table: DataFrame) -> Row:
         in_csv, in_parquet = fingerprint(flat_columns(table)), fingerprint(table.columns)
         return table.agg(in_csv.alias("csv"), in_parquet.alias("parquet")).first()
 
-    copies = [(name, file_format) for name in FACT_TABLES + DIMENSION_TABLES for file_format in _WRITERS]
+    copies = [(name, file_format) for name in FACT_TABLES + DIMENSION_TABLES for file_format in writers]
     exports = {copy: partial(export, *copy) for copy in copies}
     found = run_concurrently(spark, exports | {name: partial(expected_fingerprints, tables[name]) for name in tables})
 

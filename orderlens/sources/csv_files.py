@@ -1,6 +1,7 @@
 """CSV copies that read back unchanged.
 
 The dialect is RFC 4180 in UTF-8 with line feeds. A null is an empty field and empty text is a pair of quotes.
+Plain CSV is ten times the size of Parquet, so the files are compressed unless the caller asks for ``"none"``.
 """
 
 import uuid
@@ -23,6 +24,8 @@ _DIALECT = {
 # A file whose values hold line breaks cannot be split between tasks, so files are kept small.
 ROWS_PER_FILE = 500_000
 
+CSV_COMPRESSION = "gzip"
+
 
 def csv_path(folder: PathLike, name: str) -> str:
     return join(folder, f"{name}.csv")
@@ -33,10 +36,11 @@ def flat_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, AtomicType)]
 
 
-def write_csv(table: DataFrame, folder: PathLike, name: str) -> DataFrame:
+def write_csv(table: DataFrame, folder: PathLike, name: str, compression: str = CSV_COMPRESSION) -> DataFrame:
     """Replace the CSV copy of a table's flat columns, and return a reader of the copy."""
     flat = table.drop(*set(table.columns).difference(flat_columns(table)))
-    flat.write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(csv_path(folder, name), mode="overwrite")
+    writer = flat.write.options(maxRecordsPerFile=ROWS_PER_FILE, compression=compression, **_DIALECT)
+    writer.csv(csv_path(folder, name), mode="overwrite")
     return read_csv(table.sparkSession, folder, name, flat.schema)
 
 

@@ -1,3 +1,4 @@
+import gzip
 import re
 from datetime import datetime
 from pathlib import Path
@@ -70,6 +71,16 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert values(write_csv(original, tmp_path, "awkward")) == values(original)
 
 
+def test_csv_is_gzipped_with_its_header_unless_plain_text_is_asked_for(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("id", "'Standard order' AS kind")
+    assert values(write_csv(rows, tmp_path, "packed")) == values(rows)
+    (packed,) = (tmp_path / "packed.csv").glob("part-*.csv.gz")
+    assert values(write_csv(rows, tmp_path, "plain", "none")) == values(rows)
+    (plain,) = (tmp_path / "plain.csv").glob("part-*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes() and plain.read_text().startswith("id,kind\n")
+    assert 5 * packed.stat().st_size < plain.stat().st_size
+
+
 def test_a_job_refuses_to_write_over_its_input(spark, tiny, tmp_path):
     inputs = tmp_path / "inputs"
     sites = write_table(read_table(spark, tiny, "dim_location"), inputs, "dim_location")
