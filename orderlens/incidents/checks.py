Stop rereading tables in synthesize_dataset

Symptom: synthesize_dataset read each stored fact table four to eight times, and repeated its searches for incident targets and newest ratings.
Evidence: Unknown keys took one scan per key column and one more for the row count. At sf0.01 the job had read 554,511 rows in 120 scans when the 1,500 MB driver memory limit stopped it unfinished.
Fix: Reuse what an earlier pass found: row counts and known keys come from the structural checks' read-back, other keys share one scan per table, and newest ratings, sample candidates and the history's incident totals are computed once.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3286 -> 3244 s, shuffle 5.17 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.37 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 14407 -> 13844 s, shuffle 36.79 -> 34.90 GB, spill 0.27 -> 0.00 GB, read 31.69 -> 19.70 GB, longest task 108 -> 131 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 3485 -> 3175 s, shuffle 5.17 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.37 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -16,6 +16,7 @@ from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import ALERT_PCT_CONSUMED, distinct_rows
 from orderlens.operators.filters import matching
 from orderlens.sources.tables import Source, Tables, pinned, read_tables, small_table, union_all
+from orderlens.sources.workspace import cut_lineage
 
 # How far below the whole table's share a slice must fall, and how large a block must be, to be an incident.
 FILL_DROP_MARGIN = 0.1
@@ -61,13 +62,16 @@ _TESTS = {
 }
 
 
-def fill_drops(history: DataFrame, period: Column) -> DataFrame:
-    """Per site and ``period``: whether fill is well below the whole table's, and whether allocation is the cause."""
+def fill_drops(history: DataFrame, period: Column, lines: str = "1") -> DataFrame:
+    """Per site and ``period``: whether fill is well below the whole table's, and whether allocation is the cause.
+
+    In a summary of the history, ``lines`` names the column that says how many lines a row stands for.
+    """
     slices = history.groupBy("plnt_cd", period.alias("period")).agg(
-        F.expr("count(*) AS lines"),
+        F.expr(f"sum({lines}) AS lines"),
         F.expr("coalesce(sum(delv_qty), 0) AS delivered"),
         F.expr("sum(ordr_qty) AS ordered"),
-        F.count_if(is_allocation_cut()).alias("allocation_lines"),
+        F.sum(F.when(is_allocation_cut(), F.expr(lines)).otherwise(0)).alias("allocation_lines"),
     )
     return (
         slices.withColumn("slice_fill", F.expr("coalesce(try_divide(delivered, ordered), 1)"))
@@ -82,11 +86,11 @@ def fill_drops(history: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def late_periods(history: DataFrame, period: Column) -> DataFrame:
-    """Per site and ``period``: whether the share of lines not flagged late is well below the whole table's."""
+def late_periods(history: DataFrame, period: Column, lines: str = "1") -> DataFrame:
+    """Per site and ``period``: whether the share of ``lines`` not flagged late is well below the whole table's."""
     slices = history.groupBy("plnt_cd", period.alias("period"))
     return (
-        slices.agg(F.expr("count(*) AS lines"), F.expr("count_if(late_fl_mad_ind = 'NO') AS punctual"))
+        slices.agg(F.expr(f"sum({lines}) AS lines"), F.expr(f"sum(if(late_fl_mad_ind = 'NO', {lines}, 0)) AS punctual"))
         .withColumn("slice_on_time", F.expr("punctual / lines"))
         .withColumn("overall_on_time", grand_total("punctual") / grand_total("lines"))
         .where("plnt_cd IS NOT NULL AND period IS NOT NULL")
@@ -136,6 +140,17 @@ def over_allocations(allocation: DataFrame) -> DataFrame:
     return pairs.agg(F.expr("count(*) AS runs"), over).withColumn("over_allocated", F.expr("runs = runs_over_90"))
 
 
+def _history_summary(history: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """One row for the ``lines`` that no check of these ``periods`` tells apart, with the first of their plan dates."""
+    within = (period.holds("fst_plan_gi_dt") for period in periods)
+    return history.groupBy("plnt_cd", "cut_rsn_prim_desc", "late_fl_mad_ind", *within).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(fst_plan_gi_dt) AS fst_plan_gi_dt"),
+        F.expr("sum(ordr_qty) AS ordr_qty"),
+        F.expr("sum(delv_qty) AS delv_qty"),
+    )
+
+
 def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, int]:
     """The slices that an incident was planted in, as its check sees them, and how many there must be."""
 
@@ -144,7 +159,7 @@ def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, int]:
 
     match incident.name, incident.target:
         case record.FILL_DROP, (dc,):
-            return matching(fill_drops(tables["historical"], planned_then()), plnt_cd=dc), 1
+            return matching(fill_drops(tables["history_summary"], planned_then(), "lines"), plnt_cd=dc), 1
         case record.CUSTOMER_BLOCK, (banner,):
             return matching(block_spikes(tables["shipments"]), key_cust_num=banner, **incident.details), 1
         case record.STATUS_ESCALATION, materials:
@@ -153,7 +168,7 @@ def _target_slices(tables: Tables, incident: Incident) -> tuple[DataFrame, int]:
         case record.OVER_ALLOCATION, (parent, group):
             return matching(over_allocations(tables["allocation"]), parent_code=parent, customer_group=group), 1
         case record.LATE_WEEK, (dc,):
-            return matching(late_periods(tables["historical"], planned_then()), plnt_cd=dc), 1
+            return matching(late_periods(tables["history_summary"], planned_then(), "lines"), plnt_cd=dc), 1
     raise ValueError(f"no check looks for {incident}")
 
 
@@ -179,7 +194,10 @@ def check_incidents(spark: SparkSession, tables: Tables, incidents: Sequence[Inc
         if not incident.applied
         for test in _TESTS[incident.name]
     ]
-    measured = [_outcomes(tables, incident) for incident in incidents if incident.applied]
+    applied = [incident for incident in incidents if incident.applied]
+    if periods := [incident.period for incident in applied if incident.name in (record.FILL_DROP, record.LATE_WEEK)]:
+        tables = {**tables, "history_summary": cut_lineage(_history_summary(tables["historical"], periods))}
+    measured = [_outcomes(tables, incident) for incident in applied]
     return union_all([small_table(spark, unapplied, REPORT), *measured])
 
 

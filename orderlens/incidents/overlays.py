@@ -25,7 +25,7 @@ from orderlens.incidents import record, targets
 from orderlens.incidents.record import Incident
 from orderlens.operators.allocation import RUN_KEY
 from orderlens.operators.filters import matching
-from orderlens.operators.lookups import join_salted
+from orderlens.operators.lookups import join_salted, store_measured
 from orderlens.operators.risk_trends import last_two_reports
 from orderlens.operators.sampling import Quota, pick_exactly
 from orderlens.session import run_concurrently
@@ -46,8 +46,11 @@ OUTLINE_COLUMNS = ("line_id", "material", "cust_seg_cd", "plnt_cd", "fst_plan_gi
 
 
 class Overlay(NamedTuple):
+    """An incident and its new tables; also the new ``outline``, if it was given one and changed it."""
+
     incident: Incident
     tables: dict[str, DataFrame]
+    outline: DataFrame | None = None
 
     @property
     def unmarked(self) -> dict[str, DataFrame]:
@@ -124,7 +127,9 @@ def fill_drop(
     share = F.when(in_month, draws.uniform("share", 0.5, 0.85)).otherwise(draws.uniform("share", 0.5, 0.8))
     restated = restate_cuts(_update(_mark(history, hit), site.asDict()), share)
     details = {"material": scope.material, "material_from": str(week.start), "material_to": str(week.end)}
-    return Overlay(Incident(record.FILL_DROP, scope.lines, (site.plnt_cd,), month, details), {"historical": restated})
+    incident = Incident(record.FILL_DROP, scope.lines, (site.plnt_cd,), month, details)
+    moved = None if outline is None else _update(outline, site.asDict(), where=hit)
+    return Overlay(incident, {"historical": restated}, moved)
 
 
 def customer_block(order_book: DataFrame, seed: int, *, banner: str | None = None, code: str = "01") -> Overlay:
@@ -201,7 +206,7 @@ def _cut_family_lines(
     history: DataFrame, family: DataFrame, segment: str, seed: int, outline: DataFrame | None
 ) -> tuple[DataFrame, int]:
     """Cut 40% to 70% from a third of the lines that one segment has for the products of ``family``."""
-    members = family.selectExpr("material", "true AS in_family")
+    members = store_measured(family.selectExpr("material", "true AS in_family"))
     lines = join_salted(history, members, ["material"], skewed_like=outline)
     searched = lines if outline is None else join_salted(outline, members, ["material"])
     draws = Draws(seed, record.OVER_ALLOCATION, "line_id")
@@ -247,7 +252,7 @@ def apply_all(
     def on_history() -> tuple[Overlay, Overlay, Overlay]:
         dropped = fill_drop(history, locations, as_of, seed, outline=outline)
         # Of the three, only the fill drop changes a column of the outline: it moves lines to its site.
-        moved = None if outline is None else fill_drop(outline, locations, as_of, seed).unmarked["historical"]
+        moved = outline if dropped.outline is None else dropped.outline
         rationed = over_allocation(tables["allocation"], dropped.unmarked["historical"], products, seed, outline=moved)
         return dropped, rationed, late_week(rationed.unmarked["historical"], locations, as_of, seed, outline=moved)
 

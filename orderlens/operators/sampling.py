@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import TICKET_BITS
 from orderlens.operators.lookups import computed_once
+from orderlens.sources.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,13 @@ def stratified_sample(rows: DataFrame, by: Sequence[str], quota: Quota, ticket:
 
 
 def pick_exactly(rows: DataFrame, among: Column, quota: Quota, ticket: Column, key: str) -> tuple[Column, int]:
-    """A condition that holds for exactly the quota of the rows ``among`` some, and how many rows that is."""
+    """A condition that holds for exactly the quota of the rows ``among`` some, and how many rows that is.
+
+    The rows are read once. Only the candidates' tickets are stored, to be counted and then ranked.
+    """
     place = _place(ticket, F.col(key))
-    found = _last_picks(rows.where(among), F.lit(0), place, quota).collect()
+    candidates = cut_lineage(rows.where(among).select(place.alias("place")))
+    found = _last_picks(candidates, F.lit(0), F.col("place"), quota).collect()
     if not found:
         return F.lit(False), 0
     last = found[0].last_pick

@@ -34,6 +34,7 @@ from orderlens.sources.tables import (
     read_table,
     read_tables,
     read_whole_tables,
+    small_table,
     write_table,
     write_tables,
 )
@@ -242,11 +243,14 @@ def synthesize_dataset(
             changed, incidents = apply_all(drawn, settings.as_of, settings.seed, outline)
         drawn |= changed
         drawn["historical"] = in_month_folders(drawn["historical"])
-        tables, _, outcomes = write_and_check(drawn, partial(write_table, folder=draft, compression=_CODEC))
+        write = partial(write_table, folder=draft, compression=_CODEC)
+        tables, _, checks = write_and_check(drawn, write, with_rows_read=True)
+        checked = checks.collect()
+        outcomes = small_table(spark, checked, checks.schema).drop("rows_read").coalesce(1)
         inspections = {
             "structure": lambda: store_outcomes(outcomes, draft),
             "incidents": lambda: store_outcomes(check_incidents(spark, tables, incidents), draft, "incident_checks"),
-            "keys": lambda: write_table(count_unknown_keys(tables), draft, "table_summary"),
+            "keys": lambda: write_table(count_unknown_keys(tables, checked).coalesce(1), draft, "table_summary"),
             "log": lambda: store_with_incidents(spark, {}, incidents, draft),
         }
         structure, planted, summary, _ = run_concurrently(spark, inspections).values()

@@ -1,14 +1,16 @@
 """Counting the fact rows that name a material, family, ship-to, segment or site that the dimensions lack."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlens.operators.lookups import broadcast_if_small, store_measured
+from orderlens.quality.rules import HAS_ROWS
 from orderlens.session import run_concurrently
 from orderlens.sources.layouts import DATASET_TABLES
-from orderlens.sources.tables import Tables, union_all
+from orderlens.sources.tables import Tables, small_table, union_all
 
 _MATERIAL = ("dim_product", "material")
 _FAMILY = ("dim_product", "material_parent_cd")
@@ -25,24 +27,57 @@ FOREIGN_KEYS = {
     "inbound_schedule": {"material": _MATERIAL, "dc": _SITE},
 }
 
+# The structural checks that pass only if the dimensions list every value of these columns.
+_CLEARED_BY = {
+    "material_known": ("material",),
+    "parent_known": ("parent_code",),
+    "group_known": ("customer_group",),
+    "keys_known": ("material", "dc"),
+}
+
+
+def count_unknown_keys(tables: Tables, outcomes: Sequence[Row] = ()) -> DataFrame:
+    """Per table of the data set: its ``row_count``, and as ``unknown_keys`` those rows. A null names nothing.
 
-def count_unknown_keys(tables: Tables) -> DataFrame:
-    """Per table of the data set: its ``row_count``, and as ``unknown_keys`` those rows. A null names nothing."""
-    counts = {name: partial(_count, tables, name) for name in DATASET_TABLES}
+    ``outcomes`` are those of the same tables' structural checks, with ``rows_read``. What they have established, a
+    table's size or that a column has no unknown value, is not read again.
+    """
+    counts = {
+        name: partial(_count, tables, name, {row.check_name: row for row in outcomes if row.table_name == name})
+        for name in DATASET_TABLES
+    }
     return union_all(run_concurrently(tables["dim_product"].sparkSession, counts).values())
 
 
-def _count(tables: Tables, name: str) -> DataFrame:
-    """Each column's distinct values are looked up alone, and only the unknown ones, normally none, meet the rows."""
+def _count(tables: Tables, name: str, outcomes: dict[str, Row]) -> DataFrame:
+    """Only the unknown values, normally none, meet the rows."""
+    cleared = {column for check, row in outcomes.items() if row.passed for column in _CLEARED_BY.get(check, ())}
+    columns = [column for column in FOREIGN_KEYS.get(name, ()) if column not in cleared]
     rows, flags = tables[name], ["false"]
-    for column, (dimension, key) in FOREIGN_KEYS.get(name, {}).items():
-        named, listed = tables[name].select(column).dropna(), tables[dimension].selectExpr(f"{key} AS {column}")
-        unlisted = named.distinct().join(listed.distinct(), column, "left_anti")
-        if (unknown := store_measured(unlisted.withColumn(f"{column}_unknown", F.lit(True)))).size:
-            rows = rows.join(broadcast_if_small(unknown), column, "left")
+    if columns and (unknown := store_measured(_unknown_values(tables, name, columns))).size:
+        for column in columns:
+            own = unknown.rows.where(F.col("key_column") == column)
+            flagged = own.selectExpr(f"key_value AS {column}", f"true AS {column}_unknown")
+            rows = rows.join(broadcast_if_small(flagged), column, "left")
             flags.append(f"{column}_unknown")
+    elif outcomes:
+        counts = [(name, outcomes[HAS_ROWS].rows_read, 0)]
+        return small_table(rows.sparkSession, counts, "table_name string, row_count bigint, unknown_keys bigint")
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.expr("count(*) AS row_count"),
         F.expr(f"count_if({' OR '.join(flags)}) AS unknown_keys"),
     )
+
+
+def _unknown_values(tables: Tables, name: str, columns: Sequence[str]) -> DataFrame:
+    """Each ``key_column`` and ``key_value`` that a fact table names and its dimension lacks, from one scan."""
+    named = tables[name].unpivot([], list(columns), "key_column", "key_value").dropna().distinct()
+    listed = union_all(
+        tables[dimension].selectExpr(f"'{column}' AS key_column", f"{key} AS key_value")
+        for column, (dimension, key) in FOREIGN_KEYS[name].items()
+        if column in columns
+    )
+    # Spark would move an anti join ahead of the removal of repeats, and so shuffle and sort every row.
+    matched = named.join(listed.distinct().withColumn("listed", F.lit(True)), named.columns, "left")
+    return matched.where("listed IS NULL").drop("listed")

@@ -115,11 +115,12 @@ def with_lookups(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     return rows
 
 
-def count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def count_violations(table: DataFrame, checks: Sequence[Check], with_rows_read: bool = False) -> DataFrame:
     """One row per check, and one for ``has_rows``: its ``check_name``, ``violations`` and whether it ``passed``.
 
     All rules share one scan. It is aggregated by the columns that need a lookup, so the joins see each key once,
     however many rows have it. A rule that also reads quantities would defeat that, and meets its lookup row by row.
+    ``with_rows_read`` adds the column ``rows_read``, in which ``has_rows`` has the table's size from that same scan.
     """
     rules = [check for check in checks if isinstance(check, Rule)]
     by_key_alone = {rule.name: rule for rule in rules if rule.lookups and not rule.reads}
@@ -138,7 +139,12 @@ def count_violations(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     counted = with_lookups(by_key, rules).selectExpr(f"map({by_name}) AS totals")
     parts = [counted.selectExpr("explode(totals) AS (check_name, violations)")]
     parts += [_rows_in_mixed_sets(table, check) for check in checks if isinstance(check, Uniform)]
-    return union_all(parts).withColumn("passed", F.expr("violations = 0"))
+    outcomes = union_all(parts).withColumn("passed", F.expr("violations = 0"))
+    if not with_rows_read:
+        return outcomes
+    # Summed ahead of the lookups, which would count a row twice if its key were listed twice.
+    size = by_key.agg(F.zeroifnull(F.sum("row_count"))).scalar()
+    return outcomes.withColumn("rows_read", F.when(F.col("check_name") == HAS_ROWS, size))
 
 
 class CheckedWrite(NamedTuple):
@@ -148,7 +154,7 @@ class CheckedWrite(NamedTuple):
 
 
 def count_while_writing(
-    table: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], DataFrame]
+    table: DataFrame, checks: Sequence[Check], write: Callable[[DataFrame], DataFrame], with_rows_read: bool = False
 ) -> CheckedWrite:
     """Store a table with ``write``, which returns a reader of it, and get the outcomes of ``count_violations`` too.
 
@@ -161,9 +167,10 @@ def count_while_writing(
     watched = with_lookups(table, on_rows.values()).observe(observation, F.expr("count(*) AS row_count"), *counts)
     stored = write(watched.select(*map(quoted, table.columns)))
     seen = observation.get
-    of_keys = count_violations(stored, [check for check in checks if check.name not in on_rows])
-    counted = small_table(table.sparkSession, [(name, seen[name], not seen[name]) for name in on_rows], of_keys.schema)
-    return CheckedWrite(stored, seen["row_count"], of_keys.unionByName(counted.coalesce(1)))
+    of_keys = count_violations(stored, [check for check in checks if check.name not in on_rows], with_rows_read)
+    schema = of_keys.drop("rows_read").schema
+    counted = small_table(table.sparkSession, [(name, seen[name], not seen[name]) for name in on_rows], schema)
+    return CheckedWrite(stored, seen["row_count"], of_keys.unionByName(counted.coalesce(1), allowMissingColumns=True))
 
 
 def _rows_in_mixed_sets(table: DataFrame, check: Uniform) -> DataFrame:

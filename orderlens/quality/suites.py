@@ -132,15 +132,16 @@ class CheckedTables(NamedTuple):
     outcomes: DataFrame
 
 
-def write_and_check(tables: Tables, write: Callable[..., DataFrame]) -> CheckedTables:
+def write_and_check(tables: Tables, write: Callable[..., DataFrame], with_rows_read: bool = False) -> CheckedTables:
     """Write a data set's tables side by side, and get what ``check_tables`` would find while reading back only keys.
 
-    ``write(rows, name=...)`` stores one table and returns a reader of it.
+    ``write(rows, name=...)`` stores one table and returns a reader of it. For ``with_rows_read``, see
+    ``count_violations``.
     """
 
     def checked(name: str) -> CheckedWrite:
         checks = SUITES[name](tables) if name in SUITES else []
-        return count_while_writing(tables[name], checks, partial(write, name=name))
+        return count_while_writing(tables[name], checks, partial(write, name=name), with_rows_read)
 
     written = run_concurrently(tables["dim_product"].sparkSession, {name: partial(checked, name) for name in tables})
     return CheckedTables(

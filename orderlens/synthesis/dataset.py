@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from orderlens.operators.dimensions import stock_sites
 from orderlens.operators.inventory import stock_points
+from orderlens.operators.risk import latest_ratings
 from orderlens.session import run_concurrently
+from orderlens.sources.workspace import cut_lineage
 from orderlens.synthesis.history import WEEKLY_SERIES, draw_history, with_weekly_series
 from orderlens.synthesis.lines import compiled_apart
 from orderlens.synthesis.order_book import as_order_book, draw_open_lines, with_current_risk
@@ -31,7 +33,9 @@ def draw_facts(
     the allocation table to be stored.
     """
     runs = draw_runs(products, ratings, settings)
-    rated = with_weekly_series(with_current_risk(products, ratings), ratings, runs)
+    # The order book and both stock tables need only each material's newest rating, so the series are searched once.
+    newest = cut_lineage(latest_ratings(ratings).withColumnRenamed("risk_week", "week_start_date"))
+    rated = with_weekly_series(with_current_risk(products, newest), ratings, runs)
     catalog = Catalog.of(rated, customers, locations)
     open_lines, history_lines = volume or Volume.for_catalog(catalog.products.size)
 
@@ -45,5 +49,5 @@ def draw_facts(
         "allocation": lambda: draw_demand(runs, customers, settings),
         "vulnerability": lambda: compiled_apart(draw_risk_report(products, ratings, settings)),
     }
-    points = stock_points(with_usable_packs(products), locations, ratings)
+    points = stock_points(with_usable_packs(products), locations, newest)
     return run_concurrently(ratings.sparkSession, wide_tables) | draw_inventory_tables(points, settings)
