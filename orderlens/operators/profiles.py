Read each table once in export_dataset_files

Symptom: export_dataset_files made five passes per table: three over the input and one over each copy.
Evidence: The CSV write, the Parquet write and the input's fingerprint each scanned the input. At 0.01 GB the job read 1,957,262 rows in 46 scans and 83 stages.
Fix: Fingerprint the input while the Parquet copy is written, and write the CSV from the scan that reads that copy back and measures it. Both copies are still compared with the input.
Effect: at 1 GB of input CPU 1971 -> 1734 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.64 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8751 -> 8299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.94 -> 22.63 GB, longest task 56 -> 94 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1788 -> 1866 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.58 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,17 +26,37 @@ def _by_column(table: DataFrame, aggregate: Callable[[T.StructField], str]) -> C
     return F.map_from_arrays(F.lit(table.columns), F.expr(f"array({aggregates})")).alias("by_column")
 
 
-def column_measures(table: DataFrame) -> DataFrame:
-    """Per column: ``row_count``, ``filled_count``, ``text_length`` in code points, and the table's ``fingerprint``."""
+def _summary(table: DataFrame) -> list[Column]:
+    """The aggregates behind ``column_measures``."""
 
     def measures(field: T.StructField) -> str:
         column = quoted(field.name)
         length = f"coalesce(sum(length({column})), 0)" if isinstance(field.dataType, T.StringType) else "bigint(NULL)"
-        return f"struct(count(*) AS row_count, count({column}) AS filled_count, {length} AS text_length)"
+        return f"struct(count({column}) AS filled_count, {length} AS text_length)"
+
+    digest = fingerprint(table.columns).alias("fingerprint")
+    return [F.expr("count(*) AS row_count"), _by_column(table, measures), digest]
+
+
+def column_measures(table: DataFrame) -> DataFrame:
+    """Per column: ``row_count``, ``filled_count``, ``text_length`` in code points, and the table's ``fingerprint``."""
+    summary = table.agg(*_summary(table))
+    per_column = summary.selectExpr("explode(by_column) AS (column_name, measures)", "row_count", "fingerprint")
+    return per_column.select("column_name", "row_count", "measures.*", "fingerprint")
+
 
-    summary = table.agg(_by_column(table, measures), fingerprint(table.columns).alias("fingerprint"))
-    per_column = summary.selectExpr("explode(by_column) AS (column_name, measures)", "fingerprint")
-    return per_column.select("column_name", "measures.*", "fingerprint")
+def measure_while_writing(table: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[Row]]:
+    """Store a table with ``write``, and return its reader and the ``column_measures`` of ``table``, from one scan.
+
+    The measures are taken in the writing stage, where Spark counts each partition once however often it ran.
+    """
+    observation = Observation()
+    stored = write(table.observe(observation, *_summary(table)))
+    seen = observation.get
+    size, by_column, digest = seen["row_count"], seen["by_column"], seen["fingerprint"]
+    return stored, [
+        Row(column_name=name, row_count=size, **by_column[name].asDict(), fingerprint=digest) for name in table.columns
+    ]
 
 
 def _greatest_values(rows: DataFrame) -> dict[str, str | None]:

@@ -4,14 +4,15 @@ import uuid
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from orderlens.defaults import AS_OF
 from orderlens.functions.digests import fingerprint
 from orderlens.operators.changes import dataset_changes
 from orderlens.operators.code_usage import CODED_COLUMNS, code_reference
-from orderlens.operators.profiles import column_measures, data_dictionary
+from orderlens.operators.profiles import column_measures, data_dictionary, measure_while_writing
 from orderlens.plans.jobs.builds import rebuilt_tables
 from orderlens.quality.report import describe_failures, report_failures
 from orderlens.quality.rules import HAS_ROWS
@@ -139,6 +140,32 @@ def replace_live_release(
     return small_table(spark, served, "table_name string, live_release int").join(changes, "table_name")
 
 
+class _Copy(NamedTuple):
+    table_name: str
+    file_format: str
+    measures: list[Row]
+    input_fingerprint: str
+
+
+def _export_table(table: DataFrame, laid_out: DataFrame, folder: str, name: str, csv_compression: str) -> list[_Copy]:
+    """Write and measure both copies of a table, with one scan of the input and one of each copy.
+
+    The input is fingerprinted on its way to Parquet, and the scan that reads that copy back also writes the CSV.
+    """
+    digests = [fingerprint(table.columns).alias("whole")]
+    if flat_columns(table) != table.columns:
+        digests.append(fingerprint(flat_columns(table)).alias("flat"))
+    of_input = Observation()
+    parquet = write_table(laid_out.observe(of_input, *digests), folder, name)
+    to_csv = partial(write_csv, folder=folder, name=name, compression=csv_compression)
+    csv, parquet_measures = measure_while_writing(parquet, to_csv)
+    expected = of_input.get
+    return [
+        _Copy(name, "csv", column_measures(csv).collect(), expected.get("flat", expected["whole"])),
+        _Copy(name, "parquet", parquet_measures, expected["whole"]),
+    ]
+
+
 def export_dataset_files(
     spark: SparkSession, source: Source, output_dir: PathLike | None = None, *, csv_compression: str = CSV_COMPRESSION
 ) -> DataFrame:
@@ -151,26 +178,19 @@ def export_dataset_files(
     folder = output_folder(spark, source, output_dir, "export")
     source = pinned(spark, source)
     tables = read_whole_tables(spark, source)
-    to_write = {"csv": tables, "parquet": laid_out_like(spark, source, tables)}
-    writers = {"csv": partial(write_csv, compression=csv_compression), "parquet": write_table}
-
-    def export(name: str, file_format: str) -> list[Row]:
-        return column_measures(writers[file_format](to_write[file_format][name], folder, name)).collect()
-
-    def expected_fingerprints(table: DataFrame) -> Row:
-        in_csv, in_parquet = fingerprint(flat_columns(table)), fingerprint(table.columns)
-        return table.agg(in_csv.alias("csv"), in_parquet.alias("parquet")).first()
-
-    copies = [(name, file_format) for name in FACT_TABLES + DIMENSION_TABLES for file_format in writers]
-    exports = {copy: partial(export, *copy) for copy in copies}
-    found = run_concurrently(spark, exports | {name: partial(expected_fingerprints, tables[name]) for name in tables})
-
-    entries = [(*copy, *column) for copy in copies for column in found[copy]]
+    laid_out = laid_out_like(spark, source, tables)
+    exports = {
+        name: partial(_export_table, tables[name], laid_out[name], folder, name, csv_compression)
+        for name in FACT_TABLES + DIMENSION_TABLES
+    }
+    copies = [copy for pair in run_concurrently(spark, exports).values() for copy in pair]
+
+    entries = [(copy.table_name, copy.file_format, *column) for copy in copies for column in copy.measures]
     manifest = write_table(small_table(spark, entries, _MANIFEST), folder, "manifest")
     altered = [
-        f"the {file_format} copy of {name} differs from the input"
-        for name, file_format in copies
-        if found[name, file_format][0].fingerprint != found[name][file_format]
+        f"the {copy.file_format} copy of {copy.table_name} differs from the input"
+        for copy in copies
+        if copy.measures[0].fingerprint != copy.input_fingerprint
     ]
     report_failures(altered, strict=True)
     return manifest.select("table_name", "column_name", "file_format", "row_count", "filled_count", "text_length")
