@@ -16,12 +16,13 @@ from orderlens.functions.measures import is_on_allocation
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import customer_groups, product_families
 from orderlens.operators.grids import for_each_value, for_each_week, spread_by_date
-from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up, store_measured
+from orderlens.operators.lookups import broadcast_if_small, join_salted, look_up, shuffled, store_measured
 from orderlens.operators.risk import UNRATED_CATALOG_RISK, family_weekly_risk
 from orderlens.sources.layouts import PLANNED_ALLOCATION
 
 RUN_KEY = ("parent_code", "calendar_dt", "period")
 ROW_KEY = (*RUN_KEY, "customer_group")
+_WEEK_IN_TASK = ["task", "parent_code", "week_start_date"]
 
 # The least and the most that a family is allotted, as a multiple of its demand.
 MIN_HEADROOM = 0.4
@@ -57,12 +58,22 @@ def family_weeks(products: DataFrame, ratings: DataFrame, window: Period) -> Dat
     return rated.fillna({"parent_risk": UNRATED_CATALOG_RISK}).withColumnsRenamed(_FAMILY_NAMES)
 
 
-def for_each_run(weeks: DataFrame, window: Period) -> DataFrame:
-    """Repeat each of the ``family_weeks`` for its runs within the window. Nothing after this needs a shuffle."""
+def _spread_by_week(rows: DataFrame, window: Period, with_task: bool) -> DataFrame:
+    weeks = Period(monday_of(window.start), window.end)
+    return spread_by_date(rows, "week_start_date", weeks, "parent_code", days=7, with_task=with_task)
+
+
+def for_each_run(weeks: DataFrame, window: Period, observed: DataFrame | None = None) -> DataFrame:
+    """Repeat each of the ``family_weeks`` for its runs within the window. Nothing after this needs a shuffle.
+
+    Any ``observed`` weeks lie in the tasks that the family weeks are spread to, and are joined to them there.
+    """
+    weeks = _spread_by_week(weeks, window, with_task=observed is not None)
+    if observed is not None:
+        weeks = weeks.join(shuffled(observed), _WEEK_IN_TASK, "left").drop("task")
     days = F.expr("explode(sequence(week_start_date, date_add(week_start_date, 6)))")
     return (
-        spread_by_date(weeks, "week_start_date", Period(monday_of(window.start), window.end), "parent_code", days=7)
-        .withColumn("calendar_dt", days)
+        weeks.withColumn("calendar_dt", days)
         .where(window.holds("calendar_dt"))
         .withColumn("monthyear", date_label("calendar_dt", "monthyear"))
         .withColumn("period", F.explode(F.lit(list(ALLOCATION_RUNS))))
@@ -89,10 +100,11 @@ def allocation_layout(rows: DataFrame) -> DataFrame:
     return rows.withColumn("kc_desc", ALLOCATION_REASONS.describe("kc")).to(PLANNED_ALLOCATION.schema)
 
 
-def _observed_weeks(allocation: DataFrame, groups: DataFrame) -> DataFrame:
+def _observed_weeks(allocation: DataFrame, groups: DataFrame, window: Period) -> DataFrame:
     """Per family and week, a map ``by_run`` to the run's status, its reason, and its demand from each of ``groups``.
 
     A week has 14 runs and only listed groups are kept, so a map is never larger than that week's part of the grid.
+    The runs go straight to the task that fans their week out, so the maps are never shuffled.
     """
     rationed = is_on_allocation()
     observation = F.struct(
@@ -101,11 +113,15 @@ def _observed_weeks(allocation: DataFrame, groups: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_set(struct(customer_group, ordered_qty)) FILTER (WHERE listed)) AS demand"),
     )
     runs = allocation.where(F.col("period").isin(*ALLOCATION_RUNS))
-    return (
+    runs = (
         look_up(runs, broadcast_if_small(groups).withColumn("listed", F.lit(True)), ["customer_group"])
         .groupBy(*RUN_KEY)
         .agg(observation.alias("observed"))
-        .groupBy("parent_code", week_of("calendar_dt").alias("week_start_date"))
+        .withColumn("week_start_date", week_of("calendar_dt"))
+    )
+    return (
+        _spread_by_week(runs, window, with_task=True)
+        .groupBy(_WEEK_IN_TASK)
         .agg(F.expr("map_from_entries(collect_list(struct(struct(calendar_dt, period), observed))) AS by_run"))
     )
 
@@ -118,10 +134,10 @@ def replan_allocation(
     The sparse rows are joined by the week, before the grid fans out, so the dense rows are never shuffled.
     """
     groups = customer_groups(customers)
-    observed = _observed_weeks(allocation.where(window.holds("calendar_dt")), groups)
-    weeks = family_weeks(products, ratings, window).join(observed, ["parent_code", "week_start_date"], "left")
+    observed = _observed_weeks(allocation.where(window.holds("calendar_dt")), groups, window)
+    weeks = family_weeks(products, ratings, window)
     this_run = F.expr("try_element_at(by_run, struct(calendar_dt, period))")
-    runs = for_each_run(weeks, window).withColumn("observed", this_run).select("*", "observed.*")
+    runs = for_each_run(weeks, window, observed).withColumn("observed", this_run).select("*", "observed.*")
     ordered = F.expr("coalesce(try_element_at(demand, customer_group), 0)")
     return allocation_layout(ration(for_each_value(runs, groups).withColumn("ordered_qty", ordered)))
 

@@ -25,15 +25,20 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*key))
 
 
-def spread_by_date(rows: DataFrame, day: str, period: Period, key: str, days: int = 1, tasks: int = 0) -> DataFrame:
+def spread_by_date(
+    rows: DataFrame, day: str, period: Period, key: str, days: int = 1, tasks: int = 0, with_task: bool = False
+) -> DataFrame:
     """Give each task one stretch of a closed period, so that a query for a few days can skip the others' files.
 
     Rows are dated every ``days`` days, and those of one date are shared between neighbouring tasks by ``key``. Unlike
     range partitioning this needs no sampling pass. Rows outside the period join its first or last date.
+    ``with_task`` adds the column ``task``. With that among the keys, rows spread alike are grouped and joined in place.
     """
     tasks, last = tasks or parallelism(rows.sparkSession), (period.end - period.start).days // days
     step = f"least(greatest(datediff(`{day}`, DATE '{period.start}') DIV {days}, 0), {max(last, 0)})"
     task = f"int(({step} * {tasks} + pmod(xxhash64(`{key}`), {tasks})) DIV {max(last, 0) + 1})"
+    if with_task:
+        return rows.withColumn("task", F.expr(task)).repartitionById(tasks, F.col("task"))
     return rows.repartitionById(tasks, F.expr(task))
 
 
