@@ -162,15 +162,28 @@ def count_while_writing(
     once however often it ran. Only the checks of keys are left for the stored table, and read no other columns of it.
     """
     on_rows = {check.name: check for check in checks if isinstance(check, Rule) and (check.reads or not check.lookups)}
+    uniform = [check for check in checks if isinstance(check, Uniform)]
     observation = Observation()
-    counts = (F.expr(f"count_if({rule.broken}) AS {name}") for name, rule in on_rows.items())
-    watched = with_lookups(table, on_rows.values()).observe(observation, F.expr("count(*) AS row_count"), *counts)
+    measures = [F.expr(f"count_if({rule.broken}) AS {name}") for name, rule in on_rows.items()]
+    measures += [F.expr(f"min({check.column}) <=> max({check.column}) AS {check.name}_is_flag") for check in uniform]
+    watched = with_lookups(table, on_rows.values()).observe(observation, F.expr("count(*) AS row_count"), *measures)
     stored = write(watched.select(*map(quoted, table.columns)))
     seen = observation.get
-    of_keys = count_violations(stored, [check for check in checks if check.name not in on_rows], with_rows_read)
+    of_flags = [check for check in uniform if seen[f"{check.name}_is_flag"]]
+    others = [check for check in checks if check.name not in on_rows and check not in of_flags]
+    of_keys = count_violations(stored, others, with_rows_read)
     schema = of_keys.drop("rows_read").schema
     counted = small_table(table.sparkSession, [(name, seen[name], not seen[name]) for name in on_rows], schema)
-    return CheckedWrite(stored, seen["row_count"], of_keys.unionByName(counted.coalesce(1), allowMissingColumns=True))
+    counted = union_all([*(_rows_in_partly_flagged_sets(stored, check) for check in of_flags), counted.coalesce(1)])
+    return CheckedWrite(stored, seen["row_count"], of_keys.unionByName(counted, allowMissingColumns=True))
+
+
+def _rows_in_partly_flagged_sets(table: DataFrame, check: Uniform) -> DataFrame:
+    """The outcome for a flag, a column with at most one value besides null. Counting it needs no shuffle by value."""
+    mixed_rows = F.expr(f"if(count({check.column}) IN (0, count(*)), 0, count(*)) AS mixed_rows")
+    sets = table.groupBy(*check.keys).agg(mixed_rows)
+    outcome = sets.agg(F.lit(check.name).alias("check_name"), F.expr("coalesce(sum(mixed_rows), 0) AS violations"))
+    return outcome.withColumn("passed", F.expr("violations = 0"))
 
 
 def _rows_in_mixed_sets(table: DataFrame, check: Uniform) -> DataFrame:
