@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes
+from orderlens.functions.digests import quoted
 from orderlens.operators.ranking import first_per_group
 
 # The code list behind each ``{stem}_cd`` column of a message.
@@ -33,6 +34,13 @@ def is_open() -> Column:
     return F.expr("slip_days IS NULL AND cancel_cd IS NULL")
 
 
+def open_lines(feed: DataFrame) -> DataFrame:
+    """The ``current_lines`` that are open. A closing message only outranks others, so its details are not shuffled."""
+    deciding = ("line_id", "revision", "slip_days", "cancel_cd")
+    details = {name: F.when(is_open(), F.col(quoted(name))) for name in feed.columns if name.lower() not in deciding}
+    return current_lines(feed.withColumns(details)).where(is_open())
+
+
 def decode_codes(messages: DataFrame) -> DataFrame:
     """Add a ``{stem}_desc`` column for every code of a message; null for a null or unlisted code."""
     return messages.withColumns({f"{stem}_desc": known.describe(f"{stem}_cd") for stem, known in CODE_LISTS.items()})

@@ -12,7 +12,7 @@ from orderlens.functions.codes import BILLING_BLOCKS, CREDIT_BLOCKS, DELIVERY_BL
 from orderlens.functions.dates import add_days
 from orderlens.functions.numeric import clip, whole
 from orderlens.operators.dimensions import ORDER_BOOK_ATTRIBUTES, join_dimensions, name_attributes
-from orderlens.operators.feed import current_lines, is_open
+from orderlens.operators.feed import open_lines
 from orderlens.sources.layouts import SHIPMENTS, layout_for
 
 
@@ -71,5 +71,5 @@ def order_book_layout(lines: DataFrame, as_of: date) -> DataFrame:
 
 def open_order_book(feed: DataFrame, products: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """The lines of the feed that are still open. Any stock columns of ``products`` are copied onto their lines."""
-    lines = join_dimensions(current_lines(feed).where(is_open()), products, customers, feed=feed)
+    lines = join_dimensions(open_lines(feed), products, customers, feed=feed)
     return order_book_layout(confirm_in_case_packs(schedule_lines(lines)), as_of)
