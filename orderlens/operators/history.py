@@ -25,6 +25,17 @@ from orderlens.sources.months import gathered_by_month
 # The days that the highest supply risk adds to a lane's lead time.
 RISK_LEAD_DAYS = 6
 
+# Spark cannot prune columns through the stored catalog, so those that the history has no use for are left out of it.
+_UNUSED_PRODUCT_COLUMNS = (
+    "client_item_no",
+    "material_parent_cd",
+    "material_parent_desc",
+    "each_upc",
+    "case_upc",
+    "case_pack_size",
+    "npi_ind",
+)
+
 _FISCAL_DATES = {"mad": "order_date", "pgi": "fst_plan_gi_dt"}
 _FISCAL_STYLES = {"fisc_yr_mo_num": "fisc_yr_mo_num", "fisc_yr_nbr": "iso_year", "fisc_yr_wk_num": "fisc_yr_wk_num"}
 
@@ -111,8 +122,9 @@ def order_history(
 ) -> DataFrame:
     """Every line of the feed, as its highest revision has it, gathered by the month of its plan date."""
     lines = current_lines(feed).withColumnRenamed("sales_doc", "cust_po_num")
+    catalog = with_factory_names(products, locations).drop("mfg_plnt_cd", *_UNUSED_PRODUCT_COLUMNS)
     # A material can be rated without being in the catalog.
-    rated_products = store_measured(attach_weekly_risk(with_factory_names(products, locations), ratings, "full"))
+    rated_products = store_measured(attach_weekly_risk(catalog, ratings, "full"))
     lines = join_dimensions(lines, rated_products, customers, locations, feed=feed)
     lines = lines.withColumn("risk_index", risk_on(week_of("order_date"))).drop("risk_by_week")
     lines = plan_dates(join_salted(lines, lane_leads(locations), ["plnt_cd", "cust_seg_cd"]))

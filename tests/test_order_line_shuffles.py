@@ -1,8 +1,9 @@
 """Order lines take through a shuffle only what is needed after it."""
 
 from orderlens.operators.feed import current_lines, is_open, open_lines
-from orderlens.sources.tables import write_table
-from tests.support import physical_plan, table, values
+from orderlens.operators.history import order_history
+from orderlens.sources.tables import read_ratings, write_table
+from tests.support import actions, physical_plan, settings, shuffled_columns, table, values
 
 
 def test_a_closing_message_outranks_others_without_its_details(spark, tmp_path):
@@ -17,3 +18,18 @@ def test_a_closing_message_outranks_others_without_its_details(spark, tmp_path):
     assert values(open_lines(feed)) == values(current_lines(feed).where(is_open()))
     assert "THEN material#" in physical_plan(open_lines(feed).select("material")).partition("Exchange")[2]
     assert not values(open_lines(feed.limit(0)))
+
+
+def test_the_history_shuffles_no_unused_product_columns_and_keeps_null_unknown_and_repeated_keys(spark):
+    lines = [{"material": "m", "plnt_cd": "A", "ship_to_num": "c"}, {"material": "x", "plnt_cd": "x"}, {}]
+    feed = table(spark, "order_feed", lines, revision=1, order_date="2026-09-01")
+    products = table(spark, "dim_product", [{"material": "m", "material_desc": "Soap", "mfg_plnt_cd": "B"}])
+    customers = table(spark, "dim_customer", [{"ship_to_num": "c"}])
+    sites = table(spark, "dim_location", [{"plnt_cd": "A"}, {"plnt_cd": "A"}, {"plnt_cd": "B"}, {}], plnt_nm="Depot")
+    signals = table(spark, "risk_signals", [{"material": "m", "week_start_date": "2026-08-31", "assessed_risk": 0.5}])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), actions(spark) as plans:
+        history = order_history(feed, products, customers, sites, read_ratings(spark, {"risk_signals": signals}))
+        named = values(history, "line_id", "plnt_nm", "mfg_site_nm", "matl_desc")
+    assert named == [*2 * [(1, "Depot", "Depot", "Soap")], (2, None, None, None), (3, None, None, None)]
+    moved = [names for plan in plans for names in shuffled_columns(plan)]
+    assert moved and not any("each_upc" in names for names in moved)
